@@ -78,7 +78,7 @@ def artist_communities(plays: DataFrame, track_lookups: DataFrame) -> DataFrame:
 
     Artists are tied to their listeners, by the logarithm of the plays, and to the line-ups in
     which they are credited. Whoever plays everything favours no scene and has little effect. A
-    scene is named after its artist with most listeners.
+    scene is named after its artist with most listeners; an artist with no ties is alone in one.
     """
 
     def tie(plays: Column) -> Column:
@@ -97,13 +97,18 @@ def artist_communities(plays: DataFrame, track_lookups: DataFrame) -> DataFrame:
     )
     ties = by_listener.union(by_credit).toDF("source", "target", "weight")
     communities = graphs.bipartite_communities(ties).toDF("artist_name", "community")
-    members = materialize(artists.join(communities, "artist_name"))
-    scenes = members.groupBy("community").agg(
-        leader("listeners", "artist_name")["artist_name"].alias("scene"),
-        F.count("*").alias("scene_artists"),
+    scenes = (
+        artists.join(communities, "artist_name")
+        .groupBy("community")
+        .agg(leader("listeners", "artist_name").alias("head"), F.count("*").alias("artists"))
+    )
+    in_scenes = spread_join(communities, scenes, ["community"])
+    return artists.join(in_scenes, "artist_name", "left").select(
+        "artist_name",
+        "listeners",
+        F.coalesce("head.artist_name", "artist_name").alias("scene"),
+        F.coalesce("artists", F.lit(1)).alias("scene_artists"),
     )
-    named = spread_join(members, scenes, ["community"])
-    return named.select("artist_name", "listeners", "scene", "scene_artists")
 
 
 def _line_ups(track_lookups: DataFrame, artists: Column, min_artists: int = 1) -> DataFrame:

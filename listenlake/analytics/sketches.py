@@ -9,6 +9,7 @@ from listenlake.functions.times import DAY_S, slot_start, utc_date, utc_year
 from listenlake.functions.tracks import is_song
 from listenlake.operators.listens import all_listens
 from listenlake.schemas import SONG_KEY
+from listenlake.session import materialize_and_measure
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -17,7 +18,7 @@ REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
 PERCENTILES = (10, 50, 90, 99)
 
-# The sketches of all scan tasks are merged in this many groups first, and not by a single task.
+# The sketches of all scan tasks are merged in this many groups, and not by a single task.
 MERGE_GROUPS = 256
 
 # What the daily summaries can count, and the columns that identify one of each.
@@ -94,20 +95,20 @@ def approx_hit_songs(plays: DataFrame, min_share: float = 0.002) -> DataFrame:
     never shuffled. It is sized for an error below a quarter of `min_share`, and songs are reported
     from three quarters of it.
     """
-    counters, most_hits = math.ceil(20 / min_share), math.ceil(2 / min_share)
+    counters = math.ceil(20 / min_share)
     songs = plays.where(is_song()).select(F.to_json(F.struct(*SONG_KEY)).alias("song"))
-    sketches = songs.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("plays"),
-        F.expr(f"approx_top_k_accumulate(song, {counters})").alias("sketch"),
-    )
-    merged = sketches.agg(
-        F.sum("plays").alias("total"),
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+    groups, seen = materialize_and_measure(
+        songs.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+            F.count("*").alias("plays"),
+            F.expr(f"approx_top_k(song, {counters}, {counters})").alias("frequent"),
+        ),
+        plays=F.zeroifnull(F.sum("plays")),
     )
     song = F.from_json("item", "track_name string, artist_name string")
     return (
-        merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_hits})")))
-        .where(F.col("count") >= 0.75 * min_share * F.col("total"))
-        .select(song.alias("song"), F.col("count").alias("plays"))
+        groups.select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("plays"), song.alias("song"))
+        .where(F.col("plays") >= 0.75 * min_share * seen["plays"])
         .select("song.*", "plays")
     )

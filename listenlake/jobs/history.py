@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import history
-from listenlake.session import materialize_and_measure
+from listenlake.session import materialize_and_measure, side_by_side
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, read_exports
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PAST_SKIPS, PLAYS, REJECTED_RECORDS, Table
@@ -65,10 +65,16 @@ def load_export_records(
         listens, unique = materialize_and_measure(listens, count=F.count("*"))
         return TableLoad(seen[table.name], unique["count"], stored.insert_new(listens))
 
-    if seen["rejected"]:
-        open_table(spark, location, REJECTED_RECORDS).insert_new(history.rejected_records(records))
-    return HistoryLoad(
-        plays=load(PLAYS, history.history_plays(records)),
-        past_skips=load(PAST_SKIPS, history.history_skips(records)),
-        rejected=seen["rejected"],
+    def set_aside() -> int:
+        if seen["rejected"]:
+            rejects = open_table(spark, location, REJECTED_RECORDS)
+            rejects.insert_new(history.rejected_records(records))
+        return seen["rejected"]
+
+    outcomes = side_by_side(
+        spark,
+        plays=lambda: load(PLAYS, history.history_plays(records)),
+        past_skips=lambda: load(PAST_SKIPS, history.history_skips(records)),
+        rejected=set_aside,
     )
+    return HistoryLoad(**outcomes)

@@ -1,10 +1,12 @@
 """Moving tables to their declared schema and layout."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.session import side_by_side
 from listenlake.sources import files
 from listenlake.sources.warehouse import open_table, read_table
 from listenlake.tables import PAST_SKIPS, PLAYS, STORED_TABLES, Table
@@ -51,14 +53,13 @@ def copy_tables(
     ranged: bool = False,
 ) -> dict[str, int]:
     """Copy `tables` from any layout at `source` into a new warehouse, and count their rows."""
-    targets = [open_table(spark, location, table) for table in tables]
-    for target in targets:
+    copies = {}
+    for table in tables:
+        target = open_table(spark, location, table)
         if target.exists():
             raise FileExistsError(f"{target.path} exists already")
-    return {
-        target.table.name: target.append(read_table(spark, source, target.table), ranged)
-        for target in targets
-    }
+        copies[table.name] = partial(target.append, read_table(spark, source, table), ranged)
+    return side_by_side(spark, **copies)
 
 
 def rewrite_listens_by_month(spark: SparkSession, source: str, location: str) -> dict[str, int]:

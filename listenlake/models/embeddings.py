@@ -17,15 +17,17 @@ from listenlake.operators.skew import HotKeys, hot_keys
 from listenlake.schemas import SONG_KEY
 from listenlake.session import save_step
 
-# One dimension for each bit of a song's hash, which gives its random start.
-DIMENSIONS = 64
+# A song's random start takes one bit of its hash for each dimension.
+MAX_DIMENSIONS = 64
 
 
-def song_embeddings(plays: DataFrame, steps: int = 5) -> DataFrame:
+def song_embeddings(plays: DataFrame, dimensions: int = 32, steps: int = 5) -> DataFrame:
     """Every song with its `plays` and a `vector` of length 1, to be compared by dot product.
 
     A song never played in a session with another keeps its random vector, near no other song.
     """
+    if not 0 < dimensions <= MAX_DIMENSIONS:
+        raise ValueError(f"dimensions must be from 1 to {MAX_DIMENSIONS}")
     songs, _ = save_step(
         plays.where(is_song())
         .groupBy(*SONG_KEY)
@@ -33,9 +35,9 @@ def song_embeddings(plays: DataFrame, steps: int = 5) -> DataFrame:
     )
     links, hubs = _context_links(plays, songs)
     signs = F.transform(
-        F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)), lambda bit: 2 * F.bit_get("source", bit) - 1
+        F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda bit: 2 * F.bit_get("source", bit) - 1
     )
-    sums = F.array(*[F.expr(f"sum(weight * vector[{i}])") for i in range(DIMENSIONS)])
+    sums = F.array(*[F.expr(f"sum(weight * vector[{i}])") for i in range(dimensions)])
     vectors = songs.select("source", signs.alias("vector"))
     for _ in range(steps):
         received = hubs.join(links, _unit_length(vectors))
@@ -72,5 +74,7 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
         return total + value * value
 
     length = F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), add_square)), F.lit(1e-12))
-    scaled = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
-    return vectors.withColumn("length", length).select("source", scaled.alias("vector"))
+    # Used directly inside the lambda, the length would be computed again for every element.
+    lengths = F.array_repeat(length, F.array_size("vector"))
+    scaled = F.zip_with("vector", lengths, lambda value, by: (value / by).cast("float"))
+    return vectors.withColumn("vector", scaled)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import hour_of_day
-from listenlake.session import materialize, materialize_and_measure
+from listenlake.session import materialize
 
 HOURS = range(24)
 
@@ -23,13 +23,13 @@ def listener_segments(plays: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     """
     hour = hour_of_day("played_at")
     shares = F.array(*[F.count_if(hour == h) / F.count("*") for h in HOURS])
-    listeners, seen = materialize_and_measure(
-        plays.groupBy("listener_id").agg(F.count("*").alias("plays"), shares.alias("profile")),
-        listeners=F.count("*"),
+    listeners = materialize(
+        plays.groupBy("listener_id").agg(F.count("*").alias("plays"), shares.alias("profile"))
     )
-    if seen["listeners"]:
+    k = listeners.select("profile").distinct().limit(segments).count()
+    if k > 1:
         points = listeners.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment")
+        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment")
         assigned = k_means.fit(points).transform(points).drop("features")
     else:
         assigned = listeners.withColumn("segment", F.lit(0))

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from listenlake.operators.skew import join_on_values, spread_join
 from listenlake.tables import Table
@@ -16,15 +15,11 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     Missing columns become null and others are dropped. A null in a required column fails the
     job, so that such a row is never stored.
     """
-    present = set(rows.columns)
-
-    def declared(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        if field.name in table.required:
-            value = F.coalesce(value, F.raise_error(f"{table.name}.{field.name} is required"))
-        return value.cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(declared, table.schema))
+    checked = {
+        name: F.expr(f"coalesce({name}, raise_error('{table.name}.{name} is required'))")
+        for name in table.required
+    }
+    return rows.to(table.schema).withColumns(checked)
 
 
 def new_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

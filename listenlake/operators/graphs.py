@@ -136,42 +136,45 @@ def page_rank(
 
 
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """The `community` of every `target` in a two-sided graph whose edges have a `weight`.
+    """The `community` of each `target` in a two-sided graph whose edges have a `weight`.
 
     The two sides take turns. Each node joins the community to which it has the most weight beyond
     what chance would give it, until modularity rises by less than `min_gain` (Barber, 2007). A
     turn is linear in the edges: the neighbours of a node are never paired with each other.
+
+    A community that is down to one target is dissolved. A target that then has no tie to any
+    other community is left out of the result.
     """
-    edges, seen = save_step(edges, weight=F.sum("weight"))
+    edges, graph = save_step(edges, weight=F.sum("weight"))
     hubs = {side: hot_keys(edges, side) for side in ("source", "target")}
-    targets = edges.groupBy("target").agg(F.sum("weight").alias("degree"))
-    targets = targets.withColumn("community", F.col("target"))
-    if not seen["rows"]:
-        return targets.select("target", "community")
-
-    def choose(side: str, other_side: str, others: DataFrame) -> tuple[DataFrame, float]:
-        volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-        offered = spread_join(others.select(other_side, "community"), volumes, ["community"])
-        pulls = (
-            hubs[other_side]
-            .join(edges, offered)
-            .groupBy(side, "community")
-            .agg(F.sum("weight").alias("weight"), F.max("volume").alias("volume"))
+    degrees = {side: edges.groupBy(side).agg(F.sum("weight").alias("degree")) for side in hubs}
+
+    def choose(side: str, others: DataFrame, min_members: int = 1) -> tuple[DataFrame, float]:
+        other_side = others.columns[0]
+        communities = others.groupBy("community").agg(
+            F.sum("degree").alias("volume"), F.count("*").alias("members")
+        )
+        offered = spread_join(
+            others.select(other_side, "community"),
+            communities.where(F.col("members") >= min_members),
+            ["community"],
         )
-        degrees = edges.groupBy(side).agg(F.sum("weight").alias("degree"))
-        by_chance = F.col("degree") / seen["weight"] * F.col("volume")
+        pulls = hubs[other_side].join(edges, offered).groupBy(side, "community", "volume")
+        gains = hubs[side].join(pulls.agg(F.sum("weight").alias("weight")), degrees[side])
+        by_chance = F.col("degree") / graph["weight"] * F.col("volume")
         best = (
-            hubs[side]
-            .join(pulls, degrees)
-            .withColumn("gain", F.col("weight") - by_chance)
-            .groupBy(side)
-            .agg(leader("gain", "community").alias("best"), F.max("degree").alias("degree"))
+            gains.withColumn("gain", (F.col("weight") - by_chance) / graph["weight"])
+            .groupBy(side, "degree")
+            .agg(leader("gain", "community").alias("best"))
         )
         chosen, totals = save_step(best.select(side, "degree", "best.*"), gain=F.sum("gain"))
-        return chosen, totals["gain"] / seen["weight"]
-
-    while True:
-        sources, before = choose("source", "target", targets)
-        targets, after = choose("target", "source", sources)
-        if after - before < min_gain:
-            return targets.select("target", "community")
+        return chosen, totals["gain"] or 0.0
+
+    # Every target starts as a community of its own, so the first turn cannot dissolve those.
+    targets, min_members = degrees["target"].withColumn("community", F.col("target")), 1
+    gain = min_gain
+    while graph["rows"] and gain >= min_gain:
+        sources, before = choose("source", targets, min_members)
+        targets, after = choose("target", sources)
+        gain, min_members = after - before, 2
+    return targets.select("target", "community")

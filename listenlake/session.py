@@ -2,21 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings. They make stored files prunable by time, let Spark clear
-# checkpoints that nothing uses any more, and show instants in UTC.
+# checkpoints that nothing uses any more, build plans faster, and show instants in UTC.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -80,3 +83,12 @@ def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observat
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return rows.observe(observation, *named), observation
+
+
+def side_by_side(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+        }
+        return {name: step.result() for name, step in running.items()}

@@ -20,6 +20,8 @@ AUDIO_FILES = "Streaming_History_Audio_*.json"
 # it aside, so that one broken upload neither stops everyone's load nor goes unnoticed.
 UNREADABLE_FILE = -1
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class ExportDialect:
@@ -28,6 +30,11 @@ class ExportDialect:
     track_uri_prefix: str = "music:track:"
     uri_field_prefix: str = ""
 
+    @classmethod
+    def of_service(cls, name: str) -> "ExportDialect":
+        """For exports with `<name>:track:<id>` in a field called `<name>_track_uri`."""
+        return cls(f"{name}:track:", f"{name}_")
+
     def record_schema(self) -> StructType:
         """The declared record, under the field names that the files use."""
         branded = {name: self.uri_field_prefix + name for name in ("track_uri", "episode_uri")}
@@ -79,7 +86,7 @@ def _records(texts: DataFrame, listener_id: int | None, dialect: ExportDialect)
     parsed = texts.select(
         listener.alias("listener_id"),
         file_name.alias("file_name"),
-        F.from_json("value", ArrayType(dialect.record_schema()))
+        F.from_json(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), ArrayType(dialect.record_schema()))
         .cast(ArrayType(schemas.EXPORT_RECORD))
         .alias("records"),
     ).withColumn("unreadable", F.isnull("records"))

@@ -1,7 +1,6 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop path."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -48,8 +47,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Stands in for a table that has no files yet. The optimizer knows that it is empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def watch_pattern(folder: str, name: str) -> str:

@@ -59,6 +59,7 @@ ANCHORS = [
     datetime(2024, 3, 28, tzinfo=UTC),
     datetime(2024, 11, 3, 6, tzinfo=UTC),
     datetime(2025, 1, 1, tzinfo=UTC),
+    datetime(2025, 7, 1, tzinfo=UTC),
 ]
 OFFSETS_S = [-3600, -1800, -5, -2.5, -0.001, 0, 0, 2.5, 5, 5.001, 1800, 1800.001, 3600, 3605, 5405]
 
@@ -124,7 +125,7 @@ class _Maker:
         for _ in range(count):
             listener = self.pick(LISTENERS[:-1])
             nudge = timedelta(microseconds=self.mostly(0, 1))
-            played_at = self.instant(ANCHORS[: 7 - listener % 3]) + nudge
+            played_at = self.instant(ANCHORS[: len(ANCHORS) - listener % 3]) + nudge
             key = {"listener_id": listener, "played_at": played_at, "track_id": self.pick(TRACK_IDS)}
             place = self.row(ms_played=MILLISECONDS, platform=NAMES[:4], conn_country=NAMES[:4])
             listens[tuple(key.values())] = key | self.pick([place, {}]) | self.row(**choices)
@@ -191,7 +192,7 @@ class _Maker:
                 listener_id=LISTENERS,
                 file_name=FILE_NAMES[:2] * 3 + FILE_NAMES,
                 record_no=[n],
-                ts=[self.time_text(ANCHORS[1:4])],
+                ts=[self.time_text(ANCHORS[1::3])],
                 ms_played=MILLISECONDS,
                 platform=NAMES,
                 master_metadata_track_name=NAMES,
