@@ -49,42 +49,28 @@ def history_load_counts(
     Every record is ignored, rejected or found. Those found shrink to distinct listens, and these
     to the ones not stored yet.
     """
+    listen = [*LISTEN_KEY, "outcome"]
+    records = history.classify_records(export, dialect).select(*listen, *history.RECORD_ORDER)
+    outcome = F.when(F.col("skipped"), history.SKIP).otherwise(history.PLAY).alias("outcome")
+    stored = all_listens(plays, skips).select(*LISTEN_KEY, outcome, F.lit(True).alias("stored"))
+    listens = (
+        stored.union(records.distinct().select(*listen, F.lit(False)))
+        .groupBy(*listen)
+        .agg(F.count_if(~F.col("stored")).alias("found"), F.bool_or("stored").alias("stored"))
+        .where("found > 0")
+    )
 
-    def has(outcome: str) -> Column:
-        return F.col("outcome") == outcome
+    def total(outcome: str, amount: Column) -> Column:
+        return F.sum(F.when(F.col("outcome") == outcome, amount.cast("bigint")).otherwise(0))
 
-    records = (
-        history.classify_records(export, dialect)
-        .select(*LISTEN_KEY, *history.RECORD_ORDER, "outcome")
-        .distinct()
-    )
     left_out = [history.OTHER_FILE, history.NOT_MUSIC, history.BAD_TIME]
-    found = records.groupBy("listener_id").agg(
-        F.count("*").alias("records"),
-        *[F.count_if(has(outcome)).alias(outcome) for outcome in left_out],
-        F.count_if(has(history.PLAY)).alias("plays_found"),
-        F.count_if(has(history.SKIP)).alias("skips_found"),
-    )
-    incoming = records.where(has(history.PLAY) | has(history.SKIP)).select(
-        *LISTEN_KEY, has(history.SKIP).alias("skipped")
-    )
-    stored = all_listens(plays, skips).withColumn("stored", F.lit(True))
-    skipped, is_new = F.col("skipped"), F.isnull("stored")
-    listens = (
-        incoming.distinct()
-        .join(stored, [*LISTEN_KEY, "skipped"], "left")
-        .groupBy("listener_id")
-        .agg(
-            F.count_if(~skipped).alias("plays_distinct"),
-            F.count_if(~skipped & is_new).alias("plays_inserted"),
-            F.count_if(skipped).alias("skips_distinct"),
-            F.count_if(skipped & is_new).alias("skips_inserted"),
-        )
+    steps = {"found": F.col("found"), "distinct": F.lit(1), "inserted": ~F.col("stored")}
+    return listens.groupBy("listener_id").agg(
+        F.sum("found").alias("records"),
+        *[total(outcome, steps["found"]).alias(outcome) for outcome in left_out],
+        *[total(history.PLAY, amount).alias(f"plays_{step}") for step, amount in steps.items()],
+        *[total(history.SKIP, amount).alias(f"skips_{step}") for step, amount in steps.items()],
     )
-    steps = ["found", "distinct", "inserted"]
-    funnels = [f"{table}_{step}" for table in ("plays", "skips") for step in steps]
-    counts = found.join(listens, "listener_id", "left").fillna(0)
-    return counts.select("listener_id", "records", *left_out, *funnels)
 
 
 def polling_gaps(pages: DataFrame, page_size: int = POLL_PAGE_SIZE) -> DataFrame:

@@ -1,6 +1,6 @@
 """The health of the stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,53 +49,49 @@ def cross_source_duplicates(plays: DataFrame, tolerance_s: int = 5) -> DataFrame
     )
 
 
+def reconciled_plays(plays: DataFrame, tolerance_s: int = 5) -> DataFrame:
+    """`plays` with each listen once: of `cross_source_duplicates`, the exported row stays."""
+    repeats = cross_source_duplicates(plays, tolerance_s).withColumnRenamed("polled_at", "played_at")
+    return plays.join(repeats, list(schemas.LISTEN_KEY), "left_anti")
+
+
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty texts and exact distinct values for every column of the named tables.
 
     Each table is read once and turned into cells, whose repeats collapse before the shuffle.
     """
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    column = ["table_name", "column_name"]
-    values = cells.groupBy(*column, "text", "whole", "real").agg(F.sum("rows").alias("rows"))
-    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
+    return reduce(DataFrame.union, [_profile(name, rows) for name, rows in tables.items()])
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    return values.groupBy(*column).agg(
-        F.sum("rows").alias("row_count"),
+def _profile(table_name: str, rows: DataFrame) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    slots = ["text", "whole", "real"]
+    cells = ", ".join(f"{number}, {_slots(field)}" for number, field in enumerate(rows.schema))
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {cells})").toDF("id", *slots)
+    # A null that occurs no times keeps every column of an empty table in the result.
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    values = stacked.groupBy("id", *slots).count()
+    values = values.unionByName(every_column.withColumn("count", F.lit(0)), allowMissingColumns=True)
+    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
+    column_name = F.lit(rows.columns)[F.col("id")].alias("column_name")
+    return values.groupBy(F.lit(table_name).alias("table_name"), column_name).agg(
+        F.sum("count").alias("row_count"),
         rows_where(is_null).alias("null_count"),
         rows_where(F.col("text") == "").alias("empty_count"),
         F.count_if(~is_null).alias("distinct_count"),
     )
 
 
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row per value, in a slot that keeps its type's notion of equality."""
-
-    def cell(field: StructField) -> Column:
-        slots = dict.fromkeys(["text", "whole", "real"], F.lit(None))
-        if field.dataType == schemas.TEXT:
-            slots["text"] = F.col(field.name)
-        elif field.dataType == schemas.DOUBLE:
-            slots["real"] = F.col(field.name)
-        elif field.dataType == schemas.INSTANT:
-            slots["whole"] = F.unix_micros(field.name)
-        else:
-            slots["whole"] = F.col(field.name)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            slots["text"].cast("string").alias("text"),
-            slots["whole"].cast("bigint").alias("whole"),
-            slots["real"].cast("double").alias("real"),
-        )
-
-    # A row of nulls that counts for nothing keeps the columns of an empty table in the result.
-    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    weighted = rows.withColumn("rows", F.lit(1)).unionByName(placeholder, allowMissingColumns=True)
-    return weighted.select(
-        F.lit(table_name).alias("table_name"), F.inline(F.array(*map(cell, rows.schema))), "rows"
-    )
+def _slots(field: StructField) -> str:
+    """A column as text, whole number or real number, whichever keeps its notion of equality."""
+    if field.dataType == schemas.TEXT:
+        return f"`{field.name}`, bigint(NULL), double(NULL)"
+    if field.dataType == schemas.DOUBLE:
+        return f"string(NULL), bigint(NULL), `{field.name}`"
+    as_number = "unix_micros" if field.dataType == schemas.INSTANT else "bigint"
+    return f"string(NULL), {as_number}(`{field.name}`), double(NULL)"
 
 
 def monthly_contents(listens: DataFrame) -> DataFrame:
@@ -119,17 +115,18 @@ def refresh_summary(
     """
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
-        def figure(measure, *columns: str) -> Column:
+        def figure(measure: Callable[[Column], Column], *columns: str) -> Column:
             present = [F.col(column) for column in columns if column in rows.columns]
             return measure(present[0]) if present else F.lit(None).cast("bigint")
 
-        figures = rows.agg(
+        stamped = figure(lambda at: F.count_if(at == now), "last_updated", "fetched_at")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            before[name].agg(F.count("*")).scalar().alias("rows_before"),
             F.count("*").alias("rows_after"),
             figure(F.count_distinct, "track_id").alias("tracks"),
-            figure(lambda c: F.count_if(c.isNull()), "primary_artist_id").alias("without_artist"),
-            figure(lambda c: F.count_if(c == now), "last_updated", "fetched_at").alias("rows_stamped"),
+            (F.count("*") - figure(F.count, "primary_artist_id")).alias("without_artist"),
+            stamped.alias("rows_stamped"),
         )
-        rows_before = before[name].agg(F.count("*")).scalar()
-        return figures.select(F.lit(name).alias("table_name"), rows_before.alias("rows_before"), "*")
 
     return reduce(DataFrame.unionByName, [summary(name, rows) for name, rows in after.items()])

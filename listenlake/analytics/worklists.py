@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import epoch_ms
 from listenlake.functions.tracks import primary_artist
 from listenlake.operators.credits import lacks_artist
-from listenlake.operators.lookups import RESPONSE_ORDER, succeeded
+from listenlake.operators.lookups import RESPONSE_ORDER, song_uuids, succeeded
+from listenlake.operators.playlists import VERSION_KEY, changed_playlists, page_extents
 from listenlake.operators.polls import flatten_recent, last_played
+from listenlake.operators.skew import join_on_values
 
 
 def ingest_cursors(plays: DataFrame, pages: DataFrame) -> DataFrame:
@@ -48,3 +50,34 @@ def tracks_to_backfill(plays: DataFrame, track_lookups: DataFrame) -> DataFrame:
         .join(asked, "track_id", "left")
         .fillna({"state": "not_asked"})
     )
+
+
+def pages_to_fetch(listings: DataFrame, snapshots: DataFrame, pages: DataFrame) -> DataFrame:
+    """The `page_no` to ask for next, for every new or changed playlist that has not fully landed.
+
+    Once this is empty, a sync stores no playlist cut short.
+    """
+    wanted = changed_playlists(listings, snapshots)
+    return (
+        join_on_values(wanted, page_extents(pages), VERSION_KEY, "left")
+        .where("complete IS NOT TRUE")
+        .select(*VERSION_KEY, F.zeroifnull("pages_read").alias("page_no"))
+    )
+
+
+def popularity_requests(candidates: DataFrame, popularity_lookups: DataFrame) -> DataFrame:
+    """The open requests to the popularity provider, and how many new `tracks` wait for each.
+
+    A track needs a `song` request for its uuid, and then an `audience` request for that uuid.
+    The second is urgent: an enrichment that runs before it stores a null count for good.
+    """
+    tracks = candidates.where("is_new").select("track_id").distinct()
+    feed = F.when(F.isnull("song_uuid"), "song").otherwise("audience").alias("feed")
+    needed = (
+        tracks.join(song_uuids(popularity_lookups), "track_id", "left")
+        .groupBy(feed, F.coalesce("song_uuid", "track_id").alias("request_key"))
+        .agg(F.count("*").alias("tracks"))
+    )
+    request = ["feed", "request_key"]
+    answered = popularity_lookups.where(succeeded() & (F.col("feed") == "audience"))
+    return needed.join(answered.select(*request).distinct(), request, "left_anti")

@@ -37,19 +37,19 @@ def store_credits(found: DataFrame, location: str) -> ArtistBackfill:
     """Apply `found`, one row of `credits` per `track_id`, to the plays that wait for them."""
     plays = open_table(found.sparkSession, location, PLAYS)
     found = materialize(found)
+    stored = F.struct(*credits.CREDIT_COLUMNS)
     waiting = (
         plays.read()
         .where(credits.lacks_artist())
-        .select("track_id", utc_month("played_at").alias("month"), *credits.CREDIT_COLUMNS)
-        .distinct()
+        .groupBy("track_id", utc_month("played_at").alias("month"))
+        .agg(F.min(stored).alias("least"), F.max(stored).alias("greatest"))
     )
-    would_change = F.col("credits") != F.struct(*credits.CREDIT_COLUMNS)
     pending, enriched, months = (
         waiting.join(found, "track_id", "left")
         .agg(
             F.count_distinct("track_id"),
             F.count_distinct(F.when(F.isnotnull("credits"), F.col("track_id"))),
-            F.collect_set(F.when(would_change, F.col("month"))),
+            F.collect_set(F.when(F.expr("credits != least OR credits != greatest"), F.col("month"))),
         )
         .first()
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import history
@@ -16,9 +16,9 @@ from listenlake.tables import PAST_SKIPS, PLAYS, REJECTED_RECORDS, Table
 class TableLoad:
     """Records found for a table, listens left after deduplication, and rows inserted."""
 
-    found: int = 0
-    distinct: int = 0
-    inserted: int = 0
+    found: int
+    distinct: int
+    inserted: int
 
 
 @dataclass(frozen=True)
@@ -51,19 +51,22 @@ def load_export_records(
     months only, which also makes a rerun complete a stopped load without duplicates.
     """
     spark = export.sparkSession
+
+    def tally(outcome: str) -> Column:
+        found = F.when(F.col("outcome") == outcome, F.col("found"))
+        return F.array(F.zeroifnull(F.sum(found)), F.count(found))
+
     records, seen = materialize_and_measure(
-        history.classify_records(export, dialect),
-        plays=F.count_if(F.col("outcome") == history.PLAY),
-        past_skips=F.count_if(F.col("outcome") == history.SKIP),
-        rejected=F.count(history.rejection_reason()),
+        history.distinct_records(export, dialect),
+        plays=tally(history.PLAY),
+        past_skips=tally(history.SKIP),
+        rejected=F.count("reason"),
     )
 
     def load(table: Table, listens: DataFrame) -> TableLoad:
         stored = open_table(spark, location, table)
-        if not seen[table.name]:
-            return TableLoad()
-        listens, unique = materialize_and_measure(listens, count=F.count("*"))
-        return TableLoad(seen[table.name], unique["count"], stored.insert_new(listens))
+        found, distinct = seen[table.name]
+        return TableLoad(found, distinct, inserted=stored.insert_new(listens) if found else 0)
 
     def set_aside() -> int:
         if seen["rejected"]:

@@ -32,11 +32,10 @@ def ingest_recent_plays(spark: SparkSession, landing: str, location: str) -> Rec
     items, seen = screen_pages(read_feed(spark, landing, RECENT_PAGES), location)
     if not seen["items"]:
         return RecentIngest(items=0, rejected=0, inserted=0)
-    new = polls.attach_genres(
-        polls.first_sightings(polls.after_cursor(items, polls.last_played(plays.read()))),
-        read_feed(spark, landing, ARTIST_LOOKUPS),
-        hot_keys(items, "primary_artist_id"),
-    )
+    cursors = polls.last_played(plays.read())
+    later = polls.after_cursor(polls.first_sightings(items), cursors, hot_keys(items, "listener_id"))
+    lookups = read_feed(spark, landing, ARTIST_LOOKUPS)
+    new = polls.attach_genres(later, lookups, hot_keys(items, "primary_artist_id"))
     return RecentIngest(seen["items"], seen["rejected"], inserted=plays.append_whole(new))
 
 

@@ -49,15 +49,23 @@ def predict_skips(examples: DataFrame, cutoff: Column) -> DataFrame:
     probability = F.lit(overall_rate)
     # With one outcome or none there is nothing to tell apart, and that rate is the answer.
     if 0 < seen["skips"] < seen["listens"]:
-        examples = _features(examples, overall_rate)
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.dropna(subset="label"))
-        probability = _probability(model)
+        rated = materialize(_with_skip_rates(examples, overall_rate))
+        inputs = [*CONTEXT, *(f"{key}_log_odds" for key in PRIOR_LISTENS)]
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
+        # Equal examples become one with a weight, so the fit does not iterate over all listens.
+        training = materialize(rated.dropna(subset="label").groupBy(*inputs, "label").count())
+        learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
+        probability = _probability(learner.fit(hasher.transform(training)))
+        examples = hasher.transform(rated)
     later = examples.where(F.isnull("label"))
     return later.select(*RECORD_KEY, "skipped", probability.alias("probability"))
 
 
-def _features(examples: DataFrame, overall_rate: float) -> DataFrame:
-    """Add `features`. A training example's own outcome is left out of the rates that it sees."""
+def _with_skip_rates(examples: DataFrame, overall_rate: float) -> DataFrame:
+    """Add the log odds of a skip for the listener and for the track, to one decimal.
+
+    A training example's own outcome is left out of the odds that it sees.
+    """
     rated = examples
     for key, prior in PRIOR_LISTENS.items():
         history = examples.groupBy(key).agg(
@@ -68,12 +76,10 @@ def _features(examples: DataFrame, overall_rate: float) -> DataFrame:
         rated = (
             hot_keys(examples, key)
             .join(rated, history)
-            .withColumn(f"{key}_log_odds", F.log(skips / (listens - skips)))
+            .withColumn(f"{key}_log_odds", F.rint(10 * F.log(skips / (listens - skips))) / 10)
             .drop("listens", "skips")
         )
-    inputs = [*CONTEXT, *(f"{key}_log_odds" for key in PRIOR_LISTENS)]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(materialize(rated))
+    return rated
 
 
 def _probability(model: LogisticRegressionModel) -> Column:

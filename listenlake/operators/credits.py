@@ -37,13 +37,10 @@ def missing_genres(
     A play without a primary artist id takes the one from its track's lookup.
     """
     wanting = plays.where(F.isnull("artist_genres")).select("track_id", "primary_artist_id")
-    artist = F.coalesce("primary_artist_id", "credits.primary_artist_id")
-    with_artist = (
-        wanting.distinct()
-        .join(track_credits(track_lookups), "track_id", "left")
-        .select("track_id", "primary_artist_id", artist.alias("artist_id"))
-        .dropna(subset="artist_id")
-    )
+    known = wanting.dropna().distinct().withColumn("artist_id", F.col("primary_artist_id"))
+    artists = track_credits(track_lookups).select("track_id", "credits.primary_artist_id")
+    unknown = wanting.where(lacks_artist()).distinct()
+    with_artist = known.union(unknown.join(artists.toDF("track_id", "artist_id"), "track_id"))
     return spread_join(with_artist, artist_genres(artist_lookups), ["artist_id"]).drop("artist_id")
 
 

@@ -62,35 +62,43 @@ def classify_records(export: DataFrame, dialect: ExportDialect = PLAIN_DIALECT)
     )
 
 
+def distinct_records(export: DataFrame, dialect: ExportDialect = PLAIN_DIALECT) -> DataFrame:
+    """The classified records that a load acts on, each with the number `found` like it.
+
+    These are the first record of every play and of every skip and, with a `reason`, every
+    record that is set aside.
+    """
+    unreadable = F.col("record_no") == UNREADABLE_FILE
+    relevant = export.where(is_audio_file() & (is_music(dialect) | unreadable))
+    outcome = F.col("outcome")
+    reason = F.when(outcome == BAD_TIME, BAD_TIME).when(outcome == NOT_MUSIC, "unreadable_file")
+    # Records that are set aside have no valid key, and are told apart by where they stand.
+    origin = F.when(reason.isNotNull(), F.concat_ws(":", *RECORD_ORDER))
+    records = classify_records(relevant, dialect).withColumn("origin", origin)
+    key = [*LISTEN_KEY, "outcome", "origin"]
+    firsts = first_per_key(records, key, RECORD_ORDER, F.count("*").alias("found"))
+    return firsts.drop("origin").withColumn("reason", reason)
+
+
 def history_plays(records: DataFrame) -> DataFrame:
-    """One row per played listen in classified records.
+    """The plays among classified records.
 
     An export names only the album's artist, and its `duration_s` is the time heard. Artist ids,
     genres and the release date are unknown and stored as null.
     """
-    return _listens(records, PLAY, PLAY_DETAILS).withColumns(
-        {"artist_name": F.col("artist_names"), "duration_s": listened_seconds("ms_played")}
+    return records.where(F.col("outcome") == PLAY).select(
+        *LISTEN_KEY,
+        *PLAY_DETAILS,
+        F.col("artist_names").alias("artist_name"),
+        listened_seconds("ms_played").alias("duration_s"),
     )
 
 
 def history_skips(records: DataFrame) -> DataFrame:
-    """One row per skipped listen in classified records."""
-    return _listens(records, SKIP, PLAY_DETAILS + SKIP_DETAILS)
-
-
-def rejection_reason() -> Column:
-    """Why a classified record is set aside; null for one that is loaded or rightly ignored."""
-    return F.when(F.col("outcome") == BAD_TIME, BAD_TIME).when(
-        F.col("record_no") == UNREADABLE_FILE, "unreadable_file"
-    )
+    """The skips among classified records."""
+    return records.where(F.col("outcome") == SKIP).select(*LISTEN_KEY, *PLAY_DETAILS, *SKIP_DETAILS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The classified records that are set aside, each once, with the `reason`."""
-    reasons = records.select(*RECORD_KEY, rejection_reason().alias("reason"), "ts", "track_id")
-    return reasons.dropna(subset="reason").distinct()
-
-
-def _listens(records: DataFrame, outcome: str, details: tuple[str, ...]) -> DataFrame:
-    found = records.where(F.col("outcome") == outcome).select(*LISTEN_KEY, *RECORD_ORDER, *details)
-    return first_per_key(found, LISTEN_KEY, RECORD_ORDER).drop(*RECORD_ORDER)
+    """Those of the `distinct_records` that are set aside."""
+    return records.dropna(subset="reason").select(*RECORD_KEY, "reason", "ts", "track_id")

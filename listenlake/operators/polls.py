@@ -7,7 +7,7 @@ from listenlake.functions.times import try_parse_utc
 from listenlake.functions.tracks import track_columns
 from listenlake.operators.lookups import artist_genres, succeeded
 from listenlake.operators.ranking import first_per_key
-from listenlake.operators.skew import HotKeys, spread_join
+from listenlake.operators.skew import HotKeys
 from listenlake.schemas import LISTEN_KEY
 
 # Of several sightings of one play, the first in this order is stored.
@@ -59,11 +59,10 @@ def last_played(plays: DataFrame) -> DataFrame:
     return plays.groupBy("listener_id").agg(F.max("played_at").alias("last_played_at"))
 
 
-def after_cursor(items: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The items strictly later than their listener's cursor; all, for a listener without one."""
+def after_cursor(plays: DataFrame, cursors: DataFrame, hot_listeners: HotKeys) -> DataFrame:
+    """The plays strictly later than their listener's cursor; all, for a listener without one."""
     is_later = F.isnull("last_played_at") | (F.col("played_at") > F.col("last_played_at"))
-    joined = spread_join(items, cursors, ["listener_id"], "left")
-    return joined.where(is_later).drop("last_played_at")
+    return hot_listeners.join(plays, cursors, "left").where(is_later).drop("last_played_at")
 
 
 def attach_genres(plays: DataFrame, artist_lookups: DataFrame, hot_artists: HotKeys) -> DataFrame:

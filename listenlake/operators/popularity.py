@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.lookups import audience_counts, song_uuids
-from listenlake.operators.skew import spread_join
+from listenlake.operators.skew import hot_keys, spread_join
 from listenlake.schemas import PLAYLIST_KEY
 
 # Playlists with exactly this many tracks contribute no candidates.
@@ -44,12 +44,13 @@ def popularity_candidates(
     entries = qualifying_entries(playlist_tracks, excluded_size)
     candidates = plays.select(*SPELLING).unionByName(entries).distinct()
     fetched = stream_counts.select("track_id", F.lit(False).alias("is_new")).distinct()
-    return candidates.join(fetched, "track_id", "left").fillna({"is_new": True})
+    hot = hot_keys(plays.select("track_id").union(playlist_tracks.select("track_id")), "track_id")
+    return hot.join(candidates, fetched, "left").fillna({"is_new": True})
 
 
 def resolve_song_ids(candidates: DataFrame, popularity_lookups: DataFrame) -> DataFrame:
     """Add `song_uuid`. Candidates without one drop out, to come up again in the next run."""
-    return candidates.join(song_uuids(popularity_lookups), "track_id")
+    return spread_join(candidates, song_uuids(popularity_lookups), ["track_id"])
 
 
 def attach_stream_counts(

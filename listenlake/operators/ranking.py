@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from listenlake.functions import ColumnOrName
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The row with the least `order` for each key. Repeats collapse before the shuffle."""
-    return _one_per_key(rows, key, order, F.min_by)
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], *totals: Column
+) -> DataFrame:
+    """The row with the least `order` for each key, beside any aggregates in `totals`.
+
+    This is an aggregation and not a window, so repeats collapse before the shuffle.
+    """
+    return _one_per_key(rows, key, F.min_by, order, totals)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The row with the greatest `order` for each key. Repeats collapse before the shuffle."""
-    return _one_per_key(rows, key, order, F.max_by)
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], *totals: Column
+) -> DataFrame:
+    """The same with the greatest `order`."""
+    return _one_per_key(rows, key, F.max_by, order, totals)
 
 
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[ColumnOrName],
     choose: Callable[[Column, Column], Column],
+    order: Sequence[ColumnOrName],
+    totals: Sequence[Column],
 ) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in key])
-    chosen = rows.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("_row"))
-    return chosen.select(*key, "_row.*")
+    chosen = rows.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("_row"), *totals)
+    return chosen.select("*", "_row.*").drop("_row")
 
 
 def top_k(

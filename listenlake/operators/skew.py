@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.functions import ColumnOrName
+
 ROWS_PER_PART_SETTING = "spark.listenlake.rowsPerPart"
 DEFAULT_ROWS_PER_PART = 100_000
 
@@ -55,7 +57,9 @@ class HotKeys:
         join = join_on_values if null_safe else type(facts).join
         if self.parts is None:
             return join(facts, lookups, list(self.on), how)
-        dealt = self.with_parts(facts).select(*facts.columns, _own_part(*facts.columns, as_="_part"))
+        # The input partition keeps a mass of identical rows from landing in one part.
+        own_part = _own_part(F.spark_partition_id(), *facts.columns, as_="_part")
+        dealt = self.with_parts(facts).select(*facts.columns, own_part)
         copied = self.with_parts(lookups).select(*lookups.columns, _every_part(as_="_part"))
         return join(dealt, copied, [*self.on, "_part"], how).drop("_part")
 
@@ -101,7 +105,7 @@ def tiled_self_join(rows: DataFrame, key: str, value: str) -> DataFrame:
     return across.join(down, [key, "_row", "_column"]).where("a < b").select(key, "a", "b")
 
 
-def _own_part(*columns: str, as_: str) -> Column:
+def _own_part(*columns: ColumnOrName, as_: str) -> Column:
     """Chosen by content and not at random, so that a retried task deals its rows as before."""
     return F.pmod(F.xxhash64(*columns), F.col("_parts")).alias(as_)
 

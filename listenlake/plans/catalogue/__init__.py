@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlake.analytics import adhoc, catalogue, sketches, trends
+from listenlake.analytics import adhoc, catalogue, reports, sketches, trends
 from listenlake.jobs.summaries import DAILY_SUMMARIES, summarise_days
 from listenlake.plans import plain_sql
 from listenlake.plans.trial import trial_warehouse
@@ -16,6 +16,11 @@ def adhoc_select(spark: SparkSession, folder: str) -> DataFrame:
     return adhoc.run_query(spark, plain_sql("track_overview"), folder)
 
 
+def overall_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The listening report for all listeners together."""
+    return reports.listening_report(read_table(spark, folder, PLAYS), by=())
+
+
 def weekly_song_chart(spark: SparkSession, folder: str) -> DataFrame:
     """The top 20 songs of every week."""
     return trends.weekly_song_chart(read_table(spark, folder, PLAYS))

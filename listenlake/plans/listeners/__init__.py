@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.analytics import favourites, playlists, reports, streaks, taste, totals, trends
+from listenlake.analytics.table_audits import reconciled_plays
 from listenlake.sources.landing import HISTORY_EXPORT, PLAYLIST_PAGES, TRACK_LOOKUPS, read_feed
 from listenlake.sources.warehouse import read_table
 from listenlake.tables import PAST_SKIPS, PLAYLIST_TRACKS, PLAYS, STREAM_COUNTS
@@ -62,6 +63,11 @@ def listening_hours(spark: SparkSession, folder: str) -> DataFrame:
     return totals.listening_hours(read_table(spark, folder, PLAYS))
 
 
+def reconciled_listening_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The same hours, counting a listen that both export and poll have stored only once."""
+    return totals.listening_hours(reconciled_plays(read_table(spark, folder, PLAYS)))
+
+
 def unique_artists_and_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of different artists, songs and track ids, with an overall row."""
     return totals.unique_artists_and_songs(read_table(spark, folder, PLAYS))

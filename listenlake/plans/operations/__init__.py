@@ -46,6 +46,15 @@ def playlists_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pages_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The next missing page of every new or changed playlist."""
+    return worklists.pages_to_fetch(
+        read_feed(spark, folder, PLAYLIST_LISTINGS),
+        read_table(spark, folder, PLAYLIST_SNAPSHOTS),
+        read_feed(spark, folder, PLAYLIST_PAGES),
+    )
+
+
 def popularity_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The tracks that qualify for a stream count, and whether it is still to be fetched."""
     return popularity.popularity_candidates(
@@ -55,6 +64,13 @@ def popularity_candidates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def popularity_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that the popularity provider still has to answer."""
+    return worklists.popularity_requests(
+        popularity_candidates(spark, folder), read_feed(spark, folder, POPULARITY_LOOKUPS)
+    )
+
+
 def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every uploaded export file with its content and time range."""
     return input_audits.export_file_inventory(read_feed(spark, folder, HISTORY_EXPORT))

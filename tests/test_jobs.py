@@ -1,24 +1,34 @@
 """The batch jobs from raw files to stored tables: first runs, reruns and runs that were stopped."""
 
 import json
+from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from listenlake.analytics.table_audits import refresh_summary
+from listenlake.functions.times import load_time
 from listenlake.jobs.backfill import ArtistBackfill, backfill_artists, backfill_genres
 from listenlake.jobs.history import HistoryLoad, TableLoad, load_history
+from listenlake.jobs.maintenance import copy_tables
 from listenlake.jobs.playlists import sync_playlists
 from listenlake.jobs.popularity import PopularityEnrichment, enrich_stream_counts
 from listenlake.jobs.recent import RecentIngest, ingest_recent_plays
 from listenlake.jobs.refresh import refresh_warehouse
+from listenlake.plans import plain_sql
+from listenlake.plans.loads import TRIAL_RUN_TIME
 from listenlake.sources.landing import (
     ARTIST_LOOKUPS,
+    FEEDS,
+    HISTORY_EXPORT,
     PLAYLIST_LISTINGS,
     PLAYLIST_PAGES,
     POPULARITY_LOOKUPS,
     RECENT_PAGES,
     TRACK_LOOKUPS,
 )
-from listenlake.sources.warehouse import open_table, read_table
+from listenlake.sources.warehouse import open_table, read_table, read_tables
 from listenlake.tables import (
     PAST_SKIPS,
     PLAYLIST_SNAPSHOTS,
@@ -42,6 +52,7 @@ from tests.building import (
     upload,
     values,
 )
+from tests.comparing import assert_same_result, run_sql
 
 
 @pytest.fixture
@@ -273,3 +284,23 @@ def test_refresh_resumes_after_a_stop_and_then_changes_nothing(
     assert held(PAST_SKIPS, "track_id") == ["t"]
     assert held(PLAYLIST_SNAPSHOTS, "playlist_id", "last_updated") == [("mix", at(100))]
     assert held(STREAM_COUNTS, "track_id", "artist_names") == [("exported", "B"), ("listed", "A")]
+
+
+def test_raw_json_files_load_like_the_same_input_as_tables(spark, data_dir, landing, location):
+    folder, exports = str(data_dir / "sf0.001"), Path(landing, "exports")
+    files = defaultdict(dict)
+    for record in pq.read_table(f"{folder}/history_export.parquet").to_pylist():
+        path = exports / f"listener_id={record.pop('listener_id')}" / record.pop("file_name")
+        files[path][record.pop("record_no")] = record
+    for path, records in files.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps([records[number] for number in sorted(records)]))
+    for feed in set(FEEDS) - {HISTORY_EXPORT}:
+        land(landing, feed, *pq.read_table(f"{folder}/{feed.name}.parquet").to_pylist())
+
+    copy_tables(spark, folder, location)
+    refresh_warehouse(spark, landing, location, TRIAL_RUN_TIME, export_folder=str(exports))
+    before, after = read_tables(spark, folder), read_tables(spark, location)
+    summary = refresh_summary(before, after, load_time(TRIAL_RUN_TIME))
+    assert_same_result(summary, run_sql(folder, plain_sql("refresh_warehouse")))
+    assert_same_result(after["playlist_tracks"], run_sql(folder, plain_sql("sync_playlists")))
