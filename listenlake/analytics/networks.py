@@ -9,7 +9,7 @@ from listenlake.operators.ranking import leader
 from listenlake.operators.sessions import transitions
 from listenlake.operators.skew import spread_join, tiled_self_join
 from listenlake.schemas import SONG_KEY
-from listenlake.session import materialize, save_step
+from listenlake.scratch import materialize
 
 
 def song_identity_groups(plays: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def song_identity_groups(plays: DataFrame) -> DataFrame:
 
 def artist_flow_rank(plays: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each artist's PageRank, where listeners moving on from one artist to the next are links."""
-    flow, _ = save_step(
+    flow = materialize(
         transitions(plays, ["artist_name"])
         .select("source.artist_name", "target.artist_name", "transitions")
         .toDF("source", "target", "weight")
@@ -61,7 +61,7 @@ def collaboration_distance(track_lookups: DataFrame) -> DataFrame:
     """
     credited = materialize(_line_ups(track_lookups, F.col("body.artists.id")))
     pairs = tiled_self_join(credited, "line_up", "artist")
-    edges, _ = save_step(graphs.both_directions(pairs, "a", "b").distinct())
+    edges = materialize(graphs.both_directions(pairs, "a", "b").distinct())
     artists = (
         credited.select(F.col("artist").alias("source"))
         .unionByName(edges, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from listenlake.operators.playlists import VERSION_KEY, is_track_id, page_extent
 from listenlake.operators.ranking import top_k
 from listenlake.operators.skew import hot_keys, join_on_values, spread_join
 from listenlake.schemas import LISTEN_KEY, LISTENER_KEY, PLAYLIST_KEY
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 
 
 def playlist_sizes(playlist_tracks: DataFrame) -> DataFrame:

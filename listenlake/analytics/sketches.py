@@ -9,7 +9,7 @@ from listenlake.functions.times import DAY_S, slot_start, utc_date, utc_year
 from listenlake.functions.tracks import is_song
 from listenlake.operators.listens import all_listens
 from listenlake.schemas import SONG_KEY
-from listenlake.session import materialize_and_measure
+from listenlake.scratch import materialize_and_measure
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -49,7 +49,8 @@ def approx_artist_audience(plays: DataFrame) -> DataFrame:
         .groupBy("artist_name", utc_year("played_at").alias("year"))
         .agg(F.count("*").alias("plays"), distinct_sketch("listener_id").alias("listeners"))
     )
-    periods = yearly.groupingSets([("artist_name", "year"), ("artist_name",)], "artist_name", "year")
+    artist_year = ("artist_name", "year")
+    periods = yearly.groupingSets([artist_year, ("artist_name",)], *artist_year)
     return periods.agg(F.sum("plays").alias("plays"), merged_estimate("listeners"))
 
 

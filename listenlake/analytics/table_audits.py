@@ -51,7 +51,8 @@ def cross_source_duplicates(plays: DataFrame, tolerance_s: int = 5) -> DataFrame
 
 def reconciled_plays(plays: DataFrame, tolerance_s: int = 5) -> DataFrame:
     """`plays` with each listen once: of `cross_source_duplicates`, the exported row stays."""
-    repeats = cross_source_duplicates(plays, tolerance_s).withColumnRenamed("polled_at", "played_at")
+    duplicates = cross_source_duplicates(plays, tolerance_s)
+    repeats = duplicates.withColumnRenamed("polled_at", "played_at")
     return plays.join(repeats, list(schemas.LISTEN_KEY), "left_anti")
 
 
@@ -73,7 +74,8 @@ def _profile(table_name: str, rows: DataFrame) -> DataFrame:
     # A null that occurs no times keeps every column of an empty table in the result.
     every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1)
     values = stacked.groupBy("id", *slots).count()
-    values = values.unionByName(every_column.withColumn("count", F.lit(0)), allowMissingColumns=True)
+    placeholders = every_column.withColumn("count", F.lit(0))
+    values = values.unionByName(placeholders, allowMissingColumns=True)
     is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
     column_name = F.lit(rows.columns)[F.col("id")].alias("column_name")
     return values.groupBy(F.lit(table_name).alias("table_name"), column_name).agg(

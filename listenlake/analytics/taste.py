@@ -11,7 +11,7 @@ from listenlake.operators.lookups import latest_successful
 from listenlake.operators.popularity import track_stream_counts
 from listenlake.operators.ranking import first_per_key
 from listenlake.operators.skew import hot_keys, spread_join
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 
 
 def mainstream_scores(plays: DataFrame, stream_counts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from listenlake.analytics.adhoc import MAX_ROWS, QueryError, run_query
 from listenlake.jobs import backfill, history, maintenance, popularity, recent, refresh, summaries
 from listenlake.jobs.playlists import sync_playlists
 from listenlake.plans.named import named_queries
+from listenlake.scratch import tidy_scratch
 from listenlake.session import build_session
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect
 from listenlake.streaming import activity, loads, playlists, report, streaks
@@ -51,7 +52,7 @@ ARGUMENTS = {
     "sql": {"help": "a SELECT or WITH query in Spark SQL"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "now": {"help": "run time as YYYY-MM-DDThh:mm:ssZ, instead of the present"},
-    "listener_id": {"type": int, "help": "whose files they are, if the folder is a single listener's"},
+    "listener_id": {"type": int, "help": "the listener, if the folder holds only their files"},
     "complete_only": {"action": "store_true", "help": "wait for all pages of a playlist"},
     "dialect": {
         "type": ExportDialect.of_service,
@@ -68,8 +69,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run, output = arguments.pop("run"), arguments.pop("output", None)
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
+    spark = spark or build_session()
     try:
-        _present(run(spark or build_session(), **arguments), output)
+        with tidy_scratch(spark):
+            _present(run(spark, **arguments), output)
     except (QueryError, maintenance.ConstraintError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"error: {error}") from error
 

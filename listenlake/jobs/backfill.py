@@ -13,7 +13,7 @@ from listenlake.functions.times import utc_month
 from listenlake.operators import credits
 from listenlake.operators.lookups import track_credits
 from listenlake.operators.skew import join_on_values
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 from listenlake.sources.landing import ARTIST_LOOKUPS, TRACK_LOOKUPS, read_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PLAYS
@@ -44,12 +44,13 @@ def store_credits(found: DataFrame, location: str) -> ArtistBackfill:
         .groupBy("track_id", utc_month("played_at").alias("month"))
         .agg(F.min(stored).alias("least"), F.max(stored).alias("greatest"))
     )
+    would_change = (F.col("credits") != F.col("least")) | (F.col("credits") != F.col("greatest"))
     pending, enriched, months = (
         waiting.join(found, "track_id", "left")
         .agg(
             F.count_distinct("track_id"),
             F.count_distinct(F.when(F.isnotnull("credits"), F.col("track_id"))),
-            F.collect_set(F.when(F.expr("credits != least OR credits != greatest"), F.col("month"))),
+            F.collect_set(F.when(would_change, F.col("month"))),
         )
         .first()
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import history
-from listenlake.session import materialize_and_measure, side_by_side
+from listenlake.scratch import materialize_and_measure
+from listenlake.session import side_by_side
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, read_exports
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PAST_SKIPS, PLAYS, REJECTED_RECORDS, Table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import load_time
 from listenlake.operators import playlists
 from listenlake.schemas import PLAYLIST_KEY
-from listenlake.session import materialize_and_measure
+from listenlake.scratch import materialize_and_measure
 from listenlake.sources.landing import PLAYLIST_LISTINGS, PLAYLIST_PAGES, read_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PLAYLIST_SNAPSHOTS, PLAYLIST_TRACKS

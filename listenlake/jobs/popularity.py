@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.times import load_time
 from listenlake.operators import popularity
-from listenlake.session import materialize_and_measure
+from listenlake.scratch import materialize_and_measure
 from listenlake.sources.landing import POPULARITY_LOOKUPS, read_feed
 from listenlake.sources.warehouse import StoredTable, open_table
 from listenlake.tables import PLAYLIST_TRACKS, PLAYS, STREAM_COUNTS

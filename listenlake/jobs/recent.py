@@ -1,13 +1,15 @@
 """The incremental load of polled plays into `plays`."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.functions.times import utc_month
 from listenlake.operators import polls
 from listenlake.operators.skew import hot_keys
-from listenlake.session import materialize_and_measure
+from listenlake.scratch import materialize_and_measure
 from listenlake.sources.landing import ARTIST_LOOKUPS, RECENT_PAGES, read_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PLAYS, REJECTED_ITEMS
@@ -22,6 +24,21 @@ class RecentIngest:
     inserted: int
 
 
+@dataclass(frozen=True)
+class ScreenedPages:
+    """The `valid` items of some pages, and the month of the earliest, if there are any."""
+
+    valid: DataFrame
+    items: int
+    rejected: int
+    first_month: date | None
+
+    def with_genres(self, plays: DataFrame, landing: str) -> DataFrame:
+        """Add the genres that have landed by now to `plays` made from these items."""
+        lookups = read_feed(plays.sparkSession, landing, ARTIST_LOOKUPS)
+        return polls.attach_genres(plays, lookups, hot_keys(self.valid, "primary_artist_id"))
+
+
 def ingest_recent_plays(spark: SparkSession, landing: str, location: str) -> RecentIngest:
     """Store the polled plays that are later than each listener's last stored play, with genres.
 
@@ -29,25 +46,26 @@ def ingest_recent_plays(spark: SparkSession, landing: str, location: str) -> Rec
     rows are staged and the next run finishes a stopped one before it reads any cursor.
     """
     plays = open_table(spark, location, PLAYS)
-    items, seen = screen_pages(read_feed(spark, landing, RECENT_PAGES), location)
-    if not seen["items"]:
-        return RecentIngest(items=0, rejected=0, inserted=0)
-    cursors = polls.last_played(plays.read())
-    later = polls.after_cursor(polls.first_sightings(items), cursors, hot_keys(items, "listener_id"))
-    lookups = read_feed(spark, landing, ARTIST_LOOKUPS)
-    new = polls.attach_genres(later, lookups, hot_keys(items, "primary_artist_id"))
-    return RecentIngest(seen["items"], seen["rejected"], inserted=plays.append_whole(new))
+    screened = screen_pages(read_feed(spark, landing, RECENT_PAGES), location)
+    inserted = 0
+    if screened.first_month:
+        # A cursor from before all of the items holds none of them back, so it need not be read.
+        cursors = polls.last_played(plays.read(plays.months_from(screened.first_month)))
+        polled = polls.first_sightings(screened.valid)
+        later = polls.after_cursor(polled, cursors, hot_keys(screened.valid, "listener_id"))
+        inserted = plays.append_whole(screened.with_genres(later, landing))
+    return RecentIngest(screened.items, screened.rejected, inserted)
 
 
-def screen_pages(pages: DataFrame, location: str) -> tuple[DataFrame, dict]:
-    """Flatten `pages` once, and set aside the items without a track id or a valid time.
-
-    Returns the valid items, with the numbers of all `items` and of `rejected` ones.
-    """
+def screen_pages(pages: DataFrame, location: str) -> ScreenedPages:
+    """Flatten `pages` once, and set aside the items without a track id or a valid time."""
     items, seen = materialize_and_measure(
-        polls.flatten_recent(pages), items=F.count("*"), rejected=F.count("reason")
+        polls.flatten_recent(pages),
+        items=F.count("*"),
+        rejected=F.count("reason"),
+        first_month=F.min(F.when(F.isnull("reason"), utc_month("played_at"))),
     )
     if seen["rejected"]:
         rejects = open_table(pages.sparkSession, location, REJECTED_ITEMS)
         rejects.insert_new(polls.rejected_items(items))
-    return polls.valid_items(items), seen
+    return ScreenedPages(polls.valid_items(items), **seen)

@@ -15,7 +15,7 @@ from listenlake.operators.graphs import both_directions
 from listenlake.operators.sessions import transitions
 from listenlake.operators.skew import HotKeys, hot_keys
 from listenlake.schemas import SONG_KEY
-from listenlake.session import save_step
+from listenlake.scratch import materialize, materialize_and_measure
 
 # A song's random start takes one bit of its hash for each dimension.
 MAX_DIMENSIONS = 64
@@ -28,7 +28,7 @@ def song_embeddings(plays: DataFrame, dimensions: int = 32, steps: int = 5) -> D
     """
     if not 0 < dimensions <= MAX_DIMENSIONS:
         raise ValueError(f"dimensions must be from 1 to {MAX_DIMENSIONS}")
-    songs, _ = save_step(
+    songs = materialize(
         plays.where(is_song())
         .groupBy(*SONG_KEY)
         .agg(F.count("*").alias("plays"), F.xxhash64(*SONG_KEY).alias("source"))
@@ -54,7 +54,7 @@ def _context_links(plays: DataFrame, songs: DataFrame) -> tuple[DataFrame, HotKe
     hashed = transitions(plays, SONG_KEY).select(
         F.xxhash64("source").alias("a"), F.xxhash64("target").alias("b"), "transitions"
     )
-    meetings, seen = save_step(
+    meetings, seen = materialize_and_measure(
         both_directions(hashed, "a", "b", "transitions")
         .groupBy("source", "target")
         .agg(F.sum("transitions").alias("meetings")),
@@ -66,7 +66,7 @@ def _context_links(plays: DataFrame, songs: DataFrame) -> tuple[DataFrame, HotKe
         meetings = replace(hubs, on=(end,)).join(meetings, totals.toDF(end, f"{end}_total"))
     lift = F.col("meetings") / F.col("source_total") * seen["total"] / F.col("target_total")
     links = meetings.select("source", "target", F.log1p(lift).alias("weight"))
-    return save_step(links.union(songs.select("source", "source", F.lit(1.0))))[0], hubs
+    return materialize(links.union(songs.select("source", "source", F.lit(1.0)))), hubs
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:

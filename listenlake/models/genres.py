@@ -10,7 +10,7 @@ from listenlake.operators.ranking import leader
 from listenlake.operators.sequences import with_previous
 from listenlake.operators.skew import spread_join
 from listenlake.schemas import LISTEN_KEY
-from listenlake.session import materialize, materialize_and_measure
+from listenlake.scratch import materialize, materialize_and_measure
 
 # A track that credits two artists ties them as strongly as this many plays in succession.
 CREDIT_WEIGHT = 2

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from listenlake.functions.tracks import is_song
 from listenlake.operators.cumulative import magnitude_band, running_total
 from listenlake.operators.ranking import top_k
-from listenlake.operators.skew import hot_keys, spread_join
+from listenlake.operators.skew import spread_join
 from listenlake.schemas import PLAYLIST_KEY, SONG_KEY
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 
 CLUSTERS_PER_BASKET = 16
 
@@ -71,9 +71,19 @@ def backtest_playlists(playlist_tracks: DataFrame, k: int = 10) -> DataFrame:
 def recommend(entries: DataFrame, k: int) -> DataFrame:
     """The `k` best items that each basket lacks; fewer only if no more exist.
 
-    `entries` has one row per `basket` and `item`, with the positive `strength` of their tie.
+    `entries` has one row per `basket` and `item`, with the positive `strength` of their tie. Names
+    travel as 64-bit hashes. Should two ever collide, they only share their entries.
     """
     entries = materialize(entries)
+    hashed = entries.withColumns({name: F.xxhash64(name) for name in ("basket", "item")})
+    chosen = materialize(_best_lacking(hashed, k))
+    baskets = entries.select(F.xxhash64("basket"), "basket").distinct().toDF("basket", "whose")
+    items = entries.groupBy(F.xxhash64("item")).agg(F.min("item")).toDF("item", "what")
+    named = spread_join(chosen, items, ["item"]).join(baskets, "basket")
+    return named.select("whose", "rank", "what", "score").toDF(*chosen.columns)
+
+
+def _best_lacking(entries: DataFrame, k: int) -> DataFrame:
     baskets = materialize(_describe_baskets(entries))
     weighted = spread_join(entries, baskets, ["basket"])
     owned = entries.select("basket", "item", F.lit(None).cast("double").alias("score"))
@@ -83,18 +93,17 @@ def recommend(entries: DataFrame, k: int) -> DataFrame:
         .groupBy("basket", "item")
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
     )
-    # Rounding keeps the order of summation from deciding between equal scores.
-    lacking = scores.where("NOT owned").select("basket", "item", F.round("score", 9).alias("score"))
+    lacking = scores.where("NOT owned").select("basket", "item", _steady("score"))
     return top_k(lacking, ["basket"], "score", ["item"], k)
 
 
 def _describe_baskets(entries: DataFrame) -> DataFrame:
     """Each basket's `size`, its `clusters`, and a `voice` that shrinks as it gets less choosy."""
-    uniform = (F.pmod(F.xxhash64("item"), 2**32) + 0.5) / 2**32
+    uniform = (F.pmod("item", 2**32) + 0.5) / 2**32
     seeds = top_k(
         entries, ["basket"], F.log(uniform) / F.col("strength"), ["item"], CLUSTERS_PER_BASKET
     )
-    clusters = seeds.groupBy("basket").agg(F.collect_list(F.xxhash64("item")).alias("clusters"))
+    clusters = seeds.groupBy("basket").agg(F.collect_list("item").alias("clusters"))
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     return clusters.join(sizes, "basket").withColumn("voice", 1 / F.sqrt("size"))
 
@@ -103,15 +112,17 @@ def _from_clusters(baskets: DataFrame, weighted: DataFrame) -> DataFrame:
     """For each cluster of each basket, the cluster's commonest items with their share of it."""
     cluster = F.explode("clusters").alias("cluster")
     memberships = baskets.select("basket", "voice", cluster)
-    voices = memberships.groupBy("cluster").agg(F.sum("voice").alias("voices"), F.count("*").alias("baskets"))
+    clusters = memberships.groupBy("cluster").agg(
+        F.sum("voice").alias("voices"), F.count("*").alias("baskets")
+    )
     support = (
         weighted.select(cluster, "item", "voice")
         .groupBy("cluster", "item")
         .agg(F.sum("voice").alias("support"))
     )
     profiles = (
-        top_k(support, ["cluster"], F.round("support", 9), ["item"], CLUSTER_PROFILE_ITEMS)
-        .join(voices.where("baskets > 1"), "cluster")
+        top_k(support, ["cluster"], _steady("support"), ["item"], CLUSTER_PROFILE_ITEMS)
+        .join(clusters.where("baskets > 1"), "cluster")
         .select("cluster", "item", _smoothed_share(F.col("voices")))
     )
     return spread_join(memberships, profiles, ["cluster"]).select("basket", "item", "score")
@@ -121,7 +132,7 @@ def _from_chart(baskets: DataFrame, weighted: DataFrame, k: int) -> DataFrame:
     """For each basket, the overall chart down to where it must hold `k` items the basket lacks."""
     support = materialize(weighted.groupBy("item").agg(F.sum("voice").alias("support")))
     tie_band = F.pmod(F.xxhash64("item"), CHART_TIE_BANDS)
-    band = -magnitude_band("support") * CHART_TIE_BANDS + tie_band
+    band = -magnitude_band(_steady("support")) * CHART_TIE_BANDS + tie_band
     chart = running_total(support, [], band, ["item"], F.lit(1)).select(
         F.floor(F.col("running") / CHART_PAGE).alias("page"),
         F.col("running").alias("place"),
@@ -138,3 +149,8 @@ def _from_chart(baskets: DataFrame, weighted: DataFrame, k: int) -> DataFrame:
 def _smoothed_share(voices: Column) -> Column:
     """`support` as a share of `voices`, pulled towards zero where there are few of them."""
     return (F.col("support") / (voices + 1)).alias("score")
+
+
+def _steady(total: str) -> Column:
+    """A sum to nine decimals, so that the order of adding does not decide between equal ones."""
+    return (F.rint(F.col(total) * 1e9) / 1e9).alias(total)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import hour_of_day
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 
 HOURS = range(24)
 
@@ -29,7 +29,7 @@ def listener_segments(plays: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     k = listeners.select("profile").distinct().limit(segments).count()
     if k > 1:
         points = listeners.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment")
+        k_means = KMeans(k=k, seed=seed, maxIter=100, predictionCol="segment")
         assigned = k_means.fit(points).transform(points).drop("features")
     else:
         assigned = listeners.withColumn("segment", F.lit(0))

@@ -12,7 +12,7 @@ from listenlake.functions.tracks import track_id_of
 from listenlake.operators.history import is_music
 from listenlake.operators.skew import hot_keys
 from listenlake.schemas import RECORD_KEY
-from listenlake.session import materialize, materialize_and_measure
+from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect
 
 # Hashed into a fixed number of weights. Time heard and the reason for ending are not among them,

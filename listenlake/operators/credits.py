@@ -20,13 +20,12 @@ def backfill_artists(plays: DataFrame, credits: DataFrame) -> DataFrame:
     All four columns are overwritten, even with null: a track that has lost its artists also
     loses the album artist's name, and keeps waiting.
     """
-    takes_credits = lacks_artist() & F.isnotnull("credits")
     updated = {
-        name: F.when(takes_credits, F.col("credits")[name]).otherwise(F.col(name))
+        name: F.when(F.isnotnull("credits"), F.col("credits")[name]).otherwise(F.col(name))
         for name in CREDIT_COLUMNS
     }
-    joined = spread_join(plays, credits, ["track_id"], "left")
-    return joined.withColumns(updated).select(*plays.columns)
+    waiting = spread_join(plays.where(lacks_artist()), credits, ["track_id"], "left")
+    return plays.where(~lacks_artist()).unionByName(waiting.withColumns(updated).drop("credits"))
 
 
 def missing_genres(
@@ -46,7 +45,8 @@ def missing_genres(
 
 def backfill_genres(plays: DataFrame, genres: DataFrame) -> DataFrame:
     """`plays` with the `missing_genres` filled in. Stored genres stay, even empty ones."""
-    hot = hot_keys(plays, "track_id", "primary_artist_id")
-    joined = hot.join(plays, genres, "left", null_safe=True)
-    filled = joined.withColumn("artist_genres", F.coalesce("artist_genres", "genres"))
-    return filled.select(*plays.columns)
+    waiting = plays.where(F.isnull("artist_genres")).drop("artist_genres")
+    hot = hot_keys(waiting, "track_id", "primary_artist_id")
+    filled = hot.join(waiting, genres, "left", null_safe=True)
+    settled = plays.where(F.isnotnull("artist_genres"))
+    return settled.unionByName(filled.withColumnRenamed("genres", "artist_genres"))

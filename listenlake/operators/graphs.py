@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.ranking import leader
 from listenlake.operators.skew import HotKeys, hot_keys, spread_join
-from listenlake.session import save_step
+from listenlake.scratch import materialize, materialize_and_measure
 
 # A PageRank step is cheap next to writing its result, so several run between two writes.
 STEPS_PER_WRITE = 5
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         links = both_directions(edges.where("source != target"), "source", "target")
-        links, seen = save_step(links.distinct())
+        links, seen = materialize_and_measure(links.distinct(), rows=F.count("*"))
         if not seen["rows"]:
             break
         own, neighbour = (
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             for end in ("source", "target")
         )
         lowest = F.min(F.least(own, neighbour))["node"].alias("component")
-        merge, _ = save_step(links.groupBy(F.col("source").alias("node")).agg(lowest))
+        merge = materialize(links.groupBy(F.col("source").alias("node")).agg(lowest))
         merges.append(merge)
         edges = _rename_ends(links.where("source < target"), merge, hot_keys(links, "source"))
     if not merges:
@@ -65,7 +65,7 @@ def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Where the nodes of an `earlier` merge ended up after all `later` ones."""
     followed = spread_join(earlier, later.toDF("component", "final"), ["component"], "left")
     final = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return save_step(final)[0]
+    return materialize(final)
 
 
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     levels = []
     reached = start.toDF("source")
     while True:
-        level, seen = save_step(reached.withColumn("hops", F.lit(len(levels))))
+        numbered = reached.withColumn("hops", F.lit(len(levels)))
+        level, seen = materialize_and_measure(numbered, rows=F.count("*"))
         levels.append(level)
         if not seen["rows"]:
             return reduce(DataFrame.union, levels).toDF("node", "hops")
@@ -100,37 +101,29 @@ def page_rank(
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     hubs = hot_keys(edges, "source")
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links, _ = save_step(hubs.join(edges, outflow).select("source", "target", share))
-    nodes, seen = save_step(
-        nodes.toDF("source")
-        .join(outflow, "source", "left")
-        .select("source", F.isnotnull("outflow").alias("has_edges"), F.lit(1.0).alias("score")),
-        total=F.sum("score"),
-        passed_on=F.sum(F.col("has_edges").cast("int") * F.col("score") * damping),
+    links = materialize(hubs.join(edges, outflow).select("source", "target", share))
+    jumps = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("jumps")
+    totals = {"total": F.sum("score"), "jump": F.avg(F.col("jumps") * F.col("score"))}
+    start = nodes.toDF("source").join(outflow, "source", "left")
+    nodes, seen = materialize_and_measure(
+        start.select("source", jumps, F.lit(1.0).alias("score")), **totals
     )
 
     def advance(scores: DataFrame, jump: float) -> DataFrame:
         received = hubs.join(links, scores.select("source", "score")).select(
-            F.col("target").alias("source"), (F.col("share") * F.col("score")).alias("score")
-        )
-        jumped = nodes.withColumn("score", F.lit(jump))
-        return (
-            jumped.unionByName(received, allowMissingColumns=True)
-            .groupBy("source")
-            .agg(F.bool_or("has_edges").alias("has_edges"), F.sum("score").alias("score"))
+            "target", F.lit(0.0), F.col("share") * F.col("score")
         )
+        arrivals = nodes.withColumn("score", F.lit(jump)).union(received).groupBy("source")
+        return arrivals.agg(F.max("jumps").alias("jumps"), F.sum("score").alias("score"))
 
-    scores, settled = nodes, not seen["rows"]
+    scores, settled = nodes, not seen["total"]
     while not settled:
-        jump = (seen["total"] - seen["passed_on"]) / seen["rows"]
+        jump = seen["jump"]
         for _ in range(STEPS_PER_WRITE):
             before, scores = scores, advance(scores, jump)
-        scores, seen = save_step(
-            scores.join(before.select("source", F.col("score").alias("before")), "source"),
-            total=F.sum("score"),
-            passed_on=F.sum(F.col("has_edges").cast("int") * F.col("score") * damping),
-            moved=F.max(F.abs(F.col("score") - F.col("before"))),
-        )
+        compared = scores.join(before.select("source", F.col("score").alias("before")), "source")
+        moved = F.max(F.abs(F.col("score") - F.col("before")))
+        scores, seen = materialize_and_measure(compared, moved=moved, **totals)
         settled = seen["moved"] <= jump * tolerance / (2 + tolerance)
     return scores.select("source", F.col("score") / F.lit(seen["total"])).toDF("node", "score")
 
@@ -145,7 +138,7 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFram
     A community that is down to one target is dissolved. A target that then has no tie to any
     other community is left out of the result.
     """
-    edges, graph = save_step(edges, weight=F.sum("weight"))
+    edges, graph = materialize_and_measure(edges, weight=F.sum("weight"))
     hubs = {side: hot_keys(edges, side) for side in ("source", "target")}
     degrees = {side: edges.groupBy(side).agg(F.sum("weight").alias("degree")) for side in hubs}
 
@@ -167,13 +160,15 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFram
             .groupBy(side, "degree")
             .agg(leader("gain", "community").alias("best"))
         )
-        chosen, totals = save_step(best.select(side, "degree", "best.*"), gain=F.sum("gain"))
+        chosen, totals = materialize_and_measure(
+            best.select(side, "degree", "best.*"), gain=F.sum("gain")
+        )
         return chosen, totals["gain"] or 0.0
 
     # Every target starts as a community of its own, so the first turn cannot dissolve those.
     targets, min_members = degrees["target"].withColumn("community", F.col("target")), 1
     gain = min_gain
-    while graph["rows"] and gain >= min_gain:
+    while graph["weight"] and gain >= min_gain:
         sources, before = choose("source", targets, min_members)
         targets, after = choose("target", sources)
         gain, min_members = after - before, 2

@@ -14,7 +14,7 @@ from listenlake.operators.cumulative import running_total
 from listenlake.operators.graphs import both_directions
 from listenlake.operators.ranking import top_k
 from listenlake.operators.skew import hot_keys, spread_join, tiled_self_join
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 
 # The commonest members get one bit each of a bigint.
 MASK_BITS = 63
@@ -131,7 +131,8 @@ def closest_sets(members: DataFrame, k: int, min_shared: int, common_above: int)
         meetings = meetings.union(by_mask.withColumn("members", F.lit(0)))
     shared = F.sum("members") + F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
     pairs = meetings.groupBy("a", "b").agg(shared.alias("shared"))
-    partners = both_directions(pairs.where(F.col("shared") >= min_shared), "a", "b", "shared").select(
+    qualifying = pairs.where(F.col("shared") >= min_shared)
+    partners = both_directions(qualifying, "a", "b", "shared").select(
         "source.set",
         F.col("target.set").alias("partner"),
         "shared",

@@ -54,6 +54,9 @@ class HotKeys:
 
         `how` is inner, left, left_semi or left_anti.
         """
+        for name in self.on:
+            if dict(facts.dtypes)[name] != dict(lookups.dtypes)[name]:
+                raise TypeError(f"{name} would hash differently on the two sides; cast one of them")
         join = join_on_values if null_safe else type(facts).join
         if self.parts is None:
             return join(facts, lookups, list(self.on), how)

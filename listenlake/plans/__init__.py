@@ -15,4 +15,5 @@ def plain_sql(name: str) -> str:
     """The statement in `<name>.sql`, with each `${other}` replaced by the statement so named."""
     (path,) = HERE.rglob(f"{name}.sql")
     template = Template(path.read_text(encoding="utf-8"))
-    return template.safe_substitute({other: plain_sql(other) for other in template.get_identifiers()})
+    included = {other: plain_sql(other) for other in template.get_identifiers()}
+    return template.safe_substitute(included)

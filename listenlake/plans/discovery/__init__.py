@@ -10,7 +10,7 @@ from listenlake.sources.landing import ARTIST_LOOKUPS, HISTORY_EXPORT, TRACK_LOO
 from listenlake.sources.warehouse import read_table
 from listenlake.tables import PLAYLIST_TRACKS, PLAYS
 
-# Models learn from the listens before this instant, so that later ones can judge them.
+# Models learn from the listens before this instant, so that later ones can test them.
 TRAINING_CUTOFF = "2025-07-01T00:00:00Z"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from listenlake.operators.credits import CREDIT_COLUMNS, lacks_artist
 from listenlake.plans.trial import trial_warehouse
 from listenlake.schemas import LISTEN_KEY
-from listenlake.session import scratch_folder
+from listenlake.scratch import scratch_folder
 from listenlake.sources.landing import HISTORY_EXPORT, watch_feed
 from listenlake.sources.warehouse import StoredTable, read_listens, read_table
 from listenlake.streaming import activity, loads, playlists, report, streaks

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from listenlake.jobs.maintenance import copy_tables
-from listenlake.session import scratch_folder
+from listenlake.scratch import scratch_folder
 from listenlake.tables import Table
 
 

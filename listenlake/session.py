@@ -1,24 +1,21 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# No result depends on these settings. They make stored files prunable by time, let Spark clear
-# checkpoints that nothing uses any more, build plans faster, and show instants in UTC.
+# No result depends on these settings. They show instants in UTC, size tasks and files by the data,
+# make stored files prunable by time, keep a stream's state off the heap, and build plans faster.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -30,65 +27,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("listenlake").config(map=chosen).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-            folder = tempfile.mkdtemp(prefix="listenlake-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_and_measure(
-    rows: DataFrame, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and evaluate the aggregates in `measures` in the same pass."""
-    observed, observation = observe(rows, **measures)
-    return materialize(observed), observation.get
-
-
-def save_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """The same for one step of a loop, through a table written to the shared folder.
-
-    A checkpoint inherits its plan's size estimate, which every join multiplies, until planning
-    takes longer than running. A written table has its real size. `rows` is always measured.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    observed, observation = observe(rows, rows=F.count("*"), **measures)
-    observed.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
-
-
-def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates to `rows`, to be read from the observation after the next action."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), observation
-
-
 def side_by_side(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
-        return {name: step.result() for name, step in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps.values()]
+        return {name: step.result() for name, step in zip(steps, running, strict=True)}

@@ -83,19 +83,23 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, whose files alone are then read."""
-        schema = self.table.schema
+        schema, layout = self.table.schema, self.table.layout
         if not self.exists():
             return files.no_rows(self.spark, schema)
         if partitions is None:
-            return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        field = self.table.layout.field
-        rows = self.spark.read.schema(StructType([*schema, field])).parquet(self.path)
-        return rows.where(F.col(field.name).isin(list(partitions))).select(*schema.names)
-
-    def months(self) -> list[date]:
-        """The months that have a folder."""
+            rows = self.spark.read.schema(schema).parquet(self.path)
+        else:
+            rows = self.spark.read.schema(StructType([*schema, layout.field])).parquet(self.path)
+            rows = rows.where(F.col(layout.field.name).isin(list(partitions)))
+        if self.table.shrinks:
+            rows = rows.where(F.isnotnull(self.table.key[0]))
+        return rows.to(schema)
+
+    def months_from(self, first: date) -> list[date]:
+        """The months from `first` on that have a folder."""
         folders = files.matching(self.spark, f"{self.path}/{ByMonth.field.name}=*")
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        return [month for month in months if month >= first]
 
     def was_rewritten(self) -> bool:
         """Whether stored rows have ever been moved to new files."""
@@ -134,22 +138,20 @@ class StoredTable:
             return 0 if staged.isEmpty() else self.append(staged)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Make `rows` the whole content of their own partitions and of `partitions`.
+        """Make `rows`, which may come from this table, the whole content of their partitions.
 
-        `rows` may be computed from this table. All other partitions stay as they are.
+        Other partitions stay, except that those named in `partitions` are left without rows, for
+        which the table must be one that `shrinks`.
         """
+        if self.table.layout is None or (partitions and not self.table.shrinks):
+            raise ValueError(f"{self.table.name} is not laid out for this overwrite")
         if not self.exists():
             self._write(rows, "overwrite")
             return
         with self._staged(rows, "overwrite") as staged:
-            files.touch(self.spark, f"{self.path}/{REWRITTEN}")
-            written = self._write(staged, "overwrite")["partitions"]
-        # Dynamic overwrite passes over a partition for which it has no rows.
-        nothing = files.no_rows(self.spark, self.table.schema).write.mode("overwrite")
-        for partition in set(partitions) - set(written):
-            folder = f"{self.path}/{self.table.layout.field.name}={partition}"
-            if files.exists(self.spark, folder) and not self.read([partition]).isEmpty():
-                nothing.parquet(folder)
+            written = self._overwrite_from(staged)
+        if vacated := set(partitions) - set(written):
+            self._vacate(vacated & set(self.partitions_of(self.read(vacated))))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows that have their keys."""
@@ -187,8 +189,16 @@ class StoredTable:
         first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
         return self.read(months).where(F.col(layout.time).between(first, last))
 
-    def _overwrite_from(self, staged: DataFrame) -> None:
-        self._write(staged, "overwrite")
+    def _overwrite_from(self, staged: DataFrame) -> list[Partition]:
+        files.touch(self.spark, f"{self.path}/{REWRITTEN}")
+        return self._write(staged, "overwrite")["partitions"]
+
+    def _vacate(self, partitions: set[Partition]) -> None:
+        """Dynamic overwrite passes over a partition without rows, so each gets one of nulls."""
+        if partitions:
+            field = self.table.layout.field
+            named = self.spark.range(1).select(F.explode(F.lit(list(partitions))).alias(field.name))
+            self._save(named.to(StructType([*self.table.schema, field])), "overwrite")
 
     @contextmanager
     def _staged(self, rows: DataFrame, mode: str) -> Iterator[DataFrame]:
@@ -208,7 +218,7 @@ class StoredTable:
         written = Observation()
         count = F.count("*").alias("rows")
         if layout is None:
-            rows.hint("rebalance").observe(written, count).write.parquet(self.path, mode)
+            rows.hint("rebalance").observe(written, count).write.parquet(self.path, "append")
             return written.get
         name = layout.field.name
         order = [name, *layout.order()]
@@ -217,10 +227,10 @@ class StoredTable:
             rows = rows.repartitionByRange(*order, *self.table.key)
         else:
             rows = rows.hint("rebalance", name)
-        (
-            rows.observe(written, count, F.collect_set(name).alias("partitions"))
-            .sortWithinPartitions(*order)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode, partitionBy=name)
-        )
+        rows = rows.observe(written, count, F.collect_set(name).alias("partitions"))
+        self._save(rows.sortWithinPartitions(*order), mode)
         return written.get
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode, partitionBy=self.table.layout.field.name)

@@ -12,7 +12,7 @@ from listenlake.functions.times import HOUR_S, slot_start, utc_month
 from listenlake.operators.polls import polled_keys
 from listenlake.operators.sessions import SESSION_GAP_S, number_sessions, slot_spans
 from listenlake.schemas import BIGINT, INSTANT, LISTEN, LISTEN_KEY, TEXT, record
-from listenlake.session import materialize, materialize_and_measure
+from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.landing import RECENT_PAGES, watch_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
@@ -32,6 +32,7 @@ SESSIONS = Table(
     record(listener_id=BIGINT, first_at=INSTANT, last_at=INSTANT, plays=BIGINT, changed_by=TEXT),
     key=("listener_id", "first_at"),
     layout=ByMonth("last_at"),
+    shrinks=True,
 )
 SEEN_FOR_SESSIONS = Table("sessions_seen", LISTEN, LISTEN_KEY, layout=ByMonth("played_at"))
 
@@ -101,7 +102,7 @@ def update_sessions(pages: DataFrame, location: str, batch: str) -> None:
     )
     if reached["month"] is None:
         return
-    months = [month for month in sessions.months() if month >= reached["month"]]
+    months = sessions.months_from(reached["month"])
     sessions.overwrite(merge_sessions(sessions.read(months), unseen, batch), months)
     seen.append(unseen)
 
@@ -111,6 +112,7 @@ def merge_sessions(sessions: DataFrame, plays: DataFrame, batch: str) -> DataFra
     added = slot_spans(plays).select("listener_id", "first_at", "last_at", "listens")
     spans = sessions.unionByName(added, allowMissingColumns=True)
     counted_before = F.max(F.when(F.col("changed_by") == batch, F.col("plays")))
+    changed_by = F.when(F.count("listens") > 0, batch).otherwise(F.max("changed_by"))
     return (
         number_sessions(spans)
         .groupBy("listener_id", "session_no")
@@ -118,7 +120,7 @@ def merge_sessions(sessions: DataFrame, plays: DataFrame, batch: str) -> DataFra
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.coalesce(counted_before, F.sum(F.coalesce("plays", "listens"))).alias("plays"),
-            F.when(F.count("listens") > 0, batch).otherwise(F.max("changed_by")).alias("changed_by"),
+            changed_by.alias("changed_by"),
         )
         .drop("session_no")
     )

@@ -10,16 +10,9 @@ from listenlake.jobs.recent import screen_pages
 from listenlake.operators import polls
 from listenlake.operators.lookups import looked_up_credits, succeeded
 from listenlake.operators.ranking import first_per_key
-from listenlake.operators.skew import hot_keys
-from listenlake.session import materialize
+from listenlake.scratch import materialize
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, watch_exports
-from listenlake.sources.landing import (
-    ARTIST_LOOKUPS,
-    RECENT_PAGES,
-    TRACK_LOOKUPS,
-    read_feed,
-    watch_feed,
-)
+from listenlake.sources.landing import RECENT_PAGES, TRACK_LOOKUPS, watch_feed
 from listenlake.sources.warehouse import open_table, watch_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
 from listenlake.tables import PLAYS
@@ -34,13 +27,11 @@ def stream_recent_plays(
     """
 
     def store(pages: DataFrame, batch_id: int) -> None:
-        session = pages.sparkSession
-        plays = open_table(session, location, PLAYS)
-        items, seen = screen_pages(pages, location)
-        if seen["items"] > seen["rejected"]:
-            new = plays.absent(polls.first_sightings(items))
-            lookups = read_feed(session, landing, ARTIST_LOOKUPS)
-            plays.append(polls.attach_genres(new, lookups, hot_keys(items, "primary_artist_id")))
+        plays = open_table(pages.sparkSession, location, PLAYS)
+        screened = screen_pages(pages, location)
+        if screened.first_month:
+            new = plays.absent(polls.first_sightings(screened.valid))
+            plays.append(screened.with_genres(new, landing))
 
     pages = watch_feed(spark, landing, RECENT_PAGES, pace.files_per_batch)
     return start(pages, store, checkpoint, pace)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.playlists import VERSION_KEY, listed_playlists
 from listenlake.schemas import BIGINT, INSTANT, INT, PLAYLIST, PLAYLIST_KEY, TEXT, record
-from listenlake.session import materialize_and_measure
+from listenlake.scratch import materialize_and_measure
 from listenlake.sources.landing import PLAYLIST_LISTINGS, watch_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.streaming.running import CATCH_UP, Pace, start

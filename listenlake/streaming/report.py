@@ -13,7 +13,7 @@ from listenlake.functions.durations import finite
 from listenlake.functions.times import HOUR_S, hour_of_day
 from listenlake.operators.ranking import leader
 from listenlake.schemas import BIGINT, DOUBLE, INT, LISTENER_KEY, TEXT, record
-from listenlake.session import materialize_and_measure
+from listenlake.scratch import materialize_and_measure
 from listenlake.sources.warehouse import StoredTable, open_table, watch_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
 from listenlake.tables import PLAYS, ByBucket, Table

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.scratch import tidy_scratch
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,6 +27,11 @@ def start(
     rows: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Call `store` with the new or changed `rows` of each batch, resuming from `checkpoint`."""
+
+    def store_tidily(batch: DataFrame, batch_id: int) -> None:
+        with tidy_scratch(batch.sparkSession):
+            store(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_tidily).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)

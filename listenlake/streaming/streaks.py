@@ -14,16 +14,8 @@ from listenlake.functions.times import utc_month
 from listenlake.operators.ranking import last_per_key
 from listenlake.operators.runs import assign_runs
 from listenlake.operators.skew import hot_keys, spread_join
-from listenlake.schemas import (
-    BIGINT,
-    INSTANT,
-    LISTEN_KEY,
-    LISTENER_KEY,
-    SONG_KEY,
-    TEXT,
-    record,
-)
-from listenlake.session import materialize, materialize_and_measure
+from listenlake.schemas import BIGINT, INSTANT, LISTEN_KEY, LISTENER_KEY, SONG_KEY, TEXT, record
+from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.warehouse import open_table, watch_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
 from listenlake.tables import PLAYS, ByBucket, ByMonth, Table
@@ -36,6 +28,7 @@ REPEAT_STREAKS = Table(
     record(RUN, last_at=INSTANT, plays=BIGINT),
     key=("listener_id", "run_id"),
     layout=ByMonth("last_at"),
+    shrinks=True,
 )
 # A run here has a `run_id` and ends at `played_at`. A single play has a `track_id` instead.
 FRONTIERS = Table(

@@ -43,13 +43,18 @@ class ByBucket:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. No two rows share `key`, if it has one; `required` is never null."""
+    """A stored table. No two rows share `key`, if it has one; `required` is never null.
+
+    In a table that `shrinks`, a partition can lose its last row. It then holds one row of nulls,
+    which is left out on reading.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     layout: ByMonth | ByBucket | None = None
+    shrinks: bool = False
 
 
 PLAYS = Table("plays", schemas.PLAYS, LISTEN_KEY, LISTEN_KEY, ByMonth("played_at"))

@@ -68,7 +68,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     """Write the twelve tables into `folder`."""
     maker = _Maker(seed)
     for declared in INPUTS:
-        write_parquet(folder / f"{declared.name}.parquet", declared, getattr(maker, declared.name)())
+        rows = getattr(maker, declared.name)()
+        write_parquet(folder / f"{declared.name}.parquet", declared, rows)
     return str(folder)
 
 
@@ -117,7 +118,9 @@ class _Maker:
 
     def responses(self, count: int, make) -> list[dict]:
         times = [self.instant() for _ in range(6)]
-        envelopes = [self.row(response_id=[n], fetched_at=times, status=STATUSES) for n in range(count)]
+        envelopes = [
+            self.row(response_id=[n], fetched_at=times, status=STATUSES) for n in range(count)
+        ]
         return self.with_copies([envelope | make() for envelope in envelopes])
 
     def listens(self, count: int, **choices: list) -> list[dict]:
@@ -126,7 +129,8 @@ class _Maker:
             listener = self.pick(LISTENERS[:-1])
             nudge = timedelta(microseconds=self.mostly(0, 1))
             played_at = self.instant(ANCHORS[: len(ANCHORS) - listener % 3]) + nudge
-            key = {"listener_id": listener, "played_at": played_at, "track_id": self.pick(TRACK_IDS)}
+            track_id = self.pick(TRACK_IDS)
+            key = {"listener_id": listener, "played_at": played_at, "track_id": track_id}
             place = self.row(ms_played=MILLISECONDS, platform=NAMES[:4], conn_country=NAMES[:4])
             listens[tuple(key.values())] = key | self.pick([place, {}]) | self.row(**choices)
         return list(listens.values())
@@ -243,7 +247,8 @@ class _Maker:
             )
             text = json.dumps(body)
             # Deliberately corrupted bodies.
-            broken = [None, "", "<html>", text[:-1], text + "x", f"[{text}]", text.replace('"', "'")]
+            misquoted = text.replace('"', "'")
+            broken = [None, "", "<html>", text[:-1], text + "x", f"[{text}]", misquoted]
             return {
                 "feed": self.mostly(feed, feed.upper()),
                 "request_key": self.pick(keys),

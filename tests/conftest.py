@@ -77,7 +77,7 @@ def checkpoint(tmp_path) -> str:
 
 @pytest.fixture
 def stop_at_write(monkeypatch):
-    """Makes the next write to a table fail, after `damage(stored, rows, mode)` has done its part."""
+    """Makes the next write to a table fail, after running `damage(stored, rows, mode)`."""
 
     def arm(table, damage=lambda stored, rows, mode: None):
         write = StoredTable._write

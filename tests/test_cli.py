@@ -27,6 +27,7 @@ def test_from_uploads_to_answers(spark, landing, location, checkpoint, tmp_path,
     main(["sql", "SELECT count(*) * 111 FROM plays", location], spark)
     assert "333" in capsys.readouterr().out
     main(["query", "top_artists", location, "--output", output], spark)
-    assert values(spark.read.parquet(output), "rank", "artist_name") == [(1, "A"), (2, "album artist")]
+    ranked = values(spark.read.parquet(output), "rank", "artist_name")
+    assert ranked == [(1, "A"), (2, "album artist")]
     with pytest.raises(SystemExit, match="must start with SELECT"):
         main(["sql", "DELETE FROM plays", location], spark)

@@ -112,9 +112,11 @@ def test_history_load_accounts_for_every_record(spark, landing, location, held):
     assert second == HistoryLoad(TableLoad(4, 2, 0), TableLoad(1, 1, 0), rejected=2)
 
     assert data_files(location, PLAYS) == written
-    assert held(PLAYS, "track_id", "ms_played", "duration_s") == [("short", None, 0), ("t", 700, 0.7)]
+    assert held(PLAYS, "ms_played", "duration_s") == [(None, 0.0), (700, 0.7)]
+    assert held(PLAYS, "track_id", "ms_played") == [("short", None), ("t", 700)]
     assert held(PAST_SKIPS, "played_at", "reason_end") == [(at(0), "fwdbtn")]
-    assert held(REJECTED_RECORDS, "listener_id", "reason") == [(1, "bad_time"), (2, "unreadable_file")]
+    set_aside = held(REJECTED_RECORDS, "listener_id", "reason")
+    assert set_aside == [(1, "bad_time"), (2, "unreadable_file")]
     everything = spark.read.parquet(location, recursiveFileLookup=True, mergeSchema=True)
     assert "203.0.113.7" not in str(everything.collect())
 
@@ -131,7 +133,8 @@ def test_history_load_stopped_half_way_is_completed(spark, landing, location, he
 
 def test_ingest_takes_what_follows_each_listeners_cursor(spark, landing, location, held, store):
     store(PLAYS, play(10, "stored"))
-    land(landing, ARTIST_LOOKUPS, response(1, artist_id="a", body={"genres": ["pop", None, "rock"]}))
+    tagged = {"genres": ["pop", None, "rock"]}
+    land(landing, ARTIST_LOOKUPS, response(1, artist_id="a", body=tagged))
     land(landing, ARTIST_LOOKUPS, response(2, 429, artist_id="a"), response(3, artist_id="bare"))
     land(
         landing,
@@ -172,7 +175,8 @@ def test_sync_stopped_between_its_writes_is_repaired(spark, landing, location, h
     sync_playlists(spark, landing, location, at(100))
 
     land(landing, PLAYLIST_LISTINGS, listing(2, edited="v2", emptied="v2", same="v1"))
-    land(landing, PLAYLIST_PAGES, page(5, "edited", "v2", "x", "x", ""), page(6, "emptied", "v2", None))
+    land(landing, PLAYLIST_PAGES, page(5, "edited", "v2", "x", "x", ""))
+    land(landing, PLAYLIST_PAGES, page(6, "emptied", "v2", None))
     stop_at_write(PLAYLIST_SNAPSHOTS)
     with pytest.raises(InterruptedError):
         sync_playlists(spark, landing, location, at(200))
@@ -202,7 +206,8 @@ def test_sync_can_wait_for_missing_pages(spark, landing, location):
     )
     careful = sync_playlists(spark, landing, location, complete_only=True)
     assert values(careful, "playlist_id", "entries") == [("whole", 2)]
-    assert values(sync_playlists(spark, landing, location), "playlist_id", "entries") == [("cut", 1)]
+    eager = sync_playlists(spark, landing, location)
+    assert values(eager, "playlist_id", "entries") == [("cut", 1)]
 
 
 def test_artist_backfill_rewrites_only_months_that_change(spark, landing, location, held, store):
@@ -237,7 +242,8 @@ def test_genre_backfill_changes_nothing_else(spark, landing, location, held, sto
     land(landing, ARTIST_LOOKUPS, response(1, artist_id="a", body={"genres": ["folk"]}))
     assert backfill_genres(spark, landing, location) == 1
     assert backfill_genres(spark, landing, location) == 0
-    assert held(PLAYS, "played_at", "artist_genres") == [(at(0), "folk"), (at(1), ""), (at(2), None)]
+    genres = held(PLAYS, "played_at", "artist_genres")
+    assert genres == [(at(0), "folk"), (at(1), ""), (at(2), None)]
     assert held(PLAYS, *others) == before
 
 
@@ -246,7 +252,8 @@ def test_a_track_is_counted_once_and_an_unresolved_one_comes_up_again(
 ):
     store(PLAYS, play(0, "hit"), play(1, "hit", track_name=None), play(2, "blank"), play(3, "slow"))
     land(landing, POPULARITY_LOOKUPS, *popularity(1, "hit", 7), *popularity(2, "blank"))
-    stop_at_write(STREAM_COUNTS, lambda table, rows, _: table.append(rows.where("track_name IS NULL")))
+    one_spelling = "track_name IS NULL"
+    stop_at_write(STREAM_COUNTS, lambda table, rows, _: table.append(rows.where(one_spelling)))
     with pytest.raises(InterruptedError):
         enrich_stream_counts(spark, landing, location, at(100))
 

@@ -93,7 +93,8 @@ def test_later_outcomes_do_not_leak_into_the_probabilities(spark, small_folder):
     cutoff = F.lit(discovery.TRAINING_CUTOFF).cast("timestamp")
     examples = skips.skip_examples(read_feed(spark, small_folder, HISTORY_EXPORT))
     flipped = examples.withColumn("skipped", F.col("skipped") == (F.col("played_at") < cutoff))
-    honest, misled = (values(skips.predict_skips(e, cutoff), "probability") for e in (examples, flipped))
+    honest = values(skips.predict_skips(examples, cutoff), "probability")
+    misled = values(skips.predict_skips(flipped, cutoff), "probability")
     assert honest == pytest.approx(misled, abs=1e-9)
 
 
@@ -111,7 +112,8 @@ def test_without_both_outcomes_all_get_the_same_chance(spark, earlier_plays, pro
 def test_listeners_belong_to_their_nearest_centre(spark, request, folder):
     folder = request.getfixturevalue(folder)
     rows = discovery.listener_segments(spark, folder).collect()
-    hours = grouped(sql_rows(folder, "SELECT listener_id, hour(timezone('UTC', played_at)) FROM plays"))
+    play_hours = "SELECT listener_id, hour(timezone('UTC', played_at)) FROM plays"
+    hours = grouped(sql_rows(folder, play_hours))
     assert {row.listener_id: row.plays for row in rows} == {k: len(v) for k, v in hours.items()}
     profiles = np.array([np.bincount(hours[r.listener_id], minlength=24) / r.plays for r in rows])
     segment = np.array([row.segment for row in rows])
@@ -150,12 +152,15 @@ def test_an_artists_own_genres_never_decide(spark, tags, expected):
     heard = [(1, "a"), (1, "a"), (1, ""), (1, "b"), (2, "alone"), (2, None)]
     plays = [play(n, listener=who, primary_artist_id=a) for n, (who, a) in enumerate(heard)]
     lookups = [response(n, artist_id=a, body={"genres": tags[a]}) for n, a in enumerate(tags)]
-    found = genres.infer_artist_genres(frame(spark, PLAYS, plays), frame(spark, ARTIST_LOOKUPS, lookups))
+    found = genres.infer_artist_genres(
+        frame(spark, PLAYS, plays), frame(spark, ARTIST_LOOKUPS, lookups)
+    )
     assert dict(values(found, "artist_id", "genre")) == expected
 
 
 def test_a_song_lies_nearer_to_its_future_successor_than_to_another_songs(spark, large_folder):
-    plays = read_table(spark, large_folder, PLAYS).where(F.col("played_at") < discovery.TRAINING_CUTOFF)
+    is_earlier = F.col("played_at") < discovery.TRAINING_CUTOFF
+    plays = read_table(spark, large_folder, PLAYS).where(is_earlier)
     vectors = {row[:2]: row.vector for row in embeddings.song_embeddings(plays).collect()}
     assert len(vectors) == plays.select("track_name", "artist_name").dropna().distinct().count()
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
@@ -165,7 +170,8 @@ def test_a_song_lies_nearer_to_its_future_successor_than_to_another_songs(spark,
         WINDOW w AS (PARTITION BY listener_id ORDER BY played_at, track_id)
     """
     steps = [(row[:2], row[2:]) for row in sql_rows(large_folder, later)]
-    pairs = np.array([(vectors[a], vectors[b]) for a, b in steps if len({a, b} & vectors.keys()) == 2])
+    known = [(a, b) for a, b in steps if a != b and a in vectors and b in vectors]
+    pairs = np.array([(vectors[a], vectors[b]) for a, b in known])
     songs, successors = pairs[:, 0], pairs[:, 1]
     strangers = np.random.default_rng(0).permutation(successors)
     assert np.mean((songs * successors).sum(axis=1) > (songs * strangers).sum(axis=1)) > 0.75

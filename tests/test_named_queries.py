@@ -45,7 +45,8 @@ def answers(request, spark, salting_spark, small_folder, awkward_folder, empty_f
         result = QUERIES[name](session, folder)
         return folder, result.toArrow(), physical_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if "answers" in item.fixturenames]
+    selected = [item for item in request.session.items if "answers" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["tables"]): pool.submit(answer, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -42,7 +42,8 @@ def test_a_long_chain_and_a_large_star_each_become_one_component(spark):
     chain = random.Random(0).sample(range(300), 300)
     steps = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1200)), (7777, 7777)]
     members = defaultdict(list)
-    for node, component in values(graphs.connected_components(edges_of(spark, steps)), "node", "component"):
+    found = graphs.connected_components(edges_of(spark, steps))
+    for node, component in values(found, "node", "component"):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(300)), list(range(1000, 1200))]
 
@@ -72,13 +73,18 @@ def test_planted_scenes_are_found_despite_a_listener_of_everything(spark):
         heard += [(listener, artist) for artist in [scene[0], scene[0], *scene]]
     plays = [play(n, listener=who, artist_name=artist) for n, (who, artist) in enumerate(heard)]
     credits = [response(n, track_id=f"t{n}", body=track("t", f"b{n}", "guest")) for n in range(2)]
-    found = networks.artist_communities(frame(spark, PLAYS, plays), frame(spark, TRACK_LOOKUPS, credits))
+    found = networks.artist_communities(
+        frame(spark, PLAYS, plays), frame(spark, TRACK_LOOKUPS, credits)
+    )
     expected = {artist: scene[0] for scene in scenes for artist in scene}
-    assert dict(values(found, "artist_name", "scene")) == expected | {"GUEST": "B0", "hermit": "hermit"}
+    expected |= {"GUEST": "B0", "hermit": "hermit"}
+    assert dict(values(found, "artist_name", "scene")) == expected
 
 
 def test_artists_of_a_scene_mostly_share_a_genre(spark, large_folder):
-    tagged = "SELECT artist_name, mode(artist_genres) FROM plays WHERE artist_genres <> '' GROUP BY 1"
+    tagged = """
+        SELECT artist_name, mode(artist_genres) FROM plays WHERE artist_genres <> '' GROUP BY 1
+    """
     genres = {artist: set(joined.split(",")) for artist, joined in sql_rows(large_folder, tagged)}
     rows = discovery.artist_communities(spark, large_folder).collect()
     assert [(len(rows),)] == sql_rows(large_folder, "SELECT count(DISTINCT artist_name) FROM plays")

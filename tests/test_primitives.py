@@ -81,12 +81,18 @@ def test_medians_and_running_totals_do_not_notice_the_bands(spark, groups):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_join(salting_spark, how):
-    facts = salting_spark.range(300).selectExpr("nullif(int(log2(id + 1)), 6) AS key", "id % 50 AS v")
+    doubling_keys = "nullif(int(log2(id + 1)), 6) AS key"
+    facts = salting_spark.range(300).selectExpr(doubling_keys, "id % 50 AS v")
     lookups = salting_spark.createDataFrame([(1, 1), (7, 2), (7, 3), (None, 4)], "key int, w int")
     assert hot_keys(facts, "key").parts.count() == 5
     assert_same_result(spread_join(facts, lookups, ["key"], how), facts.join(lookups, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="hash differently"):
+        spread_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_PART_SETTING, "100")

@@ -70,13 +70,15 @@ def test_quantiles_stand_near_their_rank(spark, folder):
         assert row.listens == len(heard)
         for percent, estimate in zip(sketches.PERCENTILES, row[3:], strict=True):
             places = [place for place, ms in enumerate(heard, start=1) if ms == estimate]
-            assert min(abs(p - percent / 100 * len(heard)) for p in places) <= 0.002 * len(heard) + 1
+            rank = percent / 100 * len(heard)
+            assert min(abs(place - rank) for place in places) <= 0.002 * len(heard) + 1
     assert not groups
 
 
 def assert_hits(reported: list[tuple], counts: dict[tuple, int]) -> None:
     margin = 0.001 * sum(counts.values())
-    assert {row[:2] for row in reported} >= {s for s, count in counts.items() if count >= 2 * margin}
+    hits = {song for song, count in counts.items() if count >= 2 * margin}
+    assert {row[:2] for row in reported} >= hits
     for row in reported:
         assert counts[row[:2]] >= margin
         assert row[2] == pytest.approx(counts[row[:2]], abs=margin)

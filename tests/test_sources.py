@@ -35,7 +35,8 @@ def test_a_broken_upload_is_marked_and_a_mistyped_value_costs_only_itself(spark,
     upload(landing, 1, "Audio_cut", '[{"ts": "2025-03-01T00:00:00Z"}, {"ts": "20')
     upload(landing, 2, "Audio_typed", [export_record(0, "a", ms_played="long"), export_record(1)])
     upload(landing, 3, "Audio_marked", '\ufeff[{"track_uri": "music:track:b"}]')
-    records = values(read_exports(spark, landing), "listener_id", "record_no", "track_uri", "ms_played")
+    export = read_exports(spark, landing)
+    records = values(export, "listener_id", "record_no", "track_uri", "ms_played")
     assert records == [
         (1, UNREADABLE_FILE, None, None),
         (2, 0, "music:track:a", None),
@@ -45,7 +46,8 @@ def test_a_broken_upload_is_marked_and_a_mistyped_value_costs_only_itself(spark,
 
 
 def test_a_single_listeners_branded_export_is_read_from_a_flat_folder(spark, landing):
-    Path(landing, "Streaming_History_Audio_1.json").write_text('[{"acme_track_uri": "acme:track:t"}]')
+    branded = '[{"acme_track_uri": "acme:track:t"}]'
+    Path(landing, "Streaming_History_Audio_1.json").write_text(branded)
     export = read_exports(spark, landing, listener_id=7, dialect=ExportDialect.of_service("acme"))
     assert values(export, "listener_id", "track_uri") == [(7, "acme:track:t")]
     with pytest.raises(SparkRuntimeException, match="not inside a listener_id"):

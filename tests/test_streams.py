@@ -191,7 +191,8 @@ def test_the_first_lookup_with_an_artist_decides(spark, landing, location, catch
     plays = open_table(spark, location, PLAYS)
     plays.append(frame(spark, PLAYS, [play(0, "quick"), play(1, "slow"), play(2, "unanswered")]))
     land(landing, TRACK_LOOKUPS, lookup(1, "quick", "a"), lookup(2, "slow"))
-    land(landing, TRACK_LOOKUPS, lookup(3, "quick", "b"), lookup(4, "slow", "c"), lookup(5, "slow", "d"))
+    later = lookup(3, "quick", "b"), lookup(4, "slow", "c"), lookup(5, "slow", "d")
+    land(landing, TRACK_LOOKUPS, *later)
     catch_up(loads.stream_artist_backfill)
     credited = values(plays.read(), "track_id", "artist_name")
     assert credited == [("quick", "A"), ("slow", "C"), ("unanswered", "artist")]

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from listenlake.jobs import maintenance
-from listenlake.session import shared_folder
 from listenlake.sources.warehouse import open_table, read_table
 from listenlake.tables import PAST_SKIPS, PLAYS
 from tests.building import arrive, arrow_table, data_files, frame, play, values
@@ -27,7 +27,8 @@ def stored(spark, location):
 def test_a_stored_row_wins_over_an_incoming_one(spark, stored):
     incoming = frame(spark, PLAYS, [play(0, "a", track_name="renamed"), play(0, "a", listener=2)])
     assert stored.insert_new(incoming) == 1
-    assert values(stored.read([MARCH]), "listener_id", "track_name") == [(1, "a"), (1, "b"), (2, "a")]
+    march = values(stored.read([MARCH]), "listener_id", "track_name")
+    assert march == [(1, "a"), (1, "b"), (2, "a")]
 
 
 def test_the_check_for_stored_keys_reads_only_keys_around_the_incoming_rows(spark, stored):
@@ -53,9 +54,12 @@ def test_an_overwrite_leaves_other_partitions_and_no_staged_copy(stored, locatio
     assert not list(Path(location, "_staged", "plays").iterdir())
 
 
-def test_an_overwrite_can_empty_a_partition(stored):
-    stored.overwrite(stored.read([MARCH]), [FEBRUARY, MARCH])
-    assert values(stored.read(), "track_id") == ["a", "b"]
+def test_an_overwrite_can_empty_a_partition_of_a_table_that_shrinks(spark, stored, location):
+    with pytest.raises(ValueError, match="not laid out"):
+        stored.overwrite(stored.read([MARCH]), [FEBRUARY, MARCH])
+    shrinking = open_table(spark, location, replace(PLAYS, shrinks=True))
+    shrinking.overwrite(stored.read([MARCH]), [FEBRUARY, MARCH])
+    assert values(shrinking.read(), "track_id") == ["a", "b"]
 
 
 def test_an_overwrite_stopped_with_a_partition_gone_is_finished_once(
@@ -83,11 +87,6 @@ def test_a_mistyped_location_is_not_taken_for_an_empty_one(spark, location):
         read_table(spark, location, PLAYS)
 
 
-def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
-    assert shared_folder(spark) == spark.sparkContext.getCheckpointDir()
-
-
 def test_migration_unites_old_and_new_files_and_can_be_repeated(spark, landing, location):
     arrive(landing, PLAYS, play(0, "new", artist_genres="pop"))
     old = arrow_table(PLAYS, [play(-1, "old")]).drop_columns("artist_genres")
@@ -101,7 +100,8 @@ def test_migration_unites_old_and_new_files_and_can_be_repeated(spark, landing,
 
     migrated = read_table(spark, location, PLAYS)
     assert values(migrated, "track_id", "artist_genres") == [("new", "pop"), ("old", None)]
-    assert all(pq.read_schema(path).names == migrated.columns for path in data_files(location, PLAYS))
+    for path in data_files(location, PLAYS):
+        assert pq.read_schema(path).names == migrated.columns
     assert skips.read().count() == 1
 
 
