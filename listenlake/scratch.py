@@ -27,13 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-            folder = tempfile.mkdtemp(prefix="listenlake-")
-        context.setCheckpointDir(folder)
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="listenlake-"))
     return context.getCheckpointDir()
 
 

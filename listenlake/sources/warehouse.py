@@ -218,12 +218,13 @@ class StoredTable:
         written = Observation()
         count = F.count("*").alias("rows")
         if layout is None:
-            rows.hint("rebalance").observe(written, count).write.parquet(self.path, "append")
+            self._save(rows.hint("rebalance").observe(written, count), "append")
             return written.get
         name = layout.field.name
         order = [name, *layout.order()]
         rows = rows.withColumn(name, layout.partition())
-        if ranged:
+        # Only adaptive execution can cut a partition into files by size.
+        if ranged or self.spark.conf.get("spark.sql.adaptive.enabled") != "true":
             rows = rows.repartitionByRange(*order, *self.table.key)
         else:
             rows = rows.hint("rebalance", name)
@@ -232,5 +233,11 @@ class StoredTable:
         return written.get
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode, partitionBy=self.table.layout.field.name)
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # A commit publishes all finished tasks of its attempt. Were that always attempt 0, it
+            # would include those that a killed job left behind, and store their rows twice.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
+        folders = self.table.layout and self.table.layout.field.name
+        rows.write.options(**options).parquet(self.path, mode, partitionBy=folders)

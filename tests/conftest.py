@@ -15,6 +15,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

@@ -11,14 +11,13 @@ def cluster_session(checkpoint_setting: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_setting
     session.sparkContext.master = "yarn"
+    session.sparkContext.applicationId = "application_1"
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
 def test_a_cluster_uses_the_folder_that_it_names():
-    session = cluster_session("hdfs:///shared")
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert shared_folder(cluster_session("hdfs:///shared")) == "hdfs:///shared/application_1"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -10,7 +10,7 @@ import pytest
 from listenlake.jobs import maintenance
 from listenlake.sources.warehouse import open_table, read_table
 from listenlake.tables import PAST_SKIPS, PLAYS
-from tests.building import arrive, arrow_table, data_files, frame, play, values
+from tests.building import arrive, arrow_table, data_files, frame, play, values, write_parquet
 from tests.comparing import physical_plan
 
 FEBRUARY, MARCH = date(2025, 2, 1), date(2025, 3, 1)
@@ -40,6 +40,13 @@ def test_the_check_for_stored_keys_reads_only_keys_around_the_incoming_rows(spar
     assert "ReadSchema: struct<listener_id:bigint,played_at:timestamp,track_id:string>" in scan
 
 
+def test_files_that_a_killed_append_left_uncommitted_never_surface(spark, stored):
+    task = f"_temporary/0/task_202501010000_0001_m_000000/month={MARCH}"
+    write_parquet(Path(stored.path, task, "part-0.parquet"), PLAYS, [play(2, "c")])
+    stored.insert_new(frame(spark, PLAYS, [play(2, "c")]))
+    assert values(stored.read(), "track_id") == ["a", "b", "c", "feb"]
+
+
 def test_a_row_without_its_key_is_never_stored(spark, stored):
     with pytest.raises(Exception, match="plays.track_id is required"):
         stored.append(frame(spark, PLAYS, [play(2, "c"), play(3, None)]))
