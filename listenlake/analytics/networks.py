@@ -11,6 +11,9 @@ from listenlake.operators.skew import spread_join, tiled_self_join
 from listenlake.schemas import SONG_KEY
 from listenlake.scratch import materialize
 
+# A shared credit ties artists together as much as a listener who played each this often.
+PLAYS_PER_CREDIT = 2
+
 
 def song_identity_groups(plays: DataFrame) -> DataFrame:
     """Every track id with its group of ids that are the same song, named after the least of them.
@@ -44,14 +47,19 @@ def song_identity_groups(plays: DataFrame) -> DataFrame:
 
 
 def artist_flow_rank(plays: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Each artist's PageRank, where listeners moving on from one artist to the next are links."""
+    """Each artist's PageRank, where listeners moving on from one artist to the next are links.
+
+    The many joins run on 64-bit hashes, which sort several times faster than names.
+    """
     flow = materialize(
         transitions(plays, ["artist_name"])
-        .select("source.artist_name", "target.artist_name", "transitions")
+        .select(F.xxhash64("source.artist_name"), F.xxhash64("target.artist_name"), "transitions")
         .toDF("source", "target", "weight")
     )
-    artists = plays.select("artist_name").dropna().distinct()
-    return graphs.page_rank(artists, flow, damping, tolerance).toDF("artist_name", "score")
+    names = plays.select("artist_name").dropna().distinct()
+    artists = materialize(names.withColumn("node", F.xxhash64("artist_name")))
+    scores = graphs.page_rank(artists.select("node"), flow, damping, tolerance)
+    return artists.join(scores, "node").drop("node")
 
 
 def collaboration_distance(track_lookups: DataFrame) -> DataFrame:
@@ -88,22 +96,22 @@ def artist_communities(plays: DataFrame, track_lookups: DataFrame) -> DataFrame:
     listened = materialize(
         plays.dropna(subset="artist_name").groupBy("listener_id", "artist_name").count()
     )
-    artists = listened.groupBy("artist_name").agg(F.count("*").alias("listeners"))
-    by_listener = listened.select(
-        F.format_string("listener %d", "listener_id"), "artist_name", tie(F.col("count"))
+    artists = listened.groupBy("artist_name").agg(
+        F.count("*").alias("listeners"), F.xxhash64("artist_name").alias("target")
     )
+    by_listener = listened.select("listener_id", F.xxhash64("artist_name"), tie(F.col("count")))
     by_credit = _line_ups(track_lookups, F.col("body.artists.name"), min_artists=2).select(
-        F.format_string("line-up %s", "line_up"), "artist", tie(F.lit(2))
+        F.xxhash64("line_up"), F.xxhash64("artist"), tie(F.lit(PLAYS_PER_CREDIT))
     )
     ties = by_listener.union(by_credit).toDF("source", "target", "weight")
-    communities = graphs.bipartite_communities(ties).toDF("artist_name", "community")
+    communities = graphs.bipartite_communities(ties)
     scenes = (
-        artists.join(communities, "artist_name")
+        artists.join(communities, "target")
         .groupBy("community")
         .agg(leader("listeners", "artist_name").alias("head"), F.count("*").alias("artists"))
     )
     in_scenes = spread_join(communities, scenes, ["community"])
-    return artists.join(in_scenes, "artist_name", "left").select(
+    return artists.join(in_scenes, "target", "left").select(
         "artist_name",
         "listeners",
         F.coalesce("head.artist_name", "artist_name").alias("scene"),

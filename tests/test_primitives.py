@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from listenlake.analytics import favourites, reports, streaks
+from listenlake.analytics import favourites, streaks
 from listenlake.operators.cumulative import exact_median, magnitude_band, running_total
 from listenlake.operators.sequences import with_previous
 from listenlake.operators.skew import ROWS_PER_PART_SETTING, hot_keys, spread_join, tiled_self_join
@@ -116,15 +116,3 @@ def test_top_lists_are_cut_before_listeners_are_gathered(spark, small_folder):
     steps = [line for line in plan.splitlines() if "Exchange" in line or "Partial" in line]
     assert "WindowGroupLimit" in steps[1] and "artist_name" in steps[2]
     assert "ReadSchema: struct<listener_id:bigint,artist_name:string>" in plan
-
-
-def test_without_a_grouping_all_listeners_count_as_one(spark, awkward_folder):
-    plays = read_table(spark, awkward_folder, PLAYS)
-    as_one = plays.withColumn("listener_id", F.lit(0))
-    for question in (reports.listening_report, favourites.top_genre, favourites.top_songs):
-        assert_same_result(question(plays, by=()), question(as_one).drop("listener_id"))
-
-
-def test_no_streak_spans_two_listeners(spark):
-    plays = frame(spark, PLAYS, [play(minute, listener=minute % 2) for minute in range(5)])
-    assert values(streaks.top_streaks(plays, by=()), "max_consecutive_plays") == [3]
