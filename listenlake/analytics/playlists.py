@@ -43,8 +43,9 @@ def playlist_changes(pages: DataFrame, playlist_tracks: DataFrame) -> DataFrame:
         *PLAYLIST_KEY, F.explode("track_ids").alias("track_id"), F.lit(True).alias("landed")
     )
     entries = playlist_tracks.select(*PLAYLIST_KEY, "track_id", F.lit(False).alias("landed"))
-    counts = (
-        landed.unionByName(entries)
+    change = F.when(F.col("landed_count") > F.col("stored_count"), "added").otherwise("removed")
+    return (
+        landed.unionByName(spread_join(entries, versions, PLAYLIST_KEY, "left_semi"))
         .where(is_track_id(F.col("track_id")))
         .groupBy(*PLAYLIST_KEY, "track_id")
         .agg(
@@ -52,10 +53,8 @@ def playlist_changes(pages: DataFrame, playlist_tracks: DataFrame) -> DataFrame:
             F.count_if("landed").alias("landed_count"),
         )
         .where("stored_count != landed_count")
+        .withColumn("change", change)
     )
-    compared = hot_keys(playlist_tracks, *PLAYLIST_KEY).join(counts, versions, "left_semi")
-    change = F.when(F.col("landed_count") > F.col("stored_count"), "added").otherwise("removed")
-    return compared.withColumn("change", change)
 
 
 def playlist_usage(playlist_tracks: DataFrame, plays: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions import ColumnOrName, as_column
-from listenlake.operators.skew import join_on_values
 
 BANDS_PER_DOUBLING = 64
 
@@ -32,58 +31,37 @@ def running_total(
 
     Rows are ordered by `band`, then by `order`. A group must have a bounded number of bands.
     """
-    banded = rows.withColumn("_band", band)
-    return _accumulate(banded, _band_totals(banded, by, weight), by, order, weight)
+    banded = rows.withColumns({"_band": band, "_weight": as_column(weight)})
+    bands = banded.groupBy(*by, "_band").agg(F.sum("_weight").alias("_weight"))
+    across = Window.partitionBy(*by).orderBy("_band")
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Each band is led by an extra row that weighs as much as all earlier bands. This takes one
+    # shuffle of the rows, where joining that weight to them would take two.
+    leads = bands.select(
+        *by,
+        "_band",
+        (F.sum("_weight").over(across) - F.col("_weight")).alias("_weight"),
+        F.sum("_weight").over(whole).alias("_total"),
+    )
+    is_own_row = F.isnull("_total")
+    so_far = (
+        Window.partitionBy(*by, "_band")
+        .orderBy(is_own_row, *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {"running": F.sum("_weight").over(so_far), "total": F.first("_total").over(so_far)}
+    led = banded.unionByName(leads, allowMissingColumns=True)
+    return led.withColumns(totals).where(is_own_row).select(*rows.columns, *totals)
 
 
 def exact_median(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """The `median` of each group, in which every non-null `value` occurs `weight` times.
 
-    For an even number of values it is the mean of the middle two. Only the one or two bands
-    that hold the middle are sorted.
+    For an even number of values it is the mean of the middle two.
     """
-
-    def holds_middle(before: Column, through: Column) -> Column:
-        return (2 * before <= F.col("total")) & (2 * through >= F.col("total"))
-
-    banded = histogram.where(F.col(value).isNotNull()).withColumn("_band", magnitude_band(value))
-    bands = _band_totals(banded, by, weight)
-    middle_bands = bands.where(holds_middle(F.col("_before"), F.col("_through")))
-    middle = _accumulate(banded, middle_bands, by, [value], weight).where(
-        holds_middle(F.col("running") - F.col(weight), F.col("running"))
-    )
+    known = histogram.where(F.isnotnull(value))
+    counted = running_total(known, by, magnitude_band(value), [value], weight)
+    before, through = F.col("running") - F.col(weight), F.col("running")
+    middle = counted.where(F.col("total").between(2 * before, 2 * through))
     ends = F.min(value).cast("double") + F.max(value).cast("double")
     return middle.groupBy(*by).agg((ends / 2).alias("median"))
-
-
-def _band_totals(banded: DataFrame, by: Sequence[str], weight: ColumnOrName) -> DataFrame:
-    in_order = Window.partitionBy(*by).orderBy("_band")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through = F.sum("_weight").over(in_order)
-    bands = banded.groupBy(*by, "_band").agg(F.sum(weight).alias("_weight"))
-    return bands.select(
-        *by,
-        "_band",
-        (through - F.col("_weight")).alias("_before"),
-        through.alias("_through"),
-        F.sum("_weight").over(whole).alias("total"),
-    )
-
-
-def _accumulate(
-    banded: DataFrame,
-    bands: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
-) -> DataFrame:
-    so_far = (
-        Window.partitionBy(*by, "_band")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        join_on_values(banded, bands, [*by, "_band"])
-        .withColumn("running", F.col("_before") + F.sum(weight).over(so_far))
-        .drop("_band", "_before", "_through")
-    )

@@ -16,6 +16,9 @@ VERSION_KEY = (*PLAYLIST_KEY, "snapshot_id")
 # Of several listings of one playlist, the last in this order is current.
 LISTING_ORDER = (*RESPONSE_ORDER, "position")
 
+# The most that the service returns in one page of a playlist.
+ITEMS_PER_PAGE = 100
+
 
 def listed_playlists(listings: DataFrame) -> DataFrame:
     """One row each time a successful listing names a playlist, and whether it is `owned`."""
@@ -97,8 +100,8 @@ def page_extents(pages: DataFrame) -> DataFrame:
 def readable_pages(pages: DataFrame, extents: DataFrame, *payload: Column) -> DataFrame:
     """`payload` from the pages within `extents`, each beside its version's row of `extents`."""
     landed = latest_pages(pages, *payload)
-    joined = hot_keys(pages, *VERSION_KEY).join(landed, extents, null_safe=True)
-    return joined.where("page_no < pages_read")
+    long_versions = hot_keys(pages, *VERSION_KEY, weight=ITEMS_PER_PAGE)
+    return long_versions.join(landed, extents, null_safe=True).where("page_no < pages_read")
 
 
 def is_track_id(track_id: Column) -> Column:

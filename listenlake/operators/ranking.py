@@ -18,11 +18,9 @@ def first_per_key(
     return _one_per_key(rows, key, F.min_by, order, totals)
 
 
-def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], *totals: Column
-) -> DataFrame:
-    """The same with the greatest `order`."""
-    return _one_per_key(rows, key, F.max_by, order, totals)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The row with the greatest `order` for each key, found in the same way."""
+    return _one_per_key(rows, key, F.max_by, order, totals=())
 
 
 def _one_per_key(

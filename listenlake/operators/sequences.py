@@ -58,9 +58,12 @@ def _look_back_within_hours(
     events: DataFrame, carried: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     hour = _hour_window(order)
-    return events.withColumn("_hour", time_slot(order[0], HOUR_S)).withColumns(
+    # A join would add this filter to only one of the two passes, which then need a shuffle each.
+    has_key = F.isnotnull("listener_id") & F.isnotnull("_hour")
+    placed = events.withColumn("_hour", time_slot(order[0], HOUR_S)).where(has_key)
+    return placed.withColumns(
         {
-            "previous": F.lag(F.struct(*carried)).over(hour),
+            "previous": _previous(carried, hour),
             "_opens": F.lag("_hour").over(hour).isNull(),
             "_closes": F.lead("_hour").over(hour).isNull(),
         }
@@ -71,10 +74,20 @@ def _look_back_across_hours(
     hourly: DataFrame, carried: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The first and last event of every hour, with `previous` made right for the first."""
-    previous = F.lag(F.struct(*carried)).over(_listener_window(order))
+    previous = _previous(carried, _listener_window(order))
     return hourly.where("_opens OR _closes").withColumn("previous", previous)
 
 
+def _previous(carried: Sequence[str], window: WindowSpec) -> Column:
+    """The preceding row's `carried` columns as a struct, or null.
+
+    Lagging one struct would build it before the shuffle. That doubles the shuffle's width, and
+    keeps the passes within and across hours from sharing it.
+    """
+    lagged = [F.lag(name).over(window).alias(name) for name in carried]
+    return F.when(F.lag("_hour").over(window).isNotNull(), F.struct(*lagged))
+
+
 def _hour_window(order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("listener_id", "_hour").orderBy(*order)
 

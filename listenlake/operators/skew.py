@@ -72,14 +72,15 @@ class HotKeys:
         return matched.fillna({"_parts": 1})
 
 
-def hot_keys(rows: DataFrame, *on: str, pairwise: bool = False) -> HotKeys:
+def hot_keys(rows: DataFrame, *on: str, weight: int = 1, pairwise: bool = False) -> HotKeys:
     """Count `rows` by key now, in one pass over the key columns, and keep the hot ones.
 
-    Set `pairwise` where the work of a key grows with the square of its rows.
+    A row that holds many items counts as `weight` rows. Set `pairwise` where the work of a key
+    grows with the square of its rows.
     """
     spark = rows.sparkSession
     part_size = math.isqrt(rows_per_part(spark)) if pairwise else rows_per_part(spark)
-    parts = F.ceil(F.count("*") / part_size).alias("_parts")
+    parts = F.ceil(F.count("*") * weight / part_size).alias("_parts")
     counted = rows.groupBy(F.xxhash64(*on).alias("_hash")).agg(parts).where("_parts > 1")
     hottest = counted.orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
     return HotKeys(on, spark.createDataFrame(hottest) if hottest.num_rows else None)

@@ -1,7 +1,7 @@
 """Responses that a fetcher has landed, one row per response.
 
 A landing folder holds each feed as `<feed>.parquet` or, in JSON Lines, as `<feed>.jsonl`. Either
-may be one file or a folder of files. A feed for which nothing has landed yet is empty.
+may be one file or a tree of folders. A feed for which nothing has landed yet is empty.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from listenlake import schemas
 from listenlake.sources import files
 
 FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json"}
+READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     if suffix is None:
         return files.no_rows(spark, feed.schema)
     reader = spark.read.format(FORMAT_BY_SUFFIX[suffix]).schema(feed.schema)
-    return reader.load(f"{landing}/{feed.name}.{suffix}", mode="FAILFAST")
+    return reader.load(f"{landing}/{feed.name}.{suffix}", **READ_OPTIONS)
 
 
 def watch_feed(
@@ -60,7 +61,7 @@ def watch_feed(
     reader = spark.readStream.format(FORMAT_BY_SUFFIX[suffix]).schema(feed.schema)
     return reader.load(
         files.watch_pattern(landing, f"{feed.name}.{suffix}"),
-        mode="FAILFAST",
+        **READ_OPTIONS,
         **files.watch_options(files_per_batch),
     )
 

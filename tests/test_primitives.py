@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from listenlake.analytics import favourites, streaks
+from listenlake.analytics import catalogue, favourites, streaks
 from listenlake.operators.cumulative import exact_median, magnitude_band, running_total
 from listenlake.operators.sequences import with_previous
 from listenlake.operators.skew import ROWS_PER_PART_SETTING, hot_keys, spread_join, tiled_self_join
@@ -116,3 +116,11 @@ def test_top_lists_are_cut_before_listeners_are_gathered(spark, small_folder):
     steps = [line for line in plan.splitlines() if "Exchange" in line or "Partial" in line]
     assert "WindowGroupLimit" in steps[1] and "artist_name" in steps[2]
     assert "ReadSchema: struct<listener_id:bigint,artist_name:string>" in plan
+
+
+@pytest.mark.parametrize("question", [streaks.top_streaks, catalogue.next_songs])
+def test_plays_are_read_and_shuffled_once_to_put_them_in_order(spark, small_folder, question):
+    answer = question(read_table(spark, small_folder, PLAYS))
+    answer.collect()
+    final_plan = physical_plan(answer).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
