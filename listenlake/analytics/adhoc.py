@@ -45,5 +45,6 @@ def run_query(spark: SparkSession, sql: str, location: str, max_rows: int = MAX_
 def _as_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Analyse `text` in parentheses, where the grammar allows a query but no statement."""
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    verbatim = text.replace("{", "{{").replace("}", "}}")
+    # Spark would otherwise fill in `${env:NAME}` and `{name}`, even inside string literals.
+    verbatim = text.replace("${", r"$\{").replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {named} (\n{verbatim}\n)", **tables)

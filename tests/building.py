@@ -16,6 +16,9 @@ from listenlake.tables import Table
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+# Made up for the tests, from the range that is reserved for documentation.
+IP_ADDRESS = "203.0.113.7"
+
 
 def at(minutes: float) -> datetime:
     """The instant so many minutes after the start of March 2025."""
@@ -56,7 +59,7 @@ def export_record(minutes: float, track_id: str = "t", **fields) -> dict:
         "master_metadata_track_name": track_id,
         "master_metadata_album_artist_name": "album artist",
         "ms_played": 1000,
-        "ip_addr": "203.0.113.7",
+        "ip_addr": IP_ADDRESS,
     } | fields
 
 

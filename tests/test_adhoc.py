@@ -21,6 +21,7 @@ def test_the_cap_keeps_the_querys_own_order(ask):
         ("WITH plays AS (SELECT * FROM plays LIMIT 2) SELECT count(*) FROM plays -- done", 2),
         ("SELECT 'drop table plays; {reflect}'", "drop table plays; {reflect}"),
         ("""SELECT '"class":"a.ScriptTransformation"'""", '"class":"a.ScriptTransformation"'),
+        ("SELECT '${env:PATH}'", "${env:PATH}"),
         ("SELECT replace('aa', 'a', 'b')", "bb"),
     ],
 )

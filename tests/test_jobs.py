@@ -40,6 +40,7 @@ from listenlake.tables import (
     STREAM_COUNTS,
 )
 from tests.building import (
+    IP_ADDRESS,
     at,
     data_files,
     export_record,
@@ -118,7 +119,7 @@ def test_history_load_accounts_for_every_record(spark, landing, location, held):
     set_aside = held(REJECTED_RECORDS, "listener_id", "reason")
     assert set_aside == [(1, "bad_time"), (2, "unreadable_file")]
     everything = spark.read.parquet(location, recursiveFileLookup=True, mergeSchema=True)
-    assert "203.0.113.7" not in str(everything.collect())
+    assert IP_ADDRESS not in str(everything.collect())
 
 
 def test_history_load_stopped_half_way_is_completed(spark, landing, location, held, stop_at_write):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -25,6 +26,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    session = cluster_session(None)
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+    (folder,) = session.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
+
+
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows, seen = materialize_and_measure(spark.range(5), total=F.sum("id"))
     assert seen == {"total": 10}

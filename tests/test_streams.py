@@ -196,3 +196,15 @@ def test_the_first_lookup_with_an_artist_decides(spark, landing, location, catch
     catch_up(loads.stream_artist_backfill)
     credited = values(plays.read(), "track_id", "artist_name")
     assert credited == [("quick", "A"), ("slow", "C"), ("unanswered", "artist")]
+
+
+def test_with_an_interval_a_stream_waits_for_its_table(spark, landing, location, checkpoint):
+    stream = loads.mirror_new_plays(spark, landing, location, checkpoint, Pace(interval="1 second"))
+    try:
+        stream.processAllAvailable()
+        open_table(spark, landing, PLAYS).append(frame(spark, PLAYS, [play(0)]))
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert values(read_table(spark, location, PLAYS), "played_at") == [at(0)]
