@@ -78,15 +78,25 @@ def update_repeat_streaks(plays: DataFrame, location: str) -> None:
         assign_runs(pending).withColumn("run_id", F.col("run_id") + F.col("closed_runs")),
         months=F.collect_set(utc_month("played_at")),
     )
+    stored = streaks.read(spanned["months"])
+    streaks.overwrite(_current_streaks(stored, numbered, listeners), spanned["months"])
+    frontiers.overwrite(_moved_frontier(frontier, numbered, listeners))
 
-    stored = spread_join(streaks.read(spanned["months"]), listeners, LISTENER_KEY, "left")
-    closed = stored.where(F.isnull("closed_runs") | (F.col("run_id") <= F.col("closed_runs")))
+
+def _current_streaks(stored: DataFrame, numbered: DataFrame, listeners: DataFrame) -> DataFrame:
+    """The stored streaks that can no longer change, and those among the `numbered` plays."""
+    closed = spread_join(stored, listeners, LISTENER_KEY, "left").where(
+        F.isnull("closed_runs") | (F.col("run_id") <= F.col("closed_runs"))
+    )
     found = _runs(numbered, "last_at").where(F.col("plays") >= MIN_STREAK_PLAYS)
-    streaks.overwrite(found.unionByName(closed.select(*found.columns)), spanned["months"])
+    return found.unionByName(closed.select(*found.columns))
+
 
+def _moved_frontier(frontier: DataFrame, numbered: DataFrame, listeners: DataFrame) -> DataFrame:
+    """`frontier`, with those of `listeners` moved to the end of their `numbered` plays."""
     at_latest = F.col("played_at") == F.col("latest_at")
     leading = last_per_key(_runs(numbered.where(~at_latest), "played_at"), LISTENER_KEY, ["run_id"])
-    frontiers.overwrite(
+    return (
         frontier.join(listeners, "listener_id", "left_anti")
         .unionByName(leading, allowMissingColumns=True)
         .unionByName(numbered.where(at_latest).drop("run_id"), allowMissingColumns=True)

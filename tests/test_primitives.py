@@ -88,6 +88,13 @@ def test_salting_changes_no_join(salting_spark, how):
     assert_same_result(spread_join(facts, lookups, ["key"], how), facts.join(lookups, "key", how))
 
 
+def test_keys_are_counted_only_where_one_could_be_hot(spark):
+    unreadable = spark.range(1000).selectExpr("int(raise_error('counted')) AS key")
+    assert hot_keys(unreadable, "key").parts is None
+    skewed = spark.range(750_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    assert values(hot_keys(skewed, "key").parts, "_parts") == [3]
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="hash differently"):
         spread_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
