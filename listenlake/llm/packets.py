@@ -1,0 +1,56 @@
+"""Shuffling very many small records as few compressed rows.
+
+A row costs Spark some thirty bytes of shuffle, far more than a hash and an id are worth. A task
+therefore packs all records for one shard into one row, and Spark groups those rows by shard.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import SparkSession
+
+from listenlake.llm.arrays import mixed, runs
+
+SCHEMA = "shard long, payload binary"
+ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "payload": pa.binary()})
+
+# A shard is unpacked and sorted in memory.
+RECORDS_PER_SHARD = 1 << 20
+
+
+def shard_count(spark: SparkSession, records: float, per_shard: int = RECORDS_PER_SHARD) -> int:
+    """Enough shards to bound their size, and at least one per shuffle partition."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, math.ceil(records / per_shard))
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Deals 64-bit `keys` evenly, whatever their pattern."""
+    return (mixed(keys).view(np.uint64) >> 32) * np.uint64(shards) >> 32
+
+
+def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the records' `shards`. Records keep their order within it.
+
+    The integer `columns` are stored a byte position at a time, so unused bytes cost nothing.
+    """
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    order = np.argsort(shards, kind="stable")
+    shards = shards[order]
+    planes = np.empty((8 * len(columns), len(order)), np.uint8)
+    for part, column in zip(np.split(planes, len(columns)), columns):
+        part[:] = column[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
+    starts, sizes = runs(shards)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    payloads = [compress(planes[:, at : at + size].tobytes()) for at, size in zip(starts, sizes)]
+    return pa.record_batch([shards[starts].astype(np.int64), payloads], schema=ARROW_SCHEMA)
+
+
+def unpack(payloads: list[bytes], width: int) -> list[np.ndarray]:
+    """The `width` columns of the records in `payloads`, as 64-bit integers."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    opened = [np.frombuffer(decompress(payload), np.uint8) for payload in payloads]
+    planes = np.concatenate([data.reshape(8 * width, -1) for data in opened], axis=1)
+    return [part.T.copy().view("<i8").ravel() for part in np.split(planes, width)]

@@ -6,17 +6,66 @@ The folder holds the Parquet tables `documents`, `labels`, `pages` and `conversa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm import chat, exact_dedup, language_id, mixing, packing, quality_rules
+from listenlake.llm import (
+    chat,
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    perplexity,
+    quality_rules,
+    suffix_dedup,
+)
+from listenlake.llm.shingles import Similarity
 
 # As even a mixture as is possible without reading over a quarter of any source twice.
 TRAINING_MIX = mixing.Recipe(max_epochs=1.25)
 
+# Results that plain SQL can state, in DuckDB's dialect. The tests hold the queries against them.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(lowered) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                               'abcdefghijklmnopqrstuvwxyz') AS lowered FROM documents)
+WINDOW same AS (PARTITION BY lowered)
+"""
+CHAT_RENDERINGS_SQL = """
+SELECT conv_id, participant, count(*) AS n_turns,
+       string_agg('<|im_start|>' || CASE role WHEN participant THEN 'assistant'
+                                              WHEN 'system' THEN role ELSE 'user name=' || role END
+                  || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY turn) AS text,
+       sum(length(text || '<|im_end|>')) FILTER (role = participant)::BIGINT AS n_loss_chars
+FROM conversations
+JOIN (SELECT DISTINCT conv_id, role AS participant FROM conversations WHERE role != 'system')
+    USING (conv_id)
+GROUP BY conv_id, participant
+"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good and not toxic."""
+    trusted = read_corpus_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return perplexity.classify_by_perplexity(read_corpus_table(spark, folder), trusted)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 earlier bytes or more, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_corpus_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training run reads, how often and in which order."""
     return mixing.mix_sources(read_corpus_table(spark, folder), TRAINING_MIX)
@@ -72,3 +121,15 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "slack",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where 85% of shared four-word shingles make a link."""
+    documents = read_corpus_table(spark, folder)
+    return jaccard_join.similar_groups(documents, Similarity(width=4, percent=85))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    extracted = html_extraction.extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
