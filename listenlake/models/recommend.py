@@ -3,27 +3,33 @@
 Baskets are never compared with each other. Each joins a few clusters, named after those of its
 items that hash lowest, so that baskets meet more often the more they overlap (MinHash clustering;
 Das et al., 2007). An item's score is how common it is in the basket's clusters, plus how common it
-is overall. The work is linear in the entries, whatever the largest basket or the biggest hit.
+is overall.
+
+A basket does not read all that its clusters know. It reads their commonest items first, and goes on
+only while an unread item could still be among its best (Fagin, Lotem and Naor, 2001). The result is
+that of scoring every item for every basket.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.tracks import is_song
-from listenlake.operators.cumulative import magnitude_band, running_total
 from listenlake.operators.ranking import top_k
-from listenlake.operators.skew import spread_join
+from listenlake.operators.skew import hot_keys, spread_join
 from listenlake.schemas import PLAYLIST_KEY, SONG_KEY
-from listenlake.scratch import materialize
+from listenlake.scratch import materialize, materialize_and_measure
 
-CLUSTERS_PER_BASKET = 16
+# The cluster that every basket belongs to.
+EVERYONE = 0
 
-# A cluster's taste is described by this many of its commonest items.
-CLUSTER_PROFILE_ITEMS = 100
+# The first page holds the shares from this one up. Each further page reaches so many times lower.
+FIRST_PAGE_SHARE = 1 / 12
+PAGE_STEP = 6
 
-# The overall chart is joined a page at a time, and its ties are sorted in separate bands.
-CHART_PAGE = 32
-CHART_TIE_BANDS = 64
+# More than any error from rounding a score.
+MARGIN = 1e-8
 
 
 def recommend_songs(plays: DataFrame, k: int = 10) -> DataFrame:
@@ -68,87 +74,106 @@ def backtest_playlists(playlist_tracks: DataFrame, k: int = 10) -> DataFrame:
     return continue_playlists(visible, k).join(hidden, list(PLAYLIST_KEY), "left_semi")
 
 
-def recommend(entries: DataFrame, k: int) -> DataFrame:
+def recommend(entries: DataFrame, k: int, clusters_per_basket: int = 16) -> DataFrame:
     """The `k` best items that each basket lacks; fewer only if no more exist.
 
     `entries` has one row per `basket` and `item`, with the positive `strength` of their tie. Names
     travel as 64-bit hashes. Should two ever collide, they only share their entries.
+    `clusters_per_basket` is the length of a basket's MinHash signature; all entries count in each.
     """
     entries = materialize(entries)
     hashed = entries.withColumns({name: F.xxhash64(name) for name in ("basket", "item")})
-    chosen = materialize(_best_lacking(hashed, k))
+    chosen = materialize(best_lacking(hashed, *cluster_tastes(hashed, clusters_per_basket), k))
     baskets = entries.select(F.xxhash64("basket"), "basket").distinct().toDF("basket", "whose")
     items = entries.groupBy(F.xxhash64("item")).agg(F.min("item")).toDF("item", "what")
     named = spread_join(chosen, items, ["item"]).join(baskets, "basket")
     return named.select("whose", "rank", "what", "score").toDF(*chosen.columns)
 
 
-def _best_lacking(entries: DataFrame, k: int) -> DataFrame:
-    baskets = materialize(_describe_baskets(entries))
-    weighted = spread_join(entries, baskets, ["basket"])
-    owned = entries.select("basket", "item", F.lit(None).cast("double").alias("score"))
-    scores = (
-        owned.unionByName(_from_clusters(baskets, weighted))
-        .unionByName(_from_chart(baskets, weighted, k))
-        .groupBy("basket", "item")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
-    )
-    lacking = scores.where("NOT owned").select("basket", "item", _steady("score"))
-    return top_k(lacking, ["basket"], "score", ["item"], k)
-
-
-def _describe_baskets(entries: DataFrame) -> DataFrame:
-    """Each basket's `size`, its `clusters`, and a `voice` that shrinks as it gets less choosy."""
-    uniform = (F.pmod("item", 2**32) + 0.5) / 2**32
-    seeds = top_k(
-        entries, ["basket"], F.log(uniform) / F.col("strength"), ["item"], CLUSTERS_PER_BASKET
-    )
-    clusters = seeds.groupBy("basket").agg(F.collect_list("item").alias("clusters"))
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    return clusters.join(sizes, "basket").withColumn("voice", 1 / F.sqrt("size"))
-
+def cluster_tastes(entries: DataFrame, clusters_per_basket: int) -> tuple[DataFrame, DataFrame]:
+    """Each `basket` with its `clusters`, and every `item` of every `cluster` with its `share`.
 
-def _from_clusters(baskets: DataFrame, weighted: DataFrame) -> DataFrame:
-    """For each cluster of each basket, the cluster's commonest items with their share of it."""
-    cluster = F.explode("clusters").alias("cluster")
-    memberships = baskets.select("basket", "voice", cluster)
-    clusters = memberships.groupBy("cluster").agg(
-        F.sum("voice").alias("voices"), F.count("*").alias("baskets")
+    A share is that of the cluster's baskets which hold the item, pulled towards zero where they are
+    few. A basket's voice in it shrinks as it gets less choosy. A basket alone is no cluster.
+    """
+    draw = F.log((F.pmod("item", 2**32) + 0.5) / 2**32) / F.col("strength")
+    seeds = top_k(entries, ["basket"], draw, ["item"], clusters_per_basket)
+    joined = F.array_append(F.collect_list("item"), F.lit(EVERYONE).cast("long")).alias("clusters")
+    voices = entries.groupBy("basket").agg((1 / F.sqrt(F.count("*"))).alias("voice"))
+    baskets = materialize(seeds.groupBy("basket").agg(joined).join(voices, "basket"))
+    clusters = (
+        baskets.select(_each_cluster(), "voice")
+        .groupBy("cluster")
+        .agg(F.sum("voice").alias("voices"), F.count("*").alias("baskets"))
+        .where((F.col("baskets") > 1) | (F.col("cluster") == EVERYONE))
     )
-    support = (
-        weighted.select(cluster, "item", "voice")
+    support = materialize(
+        spread_join(entries, baskets, ["basket"])
+        .select(_each_cluster(), "item", "voice")
         .groupBy("cluster", "item")
         .agg(F.sum("voice").alias("support"))
     )
-    profiles = (
-        top_k(support, ["cluster"], _steady("support"), ["item"], CLUSTER_PROFILE_ITEMS)
-        .join(clusters.where("baskets > 1"), "cluster")
-        .select("cluster", "item", _smoothed_share(F.col("voices")))
+    share = (F.col("support") / (F.col("voices") + 1)).alias("share")
+    tastes = spread_join(support, clusters, ["cluster"]).select("cluster", "item", share)
+    return baskets.select("basket", "clusters"), materialize(tastes)
+
+
+def best_lacking(entries: DataFrame, baskets: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
+    """The `k` items outside each basket's `entries` with the highest sum of shares."""
+    large = hot_keys(entries, "basket")
+    finalists, least_share = [], FIRST_PAGE_SHARE
+    while True:
+        owned = large.join(entries, baskets.select("basket"), "left_semi")
+        seen, unread = _read_pages(baskets, owned, tastes, least_share)
+        bars = top_k(seen, ["basket"], "at_least", ["item"], k).where(F.col("rank") == k)
+        bars = bars.select("basket", (F.col("at_least") - MARGIN).alias("bar"))
+        is_open = (F.col("unread") > 0) & (F.col("unread") >= F.col("bar"))
+        states, left = materialize_and_measure(
+            unread.join(bars, "basket", "left").fillna({"bar": 0}), baskets=F.count_if(is_open)
+        )
+        contenders = spread_join(seen, states.where(~is_open), ["basket"])
+        finalists.append(contenders.where("unread + surplus >= bar"))
+        if not left["baskets"]:
+            break
+        baskets, least_share = states.where(is_open), least_share / PAGE_STEP
+    finalists = materialize(reduce(DataFrame.union, finalists).select("basket", "item", "clusters"))
+    scores = (
+        spread_join(finalists.select("basket", "item", _each_cluster()), tastes, ["cluster", "item"])
+        .groupBy("basket", "item")
+        .agg(F.sum("share").alias("score"))
     )
-    return spread_join(memberships, profiles, ["cluster"]).select("basket", "item", "score")
-
-
-def _from_chart(baskets: DataFrame, weighted: DataFrame, k: int) -> DataFrame:
-    """For each basket, the overall chart down to where it must hold `k` items the basket lacks."""
-    support = materialize(weighted.groupBy("item").agg(F.sum("voice").alias("support")))
-    tie_band = F.pmod(F.xxhash64("item"), CHART_TIE_BANDS)
-    band = -magnitude_band(_steady("support")) * CHART_TIE_BANDS + tie_band
-    chart = running_total(support, [], band, ["item"], F.lit(1)).select(
-        F.floor(F.col("running") / CHART_PAGE).alias("page"),
-        F.col("running").alias("place"),
-        "item",
-        _smoothed_share(baskets.agg(F.sum("voice")).scalar()),
+    return top_k(scores.withColumn("score", _steady("score")), ["basket"], "score", ["item"], k)
+
+
+def _read_pages(
+    baskets: DataFrame, owned: DataFrame, tastes: DataFrame, least_share: float
+) -> tuple[DataFrame, DataFrame]:
+    """What `baskets` learn from the shares of at least `least_share`.
+
+    An item that a basket has not seen scores at most the basket's `unread`. One that it has seen,
+    and lacks, scores `at_least` the shares read, and at most its `surplus` more than `unread`.
+    """
+    is_read = F.col("share") >= least_share
+    beyond = F.max(F.when(is_read, 0).otherwise(F.col("share"))).alias("next_share")
+    frontiers = tastes.groupBy("cluster").agg(beyond)
+    memberships = baskets.select("basket", "clusters", _each_cluster())
+    popular = hot_keys(memberships, "cluster", weight=int(1 / least_share))
+    unread = popular.join(memberships, frontiers).groupBy("basket", "clusters")
+    seen = (
+        popular.join(memberships.drop("clusters"), tastes.where(is_read).join(frontiers, "cluster"))
+        .unionByName(owned.select("basket", "item"), allowMissingColumns=True)
+        .groupBy("basket", "item")
+        .agg(
+            F.sum("share").alias("at_least"),
+            F.sum(F.col("share") - F.col("next_share")).alias("surplus"),
+            F.bool_or(F.isnull("share")).alias("owned"),
+        )
     )
-    depth = F.col("size") + k
-    pages = F.explode(F.sequence(F.lit(0), F.floor(depth / CHART_PAGE))).alias("page")
-    readers = baskets.select("basket", "size", pages)
-    read = spread_join(readers, chart, ["page"]).where(F.col("place") <= depth)
-    return read.select("basket", "item", "score")
+    return materialize(seen.where("NOT owned")), unread.agg(F.sum("next_share").alias("unread"))
 
 
-def _smoothed_share(voices: Column) -> Column:
-    """`support` as a share of `voices`, pulled towards zero where there are few of them."""
-    return (F.col("support") / (voices + 1)).alias("score")
+def _each_cluster() -> Column:
+    return F.explode("clusters").alias("cluster")
 
 
 def _steady(total: str) -> Column:

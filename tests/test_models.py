@@ -1,5 +1,6 @@
 """The models on held-out listening, and on inputs with next to nothing to learn from."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listenlake.models import embeddings, genres, recommend, segments, skips
 from listenlake.plans import discovery, plain_sql
+from listenlake.scratch import materialize
 from listenlake.sources.landing import ARTIST_LOOKUPS, HISTORY_EXPORT, read_feed
 from listenlake.sources.warehouse import read_table
 from listenlake.tables import PLAYS
@@ -66,6 +68,26 @@ def test_playlist_suggestions_beat_the_charts(spark, large_folder):
     assert hits > 1.2 * chart_hits
 
 
+def test_reading_in_pages_equals_scoring_every_item(spark):
+    chance = random.Random(0)
+    sizes = [*(chance.randint(1, 150) for _ in range(60)), 3000]
+    owned = [{1 + int(600 * chance.random() ** 2) for _ in range(size)} for size in sizes]
+    rows = [(basket, item, 1 + item % 3) for basket, items in enumerate(owned) for item in items]
+    entries = materialize(spark.createDataFrame(rows, "basket long, item long, strength long"))
+    baskets, tastes = recommend.cluster_tastes(entries, clusters_per_basket=4)
+    shares = grouped((row.cluster, (row.item, row.share)) for row in tastes.collect())
+    assert sum(len(items) > 300 for items in shares.values()) > 10
+    expected = []
+    for basket, clusters in sorted(baskets.collect()):
+        scores = Counter()
+        for item, share in (entry for cluster in clusters for entry in shares[cluster]):
+            scores[item] += share
+        best = sorted((-round(scores[item], 9), item) for item in scores.keys() - owned[basket])
+        expected += [(basket, rank, item) for rank, (_, item) in enumerate(best[:10], start=1)]
+    found = recommend.best_lacking(entries, baskets, tastes, k=10)
+    assert values(found, "basket", "rank", "item") == expected
+
+
 def test_even_the_last_unplayed_songs_are_found(salting_spark):
     heard = {1: range(100), 2: range(97), 3: range(90), 4: [99]}
     rows = [play(n, f"{n:02}", listener) for listener, songs in heard.items() for n in songs]
