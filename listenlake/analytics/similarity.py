@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.operators.overlap import closest_sets, similar_sets
+from listenlake.operators.neighbours import closest_sets
+from listenlake.operators.overlap import similar_sets
 from listenlake.schemas import PLAYLIST_KEY
 
 
@@ -13,7 +14,7 @@ def similar_artists(
     """For each artist, the `k` whose audiences overlap most with theirs.
 
     Every listener counts. `broad_above` affects only the cost: it is the number of artists beyond
-    which a listener, such as an account shared by many venues, is counted without being joined.
+    which a listener, such as an account shared by many venues, has their artists left unpaired.
     """
     audiences = plays.select("artist_name", "listener_id").dropna().toDF("set", "member")
     closest = closest_sets(audiences, k, min_shared, broad_above)

@@ -1,4 +1,4 @@
-"""Exact searches for sets that overlap, by Jaccard similarity.
+"""An exact search for sets that overlap, by Jaccard similarity.
 
 A set is given as rows of `set` and `member`, and is never gathered into one row or one task. Two
 sets are only compared if they share a member, and the commonest members are kept out of that
@@ -11,14 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.cumulative import running_total
-from listenlake.operators.graphs import both_directions
-from listenlake.operators.ranking import top_k
 from listenlake.operators.skew import hot_keys, spread_join, tiled_self_join
 from listenlake.scratch import materialize
 
-# The commonest members get one bit each of a bigint.
-MASK_BITS = 63
-
 # Members of about equal frequency are spread over this many bands when a set is put in order.
 TIE_BANDS = 256
 
@@ -28,6 +23,12 @@ def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
     return shared / (size_a + size_b - shared)
 
 
+def commonest_first() -> Column:
+    """The band of a `member` with its `count` of sets, for putting sets in one common order."""
+    rarity = -F.floor(4 * F.log2("count"))
+    return rarity * TIE_BANDS + F.pmod(F.xxhash64("member"), TIE_BANDS)
+
+
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets `a` < `b` with at least `min_size` members and `threshold` similarity.
 
@@ -73,12 +74,10 @@ def _prefix_candidates(shareable: DataFrame, threshold: Fraction, min_size: int)
     def needed(size_a: Column, size_b: Column) -> Column:
         return at_least(threshold / (1 + threshold), size_a + size_b)
 
-    rarity = -F.floor(4 * F.log2("count"))
-    band = rarity * TIE_BANDS + F.pmod(F.xxhash64("member"), TIE_BANDS)
     size = F.col("content.size")
     smallest_partner = F.greatest(at_least(threshold, size), F.lit(min_size))
     rare = (
-        running_total(shareable, ["content"], band, ["member"], F.lit(1))
+        running_total(shareable, ["content"], commonest_first(), ["member"], F.lit(1))
         .where(F.col("running") >= needed(size, smallest_partner) - 1)
         .select("member", F.struct("content", F.col("running").alias("place")).alias("entry"))
     )
@@ -104,67 +103,3 @@ def _name_sets(similar: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where("a < b OR NOT are_copies").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity"
     )
-
-
-def closest_sets(members: DataFrame, k: int, min_shared: int, common_above: int) -> DataFrame:
-    """For each `set`, the `k` most similar ones, as `partner`, with `min_shared` members in common.
-
-    A member of more than `common_above` sets would pair them all. The commonest such members
-    become bits in a mask on each set instead, where a bitwise AND counts the shared ones.
-    """
-    members = materialize(members.select("set", "member").distinct())
-    frequencies = members.groupBy("member").count().where(F.col("count") > common_above)
-    commonest = frequencies.orderBy(F.desc("count")).limit(MASK_BITS).collect()
-    common = [F.lit(row["member"]) for row in commonest]
-    place = F.array_position(F.array(*common), F.col("member")).cast("int")
-    placed = members.withColumn("place", place)
-    bit = F.expr("if(place > 0, shiftleft(1L, place - 1), 0)")
-    sets = placed.groupBy("set").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
-    sets = sets.where(F.col("size") >= min_shared)
-    sets = sets.withColumn("entry", F.struct("set", "size", "mask"))
-
-    ordinary = hot_keys(members, "set").join(placed.where("place = 0"), sets)
-    meetings = tiled_self_join(materialize(ordinary.select("member", "entry")), "member", "entry")
-    meetings = meetings.select("a", "b", F.lit(1).alias("members"))
-    if len(common) >= min_shared:
-        by_mask = _mask_candidates(materialize(sets), k, min_shared)
-        meetings = meetings.union(by_mask.withColumn("members", F.lit(0)))
-    shared = F.sum("members") + F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    pairs = meetings.groupBy("a", "b").agg(shared.alias("shared"))
-    qualifying = pairs.where(F.col("shared") >= min_shared)
-    partners = both_directions(qualifying, "a", "b", "shared").select(
-        "source.set",
-        F.col("target.set").alias("partner"),
-        "shared",
-        jaccard(F.col("shared"), F.col("source.size"), F.col("target.size")).alias("similarity"),
-    )
-    return top_k(partners, ["set"], "similarity", ["partner"], k)
-
-
-def _mask_candidates(sets: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The pairs `a` < `b` that could be among a set's closest through masked members alone.
-
-    For a given number of shared bits a smaller partner is the more similar. So only the `k`
-    smallest can matter, and one more, as the set itself may be among them.
-    """
-
-    def smallest(rows: DataFrame, by: list[str], entry: str) -> DataFrame:
-        return top_k(rows, by, -F.col(f"{entry}.size"), [f"{entry}.set"], k + 1).drop("rank")
-
-    eligible = sets.where(F.bit_count("mask") >= min_shared).select("mask", "entry")
-    leaders = materialize(smallest(eligible, ["mask"], "entry"))
-    bit = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))).alias("bit")
-    by_bit = leaders.select("entry", bit).where(F.bit_get("entry.mask", "bit") == 1)
-    linked = both_directions(tiled_self_join(by_bit, "bit", "entry"), "a", "b")
-    bits = F.bit_count(F.col("source.mask").bitwiseAND(F.col("target.mask")))
-    reachable = (
-        linked.union(leaders.select("entry", "entry"))
-        .select("source.mask", bits.alias("bits"), "target")
-        .where(F.col("bits") >= min_shared)
-        .distinct()
-    )
-    return (
-        spread_join(eligible, smallest(reachable, ["mask", "bits"], "target"), ["mask"])
-        .where("entry != target")
-        .select(F.least("entry", "target").alias("a"), F.greatest("entry", "target").alias("b"))
-    )

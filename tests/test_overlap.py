@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from listenlake.operators import overlap
+from listenlake.operators import neighbours, overlap
 from tests.building import values
 
 
@@ -28,16 +28,22 @@ def random_sets(seed: int, count: int, members: int) -> list[set[int]]:
 
 @pytest.fixture
 def joined_rows(monkeypatch) -> list[int]:
-    """How many rows each self-join of a search gave."""
+    """How many rows each join that pairs sets gave."""
     counts = []
-    join = overlap.tiled_self_join
 
-    def counting(*arguments):
-        matches = join(*arguments)
-        counts.append(matches.count())
-        return matches
+    def count_rows(module, name: str) -> None:
+        join = getattr(module, name)
 
-    monkeypatch.setattr(overlap, "tiled_self_join", counting)
+        def counting(*arguments):
+            matches = join(*arguments)
+            counts.append(matches.count())
+            return matches
+
+        monkeypatch.setattr(module, name, counting)
+
+    count_rows(overlap, "tiled_self_join")
+    count_rows(neighbours, "tiled_self_join")
+    count_rows(neighbours, "look_up")
     return counts
 
 
@@ -53,24 +59,44 @@ def test_no_similar_pair_is_missed(salting_spark, threshold, min_size):
     assert values(found, "a", "b", "shared") == expected
 
 
-@pytest.mark.parametrize("common_above", [0, 40, 1000])
-def test_masking_common_members_changes_no_ranking(spark, common_above):
-    sets = random_sets(seed=common_above, count=120, members=80)
+@pytest.mark.parametrize("broad_above", [0, 40, 1000])
+def test_which_members_are_broad_changes_no_ranking(spark, broad_above):
+    sets = random_sets(seed=broad_above, count=120, members=110)
     expected = []
     for i, a in enumerate(sets):
         partners = [(-len(a & b) / len(a | b), j, len(a & b)) for j, b in enumerate(sets) if j != i]
         best = sorted(partner for partner in partners if partner[2] >= 3)[:4]
         expected += [(i, rank, j, shared) for rank, (_, j, shared) in enumerate(best, start=1)]
-    found = overlap.closest_sets(as_rows(spark, sets), 4, 3, common_above)
+    found = neighbours.closest_sets(as_rows(spark, sets), 4, 3, broad_above)
     assert values(found, "set", "rank", "partner", "shared") == expected
 
 
 def test_members_of_every_set_do_not_pair_them_all(spark, joined_rows):
     sets = [{-1, -2, -3, *range(4 * n, 4 * n + 6)} for n in range(2000)]
-    closest = overlap.closest_sets(as_rows(spark, sets), k=5, min_shared=3, common_above=200)
+    closest = neighbours.closest_sets(as_rows(spark, sets), k=5, min_shared=3, broad_above=200)
     assert values(closest.where("set = 1000"), "rank", "partner") == list(
         enumerate([999, 1001, 0, 1, 2], start=1)
     )
+    # Through the common members, a set meets only the six first of all.
+    assert max(joined_rows) <= 6 * len(sets)
+    joined_rows.clear()
     assert overlap.similar_sets(as_rows(spark, sets), 0.5, 5).isEmpty()
-    # Each search joins a set only to the next one, through the two rare members that they share.
+    # This search joins a set only to the next one, through the two rare members that they share.
     assert max(joined_rows) == 2 * (len(sets) - 1)
+
+
+def test_with_a_hundred_broad_members_a_longer_tail_costs_linear_rows(spark, joined_rows):
+    def rows_for(count: int) -> int:
+        chance = random.Random(count)
+        sets = []
+        for n in range(count):
+            # Ten sets share a pool of narrow members. Broad members have the first sets, the hits,
+            # and a fiftieth of the long tail.
+            fans = chance.sample(range(1000 + n // 10 * 30, 1030 + n // 10 * 30), 20)
+            reach = max(0.02, 10 / (n + 1))
+            sets.append({*fans, *(member for member in range(100) if chance.random() < reach)})
+        joined_rows.clear()
+        assert neighbours.closest_sets(as_rows(spark, sets), 5, 3, 20).count() == 5 * count
+        return sum(joined_rows)
+
+    assert rows_for(1000) < 2.5 * rows_for(500)
