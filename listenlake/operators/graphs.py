@@ -1,9 +1,10 @@
 """Graph algorithms as loops of joins. Edges have the columns `source` and `target`.
 
-Every step is written to the shared folder, so a lost executor costs one step at most. Nodes with
+Progress is written to the shared folder, so a lost executor costs a few steps at most. Nodes with
 very many edges are split over tasks like any other hot key.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
 from itertools import count
@@ -15,7 +16,7 @@ from listenlake.operators.ranking import leader
 from listenlake.operators.skew import HotKeys, hot_keys, spread_join
 from listenlake.scratch import materialize, materialize_and_measure
 
-# A PageRank step is cheap next to writing its result, so several run between two writes.
+# A step along the edges is cheap next to writing its result, so several run between two writes.
 STEPS_PER_WRITE = 5
 
 
@@ -71,21 +72,63 @@ def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     """The least number of `hops` to every `node` that can be reached from the nodes in `start`.
 
-    `edges` must hold both directions. A node's neighbours then lie at most one level back, so
-    each level is checked against the last two and not against everything visited.
+    `edges` must be distinct and hold both directions. Shortcuts cross a chain of any length in
+    logarithmically many steps, and only nodes that have just come closer take further steps.
     """
-    hubs = hot_keys(edges, "source")
-    levels = []
-    reached = start.toDF("source")
+    stays = edges.select("source", F.col("source").alias("target"), F.lit(0)).distinct()
+    steps = edges.select("source", "target", F.lit(1).alias("length"))
+    steps = materialize(reduce(DataFrame.union, [stays, *_chain_shortcuts(edges)], steps))
+    hubs = hot_keys(steps, "source")
+    known = reached = materialize(start.toDF("source").withColumn("hops", F.lit(0)))
     while True:
-        numbered = reached.withColumn("hops", F.lit(len(levels)))
-        level, seen = materialize_and_measure(numbered, rows=F.count("*"))
-        levels.append(level)
-        if not seen["rows"]:
-            return reduce(DataFrame.union, levels).toDF("node", "hops")
-        neighbours = hubs.join(edges, level, "left_semi").select(F.col("target").alias("source"))
-        visited = reduce(DataFrame.union, levels[-2:])
-        reached = neighbours.distinct().join(visited, "source", "left_anti")
+        for _ in range(STEPS_PER_WRITE):
+            arrivals = hubs.join(steps, reached).groupBy(F.col("target").alias("source"))
+            reached = arrivals.agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+        compared = known.join(reached.toDF("source", "new"), "source", "full").select(
+            "source",
+            F.least("hops", "new").alias("hops"),
+            F.coalesce(F.col("new") < F.col("hops"), F.isnull("hops")).alias("closer"),
+        )
+        compared, seen = materialize_and_measure(compared, closer=F.count_if("closer"))
+        known, reached = compared.drop("closer"), compared.where("closer").drop("closer")
+        if not seen["closer"]:
+            return known.toDF("node", "hops")
+
+
+def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Paths of 2, 4, 8 … edges through nodes with two neighbours: `source`, `target`, `length`.
+
+    A path knows its second and its last but one node, so as not to turn back, and its least node,
+    so as not to go round a ring again.
+    """
+    inner = edges.groupBy("source").agg(F.min("target"), F.max("target"), F.count("*"))
+    inner = inner.toDF("source", "one", "other", "degree").where("degree = 2")
+    leaving = inner.select("source", F.explode(F.array("one", "other")).alias("target"))
+    paths = leaving.join(inner.select(F.col("source").alias("target")), "target").withColumns(
+        {
+            "length": F.lit(1),
+            "second": F.col("target"),
+            "last_but_one": F.col("source"),
+            "least": F.col("source"),
+        }
+    )
+    goes_on = F.expr("a.target = b.source AND b.second != a.last_but_one AND a.least != b.least")
+    while True:
+        doubled = paths.alias("a").join(paths.alias("b"), goes_on)
+        paths, seen = materialize_and_measure(
+            doubled.selectExpr(
+                "a.source",
+                "b.target",
+                "2 * a.length AS length",
+                "a.second",
+                "b.last_but_one",
+                "least(a.least, b.least) AS least",
+            ),
+            paths=F.count("*"),
+        )
+        if not seen["paths"]:
+            return
+        yield paths.select("source", "target", "length")
 
 
 def page_rank(
