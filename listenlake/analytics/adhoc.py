@@ -1,16 +1,16 @@
 """A caller's own Spark SQL over the five stored tables.
 
 Spark's parser, not a list of words, decides what is a query, so any word is harmless inside a
-string literal. Nothing can be changed this way, but it is no sandbox for reading: a query sees
-whatever the session can see.
+string literal. Nothing can be changed this way, but it is no sandbox for reading: a query can name
+any file that the session may read.
 """
 
 import re
-from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlake.session import listener_session
 from listenlake.sources.warehouse import read_tables
 
 MAX_ROWS = 500
@@ -24,27 +24,32 @@ class QueryError(ValueError):
     """The text was refused, or is not a valid query over the stored tables."""
 
 
-def run_query(spark: SparkSession, sql: str, location: str, max_rows: int = MAX_ROWS) -> DataFrame:
+def run_query(
+    spark: SparkSession,
+    sql: str,
+    location: str,
+    listener_id: int | None = None,
+    max_rows: int = MAX_ROWS,
+) -> DataFrame:
     """The first `max_rows` rows, in the query's own order, of a SELECT or WITH query.
 
-    The tables at `location` go by their names; the session's own views are left as they are.
+    The tables at `location` go by their names. With a `listener_id`, they hold only that listener's
+    rows, apart from the shared `stream_counts`. Each call runs in a session of its own.
     """
     text = sql.strip().rstrip("; \t\r\n")
     if not re.match(r"(select|with)\b", text, re.IGNORECASE):
         raise QueryError("a query must start with SELECT or WITH")
-    tables = read_tables(spark, location)
+    session = listener_session(spark, listener_id)
+    # Spark would otherwise fill in `${env:NAME}`, even inside string literals.
+    session.conf.set("spark.sql.variable.substitute", "false")
+    for name, rows in read_tables(session, location).items():
+        rows.createTempView(name)
     try:
-        result = _as_query(spark, text, tables)
+        # `sql` runs a statement such as WITH ... INSERT at once, so the grammar is asked first.
+        session._jsparkSession.sessionState().sqlParser().parseQuery(text)
+        result = session.sql(text)
     except AnalysisException as error:
         raise QueryError(error.getMessage()) from error
     if OUTSIDE_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
         raise QueryError("a query may not call Java methods or run commands")
     return result.limit(max_rows)
-
-
-def _as_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Analyse `text` in parentheses, where the grammar allows a query but no statement."""
-    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    # Spark would otherwise fill in `${env:NAME}` and `{name}`, even inside string literals.
-    verbatim = text.replace("${", r"$\{").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {named} (\n{verbatim}\n)", **tables)

@@ -44,9 +44,9 @@ def unique_artists_and_songs(plays: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*SONG_KEY)).alias("songs"),
         F.count_distinct("track_id").alias("track_ids"),
     ]
-    each = plays.groupBy("listener_id").agg(*counts)
-    together = plays.select("track_id", *SONG_KEY).distinct().agg(*counts)
-    return each.unionByName(together, allowMissingColumns=True)
+    heard = plays.select("listener_id", "track_id", *SONG_KEY).distinct()
+    each = heard.groupBy("listener_id").agg(*counts)
+    return each.unionByName(heard.agg(*counts), allowMissingColumns=True)
 
 
 def plays_by_hour(

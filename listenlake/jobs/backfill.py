@@ -1,7 +1,7 @@
 """Updates of stored plays from lookups: artist credits and genres.
 
-Both jobs first work out, from a few columns, in which months any row would change, and rewrite
-those months only. A run with nothing to change writes nothing.
+Both jobs first work out, from a few columns, in which files any row would change, and rewrite
+those files only. A run with nothing to change writes nothing.
 """
 
 from dataclasses import dataclass
@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.functions.times import utc_month
 from listenlake.operators import credits
 from listenlake.operators.lookups import track_credits
 from listenlake.operators.skew import join_on_values
 from listenlake.scratch import materialize
 from listenlake.sources.landing import ARTIST_LOOKUPS, TRACK_LOOKUPS, read_feed
-from listenlake.sources.warehouse import open_table
+from listenlake.sources.warehouse import FILE, open_table
 from listenlake.tables import PLAYS
 
 
@@ -30,33 +29,30 @@ class ArtistBackfill:
 
 def backfill_artists(spark: SparkSession, landing: str, location: str) -> ArtistBackfill:
     """Give stored plays without a primary artist id the credits of their track's latest lookup."""
-    return store_credits(track_credits(read_feed(spark, landing, TRACK_LOOKUPS)), location)
+    found = materialize(track_credits(read_feed(spark, landing, TRACK_LOOKUPS)))
+    plays = open_table(spark, location, PLAYS).read()
+    waiting = plays.where(credits.lacks_artist()).select("track_id").distinct()
+    looked_up = waiting.join(found, "track_id", "left")
+    pending, enriched = looked_up.agg(F.count("*"), F.count("credits")).first()
+    if enriched:
+        store_credits(found, location)
+    return ArtistBackfill(pending, enriched, skipped=pending - enriched)
+
+
+def store_credits(found: DataFrame, location: str) -> None:
+    """Apply `found`, one row of `credits` per `track_id`, to the plays that wait for them.
+
+    `found` must be materialized. Spark then broadcasts a small one, so that no play is shuffled to
+    find the files, and splits the hot tracks of a large one by itself.
+    """
 
+    def outdated(plays: DataFrame) -> DataFrame:
+        stored = F.struct(*credits.CREDIT_COLUMNS).alias("stored")
+        waiting = plays.where(credits.lacks_artist()).select("track_id", stored, FILE)
+        return waiting.join(found, "track_id").where("stored != credits")
 
-def store_credits(found: DataFrame, location: str) -> ArtistBackfill:
-    """Apply `found`, one row of `credits` per `track_id`, to the plays that wait for them."""
     plays = open_table(found.sparkSession, location, PLAYS)
-    found = materialize(found)
-    stored = F.struct(*credits.CREDIT_COLUMNS)
-    waiting = (
-        plays.read()
-        .where(credits.lacks_artist())
-        .groupBy("track_id", utc_month("played_at").alias("month"))
-        .agg(F.min(stored).alias("least"), F.max(stored).alias("greatest"))
-    )
-    would_change = (F.col("credits") != F.col("least")) | (F.col("credits") != F.col("greatest"))
-    pending, enriched, months = (
-        waiting.join(found, "track_id", "left")
-        .agg(
-            F.count_distinct("track_id"),
-            F.count_distinct(F.when(F.isnotnull("credits"), F.col("track_id"))),
-            F.collect_set(F.when(would_change, F.col("month"))),
-        )
-        .first()
-    )
-    if months:
-        plays.overwrite(credits.backfill_artists(plays.read(months), found))
-    return ArtistBackfill(pending, enriched, skipped=pending - enriched)
+    plays.update(outdated, lambda held: credits.backfill_artists(held, found))
 
 
 def backfill_genres(spark: SparkSession, landing: str, location: str) -> int:
@@ -70,17 +66,14 @@ def backfill_genres(spark: SparkSession, landing: str, location: str) -> int:
         )
     )
     source = ["track_id", "primary_artist_id"]
-    waiting = (
-        plays.read()
-        .where(F.isnull("artist_genres"))
-        .groupBy(*source, utc_month("played_at").alias("month"))
-        .count()
-    )
-    filled, months = (
-        join_on_values(waiting, found, source, "left_semi")
-        .agg(F.zeroifnull(F.sum("count")), F.collect_set("month"))
-        .first()
-    )
-    if months:
-        plays.overwrite(credits.backfill_genres(plays.read(months), found))
+
+    def outdated(stored: DataFrame, *by: str) -> DataFrame:
+        waiting = stored.where(F.isnull("artist_genres")).groupBy(*source, *by).count()
+        return join_on_values(waiting, found, source, "left_semi")
+
+    (filled,) = outdated(plays.read()).agg(F.zeroifnull(F.sum("count"))).first()
+    if filled:
+        plays.update(
+            lambda stored: outdated(stored, FILE), lambda held: credits.backfill_genres(held, found)
+        )
     return filled

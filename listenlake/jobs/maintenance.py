@@ -35,11 +35,12 @@ def migrate_plays(spark: SparkSession, source: str, location: str) -> None:
 
     Columns are matched by name, so old files give null for `artist_genres` and their stale skip
     columns are never read. Nothing is written if a row breaks the key. A table that is already
-    divided by month can be migrated in place. A missing `past_skips` is created empty.
+    in a warehouse can be migrated in place. A missing `past_skips` is created empty.
     """
     rows = read_table(spark, source, PLAYS)
     check_constraints(rows, PLAYS)
-    open_table(spark, location, PLAYS).overwrite(rows)
+    plays = open_table(spark, location, PLAYS)
+    plays.overwrite(rows, plays.partitions_of(rows))
     skips = open_table(spark, location, PAST_SKIPS)
     if not skips.exists():
         skips.append(files.no_rows(spark, PAST_SKIPS.schema))

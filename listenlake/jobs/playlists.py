@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import load_time
 from listenlake.operators import playlists
 from listenlake.schemas import PLAYLIST_KEY
-from listenlake.scratch import materialize_and_measure
+from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.landing import PLAYLIST_LISTINGS, PLAYLIST_PAGES, read_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PLAYLIST_SNAPSHOTS, PLAYLIST_TRACKS
@@ -36,10 +36,14 @@ def sync_playlists(
 
     changed = playlists.changed_playlists(listings, snapshots.read())
     entries, seen = materialize_and_measure(
-        playlists.playlist_entries(changed, pages, complete_only), entries=F.count("*")
+        playlists.playlist_entries(changed, pages, complete_only),
+        buckets=F.collect_set(PLAYLIST_TRACKS.layout.partition()),
     )
-    synced = playlists.synced_versions(entries)
-    if seen["entries"]:
-        tracks.replace(entries, PLAYLIST_KEY)
-        snapshots.upsert(playlists.advanced_snapshots(snapshots.read(), synced, load_time(now)))
+    synced = materialize(playlists.synced_versions(entries))
+    if seen["buckets"]:
+        keys = synced.select(*PLAYLIST_KEY)
+        tracks.replace(keys, entries, seen["buckets"])
+        stored = snapshots.read(seen["buckets"])
+        advanced = playlists.advanced_snapshots(stored, synced, load_time(now))
+        snapshots.replace(keys, advanced, seen["buckets"])
     return synced

@@ -1,7 +1,6 @@
 """The incremental load of polled plays into `plays`."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,63 +8,67 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import utc_month
 from listenlake.operators import polls
 from listenlake.operators.skew import hot_keys
-from listenlake.scratch import materialize_and_measure
+from listenlake.scratch import materialize
+from listenlake.session import side_by_side
 from listenlake.sources.landing import ARTIST_LOOKUPS, RECENT_PAGES, read_feed
-from listenlake.sources.warehouse import open_table
+from listenlake.sources.unread import unread_responses
+from listenlake.sources.warehouse import StoredTable, open_table
 from listenlake.tables import PLAYS, REJECTED_ITEMS
 
+ITEMS_PER_PAGE = 50
+
 
 @dataclass(frozen=True)
 class RecentIngest:
-    """Items in successful pages, those of them set aside, and rows inserted."""
+    """Items in new successful pages, those of them set aside, and rows inserted."""
 
     items: int
     rejected: int
     inserted: int
 
 
-@dataclass(frozen=True)
-class ScreenedPages:
-    """The `valid` items of some pages, and the month of the earliest, if there are any."""
-
-    valid: DataFrame
-    items: int
-    rejected: int
-    first_month: date | None
-
-    def with_genres(self, plays: DataFrame, landing: str) -> DataFrame:
-        """Add the genres that have landed by now to `plays` made from these items."""
-        lookups = read_feed(plays.sparkSession, landing, ARTIST_LOOKUPS)
-        return polls.attach_genres(plays, lookups, hot_keys(self.valid, "primary_artist_id"))
-
-
 def ingest_recent_plays(spark: SparkSession, landing: str, location: str) -> RecentIngest:
     """Store the polled plays that are later than each listener's last stored play, with genres.
 
     The table itself is the cursor. Half an append would move it past the other half, so the new
-    rows are staged and the next run finishes a stopped one before it reads any cursor.
+    rows are staged and the next run finishes a stopped one before it reads any cursor. Everything
+    in a finished file lies behind the cursors, so such files are noted and not read again.
     """
     plays = open_table(spark, location, PLAYS)
-    screened = screen_pages(read_feed(spark, landing, RECENT_PAGES), location)
-    inserted = 0
-    if screened.first_month:
+    with unread_responses(spark, landing, RECENT_PAGES, plays) as pages:
+        if pages is None:
+            return RecentIngest(items=0, rejected=0, inserted=0)
+        return _ingest_pages(pages, plays, landing)
+
+
+def set_aside(items: DataFrame, location: str) -> None:
+    """Note the flattened `items` that lack a track id or a valid time."""
+    rejects = open_table(items.sparkSession, location, REJECTED_ITEMS)
+    rejects.insert_new(polls.rejected_items(items))
+
+
+def with_genres(plays: DataFrame, items: DataFrame, landing: str) -> DataFrame:
+    """Add the genres that have landed by now to `plays` that were made from `items`."""
+    lookups = read_feed(plays.sparkSession, landing, ARTIST_LOOKUPS)
+    return polls.attach_genres(plays, lookups, hot_keys(items, "primary_artist_id"))
+
+
+def _ingest_pages(pages: DataFrame, plays: StoredTable, landing: str) -> RecentIngest:
+    """Items behind their cursor are dropped before anything is written or deduplicated."""
+    items = polls.flatten_recent(pages)
+    month = F.when(F.isnull("reason"), utc_month("played_at"))
+    found, rejected, first_month = items.agg(F.count("*"), F.count("reason"), F.min(month)).first()
+
+    def insert() -> int:
         # A cursor from before all of the items holds none of them back, so it need not be read.
-        cursors = polls.last_played(plays.read(plays.months_from(screened.first_month)))
-        polled = polls.first_sightings(screened.valid)
-        later = polls.after_cursor(polled, cursors, hot_keys(screened.valid, "listener_id"))
-        inserted = plays.append_whole(screened.with_genres(later, landing))
-    return RecentIngest(screened.items, screened.rejected, inserted)
-
-
-def screen_pages(pages: DataFrame, location: str) -> ScreenedPages:
-    """Flatten `pages` once, and set aside the items without a track id or a valid time."""
-    items, seen = materialize_and_measure(
-        polls.flatten_recent(pages),
-        items=F.count("*"),
-        rejected=F.count("reason"),
-        first_month=F.min(F.when(F.isnull("reason"), utc_month("played_at"))),
+        cursors = polls.last_played(plays.read(plays.months_from(first_month)))
+        busy = hot_keys(pages, "listener_id", weight=ITEMS_PER_PAGE)
+        later = materialize(polls.after_cursor(polls.valid_items(items), cursors, busy))
+        return plays.append_whole(with_genres(polls.first_sightings(later), later, landing))
+
+    done = side_by_side(
+        pages.sparkSession,
+        inserted=lambda: insert() if first_month else 0,
+        set_aside=lambda: rejected and set_aside(items, plays.location),
     )
-    if seen["rejected"]:
-        rejects = open_table(pages.sparkSession, location, REJECTED_ITEMS)
-        rejects.insert_new(polls.rejected_items(items))
-    return ScreenedPages(polls.valid_items(items), **seen)
+    return RecentIngest(found, rejected, done["inserted"])

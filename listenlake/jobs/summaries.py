@@ -28,4 +28,4 @@ def summarise_days(
     """
     files.require(spark, source)
     plays = StoredTable(spark, source, PLAYS).read(months)
-    open_table(spark, location, DAILY_SUMMARIES).overwrite(daily_summaries(plays))
+    open_table(spark, location, DAILY_SUMMARIES).overwrite(daily_summaries(plays), months)

@@ -21,9 +21,6 @@ DEFAULT_ROWS_PER_PART = 100_000
 # rows and is joined whole, like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
-# What a key takes in a Parquet file. Keys that would all fit into one part are not worth counting.
-TYPICAL_KEY_BYTES = 4
-
 
 def rows_per_part(spark: SparkSession) -> int:
     """How many rows of a single key one task should have to handle."""
@@ -63,11 +60,16 @@ class HotKeys:
         join = join_on_values if null_safe else type(facts).join
         if self.parts is None:
             return join(facts, lookups, list(self.on), how)
-        # The input partition keeps a mass of identical rows from landing in one part.
-        own_part = _own_part(F.spark_partition_id(), *facts.columns, as_="_part")
-        dealt = self.with_parts(facts).select(*facts.columns, own_part)
         copied = self.with_parts(lookups).select(*lookups.columns, _every_part(as_="_part"))
-        return join(dealt, copied, [*self.on, "_part"], how).drop("_part")
+        return join(self.deal(facts), copied, [*self.on, "_part"], how).drop("_part")
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add `_part`, which spreads the rows of a hot key and is 0 for all others."""
+        if self.parts is None:
+            return rows.withColumn("_part", F.lit(0))
+        # The input partition keeps a mass of identical rows from landing in one part.
+        own_part = _own_part(F.spark_partition_id(), *rows.columns, as_="_part")
+        return self.with_parts(rows).select(*rows.columns, own_part)
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add `_parts`, the number of parts of each row's key."""
@@ -83,8 +85,6 @@ def hot_keys(rows: DataFrame, *on: str, weight: int = 1, pairwise: bool = False)
     """
     spark = rows.sparkSession
     part_size = math.isqrt(rows_per_part(spark)) if pairwise else rows_per_part(spark)
-    if _estimated_bytes(rows.select(*on)) * weight < part_size * TYPICAL_KEY_BYTES:
-        return HotKeys(on, None)
     parts = F.ceil(F.count("*") * weight / part_size).alias("_parts")
     counted = rows.groupBy(F.xxhash64(*on).alias("_hash")).agg(parts).where("_parts > 1")
     hottest = counted.orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
@@ -114,11 +114,6 @@ def tiled_self_join(rows: DataFrame, key: str, value: str) -> DataFrame:
     return across.join(down, [key, "_row", "_column"]).where("a < b").select(key, "a", "b")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, the same by which it decides what to broadcast."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _own_part(*columns: ColumnOrName, as_: str) -> Column:
     """Chosen by content and not at random, so that a retried task deals its rows as before."""
     return F.pmod(F.xxhash64(*columns), F.col("_parts")).alias(as_)

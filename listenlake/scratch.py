@@ -5,6 +5,8 @@ read a column at a time and has its true size, where a checkpoint inherits an es
 join has multiplied. That size is what lets Spark broadcast a small result, and only a small one.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ _handed_out: ContextVar[list[str]] = ContextVar("scratch folders of the innermos
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None):
@@ -32,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="listenlake-"))
+        made = tempfile.mkdtemp(prefix="listenlake-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

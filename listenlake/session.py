@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # No result depends on these settings. They show instants in UTC, size tasks and files by the data,
 # make stored files prunable by time, keep a stream's state off the heap, and build plans faster.
@@ -20,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+LISTENER_SETTING = "spark.listenlake.listener"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the preferred settings, overridden by `settings`."""
@@ -27,6 +30,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("listenlake").config(map=chosen).getOrCreate()
 
 
+def listener_session(spark: SparkSession, listener_id: int | None) -> SparkSession:
+    """A new session with the same settings, which reads only this listener's rows if one is given."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    if listener_id is not None:
+        session.conf.set(LISTENER_SETTING, str(int(listener_id)))
+    return session
+
+
+def visible_rows(rows: DataFrame) -> DataFrame:
+    """A table or feed as its session may see it. Rows that belong to no listener are for all."""
+    listener = rows.sparkSession.conf.get(LISTENER_SETTING, None)
+    if listener is None or "listener_id" not in rows.columns:
+        return rows
+    return rows.where(F.col("listener_id") == int(listener))
+
+
 def side_by_side(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -81,8 +81,7 @@ def watch_exports(
 
 def _records(texts: DataFrame, listener_id: int | None, dialect: ExportDialect) -> DataFrame:
     listener = _listener_in_path() if listener_id is None else F.lit(listener_id).cast("bigint")
-    # Spark percent-encodes file names but leaves "+" alone, which url_decode reads as a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    file_name = F.substring_index(files.source_path(), "/", -1)
     parsed = texts.select(
         listener.alias("listener_id"),
         file_name.alias("file_name"),

@@ -1,6 +1,11 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop path."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterable
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -39,6 +44,27 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(resolved).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and give its path with the scheme and from the root."""
+    system, resolved = _resolve(spark, path)
+    system.mkdirs(resolved)
+    return system.makeQualified(resolved).toString()
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create a small text file."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.create(resolved)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode().split("\n")[:-1]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller itself created earlier in this run."""
     system, resolved = _resolve(spark, path)
@@ -50,6 +76,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema).limit(0)
 
 
+def source_path() -> Column:
+    """The path of the file that a row was read from, as a file system takes it."""
+    # Spark percent-encodes paths but leaves "+" alone, which url_decode reads as a space.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just `path`, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listing(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The `path`, `length` and `modified_at` of the files under `folder`. None is opened."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    modified_at = F.col("modificationTime").alias("modified_at")
+    return reader.load(folder).select(source_path().alias("path"), "length", modified_at)
+
+
 def watch_pattern(folder: str, name: str) -> str:
     """A glob for `folder/name`. Given a plain path, a file stream insists on an existing folder."""
     return f"{folder}/{{{name}}}"

@@ -4,12 +4,14 @@ A landing folder holds each feed as `<feed>.parquet` or, in JSON Lines, as `<fee
 may be one file or a tree of folders. A feed for which nothing has landed yet is empty.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from listenlake import schemas
+from listenlake.session import visible_rows
 from listenlake.sources import files
 
 FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json"}
@@ -42,33 +44,40 @@ FEEDS = (
 )
 
 
-def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    """All that has landed for `feed`. A line that breaks the schema fails the job."""
-    suffix = _landed_suffix(spark, landing, feed)
-    if suffix is None:
+def read_feed(
+    spark: SparkSession, landing: str, feed: Feed, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """All that has landed for `feed`, or the files at `paths`. A malformed line fails the job."""
+    root = feed_path(spark, landing, feed)
+    if root is None:
         return files.no_rows(spark, feed.schema)
-    reader = spark.read.format(FORMAT_BY_SUFFIX[suffix]).schema(feed.schema)
-    return reader.load(f"{landing}/{feed.name}.{suffix}", **READ_OPTIONS)
+    reader = spark.read.format(format_of(root)).schema(feed.schema)
+    wanted = root if paths is None else list(map(files.as_pattern, paths))
+    return visible_rows(reader.load(wanted, **READ_OPTIONS))
 
 
 def watch_feed(
     spark: SparkSession, landing: str, feed: Feed, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same as a stream, oldest file first. The feed's folder must exist, even if empty."""
-    suffix = _landed_suffix(spark, landing, feed)
-    if suffix is None:
+    root = feed_path(spark, landing, feed)
+    if root is None:
         raise FileNotFoundError(f"{landing} has no {feed.name}.parquet or {feed.name}.jsonl")
-    reader = spark.readStream.format(FORMAT_BY_SUFFIX[suffix]).schema(feed.schema)
-    return reader.load(
-        files.watch_pattern(landing, f"{feed.name}.{suffix}"),
-        **READ_OPTIONS,
-        **files.watch_options(files_per_batch),
-    )
+    reader = spark.readStream.format(format_of(root)).schema(feed.schema)
+    pattern = files.watch_pattern(landing, root.rpartition("/")[2])
+    return visible_rows(reader.load(pattern, **READ_OPTIONS, **files.watch_options(files_per_batch)))
 
 
-def _landed_suffix(spark: SparkSession, landing: str, feed: Feed) -> str | None:
+def feed_path(spark: SparkSession, landing: str, feed: Feed) -> str | None:
+    """The file or folder in which `feed` has landed, if it has."""
     files.require(spark, landing)
-    found = [s for s in FORMAT_BY_SUFFIX if files.exists(spark, f"{landing}/{feed.name}.{s}")]
+    paths = (f"{landing}/{feed.name}.{suffix}" for suffix in FORMAT_BY_SUFFIX)
+    found = [path for path in paths if files.exists(spark, path)]
     if len(found) > 1:
         raise ValueError(f"{landing} holds {feed.name} in more than one format")
     return found[0] if found else None
+
+
+def format_of(root: str) -> str:
+    """Spark's name for the format of the feed at `root`."""
+    return FORMAT_BY_SUFFIX[root.rpartition(".")[2]]

@@ -1,39 +1,55 @@
-"""Stored tables: plain Parquet at `<location>/<table>.parquet`, with one writer at a time.
+"""Stored tables: plain Parquet at `<location>/<table>.parquet`.
 
-Parquet has no updates, so a change is an append or Spark's dynamic overwrite of the affected
-partitions. Neither commits atomically. Where a half-finished commit could lose rows for good, the
+Parquet has no updates, so a change is an append or Spark's dynamic overwrite of some partitions.
+Within its month or bucket, every file is a partition of its own, a `part`. An update thus rewrites
+only the files that hold a changed row, and never touches what is appended meanwhile.
+
+Neither kind of write commits atomically. Where a half-finished one could lose rows for good, the
 rows are first staged under `<location>/_staged`, and the next writer repeats the write from there.
 """
 
+import json
+import math
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listenlake.operators.changes import conform, new_rows, replace_groups
-from listenlake.operators.skew import join_on_values
+from listenlake.operators.changes import conform, new_rows
+from listenlake.operators.skew import HotKeys, hot_keys, join_on_values
+from listenlake.session import visible_rows
 from listenlake.sources import files
 from listenlake.tables import PAST_SKIPS, PLAYS, STORED_TABLES, ByMonth, Table
 
 # A month or a bucket number. The calendar and the bucket count bound how many a table has.
 Partition = date | int
+Step = Callable[[DataFrame], DataFrame]
+
+PART = "part"
+FILE = "_file"
+ROWS_PER_FILE_SETTING = "spark.listenlake.rowsPerFile"
+DEFAULT_ROWS_PER_FILE = 1_000_000
 
 # Markers in a staged folder: its rows are complete; a later run has written them to the table.
 READY = "_READY"
 REPLAYED = "_REPLAYED"
 
-# Marks a table that has been overwritten, to warn streams that take every file for new rows.
-REWRITTEN = "_REWRITTEN"
+# A file in a staged folder that lists the parts which its rows replace.
+REPLACES = "_REPLACES"
+
+
+class ConcurrentUpdateError(RuntimeError):
+    """Another writer rewrote a file that an update had read. Nothing was changed; run it again."""
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """A table's rows with its declared schema; none if it has never been written."""
     files.require(spark, location)
-    return StoredTable(spark, location, table).read()
+    return visible_rows(StoredTable(spark, location, table).read())
 
 
 def read_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -53,11 +69,15 @@ def read_listens(spark: SparkSession, location: str) -> DataFrame:
 def watch_table(
     spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table's files as a stream. The rows of a rewritten partition arrive a second time."""
+    """A table's files as a stream.
+
+    The rows of a rewritten file arrive again, so a file that is gone by its turn is passed over.
+    """
     files.require(spark, location)
     reader = spark.readStream.schema(table.schema).options(**files.watch_options(files_per_batch))
     pattern = files.watch_pattern(location, f"{table.name}.parquet")
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    reader = reader.option("ignoreMissingFiles", True)
+    return visible_rows(reader.parquet(pattern, recursiveFileLookup=True))
 
 
 def open_table(spark: SparkSession, location: str, table: Table) -> "StoredTable":
@@ -74,6 +94,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, location: str, table: Table):
         self.spark = spark
         self.table = table
+        self.location = location
         self.path = f"{location}/{table.name}.parquet"
         self._staging = f"{location}/_staged/{table.name}"
 
@@ -83,17 +104,9 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, whose files alone are then read."""
-        schema, layout = self.table.schema, self.table.layout
         if not self.exists():
-            return files.no_rows(self.spark, schema)
-        if partitions is None:
-            rows = self.spark.read.schema(schema).parquet(self.path)
-        else:
-            rows = self.spark.read.schema(StructType([*schema, layout.field])).parquet(self.path)
-            rows = rows.where(F.col(layout.field.name).isin(list(partitions)))
-        if self.table.shrinks:
-            rows = rows.where(F.isnotnull(self.table.key[0]))
-        return rows.to(schema)
+            return files.no_rows(self.spark, self.table.schema)
+        return self._scan(partitions).to(self.table.schema)
 
     def months_from(self, first: date) -> list[date]:
         """The months from `first` on that have a folder."""
@@ -101,10 +114,6 @@ class StoredTable:
         months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
         return [month for month in months if month >= first]
 
-    def was_rewritten(self) -> bool:
-        """Whether stored rows have ever been moved to new files."""
-        return files.exists(self.spark, f"{self.path}/{REWRITTEN}")
-
     def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
         """The partitions into which `rows` fall; None if the table is not partitioned."""
         if self.table.layout is None:
@@ -124,9 +133,24 @@ class StoredTable:
         known = join_on_values(self._around(rows), rows.select(*key), key, "left_semi")
         return new_rows(known, rows, key)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of the distinct `keys`, which fix their partition."""
+        return self._join(self.read(self.partitions_of(keys)), keys, "left_semi")
+
     def append(self, rows: DataFrame, ranged: bool = False) -> int:
         """Add `rows` and count them. With `ranged`, the new files do not overlap in their order."""
-        return self._write(rows, "append", ranged)["rows"]
+        rows, layout = conform(rows, self.table), self.table.layout
+        if layout is None:
+            return self._write(rows.hint("rebalance"), "append")["rows"]
+        name = layout.field.name
+        rows = rows.withColumn(name, layout.partition())
+        # Only adaptive execution can cut a partition into files by size.
+        if ranged or self.spark.conf.get("spark.sql.adaptive.enabled") != "true":
+            rows = rows.repartitionByRange(name, *layout.order(), *self.table.key)
+        else:
+            rows = rows.hint("rebalance", name)
+        part = F.concat_ws("-", F.lit(uuid.uuid4().hex), name, F.spark_partition_id())
+        return self._write(rows.withColumn(PART, part), "append")["rows"]
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the `absent` ones of `rows`, which are unique, and count them. Safe to repeat."""
@@ -134,50 +158,96 @@ class StoredTable:
 
     def append_whole(self, rows: DataFrame) -> int:
         """Add unique, absent `rows` such that a stop cannot leave only some of them for good."""
-        with self._staged(rows, "append") as staged:
-            return 0 if staged.isEmpty() else self.append(staged)
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Make `rows`, which may come from this table, the whole content of their partitions.
-
-        Other partitions stay, except that those named in `partitions` are left without rows, for
-        which the table must be one that `shrinks`.
+        folder = self._stage(rows, "append")
+        files.touch(self.spark, f"{folder}/{READY}")
+        staged = self._staged_rows(folder)
+        appended = 0 if staged.isEmpty() else self.append(staged)
+        self._unstage(folder)
+        return appended
+
+    def update(
+        self,
+        outdated: Step,
+        revise: Step,
+        added: DataFrame | None = None,
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        """Rewrite the files in which `outdated` finds rows, and store the `added` rows.
+
+        `outdated` gets the rows of `partitions`, or of the table, with their `FILE`, and returns
+        those that must change. `revise` gets all rows of these files and returns what remains of
+        them. Other files stay as they are.
         """
-        if self.table.layout is None or (partitions and not self.table.shrinks):
-            raise ValueError(f"{self.table.name} is not laid out for this overwrite")
-        if not self.exists():
-            self._write(rows, "overwrite")
+        if self.table.layout is None:
+            raise ValueError(f"{self.table.name} is not laid out for updates")
+        paths = self._files_with(outdated, partitions) if self.exists() else []
+        if not paths:
+            if added is not None:
+                self.append(added)
             return
-        with self._staged(rows, "overwrite") as staged:
-            written = self._overwrite_from(staged)
-        if vacated := set(partitions) - set(written):
-            self._vacate(vacated & set(self.partitions_of(self.read(vacated))))
+        rows = revise(self.spark.read.schema(self.table.schema).parquet(*paths))
+        if added is not None:
+            rows = conform(rows, self.table).union(conform(added, self.table))
+        folder = self._stage(rows, "overwrite")
+        if not all(files.exists(self.spark, path) for path in paths):
+            self._unstage(folder)
+            raise ConcurrentUpdateError(f"{self.path} was updated by another writer")
+        parts = sorted({"/".join(path.split("/")[-3:-1]) for path in paths})
+        files.write_lines(self.spark, f"{folder}/{REPLACES}", parts)
+        files.touch(self.spark, f"{folder}/{READY}")
+        self._overwrite_from(folder)
+        self._unstage(folder)
+
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> None:
+        """Put `rows` in place of all stored rows `matching` the `keys`, which lie in `partitions`."""
+        if partitions is None and self.exists():
+            partitions = self.partitions_of(keys)
+        self.update(
+            lambda stored: self._join(stored.select(*keys.columns, FILE), keys, "left_semi"),
+            lambda held: self._join(held, keys, "left_anti"),
+            rows,
+            partitions,
+        )
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows that have their keys."""
-        kept = new_rows(rows, self.read(self.partitions_of(rows)), self.table.key)
-        self.overwrite(kept.unionByName(conform(rows, self.table)))
+        self.replace(rows.select(*self.table.key), rows)
 
-    def replace(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put `rows` in place of all stored rows with the same `key`, which fixes the partition."""
-        stored = self.read(self.partitions_of(rows))
-        self.overwrite(replace_groups(stored, conform(rows, self.table), key))
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Put `rows`, which may come from this table, in place of all rows of it or `partitions`."""
+        self.update(lambda stored: stored, lambda held: held.limit(0), rows, partitions)
 
     def check_layout(self) -> None:
-        """Refuse unpartitioned files, which Spark would ignore once partitions lie beside them."""
-        loose_files = self.table.layout and files.matching(self.spark, f"{self.path}/*.parquet")
-        if loose_files or files.is_file(self.spark, self.path):
+        """Refuse files outside a part, which Spark would ignore once parts lie beside them."""
+        patterns = ("*.parquet", "*=*/*.parquet") if self.table.layout else ()
+        is_loose = any(files.matching(self.spark, f"{self.path}/{loose}") for loose in patterns)
+        if is_loose or files.is_file(self.spark, self.path):
             raise ValueError(f"{self.path} is not laid out for writing; copy it to a warehouse")
 
     def finish_staged_writes(self) -> None:
         """Repeat the writes that were staged but not seen through. Their folders are kept."""
-        for mode, repeat in (("append", self.insert_new), ("overwrite", self._overwrite_from)):
+        repeats = {
+            "append": lambda folder: self.insert_new(self._staged_rows(folder)),
+            "overwrite": self._overwrite_from,
+        }
+        for mode, repeat in repeats.items():
             for marker in files.matching(self.spark, f"{self._staging}/{mode}-*/{READY}"):
                 folder = marker.rpartition("/")[0]
                 if not files.exists(self.spark, f"{folder}/{REPLAYED}"):
-                    repeat(self.spark.read.schema(self.table.schema).parquet(folder))
+                    repeat(folder)
                     files.touch(self.spark, f"{folder}/{REPLAYED}")
 
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        schema, layout = self.table.schema, self.table.layout
+        if partitions is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        partition = layout.partition()
+        if files.matching(self.spark, f"{self.path}/{layout.field.name}=*"):
+            schema, partition = StructType([*schema, layout.field]), F.col(layout.field.name)
+        return self.spark.read.schema(schema).parquet(self.path).where(partition.isin([*partitions]))
+
     def _around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions of `rows` and, if those are months, their time span."""
         layout = self.table.layout
@@ -189,55 +259,77 @@ class StoredTable:
         first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
         return self.read(months).where(F.col(layout.time).between(first, last))
 
-    def _overwrite_from(self, staged: DataFrame) -> list[Partition]:
-        files.touch(self.spark, f"{self.path}/{REWRITTEN}")
-        return self._write(staged, "overwrite")["partitions"]
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return self._hot(stored, keys.columns).join(stored, keys, how, null_safe=True)
 
-    def _vacate(self, partitions: set[Partition]) -> None:
-        """Dynamic overwrite passes over a partition without rows, so each gets one of nulls."""
-        if partitions:
-            field = self.table.layout.field
-            named = self.spark.range(1).select(F.explode(F.lit(list(partitions))).alias(field.name))
-            self._save(named.to(StructType([*self.table.schema, field])), "overwrite")
+    def _hot(self, rows: DataFrame, on: Sequence[str]) -> HotKeys:
+        """Values of the table's key are unique, so they need no counting."""
+        is_unique = self.table.key and set(on) >= set(self.table.key)
+        return HotKeys(tuple(on), None) if is_unique else hot_keys(rows, *on)
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, mode: str) -> Iterator[DataFrame]:
-        """Keep a copy of `rows` on disk until the block has ended without an error."""
+    def _files_with(self, outdated: Step, partitions: Collection[Partition] | None) -> list[str]:
+        """At most one name per file is collected, which is less than Spark's own listing holds."""
+        within_table = F.substring_index("_metadata.file_path", "/", -3).alias(FILE)
+        located = self._scan(partitions).select(*self.table.schema.names, within_table)
+        found = outdated(located).select(FILE).distinct().collect()
+        return [f"{self.path}/{name}" for (name,) in found]
+
+    def _stage(self, rows: DataFrame, mode: str) -> str:
         folder = f"{self._staging}/{mode}-{uuid.uuid4().hex}"
         conform(rows, self.table).write.parquet(folder)
-        files.touch(self.spark, f"{folder}/{READY}")
-        yield self.spark.read.schema(self.table.schema).parquet(folder)
-        # The marker goes first, so that a half-removed copy is never taken for a whole one.
+        return folder
+
+    def _staged_rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.table.schema).parquet(folder)
+
+    def _unstage(self, folder: str) -> None:
+        """The marker goes first, so that a half-removed copy is never taken for a whole one."""
         files.remove_own(self.spark, f"{folder}/{READY}")
         files.remove_own(self.spark, folder)
 
-    def _write(self, rows: DataFrame, mode: str, ranged: bool = False) -> dict:
-        """Write evenly sized, sorted files, and report the `rows` and `partitions` written."""
-        rows = conform(rows, self.table)
-        layout = self.table.layout
-        written = Observation()
-        count = F.count("*").alias("rows")
-        if layout is None:
-            self._save(rows.hint("rebalance").observe(written, count), "append")
-            return written.get
-        name = layout.field.name
-        order = [name, *layout.order()]
-        rows = rows.withColumn(name, layout.partition())
-        # Only adaptive execution can cut a partition into files by size.
-        if ranged or self.spark.conf.get("spark.sql.adaptive.enabled") != "true":
-            rows = rows.repartitionByRange(*order, *self.table.key)
-        else:
-            rows = rows.hint("rebalance", name)
-        rows = rows.observe(written, count, F.collect_set(name).alias("partitions"))
-        self._save(rows.sortWithinPartitions(*order), mode)
-        return written.get
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite_from(self, folder: str) -> None:
+        """Deal the staged rows over the parts that they replace. Safe to repeat."""
+        layout, replaced = self.table.layout, files.read_lines(self.spark, f"{folder}/{REPLACES}")
+        rows = self._staged_rows(folder).withColumn(layout.field.name, layout.partition())
+        parts = self._parts_by_partition(rows, replaced, new_name=folder.rpartition("-")[2])
+        together = self._hot(rows, self.table.key or layout.order())
+        place = F.pmod(F.hash(*together.on, "_part"), F.size(parts))
+        dealt = together.deal(rows).withColumn(PART, parts[place]).drop("_part")
+        written = set(self._write(dealt.repartition(PART), "overwrite")["parts"])
+        # Dynamic overwrite passes over a part that is left without rows.
+        for part in replaced:
+            if part.rpartition("=")[2] not in written:
+                nothing = files.no_rows(self.spark, self.table.schema)
+                nothing.write.parquet(f"{self.path}/{part}", "overwrite")
+
+    def _parts_by_partition(self, rows: DataFrame, replaced: list[str], new_name: str) -> Column:
+        """The parts open to a row: the `replaced` ones of its partition, and more if it has grown."""
+        most = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
+        partition = F.col(self.table.layout.field.name).cast("string")
+        names = defaultdict(list)
+        for part in replaced:
+            value, name = (level.partition("=")[2] for level in part.split("/"))
+            names[value].append(name)
+        for value, count in rows.groupBy(partition).count().collect():
+            further = range(len(names[value]), math.ceil(count / most))
+            names[value] += [f"{new_name}-{value}-{number}" for number in further]
+        return F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")[partition]
+
+    def _write(self, rows: DataFrame, mode: str) -> dict:
+        """Write sorted files, and report the `rows` and, if there are any, the `parts` written."""
+        layout, written = self.table.layout, Observation()
+        measures, folders = [F.count("*").alias("rows")], None
+        if layout:
+            measures.append(F.collect_set(PART).alias("parts"))
+            folders = [layout.field.name, PART]
+        rows = rows.observe(written, *measures)
+        if layout:
+            rows = rows.sortWithinPartitions(*folders, *layout.order())
         options = {
             "partitionOverwriteMode": "dynamic",
             # A commit publishes all finished tasks of its attempt. Were that always attempt 0, it
             # would include those that a killed job left behind, and store their rows twice.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        folders = self.table.layout and self.table.layout.field.name
         rows.write.options(**options).parquet(self.path, mode, partitionBy=folders)
+        return written.get

@@ -32,7 +32,6 @@ SESSIONS = Table(
     record(listener_id=BIGINT, first_at=INSTANT, last_at=INSTANT, plays=BIGINT, changed_by=TEXT),
     key=("listener_id", "first_at"),
     layout=ByMonth("last_at"),
-    shrinks=True,
 )
 SEEN_FOR_SESSIONS = Table("sessions_seen", LISTEN, LISTEN_KEY, layout=ByMonth("played_at"))
 

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.jobs.backfill import store_credits
 from listenlake.jobs.history import load_export_records
-from listenlake.jobs.recent import screen_pages
+from listenlake.jobs.recent import set_aside, with_genres
 from listenlake.operators import polls
 from listenlake.operators.lookups import looked_up_credits, succeeded
 from listenlake.operators.ranking import first_per_key
-from listenlake.scratch import materialize
+from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, watch_exports
 from listenlake.sources.landing import RECENT_PAGES, TRACK_LOOKUPS, watch_feed
-from listenlake.sources.warehouse import open_table, watch_table
+from listenlake.sources.warehouse import open_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
 from listenlake.tables import PLAYS
 
@@ -28,10 +28,13 @@ def stream_recent_plays(
 
     def store(pages: DataFrame, batch_id: int) -> None:
         plays = open_table(pages.sparkSession, location, PLAYS)
-        screened = screen_pages(pages, location)
-        if screened.first_month:
-            new = plays.absent(polls.first_sightings(screened.valid))
-            plays.append(screened.with_genres(new, landing))
+        items, seen = materialize_and_measure(
+            polls.flatten_recent(pages), items=F.count("*"), rejected=F.count("reason")
+        )
+        if seen["rejected"]:
+            set_aside(items, location)
+        if seen["items"] > seen["rejected"]:
+            plays.append(with_genres(plays.absent(polls.first_sightings(items)), items, landing))
 
     pages = watch_feed(spark, landing, RECENT_PAGES, pace.files_per_batch)
     return start(pages, store, checkpoint, pace)
@@ -71,7 +74,7 @@ def stream_artist_backfill(
     """Fill in the artist credits of stored plays as track lookups land."""
 
     def store(lookups: DataFrame, batch_id: int) -> None:
-        store_credits(deciding_credits(lookups), location)
+        store_credits(materialize(deciding_credits(lookups)), location)
 
     lookups = watch_feed(spark, landing, TRACK_LOOKUPS, pace.files_per_batch)
     return start(lookups, store, checkpoint, pace)
@@ -87,19 +90,3 @@ def deciding_credits(lookups: DataFrame) -> DataFrame:
     undecided, landed = F.isnull("credits.primary_artist_id"), F.col("response_id")
     order = [undecided, F.when(undecided, -landed).otherwise(landed)]
     return first_per_key(successes, ["track_id"], order).select("track_id", "credits")
-
-
-def mirror_new_plays(
-    spark: SparkSession, source: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Keep at `location` a `plays` table that only grows: each play at `source` as first seen.
-
-    A backfill moves stored plays to new files, which a stream takes for new rows. Streams that
-    count plays read such a mirror instead.
-    """
-
-    def store(plays: DataFrame, batch_id: int) -> None:
-        unique = materialize(plays.dropDuplicates(PLAYS.key))
-        open_table(plays.sparkSession, location, PLAYS).insert_new(unique)
-
-    return start(watch_table(spark, source, PLAYS, pace.files_per_batch), store, checkpoint, pace)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.playlists import VERSION_KEY, listed_playlists
 from listenlake.schemas import BIGINT, INSTANT, INT, PLAYLIST, PLAYLIST_KEY, TEXT, record
-from listenlake.scratch import materialize_and_measure
+from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.landing import PLAYLIST_LISTINGS, watch_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
@@ -25,7 +25,6 @@ CURRENT_VERSIONS = Table(
 SEEN_VERSIONS = Table(
     "playlist_versions_seen",
     record(LISTED, first_seen=INSTANT, last_seen=INSTANT, response_id=BIGINT, position=INT),
-    key=VERSION_KEY,
     layout=BY_PLAYLIST,
 )
 
@@ -54,10 +53,11 @@ def update_playlist_versions(listings: DataFrame, location: str) -> None:
     )
     if not touched["buckets"]:
         return
-    sightings = seen.read(touched["buckets"]).unionByName(listed)
-    seen.overwrite(_fold(sightings, VERSION_KEY))
-    versions = F.count("snapshot_id").alias("versions")
-    current.overwrite(_fold(seen.read(touched["buckets"]), PLAYLIST_KEY, versions))
+    keys = materialize(listed.select(*PLAYLIST_KEY).distinct())
+    versions = materialize(_fold(seen.matching(keys).unionByName(listed), VERSION_KEY))
+    seen.replace(keys, versions, touched["buckets"])
+    count = F.count("snapshot_id").alias("versions")
+    current.replace(keys, _fold(versions, PLAYLIST_KEY, count), touched["buckets"])
 
 
 def _fold(sightings: DataFrame, key: tuple[str, ...], *more: Column) -> DataFrame:

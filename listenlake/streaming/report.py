@@ -1,8 +1,7 @@
-"""Each listener's report figures, kept current as plays are added.
+"""Each listener's report figures, kept current as plays are added or backfilled.
 
-Spark's state store holds the running totals and passes on those that a batch changed. Totals
-only grow, so a new leader is either the old one or among the changed, and the stored report is
-all that a batch has to read.
+Totals are stored per listener and month. A batch recounts the months that it touches, and then adds
+up the months of those listeners only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from listenlake.functions.durations import finite
 from listenlake.functions.times import HOUR_S, hour_of_day
 from listenlake.operators.ranking import leader
 from listenlake.schemas import BIGINT, DOUBLE, INT, LISTENER_KEY, TEXT, record
-from listenlake.scratch import materialize_and_measure
-from listenlake.sources.warehouse import StoredTable, open_table, watch_table
-from listenlake.streaming.running import CATCH_UP, Pace, start
-from listenlake.tables import PLAYS, ByBucket, Table
+from listenlake.sources.warehouse import open_table
+from listenlake.streaming.following import LISTENER_MONTH, MONTH_KEY, ChangedMonths, follow_plays
+from listenlake.streaming.running import CATCH_UP, Pace
+from listenlake.tables import ByBucket, Table
 
 LISTENER_REPORTS = Table(
     "listener_reports",
@@ -25,63 +24,57 @@ LISTENER_REPORTS = Table(
         plays=BIGINT,
         hours=DOUBLE,
         peak_hour=INT,
-        peak_hour_plays=BIGINT,
         top_artist=TEXT,
         top_artist_plays=BIGINT,
     ),
     key=LISTENER_KEY,
     layout=ByBucket(LISTENER_KEY),
 )
-
-# Each figure of the report, with the count that decides between two candidates for it.
-DECIDED_BY = {"hours": "plays", "peak_hour": "peak_hour_plays", "top_artist": "top_artist_plays"}
+# A row counts the plays of one `hour` of the day or, if that is null, of one `artist_name`.
+MONTHLY_TOTALS = Table(
+    "listener_reports_monthly",
+    record(LISTENER_MONTH, hour=INT, artist_name=TEXT, plays=BIGINT, seconds=DOUBLE),
+    layout=ByBucket(LISTENER_KEY),
+)
 
 
 def stream_listening_report(
     spark: SparkSession, source: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep `listener_reports` at `location` from the plays at `source`.
+    """Keep `listener_reports` at `location` equal to the figures of the plays at `source`."""
+    return follow_plays(spark, source, lambda new: update_reports(new, location), checkpoint, pace)
 
-    Rewritten plays would be counted twice, so the stream refuses to follow a table that is
-    backfilled. Give it the table of `mirror_new_plays` instead.
-    """
 
-    def store(totals: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and StoredTable(spark, source, PLAYS).was_rewritten():
-            raise RuntimeError(f"the plays at {source} get rewritten; follow a mirror of them")
-        update_reports(totals, location)
+def update_reports(changed: ChangedMonths, location: str) -> None:
+    """Bring the reports of the `changed` listeners up to date. Repeating this changes nothing."""
+    spark = changed.plays.sparkSession
+    totals = open_table(spark, location, MONTHLY_TOTALS)
+    totals.replace(changed.months, monthly_totals(changed.plays))
+    reports = report_figures(totals.matching(changed.listeners()))
+    open_table(spark, location, LISTENER_REPORTS).replace(changed.listeners(), reports)
 
-    plays = watch_table(spark, source, PLAYS, pace.files_per_batch)
-    return start(running_totals(plays), store, checkpoint, pace)
 
-
-def running_totals(plays: DataFrame) -> DataFrame:
-    """Totals per listener, per hour and per artist, each as a candidate for one report figure."""
-    figure = F.col("figure")
-    totals = (
-        plays.withColumn("figure", F.explode(F.lit(list(DECIDED_BY))))
-        .groupBy(
-            "listener_id",
-            "figure",
-            F.when(figure == "peak_hour", hour_of_day("played_at")).alias("peak_hour"),
-            F.when(figure == "top_artist", F.col("artist_name")).alias("top_artist"),
-        )
-        .agg(F.count("*").alias("count"), (F.sum(finite("duration_s")) / HOUR_S).alias("hours"))
+def monthly_totals(plays: DataFrame) -> DataFrame:
+    """Rows of `MONTHLY_TOTALS` for `plays` that have their `month`."""
+    by_hour, by_artist = ([*MONTH_KEY, column] for column in ("hour", "artist_name"))
+    return (
+        plays.withColumn("hour", hour_of_day("played_at"))
+        .groupingSets([by_hour, by_artist], *by_hour, "artist_name")
+        .agg(F.count("*").alias("plays"), F.sum(finite("duration_s")).alias("seconds"))
     )
-    counts = {count: F.when(figure == name, F.col("count")) for name, count in DECIDED_BY.items()}
-    return totals.withColumns(counts).select(*LISTENER_REPORTS.schema.names)
 
 
-def update_reports(totals: DataFrame, location: str) -> None:
-    """Let changed `totals` compete with the stored figures. Repeating this changes nothing."""
-    reports = open_table(totals.sparkSession, location, LISTENER_REPORTS)
-    totals, touched = materialize_and_measure(
-        totals, buckets=F.collect_set(LISTENER_REPORTS.layout.partition())
+def report_figures(monthly: DataFrame) -> DataFrame:
+    """Rows of `LISTENER_REPORTS` from all the `monthly` totals of some listeners."""
+    totals = monthly.groupBy("listener_id", "hour", "artist_name").agg(
+        F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds")
+    )
+    of_hour = F.isnotnull("hour")
+    top_artist = leader("plays", "artist_name", among=~of_hour)
+    return totals.groupBy("listener_id").agg(
+        F.sum(F.when(of_hour, F.col("plays"))).alias("plays"),
+        (F.sum(F.when(of_hour, F.col("seconds"))) / HOUR_S).alias("hours"),
+        leader("plays", "hour", among=of_hour)["hour"].alias("peak_hour"),
+        top_artist["artist_name"].alias("top_artist"),
+        top_artist["plays"].alias("top_artist_plays"),
     )
-    winners = [
-        leader(count, figure, among=F.isnotnull(count)).alias(f"best_{figure}")
-        for figure, count in DECIDED_BY.items()
-    ]
-    candidates = reports.read(touched["buckets"]).unionByName(totals)
-    best = candidates.groupBy("listener_id").agg(*winners)
-    reports.overwrite(best.select("listener_id", *[f"best_{figure}.*" for figure in DECIDED_BY]))

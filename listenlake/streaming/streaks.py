@@ -1,40 +1,35 @@
-"""Songs on repeat, detected as plays arrive in each listener's time order.
+"""Songs on repeat, detected as plays arrive in any order.
 
-Between batches a listener is summed up by a frontier: the plays at their latest instant, whose
-order a further play at that instant can still change, and the run that leads up to them. A batch
-is numbered like any table of plays, with that run standing in as a single long play, so a busy
-listener is spread over tasks here too.
+Runs are numbered within each month of a listener, and a month keeps its long runs and its first and
+last one. That is enough to join runs across months and to number them over the whole history, so a
+late play only has its own month read again, although it renumbers all later streaks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.times import utc_month
+from listenlake.analytics.streaks import play_runs
 from listenlake.operators.ranking import last_per_key
-from listenlake.operators.runs import assign_runs
-from listenlake.operators.skew import hot_keys, spread_join
-from listenlake.schemas import BIGINT, INSTANT, LISTEN_KEY, LISTENER_KEY, SONG_KEY, TEXT, record
-from listenlake.scratch import materialize, materialize_and_measure
-from listenlake.sources.warehouse import open_table, watch_table
-from listenlake.streaming.running import CATCH_UP, Pace, start
-from listenlake.tables import PLAYS, ByBucket, ByMonth, Table
+from listenlake.operators.runs import repeats_song
+from listenlake.operators.skew import spread_join
+from listenlake.schemas import BIGINT, INSTANT, LISTENER_KEY, SONG_KEY, TEXT, record
+from listenlake.scratch import materialize
+from listenlake.sources.warehouse import open_table
+from listenlake.streaming.following import LISTENER_MONTH, MONTH_KEY, ChangedMonths, follow_plays
+from listenlake.streaming.running import CATCH_UP, Pace
+from listenlake.tables import ByBucket, Table
 
 MIN_STREAK_PLAYS = 3
 
-RUN = record(listener_id=BIGINT, run_id=BIGINT, track_name=TEXT, artist_name=TEXT, first_at=INSTANT)
+RUN = record(
+    run_id=BIGINT, track_name=TEXT, artist_name=TEXT, first_at=INSTANT, last_at=INSTANT, plays=BIGINT
+)
 REPEAT_STREAKS = Table(
-    "repeat_streaks",
-    record(RUN, last_at=INSTANT, plays=BIGINT),
-    key=("listener_id", "run_id"),
-    layout=ByMonth("last_at"),
-    shrinks=True,
+    "repeat_streaks", record(record(listener_id=BIGINT), RUN), layout=ByBucket(LISTENER_KEY)
 )
-# A run here has a `run_id` and ends at `played_at`. A single play has a `track_id` instead.
-FRONTIERS = Table(
-    "repeat_streaks_frontier",
-    record(RUN, played_at=INSTANT, plays=BIGINT, track_id=TEXT),
-    layout=ByBucket(LISTENER_KEY),
+MONTHLY_RUNS = Table(
+    "repeat_streaks_monthly", record(LISTENER_MONTH, RUN), layout=ByBucket(LISTENER_KEY)
 )
 
 
@@ -42,84 +37,50 @@ def stream_repeat_streaks(
     spark: SparkSession, source: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep `repeat_streaks` at `location`: every run of three or more plays, open ones included."""
-
-    def store(plays: DataFrame, batch_id: int) -> None:
-        update_repeat_streaks(plays, location)
-
-    return start(watch_table(spark, source, PLAYS, pace.files_per_batch), store, checkpoint, pace)
-
-
-def update_repeat_streaks(plays: DataFrame, location: str) -> None:
-    """Continue each listener's runs with `plays`; the frontiers move last.
-
-    Plays from before a listener's frontier are taken to be repeats and are ignored, so a batch
-    can be offered again.
-    """
-    streaks = open_table(plays.sparkSession, location, REPEAT_STREAKS)
-    frontiers = open_table(plays.sparkSession, location, FRONTIERS)
-    alone = {"first_at": F.col("played_at"), "plays": F.lit(1).cast("bigint")}
-    arrived, touched = materialize_and_measure(
-        plays.select(*LISTEN_KEY, *SONG_KEY).withColumns(alone),
-        buckets=F.collect_set(FRONTIERS.layout.partition()),
-    )
-    if not touched["buckets"]:
-        return
-    frontier = frontiers.read(touched["buckets"])
-    listeners = materialize(_positions(arrived, frontier))
-    is_open = F.isnull("resume_at") | (F.col("played_at") >= F.col("resume_at"))
-    pending = (
-        hot_keys(arrived, "listener_id")
-        .join(frontier.unionByName(arrived, allowMissingColumns=True), listeners)
-        .where(is_open | F.isnotnull("run_id"))
-        .drop("run_id")
-        .distinct()
-    )
-    numbered, spanned = materialize_and_measure(
-        assign_runs(pending).withColumn("run_id", F.col("run_id") + F.col("closed_runs")),
-        months=F.collect_set(utc_month("played_at")),
+    return follow_plays(spark, source, lambda new: update_streaks(new, location), checkpoint, pace)
+
+
+def update_streaks(changed: ChangedMonths, location: str) -> None:
+    """Bring the streaks of the `changed` listeners up to date. Repeating this changes nothing."""
+    spark = changed.plays.sparkSession
+    runs = open_table(spark, location, MONTHLY_RUNS)
+    runs.replace(changed.months, monthly_runs(changed.plays))
+    streaks = joined_streaks(runs.matching(changed.listeners()))
+    open_table(spark, location, REPEAT_STREAKS).replace(changed.listeners(), streaks)
+
+
+def monthly_runs(plays: DataFrame) -> DataFrame:
+    """Rows of `MONTHLY_RUNS` for `plays` that have their `month`."""
+    as_listeners = plays.withColumn("listener_id", F.struct(*MONTH_KEY))
+    runs = materialize(play_runs(as_listeners).select("listener_id.*", *RUN.names))
+    is_first_or_long = (F.col("run_id") == 1) | (F.col("plays") >= MIN_STREAK_PLAYS)
+    last = last_per_key(runs, MONTH_KEY, ["run_id"])
+    return runs.where(is_first_or_long).unionByName(last.where(~is_first_or_long))
+
+
+def joined_streaks(runs: DataFrame) -> DataFrame:
+    """Rows of `REPEAT_STREAKS` from all the monthly `runs` of some listeners."""
+    song = F.struct(*SONG_KEY)
+    months = runs.groupBy(*MONTH_KEY).agg(
+        F.min_by(song, "run_id").alias("opening"),
+        F.max_by(song, "run_id").alias("closing"),
+        F.max("run_id").alias("runs"),
     )
-    stored = streaks.read(spanned["months"])
-    streaks.overwrite(_current_streaks(stored, numbered, listeners), spanned["months"])
-    frontiers.overwrite(_moved_frontier(frontier, numbered, listeners))
-
-
-def _current_streaks(stored: DataFrame, numbered: DataFrame, listeners: DataFrame) -> DataFrame:
-    """The stored streaks that can no longer change, and those among the `numbered` plays."""
-    closed = spread_join(stored, listeners, LISTENER_KEY, "left").where(
-        F.isnull("closed_runs") | (F.col("run_id") <= F.col("closed_runs"))
+    in_order = Window.partitionBy("listener_id").orderBy("month")
+    carried_over = F.when(repeats_song(F.lag("closing").over(in_order)), 1).otherwise(0)
+    earlier = F.sum(F.col("runs") - F.col("carried_over")).over(in_order) - F.col("runs")
+    offsets = (
+        months.select("*", "opening.*")
+        .withColumn("carried_over", carried_over)
+        .select(*MONTH_KEY, earlier.alias("earlier"))
     )
-    found = _runs(numbered, "last_at").where(F.col("plays") >= MIN_STREAK_PLAYS)
-    return found.unionByName(closed.select(*found.columns))
-
-
-def _moved_frontier(frontier: DataFrame, numbered: DataFrame, listeners: DataFrame) -> DataFrame:
-    """`frontier`, with those of `listeners` moved to the end of their `numbered` plays."""
-    at_latest = F.col("played_at") == F.col("latest_at")
-    leading = last_per_key(_runs(numbered.where(~at_latest), "played_at"), LISTENER_KEY, ["run_id"])
     return (
-        frontier.join(listeners, "listener_id", "left_anti")
-        .unionByName(leading, allowMissingColumns=True)
-        .unionByName(numbered.where(at_latest).drop("run_id"), allowMissingColumns=True)
-    )
-
-
-def _positions(arrived: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Per listener with new plays: the frontier's old and new instant, and the runs before it."""
-    stored = frontier.groupBy("listener_id").agg(
-        F.max("played_at").alias("resume_at"), (F.max("run_id") - 1).alias("closed_runs")
-    )
-    newest = arrived.groupBy("listener_id").agg(F.max("played_at").alias("newest_at"))
-    return newest.join(stored, "listener_id", "left").select(
-        "listener_id",
-        "resume_at",
-        F.greatest("resume_at", "newest_at").alias("latest_at"),
-        F.zeroifnull("closed_runs").alias("closed_runs"),
-    )
-
-
-def _runs(numbered: DataFrame, end: str) -> DataFrame:
-    return numbered.groupBy("listener_id", "run_id", *SONG_KEY).agg(
-        F.min("first_at").alias("first_at"),
-        F.max("played_at").alias(end),
-        F.sum("plays").alias("plays"),
+        spread_join(runs, offsets, MONTH_KEY)
+        .groupBy("listener_id", (F.col("earlier") + F.col("run_id")).alias("run_id"), *SONG_KEY)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("plays").alias("plays"),
+        )
+        .where(F.col("plays") >= MIN_STREAK_PLAYS)
     )

@@ -28,7 +28,10 @@ class ByMonth:
 
 @dataclass(frozen=True)
 class ByBucket:
-    """A fixed number of folders chosen by a hash of `key`, with each file in key order."""
+    """Folders chosen by a hash of `key`, with each file in key order.
+
+    Buckets narrow the search for a key. Each has as many files as its rows need.
+    """
 
     key: tuple[str, ...]
     buckets: int = 16
@@ -43,18 +46,13 @@ class ByBucket:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. No two rows share `key`, if it has one; `required` is never null.
-
-    In a table that `shrinks`, a partition can lose its last row. It then holds one row of nulls,
-    which is left out on reading.
-    """
+    """A stored table. No two rows share `key`, if it has one; `required` is never null."""
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     layout: ByMonth | ByBucket | None = None
-    shrinks: bool = False
 
 
 PLAYS = Table("plays", schemas.PLAYS, LISTEN_KEY, LISTEN_KEY, ByMonth("played_at"))

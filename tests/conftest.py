@@ -36,6 +36,8 @@ def salting_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -83,9 +85,9 @@ def stop_at_write(monkeypatch):
     def arm(table, damage=lambda stored, rows, mode: None):
         write = StoredTable._write
 
-        def stop(stored, rows, mode, *rest):
+        def stop(stored, rows, mode):
             if stored.table.name != table.name:
-                return write(stored, rows, mode, *rest)
+                return write(stored, rows, mode)
             monkeypatch.setattr(StoredTable, "_write", write)
             damage(stored, rows, mode)
             raise InterruptedError("stopped on purpose")

@@ -9,6 +9,7 @@ import pytest
 
 from listenlake.analytics.table_audits import refresh_summary
 from listenlake.functions.times import load_time
+from listenlake.jobs import recent
 from listenlake.jobs.backfill import ArtistBackfill, backfill_artists, backfill_genres
 from listenlake.jobs.history import HistoryLoad, TableLoad, load_history
 from listenlake.jobs.maintenance import copy_tables
@@ -46,6 +47,8 @@ from tests.building import (
     export_record,
     frame,
     land,
+    listing,
+    page,
     play,
     poll,
     response,
@@ -67,21 +70,6 @@ def store(spark, location):
     return lambda table, *rows: open_table(spark, location, table).append(frame(spark, table, rows))
 
 
-def listing(number: int, **versions: str) -> dict:
-    """Listener 1's own playlists, each named after its id and version."""
-    items = [
-        {"id": key, "name": f"{key} {version}", "snapshot_id": version, "owner": {"id": "me"}}
-        for key, version in versions.items()
-    ]
-    return response(number, listener_id=1, profile_id="me", items=items)
-
-
-def page(number: int, playlist: str, version: str, *track_ids: str | None, **fields) -> dict:
-    items = [{"added_at": "someday", "item": track(track_id, "a")} for track_id in track_ids]
-    place = {"listener_id": 1, "playlist_id": playlist, "snapshot_id": version, "page_no": 0}
-    return response(number, items=items) | place | fields
-
-
 def popularity(number: int, track_id: str, count: int | None = None) -> list[dict]:
     """The provider's answers for a track: its uuid and, if there is one, its count."""
     uuid = f"uuid-{track_id}"
@@ -158,6 +146,31 @@ def test_ingest_takes_what_follows_each_listeners_cursor(spark, landing, locatio
     assert held(REJECTED_ITEMS, "response_id", "position", "reason") == [(2, 0, "no_track_id")]
 
 
+def test_ingest_works_only_on_what_is_new(spark, landing, location, monkeypatch):
+    land(landing, RECENT_PAGES, poll(1, *((minute, track("t")) for minute in range(40))))
+    ingest_recent_plays(spark, landing, location)
+    land(landing, RECENT_PAGES, poll(2, (41, track("t")), (39, track("t")), (38, track("t"))))
+    written = []
+    monkeypatch.setattr(recent, "materialize", lambda rows: written.append(rows.count()) or rows)
+    assert ingest_recent_plays(spark, landing, location) == RecentIngest(3, rejected=0, inserted=1)
+    assert written == [1]
+
+
+def test_sync_leaves_the_files_of_unchanged_playlists(spark, landing, location, held, store):
+    others = [{"listener_id": 2, "playlist_id": f"p{n}", "last_updated": at(0)} for n in range(200)]
+    for table in (PLAYLIST_TRACKS, PLAYLIST_SNAPSHOTS):
+        store(table, *others)
+    untouched = data_files(location, PLAYLIST_TRACKS) | data_files(location, PLAYLIST_SNAPSHOTS)
+    assert len(untouched) == 2 * PLAYLIST_TRACKS.layout.buckets
+    for number, version in enumerate(["v1", "v2"]):
+        land(landing, PLAYLIST_LISTINGS, listing(number, mix=version))
+        land(landing, PLAYLIST_PAGES, page(number, "mix", version, version))
+        sync_playlists(spark, landing, location)
+    assert all(path.exists() for path in untouched)
+    assert held(PLAYLIST_TRACKS, "track_id") == [None] * 200 + ["v2"]
+    assert held(PLAYLIST_SNAPSHOTS, "snapshot_id") == [None] * 200 + ["v2"]
+
+
 def test_ingest_stopped_after_moving_the_cursor_loses_nothing(
     spark, landing, location, held, stop_at_write
 ):
@@ -211,7 +224,7 @@ def test_sync_can_wait_for_missing_pages(spark, landing, location):
     assert values(eager, "playlist_id", "entries") == [("cut", 1)]
 
 
-def test_artist_backfill_rewrites_only_months_that_change(spark, landing, location, held, store):
+def test_artist_backfill_rewrites_only_files_that_change(spark, landing, location, held, store):
     store(PLAYS, play(-1, "unanswered"))
     february = data_files(location, PLAYS)
     store(PLAYS, play(0, "duet"), play(1, "duet", primary_artist_id="kept"), play(2, "withdrawn"))

@@ -3,6 +3,8 @@
 import statistics
 from collections import Counter
 from itertools import accumulate, combinations, groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from listenlake.analytics import catalogue, favourites, streaks
 from listenlake.operators.cumulative import exact_median, magnitude_band, running_total
 from listenlake.operators.sequences import with_previous
 from listenlake.operators.skew import ROWS_PER_PART_SETTING, hot_keys, spread_join, tiled_self_join
+from listenlake.scratch import materialize
 from listenlake.sources.warehouse import read_table
 from listenlake.tables import PLAYS
 from tests.building import frame, play, values
@@ -88,11 +91,10 @@ def test_salting_changes_no_join(salting_spark, how):
     assert_same_result(spread_join(facts, lookups, ["key"], how), facts.join(lookups, "key", how))
 
 
-def test_keys_are_counted_only_where_one_could_be_hot(spark):
-    unreadable = spark.range(1000).selectExpr("int(raise_error('counted')) AS key")
-    assert hot_keys(unreadable, "key").parts is None
-    skewed = spark.range(750_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    assert values(hot_keys(skewed, "key").parts, "_parts") == [3]
+def test_a_hot_key_is_found_however_small_its_files_are(spark):
+    skewed = materialize(spark.range(750_000).selectExpr("if(id < 9, id, 0) AS key"))
+    assert sum(Path(urlparse(path).path).stat().st_size for path in skewed.inputFiles()) < 50_000
+    assert values(hot_keys(skewed, "key").parts, "_parts") == [8]
 
 
 def test_keys_of_different_types_are_refused(spark):

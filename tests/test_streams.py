@@ -1,18 +1,24 @@
 """The streams over several batches, with late input, restarts and batches that are run twice."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from listenlake.analytics.streaks import play_runs
+from listenlake.jobs.backfill import backfill_artists
+from listenlake.jobs.history import load_export_records
 from listenlake.jobs.maintenance import copy_tables
 from listenlake.plans import plain_sql
 from listenlake.sources.landing import (
     ARTIST_LOOKUPS,
+    HISTORY_EXPORT,
     PLAYLIST_LISTINGS,
     RECENT_PAGES,
     TRACK_LOOKUPS,
+    read_feed,
 )
 from listenlake.sources.warehouse import open_table, read_table
 from listenlake.streaming import activity, loads, playlists, report, streaks
@@ -21,6 +27,7 @@ from listenlake.tables import PAST_SKIPS, PLAYS, REJECTED_RECORDS
 from tests.building import (
     arrive,
     at,
+    data_files,
     export_record,
     frame,
     land,
@@ -130,22 +137,80 @@ def test_report_totals_survive_a_restart(awkward_rows, in_three_batches, assert_
     assert_kept_as_stated(report.LISTENER_REPORTS, "stream_listening_report")
 
 
-def test_a_backfilled_table_is_followed_through_a_mirror(spark, landing, catch_up, tmp_path):
-    source, mirror = open_table(spark, landing, PLAYS), str(tmp_path / "mirror")
+def test_the_report_follows_backfills_before_and_between_batches(spark, landing, location, catch_up):
+    def credit(number: int, track_id: str, artist: str) -> None:
+        land(landing, TRACK_LOOKUPS, response(number, track_id=track_id, body=track(track_id, artist)))
+        backfill_artists(spark, landing, landing)
 
-    def follow():
-        loads.mirror_new_plays(spark, landing, mirror, f"{mirror}-progress").awaitTermination()
+    def reported() -> list:
         catch_up(report.stream_listening_report)
+        reports = read_table(spark, location, report.LISTENER_REPORTS)
+        return values(reports, "plays", "peak_hour", "top_artist", "top_artist_plays")
 
-    source.append(frame(spark, PLAYS, [play(0)]))
-    follow()
-    source.overwrite(frame(spark, PLAYS, [play(0, artist_name="credited"), play(1)]))
-    with pytest.raises(StreamingQueryException, match="follow a mirror"):
-        follow()
-    assert values(read_table(spark, mirror, PLAYS), "played_at") == [at(0), at(1)]
+    source = open_table(spark, landing, PLAYS)
+    source.append(frame(spark, PLAYS, [play(0, "x"), play(1, "x"), play(2, "y"), play(-1, "y")]))
+    credit(1, "x", "b")
+    assert reported() == [(4, 0, "B", 2)]
+    credit(2, "y", "c")
+    source.append(frame(spark, PLAYS, [play(-2, "z", artist_name="C")]))
+    assert reported() == [(5, 0, "C", 3)]
 
 
-@pytest.mark.parametrize("stopped_after", [streaks.REPEAT_STREAKS, streaks.FRONTIERS])
+def test_streaks_are_right_when_plays_arrive_in_any_order(
+    awkward_rows, in_three_batches, assert_kept_as_stated
+):
+    plays = awkward_rows(PLAYS)
+    random.Random(0).shuffle(plays)
+    in_three_batches(streaks.stream_repeat_streaks, PLAYS, plays, streaks.MONTHLY_RUNS, write_half)
+    assert_kept_as_stated(streaks.REPEAT_STREAKS, "stream_repeat_streaks")
+
+
+def test_streaks_follow_a_warehouse_through_a_history_load(
+    spark, data_dir, landing, location, checkpoint
+):
+    def assert_current() -> None:
+        streaks.stream_repeat_streaks(spark, landing, location, checkpoint, Pace(16)).awaitTermination()
+        expected = play_runs(read_table(spark, landing, PLAYS)).where("plays >= 3")
+        assert_same_result(read_table(spark, location, streaks.REPEAT_STREAKS), expected)
+
+    folder = str(data_dir / "sf0.001")
+    copy_tables(spark, folder, landing, [PLAYS])
+    assert_current()
+    assert load_export_records(read_feed(spark, folder, HISTORY_EXPORT), landing).plays.inserted
+    assert_current()
+
+
+def repeats(listener: int, batch: int) -> list[dict]:
+    return [play(10 * batch + minute, listener=listener) for minute in range(3)]
+
+
+def own_listing(listener: int, batch: int) -> list[dict]:
+    return [response(batch, listener_id=listener, items=[{"id": "mix", "snapshot_id": f"v{batch}"}])]
+
+
+@pytest.mark.parametrize(
+    ("stream", "declared", "rows", "kept"),
+    [
+        (report.stream_listening_report, PLAYS, repeats, report.LISTENER_REPORTS),
+        (streaks.stream_repeat_streaks, PLAYS, repeats, streaks.REPEAT_STREAKS),
+        (playlists.stream_playlist_versions, PLAYLIST_LISTINGS, own_listing, playlists.SEEN_VERSIONS),
+    ],
+)
+def test_a_batch_leaves_the_files_of_other_listeners(
+    landing, location, catch_up, stream, declared, rows, kept
+):
+    arrive(landing, declared, *(row for other in range(100, 200) for row in rows(other, 0)))
+    catch_up(stream)
+    of_others = set(Path(location).rglob("part-*.parquet"))
+    assert len(data_files(location, kept)) == kept.layout.buckets
+    for batch in (1, 2):
+        arrive(landing, declared, *rows(1, batch))
+    catch_up(stream)
+    assert of_others < set(Path(location).rglob("part-*.parquet"))
+    assert len(data_files(location, kept)) == kept.layout.buckets + 1
+
+
+@pytest.mark.parametrize("stopped_after", [streaks.REPEAT_STREAKS, streaks.MONTHLY_RUNS])
 def test_streaks_continue_across_batches_that_split_an_instant(
     awkward_rows, in_three_batches, assert_kept_as_stated, stopped_after
 ):
@@ -189,17 +254,21 @@ def test_the_first_lookup_with_an_artist_decides(spark, landing, location, catch
         return response(number, track_id=track_id, body=track(track_id, *artists))
 
     plays = open_table(spark, location, PLAYS)
-    plays.append(frame(spark, PLAYS, [play(0, "quick"), play(1, "slow"), play(2, "unanswered")]))
+    plays.append(frame(spark, PLAYS, [play(2, "unanswered")]))
+    untouched = data_files(location, PLAYS)
+    plays.append(frame(spark, PLAYS, [play(0, "quick"), play(1, "slow")]))
     land(landing, TRACK_LOOKUPS, lookup(1, "quick", "a"), lookup(2, "slow"))
     later = lookup(3, "quick", "b"), lookup(4, "slow", "c"), lookup(5, "slow", "d")
     land(landing, TRACK_LOOKUPS, *later)
     catch_up(loads.stream_artist_backfill)
     credited = values(plays.read(), "track_id", "artist_name")
     assert credited == [("quick", "A"), ("slow", "C"), ("unanswered", "artist")]
+    assert untouched < data_files(location, PLAYS)
 
 
 def test_with_an_interval_a_stream_waits_for_its_table(spark, landing, location, checkpoint):
-    stream = loads.mirror_new_plays(spark, landing, location, checkpoint, Pace(interval="1 second"))
+    pace = Pace(interval="1 second")
+    stream = report.stream_listening_report(spark, landing, location, checkpoint, pace)
     try:
         stream.processAllAvailable()
         open_table(spark, landing, PLAYS).append(frame(spark, PLAYS, [play(0)]))
@@ -207,4 +276,4 @@ def test_with_an_interval_a_stream_waits_for_its_table(spark, landing, location,
         assert stream.isActive
     finally:
         stream.stop()
-    assert values(read_table(spark, location, PLAYS), "played_at") == [at(0)]
+    assert values(read_table(spark, location, report.LISTENER_REPORTS), "plays") == [1]

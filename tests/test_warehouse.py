@@ -1,5 +1,4 @@
 import shutil
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from listenlake.jobs import maintenance
-from listenlake.sources.warehouse import open_table, read_table
+from listenlake.sources.warehouse import (
+    ROWS_PER_FILE_SETTING,
+    ConcurrentUpdateError,
+    open_table,
+    read_table,
+)
 from listenlake.tables import PAST_SKIPS, PLAYS
 from tests.building import arrive, arrow_table, data_files, frame, play, values, write_parquet
 from tests.comparing import physical_plan
@@ -55,18 +59,56 @@ def test_a_row_without_its_key_is_never_stored(spark, stored):
 
 def test_an_overwrite_leaves_other_partitions_and_no_staged_copy(stored, location):
     february = {path for path in data_files(location, PLAYS) if str(FEBRUARY) in str(path)}
-    stored.overwrite(stored.read().where("track_id = 'a'"))
+    stored.overwrite(stored.read().where("track_id = 'a'"), [MARCH])
     assert values(stored.read(), "track_id") == ["a", "feb"]
     assert february < data_files(location, PLAYS)
     assert not list(Path(location, "_staged", "plays").iterdir())
 
 
-def test_an_overwrite_can_empty_a_partition_of_a_table_that_shrinks(spark, stored, location):
-    with pytest.raises(ValueError, match="not laid out"):
-        stored.overwrite(stored.read([MARCH]), [FEBRUARY, MARCH])
-    shrinking = open_table(spark, location, replace(PLAYS, shrinks=True))
-    shrinking.overwrite(stored.read([MARCH]), [FEBRUARY, MARCH])
-    assert values(shrinking.read(), "track_id") == ["a", "b"]
+def test_an_overwrite_can_empty_a_partition(spark, stored):
+    stored.overwrite(stored.read([MARCH]))
+    assert values(spark.read.parquet(stored.path), "track_id") == ["a", "b"]
+
+
+def test_an_upsert_rewrites_only_the_file_that_holds_its_key(spark, stored, location):
+    others = data_files(location, PLAYS)
+    stored.append(frame(spark, PLAYS, [play(2, "c"), play(3, "d")]))
+    stored.upsert(frame(spark, PLAYS, [play(2, "c", track_name="renamed")]))
+    assert values(stored.read(), "track_name") == ["a", "b", "d", "feb", "renamed"]
+    assert others < data_files(location, PLAYS) and len(data_files(location, PLAYS)) == 3
+
+
+def test_a_file_that_grows_is_divided(spark, stored, location):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_FILE_SETTING, "25")
+    rows = frame(session, PLAYS, [play(minute, "a") for minute in range(99)])
+    open_table(session, location, PLAYS).upsert(rows)
+    assert stored.read([MARCH]).count() == 100
+    assert len(data_files(location, PLAYS)) == 1 + 4
+
+
+def test_rows_appended_during_an_update_survive(spark, stored):
+    def revise(held):
+        stored.append(frame(spark, PLAYS, [play(2, "meanwhile")]))
+        return held.replace("a", "new", "track_name")
+
+    stored.update(lambda rows: rows.where("track_id = 'a'"), revise)
+    assert values(stored.read(), "track_name") == ["b", "feb", "meanwhile", "new"]
+
+
+def test_an_update_fails_if_another_has_rewritten_its_file(spark, stored, location, monkeypatch):
+    stage = stored._stage
+
+    def stage_slowly(*arguments):
+        folder = stage(*arguments)
+        rival = frame(spark, PLAYS, [play(1, "b", track_name="rival")])
+        open_table(spark, location, PLAYS).upsert(rival)
+        return folder
+
+    monkeypatch.setattr(stored, "_stage", stage_slowly)
+    with pytest.raises(ConcurrentUpdateError):
+        stored.upsert(frame(spark, PLAYS, [play(0, "a", track_name="late")]))
+    assert values(open_table(spark, location, PLAYS).read(), "track_name") == ["a", "feb", "rival"]
 
 
 def test_an_overwrite_stopped_with_a_partition_gone_is_finished_once(
@@ -74,7 +116,7 @@ def test_an_overwrite_stopped_with_a_partition_gone_is_finished_once(
 ):
     stop_at_write(PLAYS, lambda table, *_: shutil.rmtree(f"{table.path}/month={MARCH}"))
     with pytest.raises(InterruptedError):
-        stored.overwrite(stored.read([MARCH]).replace("a", "new", "track_name"))
+        stored.overwrite(stored.read([MARCH]).replace("a", "new", "track_name"), [MARCH])
     assert values(stored.read(), "track_name") == ["feb"]
 
     open_table(spark, location, PLAYS).append(frame(spark, PLAYS, [play(9, "later")]))
@@ -133,6 +175,6 @@ def test_rewritten_files_hold_one_month_each_in_time_order(spark, awkward_folder
         for path in data_files(location, table):
             times = pq.ParquetFile(path).read()["played_at"].to_pylist()
             assert times == sorted(times)
-            assert {f"month={time:%Y-%m}-01" for time in times} == {path.parent.name}
+            assert {f"month={time:%Y-%m}-01" for time in times} == {path.parent.parent.name}
     with pytest.raises(FileExistsError):
         maintenance.rewrite_listens_by_month(spark, awkward_folder, location)
