@@ -10,10 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.analytics.adhoc import MAX_ROWS, QueryError, run_query
 from listenlake.jobs import backfill, history, maintenance, popularity, recent, refresh, summaries
+from listenlake.jobs.catalog import build_track_catalog
+from listenlake.jobs.count_history import load_stream_count_history
+from listenlake.jobs.erasure import erase_listeners
+from listenlake.jobs.handover import export_listening_history
 from listenlake.jobs.playlists import sync_playlists
 from listenlake.plans.named import named_queries
 from listenlake.scratch import tidy_scratch
-from listenlake.session import build_session
+from listenlake.session import build_session, listener_session
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect
 from listenlake.streaming import activity, loads, playlists, report, streaks
 from listenlake.streaming.running import Pace
@@ -27,6 +31,10 @@ JOBS = (
     backfill.backfill_artists,
     backfill.backfill_genres,
     popularity.enrich_stream_counts,
+    load_stream_count_history,
+    build_track_catalog,
+    export_listening_history,
+    erase_listeners,
     maintenance.copy_tables,
     maintenance.migrate_plays,
     maintenance.rewrite_listens_by_month,
@@ -34,7 +42,6 @@ JOBS = (
     loads.stream_recent_plays,
     loads.stream_history_load,
     loads.stream_artist_backfill,
-    loads.mirror_new_plays,
     playlists.stream_playlist_versions,
     activity.stream_hourly_plays,
     activity.stream_sessions,
@@ -52,7 +59,8 @@ ARGUMENTS = {
     "sql": {"help": "a SELECT or WITH query in Spark SQL"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "now": {"help": "run time as YYYY-MM-DDThh:mm:ssZ, instead of the present"},
-    "listener_id": {"type": int, "help": "the listener, if the folder holds only their files"},
+    "listener_id": {"type": int, "help": "the one listener whom this is about"},
+    "listener_ids": {"help": "the listeners' ids, separated by commas"},
     "complete_only": {"action": "store_true", "help": "wait for all pages of a playlist"},
     "dialect": {
         "type": ExportDialect.of_service,
@@ -69,6 +77,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run, output = arguments.pop("run"), arguments.pop("output", None)
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
+    if "listener_ids" in arguments:
+        arguments["listener_ids"] = [int(text) for text in arguments["listener_ids"].split(",")]
     spark = spark or build_session()
     try:
         with tidy_scratch(spark):
@@ -89,9 +99,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_named_query(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Answer one of the named queries."""
-    return named_queries()[name](spark, location)
+def run_named_query(
+    spark: SparkSession, name: str, location: str, listener_id: int | None = None
+) -> DataFrame:
+    """Answer one of the named queries, from everyone's rows or from those of one listener."""
+    return named_queries()[name](listener_session(spark, listener_id), location)
 
 
 def _add_command(commands, name: str, run: Callable) -> argparse.ArgumentParser:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from listenlake import schemas
 from listenlake.functions import ColumnOrName
+from listenlake.functions.times import try_parse_day
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,8 +17,7 @@ def parse_body(body: ColumnOrName, schema: StructType) -> Column:
     On its own `from_json` ignores whatever follows the first value, and can keep fields that it
     read before a syntax error. Reading the text as the only element of an array catches both.
     """
-    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.when(is_one_value, F.from_json(body, schema, STRICT_JSON))
+    return F.when(_is_one_value(body), F.from_json(body, schema, STRICT_JSON))
 
 
 def song_uuid(body: ColumnOrName) -> Column:
@@ -29,3 +29,23 @@ def first_plot_value(body: ColumnOrName) -> Column:
     """The newest stream count in an audience body: the first value of its first item."""
     newest = F.get(parse_body(body, schemas.AUDIENCE_BODY)["items"], 0)
     return F.get(newest["plots"], 0)["value"]
+
+
+def dated_counts(body: ColumnOrName) -> Column:
+    """The `day` and `stream_count` of each item of an audience body; null where it has none.
+
+    The body is read without a schema, so that an item of the wrong type spoils no other.
+    """
+
+    def dated(item: Column) -> Column:
+        day = try_parse_day(F.try_variant_get(item, "$.date", "string"))
+        value = F.try_variant_get(item, "$.plots[0].value", "variant")
+        count = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+        return F.struct(day.alias("day"), count.alias("stream_count"))
+
+    items = F.try_variant_get(F.try_parse_json(body), "$.items", "array<variant>")
+    return F.when(_is_one_value(body), F.transform(items, dated))
+
+
+def _is_one_value(body: ColumnOrName) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1

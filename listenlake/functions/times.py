@@ -17,6 +17,7 @@ MICROS_PER_S = 1_000_000
 
 # YYYY-MM-DDThh:mm:ss[.fff]Z, the only way in which the inputs write an instant.
 INSTANT_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z\z"
+DAY_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def try_parse_utc(text: ColumnOrName) -> Column:
@@ -31,6 +32,20 @@ def parse_utc(text: ColumnOrName) -> Column:
     return F.coalesce(try_parse_utc(text), F.raise_error(complaint))
 
 
+def try_parse_day(text: ColumnOrName) -> Column:
+    """The day that `text` names as YYYY-MM-DD; null for any other form and for impossible dates."""
+    text = as_column(text)
+    return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
+
+
+def format_utc(instant: ColumnOrName) -> Column:
+    """The instant as YYYY-MM-DDThh:mm:ss.fffZ, with finer digits dropped."""
+    ms = F.pmod(epoch_ms(instant), DAY_S * 1000)
+    clock = [F.floor(ms / 1000 / seconds) % 60 for seconds in (HOUR_S, 60, 1)]
+    day = utc_date(instant).cast("string")
+    return F.format_string("%sT%02d:%02d:%02d.%03dZ", day, *clock, ms % 1000)
+
+
 def load_time(now: datetime | str | None = None) -> Column:
     """The constant with which a load stamps its rows: `now`, or the time of this call."""
     if isinstance(now, str):

@@ -1,12 +1,17 @@
 """What a listener can ask about their own listening, answered for all listeners at once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenlake.analytics import favourites, playlists, reports, streaks, taste, totals, trends
+from listenlake.analytics.adhoc import run_query
 from listenlake.analytics.table_audits import reconciled_plays
+from listenlake.plans import plain_sql
 from listenlake.sources.landing import HISTORY_EXPORT, PLAYLIST_PAGES, TRACK_LOOKUPS, read_feed
 from listenlake.sources.warehouse import read_table
-from listenlake.tables import PAST_SKIPS, PLAYLIST_TRACKS, PLAYS, STREAM_COUNTS
+from listenlake.tables import PAST_SKIPS, PLAYLIST_TRACKS, PLAYS, STREAM_COUNTS, Table
 
 
 def listening_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +153,19 @@ def playlist_changes(spark: SparkSession, folder: str) -> DataFrame:
     return playlists.playlist_changes(
         read_feed(spark, folder, PLAYLIST_PAGES), read_table(spark, folder, PLAYLIST_TRACKS)
     )
+
+
+def ask_as_listener(spark: SparkSession, folder: str) -> DataFrame:
+    """One SQL text about "my" streaks, asked by whoever has most plays or most playlist entries."""
+
+    def busiest(table: Table) -> list[int]:
+        sizes = read_table(spark, folder, table).groupBy("listener_id").count()
+        return [row.listener_id for row in sizes.orderBy(F.desc("count"), "listener_id").take(1)]
+
+    def answer(listener_id: int | None) -> DataFrame:
+        rows = run_query(spark, plain_sql("own_top_streaks"), folder, listener_id)
+        return rows.select(F.lit(listener_id).cast("bigint").alias("listener_id"), "*")
+
+    # Without any listener there are no plays, and the answer for everyone has no rows either.
+    askers = {*busiest(PLAYS), *busiest(PLAYLIST_TRACKS)} or {None}
+    return reduce(DataFrame.union, map(answer, askers))

@@ -1,13 +1,30 @@
 """Trial runs of the batch jobs: each runs on a copy of the tables and returns what it wrote."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.analytics import table_audits
 from listenlake.functions.times import load_time
-from listenlake.jobs import backfill, history, maintenance, playlists, popularity, recent, refresh
+from listenlake.jobs import (
+    backfill,
+    catalog,
+    count_history,
+    erasure,
+    handover,
+    history,
+    maintenance,
+    playlists,
+    popularity,
+    recent,
+    refresh,
+)
 from listenlake.plans.trial import trial_warehouse
 from listenlake.schemas import LISTEN_KEY
+from listenlake.scratch import materialize, scratch_folder
+from listenlake.sources import files
+from listenlake.sources.exports import read_exports
 from listenlake.sources.landing import HISTORY_EXPORT, read_feed
 from listenlake.sources.warehouse import read_listens, read_table, read_tables
 from listenlake.tables import (
@@ -22,6 +39,9 @@ from listenlake.tables import (
 # Trial runs stamp their rows with a fixed time, so that two of them can be compared.
 TRIAL_RUN_TIME = "2026-01-01T00:00:00Z"
 
+# The trial erasure takes listeners to have left if they have not listened since this time.
+DEPARTED_BEFORE = "2025-01-01T00:00:00Z"
+
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """All plays and skips after loading the export records; `target` names each row's table."""
@@ -90,3 +110,64 @@ def rewrite_listens_by_month(spark: SparkSession, folder: str) -> DataFrame:
     location = trial_warehouse(spark, folder)
     maintenance.rewrite_listens_by_month(spark, folder, location)
     return table_audits.monthly_contents(read_listens(spark, location))
+
+
+def build_track_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One settled description of every played, skipped or playlisted track."""
+    location = trial_warehouse(spark, folder)
+    return catalog.build_track_catalog(spark, folder, location, tracks_from=folder)
+
+
+def load_stream_count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every song's worldwide stream count on every day that the provider has reported."""
+    location = files.make_folder(spark, trial_warehouse(spark, folder))
+    count_history.load_stream_count_history(spark, folder, location)
+    return read_table(spark, location, count_history.STREAM_COUNT_HISTORY).drop("response_id")
+
+
+def export_listening_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All plays and skips as the history load reads them back from freshly written export files."""
+    export_folder = scratch_folder(spark, "export")
+    handover.export_listening_history(spark, folder, export_folder)
+    return read_exports(spark, export_folder).select(
+        "listener_id",
+        "ts",
+        "track_uri",
+        "skipped",
+        "master_metadata_track_name",
+        "master_metadata_album_artist_name",
+        "master_metadata_album_album_name",
+        "ms_played",
+        "platform",
+        "conn_country",
+        "reason_start",
+        "reason_end",
+        "shuffle",
+        "offline",
+        "incognito_mode",
+    )
+
+
+def erase_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's rows in every table and feed, before and after erasing those who have left."""
+
+    def census(root: str, name: str) -> DataFrame:
+        held = {table.name: read_table(spark, root, table) for table in erasure.ERASED_TABLES}
+        held |= {feed.name: read_feed(spark, root, feed) for feed in erasure.ERASED_FEEDS}
+        named = (held[table].select(F.lit(table).alias("table_name"), "listener_id") for table in held)
+        return reduce(DataFrame.union, named).groupBy(*key).agg(F.count("*").alias(name))
+
+    key = ["table_name", "listener_id"]
+    location = trial_warehouse(spark, folder, *erasure.ERASED_TABLES)
+    for feed in erasure.ERASED_FEEDS:
+        read_feed(spark, folder, feed).write.parquet(f"{location}/{feed.name}.parquet")
+    leaving = erasure.inactive_listeners(read_listens(spark, folder), load_time(DEPARTED_BEFORE))
+    leaving = materialize(leaving)
+    erasure.erase_listeners(spark, location, location, leaving)
+    return (
+        census(folder, "rows_before")
+        .join(census(location, "rows_after"), key, "left")
+        .join(leaving.withColumn("erased", F.lit(True)), "listener_id", "left")
+        .select(*key, "erased", "rows_before", "rows_after")
+        .fillna({"erased": False, "rows_after": 0})
+    )

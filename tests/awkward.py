@@ -24,6 +24,7 @@ GENRES = [None, "", "pop", "Pop", " pop", "rock", "a,b"]
 RELEASES = [None, "", "0000", "0001", "1999", "1999-13", "2010-01-31", " 1980", "1980\n", "١٩٨٠"]
 MILLISECONDS = [None, 0, -5, 50, 150, 17_999, 18_000, 180_000, 200_250, 200_350, 2**31 - 1]
 SECONDS = [None, 0.0, -0.0, -18.0, 1.0005, 17.999, 3618.0, float("nan"), float("inf"), 215.5]
+DAYS = ["2025-03-01", "2025-03-02", "2025-03-01", "2025-02-30", "2025-3-1", None, 20250301]
 COUNTS = [None, 0, -1, 7, 7, 1000, 1001, 2**40, 2**63 - 1]
 STATUSES = [200, 200, 200, 200, 204, 429, 500]
 FLAGS = [None, True, False]
@@ -242,6 +243,8 @@ class _Maker:
             values = [*COUNTS, 2**63, 1.5, "7", True, [7]]
             song = {"object": self.mostly(self.row(uuid=[None, "", *UUIDS[:6]]))}
             items = self.several(lambda: {"plots": self.several(lambda: self.row(value=values))})
+            for place, item in enumerate(filter(None, items or [])):
+                item["date"] = DAYS[(place + len(str(item))) % len(DAYS)]
             feed, keys, body = self.pick(
                 [("song", TRACK_IDS, song), ("audience", UUIDS, {"items": items})]
             )

@@ -3,6 +3,10 @@ from pathlib import Path
 import pytest
 
 from listenlake.analytics.adhoc import QueryError, run_query
+from listenlake.plans import plain_sql
+from listenlake.tables import PLAYS, STREAM_COUNTS
+from tests.building import arrive, play
+from tests.comparing import physical_plan
 
 
 @pytest.fixture
@@ -22,6 +26,7 @@ def test_the_cap_keeps_the_querys_own_order(ask):
         ("SELECT 'drop table plays; {reflect}'", "drop table plays; {reflect}"),
         ("""SELECT '"class":"a.ScriptTransformation"'""", '"class":"a.ScriptTransformation"'),
         ("SELECT '${env:PATH}'", "${env:PATH}"),
+        ("SELECT r'${x}'", "${x}"),
         ("SELECT replace('aa', 'a', 'b')", "bb"),
     ],
 )
@@ -36,6 +41,7 @@ def test_queries_are_accepted(ask, sql, answer):
         "SET spark.sql.ansi.enabled=false",
         "DROP VIEW plays",
         "SELECT 1; DROP VIEW plays",
+        "SELECT 1 AS a) UNION ALL (SELECT 2",
         "SELECT 1) INSERT INTO plays (SELECT 1",
         "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet TABLE one",
         "SELECT (SELECT try_reflect('java.lang.System', 'setProperty', 'a', 'b'))",
@@ -56,3 +62,23 @@ def test_the_callers_views_are_left_alone(spark, ask):
     assert spark.table("stream_counts").columns == ["id"]
     assert not spark.catalog.tableExists("plays")
     spark.catalog.dropTempView("stream_counts")
+
+
+def test_quoted_names_stay_as_written(spark, awkward_folder):
+    assert run_query(spark, "SELECT 1 AS `${x} {y}`", awkward_folder).columns == ["${x} {y}"]
+
+
+def test_a_query_that_names_no_listener_is_answered_for_one(spark, landing):
+    own = [play(-1, "a"), play(1, "a"), play(3, "a"), play(4, "b"), play(5, "a")]
+    arrive(landing, PLAYS, *own, play(2, "c", listener=2))
+    arrive(landing, STREAM_COUNTS, {"track_id": "a"})
+
+    def streaks(listener_id: int | None) -> list[tuple]:
+        answer = run_query(spark, plain_sql("own_top_streaks"), landing, listener_id)
+        columns = "track_name", "max_consecutive_plays", "plays_seen", "stream_counts_seen"
+        return answer.select(*columns).collect()
+
+    assert streaks(1) == [("a", 3, 5, 1), ("b", 1, 5, 1)]
+    assert streaks(None)[0] == ("a", 2, 6, 1)
+    assert streaks(99) == []
+    assert "EqualTo(listener_id,2)" in physical_plan(run_query(spark, "SELECT * FROM plays", landing, 2))

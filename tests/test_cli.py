@@ -29,5 +29,7 @@ def test_from_uploads_to_answers(spark, landing, location, checkpoint, tmp_path,
     main(["query", "top_artists", location, "--output", output], spark)
     ranked = values(spark.read.parquet(output), "rank", "artist_name")
     assert ranked == [(1, "A"), (2, "album artist")]
+    main(["query", "top_artists", location, "--listener-id", "2"], spark)
+    assert "album artist" not in capsys.readouterr().out
     with pytest.raises(SystemExit, match="must start with SELECT"):
         main(["sql", "DELETE FROM plays", location], spark)

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from listenlake.plans import plain_sql
 from listenlake.plans.named import named_queries
@@ -31,6 +32,20 @@ WITHOUT_SQL = {
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Most heavy work ends in a table or an intermediate result, so those plans are checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert not UNSCALABLE_STEPS.search(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture(scope="module")
 def answers(request, spark, salting_spark, small_folder, awkward_folder, empty_folder):
     """The selected cases, run a few at a time: on small tables Spark mostly waits for itself."""
