@@ -35,7 +35,7 @@ MAX_LINK_SHARE = 0.7
 
 def article_blocks(page: Term) -> list[str]:
     """The texts of the article in page order, from an expression with its wrapper's counts."""
-    # If all of a host's pages are copies, everything is literal and nothing is known to be template.
+    # If all of a host's pages are copies, everything is literal, the article too.
     content = _content(page, drop_literals=True) or _content(page, drop_literals=False)
     if content is None:
         return []
@@ -43,7 +43,9 @@ def article_blocks(page: Term) -> list[str]:
     return [text for _, text in sorted(_blocks(_widened(path)))]
 
 
-def _content(term: Term, drop_literals: bool, parent: str = "", in_article: bool = False):
+def _content(
+    term: Term, drop_literals: bool, parent: str = "", in_article: bool = False
+) -> Term | None:
     """`term` without furniture, template text and link lists; None if nothing remains."""
     if term.label == TEXT:
         is_literal = term.literal is not None and term.pages >= LITERAL_PAGES
@@ -51,7 +53,8 @@ def _content(term: Term, drop_literals: bool, parent: str = "", in_article: bool
         in_running_text = parent == "p" or parent in HEADINGS
         if in_article and in_running_text:
             return term
-        return None if (is_literal and drop_literals) or (is_links and not in_running_text) else term
+        is_template = (is_literal and drop_literals) or (is_links and not in_running_text)
+        return None if is_template else term
     tag, is_named_furniture = _reading(term.label)
     if tag in FURNITURE_TAGS:
         return None

@@ -66,7 +66,8 @@ def rotate_perspectives(
         (F.col("first_part") + F.col("overflow")).alias("part"),
         F.transform("turns", lambda turn: _message(turn, template)).alias("messages"),
     )
-    rendered = F.transform("messages", lambda m: F.concat(m.head, m.body, F.lit(template.separator)))
+    separator = F.lit(template.separator)
+    rendered = F.transform("messages", lambda m: F.concat(m.head, m.body, separator))
     own_chars = F.transform("messages", lambda m: F.when(m.own, F.length(m.body)).otherwise(0))
     return seen.select(
         "conv_id",

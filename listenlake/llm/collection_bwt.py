@@ -1,9 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
-This is the algorithm of Bauer, Cox and Rosone (2013) with the LCP extension of Cox, Garofalo, Rosone
-and Sciortino (2016). Pass j inserts one symbol per string, that before its suffix of length j. The
-rows live in an external file. A pass reads it once from front to back, writes the next one, and
-works out on the way where the following suffixes belong. No two suffixes are ever compared.
+The algorithm is by Bauer, Cox and Rosone (2013), extended to prefixes by Cox and others (2016).
+Pass j inserts one symbol per string, that before its suffix of length j. The rows live in an
+external file. A pass reads it once from front to back, writes the next one, and works out on the
+way where the following suffixes belong. No two suffixes are ever compared.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -43,8 +43,8 @@ def transform(
 ) -> Block:
     """The rows of all suffixes of `strings` in sorted order, starting with their empty ones.
 
-    Equal suffixes are in the order of their strings. Common prefixes end with the shorter string and
-    are counted up to `longest_prefix`.
+    Equal suffixes are in the order of their strings. Common prefixes end with the shorter string
+    and are counted up to `longest_prefix`.
     """
     passes = max(map(len, strings)) + 1
     backwards = b"".join(string[::-1].ljust(passes, bytes([NO_SYMBOL])) for string in strings)
@@ -69,7 +69,7 @@ def transform(
 
 
 def suffix_rows(symbols: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The suffix array: for each length from 0 on, the strings that long and their suffixes' rows."""
+    """The suffix array: for each length from 0 on, the strings that long and their rows."""
     extended = np.empty(len(symbols), np.int64)
     extended[np.argsort(symbols, kind="stable")] = np.arange(count, count + len(symbols))
     strings = rows = np.arange(count)
@@ -158,6 +158,6 @@ class _Scan:
 
     def next_insertions(self, empty_suffixes: int) -> Insertions:
         rows = empty_suffixes + (np.cumsum(self._seen) - self._seen)[self._symbols] + self._ranks
-        above, below = (np.minimum(least + 1, self._longest) for least in (self._above, self._below))
+        above, below = np.minimum([self._above + 1, self._below + 1], self._longest)
         order = np.argsort(self._symbols, kind="stable")
         return Insertions(self._strings[order], rows[order], above[order], below[order])

@@ -20,7 +20,7 @@ from listenlake.llm.html_tokens import tokenize
 from listenlake.llm.wrappers import Term
 from listenlake.operators.skew import spread_join
 
-# A wrapper stops taking in new layouts at this size. What it lacks of a page is judged on that page.
+# A wrapper stops taking in new layouts at this size. Parts that it lacks are judged per page.
 MAX_TERMS = 4000
 
 HOSTS_PER_BATCH = 256
@@ -33,7 +33,8 @@ WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.binary()})
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The `wrapper` of each `host`, from all `pages` (`url`, `html`); see `wrappers.from_bytes`."""
-    merged = tasks.map_batches(pages.select(_host(), tasks.whole_text("html")), _infer, WRAPPER_SCHEMA)
+    hosted = pages.select(_host(), tasks.whole_text("html"))
+    merged = tasks.map_batches(hosted, _infer, WRAPPER_SCHEMA)
     for salt in ([F.pmod(F.xxhash64("wrapper"), F.lit(PARTIAL_MERGES))], []):
         together = merged.repartition("host", *salt).sortWithinPartitions("host", "wrapper")
         merged = tasks.map_batches(together, _merge, WRAPPER_SCHEMA)

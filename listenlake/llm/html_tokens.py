@@ -53,7 +53,7 @@ class Text(NamedTuple):
     link_chars: int
 
 
-# An element opens with its label, which is its tag and the words that name it, and closes with None.
+# An element opens with a label made of its tag and the words that name it, and closes with None.
 Token = str | Text | None
 
 

@@ -82,7 +82,8 @@ def train(trusted: DataFrame, order: int = 5) -> ByteModel:
     )
     counts = tasks.settle(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     adjusted = tasks.settle(_adjusted_counts(counts, order))
-    return ByteModel(order, tasks.settle(_weights(tasks.settle(_discounted(adjusted, order)), order)))
+    discounted = tasks.settle(_discounted(adjusted, order))
+    return ByteModel(order, tasks.settle(_weights(discounted, order)))
 
 
 def discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -119,7 +120,7 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _discounted(adjusted: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's `own` share of its context, and the share that the context holds in `reserve`."""
+    """Each n-gram's `own` share of its context, and what the context holds in `reserve`."""
     tally = adjusted.where("count <= 4").groupBy("order", "count").agg(F.count("*")).collect()
     table = [
         list(discounts({count: grams for length, count, grams in tally if length == wanted}))
@@ -140,7 +141,7 @@ def _weights(discounted: DataFrame, order: int) -> DataFrame:
     backed_off = F.col("reserve") * F.col("lower")
     levels = [discounted.where("order = 1").withColumn("lower", F.lit(1 / SYMBOLS))]
     for length in range(2, order + 1):
-        shorter = levels[-1].select(F.col("gram"), F.col("own") + backed_off).toDF("suffix", "lower")
+        shorter = levels[-1].select("gram", F.col("own") + backed_off).toDF("suffix", "lower")
         level = discounted.where(F.col("order") == length)
         levels.append(level.join(shorter, _suffix(F.lit(length - 1)) == F.col("suffix")))
     gains = [level.select("gram", F.log1p(F.col("own") / backed_off)) for level in levels]

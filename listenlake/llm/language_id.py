@@ -4,8 +4,8 @@ A text is a unit vector of TF-IDF weights over the hashed n-grams of its lower-c
 vectors of a language are clustered by spherical k-means (Dhillon and Modha, 2001), so that its
 scripts, spellings and registers need not share one mean.
 
-A text is rejected if even its nearest centroid is far away. Short texts are far from everything: the
-cosine between n draws and their distribution is about 1 / sqrt(1 + spread / n). Each language's
+A text is rejected if even its nearest centroid is far away. Short texts are far from everything:
+the cosine between n draws and their distribution is about 1 / sqrt(1 + spread / n). Each language's
 `spread` is learned, and its radius follows that curve.
 """
 
@@ -41,7 +41,7 @@ Sparse = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `idf` of each feature, one column per centroid, and each centroid's language and spread."""
+    """The `idf` of each feature, one column per centroid, and their languages and spreads."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -81,7 +81,7 @@ def fit_languages(
     fitted = counted.groupBy("lang").applyInArrow(
         lambda examples: cluster(examples), "lang string, spread double, centroid binary"
     )
-    rows = sorted(fitted.limit(MAX_CENTROIDS + 1).toArrow().to_pylist(), key=lambda row: row["lang"])
+    rows = fitted.limit(MAX_CENTROIDS + 1).toArrow().sort_by("lang").to_pylist()
     if len(rows) > MAX_CENTROIDS:
         raise ValueError(f"over {MAX_CENTROIDS} centroids; use fewer for each language")
     centroids = np.frombuffer(b"".join(row["centroid"] for row in rows), np.float32)
@@ -183,7 +183,8 @@ def _count_examples(batches: tasks.Batches) -> tasks.Batches:
 def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
     vectors, lengths, rows = [], [], []
     for row in np.argsort(examples["hash"].to_numpy()):
-        features, counts = (examples[name][row].values.to_numpy() for name in ("features", "counts"))
+        features = examples["features"][row].values.to_numpy()
+        counts = examples["counts"][row].values.to_numpy()
         if len(features):
             vectors.append((features, _unit(counts * idf[features])))
             lengths.append(counts.sum())

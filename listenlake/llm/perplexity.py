@@ -6,7 +6,6 @@ by its last three bytes, so all its longer suffixes lie there too; the 65,793 at
 shorter are broadcast. However common an n-gram is, a block asks for it once.
 """
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -82,7 +81,8 @@ def perplexities(documents: DataFrame, model: ByteModel) -> DataFrame:
         questions.groupBy("shard", "copy")
         .cogroup(sharded.groupBy("shard", "copy"))
         .applyInArrow(
-            lambda asked, known: _answer(asked, known, order), "asker long, shard long, weights binary"
+            lambda asked, known: _answer(asked, known, order),
+            "asker long, shard long, weights binary",
         )
     )
     return (
@@ -122,7 +122,9 @@ def _answer(asked: pa.Table, known: pa.Table, order: int) -> pa.Table:
     return asked.select(["asker", "shard"]).append_column("weights", pa.array(weights, pa.binary()))
 
 
-def _score(rows: pa.Table, answered: pa.Table, short: Broadcast, order: int, shards: int) -> pa.Table:
+def _score(
+    rows: pa.Table, answered: pa.Table, short: Broadcast, order: int, shards: int
+) -> pa.Table:
     grams, _ = _distinct_ngrams(rows, order, shards)
     weights = _summed_weights(grams, short.value, range(1, min(SHARDED_ORDER, order + 1)))
     weights += np.frombuffer(b"".join(answered.sort_by("shard")["weights"].to_pylist()), "<f4")
@@ -132,8 +134,8 @@ def _score(rows: pa.Table, answered: pa.Table, short: Broadcast, order: int, sha
         found = weights[index.get_indexer(np.concatenate(portion))]
         totals.extend(np.add.reduceat(found, np.cumsum(lengths) - lengths))
         symbols.extend(lengths - 1)
-    unseen = _summed_weights(np.array([EMPTY_GRAM]), short.value, [0]) - math.log(kneser_ney.SYMBOLS)
-    perplexity = np.exp(-np.divide(totals, symbols) - unseen)
+    to_uniform = _summed_weights(np.array([EMPTY_GRAM]), short.value, [0])
+    perplexity = kneser_ney.SYMBOLS * np.exp(-np.divide(totals, symbols) - to_uniform)
     scores = {"n_symbols": np.array(symbols, np.int64), "perplexity": perplexity}
     return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"], **scores})
 

@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee, with DataFrame functions only.
 
 The method is Learn then Test (Angelopoulos, Bates, Candès, Jordan and Lei, 2021). A third of the
-labelled documents shows what is usual among good ones for each rule. That gives a ladder of cutoffs:
-at slack s, every rule allows its median plus s times its usual spread.
+labelled documents shows what is usual among good ones for each rule. That gives a ladder of
+cutoffs: at slack s, every rule allows its median plus s times its usual spread.
 
 The other labelled documents are the holdout. For each stratum and slack, the exact binomial
 distribution tests the hypothesis that the rules together reject too many good documents. The error
@@ -36,7 +36,7 @@ RULES = {
     "word_length": ("word_chars", "n_words"),
 }
 
-# A rule's spread reaches from its median to this quantile, plus a little for rules that rarely fire.
+# A rule's spread reaches from its median to this quantile, plus a little in case both are 0.
 USUAL_QUANTILE = 0.99
 LEAST_SPREAD = 0.01
 SLACKS = [2 ** (step / 4) for step in range(25)]
@@ -75,14 +75,17 @@ def judge_documents(
     failed = [F.when(_ratio(rule) > F.col("cutoffs")[rule], rule) for rule in RULES]
     failed = F.array_compact(F.array(*failed))
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return judged.select(*measured.columns, "slack", failed.alias("failed_rules"), kept.alias("kept"))
+    return judged.select(
+        *measured.columns, "slack", failed.alias("failed_rules"), kept.alias("kept")
+    )
 
 
 def measure_texts(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     """`doc_id`, `stratum`, the counts that `RULES` use, and `base_failed`. Nothing is shuffled.
 
-    `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words
-    in any run of eight that occurs twice. The base rules ask for 20 words, at most 30% so repeated.
+    `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the
+    words in any run of eight that occurs twice. The base rules ask for 20 words, of which at most
+    30% are so repeated.
     """
     text = F.coalesce("text", F.lit(""))
     split = documents.select(

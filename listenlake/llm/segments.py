@@ -1,8 +1,8 @@
 """Dividing a corpus so that equal strings of bytes always fall into the same part.
 
 A window is a string of a fixed length, and its anchor is the least hash of any third of it (Roberts
-and others, 2004). Equal windows have equal anchors. Neighbouring windows mostly do too, and a run of
-them is a segment. A window whose anchor no other segment has cannot repeat elsewhere.
+and others, 2004). Equal windows have equal anchors. Neighbouring windows mostly do too, and a run
+of them is a segment. A window whose anchor no other segment has cannot repeat elsewhere.
 
 An anchor inside a much-used line occurs in many different segments. Its windows are anchored by
 their own hashes instead, which spreads them over all parts.
@@ -56,8 +56,9 @@ def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> Da
         .applyInArrow(_keep_suspects, "doc_id long, start int, windows int, anchor long")
     )
     listed = F.collect_list(F.struct("start", "windows", "anchor"))
-    lists = listed.start.alias("starts"), listed.windows.alias("windows"), listed.anchor.alias("anchors")
-    return tasks.settle(suspects.repartition("doc_id").groupBy("doc_id").agg(*lists))
+    by_document = suspects.repartition("doc_id").groupBy("doc_id")
+    lists = by_document.agg(listed.start, listed.windows, listed.anchor)
+    return tasks.settle(lists.toDF("doc_id", "starts", "windows", "anchors"))
 
 
 def cut_segments(texts: list[bytes], length: int, crowded: np.ndarray) -> Segments:
@@ -115,7 +116,7 @@ def _holds_anchor_twice(
 
 
 def _count_variants(batches: tasks.Batches, length: int) -> tasks.Batches:
-    """For each anchor, its different segments in a batch beyond the first; for null, all segments."""
+    """Per anchor, its different segments in a batch beyond the first; for null, all segments."""
     for batch in batches:
         found = cut_segments(batch["text"].to_pylist(), length, np.zeros(0, np.int64))
         one_of_each = np.unique(found.content_hash, return_index=True)[1]

@@ -35,7 +35,12 @@ COMMON_FILTER_BITS = 22
 
 IS_BLANK = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 PROFILE = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "tokens": pa.binary(), "leaders": pa.list_(pa.int64())}
+    {
+        "doc_id": pa.int64(),
+        "size": pa.int64(),
+        "tokens": pa.binary(),
+        "leaders": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -83,14 +88,11 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> tuple[DataFra
     its first prefix. A shingle's leader is one document that has it, the same for all that do.
     """
     spark = texts.sparkSession
-    surveyed = tasks.settle(
-        tasks.map_batches(
-            texts, partial(_sizes_and_repeats, width=similarity.width), "token long, doc_id long, n long"
-        )
-    )
-    sizes = surveyed.where("token IS NULL").select("doc_id", F.col("n").alias("n_shingles"))
+    tally = partial(_sizes_and_repeats, width=similarity.width)
+    tallied = tasks.settle(tasks.map_batches(texts, tally, "token long, doc_id long, n long"))
+    sizes = tallied.where("token IS NULL").select("doc_id", F.col("n").alias("n_shingles"))
     shards = packets.shard_count(spark, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
-    common = spark.sparkContext.broadcast(_common_shingles(surveyed.where("token IS NOT NULL")))
+    common = spark.sparkContext.broadcast(_common_shingles(tallied.where("token IS NOT NULL")))
     post = partial(_post, width=similarity.width, common=common, shards=shards)
     profiles = (
         tasks.map_batches(texts, post, packets.SCHEMA)
@@ -106,9 +108,9 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> tuple[DataFra
 
 
 def _sets(batches: tasks.Batches, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Portions of documents: their ids, their sets' sizes, and the tokens of one after the other."""
-    rows = tasks.rows_of(batches)
-    for portion in tasks.portions(rows, lambda row: len(row[1]) + DOCUMENT_BYTES, tasks.BATCH_BYTES):
+    """Portions of documents: their ids, their sets' sizes, and all their tokens in turn."""
+    rows, limit = tasks.rows_of(batches), tasks.BATCH_BYTES
+    for portion in tasks.portions(rows, lambda row: len(row[1]) + DOCUMENT_BYTES, limit):
         doc_ids, texts = zip(*portion)
         owners, tokens = shingle_sets(texts, width)
         yield np.array(doc_ids), np.bincount(owners, minlength=len(texts)), tokens

@@ -9,14 +9,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from listenlake.workers import file_system
 
 
 class SpillFolder:
     """A new folder under `parent`, made for the first file and removed at the end of the block."""
 
     def __init__(self, parent: str):
-        self._system, path = FileSystem.from_uri(parent)
+        self._system, path = file_system(parent)
         self._path = f"{path}/{uuid.uuid4().hex}"
         self._made = False
 

@@ -45,15 +45,16 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte in a string of `min_length` bytes that also starts earlier.
 
-    Earlier means in one of `documents` (`doc_id`, `text`) with a smaller id, or further to the front
-    of the same one, overlaps included. Each document comes back with `doc_id`, `n_bytes`, the maximal
-    `removed` spans of its UTF-8 bytes, and the `kept` bytes, which may begin or end inside a
+    Earlier means in one of `documents` (`doc_id`, `text`) with a smaller id, or further to the
+    front of the same one, overlaps included. Each document comes back with `doc_id`, `n_bytes`, the
+    maximal `removed` spans of its UTF-8 bytes, and the `kept` bytes, which may break off inside a
     character. `documents` is read several times, so it should be a stored table.
 
     A null text is empty, and a text under `min_length` stays whole. Rows that share an id are one
     document, with the greatest of their texts; null is the least id. No rows give no rows.
     """
     texts = identified_documents(documents)
+    folder = scratch_folder(texts.sparkSession, "bwt")
     suspects = suspect_segments(texts, min_length, crowded_variants)
     segments = tasks.map_batches(
         texts.join(suspects, "doc_id"),
@@ -62,7 +63,7 @@ def remove_repeats(
     )
     originals = tasks.map_batches(
         segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"),
-        partial(_find_originals, length=min_length, folder=scratch_folder(texts.sparkSession, "bwt")),
+        partial(_find_originals, length=min_length, folder=folder),
         "doc_id long, start int, windows int",
     )
     listed = F.collect_list(F.struct("start", "windows"))
@@ -83,7 +84,7 @@ def original_windows(collection: Collection, length: int, spill: SpillFolder) ->
     doc_ids, starts = np.array(list(collection.values())).T
     ends = starts + np.array(list(map(len, collection)))
     suffixes = islice(enumerate(suffix_rows(symbols, len(collection))), length, None)
-    windows = [(doc_ids[own], ends[own] - size, kind_of_row[rows]) for size, (own, rows) in suffixes]
+    windows = [(doc_ids[of], ends[of] - size, kind_of_row[rows]) for size, (of, rows) in suffixes]
     doc_ids, starts, kinds = map(np.concatenate, zip(*windows))
     in_order = np.lexsort((starts, doc_ids))
     earliest = in_order[np.sort(np.unique(kinds[in_order], return_index=True)[1])]
@@ -138,7 +139,7 @@ def _trim(batches: tasks.Batches, length: int) -> tasks.Batches:
 
 
 def _removed_spans(size: int, length: int, *runs: list[int] | None) -> list[tuple[int, int]]:
-    """`runs` are the starts and windows of the suspect segments, and then those of the originals."""
+    """`runs` are the starts and windows of the suspect segments, then those of the originals."""
     is_repeat = np.zeros(size + 1, bool)
     for starts, windows, value in ((*runs[:2], True), (*runs[2:], False)):
         for start, count in zip(starts or (), windows or ()):

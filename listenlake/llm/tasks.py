@@ -1,19 +1,14 @@
 """Running NumPy and Arrow code in Spark tasks, on batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import listenlake
-from listenlake.scratch import materialize, shared_folder
+from listenlake.scratch import materialize
+from listenlake.workers import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,7 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and keep batches small unless the session sizes them."""
-    _ship_library(spark.sparkContext, shared_folder(spark))
+    ship_library(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
@@ -88,19 +83,3 @@ def portions(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[
             portion, filled = [], 0
     if portion:
         yield portion
-
-
-@cache
-def _ship_library(context, folder: str) -> None:
-    package = Path(listenlake.__file__).parent
-    if not package.is_dir():
-        return  # It runs from an archive, which spark-submit has distributed already.
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as members:
-        for module in package.rglob("*.py"):
-            members.write(module, module.relative_to(package.parent))
-    system, path = FileSystem.from_uri(folder)
-    system.create_dir(path)
-    with system.open_output_stream(f"{path}/{package.name}.zip") as file:
-        file.write(archive.getvalue())
-    context.addPyFile(f"{folder}/{package.name}.zip")

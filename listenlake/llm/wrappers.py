@@ -100,7 +100,9 @@ def match(wrapper: Term, page: Term) -> Term:
     return wrapper._replace(parts=parts, literal=literal, blocks=page.blocks)
 
 
-def align(ours: Sequence[Term], theirs: Sequence[Term]) -> Iterable[tuple[Term | None, Term | None]]:
+def align(
+    ours: Sequence[Term], theirs: Sequence[Term]
+) -> Iterable[tuple[Term | None, Term | None]]:
     """Both sequences in order, with terms that correspond side by side and None beside the rest."""
     if _labels(ours) == _labels(theirs):
         return zip(ours, theirs)

@@ -14,8 +14,8 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "anchor block component_id content count epoch hash host kept leader n_tokens n_words packed"
-    " participant position rejected row score section size slack start stratum stretch tokens weight"
-    " words wrapper"
+    " participant position rejected row score section size slack start stratum stretch tokens"
+    " weight words wrapper"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "x", "1234 5678", "naïve 😀 café\r\n", "a\x00b", "漢字 かな"]

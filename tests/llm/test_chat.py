@@ -11,7 +11,8 @@ PLAIN = Template(system="[rules]", assistant="[me]", user="[%s]", end=";", separ
 
 
 def turns_of(spark, rows: list[tuple]):
-    return with_clashes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    return with_clashes(turns)
 
 
 def renderings(rotated) -> dict[tuple, tuple[str, list[str]]]:
@@ -48,8 +49,8 @@ def test_each_of_three_speakers_becomes_the_assistant(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, None, "b", "last"), (None, 1, "b", "x"), (None, 1, "b", "x"), (None, 1, None, None)]
-    rows += [(None, 0, " ", ""), (2, 0, "system", "alone")]
+    rows = [(None, None, "b", "last"), (None, 1, "b", "x"), (None, 1, "b", "x")]
+    rows += [(None, 1, None, None), (None, 0, " ", ""), (2, 0, "system", "alone")]
     assert renderings(rotate_perspectives(turns_of(spark, rows), template=PLAIN)) == {
         (None, "b"): ("[unknown]; [me]x; [me]x; [unknown]; [me]last; ", ["x;", "x;", "last;"]),
         (None, "unknown"): ("[me]; [b]x; [b]x; [me]; [b]last; ", [";", ";"]),
@@ -57,7 +58,8 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 
 def test_the_parts_of_a_long_dialogue_make_up_the_whole(spark, cramped_spark):
-    rows = [(1, n // 20 * 3, "abc"[n % 3], f"t{n}") for n in range(200)] + [(1, 50, "a", "z" * 10**6)]
+    rows = [(1, n // 20 * 3, "abc"[n % 3], f"t{n}") for n in range(200)]
+    rows.append((1, 50, "a", "z" * 10**6))
     parted = rotate_perspectives(turns_of(cramped_spark, rows), turns_per_part=7)
     assert max(row.n_turns for row in parted.collect()) == 7
     assert renderings(parted) == renderings(rotate_perspectives(turns_of(spark, rows)))

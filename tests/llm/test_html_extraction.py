@@ -54,11 +54,11 @@ def test_matching_keeps_every_text_of_any_page(first, second, page):
         ('<script>x = "</p>"</script><P title="a>b">seen<!-- <p>no --><style>p{}', "seen"),
         ("<nav>Home</nav><div class='ad'>Buy</div><footer>End</footer>", ""),
         ("<form><div class='page has-sidebar'><h1>T</h1><p>Body</p></div></form>", "T\nBody"),
-        ("<div><h1>T</h1><section><p>one</section><section><h2>two</h2><p>three", "T\none\ntwo\nthree"),
+        ("<div><h1>T</h1><section><p>a</section><section><h2>b</h2><p>c", "T\na\nb\nc"),
         (
             "<header><h1>Site</h1></header><main><article><header><h1>T</h1></header><p>Body"
-            "<aside>Tip</aside><ul><li>x<li>y</ul><div class='adSlot'>Buy</div><p><a href=/>Link</a>"
-            "<table><tr><td>1<td>2</table><form>Name</form></article>"
+            "<aside>Tip</aside><ul><li>x<li>y</ul><div class='adSlot'>Buy</div>"
+            "<p><a href=/>Link</a><table><tr><td>1<td>2</table><form>Name</form></article>"
             "<section id=comments><article><p>A reply that is far longer than the article",
             "T\nBody\nx\ny\nLink\n1\n2",
         ),
@@ -99,7 +99,7 @@ def test_the_wrapper_finds_the_article_among_unnamed_elements(cramped_spark):
     assert [(row.host, wrappers.from_bytes(row.wrapper).pages) for row in learned.collect()] == [
         ("site.example", 40)
     ]
-    assert {row.page_id: row.text for row in extract_main_text(pages, learned).collect()} == expected
+    assert dict(extract_main_text(pages, learned).drop("url").collect()) == expected
     assert main_text(rows[1][2]) == notice
 
 

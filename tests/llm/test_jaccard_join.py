@@ -87,7 +87,8 @@ def test_further_orders_remove_candidates_but_no_links(spark):
 def test_the_threshold_links_and_shared_and_null_ids(spark):
     rows = [(3, "a b c d"), (3, "a b c d"), (4, "a b c d e"), (5, "a b c"), (None, "z"), (6, "Z")]
     found = by_id(similar_groups(documents_of(spark, rows), Similarity(width=1, percent=80)))
-    assert {n: row.component_id for n, row in found.items()} == {3: 3, 4: 3, 5: 5, None: None, 6: None}
+    components = {doc_id: row.component_id for doc_id, row in found.items()}
+    assert components == {3: 3, 4: 3, 5: 5, None: None, 6: None}
 
 
 def test_no_documents(spark):

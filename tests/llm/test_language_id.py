@@ -32,7 +32,8 @@ def test_scripts_rejection_and_odd_rows(cramped_spark):
     rng = random.Random(1)
     kinds = [(LATIN, "aa"), (CYRILLIC, "aa"), (OTHER, "bb")] * 40
     rows = [(n, prose(rng, 60, kind), lang) for n, (kind, lang) in enumerate(kinds)]
-    rows += [rows[0]] * 50 + [(None, None, "cc"), (1, "123", "cc"), (2, prose(rng, 9, FOREIGN), None)]
+    rows += [rows[0]] * 50 + [(None, None, "cc"), (1, "123", "cc")]
+    rows.append((2, prose(rng, 9, FOREIGN), None))
     model = fit_languages(documents_of(cramped_spark, rows), examples_per_language=30)
     assert set(model.languages) == {"aa", "bb"}
 

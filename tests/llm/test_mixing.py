@@ -16,7 +16,7 @@ def weights_for(spark, recipe: Recipe) -> tuple[float, dict]:
     rows = source_weights(sources, recipe).collect()
     raised = {source: tokens ** rows[0].exponent for source, tokens in TOKENS.items()}
     weights = {row.source: row.weight for row in rows}
-    assert weights == pytest.approx({s: value / sum(raised.values()) for s, value in raised.items()})
+    assert weights == pytest.approx({name: raised[name] / sum(raised.values()) for name in raised})
     return rows[0].exponent, weights
 
 

@@ -62,7 +62,8 @@ def test_perplexities_and_quantiles_equal_the_definition(cramped_spark, monkeypa
     rows = [(n, text, ["aa", "bb", None][n % 3]) for n, text in enumerate(texts)]
     rows += [rows[-1], (None, "ka lo", "aa")]
     trusted = cramped_spark.createDataFrame([(n,) for n in [*range(20), 3, None]], "doc_id long")
-    judged = classify_by_perplexity(documents_of(cramped_spark, rows), trusted, order, 0.75).collect()
+    documents = documents_of(cramped_spark, rows)
+    judged = classify_by_perplexity(documents, trusted, order, 0.75).collect()
     model, text_of = TextbookModel(texts[:20], order), {row[0]: row[1] for row in rows}
     assert len(judged) == len(rows)
     for row in judged:

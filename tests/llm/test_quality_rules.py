@@ -33,9 +33,8 @@ def brute_force(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def exact_cdf(successes: int, trials: int, chance: Fraction = Fraction(1, 20)) -> float:
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(successes + 1))
-    return float(sum(terms))
+def exact_cdf(most: int, n: int, p: Fraction = Fraction(1, 20)) -> float:
+    return float(sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(most + 1)))
 
 
 def labels_of(spark, rows: list[tuple]):

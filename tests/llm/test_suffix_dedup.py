@@ -25,7 +25,7 @@ def brute_force(rows: list[tuple], length: int) -> dict[int, tuple[list, bytes]]
             if window in seen:
                 gone[start : start + length] = b"\1" * length
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(data)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results[doc_id] = [(run[0], run[-1] + 1) for run in runs], kept
     return results
@@ -48,7 +48,8 @@ def test_the_transform_equals_sorting_all_suffixes(tmp_path, seed):
     shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
     assert list(common) == [0, *(min(cap, length) for length in shared)]
     for length, (owners, rows) in enumerate(suffix_rows(symbols, len(strings))):
-        assert [suffixes[row][1:] for row in rows] == [(n, len(strings[n]) - length) for n in owners]
+        expected = [(n, len(strings[n]) - length) for n in owners]
+        assert [suffixes[row][1:] for row in rows] == expected
 
 
 def test_segments_hold_each_window_once_under_one_anchor():
@@ -78,7 +79,8 @@ def test_the_query_equals_brute_force(spark, small_folder):
 def test_odd_periodic_and_much_shared_texts(cramped_spark, length, crowded_variants):
     rng = random.Random(2)
     passage, line = prose(rng, 60), prose(rng, 5)
-    texts = [*ODD_TEXTS, "q" * length, "r" * (length + 1), "z" * 5000, "éa" * 400, prose(rng, 30_000)]
+    texts = [*ODD_TEXTS, "q" * length, "r" * (length + 1), "z" * 5000, "éa" * 400]
+    texts.append(prose(rng, 30_000))
     texts += ["<" + "0123456789"[:period] * (length // period + 2) + ">" for period in (2, 7)]
     texts += [passage] * 30 + [passage[: length - 1] + "!", "!" + passage[:length]]
     texts += [f"{prose(rng, 9)} {rng.choice([line, passage])} {prose(rng, 9)}" for _ in range(60)]
