@@ -21,7 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each text. Rows that share an id count as one."""
     docs = one_row_per_id(docs)
-    return rows_with_ids(docs, settle(exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")))
+    staying = exact_dedup.exact_duplicates(docs).where("kept")
+    return rows_with_ids(docs, settle(staying.select("doc_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones: a document has a row for each time it is read."""
+    """Thin out large sources and repeat small ones: a document has one row per reading."""
     docs = one_row_per_id(docs)
     return rows_with_ids(docs, mixing.mix_sources(docs, TRAINING_MIX))
 
