@@ -31,9 +31,8 @@ def build_track_catalog(
     The stored tables are read from the same warehouse, or from `tracks_from`.
     """
     source, mention = tracks_from or location, record(DESCRIPTION, track_id=TEXT)
-    mentions = (
-        read_table(spark, source, table).to(mention) for table in (PLAYS, PAST_SKIPS, PLAYLIST_TRACKS)
-    )
+    mentioning = (PLAYS, PAST_SKIPS, PLAYLIST_TRACKS)
+    mentions = (read_table(spark, source, table).to(mention) for table in mentioning)
     tracks = describe_tracks(
         reduce(DataFrame.union, mentions),
         read_feed(spark, landing, TRACK_LOOKUPS),
@@ -61,13 +60,14 @@ def describe_tracks(mentions: DataFrame, lookups: DataFrame, stream_counts: Data
         leader("votes", "value", among=F.col("field") == name)["value"].alias(name)
         for name in DESCRIPTION.names
     ]
+    stored = votes.groupBy("track_id").agg(F.struct(*commonest).alias("stored"))
     in_body = F.struct(*[track_columns("body")[name].alias(name) for name in DESCRIPTION.names])
     looked_up = F.when(F.isnotnull("body"), in_body).alias("looked_up")
     source = F.when(F.isnull("looked_up"), "stored").otherwise("lookup").alias("source")
     return (
         variants.groupBy("track_id")
         .agg(spellings)
-        .join(votes.groupBy("track_id").agg(F.struct(*commonest).alias("stored")), "track_id", "left")
+        .join(stored, "track_id", "left")
         .join(latest_successful(lookups, ["track_id"], looked_up), "track_id", "left")
         .join(track_stream_counts(stream_counts), "track_id", "left")
         .withColumn("settled", F.coalesce("looked_up", "stored"))

@@ -67,7 +67,8 @@ def erase_listeners(
     for table in ERASED_TABLES + DERIVED_TABLES:
         for pattern in (f"{table.name}.parquet", f"_staged/{table.name}/*"):
             schemas |= dict.fromkeys(files.matching(spark, f"{location}/{pattern}"), table.schema)
-    scrubs = {root: partial(_scrub, root, schemas[root], leaving, staging) for root in schemas if root}
+    schemas.pop(None, None)
+    scrubs = {root: partial(_scrub, root, schemas[root], leaving, staging) for root in schemas}
     side_by_side(spark, **scrubs)
 
 

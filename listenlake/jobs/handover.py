@@ -39,8 +39,8 @@ def export_listening_history(
     ship_library(spark)
     folder = files.make_folder(spark, export_folder)
     records = export_records(read_listens(spark, location), dialect)
-    sizes = records.groupBy("listener_id").agg(F.ceil(F.count("*") / records_per_file).alias("files"))
-    number = F.pmod(F.xxhash64("record"), F.col("files"))
+    sizes = records.groupBy("listener_id").count()
+    number = F.pmod(F.xxhash64("record"), F.ceil(F.col("count") / records_per_file))
     name = F.format_string(f"/listener_id=%d/{OWN_FILES.replace('*', '%d')}", "listener_id", number)
     in_time_order = F.array_join(F.sort_array(F.collect_list("record")), ",\n")
     contents = (

@@ -137,8 +137,9 @@ def best_lacking(entries: DataFrame, baskets: DataFrame, tastes: DataFrame, k: i
             break
         baskets, least_share = states.where(is_open), least_share / PAGE_STEP
     finalists = materialize(reduce(DataFrame.union, finalists).select("basket", "item", "clusters"))
+    terms = finalists.select("basket", "item", _each_cluster())
     scores = (
-        spread_join(finalists.select("basket", "item", _each_cluster()), tastes, ["cluster", "item"])
+        spread_join(terms, tastes, ["cluster", "item"])
         .groupBy("basket", "item")
         .agg(F.sum("share").alias("score"))
     )

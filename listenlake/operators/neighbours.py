@@ -48,7 +48,8 @@ def closest_sets(members: DataFrame, k: int, min_shared: int, broad_above: int)
     promising = top_k(met, ["a"], _similarity((F.col("narrow") + at_most) / 2), ["b.set"], 3 * k)
     bars = ranked(promising.drop("rank")).where(F.col("rank") == k)
     bars = materialize(bars.select("a", F.col("similarity").alias("bar")))
-    hopeful = spread_join(met, bars, ["a"], "left").where(_similarity(at_most) >= F.zeroifnull("bar"))
+    may_reach_bar = _similarity(at_most) >= F.zeroifnull("bar")
+    hopeful = spread_join(met, bars, ["a"], "left").where(may_reach_bar)
     candidates = (
         hopeful.unionByName(_through_broad(broad, bars, k, min_shared), allowMissingColumns=True)
         .groupBy("a", "b")
@@ -71,7 +72,8 @@ def _through_broad(broad: DataFrame, bars: DataFrame, k: int, min_shared: int) -
     equally with `a`, so only the `k` smallest can matter, and one more, as `a` may be among them.
     """
     placed = broad.where(F.col("entry.broad") >= min_shared)
-    for name, weight in {"place": F.lit(1), "head": F.xxhash64("member").cast("decimal(20)")}.items():
+    weights = {"place": F.lit(1), "head": F.xxhash64("member").cast("decimal(20)")}
+    for name, weight in weights.items():
         placed = running_total(placed, ["entry"], commonest_first(), ["member"], weight)
         placed = placed.withColumnRenamed("running", name).drop("total")
     placed, seen = materialize_and_measure(

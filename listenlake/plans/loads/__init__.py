@@ -149,12 +149,12 @@ def export_listening_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erase_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's rows in every table and feed, before and after erasing those who have left."""
+    """Each listener's rows in every table and feed, before and after erasing those who left."""
 
     def census(root: str, name: str) -> DataFrame:
         held = {table.name: read_table(spark, root, table) for table in erasure.ERASED_TABLES}
         held |= {feed.name: read_feed(spark, root, feed) for feed in erasure.ERASED_FEEDS}
-        named = (held[table].select(F.lit(table).alias("table_name"), "listener_id") for table in held)
+        named = (held[table].select(F.lit(table), "listener_id").toDF(*key) for table in held)
         return reduce(DataFrame.union, named).groupBy(*key).agg(F.count("*").alias(name))
 
     key = ["table_name", "listener_id"]

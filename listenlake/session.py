@@ -31,7 +31,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def listener_session(spark: SparkSession, listener_id: int | None) -> SparkSession:
-    """A new session with the same settings, which reads only this listener's rows if one is given."""
+    """A new session with the same settings, which reads only the given listener's rows, if any."""
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in spark.conf.getAll.items():

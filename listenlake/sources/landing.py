@@ -65,7 +65,8 @@ def watch_feed(
         raise FileNotFoundError(f"{landing} has no {feed.name}.parquet or {feed.name}.jsonl")
     reader = spark.readStream.format(format_of(root)).schema(feed.schema)
     pattern = files.watch_pattern(landing, root.rpartition("/")[2])
-    return visible_rows(reader.load(pattern, **READ_OPTIONS, **files.watch_options(files_per_batch)))
+    options = READ_OPTIONS | files.watch_options(files_per_batch)
+    return visible_rows(reader.load(pattern, **options))
 
 
 def feed_path(spark: SparkSession, landing: str, feed: Feed) -> str | None:

@@ -201,7 +201,7 @@ class StoredTable:
     def replace(
         self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> None:
-        """Put `rows` in place of all stored rows `matching` the `keys`, which lie in `partitions`."""
+        """Put `rows` in place of the rows `matching` the `keys`, which lie in `partitions`."""
         if partitions is None and self.exists():
             partitions = self.partitions_of(keys)
         self.update(
@@ -216,7 +216,7 @@ class StoredTable:
         self.replace(rows.select(*self.table.key), rows)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Put `rows`, which may come from this table, in place of all rows of it or `partitions`."""
+        """Put `rows`, which may come from this table, in place of it or of its `partitions`."""
         self.update(lambda stored: stored, lambda held: held.limit(0), rows, partitions)
 
     def check_layout(self) -> None:
@@ -246,7 +246,8 @@ class StoredTable:
         partition = layout.partition()
         if files.matching(self.spark, f"{self.path}/{layout.field.name}=*"):
             schema, partition = StructType([*schema, layout.field]), F.col(layout.field.name)
-        return self.spark.read.schema(schema).parquet(self.path).where(partition.isin([*partitions]))
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows.where(partition.isin(list(partitions)))
 
     def _around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions of `rows` and, if those are months, their time span."""
@@ -303,7 +304,7 @@ class StoredTable:
                 nothing.write.parquet(f"{self.path}/{part}", "overwrite")
 
     def _parts_by_partition(self, rows: DataFrame, replaced: list[str], new_name: str) -> Column:
-        """The parts open to a row: the `replaced` ones of its partition, and more if it has grown."""
+        """The parts open to a row: the `replaced` ones of its partition, and more if needed."""
         most = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
         partition = F.col(self.table.layout.field.name).cast("string")
         names = defaultdict(list)

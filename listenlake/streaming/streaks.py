@@ -23,7 +23,12 @@ from listenlake.tables import ByBucket, Table
 MIN_STREAK_PLAYS = 3
 
 RUN = record(
-    run_id=BIGINT, track_name=TEXT, artist_name=TEXT, first_at=INSTANT, last_at=INSTANT, plays=BIGINT
+    run_id=BIGINT,
+    track_name=TEXT,
+    artist_name=TEXT,
+    first_at=INSTANT,
+    last_at=INSTANT,
+    plays=BIGINT,
 )
 REPEAT_STREAKS = Table(
     "repeat_streaks", record(record(listener_id=BIGINT), RUN), layout=ByBucket(LISTENER_KEY)

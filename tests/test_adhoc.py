@@ -81,4 +81,5 @@ def test_a_query_that_names_no_listener_is_answered_for_one(spark, landing):
     assert streaks(1) == [("a", 3, 5, 1), ("b", 1, 5, 1)]
     assert streaks(None)[0] == ("a", 2, 6, 1)
     assert streaks(99) == []
-    assert "EqualTo(listener_id,2)" in physical_plan(run_query(spark, "SELECT * FROM plays", landing, 2))
+    plan = physical_plan(run_query(spark, "SELECT * FROM plays", landing, 2))
+    assert "EqualTo(listener_id,2)" in plan

@@ -66,8 +66,8 @@ def test_later_runs_add_and_revise_days_but_an_older_response_does_not(spark, la
 def test_an_export_loads_into_another_warehouse_and_can_be_repeated(spark, location, tmp_path):
     folder, other = str(tmp_path / "hand over 100%"), str(tmp_path / "other")
     rows = [play(n / 8, listener=1 + n // 30, track_name='"Café" \n😀 ') for n in range(31)]
-    open_table(spark, location, PLAYS).append(frame(spark, PLAYS, rows))
-    open_table(spark, location, PAST_SKIPS).append(frame(spark, PAST_SKIPS, [play(0, shuffle=True)]))
+    for table, listens in ((PLAYS, rows), (PAST_SKIPS, [play(0, shuffle=True)])):
+        open_table(spark, location, table).append(frame(spark, table, listens))
     assert export_listening_history(spark, location, folder, records_per_file=10) == 5
     assert export_listening_history(spark, location, folder) == 2
     assert read_exports(spark, folder).count() == 32

@@ -31,6 +31,7 @@ from tests.building import (
     export_record,
     frame,
     land,
+    listing,
     play,
     poll,
     response,
@@ -137,9 +138,10 @@ def test_report_totals_survive_a_restart(awkward_rows, in_three_batches, assert_
     assert_kept_as_stated(report.LISTENER_REPORTS, "stream_listening_report")
 
 
-def test_the_report_follows_backfills_before_and_between_batches(spark, landing, location, catch_up):
+def test_the_report_follows_earlier_and_later_backfills(spark, landing, location, catch_up):
     def credit(number: int, track_id: str, artist: str) -> None:
-        land(landing, TRACK_LOOKUPS, response(number, track_id=track_id, body=track(track_id, artist)))
+        lookup = response(number, track_id=track_id, body=track(track_id, artist))
+        land(landing, TRACK_LOOKUPS, lookup)
         backfill_artists(spark, landing, landing)
 
     def reported() -> list:
@@ -169,7 +171,8 @@ def test_streaks_follow_a_warehouse_through_a_history_load(
     spark, data_dir, landing, location, checkpoint
 ):
     def assert_current() -> None:
-        streaks.stream_repeat_streaks(spark, landing, location, checkpoint, Pace(16)).awaitTermination()
+        stream = streaks.stream_repeat_streaks(spark, landing, location, checkpoint, Pace(16))
+        stream.awaitTermination()
         expected = play_runs(read_table(spark, landing, PLAYS)).where("plays >= 3")
         assert_same_result(read_table(spark, location, streaks.REPEAT_STREAKS), expected)
 
@@ -184,8 +187,8 @@ def repeats(listener: int, batch: int) -> list[dict]:
     return [play(10 * batch + minute, listener=listener) for minute in range(3)]
 
 
-def own_listing(listener: int, batch: int) -> list[dict]:
-    return [response(batch, listener_id=listener, items=[{"id": "mix", "snapshot_id": f"v{batch}"}])]
+def relist(listener: int, batch: int) -> list[dict]:
+    return [listing(batch, mix=f"v{batch}") | {"listener_id": listener}]
 
 
 @pytest.mark.parametrize(
@@ -193,7 +196,7 @@ def own_listing(listener: int, batch: int) -> list[dict]:
     [
         (report.stream_listening_report, PLAYS, repeats, report.LISTENER_REPORTS),
         (streaks.stream_repeat_streaks, PLAYS, repeats, streaks.REPEAT_STREAKS),
-        (playlists.stream_playlist_versions, PLAYLIST_LISTINGS, own_listing, playlists.SEEN_VERSIONS),
+        (playlists.stream_playlist_versions, PLAYLIST_LISTINGS, relist, playlists.SEEN_VERSIONS),
     ],
 )
 def test_a_batch_leaves_the_files_of_other_listeners(

@@ -46,7 +46,8 @@ def test_mainstream_scores(landing, answer):
     counts = [("hit", 100), ("hit", 90), ("rare", 0), ("blank", None)]
     arrive(landing, STREAM_COUNTS, *({"track_id": key, "stream_count": n} for key, n in counts))
     heard = {1: ["hit", "rare", "blank"], 2: ["hit", "hit", "rare"], 3: ["unknown"]}
-    arrive(landing, PLAYS, *(play(n, key, who) for who in heard for n, key in enumerate(heard[who])))
+    for listener, keys in heard.items():
+        arrive(landing, PLAYS, *(play(n, key, listener) for n, key in enumerate(keys)))
     assert answer("mainstream_scores") == [
         (1, 3, 2, 50.0, 0.5),
         (2, 3, 3, 100.0, 1.0),
@@ -55,7 +56,8 @@ def test_mainstream_scores(landing, answer):
 
 
 def test_forgotten_favourites_count_calendar_days(landing, answer):
-    before_midnight = [play(-n, "old") for n in range(1, 6)] + [play(-n, "few") for n in range(1, 5)]
+    before_midnight = [play(-n, "old") for n in range(1, 6)]
+    before_midnight += [play(-n, "few") for n in range(1, 5)]
     after_midnight = [play(n, "newer") for n in range(5)]
     arrive(landing, PLAYS, *before_midnight, *after_midnight, play(89 * DAY, track_name=None))
     assert answer("forgotten_favourites") == [(1, "old", "artist", 5, at(-1), 90)]
@@ -148,7 +150,8 @@ def test_reconciled_hours_keep_the_exported_twin(landing, answer):
 
 def test_pages_to_fetch(landing, answer):
     arrive(landing, PLAYLIST_LISTINGS, listing(1, cut="v1", fresh="v1", whole="v1", same="v1"))
-    arrive(landing, PLAYLIST_SNAPSHOTS, {"listener_id": 1, "playlist_id": "same", "snapshot_id": "v1"})
+    synced = {"listener_id": 1, "playlist_id": "same", "snapshot_id": "v1"}
+    arrive(landing, PLAYLIST_SNAPSHOTS, synced)
     cut = page(1, "cut", "v1", "a", next_url="more"), page(2, "cut", "v1", "c", page_no=2)
     arrive(landing, PLAYLIST_PAGES, *cut, page(3, "whole", "v1", "a"), page(4, "fresh", "v0", "a"))
     assert answer("pages_to_fetch") == [(1, "cut", "v1", 1), (1, "fresh", "v1", 0)]
