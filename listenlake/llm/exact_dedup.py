@@ -9,10 +9,11 @@ delegates are shuffled by content. A text with any number of copies thus reaches
 per input partition, and the copies learn the outcome from their own delegate.
 """
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
+from hashlib import sha256
 from itertools import chain
 from typing import NamedTuple
 
@@ -168,10 +169,13 @@ def _decide(batches: tasks.Batches, folder: str, table_bytes: int) -> tasks.Batc
                 if content is not None:
                     yield Record(content, [doc_id], copies)
 
-    def outcomes(group: Record) -> list[tuple]:
-        digest = hashlib.sha256(group.content).hexdigest()
-        shared = _routing_hash(group.content), max(group.ids, key=_id_rank), group.copies, digest
-        return [(delegate, delegate, *shared) for delegate in group.ids]
+    def outcomes(group: Record) -> Iterator[tuple]:
+        """Of the delegates that share an id, only one is told, so that only one can be kept."""
+        content_hash = _routing_hash(group.content)
+        outcome = max(group.ids, key=_id_rank), group.copies, sha256(group.content).hexdigest()
+        for delegate, rows in Counter(group.ids).items():
+            yield delegate, delegate, content_hash, *outcome
+            yield from [(delegate, delegate, content_hash, None, None, None)] * (rows - 1)
 
     with SpillFolder(folder) as spill:
         with spill.writer("waiting", pa.schema(MEMBER)) as waiting:
