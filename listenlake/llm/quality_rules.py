@@ -8,7 +8,7 @@ The other labelled documents are the holdout. For each stratum and slack, the ex
 distribution tests the hypothesis that the rules together reject too many good documents. The error
 level is divided among the strata (Bonferroni). Within a stratum, p-values never fall as the slack
 shrinks, so the slacks form a fixed sequence of tests and need no further division. All certified
-slacks then hold at once, and the one with the fewest mistakes on the holdout can be chosen freely.
+slacks then hold at once, so the tightest of those with fewest mistakes can be chosen freely.
 """
 
 from collections.abc import Callable, Mapping
@@ -136,7 +136,7 @@ def certify_cutoffs(measured: DataFrame, labels: DataFrame, guarantee: Guarantee
             "p_value", binomial_cdf(F.col("good_rejected"), F.col("good"), guarantee.max_rejection)
         )
     )
-    mistakes = F.struct(F.col("good_rejected") + F.col("bad_kept"), -F.col("slack"))
+    mistakes = F.struct(F.col("good_rejected") + F.col("bad_kept"), "slack")
     best = F.min_by(F.struct(*tested.columns[1:]), mistakes).alias("best")
     chosen = tested.where(F.col("p_value") <= level).groupBy("stratum").agg(best)
     named = F.struct(*(cutoff.alias(rule) for rule, cutoff in cutoffs.items()))
