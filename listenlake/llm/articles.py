@@ -7,6 +7,7 @@ is then the element with the most prose of its own, widened to take in its headi
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 from listenlake.llm.html_tokens import HEADINGS
 from listenlake.llm.wrappers import GROUP, TEXT, Term
@@ -28,15 +29,17 @@ ARTICLE_TAGS = {"article", "main"}
 # Prose inside one of `ARTICLE_TAGS` counts this many times.
 ARTICLE_BONUS = 20
 
-# A text belongs to the template once this many pages have had nothing else in its place.
+# A text belongs to the template if its place holds nothing else, on this many of a host's pages.
 LITERAL_PAGES = 3
+LITERAL_SHARE = 0.2
 MAX_LINK_SHARE = 0.7
 
 
 def article_blocks(page: Term) -> list[str]:
     """The texts of the article in page order, from an expression with its wrapper's counts."""
     # If all of a host's pages are copies, everything is literal, the article too.
-    content = _content(page, drop_literals=True) or _content(page, drop_literals=False)
+    varies = any(term.label == TEXT and term.literal is None for term in _descendants(page))
+    content = _content(page, max(LITERAL_PAGES, LITERAL_SHARE * page.pages) if varies else inf)
     if content is None:
         return []
     path = max(_containers([content]), key=_prose_per_occurrence)
@@ -44,23 +47,23 @@ def article_blocks(page: Term) -> list[str]:
 
 
 def _content(
-    term: Term, drop_literals: bool, parent: str = "", in_article: bool = False
+    term: Term, literal_pages: float, parent: str = "", in_article: bool = False
 ) -> Term | None:
     """`term` without furniture, template text and link lists; None if nothing remains."""
     if term.label == TEXT:
-        is_literal = term.literal is not None and term.pages >= LITERAL_PAGES
+        is_literal = term.literal is not None and term.pages >= literal_pages
         is_links = term.link_chars > MAX_LINK_SHARE * term.chars
         in_running_text = parent == "p" or parent in HEADINGS
         if in_article and in_running_text:
             return term
-        is_template = (is_literal and drop_literals) or (is_links and not in_running_text)
+        is_template = is_literal or (is_links and not in_running_text)
         return None if is_template else term
     tag, is_named_furniture = _reading(term.label)
     if tag in FURNITURE_TAGS:
         return None
     label = parent if tag == GROUP else tag if tag in HEADINGS else term.label
     inside = in_article or tag == "article"
-    parts = [kept for part in term.parts if (kept := _content(part, drop_literals, label, inside))]
+    parts = [kept for part in term.parts if (kept := _content(part, literal_pages, label, inside))]
     if is_named_furniture and not _wraps_article(parts, tag):
         titles = in_article and "header" in term.label.split()
         parts = [part for part in parts if titles and _tag(part) in HEADINGS]

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
@@ -103,6 +104,13 @@ def test_the_wrapper_finds_the_article_among_unnamed_elements(cramped_spark):
     assert main_text(rows[1][2]) == notice
 
 
+def test_what_only_a_few_copies_have_is_no_template():
+    copied = "<article><p>own</p><blockquote>quoted</blockquote></article>"
+    pages = [copied] * 3 + [f"<article><p>text {n}</p></article>" for n in range(30)]
+    wrapper = reduce(wrappers.generalize, map(expression, pages))
+    assert main_text(copied, wrappers.to_bytes(wrapper)) == "own\nquoted"
+
+
 def test_nulls_copies_and_a_very_long_page(spark):
     long = [f"block {n}" for n in range(30_000)]
     rows = [(None, None, None), (1, "", ""), (2, "::", "<p>" + "<p>".join(long))]
