@@ -1,7 +1,7 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 The algorithm is by Bauer, Cox and Rosone (2013), extended to prefixes by Cox and others (2016).
-Pass j inserts one symbol per string, that before its suffix of length j. The rows live in an
+Each pass inserts one symbol per string, going from its end to its start. The rows live in an
 external file. A pass reads it once from front to back, writes the next one, and works out on the
 way where the following suffixes belong. No two suffixes are ever compared.
 """
@@ -17,7 +17,7 @@ from listenlake.llm.spill import SpillFolder
 # Stands before the start of a string. UTF-8 never has this byte.
 NO_SYMBOL = 0xFF
 
-BLOCK_ROWS = 1 << 18
+BLOCK_ROWS = 1 << 17
 ROW_BITS = 24
 ROW_MASK = (1 << ROW_BITS) - 1
 
@@ -44,26 +44,31 @@ def transform(
     """The rows of all suffixes of `strings` in sorted order, starting with their empty ones.
 
     Equal suffixes are in the order of their strings. Common prefixes end with the shorter string
-    and are counted up to `longest_prefix`.
+    and are counted up to `longest_prefix`. The longest strings must come first: a shorter one joins
+    so late that all end in the last pass, which keeps the file small for longer.
     """
-    passes = max(map(len, strings)) + 1
-    backwards = b"".join(string[::-1].ljust(passes, bytes([NO_SYMBOL])) for string in strings)
-    columns = np.frombuffer(backwards, np.uint8).reshape(-1, passes).T.copy()
+    first_pass = len(strings[0]) - np.array(list(map(len, strings)))
+    if (np.diff(first_pass) < 0).any():
+        raise ValueError("the strings must be in order of falling length")
+    passes = len(strings[0]) + 1
+    padded = b"".join((bytes([NO_SYMBOL]) + string).ljust(passes) for string in strings)
+    columns = np.frombuffer(padded, np.uint8).reshape(-1, passes).T[::-1].copy()
+    begun = np.searchsorted(first_pass, np.arange(passes + 1), side="right")
     prefix_type = np.min_scalar_type(longest_prefix)
     schema = pa.schema({"symbol": pa.uint8(), "common": pa.from_numpy_dtype(prefix_type)})
-    every, nothing = np.arange(len(strings)), np.zeros(len(strings), prefix_type)
+    every, nothing = np.arange(begun[0]), np.zeros(begun[0], prefix_type)
     pending = Insertions(every, every, nothing, nothing)
     # A last row that stays last gives every insertion a row below it.
     stored: Iterable[Block] = [(np.full(1, NO_SYMBOL, np.uint8), nothing[:1])]
-    for length, column in enumerate(columns):
+    for number, column in enumerate(columns):
         symbols = column[pending.strings]
         scan = _Scan(pending, symbols, longest_prefix)
-        with spill.writer(f"pass-{length}", schema) as file:
+        with spill.writer(f"pass-{number}", schema) as file:
             for block in _merged(stored, pending, symbols, block_rows):
                 file.write_batch(pa.record_batch(list(block), schema=schema))
                 scan.read(*block)
-        pending = scan.next_insertions(len(strings))
-        stored = (tuple(map(np.asarray, rows.columns)) for rows in spill.drain(f"pass-{length}"))
+        pending = scan.next_insertions(begun[number], begun[number + 1])
+        stored = (tuple(map(np.asarray, rows.columns)) for rows in spill.drain(f"pass-{number}"))
     symbols, common = (np.concatenate(part)[:-1] for part in zip(*stored))
     return symbols, common
 
@@ -120,8 +125,8 @@ class _Scan:
 
     def read(self, symbols: np.ndarray, common: np.ndarray) -> None:
         size = len(symbols)
-        keys = symbols.astype(np.uint32) << ROW_BITS
-        keys |= np.arange(size, dtype=np.uint32)
+        keys = np.arange(size, dtype="<u4")
+        keys.view(np.uint8)[ROW_BITS // 8 :: keys.itemsize] = symbols
         keys.sort()
         firsts = np.searchsorted(keys, np.arange(NO_SYMBOL + 1, dtype=np.uint32) << ROW_BITS)
         present = np.flatnonzero(np.diff(firsts))
@@ -132,8 +137,9 @@ class _Scan:
 
         def least(starts, ends) -> np.ndarray:
             # Taken from the bottom up, the stretches between the wanted ranges are empty.
-            bounds = np.column_stack(np.broadcast_arrays(starts, ends))[::-1].ravel()
-            return np.minimum.reduceat(padded, bounds)[::2][::-1].astype(np.int64)
+            bounds = np.empty((np.broadcast(starts, ends).size, 2), np.intp)
+            bounds[::-1, 0], bounds[::-1, 1] = starts, ends
+            return np.minimum.reduceat(padded, bounds.ravel())[::2][::-1].astype(np.int32)
 
         answered = present[self._waiting[present] >= 0]
         up_to_first = least(0, after(firsts[answered]))
@@ -156,8 +162,12 @@ class _Scan:
         self._seen += np.diff(firsts)
         self._passed += size
 
-    def next_insertions(self, empty_suffixes: int) -> Insertions:
-        rows = empty_suffixes + (np.cumsum(self._seen) - self._seen)[self._symbols] + self._ranks
+    def next_insertions(self, begun_before: int, begun: int) -> Insertions:
+        """The empty suffixes of the strings that join now, and then the extended suffixes."""
+        rows = begun + (np.cumsum(self._seen) - self._seen)[self._symbols] + self._ranks
         above, below = np.minimum([self._above + 1, self._below + 1], self._longest)
         order = np.argsort(self._symbols, kind="stable")
-        return Insertions(self._strings[order], rows[order], above[order], below[order])
+        joining = np.arange(begun_before, begun)
+        empty = joining, joining, np.zeros_like(joining), np.zeros_like(joining)
+        extended = (column[order] for column in (self._strings, rows, above, below))
+        return Insertions(*map(np.append, empty, extended))

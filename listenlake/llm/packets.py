@@ -9,7 +9,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.llm.arrays import mixed, runs
 
@@ -20,10 +20,10 @@ ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "payload": pa.binary()})
 RECORDS_PER_SHARD = 1 << 20
 
 
-def shard_count(spark: SparkSession, records: float, per_shard: int = RECORDS_PER_SHARD) -> int:
+def shard_count(spark: SparkSession, total: float, per_shard: int = RECORDS_PER_SHARD) -> int:
     """Enough shards to bound their size, and at least one per shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(records / per_shard))
+    return max(partitions, math.ceil(total / per_shard))
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -54,3 +54,27 @@ def unpack(payloads: list[bytes], width: int) -> list[np.ndarray]:
     opened = [np.frombuffer(decompress(payload), np.uint8) for payload in payloads]
     planes = np.concatenate([data.reshape(8 * width, -1) for data in opened], axis=1)
     return [part.T.copy().view("<i8").ravel() for part in np.split(planes, width)]
+
+
+def to_documents(doc_ids: np.ndarray, *columns: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Packets that bring all records of a document to one shard, for `by_document`."""
+    order = np.argsort(doc_ids)
+    return pack(shard_of(doc_ids[order], shards), *(part[order] for part in (doc_ids, *columns)))
+
+
+def by_document(packets: DataFrame, name: str, width: int) -> DataFrame:
+    """Each `doc_id` with all its records of `width` values in the column `name`; see `records`."""
+
+    def gather(shard: pa.Table) -> pa.Table:
+        doc_ids, *columns = unpack(shard["payload"].to_pylist(), 1 + width)
+        order = np.argsort(doc_ids)
+        starts, _ = runs(doc_ids[order])
+        own = np.split(np.column_stack(columns)[order], starts[1:])
+        return pa.table({"doc_id": doc_ids[order[starts]], name: [rows.tobytes() for rows in own]})
+
+    return packets.groupBy("shard").applyInArrow(gather, f"doc_id long, {name} binary")
+
+
+def records(gathered: bytes | None, width: int) -> list[list[int]]:
+    """The records that `by_document` has gathered for one document; none for null."""
+    return np.frombuffer(gathered or b"", "<i8").reshape(-1, width).tolist()

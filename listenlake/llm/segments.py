@@ -35,7 +35,7 @@ class Segments(NamedTuple):
 
 
 def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> DataFrame:
-    """For each `doc_id`, the `starts`, `windows` and `anchors` of its segments that may repeat.
+    """For each `doc_id`, the `suspects`: start, windows and anchor of segments that may repeat.
 
     Every occurrence of a repeated window of `length` bytes is in one of them. An anchor is crowded
     from about `crowded_variants` different segments on.
@@ -53,12 +53,9 @@ def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> Da
     suspects = (
         tasks.map_batches(texts, post, packets.SCHEMA)
         .groupBy("shard")
-        .applyInArrow(_keep_suspects, "doc_id long, start int, windows int, anchor long")
+        .applyInArrow(lambda posted: _keep_suspects(posted, shards), packets.SCHEMA)
     )
-    listed = F.collect_list(F.struct("start", "windows", "anchor"))
-    by_document = suspects.repartition("doc_id").groupBy("doc_id")
-    lists = by_document.agg(listed.start, listed.windows, listed.anchor)
-    return tasks.settle(lists.toDF("doc_id", "starts", "windows", "anchors"))
+    return tasks.settle(packets.by_document(suspects, "suspects", 3))
 
 
 def cut_segments(texts: list[bytes], length: int, crowded: np.ndarray) -> Segments:
@@ -139,9 +136,9 @@ def _post(batches: tasks.Batches, length: int, crowded: Broadcast, shards: int)
         yield packets.pack(packets.shard_of(keys, shards), *columns)
 
 
-def _keep_suspects(posted: pa.Table) -> pa.Table:
+def _keep_suspects(posted: pa.Table, shards: int) -> pa.Table:
     doc_ids, starts, windows, anchors, is_suspect = packets.unpack(posted["payload"].to_pylist(), 5)
     _, groups, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    columns = [doc_ids, starts.astype(np.int32), windows.astype(np.int32), anchors]
-    segments = pa.table(columns, names=["doc_id", "start", "windows", "anchor"])
-    return segments.filter((counts[groups] > 1) | (is_suspect > 0))
+    kept = (counts[groups] > 1) | (is_suspect > 0)
+    columns = (column[kept] for column in (doc_ids, starts, windows, anchors))
+    return pa.table(packets.to_documents(*columns, shards=shards))

@@ -2,7 +2,8 @@
 
 One suffix array of a whole corpus would tie every task to every other. Instead the texts are cut
 into segments that are shuffled by their anchors, so that all occurrences of a window meet in one
-collection of bounded size. Copies of a segment enter it once, with the earliest of their places.
+collection of bounded size. Copies of a segment enter it once, with the earliest of their places. A
+segment that is then alone under its anchor has nothing to be compared with, and needs no rows.
 
 Each collection's suffix array comes from its column-wise Burrows-Wheeler transform. Neighbouring
 rows with a common prefix of a window's length form a run of equal windows, and the earliest of each
@@ -11,22 +12,23 @@ run is the original. Every other window of a suspect segment is removed.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from listenlake.llm import arrays, tasks
+from listenlake.llm import arrays, packets, tasks
 from listenlake.llm.collection_bwt import suffix_rows, transform
 from listenlake.llm.identities import identified_documents, original_id
 from listenlake.llm.segments import suspect_segments
 from listenlake.llm.spill import SpillFolder
 from listenlake.scratch import scratch_folder
 
-COLLECTION_SEGMENTS = 8192
+COLLECTION_SEGMENTS = 16_384
 COMBINED_SEGMENTS = 100_000
+DOCUMENTS_PER_SHARD = 20_000
 
 PLACED = pa.schema(
     {"anchor": pa.int64(), "segment": pa.binary(), "doc_id": pa.int64(), "start": pa.int32()}
@@ -61,28 +63,28 @@ def remove_repeats(
         partial(_spell_segments, length=min_length),
         "anchor long, segment binary, doc_id long, start int",
     )
+    shards = packets.shard_count(texts.sparkSession, suspects.count(), DOCUMENTS_PER_SHARD)
     originals = tasks.map_batches(
         segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"),
-        partial(_find_originals, length=min_length, folder=folder),
-        "doc_id long, start int, windows int",
+        partial(_find_originals, length=min_length, folder=folder, shards=shards),
+        packets.SCHEMA,
     )
-    listed = F.collect_list(F.struct("start", "windows"))
-    lists = listed.start.alias("original_starts"), listed.windows.alias("original_windows")
-    originals = tasks.settle(originals.repartition("doc_id").groupBy("doc_id").agg(*lists))
+    originals = tasks.settle(packets.by_document(originals, "originals", 2))
     trimmed = tasks.map_batches(
-        texts.join(suspects.drop("anchors"), "doc_id", "left").join(originals, "doc_id", "left"),
+        texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left"),
         partial(_trim, length=min_length),
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
     return trimmed.withColumn("doc_id", original_id("doc_id"))
 
 
-def original_windows(collection: Collection, length: int, spill: SpillFolder) -> pa.RecordBatch:
-    """The runs of windows that are the earliest of their kind: `doc_id`, `start` and `windows`."""
-    symbols, common = transform(list(collection), spill, length)
+def original_windows(collection: Collection, length: int, spill: SpillFolder) -> list[np.ndarray]:
+    """The documents, starts and lengths of the runs of windows that are the first of their kind."""
+    segments = sorted(collection, key=len, reverse=True)
+    symbols, common = transform(segments, spill, length)
     kind_of_row = np.cumsum(common < length)
-    doc_ids, starts = np.array(list(collection.values())).T
-    ends = starts + np.array(list(map(len, collection)))
+    doc_ids, starts = np.array(list(map(collection.get, segments))).T
+    ends = starts + np.array(list(map(len, segments)))
     suffixes = islice(enumerate(suffix_rows(symbols, len(collection))), length, None)
     windows = [(doc_ids[of], ends[of] - size, kind_of_row[rows]) for size, (of, rows) in suffixes]
     doc_ids, starts, kinds = map(np.concatenate, zip(*windows))
@@ -90,15 +92,14 @@ def original_windows(collection: Collection, length: int, spill: SpillFolder) ->
     earliest = in_order[np.sort(np.unique(kinds[in_order], return_index=True)[1])]
     doc_ids, starts = doc_ids[earliest], starts[earliest]
     firsts, counts = arrays.runs(doc_ids, starts - np.arange(len(starts)))
-    columns = [doc_ids[firsts], starts[firsts].astype(np.int32), counts.astype(np.int32)]
-    return pa.record_batch(columns, names=["doc_id", "start", "windows"])
+    return [doc_ids[firsts], starts[firsts], counts]
 
 
 def _spell_segments(batches: tasks.Batches, length: int) -> tasks.Batches:
     """The bytes of the suspect segments. Copies are combined before they are shuffled."""
     earliest: dict[tuple[int, bytes], tuple[int, int]] = {}
-    for doc_id, text, *segments in tasks.rows_of(batches):
-        for start, windows, anchor in zip(*segments):
+    for doc_id, text, suspects in tasks.rows_of(batches):
+        for start, windows, anchor in packets.records(suspects, 3):
             key, place = (anchor, text[start : start + windows + length - 1]), (doc_id, start)
             if place < earliest.setdefault(key, place):
                 earliest[key] = place
@@ -108,28 +109,37 @@ def _spell_segments(batches: tasks.Batches, length: int) -> tasks.Batches:
     yield tasks.batch_of((key + place for key, place in earliest.items()), PLACED)
 
 
-def _collections(batches: tasks.Batches) -> Iterator[Collection]:
+def _find_originals(batches: tasks.Batches, length: int, folder: str, shards: int) -> tasks.Batches:
     """Segments arrive by anchor and place. A collection only ends where the anchor changes."""
-    collection, last_anchor = {}, None
-    for anchor, segment, doc_id, start in tasks.rows_of(batches):
-        if anchor != last_anchor and len(collection) >= COLLECTION_SEGMENTS:
-            yield collection
-            collection = {}
-        collection.setdefault(segment, (doc_id, start))
-        last_anchor = anchor
-    if collection:
-        yield collection
-
-
-def _find_originals(batches: tasks.Batches, length: int, folder: str) -> tasks.Batches:
+
+    def anchored() -> Iterator[tuple[Collection, bool]]:
+        for _, rows in groupby(tasks.rows_of(batches), itemgetter(0)):
+            distinct = {}
+            for _, segment, doc_id, start in rows:
+                distinct.setdefault(segment, (doc_id, start))
+            yield distinct, len(distinct) > 1 or _may_repeat_itself(segment, length)
+
     with SpillFolder(folder) as spill:
-        for collection in _collections(batches):
-            yield original_windows(collection, length, spill)
+        for groups in tasks.portions(anchored(), lambda group: len(group[0]), COLLECTION_SEGMENTS):
+            collection, alone = {}, {}
+            for distinct, has_rival in groups:
+                (collection if has_rival else alone).update(distinct)
+            whole = [(*place, len(segment) - length + 1) for segment, place in alone.items()]
+            found = np.array(whole, np.int64).reshape(-1, 3).T
+            if collection:
+                found = np.hstack([found, original_windows(collection, length, spill)])
+            yield packets.to_documents(*found, shards=shards)
+
+
+def _may_repeat_itself(segment: bytes, length: int) -> bool:
+    """Were two of its windows equal, the bytes that all of them cover would occur again."""
+    last_start = len(segment) - length
+    return segment.find(segment[last_start:length], last_start + 1) >= 0
 
 
 def _trim(batches: tasks.Batches, length: int) -> tasks.Batches:
-    def trimmed(doc_id: int, text: bytes, *runs: list[int] | None) -> tuple:
-        spans = _removed_spans(len(text), length, *runs) if runs[0] else []
+    def trimmed(doc_id: int, text: bytes, suspects: bytes | None, originals: bytes | None) -> tuple:
+        spans = _removed_spans(len(text), length, suspects, originals) if suspects else []
         borders = [0, *(border for span in spans for border in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
         return doc_id, len(text), spans, kept
@@ -138,12 +148,14 @@ def _trim(batches: tasks.Batches, length: int) -> tasks.Batches:
         yield tasks.batch_of((trimmed(*row) for row in tasks.rows_of([batch])), TRIMMED)
 
 
-def _removed_spans(size: int, length: int, *runs: list[int] | None) -> list[tuple[int, int]]:
-    """`runs` are the starts and windows of the suspect segments, then those of the originals."""
+def _removed_spans(
+    size: int, length: int, suspects: bytes, originals: bytes | None
+) -> list[tuple[int, int]]:
     is_repeat = np.zeros(size + 1, bool)
-    for starts, windows, value in ((*runs[:2], True), (*runs[2:], False)):
-        for start, count in zip(starts or (), windows or ()):
-            is_repeat[start : start + count] = value
+    for start, windows, _ in packets.records(suspects, 3):
+        is_repeat[start : start + windows] = True
+    for start, windows in packets.records(originals, 2):
+        is_repeat[start : start + windows] = False
     edges = np.flatnonzero(np.diff(is_repeat, prepend=False))
     starts, ends = edges[::2], edges[1::2] + length - 1
     is_apart = np.ones(len(starts) + 1, bool)

@@ -41,6 +41,7 @@ def test_the_transform_equals_sorting_all_suffixes(tmp_path, seed):
     rng = random.Random(seed)
     alphabet, cap = rng.choice([b"a", b"ab", b"\0abc\xfe"]), rng.choice([3, 20, 300])
     strings = [bytes(rng.choices(alphabet, k=rng.randint(0, 14))) for _ in range(12)]
+    strings.sort(key=len, reverse=True)
     with SpillFolder(str(tmp_path)) as spill:
         symbols, common = transform(strings, spill, cap, block_rows=rng.choice([4, 16, 1000]))
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
