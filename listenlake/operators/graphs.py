@@ -99,7 +99,7 @@ def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Paths of 2, 4, 8 … edges through nodes with two neighbours: `source`, `target`, `length`.
 
     A path knows its second and its last but one node, so as not to turn back, and its least node,
-    so as not to go round a ring again.
+    so as not to go around a ring again.
     """
     inner = edges.groupBy("source").agg(F.min("target"), F.max("target"), F.count("*"))
     inner = inner.toDF("source", "one", "other", "degree").where("degree = 2")

@@ -12,10 +12,10 @@ import json
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,9 +133,12 @@ class StoredTable:
         known = join_on_values(self._around(rows), rows.select(*key), key, "left_semi")
         return new_rows(known, rows, key)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with one of the distinct `keys`, which fix their partition."""
-        return self._join(self.read(self.partitions_of(keys)), keys, "left_semi")
+    def matching(self, keys: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
+        """The rows of `partitions` that agree with one of `keys`.
+
+        `keys` should be materialized. Spark then broadcasts few, and otherwise splits hot ones.
+        """
+        return join_on_values(self.read(partitions), keys, keys.columns, "left_semi")
 
     def append(self, rows: DataFrame, ranged: bool = False) -> int:
         """Add `rows` and count them. With `ranged`, the new files do not overlap in their order."""
@@ -199,21 +202,19 @@ class StoredTable:
         self._unstage(folder)
 
     def replace(
-        self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition] | None = None
+        self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition] | None
     ) -> None:
-        """Put `rows` in place of the rows `matching` the `keys`, which lie in `partitions`."""
-        if partitions is None and self.exists():
-            partitions = self.partitions_of(keys)
+        """Put `rows` in place of those that are `matching` the `keys`."""
         self.update(
-            lambda stored: self._join(stored.select(*keys.columns, FILE), keys, "left_semi"),
-            lambda held: self._join(held, keys, "left_anti"),
+            lambda stored: join_on_values(stored, keys, keys.columns, "left_semi"),
+            lambda held: new_rows(keys, held, keys.columns),
             rows,
             partitions,
         )
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows that have their keys."""
-        self.replace(rows.select(*self.table.key), rows)
+        self.replace(rows.select(*self.table.key), rows, self.partitions_of(rows))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Put `rows`, which may come from this table, in place of it or of its `partitions`."""
@@ -260,14 +261,6 @@ class StoredTable:
         first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
         return self.read(months).where(F.col(layout.time).between(first, last))
 
-    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return self._hot(stored, keys.columns).join(stored, keys, how, null_safe=True)
-
-    def _hot(self, rows: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Values of the table's key are unique, so they need no counting."""
-        is_unique = self.table.key and set(on) >= set(self.table.key)
-        return HotKeys(tuple(on), None) if is_unique else hot_keys(rows, *on)
-
     def _files_with(self, outdated: Step, partitions: Collection[Partition] | None) -> list[str]:
         """At most one name per file is collected, which is less than Spark's own listing holds."""
         within_table = F.substring_index("_metadata.file_path", "/", -3).alias(FILE)
@@ -292,8 +285,13 @@ class StoredTable:
         """Deal the staged rows over the parts that they replace. Safe to repeat."""
         layout, replaced = self.table.layout, files.read_lines(self.spark, f"{folder}/{REPLACES}")
         rows = self._staged_rows(folder).withColumn(layout.field.name, layout.partition())
-        parts = self._parts_by_partition(rows, replaced, new_name=folder.rpartition("-")[2])
-        together = self._hot(rows, self.table.key or layout.order())
+        names = self._parts_by_partition(rows, replaced, new_name=folder.rpartition("-")[2])
+        # Rows of one playlist or listener stay in one file, unless they are too many for it.
+        together = HotKeys(self.table.key or layout.order(), None)
+        if not self.table.key and any(len(own) > 1 for own in names.values()):
+            together = hot_keys(rows, *together.on)
+        parts = F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")
+        parts = parts[F.col(layout.field.name).cast("string")]
         place = F.pmod(F.hash(*together.on, "_part"), F.size(parts))
         dealt = together.deal(rows).withColumn(PART, parts[place]).drop("_part")
         written = set(self._write(dealt.repartition(PART), "overwrite")["parts"])
@@ -303,8 +301,10 @@ class StoredTable:
                 nothing = files.no_rows(self.spark, self.table.schema)
                 nothing.write.parquet(f"{self.path}/{part}", "overwrite")
 
-    def _parts_by_partition(self, rows: DataFrame, replaced: list[str], new_name: str) -> Column:
-        """The parts open to a row: the `replaced` ones of its partition, and more if needed."""
+    def _parts_by_partition(
+        self, rows: DataFrame, replaced: list[str], new_name: str
+    ) -> dict[str, list[str]]:
+        """The parts for each partition's `rows`: its `replaced` ones, and more if it has grown."""
         most = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
         partition = F.col(self.table.layout.field.name).cast("string")
         names = defaultdict(list)
@@ -314,7 +314,7 @@ class StoredTable:
         for value, count in rows.groupBy(partition).count().collect():
             further = range(len(names[value]), math.ceil(count / most))
             names[value] += [f"{new_name}-{value}-{number}" for number in further]
-        return F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")[partition]
+        return names
 
     def _write(self, rows: DataFrame, mode: str) -> dict:
         """Write sorted files, and report the `rows` and, if there are any, the `parts` written."""

@@ -13,27 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.functions.times import utc_month
-from listenlake.operators.skew import spread_join
-from listenlake.schemas import BIGINT, DATE, record
+from listenlake.schemas import BIGINT, DATE, LISTENER_KEY, record
 from listenlake.scratch import materialize_and_measure
 from listenlake.sources.warehouse import StoredTable, watch_table
 from listenlake.streaming.running import Pace, start
-from listenlake.tables import PLAYS
+from listenlake.tables import PLAYS, ByBucket
 
 LISTENER_MONTH = record(listener_id=BIGINT, month=DATE)
 MONTH_KEY = tuple(LISTENER_MONTH.names)
+BY_LISTENER = ByBucket(LISTENER_KEY)
 
 
 @dataclass(frozen=True)
 class ChangedMonths:
-    """The `months` that changed, as `listener_id` and `month`, and all `plays` now in them."""
+    """The `months` that changed, as `listener_id` and `month`, and all `plays` now in them.
+
+    `buckets` are those of their listeners in a table that is divided `BY_LISTENER`.
+    """
 
     months: DataFrame
     plays: DataFrame
+    buckets: list[int]
 
     def listeners(self) -> DataFrame:
-        """The distinct listeners of the months."""
-        return self.months.select("listener_id").distinct()
+        """The listener of each month."""
+        return self.months.select("listener_id")
 
 
 def follow_plays(
@@ -48,11 +52,13 @@ def follow_plays(
     def notice(arrived: DataFrame, batch_id: int) -> None:
         month = utc_month("played_at").alias("month")
         months, seen = materialize_and_measure(
-            arrived.select("listener_id", month).distinct(), months=F.collect_set("month")
+            arrived.select("listener_id", month).distinct(),
+            months=F.collect_set("month"),
+            buckets=F.collect_set(BY_LISTENER.partition()),
         )
         if seen["months"]:
             stored = StoredTable(arrived.sparkSession, source, PLAYS).read(seen["months"])
-            plays = spread_join(stored.select("*", month), months, MONTH_KEY, "left_semi")
-            update(ChangedMonths(months, plays))
+            plays = stored.select("*", month).join(months, list(MONTH_KEY), "left_semi")
+            update(ChangedMonths(months, plays, seen["buckets"]))
 
     return start(watch_table(spark, source, PLAYS, pace.files_per_batch), notice, checkpoint, pace)

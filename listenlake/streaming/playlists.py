@@ -54,7 +54,8 @@ def update_playlist_versions(listings: DataFrame, location: str) -> None:
     if not touched["buckets"]:
         return
     keys = materialize(listed.select(*PLAYLIST_KEY).distinct())
-    versions = materialize(_fold(seen.matching(keys).unionByName(listed), VERSION_KEY))
+    sightings = seen.matching(keys, touched["buckets"]).unionByName(listed)
+    versions = materialize(_fold(sightings, VERSION_KEY))
     seen.replace(keys, versions, touched["buckets"])
     count = F.count("snapshot_id").alias("versions")
     current.replace(keys, _fold(versions, PLAYLIST_KEY, count), touched["buckets"])

@@ -13,9 +13,15 @@ from listenlake.functions.times import HOUR_S, hour_of_day
 from listenlake.operators.ranking import leader
 from listenlake.schemas import BIGINT, DOUBLE, INT, LISTENER_KEY, TEXT, record
 from listenlake.sources.warehouse import open_table
-from listenlake.streaming.following import LISTENER_MONTH, MONTH_KEY, ChangedMonths, follow_plays
+from listenlake.streaming.following import (
+    BY_LISTENER,
+    LISTENER_MONTH,
+    MONTH_KEY,
+    ChangedMonths,
+    follow_plays,
+)
 from listenlake.streaming.running import CATCH_UP, Pace
-from listenlake.tables import ByBucket, Table
+from listenlake.tables import Table
 
 LISTENER_REPORTS = Table(
     "listener_reports",
@@ -28,13 +34,13 @@ LISTENER_REPORTS = Table(
         top_artist_plays=BIGINT,
     ),
     key=LISTENER_KEY,
-    layout=ByBucket(LISTENER_KEY),
+    layout=BY_LISTENER,
 )
 # A row counts the plays of one `hour` of the day or, if that is null, of one `artist_name`.
 MONTHLY_TOTALS = Table(
     "listener_reports_monthly",
     record(LISTENER_MONTH, hour=INT, artist_name=TEXT, plays=BIGINT, seconds=DOUBLE),
-    layout=ByBucket(LISTENER_KEY),
+    layout=BY_LISTENER,
 )
 
 
@@ -47,11 +53,11 @@ def stream_listening_report(
 
 def update_reports(changed: ChangedMonths, location: str) -> None:
     """Bring the reports of the `changed` listeners up to date. Repeating this changes nothing."""
-    spark = changed.plays.sparkSession
+    spark, listeners, buckets = changed.plays.sparkSession, changed.listeners(), changed.buckets
     totals = open_table(spark, location, MONTHLY_TOTALS)
-    totals.replace(changed.months, monthly_totals(changed.plays))
-    reports = report_figures(totals.matching(changed.listeners()))
-    open_table(spark, location, LISTENER_REPORTS).replace(changed.listeners(), reports)
+    totals.replace(changed.months, monthly_totals(changed.plays), buckets)
+    reports = report_figures(totals.matching(listeners, buckets))
+    open_table(spark, location, LISTENER_REPORTS).replace(listeners, reports, buckets)
 
 
 def monthly_totals(plays: DataFrame) -> DataFrame:

@@ -13,12 +13,18 @@ from listenlake.analytics.streaks import play_runs
 from listenlake.operators.ranking import last_per_key
 from listenlake.operators.runs import repeats_song
 from listenlake.operators.skew import spread_join
-from listenlake.schemas import BIGINT, INSTANT, LISTENER_KEY, SONG_KEY, TEXT, record
+from listenlake.schemas import BIGINT, INSTANT, SONG_KEY, TEXT, record
 from listenlake.scratch import materialize
 from listenlake.sources.warehouse import open_table
-from listenlake.streaming.following import LISTENER_MONTH, MONTH_KEY, ChangedMonths, follow_plays
+from listenlake.streaming.following import (
+    BY_LISTENER,
+    LISTENER_MONTH,
+    MONTH_KEY,
+    ChangedMonths,
+    follow_plays,
+)
 from listenlake.streaming.running import CATCH_UP, Pace
-from listenlake.tables import ByBucket, Table
+from listenlake.tables import Table
 
 MIN_STREAK_PLAYS = 3
 
@@ -31,11 +37,9 @@ RUN = record(
     plays=BIGINT,
 )
 REPEAT_STREAKS = Table(
-    "repeat_streaks", record(record(listener_id=BIGINT), RUN), layout=ByBucket(LISTENER_KEY)
-)
-MONTHLY_RUNS = Table(
-    "repeat_streaks_monthly", record(LISTENER_MONTH, RUN), layout=ByBucket(LISTENER_KEY)
+    "repeat_streaks", record(record(listener_id=BIGINT), RUN), layout=BY_LISTENER
 )
+MONTHLY_RUNS = Table("repeat_streaks_monthly", record(LISTENER_MONTH, RUN), layout=BY_LISTENER)
 
 
 def stream_repeat_streaks(
@@ -47,11 +51,11 @@ def stream_repeat_streaks(
 
 def update_streaks(changed: ChangedMonths, location: str) -> None:
     """Bring the streaks of the `changed` listeners up to date. Repeating this changes nothing."""
-    spark = changed.plays.sparkSession
+    spark, listeners, buckets = changed.plays.sparkSession, changed.listeners(), changed.buckets
     runs = open_table(spark, location, MONTHLY_RUNS)
-    runs.replace(changed.months, monthly_runs(changed.plays))
-    streaks = joined_streaks(runs.matching(changed.listeners()))
-    open_table(spark, location, REPEAT_STREAKS).replace(changed.listeners(), streaks)
+    runs.replace(changed.months, monthly_runs(changed.plays), buckets)
+    streaks = joined_streaks(runs.matching(listeners, buckets))
+    open_table(spark, location, REPEAT_STREAKS).replace(listeners, streaks, buckets)
 
 
 def monthly_runs(plays: DataFrame) -> DataFrame:

@@ -49,15 +49,15 @@ def test_a_long_chain_and_a_large_star_each_become_one_component(spark):
     assert sorted(members.values()) == [list(range(300)), list(range(1000, 1200))]
 
 
-def test_hops_along_a_long_chain_and_round_rings_take_few_writes(spark, monkeypatch):
+def test_hops_along_a_long_chain_and_around_rings_take_few_writes(spark, monkeypatch):
     ring, apart = [500, *range(600, 620), 500], [900, 901, 902, 900]
     steps = [*pairwise(range(501)), *pairwise(ring), *pairwise(apart)]
     writes, folder = [], scratch.scratch_folder
     monkeypatch.setattr(scratch, "scratch_folder", lambda *args: writes.append(1) or folder(*args))
     edges = graphs.both_directions(edges_of(spark, steps), "source", "target")
     hops = dict(graphs.hop_distances(edges, spark.range(1)).collect())
-    round_the_ring = {node: 500 + min(place, 21 - place) for place, node in enumerate(ring)}
-    assert hops == {node: node for node in range(500)} | round_the_ring
+    on_the_ring = {node: 500 + min(place, 21 - place) for place, node in enumerate(ring)}
+    assert hops == {node: node for node in range(500)} | on_the_ring
     assert len(writes) < 20
 
 
