@@ -138,7 +138,8 @@ class StoredTable:
 
         `keys` should be materialized. Spark then broadcasts few, and otherwise splits hot ones.
         """
-        return join_on_values(self.read(partitions), keys, keys.columns, "left_semi")
+        stored = self.read(partitions)
+        return join_on_values(stored, keys, keys.columns, "left_semi") if self.exists() else stored
 
     def append(self, rows: DataFrame, ranged: bool = False) -> int:
         """Add `rows` and count them. With `ranged`, the new files do not overlap in their order."""
