@@ -9,7 +9,7 @@ from listenlake.functions.times import utc_date
 from listenlake.operators import sessions
 from listenlake.operators.listens import all_listens, play_and_skip_counts
 from listenlake.operators.ranking import leader, top_k
-from listenlake.operators.runs import assign_runs
+from listenlake.operators.runs import assign_runs, run_lengths
 from listenlake.schemas import LISTEN_KEY, LISTENER_KEY, SONG_KEY
 
 
@@ -26,7 +26,7 @@ def play_runs(plays: DataFrame) -> DataFrame:
 def longest_streaks(plays: DataFrame, by: Sequence[str] = LISTENER_KEY) -> DataFrame:
     """The length of each song's longest run. A run always belongs to a single listener."""
     longest = F.max("plays").alias("max_consecutive_plays")
-    return play_runs(plays).groupBy(*by, *SONG_KEY).agg(longest)
+    return run_lengths(plays).groupBy(*by, *SONG_KEY).agg(longest)
 
 
 def top_streaks(plays: DataFrame, k: int = 5, by: Sequence[str] = LISTENER_KEY) -> DataFrame:

@@ -1,9 +1,10 @@
 """Runs: the same song played again and again with no other play in between."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from listenlake.operators.sequences import number_stretches
+from listenlake.functions.times import HOUR_S, time_slot
+from listenlake.operators.sequences import PLAY_ORDER, number_stretches
 from listenlake.schemas import SONG_KEY
 
 
@@ -16,3 +17,35 @@ def repeats_song(previous: Column) -> Column:
 def assign_runs(plays: DataFrame) -> DataFrame:
     """Add `run_id`, from 1 for each listener. Neither a pause nor a skip ends a run."""
     return number_stretches(plays, SONG_KEY, repeats_song, "run_id")
+
+
+def run_lengths(plays: DataFrame) -> DataFrame:
+    """The listener, song and `plays` of every run. Without numbers, nothing is joined back.
+
+    Plays collapse into pieces within each clock hour, and only an hour's first and last piece can
+    continue in another.
+    """
+
+    def starts(window: WindowSpec) -> Column:
+        previous = F.struct(*[F.lag(name).over(window).alias(name) for name in SONG_KEY])
+        return F.when(repeats_song(previous), 0).otherwise(1)
+
+    in_hour = Window.partitionBy("listener_id", "hour").orderBy(*PLAY_ORDER)
+    pieces = (
+        plays.withColumn("hour", time_slot("played_at", HOUR_S))
+        .withColumns({"starts": starts(in_hour), "closes": F.lead("hour").over(in_hour).isNull()})
+        .withColumn("piece", F.sum("starts").over(in_hour))
+        .groupBy("listener_id", "hour", "piece", *SONG_KEY)
+        .agg(F.count("*").alias("plays"), F.bool_or("closes").alias("closes"))
+    )
+    opens = F.col("piece") == 1
+    in_order = Window.partitionBy("listener_id").orderBy("hour", "piece")
+    stitched = (
+        pieces.where(opens | F.col("closes"))
+        .withColumn("starts", F.when(opens, starts(in_order)).otherwise(1))
+        .withColumn("run", F.sum("starts").over(in_order))
+        .groupBy("listener_id", "run", *SONG_KEY)
+        .agg(F.sum("plays").alias("plays"))
+        .drop("run")
+    )
+    return stitched.union(pieces.where(~opens & ~F.col("closes")).select(*stitched.columns))
