@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import tasks
+from listenlake.llm.components import least_reachable
 from listenlake.llm.identities import identified_documents, original_id
 from listenlake.llm.shingles import ORDER_BITS, Similarity, profile_documents
-from listenlake.operators.graphs import connected_components
-from listenlake.operators.skew import spread_join
 
 PIVOTS = 8
 TILE_TOKENS = 1 << 20
@@ -53,10 +52,8 @@ def similar_groups(
     """
     sizes, profiles = profile_documents(identified_documents(documents), similarity)
     links = spanning_links(profiles, similarity, tile_documents)
-    members = connected_components(links).toDF("doc_id", "component")
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = sizes.join(spread_join(members, least, ["component"]), "doc_id", "left")
-    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    grouped = sizes.join(least_reachable(links).toDF("doc_id", "least"), "doc_id", "left")
+    grouped = grouped.withColumn("component_id", F.coalesce("least", "doc_id"))
     return grouped.select(original_id("doc_id"), "n_shingles", original_id("component_id"))
 
 

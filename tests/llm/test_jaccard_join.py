@@ -1,10 +1,11 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from listenlake.llm import queries
+from listenlake.llm.components import least_reachable
 from listenlake.llm.identities import identified_documents
 from listenlake.llm.jaccard_join import Cell, similar_groups, spanning_links
 from listenlake.llm.shingles import Similarity, profile_documents
@@ -91,5 +92,11 @@ def test_the_threshold_links_and_shared_and_null_ids(spark):
     assert components == {3: 3, 4: 3, 5: 5, None: None, 6: None}
 
 
+def test_a_long_chain_leads_to_its_least_node(spark):
+    chain = random.Random(7).sample(range(100), 100)
+    edges = spark.createDataFrame([*pairwise(chain), (500, 500)], "source long, target long")
+    assert sorted(least_reachable(edges).collect()) == [(node, 0) for node in range(1, 100)]
+
+
 def test_no_documents(spark):
     assert similar_groups(documents_of(spark, [])).collect() == []
