@@ -6,13 +6,14 @@ scripts, spellings and registers need not share one mean.
 
 A text is rejected if even its nearest centroid is far away. Short texts are far from everything:
 the cosine between n draws and their distribution is about 1 / sqrt(1 + spread / n). Each language's
-`spread` is learned, and its radius follows that curve.
+`spread` is learned. The radius follows the square of that curve, as a few foreign words also weigh
+more in a short text.
 """
 
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class LanguageModel:
         cosines = _unit(counts * self.idf[features]) @ self.centroids.take(features, axis=0)
         nearest = cosines.argmax()
         cosine = min(1.0, float(cosines[nearest]))
-        radius = 1 - min_closeness / np.sqrt(1 + self.spreads[nearest] / counts.sum())
+        radius = 1 - min_closeness / (1 + self.spreads[nearest] / counts.sum())
         return self.languages[nearest], cosine, bool(1 - cosine > radius)
 
 
@@ -72,14 +73,10 @@ def fit_languages(
     usable = labelled.select(F.col("lang").cast("string"), tasks.whole_text())
     usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_frequencies(usable.select("text"))
-    counted = tasks.map_batches(
-        _examples(usable, examples_per_language),
-        _count_examples,
-        "lang string, hash long, features array<int>, counts array<float>",
-    )
-    cluster = partial(_cluster, idf=idf, clusters=centroids_per_language)
-    fitted = counted.groupBy("lang").applyInArrow(
-        lambda examples: cluster(examples), "lang string, spread double, centroid binary"
+    examples = _examples(usable, examples_per_language)
+    fitted = examples.groupBy("lang").applyInArrow(
+        lambda own: _cluster(own, idf, centroids_per_language),
+        "lang string, spread double, centroid binary",
     )
     rows = fitted.limit(MAX_CENTROIDS + 1).toArrow().sort_by("lang").to_pylist()
     if len(rows) > MAX_CENTROIDS:
@@ -98,7 +95,7 @@ def language_of(
 ) -> Column:
     """A struct of `lang_pred`, `score` (the cosine) and `rejected` for the whole of each `text`.
 
-    A text is rejected if its cosine is under `min_closeness` times what is usual at its length; it
+    A text is rejected if its cosine is under `min_closeness`, or less than that if it is short; it
     still names the nearest language. Null and texts without a letter are `und`, score 0 and are
     rejected. Ties go to the first language in the alphabet. Nothing is shuffled.
     """
@@ -162,29 +159,20 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _examples(usable: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts with the least hashes. They are chosen without shuffling the others."""
-    hashed = usable.select("lang", F.xxhash64("text").alias("hash"), "text")
-    least = hashed.select("lang", "hash").distinct()
-    for group in (["lang", F.pmod("hash", F.lit(256))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
-        least = least.withColumn("place", place).where(F.col("place") <= per_language)
-    last = tasks.settle(least.groupBy("lang").agg(F.max("hash").alias("last")))
-    chosen = hashed.join(last, "lang").where("hash <= last")
-    return chosen.select("lang", "hash", "text").distinct()
-
-
-def _count_examples(batches: tasks.Batches) -> tasks.Batches:
-    for batch in batches:
-        features, counts = zip(*map(ngram_counts, batch["text"].to_pylist()))
-        vectors = {"features": list(features), "counts": list(counts)}
-        yield pa.record_batch({"lang": batch["lang"], "hash": batch["hash"], **vectors})
+    """Distinct texts with the least hashes. Hardly more than those are shuffled and sorted."""
+    hashed = usable.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    texts = tasks.settle(hashed.groupBy("lang").agg(F.count_distinct("hash").alias("texts")))
+    expected_place = F.col("hash") / 2.0**63 * F.col("texts")
+    drawn = hashed.join(texts, "lang").where(expected_place <= per_language)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    ranked = drawn.distinct().withColumn("place", place)
+    return ranked.where(F.col("place") <= per_language).select("lang", "hash", "text")
 
 
 def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
     vectors, lengths, rows = [], [], []
-    for row in np.argsort(examples["hash"].to_numpy()):
-        features = examples["features"][row].values.to_numpy()
-        counts = examples["counts"][row].values.to_numpy()
+    for text in examples.sort_by("hash")["text"]:
+        features, counts = ngram_counts(text.as_py())
         if len(features):
             vectors.append((features, _unit(counts * idf[features])))
             lengths.append(counts.sum())
