@@ -31,7 +31,7 @@ SHARD_MULTIPLIER = 0x9E3779B1
 EMPTY_GRAM = 1
 
 # Perplexities are ranked in bands of this many to a factor of e.
-BANDS_PER_NAT = 4096
+BANDS_PER_NAT = 256
 
 
 def classify_by_perplexity(
@@ -46,7 +46,9 @@ def classify_by_perplexity(
     the threshold is kept, so ties stay together. A repeated row counts each time, and a null id is
     scored but never trusted. With nothing trusted, all rows are kept. No rows give no rows.
     """
-    trusted = kneser_ney.compressed(documents).join(trusted_ids.select("doc_id"), "doc_id", "semi")
+    # The ids grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
+    ids = trusted_ids.select("doc_id").distinct().hint("shuffle_hash")
+    trusted = kneser_ney.compressed(documents).join(ids, "doc_id", "semi")
     scored = tasks.settle(perplexities(documents, kneser_ney.train(trusted, order)))
     band = F.floor(F.log("perplexity") * BANDS_PER_NAT)
     histogram = scored.groupBy("lang", "perplexity").count()
@@ -128,10 +130,11 @@ def _score(
     grams, _ = _distinct_ngrams(rows, order, shards)
     weights = _summed_weights(grams, short.value, range(1, min(SHARDED_ORDER, order + 1)))
     weights += np.frombuffer(b"".join(answered.sort_by("shard")["weights"].to_pylist()), "<f4")
-    index, totals, symbols = pd.Index(grams), [], []
+    # Raw n-grams crowd into few slots of this hash table; an odd multiplier spreads them.
+    index, totals, symbols = pd.Index(grams * SHARD_MULTIPLIER), [], []
     for portion in kneser_ney.ngram_portions(rows["packed"].to_pylist(), order):
         lengths = np.array(list(map(len, portion)))
-        found = weights[index.get_indexer(np.concatenate(portion))]
+        found = weights[index.get_indexer(np.concatenate(portion) * SHARD_MULTIPLIER)]
         totals.extend(np.add.reduceat(found, np.cumsum(lengths) - lengths))
         symbols.extend(lengths - 1)
     to_uniform = _summed_weights(np.array([EMPTY_GRAM]), short.value, [0])
