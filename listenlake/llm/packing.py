@@ -1,8 +1,8 @@
 """Packing documents into training sequences, in order, with cuts chosen by dynamic programming.
 
 The documents form one stream of tokens in order of their ids. A sequence may end after a document
-for free, or after a sentence for a penalty. The cuts with the least padding plus penalties are found
-in linear time, because the best previous cut is the minimum of a sliding window.
+for free, or after a sentence for a penalty. The cuts with the least padding plus penalties are
+found in linear time, because the best previous cut is the minimum of a sliding window.
 
 To run in parallel, the stream is divided into stretches of some hundred consecutive documents, each
 of which starts a new sequence. That costs half a sequence of padding per stretch.
@@ -20,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm import tasks
-from listenlake.llm.tokenizing import TOKEN, default_tokenizer_file, encoder_for
+from listenlake.llm import arrays, tasks
+from listenlake.llm.tokenizing import TOKEN, default_tokenizer_file, encoder_for, token_bytes
 
 # The borders of the stretches are quantiles of at most `MAX_PROBES` ids, chosen by their hashes.
 MAX_PROBES = 1 << 21
 PROBES_PER_STRETCH = 16
 
-# A stretch with more characters than this is planned in several parts.
-PLANNED_CHARS = 4 << 20
-DOCUMENT_CHARS = 50
+# A stretch with more bytes than this is planned in several parts.
+PLANNED_BYTES = 4 << 20
+DOCUMENT_BYTES = 50
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Layout:
         self, document_ends: np.ndarray, sentence_ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which a sequence may start or end, from 0 on, and their penalties."""
-        ends = np.union1d(np.append(0, document_ends), sentence_ends)
+        ends = arrays.distinct(np.concatenate([[0], document_ends, sentence_ends]))
         longest = min(self.long_sentence, self.capacity)
         step = max(1, longest // 8)
         long = np.flatnonzero(np.diff(ends) > longest)
@@ -77,9 +77,11 @@ def pack(
     A null or empty text is just the end id. A long text is cut as often as needed. A repeated row
     is packed each time, equal ids in order of their texts, null ids first. No rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tasks.whole_text())
+    texts = tasks.utf8_documents(documents)
     stretch = _stretch_of(texts.select("doc_id"), stretch_documents).alias("stretch")
-    ordered = texts.select(stretch, "doc_id", "text").repartition("stretch")
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = texts.select(stretch, "doc_id", "text")
+    ordered = ordered.repartitionById(partitions, F.col("stretch").cast("int"))
     return tasks.map_batches(
         ordered.sortWithinPartitions("stretch", "doc_id", "text"),
         partial(_pack_stretches, layout=layout, path=tokenizer_file or default_tokenizer_file()),
@@ -97,7 +99,7 @@ def sequences(pieces: DataFrame, capacity: int = Layout.capacity, pad_id: int =
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * TOKEN.itemsize, F.lit(_token(pad_id))).alias("ids"),
+            F.rpad(joined, capacity * TOKEN.itemsize, F.lit(token_bytes([pad_id]))).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
@@ -144,13 +146,14 @@ def _stretch_of(ids: DataFrame, stretch_documents: int) -> Column:
 
 
 def _pack_stretches(batches: tasks.Batches, layout: Layout, path: str) -> tasks.Batches:
-    encoder, end = encoder_for(path), _token(layout.end_id)
+    encoder = encoder_for(path)
     for stretch, rows in groupby(tasks.rows_of(batches), itemgetter(0)):
         sequence_id = stretch << 32
-        for part in tasks.portions(rows, lambda row: len(row[2]) + DOCUMENT_CHARS, PLANNED_CHARS):
+        for part in tasks.portions(rows, lambda row: len(row[2]) + DOCUMENT_BYTES, PLANNED_BYTES):
             _, doc_ids, texts = zip(*part)
-            stream, offsets = tasks.concatenated(encoder.encode(text) + end for text in texts)
-            ids, borders = stream.view(TOKEN), offsets // TOKEN.itemsize
+            ids, ends = encoder.encode(texts)
+            ids = np.insert(ids, ends, layout.end_id)
+            borders = np.append(0, ends) + np.arange(len(texts) + 1)
             positions, penalties = layout.candidates(borders[1:], encoder.sentence_ends(ids))
             cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), layout.capacity))
             yield _pieces(pa.array(doc_ids, pa.int64()), ids, borders, cuts, sequence_id)
@@ -161,7 +164,7 @@ def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, borders: np.ndarray, cuts: np.ndarray, first_sequence: int
 ) -> pa.RecordBatch:
     """Split `ids` at the `borders` of documents and at the `cuts` between sequences."""
-    edges = np.union1d(borders, cuts)
+    edges = arrays.distinct(np.append(borders, cuts))
     starts = edges[:-1]
     document = np.searchsorted(borders, starts, side="right") - 1
     sequence = np.searchsorted(cuts, starts, side="right") - 1
@@ -176,7 +179,3 @@ def _pieces(
             "ids": [piece.tobytes() for piece in np.split(ids, starts[1:])],
         }
     )
-
-
-def _token(token_id: int) -> bytes:
-    return np.array(token_id, TOKEN).tobytes()

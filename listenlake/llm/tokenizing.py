@@ -1,19 +1,43 @@
-"""Token ids and sentence ends from a byte-level BPE tokenizer file."""
+"""Token ids and sentence ends from a byte-level BPE tokenizer file.
+
+Such a tokenizer divides a text into words and encodes each on its own. Texts can therefore be cut
+wherever it is certain to divide them, and every distinct fragment needs encoding only once.
+"""
 
 import os
 import re
+import string
+import struct
+from collections.abc import Sequence
 from functools import cache, lru_cache
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
+from listenlake.llm.tasks import concatenated
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_FRAGMENTS = 500_000
+
+BYTES = np.arange(256)
+IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
+# À to ÿ begin with this byte, and all but × and ÷ are letters.
+ACCENTED = 0xC3
+ENDS_ACCENTED_LETTER = ~np.isin(BYTES, ["×".encode()[1], "÷".encode()[1]])
+# The first bytes in UTF-8 that no white space character has.
+STARTS_VISIBLE = np.isin(BYTES, [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-# A byte-level tokenizer never merges a visible character with the space that follows it.
-SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# A fragment that the tokenizer would not divide further.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# A byte-level vocabulary spells these bytes as themselves, and the others from U+0100 on.
+PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SPELLING = dict(zip(sorted({*range(0x100)} - PRINTABLE_BYTES), count(0x100)))
+BYTE_SPELLING |= {byte: byte for byte in PRINTABLE_BYTES}
 
 # A full stop ends a sentence if white space follows; a line break or an ideographic stop always.
 WEAK_END = re.compile(r"""[.!?…]["')\]»”’]*\Z""")
@@ -26,39 +50,76 @@ def default_tokenizer_file() -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for a whole text, but encodes a common word once."""
+    """Gives the ids that the tokenizer gives for whole texts, without special tokens added."""
 
     def __init__(self, path: str):
         self._tokenizer = tokenizer = Tokenizer.from_file(path)
         splitter = tokenizer.pre_tokenizer
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer:
+        reserved = set("".join(added))
+        would_be_cut = reserved & set(string.whitespace)
+        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer or would_be_cut:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        self._spaced_word = lru_cache(REMEMBERED_WORDS)(lambda word: self._ids(" " + word))
+        self._starts_word = STARTS_VISIBLE & ~np.isin(BYTES, [token.encode()[0] for token in added])
+        self._ends_word = np.isin(BYTES, list(map(ord, set(string.punctuation) - reserved)))
+        self._merge = tokenizer.model.tokenize
+        self._remembered_ids = lru_cache(REMEMBERED_FRAGMENTS)(self._fragment_ids)
         every_id = [[token] for token in range(tokenizer.get_vocab_size())]
         spelled = tokenizer.decode_batch(every_id, skip_special_tokens=False)
         self._weak_end = np.array([bool(WEAK_END.search(token)) for token in spelled])
         self._strong_end = np.array([bool(STRONG_END.search(token)) for token in spelled])
         self._starts_blank = np.array([token[:1].isspace() for token in spelled])
 
-    def encode(self, text: str) -> bytes:
-        """The ids of `text`, without special tokens added, as an array of `TOKEN`."""
-        first, *others = SPACE_AFTER_WORD.split(text)
-        return self._ids(first) + b"".join(map(self._spaced_word, others))
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 `texts` in one array, and where each text's ids end."""
+        data, offsets = concatenated(texts)
+        cuts = self._cuts(data, offsets)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        fragments = fragments.dictionary_encode()
+        distinct = map(self._remembered_ids, fragments.dictionary.to_numpy(zero_copy_only=False))
+        _, ends, ids = pa.array(list(distinct), pa.large_binary()).take(fragments.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, offsets[1:])] // TOKEN.itemsize
+        return np.frombuffer(ids, TOKEN, ends[-1]), ends
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """The positions inside `ids` before which a sentence has ended."""
-        before, after = ids[:-1], ids[1:]
-        ended = self._strong_end[before] | (self._weak_end[before] & self._starts_blank[after])
-        return np.flatnonzero(ended) + 1
-
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN).tobytes()
+        weak = np.flatnonzero(self._weak_end.take(ids[:-1])) + 1
+        strong = np.flatnonzero(self._strong_end.take(ids[:-1])) + 1
+        return np.sort(np.append(strong, weak[self._starts_blank[ids[weak]]]))
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Before a word's space, around a line break that leads to one, and after its letters."""
+        starts_word = np.append(self._starts_word.take(data), False)
+        starts_word[offsets] = False
+        before, before_word = data[:-1], starts_word[1:-1]
+        is_break = before_word & (before == ord("\n"))
+        after_letter = IS_LETTER.take(before)
+        accented = np.flatnonzero(before[:-1] == ACCENTED) + 1
+        after_letter[accented] = ENDS_ACCENTED_LETTER[before[accented]]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = is_break | (before_word & (before == ord(" ")))
+        is_cut[1:-1] |= is_break | (after_letter & self._ends_word.take(data[1:]))
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _fragment_ids(self, fragment: bytes) -> bytes:
+        """Most of the tokenizer's time goes into dividing its input, which a word can skip."""
+        text = fragment.decode()
+        if PLAIN_WORD.fullmatch(text):
+            spelled = fragment.decode("latin-1").translate(BYTE_SPELLING)
+            return token_bytes([token.id for token in self._merge(spelled)])
+        return token_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def token_bytes(ids: list[int]) -> bytes:
+    """`ids` as an array of `TOKEN`."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache
 def encoder_for(path: str) -> Encoder:
-    """One encoder per file and process, so that tasks share its remembered words."""
+    """One encoder per file and process, so that tasks share what it remembers."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)

@@ -14,6 +14,7 @@ from listenlake.llm.tokenizing import TOKEN, default_tokenizer_file, encoder_for
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, stored_rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "a", "'s", "é", "7", ".", "😀", "<|endoftext|>"]
+FRAGMENTS += ["×", "%", "'", "\u2003", "漢"]
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +24,10 @@ def ids_of():
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
-def test_encoding_by_word_gives_the_ids_of_the_whole_text(ids_of, text):
-    encoded = encoder_for(default_tokenizer_file()).encode(text)
-    assert np.frombuffer(encoded, TOKEN).tolist() == ids_of(text)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_encoding_by_fragments_gives_the_ids_of_the_whole_texts(ids_of, texts):
+    ids, ends = encoder_for(default_tokenizer_file()).encode([text.encode() for text in texts])
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == list(map(ids_of, texts))
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 25)), min_size=1, max_size=30))
