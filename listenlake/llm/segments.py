@@ -22,6 +22,9 @@ from listenlake.llm import arrays, packets, tasks
 # Bounds the broadcast list at 8 MB. An anchor beyond it keeps its segments together.
 MAX_CROWDED_ANCHORS = 1 << 20
 
+# So much text is hashed at a time, to keep the hashes in the processor's cache.
+CACHED_BYTES = 48 << 10
+
 
 class Segments(NamedTuple):
     """Runs of `windows` windows, the first at `start` in text number `text`."""
@@ -60,6 +63,15 @@ def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> Da
 
 def cut_segments(texts: list[bytes], length: int, crowded: np.ndarray) -> Segments:
     """The segments that together hold every window of `texts` once."""
+    parts, first = [], 0
+    for portion in tasks.portions(texts, len, CACHED_BYTES):
+        part = _cut_portion(portion, length, crowded)
+        parts.append(part._replace(text=part.text + first))
+        first += len(portion)
+    return Segments(*map(np.concatenate, zip(*parts)))
+
+
+def _cut_portion(texts: list[bytes], length: int, crowded: np.ndarray) -> Segments:
     data, offsets = tasks.concatenated([*texts, bytes(length)])
     hasher = arrays.RangeHasher(data)
     third = max(1, length // 3)

@@ -3,7 +3,7 @@
 One suffix array of a whole corpus would tie every task to every other. Instead the texts are cut
 into segments that are shuffled by their anchors, so that all occurrences of a window meet in one
 collection of bounded size. Copies of a segment enter it once, with the earliest of their places. A
-segment that is then alone under its anchor has nothing to be compared with, and needs no rows.
+segment whose middle occurs nowhere else under its anchor cannot match, and needs no rows.
 
 Each collection's suffix array comes from its column-wise Burrows-Wheeler transform. Neighbouring
 rows with a common prefix of a window's length form a run of equal windows, and the earliest of each
@@ -12,7 +12,7 @@ run is the original. Every other window of a suspect segment is removed.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +30,9 @@ COLLECTION_SEGMENTS = 16_384
 COMBINED_SEGMENTS = 100_000
 DOCUMENTS_PER_SHARD = 20_000
 
+# Of more segments under one anchor, all enter the collection: searching them would cost more.
+SCREENED_SEGMENTS = 1024
+
 PLACED = pa.schema(
     {"anchor": pa.int64(), "segment": pa.binary(), "doc_id": pa.int64(), "start": pa.int32()}
 )
@@ -112,29 +115,35 @@ def _spell_segments(batches: tasks.Batches, length: int) -> tasks.Batches:
 def _find_originals(batches: tasks.Batches, length: int, folder: str, shards: int) -> tasks.Batches:
     """Segments arrive by anchor and place. A collection only ends where the anchor changes."""
 
-    def anchored() -> Iterator[tuple[Collection, bool]]:
+    def by_anchor() -> Iterator[Collection]:
         for _, rows in groupby(tasks.rows_of(batches), itemgetter(0)):
             distinct = {}
             for _, segment, doc_id, start in rows:
                 distinct.setdefault(segment, (doc_id, start))
-            yield distinct, len(distinct) > 1 or _may_repeat_itself(segment, length)
+            yield distinct
 
     with SpillFolder(folder) as spill:
-        for groups in tasks.portions(anchored(), lambda group: len(group[0]), COLLECTION_SEGMENTS):
-            collection, alone = {}, {}
-            for distinct, has_rival in groups:
-                (collection if has_rival else alone).update(distinct)
-            whole = [(*place, len(segment) - length + 1) for segment, place in alone.items()]
+        for groups in tasks.portions(by_anchor(), len, COLLECTION_SEGMENTS):
+            collection, whole = {}, []
+            for group in groups:
+                for segment, has_rival in zip(group, _have_rivals(group, length)):
+                    if has_rival:
+                        collection[segment] = group[segment]
+                    else:
+                        whole.append((*group[segment], len(segment) - length + 1))
             found = np.array(whole, np.int64).reshape(-1, 3).T
             if collection:
                 found = np.hstack([found, original_windows(collection, length, spill)])
             yield packets.to_documents(*found, shards=shards)
 
 
-def _may_repeat_itself(segment: bytes, length: int) -> bool:
-    """Were two of its windows equal, the bytes that all of them cover would occur again."""
-    last_start = len(segment) - length
-    return segment.find(segment[last_start:length], last_start + 1) >= 0
+def _have_rivals(group: Collection, length: int) -> Iterator[bool]:
+    """A window can only repeat if the bytes that all windows of its segment cover occur twice."""
+    if len(group) > SCREENED_SEGMENTS:
+        return repeat(True)
+    together = b"".join(group)
+    cores = (segment[len(segment) - length : length] for segment in group)
+    return (together.find(core) != together.rfind(core) for core in cores)
 
 
 def _trim(batches: tasks.Batches, length: int) -> tasks.Batches:
