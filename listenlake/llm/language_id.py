@@ -162,8 +162,10 @@ def _examples(usable: DataFrame, per_language: int) -> DataFrame:
     """Distinct texts with the least hashes. Hardly more than those are shuffled and sorted."""
     hashed = usable.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
     texts = tasks.settle(hashed.groupBy("lang").agg(F.count_distinct("hash").alias("texts")))
+    if texts.count() > MAX_CENTROIDS:
+        raise ValueError(f"over {MAX_CENTROIDS} languages, each of which needs a centroid")
     expected_place = F.col("hash") / 2.0**63 * F.col("texts")
-    drawn = hashed.join(texts, "lang").where(expected_place <= per_language)
+    drawn = hashed.join(F.broadcast(texts), "lang").where(expected_place <= per_language)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     ranked = drawn.distinct().withColumn("place", place)
     return ranked.where(F.col("place") <= per_language).select("lang", "hash", "text")

@@ -1,8 +1,10 @@
 import random
 import zlib
 
+import pytest
+
 from listenlake.llm import queries
-from listenlake.llm.language_id import fit_languages, language_of
+from listenlake.llm.language_id import MAX_CENTROIDS, fit_languages, language_of
 from tests.llm.corpora import by_id, documents_of, prose, stored_rows
 
 # Two invented languages, the first of which is written in two scripts, and one that is not learned.
@@ -52,6 +54,12 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert verdicts(spark, model, ["same words"])[0][0] == "mm"
 
 
+def test_more_languages_than_the_model_can_hold_are_refused(spark):
+    rows = [(n, "words", f"lang{n}") for n in range(MAX_CENTROIDS + 1)]
+    with pytest.raises(ValueError, match="languages"):
+        fit_languages(documents_of(spark, rows))
+
+
 def test_without_documents_nothing_is_recognised(spark):
     model = fit_languages(documents_of(spark, []))
     assert verdicts(spark, model, ["words"]) == [("und", 0.0, True)]
