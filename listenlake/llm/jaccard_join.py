@@ -5,7 +5,7 @@ pair is only verified if it does so under every one of several orders (Rong and
 
 Pairs never become rows. Documents that share a prefix token under the first order meet in the cell
 of that token's leader. There the filters are intersected, candidates are verified, and only what
-connects the cell's documents is reported.
+connects the cell's documents is reported. `jaccard_pairs` reports every link instead.
 
 A crowded cell is cut into tiles that all get the same few pivots. Documents that reach the same
 pivot are known to be connected, so only the others are compared across tiles. A group of copies of
@@ -13,28 +13,19 @@ any size thus costs linear work, and still no link that matters is missed.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import tasks
+from listenlake.llm.cells import BOTH, LEFT, RIGHT, Cell, all_of, map_cells, one_of, tile_count
 from listenlake.llm.components import least_reachable
 from listenlake.llm.identities import identified_documents, original_id
-from listenlake.llm.shingles import ORDER_BITS, Similarity, profile_documents
+from listenlake.llm.shingles import Similarity, profile_documents
+from listenlake.operators.skew import hot_keys
 
 PIVOTS = 8
-TILE_TOKENS = 1 << 20
-FILTER_COLUMNS = 4096
-ROWS_PER_BATCH = 10_000
-
-# Within a cell, documents on the left are compared with those on the right.
-LEFT, RIGHT, BOTH = 1, 2, 3
-ROOTED = pa.schema({name: pa.int64() for name in ("leader", "doc_id", "size", "root")})
 
 
 def similar_groups(
@@ -59,14 +50,15 @@ def similar_groups(
 
 def spanning_links(profiles: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
     """Edges from `source` to `target` that have the same components as all links together."""
-    tiles = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum("size") / TILE_TOKENS))
+    tiles = tile_count(tile_documents)
     members = profiles.select(F.explode("leaders").alias("leader"), "doc_id", "size", "tokens")
     crowds = members.groupBy("leader").agg(F.count("*").alias("members"), tiles.alias("tiles"))
     crowds = tasks.settle(crowds.where("tiles > 1"))
+    by_leader = hot_keys(members, "leader")
 
     is_pivot = F.pmod(F.hash("doc_id"), F.col("members")) < PIVOTS
-    own_tiles = F.when(is_pivot, _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
-    dealt = members.join(crowds, "leader", "left").fillna({"tiles": 1, "members": 1})
+    own_tiles = F.when(is_pivot, all_of("tiles")).otherwise(F.array(one_of("tiles")))
+    dealt = by_leader.join(members, crowds, "left").fillna({"tiles": 1, "members": 1})
     dealt = dealt.withColumn("row", F.explode(own_tiles))
     cells = dealt.withColumns({"column": F.col("row"), "side": F.lit(BOTH), "late": ~is_pivot})
     rooted = tasks.settle(_connect(cells, similarity))
@@ -74,113 +66,33 @@ def spanning_links(profiles: DataFrame, similarity: Similarity, tile_documents:
     if crowds.isEmpty():
         return links.toDF("source", "target")
 
-    crowded = rooted.join(crowds, "leader", "left_semi")
+    crowded = by_leader.join(rooted, crowds, "left_semi")
     followings = crowded.groupBy("leader", "root").count()
     main = followings.groupBy("leader").agg(F.max(F.struct("count", "root")).root.alias("main"))
     strays = tasks.settle(
-        crowded.join(tasks.settle(main), "leader")
+        by_leader.join(crowded, tasks.settle(main))
         .groupBy("leader", "doc_id", "size")
         .agg(F.bool_or(F.col("root") == F.col("main")).alias("settled"))
         .where("NOT settled")
     )
     grids = strays.groupBy("leader").agg(tiles.alias("rows")).join(crowds, "leader")
-    gridded = members.join(tasks.settle(grids), "leader").withColumn("late", F.lit(False))
+    gridded = by_leader.join(members, tasks.settle(grids)).withColumn("late", F.lit(False))
     left = gridded.join(strays, ["leader", "doc_id"], "left_semi").withColumns(
-        {"row": _one_of("rows"), "column": F.explode(_all_of("tiles")), "side": F.lit(LEFT)}
+        {"row": one_of("rows"), "column": F.explode(all_of("tiles")), "side": F.lit(LEFT)}
     )
     right = gridded.withColumns(
-        {"row": F.explode(_all_of("rows")), "column": _one_of("tiles"), "side": F.lit(RIGHT)}
+        {"row": F.explode(all_of("rows")), "column": one_of("tiles"), "side": F.lit(RIGHT)}
     )
     across = _connect(left.unionByName(right), similarity).select("doc_id", "root")
     return links.union(tasks.settle(across.where("doc_id != root"))).toDF("source", "target")
 
 
-class Cell:
-    """The profiles that have met in one place."""
-
-    def __init__(self, sizes: list[int], profiles: list[bytes], similarity: Similarity):
-        data, offsets = tasks.concatenated(profiles)
-        flagged, borders = data.view(np.int64), offsets // 8
-        self._similarity = similarity
-        self._sizes = np.array(sizes)
-        self._flags = flagged.astype(np.uint8)
-        self._owners = np.repeat(np.arange(len(sizes)), np.diff(borders))
-        tokens, self._codes = np.unique(flagged >> ORDER_BITS, return_inverse=True)
-        self._sets = np.split(self._codes, borders[1:-1])
-        self._marked = np.zeros(len(tokens), bool)
-
-    def candidates(self) -> np.ndarray:
-        """A matrix of the pairs whose sizes are close and whose prefixes meet under every order."""
-        close = self._sizes[:, None] >= self._similarity.least_overlap(self._sizes)
-        passed = close & close.T
-        for order in range(self._similarity.orders):
-            passed &= self._prefixes_meet(order)
-        return passed
-
-    def verified(self, document: int, others: np.ndarray) -> np.ndarray:
-        """Those of `others` that `document` links to."""
-        self._marked[self._sets[document]] = True
-        overlaps = np.array([np.count_nonzero(self._marked[self._sets[at]]) for at in others])
-        self._marked[self._sets[document]] = False
-        unions = self._sizes[document] + self._sizes[others] - overlaps
-        return others[100 * overlaps >= self._similarity.percent * unions]
-
-    def roots(self, sides: np.ndarray) -> np.ndarray:
-        """The first document that each is connected to. Connected pairs are not verified again."""
-        opposite = (sides[:, None] & LEFT > 0) & (sides & RIGHT > 0)
-        candidates = self.candidates() & (opposite | opposite.T)
-        roots = np.full(len(sides), -1)
-        for root in range(len(sides)):
-            if roots[root] >= 0:
-                continue
-            roots[root], reached = root, [root]
-            for document in reached:
-                if len(others := np.flatnonzero(candidates[document] & (roots < 0))):
-                    linked = self.verified(document, others)
-                    roots[linked] = root
-                    reached.extend(linked)
-        return roots
-
-    def _prefixes_meet(self, order: int) -> np.ndarray:
-        in_prefix = np.flatnonzero(self._flags & (1 << order))
-        tokens, columns = np.unique(self._codes[in_prefix], return_inverse=True)
-        owners, count = self._owners[in_prefix], len(self._sizes)
-        meet = np.zeros((count, count), bool)
-        for first in range(0, len(tokens), FILTER_COLUMNS):
-            inside = (columns >= first) & (columns < first + FILTER_COLUMNS)
-            holds = np.zeros((count, min(FILTER_COLUMNS, len(tokens) - first)), np.float32)
-            holds[owners[inside], columns[inside] - first] = 1
-            meet |= holds @ holds.T > 0
-        return meet
-
-
 def _connect(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of each document in each cell. Those that are not `late` come first."""
-    cell = ["leader", "row", "column"]
-    ordered = cells.repartition(*cell).sortWithinPartitions(*cell, "late", "doc_id")
-    return tasks.map_batches(
-        ordered.select(*cell, "doc_id", "size", "tokens", "side"),
-        partial(_connect_cells, similarity=similarity),
-        "leader long, doc_id long, size long, root long",
-    )
-
-
-def _connect_cells(batches: tasks.Batches, similarity: Similarity) -> tasks.Batches:
-    def rooted() -> Iterator[tuple]:
-        for _, rows in groupby(tasks.rows_of(batches), itemgetter(0, 1, 2)):
-            leaders, _, _, doc_ids, sizes, profiles, sides = zip(*rows)
-            roots = [0]
-            if len(doc_ids) > 1:
-                roots = Cell(sizes, profiles, similarity).roots(np.array(sides))
-            yield from zip(leaders, doc_ids, sizes, (doc_ids[root] for root in roots))
-
-    for rows in tasks.portions(rooted(), lambda row: 1, ROWS_PER_BATCH):
-        yield tasks.batch_of(rows, ROOTED)
-
-
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
+    def connect(leaders, rows, columns, late, doc_ids, sizes, tokens, sides) -> Iterator[tuple]:
+        roots = Cell(sizes, tokens, similarity).roots(np.array(sides)) if len(sides) > 1 else [0]
+        return zip(leaders, doc_ids, sizes, (doc_ids[root] for root in roots))
 
-def _all_of(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    members = cells.select("leader", "row", "column", "late", "doc_id", "size", "tokens", "side")
+    return map_cells(members, ["late", "doc_id"], connect, "leader", "doc_id", "size", "root")

@@ -1,0 +1,94 @@
+"""Every link of the Jaccard self-join, for uses that need more than the groups.
+
+The filters are those of `jaccard_join`. Documents with equal sets form a class and are joined once,
+through their least id, so copies never become pairs. The work grows with the links between classes:
+where thousands of different texts all link, `jaccard_join.similar_groups` is far cheaper.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from listenlake.llm import tasks
+from listenlake.llm.cells import BOTH, LEFT, RIGHT, Cell, all_of, map_cells, one_of, tile_count
+from listenlake.llm.identities import identified_documents, original_id
+from listenlake.llm.shingles import Similarity, profile_documents
+from listenlake.operators.graphs import both_directions
+from listenlake.operators.skew import spread_join
+
+TOKEN_BYTES = 8
+
+
+class SimilarPairs(NamedTuple):
+    """The result of the join.
+
+    `members` has every document's `doc_id`, `n_shingles`, `class_id` and `n_links`, the number of
+    other documents that it links to. `pairs` has each two classes `a` < `b` that link, with their
+    `shared` shingles and their `similarity`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_documents: int = 512
+) -> SimilarPairs:
+    """Join `documents` (`doc_id`, `text`) to themselves; see `jaccard_join.similar_groups`.
+
+    A null or blank text is a class of its own without links. A pair exactly at the threshold links.
+    Rows that share an id are one document, and null is the least id. No rows give no rows.
+    """
+    sizes, profiles = profile_documents(identified_documents(documents), similarity)
+    classed = tasks.settle(_with_classes(sizes, profiles))
+    leading = profiles.join(classed.where("doc_id = class_id"), "doc_id", "left_semi")
+    links = tasks.settle(_all_links(leading, similarity, tile_documents))
+
+    classes = classed.groupBy("class_id").count()
+    partners = both_directions(links, "a", "b").toDF("class_id", "partner")
+    beyond = spread_join(partners, classes.toDF("partner", "count"), ["partner"]).drop("partner")
+    others = (F.sum("count") - 1).alias("n_links")
+    reach = classes.unionByName(beyond).groupBy("class_id").agg(others)
+    members = spread_join(classed, reach, ["class_id"])
+    jaccard = (F.col("shared") / F.col("either")).alias("similarity")
+    return SimilarPairs(
+        members.select(original_id("doc_id"), "n_shingles", original_id("class_id"), "n_links"),
+        links.select(original_id("a"), original_id("b"), "shared", jaccard),
+    )
+
+
+def _with_classes(sizes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Equal sets have no shingle of their own, so their profiles are whole and equal."""
+    whole = profiles.where(F.octet_length("tokens") == TOKEN_BYTES * F.col("size"))
+    digests = tasks.settle(whole.select("doc_id", F.sha2("tokens", 256).alias("digest")))
+    least = digests.groupBy("digest").agg(F.min("doc_id").alias("least"))
+    classed = sizes.join(spread_join(digests, least, ["digest"]), "doc_id", "left")
+    return classed.select(*sizes.columns, F.coalesce("least", "doc_id").alias("class_id"))
+
+
+def _all_links(profiles: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
+    """Each two tiles of a cell meet once, and a pair is verified in the first cell that has it."""
+
+    def link(leaders, rows, columns, doc_ids, sizes, tokens, sides, earlier) -> Iterator[tuple]:
+        for a, b, *counts in Cell(sizes, tokens, similarity).links(np.array(sides), earlier):
+            yield doc_ids[a], doc_ids[b], *counts
+
+    members = profiles.withColumn("leader", F.explode("leaders"))
+    crowds = members.groupBy("leader").agg(tile_count(tile_documents).alias("tiles"))
+    tiled = spread_join(members, tasks.settle(crowds.where("tiles > 1")), ["leader"], "left")
+    own, other = one_of("tiles"), F.col("other")
+    met = tiled.fillna({"tiles": 1}).withColumn("other", F.explode(all_of("tiles")))
+    cells = met.select(
+        "leader",
+        F.least(own, other).alias("row"),
+        F.greatest(own, other).alias("column"),
+        "doc_id",
+        "size",
+        "tokens",
+        F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH).alias("side"),
+        F.filter("leaders", lambda leader: leader < F.col("leader")).alias("earlier"),
+    )
+    return map_cells(cells, ["doc_id"], link, "a", "b", "shared", "either")

@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 
 from listenlake.llm import queries
+from listenlake.llm.cells import Cell
 from listenlake.llm.components import least_reachable
 from listenlake.llm.identities import identified_documents
-from listenlake.llm.jaccard_join import Cell, similar_groups, spanning_links
+from listenlake.llm.jaccard_join import similar_groups, spanning_links
+from listenlake.llm.jaccard_pairs import similar_pairs
 from listenlake.llm.shingles import Similarity, profile_documents
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, stored_rows
 
@@ -61,6 +63,36 @@ def test_crowds_that_need_tiles_and_odd_texts(cramped_spark, similarity):
     assert by_id(found) == brute_force(rows, similarity)
 
 
+def test_pairs_and_link_counts_equal_brute_force(cramped_spark):
+    rng = random.Random(8)
+    long = prose(rng, 40_000)
+    texts = [*families(rng), *ODD_TEXTS, *ODD_TEXTS, "A  b", "a\tB", long, long + " more"]
+    rng.shuffle(texts)
+    sets = [shingles(text, 3) for text in texts]
+    classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    links = [
+        (a, b, shared, shared / either)
+        for a, b in combinations(range(len(sets)), 2)
+        if (shared := len(sets[a] & sets[b]))
+        and 100 * shared >= 80 * (either := len(sets[a]) + len(sets[b]) - shared)
+    ]
+    documents = documents_of(cramped_spark, list(enumerate(texts)))
+    members, pairs = similar_pairs(documents, Similarity(width=3), tile_documents=10)
+    assert sorted(pairs.collect()) == [link for link in links if set(link[:2]) <= set(classes)]
+    assert by_id(members) == {
+        n: (n, len(own), classes[n], sum(n in link[:2] for link in links))
+        for n, own in enumerate(sets)
+    }
+
+
+def test_pairs_at_the_threshold_with_shared_and_null_ids(spark):
+    rows = [(None, "a b c d"), (3, "d c b a"), (3, "d c b a"), (4, "a b c d e"), (5, None)]
+    members, pairs = similar_pairs(documents_of(spark, rows), Similarity(width=1, percent=80))
+    assert pairs.collect() == [(None, 4, 4, 0.8)]
+    linked = {doc_id: row[2:] for doc_id, row in by_id(members).items()}
+    assert linked == {None: (None, 2), 3: (None, 2), 4: (4, 2), 5: (5, 0)}
+
+
 def test_a_large_group_of_copies_needs_about_one_link_each(spark):
     rng = random.Random(5)
     base = prose(rng, 100)
@@ -100,3 +132,4 @@ def test_a_long_chain_leads_to_its_least_node(spark):
 
 def test_no_documents(spark):
     assert similar_groups(documents_of(spark, [])).collect() == []
+    assert [rows.collect() for rows in similar_pairs(documents_of(spark, []))] == [[], []]
