@@ -1,11 +1,12 @@
 """An exact search for each set's most similar sets, by Jaccard similarity.
 
 A member of n sets links n * n pairs of them, so only narrow members, those of few sets, are joined
-in full. Their pairs give each set a bar: a similarity that enough of its partners are known to
-reach. Broad members are only counted for candidates, and only looked up where a partner that shares
-nothing else could still reach the bar.
+in full. Their pairs, and a few that signatures of the broad members suggest, give each set a bar: a
+similarity that enough of its partners are known to reach. Broad members are only counted for
+candidates, and only looked up where a partner that shares nothing else could still reach the bar.
 
-Sets that consist mostly of broad members get no useful bar, so their number still counts squared.
+That lookup compares bitmaps inside the join, so pairs below the bar do not become rows. Among sets
+that consist mostly of broad members, the number of those comparisons still grows with the square.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from listenlake.operators.cumulative import running_total
 from listenlake.operators.graphs import both_directions
 from listenlake.operators.overlap import commonest_first, jaccard
 from listenlake.operators.ranking import top_k
+from listenlake.operators.signatures import least_difference, sign_sets
 from listenlake.operators.skew import hot_keys, spread_join, tiled_self_join
 from listenlake.scratch import materialize, materialize_and_measure
 
@@ -34,53 +36,77 @@ def closest_sets(members: DataFrame, k: int, min_shared: int, broad_above: int)
     sets = counted.groupBy("set").agg(entry.alias("entry")).where(F.col("entry.size") >= min_shared)
     entries = materialize(hot_keys(members, "set").join(counted, sets).drop("set"))
     broad = entries.where(is_broad)
+    linkable = broad.where(F.col("entry.broad") >= min_shared)
+    signed = materialize(sign_sets(linkable, "entry"))
 
     meetings = tiled_self_join(entries.where(~is_broad), "member", "entry")
     met = both_directions(meetings.groupBy("a", "b").count(), "a", "b", "count")
     at_most = F.col("narrow") + F.least("a.broad", "b.broad")
     met = materialize(met.toDF("a", "b", "narrow").where(at_most >= min_shared))
 
-    def ranked(candidates: DataFrame) -> DataFrame:
+    def ranked(by_narrow: DataFrame, by_broad: DataFrame) -> DataFrame:
+        candidates = (
+            by_narrow.unionByName(by_broad, allowMissingColumns=True)
+            .groupBy("a", "b")
+            .agg(F.zeroifnull(F.max("narrow")).alias("narrow"))
+        )
         verified = _with_shared(materialize(candidates), broad).where(F.col("shared") >= min_shared)
         scored = verified.withColumn("similarity", _similarity(F.col("shared")))
         return top_k(scored, ["a"], "similarity", ["b.set"], k)
 
     promising = top_k(met, ["a"], _similarity((F.col("narrow") + at_most) / 2), ["b.set"], 3 * k)
-    bars = ranked(promising.drop("rank")).where(F.col("rank") == k)
+    bars = ranked(promising, _suggested(signed, k)).where(F.col("rank") == k)
     bars = materialize(bars.select("a", F.col("similarity").alias("bar")))
     may_reach_bar = _similarity(at_most) >= F.zeroifnull("bar")
     hopeful = spread_join(met, bars, ["a"], "left").where(may_reach_bar)
-    candidates = (
-        hopeful.unionByName(_through_broad(broad, bars, k, min_shared), allowMissingColumns=True)
-        .groupBy("a", "b")
-        .agg(F.zeroifnull(F.max("narrow")).alias("narrow"))
-    )
-    partner = F.col("b.set").alias("partner")
-    return ranked(candidates).select("a.set", "rank", partner, "shared", "similarity")
+    closest = ranked(hopeful, _through_broad(linkable, signed, bars, k, min_shared))
+    return closest.select("a.set", "rank", F.col("b.set").alias("partner"), "shared", "similarity")
 
 
 def look_up(probes: DataFrame, postings: DataFrame) -> DataFrame:
     """The `postings` with each probe's `member` and `size_class`, in even parts for the tasks."""
-    return hot_keys(postings, "member", "size_class", pairwise=True).join(probes, postings)
+    # Few probes can mean many comparisons, so their size must not decide the number of tasks.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = hot_keys(postings, "member", "size_class", pairwise=True)
+    return crowded.join(probes.repartition(tasks, "a"), postings)
+
+
+def _suggested(signed: DataFrame, k: int) -> DataFrame:
+    """For each set `a`, the likeliest partners `b` among the few smallest sets of its buckets."""
+    bucketed = signed.select(F.explode("buckets").alias("bucket"), "entry", "bitmap")
+    hosts = top_k(bucketed, ["bucket"], -F.col("entry.size"), ["entry.set"], k + 1).drop("rank")
+    visits = spread_join(
+        bucketed.toDF("bucket", "a", "bitmap"),
+        hosts.toDF("bucket", "b", "their_bitmap"),
+        ["bucket"],
+    )
+    hopes = visits.select("a", "b", _similarity(_bitmap_overlap()).alias("hope"))
+    others = hopes.where("a.set != b.set").distinct()
+    return top_k(others, ["a"], "hope", ["b.set"], 2 * k).select("a", "b")
 
 
-def _through_broad(broad: DataFrame, bars: DataFrame, k: int, min_shared: int) -> DataFrame:
+def _through_broad(
+    broad: DataFrame, signed: DataFrame, bars: DataFrame, k: int, min_shared: int
+) -> DataFrame:
     """Pairs in which `b` could be among the closest of `a` through broad members alone.
 
     Put each set in one order, commonest member first. A pair is found through its last shared
     member, whose place in either set bounds the overlap. Sets that agree up to that member overlap
     equally with `a`, so only the `k` smallest can matter, and one more, as `a` may be among them.
     """
-    placed = broad.where(F.col("entry.broad") >= min_shared)
+    placed = broad
     weights = {"place": F.lit(1), "head": F.xxhash64("member").cast("decimal(20)")}
     for name, weight in weights.items():
         placed = running_total(placed, ["entry"], commonest_first(), ["member"], weight)
         placed = placed.withColumnRenamed("running", name).drop("total")
+    placed = placed.where(F.col("place") >= min_shared)
     placed, seen = materialize_and_measure(
-        placed.where(F.col("place") >= min_shared), largest=F.max("entry.size")
+        hot_keys(broad, "entry").join(placed, signed.drop("buckets")), largest=F.max("entry.size")
     )
     smallest = top_k(placed, ["member", "head"], -F.col("entry.size"), ["entry.set"], k + 1)
-    postings = smallest.select("member", _size_class(F.col("entry.size")), "entry", "place")
+    postings = smallest.select(
+        "member", _size_class(F.col("entry.size")), "entry", "place", "bitmap"
+    ).toDF("member", "size_class", "b", "their_place", "their_bitmap")
 
     size, place, bar = F.col("a.size"), F.col("place"), F.zeroifnull("bar")
     largest = F.least(F.try_divide(place, bar) + place - size + 1, F.lit(seen["largest"]))
@@ -88,11 +114,11 @@ def _through_broad(broad: DataFrame, bars: DataFrame, k: int, min_shared: int) -
     probes = (
         spread_join(placed.withColumnRenamed("entry", "a"), bars, ["a"], "left")
         .where(place / size >= bar)
-        .select("member", F.explode(classes).alias("size_class"), "a", "place", "bar")
+        .select("member", F.explode(classes).alias("size_class"), "a", "place", "bitmap", "bar")
     )
-    found = look_up(probes, materialize(postings.toDF("member", "size_class", "b", "their_place")))
-    reaches_bar = _similarity(F.least("place", "their_place")) >= bar
-    return found.where(reaches_bar & (F.col("a") != F.col("b"))).select("a", "b")
+    found = look_up(probes, materialize(postings))
+    reaches_bar = _similarity(F.least("place", "their_place", _bitmap_overlap())) >= bar
+    return found.where(reaches_bar & (F.col("a.set") != F.col("b.set"))).select("a", "b")
 
 
 def _with_shared(pairs: DataFrame, broad: DataFrame) -> DataFrame:
@@ -109,6 +135,11 @@ def _with_shared(pairs: DataFrame, broad: DataFrame) -> DataFrame:
     return terms.groupBy("a", "b").agg(F.sum("narrow").alias("shared"))
 
 
+def _bitmap_overlap() -> Column:
+    """The most broad members that `a` and `b` can have in common."""
+    return (F.col("a.broad") + F.col("b.broad") - least_difference("bitmap", "their_bitmap")) / 2
+
+
 def _similarity(shared: Column) -> Column:
     return jaccard(shared, F.col("a.size"), F.col("b.size"))
 

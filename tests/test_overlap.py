@@ -26,6 +26,15 @@ def random_sets(seed: int, count: int, members: int) -> list[set[int]]:
     return sets
 
 
+def closest_of_all_pairs(sets: list[set[int]], k: int, min_shared: int) -> list[tuple]:
+    expected = []
+    for i, a in enumerate(sets):
+        shares = [(j, len(a & b), len(b)) for j, b in enumerate(sets) if j != i]
+        best = sorted((-n / (len(a) + size - n), j, n) for j, n, size in shares if n >= min_shared)
+        expected += [(i, rank, j, n) for rank, (_, j, n) in enumerate(best[:k], start=1)]
+    return expected
+
+
 @pytest.fixture
 def joined_rows(monkeypatch) -> list[int]:
     """How many rows each join that pairs sets gave."""
@@ -62,13 +71,33 @@ def test_no_similar_pair_is_missed(salting_spark, threshold, min_size):
 @pytest.mark.parametrize("broad_above", [0, 40, 1000])
 def test_which_members_are_broad_changes_no_ranking(spark, broad_above):
     sets = random_sets(seed=broad_above, count=120, members=110)
-    expected = []
-    for i, a in enumerate(sets):
-        partners = [(-len(a & b) / len(a | b), j, len(a & b)) for j, b in enumerate(sets) if j != i]
-        best = sorted(partner for partner in partners if partner[2] >= 3)[:4]
-        expected += [(i, rank, j, shared) for rank, (_, j, shared) in enumerate(best, start=1)]
     found = neighbours.closest_sets(as_rows(spark, sets), 4, 3, broad_above)
-    assert values(found, "set", "rank", "partner", "shared") == expected
+    assert values(found, "set", "rank", "partner", "shared") == closest_of_all_pairs(sets, 4, 3)
+
+
+def test_broad_members_that_share_bits_change_no_ranking(spark):
+    sets = random_sets(seed=8, count=200, members=700)
+    found = neighbours.closest_sets(as_rows(spark, sets), 4, 1, broad_above=0)
+    assert values(found, "set", "rank", "partner", "shared") == closest_of_all_pairs(sets, 4, 1)
+
+
+def test_members_of_half_the_sets_leave_a_few_candidates_for_each(spark, monkeypatch):
+    verify, verified = neighbours._with_shared, []
+
+    def counting(pairs, broad):
+        verified.append(pairs.count())
+        return verify(pairs, broad)
+
+    def candidates_for(count: int) -> int:
+        chance = random.Random(count)
+        sets = [{member for member in range(30) if chance.random() < 0.5} for _ in range(count)]
+        verified.clear()
+        found = neighbours.closest_sets(as_rows(spark, sets), 5, 3, broad_above=100)
+        assert values(found, "set", "rank", "partner", "shared") == closest_of_all_pairs(sets, 5, 3)
+        return sum(verified)
+
+    monkeypatch.setattr(neighbours, "_with_shared", counting)
+    assert candidates_for(1000) < 2.5 * candidates_for(500)
 
 
 def test_members_of_every_set_do_not_pair_them_all(spark, joined_rows):
