@@ -5,6 +5,7 @@ usually holds. Literals, link lists and elements named as page furniture are tak
 is then the element with the most prose of its own, widened to take in its heading and its sections.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
@@ -22,9 +23,17 @@ FURNITURE_WORDS = set(
     " toolbar widget".split()
 )
 
+# Headings by which a box inside an article says that it is not part of it.
+FURNITURE_CAPTION = re.compile(
+    r"(\d+ |no |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|advertisement|sponsored( content| links)?|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 # What an article is made of, as opposed to the elements that lay out a page.
 PROSE = HEADINGS | {TEXT, GROUP} | set("blockquote dd dl dt li ol p pre ul".split())
 ARTICLE_TAGS = {"article", "main"}
+TITLE_TAGS = {"h1", "h2"}
 
 # Prose inside one of `ARTICLE_TAGS` counts this many times.
 ARTICLE_BONUS = 20
@@ -38,8 +47,8 @@ MAX_LINK_SHARE = 0.7
 def article_blocks(page: Term) -> list[str]:
     """The texts of the article in page order, from an expression with its wrapper's counts."""
     # If all of a host's pages are copies, everything is literal, the article too.
-    varies = any(term.label == TEXT and term.literal is None for term in _descendants(page))
-    content = _content(page, max(LITERAL_PAGES, LITERAL_SHARE * page.pages) if varies else inf)
+    literal_pages = max(LITERAL_PAGES, LITERAL_SHARE * page.pages) if _varies(page) else inf
+    content = _content(page, literal_pages)
     if content is None:
         return []
     path = max(_containers([content]), key=_prose_per_occurrence)
@@ -47,9 +56,16 @@ def article_blocks(page: Term) -> list[str]:
 
 
 def _content(
-    term: Term, literal_pages: float, parent: str = "", in_article: bool = False
+    term: Term,
+    literal_pages: float,
+    parent: str = "",
+    in_article: bool = False,
+    in_varying: bool = False,
 ) -> Term | None:
-    """`term` without furniture, template text and link lists; None if nothing remains."""
+    """`term` without furniture, template text and link lists; None if nothing remains.
+
+    A named paragraph of an article can only be template if something else in that article varies.
+    """
     if term.label == TEXT:
         is_literal = term.literal is not None and term.pages >= literal_pages
         is_links = term.link_chars > MAX_LINK_SHARE * term.chars
@@ -61,15 +77,33 @@ def _content(
     tag, is_named_furniture = _reading(term.label)
     if tag in FURNITURE_TAGS:
         return None
-    label = parent if tag == GROUP else tag if tag in HEADINGS else term.label
+    is_running_text = tag in HEADINGS or (tag == "p" and in_article and not in_varying)
+    label = parent if tag == GROUP else tag if is_running_text else term.label
     inside = in_article or tag == "article"
-    parts = [kept for part in term.parts if (kept := _content(part, literal_pages, label, inside))]
-    if is_named_furniture and not _wraps_article(parts, tag):
-        titles = in_article and "header" in term.label.split()
-        parts = [part for part in parts if titles and _tag(part) in HEADINGS]
+    varying = _varies(term) if tag == "article" else in_varying
+    contents = (_content(part, literal_pages, label, inside, varying) for part in term.parts)
+    parts = list(filter(None, contents))
+    is_furniture = is_named_furniture or (in_article and tag not in PROSE and _is_captioned(term))
+    is_header = is_furniture and "header" in term.label.split()
+    is_plain_header = is_header and PROSE.issuperset(map(_tag, parts))
+    if is_plain_header or (is_furniture and not _wraps_article(parts, tag)):
+        headings = (part for part in parts if is_header and _tag(part) in HEADINGS)
+        parts = [heading for heading in headings if in_article or _varies(heading)]
     return term._replace(parts=parts) if parts else None
 
 
+def _varies(term: Term) -> bool:
+    """Whether `term` has a slot. This tells an article's title from the name of its site."""
+    return any(inner.label == TEXT and inner.literal is None for inner in _descendants(term))
+
+
+def _is_captioned(term: Term) -> bool:
+    """Whether each of the page's boxes in this place opens with a heading for furniture."""
+    headings = (part for part in term.parts[:1] if _tag(part) in HEADINGS - {"h1"})
+    captions = [text for heading in headings for _, text in _blocks(heading)]
+    return bool(captions) and all(map(FURNITURE_CAPTION.fullmatch, captions))
+
+
 def _wraps_article(parts: list[Term], tag: str) -> bool:
     """A form or a `sidebar-layout` around the whole page is not furniture."""
     tags = {_tag(inner) for part in parts for inner in _descendants(part)}
@@ -109,13 +143,18 @@ def _widened(path: list[Term]) -> Term:
         is_section = body.label not in ("div", "td") and body.label in [o.label for o in others]
         if is_section or body.repeated or parent.label == GROUP or not others:
             body = parent
-        elif titles := [other for other in others if _tag(other) in ("h1", "h2")]:
+        elif titles := list(filter(_is_title, others)):
             return parent._replace(parts=[*titles, body])
         else:
             break
     return body
 
 
+def _is_title(term: Term) -> bool:
+    """A top heading, alone or in boxes that hold nothing else."""
+    return _tag(term) in TITLE_TAGS or (bool(term.parts) and all(map(_is_title, term.parts)))
+
+
 def _blocks(term: Term) -> Iterator[tuple[int, str]]:
     return (block for inner in _descendants(term) for block in inner.blocks)
 

@@ -104,6 +104,48 @@ def test_the_wrapper_finds_the_article_among_unnamed_elements(cramped_spark):
     assert main_text(rows[1][2]) == notice
 
 
+def texts_of_one_host(pages: list[str]) -> list[str]:
+    wrapper = wrappers.to_bytes(reduce(wrappers.generalize, map(expression, pages)))
+    return [main_text(page, wrapper) for page in pages]
+
+
+LAYOUTS = {
+    "title in a header of its own": (
+        "<div class=header><h1>Site</h1></div><div class=post><div class=post-header>{title}"
+        "<p>By {name}</p></div><div class=post-body>{body}</div></div>"
+    ),
+    "title in a box of its own": "<div><div class=a>{title}</div><div class=b>{body}</div></div>",
+    "boxes that announce themselves": (
+        "<article>{title}{body}<div class=a><h4>Advertisement</h4><p>{name}</p></div>"
+        "<section><h3>{n} Comments</h3><div class=b><p>{name}</p></div></section></article>"
+    ),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts(layout):
+    rng = random.Random(2)
+    articles = [[prose(rng, 20) for _ in range(rng.randint(2, 5))] for _ in range(12)]
+    pages = [
+        LAYOUTS[layout].format(
+            title=f"<h1>{title}</h1>", body="<p>" + "<p>".join(body), name=prose(rng, 2), n=n
+        )
+        for n, (title, *body) in enumerate(articles)
+    ]
+    assert texts_of_one_host(pages) == list(map("\n".join, articles))
+
+
+def test_styled_paragraphs_of_copies_are_no_template():
+    page = "<nav>{}</nav><article><p class=lead>Same</p><p class=text><a href=/>Link</a></article>"
+    assert texts_of_one_host([page.format(n) for n in range(5)]) == ["Same\nLink"] * 5
+
+
+def test_an_article_may_begin_with_a_word_for_furniture():
+    assert main_text("<article><div><h1>Comments</h1><p>Body") == "Comments\nBody"
+    assert main_text("<article><div><div class=ad><h4>Advertisement</h4></div><p>Body") == "Body"
+    assert main_text("<article><section><h2>Related work</h2><p>Body") == "Related work\nBody"
+
+
 def test_what_only_a_few_copies_have_is_no_template():
     copied = "<article><p>own</p><blockquote>quoted</blockquote></article>"
     pages = [copied] * 3 + [f"<article><p>text {n}</p></article>" for n in range(30)]
