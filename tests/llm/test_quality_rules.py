@@ -100,7 +100,7 @@ def test_null_strata_odd_labels_and_repeated_rows(cramped_spark):
     judged = judge_documents(documents_of(cramped_spark, rows), labels_of(cramped_spark, labels))
     assert judged.count() == len(rows)
     rejected = judged.where("NOT kept").orderBy("doc_id").select("doc_id", "failed_rules").collect()
-    assert rejected == [(None, [])] + [(500, ["symbols", "non_letters"])] * 2
+    assert rejected == [(None, [])] + [(500, ["symbols", "non_letters", "word_length"])] * 2
 
 
 def test_no_documents(spark):
