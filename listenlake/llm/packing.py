@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import arrays, tasks
+from listenlake.llm.identities import NULL_ID
 from listenlake.llm.tokenizing import TOKEN, default_tokenizer_file, encoder_for, token_bytes
 
 # The borders of the stretches are quantiles of at most `MAX_PROBES` ids, chosen by their hashes.
@@ -75,7 +76,8 @@ def pack(
     rise with the document ids but have gaps. `tokenizer_file` must exist on every executor.
 
     A null or empty text is just the end id. A long text is cut as often as needed. A repeated row
-    is packed each time, equal ids in order of their texts, null ids first. No rows give no rows.
+    is packed each time, and null ids come first. Equal ids go by their texts within a stretch; an
+    id with enough rows is dealt over several. No rows give no rows.
     """
     texts = tasks.utf8_documents(documents)
     stretch = _stretch_of(texts.select("doc_id"), stretch_documents).alias("stretch")
@@ -130,19 +132,31 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], capacity:
 
 
 def _stretch_of(ids: DataFrame, stretch_documents: int) -> Column:
-    """Numbers ranges of ids of about equal size. Unlike Spark's ranges, they are repeatable."""
+    """Numbers ranges of ids of about equal size. Unlike Spark's ranges, they are repeatable.
+
+    An id with many rows is the border of several stretches, and its rows are dealt over those.
+    """
     tasks.prepare_workers(ids.sparkSession)
-    one_in = max(1, stretch_documents // PROBES_PER_STRETCH, 2 * ids.count() // MAX_PROBES)
-    probes = ids.dropna().where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).limit(MAX_PROBES)
-    spacing = min(PROBES_PER_STRETCH, stretch_documents)
-    borders = np.sort(probes.toArrow()["doc_id"].to_numpy())[spacing::spacing].copy()
+    known = F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id")
+    borders = _borders(ids.select(known), stretch_documents)
 
     @F.arrow_udf("long")
-    def stretch(doc_ids: pa.Array) -> pa.Array:
-        known = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(borders, known, side="right"))
+    def stretch(doc_ids: pa.Array, salts: pa.Array) -> pa.Array:
+        first, last = (borders.searchsorted(doc_ids.to_numpy(), side) for side in ("left", "right"))
+        return pa.array(last - salts.to_numpy() % np.maximum(last - first, 1))
 
-    return stretch("doc_id")
+    return stretch(known, F.xxhash64("text", F.spark_partition_id()))
+
+
+def _borders(ids: DataFrame, stretch_documents: int) -> np.ndarray:
+    """The ids at which stretches begin. Each id gets probes in proportion to its rows."""
+    one_in = max(1, stretch_documents // PROBES_PER_STRETCH, 2 * ids.count() // MAX_PROBES)
+    head_start = F.pmod(F.xxhash64("doc_id"), F.lit(one_in))
+    share = F.floor((F.count("*") + head_start) / one_in).alias("probes")
+    drawn = ids.groupBy("doc_id").agg(share).where("probes > 0").limit(MAX_PROBES).toArrow()
+    probes = np.repeat(drawn["doc_id"].to_numpy(), drawn["probes"].to_numpy())
+    spacing = min(PROBES_PER_STRETCH, stretch_documents)
+    return np.sort(probes)[spacing::spacing].copy()
 
 
 def _pack_stretches(batches: tasks.Batches, layout: Layout, path: str) -> tasks.Batches:

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,6 +74,14 @@ def test_odd_and_repeated_rows_come_back_in_order(cramped_spark, ids_of):
     assert stream == [token for _, text in rows for token in ids_of(text) + [9]]
 
 
+def test_an_id_with_a_third_of_the_rows_is_dealt_over_stretches(cramped_spark):
+    rows = [(doc_id, f"text {n}") for n in range(600) for doc_id in (None, 300, n)]
+    pieces = pack(documents_of(cramped_spark, rows), stretch_documents=64)
+    pieces = pieces.orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces] == [None] * 600 + sorted([300] * 600 + [*range(600)])
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 200
+
+
 def test_a_document_is_cut_between_sentences(spark, ids_of):
     sentence = " One two three four."
     pieces = pack(documents_of(spark, [(1, sentence * 9)]), Layout(capacity=12)).collect()
