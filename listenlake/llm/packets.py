@@ -2,15 +2,27 @@
 
 A row costs Spark some thirty bytes of shuffle, far more than a hash and an id are worth. A task
 therefore packs all records for one shard into one row, and Spark groups those rows by shard.
+
+The shards grow with the corpus while a batch does not, so in the end each packet would hold a single
+record. With more shards than a batch can fill, a packet goes to a range of them instead, and a relay
+pools many senders' packets before it divides that range. This changes the cost, never the result.
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
+from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
+from listenlake.llm import tasks
 from listenlake.llm.arrays import mixed, runs
 
 SCHEMA = "shard long, payload binary"
@@ -18,6 +30,62 @@ ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "payload": pa.binary()})
 
 # A shard is unpacked and sorted in memory.
 RECORDS_PER_SHARD = 1 << 20
+RELAYED_BYTES = 32 << 20
+
+# The most packets that one batch is divided into. One relay serves the square of that many shards.
+FAN_OUT_SETTING = "spark.listenlake.packetFanOut"
+DEFAULT_FAN_OUT = 8192
+
+
+@dataclass(frozen=True)
+class Route:
+    """How records reach their shards: the sender and all `relays` each divide `fan_out` ways."""
+
+    fan_out: int
+    relays: int = 0
+
+    @classmethod
+    def sized(cls, spark: SparkSession, total: float, per_shard: int = RECORDS_PER_SHARD) -> Self:
+        """The route with the fewest relays to at least `shard_count` shards."""
+        shards = shard_count(spark, total, per_shard)
+        widest = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        if widest < 2:
+            raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+        hops = next(hops for hops in count(1) if widest**hops >= shards)
+        return cls(min(widest, math.ceil(shards ** (1 / hops))), hops - 1)
+
+    def pack(self, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Packets that bring all records with equal `keys` to one shard, for `deliver`."""
+        span = self.fan_out**self.relays
+        return _pack_ranges(shard_of(keys, self.fan_out * span), columns, span)
+
+    def deliver(self, packets: DataFrame, width: int) -> GroupedData:
+        """Group `packets` with records of `width` columns by their final shard, for `unpack`."""
+        for remaining in range(self.relays, 0, -1):
+            span = self.fan_out**remaining
+            # A retried sender may pack its records differently, so the payload cannot be the salt.
+            laned = packets.withColumn("lane", F.spark_partition_id() % span)
+            pooled = laned.repartition("shard", "lane").sortWithinPartitions("shard").drop("lane")
+            relay = partial(_relay, width=width, span=span, fan_out=self.fan_out)
+            packets = tasks.map_batches(pooled, relay, SCHEMA)
+        return packets.groupBy("shard")
+
+    def to_documents(self, doc_ids: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """`pack` by `doc_ids`, which become the first column. In order, they compress better."""
+        order = np.argsort(doc_ids)
+        return self.pack(doc_ids[order], *(part[order] for part in (doc_ids, *columns)))
+
+    def by_document(self, packets: DataFrame, name: str, width: int) -> DataFrame:
+        """Each `doc_id` with its records of `width` values in the column `name`; see `records`."""
+
+        def gather(shard: pa.Table) -> pa.Table:
+            doc_ids, *columns = unpack(shard["payload"].to_pylist(), 1 + width)
+            order = np.argsort(doc_ids)
+            starts, _ = runs(doc_ids[order])
+            own = [rows.tobytes() for rows in np.split(np.column_stack(columns)[order], starts[1:])]
+            return pa.table({"doc_id": doc_ids[order[starts]], name: own})
+
+        return self.deliver(packets, 1 + width).applyInArrow(gather, f"doc_id long, {name} binary")
 
 
 def shard_count(spark: SparkSession, total: float, per_shard: int = RECORDS_PER_SHARD) -> int:
@@ -56,25 +124,22 @@ def unpack(payloads: list[bytes], width: int) -> list[np.ndarray]:
     return [part.T.copy().view("<i8").ravel() for part in np.split(planes, width)]
 
 
-def to_documents(doc_ids: np.ndarray, *columns: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Packets that bring all records of a document to one shard, for `by_document`."""
-    order = np.argsort(doc_ids)
-    return pack(shard_of(doc_ids[order], shards), *(part[order] for part in (doc_ids, *columns)))
-
-
-def by_document(packets: DataFrame, name: str, width: int) -> DataFrame:
-    """Each `doc_id` with all its records of `width` values in the column `name`; see `records`."""
+def records(gathered: bytes | None, width: int) -> list[list[int]]:
+    """The records that `Route.by_document` has gathered for one document; none for null."""
+    return np.frombuffer(gathered or b"", "<i8").reshape(-1, width).tolist()
 
-    def gather(shard: pa.Table) -> pa.Table:
-        doc_ids, *columns = unpack(shard["payload"].to_pylist(), 1 + width)
-        order = np.argsort(doc_ids)
-        starts, _ = runs(doc_ids[order])
-        own = np.split(np.column_stack(columns)[order], starts[1:])
-        return pa.table({"doc_id": doc_ids[order[starts]], name: [rows.tobytes() for rows in own]})
 
-    return packets.groupBy("shard").applyInArrow(gather, f"doc_id long, {name} binary")
+def _pack_ranges(shards: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+    """One packet per range of `span` shards. A first column tells the shards of a range apart."""
+    if span == 1:
+        return pack(shards, *columns)
+    return pack(shards // span, shards % span, *columns)
 
 
-def records(gathered: bytes | None, width: int) -> list[list[int]]:
-    """The records that `by_document` has gathered for one document; none for null."""
-    return np.frombuffer(gathered or b"", "<i8").reshape(-1, width).tolist()
+def _relay(batches: tasks.Batches, width: int, span: int, fan_out: int) -> tasks.Batches:
+    """Packets arrive by range, and leave for ranges that are `fan_out` times narrower."""
+    for number, rows in groupby(tasks.rows_of(batches), itemgetter(0)):
+        payloads = map(itemgetter(1), rows)
+        for portion in tasks.portions(payloads, zstandard.frame_content_size, RELAYED_BYTES):
+            within, *columns = unpack(portion, 1 + width)
+            yield _pack_ranges(number * span + within, columns, span // fan_out)

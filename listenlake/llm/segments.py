@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import arrays, packets, tasks
+from listenlake.llm.packets import Route
 
 # Bounds the broadcast list at 8 MB. An anchor beyond it keeps its segments together.
 MAX_CROWDED_ANCHORS = 1 << 20
@@ -51,14 +52,11 @@ def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> Da
     largest = totals.where(F.isnull("anchor") | (F.col("n") >= crowded_variants))
     largest = largest.orderBy(F.desc("n"), "anchor").limit(MAX_CROWDED_ANCHORS).toArrow()
     crowded = spark.sparkContext.broadcast(np.sort(largest["anchor"].drop_null().to_numpy()))
-    shards = packets.shard_count(spark, largest["n"].to_numpy().max(initial=0))
-    post = partial(_post, length=length, crowded=crowded, shards=shards)
-    suspects = (
-        tasks.map_batches(texts, post, packets.SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(lambda posted: _keep_suspects(posted, shards), packets.SCHEMA)
-    )
-    return tasks.settle(packets.by_document(suspects, "suspects", 3))
+    route = Route.sized(spark, largest["n"].to_numpy().max(initial=0))
+    post = partial(_post, length=length, crowded=crowded, route=route)
+    posted = route.deliver(tasks.map_batches(texts, post, packets.SCHEMA), 5)
+    suspects = posted.applyInArrow(lambda shard: _keep_suspects(shard, route), packets.SCHEMA)
+    return tasks.settle(route.by_document(suspects, "suspects", 3))
 
 
 def cut_segments(texts: list[bytes], length: int, crowded: np.ndarray) -> Segments:
@@ -135,7 +133,7 @@ def _count_variants(batches: tasks.Batches, length: int) -> tasks.Batches:
         yield tasks.batch_of(rows, pa.schema({"anchor": pa.int64(), "n": pa.int64()}))
 
 
-def _post(batches: tasks.Batches, length: int, crowded: Broadcast, shards: int) -> tasks.Batches:
+def _post(batches: tasks.Batches, length: int, crowded: Broadcast, route: Route) -> tasks.Batches:
     """Send one segment per anchor to its shard. Further ones are suspects anyway and are spread."""
     for batch in batches:
         found = cut_segments(batch["text"].to_pylist(), length, crowded.value)
@@ -145,12 +143,12 @@ def _post(batches: tasks.Batches, length: int, crowded: Broadcast, shards: int)
         keys[witnesses] = found.anchor[witnesses]
         is_suspect = (counts[groups] > 1) | found.has_anchor_twice
         columns = doc_ids, found.start, found.windows, found.anchor, is_suspect
-        yield packets.pack(packets.shard_of(keys, shards), *columns)
+        yield route.pack(keys, *columns)
 
 
-def _keep_suspects(posted: pa.Table, shards: int) -> pa.Table:
+def _keep_suspects(posted: pa.Table, route: Route) -> pa.Table:
     doc_ids, starts, windows, anchors, is_suspect = packets.unpack(posted["payload"].to_pylist(), 5)
     _, groups, counts = np.unique(anchors, return_inverse=True, return_counts=True)
     kept = (counts[groups] > 1) | (is_suspect > 0)
     columns = (column[kept] for column in (doc_ids, starts, windows, anchors))
-    return pa.table(packets.to_documents(*columns, shards=shards))
+    return pa.table(route.to_documents(*columns))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import arrays, packets, tasks
+from listenlake.llm.packets import Route
 from listenlake.llm.words import WHITE_SPACE
 
 TOKEN_BITS = 48
@@ -91,18 +92,14 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> tuple[DataFra
     tally = partial(_sizes_and_repeats, width=similarity.width)
     tallied = tasks.settle(tasks.map_batches(texts, tally, "token long, doc_id long, n long"))
     sizes = tallied.where("token IS NULL").select("doc_id", F.col("n").alias("n_shingles"))
-    shards = packets.shard_count(spark, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
+    route = Route.sized(spark, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
     common = spark.sparkContext.broadcast(_common_shingles(tallied.where("token IS NOT NULL")))
-    post = partial(_post, width=similarity.width, common=common, shards=shards)
-    profiles = (
-        tasks.map_batches(texts, post, packets.SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(lambda postings: _count(postings, common, shards), packets.SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(
-            lambda counted: _profiles(counted, similarity),
-            "doc_id long, size long, tokens binary, leaders array<long>",
-        )
+    post = partial(_post, width=similarity.width, common=common, route=route)
+    postings = route.deliver(tasks.map_batches(texts, post, packets.SCHEMA), 3)
+    counted = postings.applyInArrow(lambda shard: _count(shard, common, route), packets.SCHEMA)
+    profiles = route.deliver(counted, 5).applyInArrow(
+        lambda shard: _profiles(shard, similarity),
+        "doc_id long, size long, tokens binary, leaders array<long>",
     )
     return sizes, tasks.settle(profiles)
 
@@ -137,7 +134,7 @@ def _common_shingles(repeats: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in table.columns]
 
 
-def _post(batches: tasks.Batches, width: int, common: Broadcast, shards: int) -> tasks.Batches:
+def _post(batches: tasks.Batches, width: int, common: Broadcast, route: Route) -> tasks.Batches:
     """Send every shingle to the shard of its token, but a common one to that of its document."""
     mask = (1 << COMMON_FILTER_BITS) - 1
     may_be_common = np.zeros(mask + 1, bool)
@@ -147,10 +144,10 @@ def _post(batches: tasks.Batches, width: int, common: Broadcast, shards: int) ->
         suspects = np.flatnonzero(may_be_common[tokens & mask])
         spread = suspects[arrays.find(common.value[0], tokens[suspects])[0]]
         keys[spread] = owners[spread]
-        yield packets.pack(packets.shard_of(keys, shards), tokens, owners, np.repeat(sizes, sizes))
+        yield route.pack(keys, tokens, owners, np.repeat(sizes, sizes))
 
 
-def _count(postings: pa.Table, common: Broadcast, shards: int) -> pa.Table:
+def _count(postings: pa.Table, common: Broadcast, route: Route) -> pa.Table:
     """Tell each document the frequency and the leader of its shared shingles."""
     tokens, owners, sizes = packets.unpack(postings["payload"].to_pylist(), 3)
     order = np.argsort(tokens)
@@ -161,10 +158,7 @@ def _count(postings: pa.Table, common: Broadcast, shards: int) -> pa.Table:
     is_shared = frequencies > 1
     shared = order[np.repeat(is_shared, counts)]
     facts = (np.repeat(column[is_shared], counts[is_shared]) for column in (frequencies, leaders))
-    columns = owners[shared], sizes[shared], tokens[shared], *facts
-    by_owner = np.argsort(columns[0])
-    columns = [column[by_owner] for column in columns]
-    return pa.table(packets.pack(packets.shard_of(columns[0], shards), *columns))
+    return pa.table(route.to_documents(owners[shared], sizes[shared], tokens[shared], *facts))
 
 
 def _profiles(counted: pa.Table, similarity: Similarity) -> pa.Table:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from listenlake.llm import arrays, packets, tasks
 from listenlake.llm.collection_bwt import suffix_rows, transform
 from listenlake.llm.identities import identified_documents, original_id
+from listenlake.llm.packets import Route
 from listenlake.llm.segments import suspect_segments
 from listenlake.llm.spill import SpillFolder
 from listenlake.scratch import scratch_folder
@@ -66,13 +67,13 @@ def remove_repeats(
         partial(_spell_segments, length=min_length),
         "anchor long, segment binary, doc_id long, start int",
     )
-    shards = packets.shard_count(texts.sparkSession, suspects.count(), DOCUMENTS_PER_SHARD)
+    route = Route.sized(texts.sparkSession, suspects.count(), DOCUMENTS_PER_SHARD)
     originals = tasks.map_batches(
         segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"),
-        partial(_find_originals, length=min_length, folder=folder, shards=shards),
+        partial(_find_originals, length=min_length, folder=folder, route=route),
         packets.SCHEMA,
     )
-    originals = tasks.settle(packets.by_document(originals, "originals", 2))
+    originals = tasks.settle(route.by_document(originals, "originals", 2))
     trimmed = tasks.map_batches(
         texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left"),
         partial(_trim, length=min_length),
@@ -112,7 +113,9 @@ def _spell_segments(batches: tasks.Batches, length: int) -> tasks.Batches:
     yield tasks.batch_of((key + place for key, place in earliest.items()), PLACED)
 
 
-def _find_originals(batches: tasks.Batches, length: int, folder: str, shards: int) -> tasks.Batches:
+def _find_originals(
+    batches: tasks.Batches, length: int, folder: str, route: Route
+) -> tasks.Batches:
     """Segments arrive by anchor and place. A collection only ends where the anchor changes."""
 
     def by_anchor() -> Iterator[Collection]:
@@ -134,7 +137,7 @@ def _find_originals(batches: tasks.Batches, length: int, folder: str, shards: in
             found = np.array(whole, np.int64).reshape(-1, 3).T
             if collection:
                 found = np.hstack([found, original_windows(collection, length, spill)])
-            yield packets.to_documents(*found, shards=shards)
+            yield route.to_documents(*found)
 
 
 def _have_rivals(group: Collection, length: int) -> Iterator[bool]:

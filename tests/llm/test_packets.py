@@ -1,0 +1,38 @@
+import numpy as np
+import pytest
+
+from listenlake.llm import packets, tasks
+from listenlake.llm.packets import Route
+from tests.llm.corpora import by_id
+
+SHINGLES_IN_100_TB = 17 * 10**12
+
+
+@pytest.mark.parametrize("route", [Route(5), Route(3, relays=2), Route(4000, relays=1)], ids=str)
+def test_every_record_reaches_its_document_once(cramped_spark, route):
+    def post(batches: tasks.Batches) -> tasks.Batches:
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield route.to_documents(numbers % 97 - 40, numbers, -numbers << 40)
+            yield route.to_documents(*[numbers[:0]] * 3)
+
+    posted = tasks.map_batches(cramped_spark.range(0, 3000, 1, 4), post, packets.SCHEMA)
+    found = by_id(route.by_document(posted, "own", 2))
+    assert {doc_id: sorted(packets.records(row.own, 2)) for doc_id, row in found.items()} == {
+        first - 40: [[n, -n << 40] for n in range(first, 3000, 97)] for first in range(97)
+    }
+
+
+@pytest.mark.parametrize("total, relays", [(0, 0), (5e9, 0), (SHINGLES_IN_100_TB, 1), (1e15, 2)])
+def test_relays_bound_both_the_shards_and_the_packets_of_a_batch(spark, total, relays):
+    route = Route.sized(spark, total)
+    assert route.relays == relays
+    assert route.fan_out <= packets.DEFAULT_FAN_OUT
+    assert route.fan_out ** (relays + 1) * packets.RECORDS_PER_SHARD >= total
+
+
+def test_a_batch_stays_compact_on_its_way_to_millions_of_shards(spark):
+    tokens = np.random.default_rng(0).integers(0, 1 << 48, 330_000)
+    doc_ids = np.arange(len(tokens)) // 330
+    posted = Route.sized(spark, SHINGLES_IN_100_TB).pack(tokens, tokens, doc_ids)
+    assert posted.nbytes < 12 * len(tokens)
