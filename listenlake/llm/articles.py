@@ -8,22 +8,22 @@ is then the element with the most prose of its own, widened to take in its headi
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import dropwhile
 from math import inf
 
-from listenlake.llm.html_tokens import HEADINGS
+from listenlake.llm.html_tokens import ADVERT_WORDS, HEADINGS
 from listenlake.llm.wrappers import GROUP, TEXT, Term
 
 # Tags, and words in an id, class or role, that mark what surrounds an article.
 FURNITURE_TAGS = set("aside dialog footer menu nav".split())
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright disclaimer foot footer form header"
-    " hidden masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe"
-    " toolbar widget".split()
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo"
+    " cookie cookies copyright disclaimer disqus foot footer form header hidden masthead menu modal"
+    " nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
+    " respond share sharing sidebar signup social subscribe toolbar widget".split()
 )
 
-# Headings by which a box inside an article says that it is not part of it.
+# Headings by which a box says that it is not part of the article.
 FURNITURE_CAPTION = re.compile(
     r"(\d+ |no |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)"
     r"|advertisement|sponsored( content| links)?|related (articles|posts|stories)",
@@ -35,8 +35,9 @@ PROSE = HEADINGS | {TEXT, GROUP} | set("blockquote dd dl dt li ol p pre ul".spli
 ARTICLE_TAGS = {"article", "main"}
 TITLE_TAGS = {"h1", "h2"}
 
-# Prose inside one of `ARTICLE_TAGS` counts this many times.
+# Prose inside one of `ARTICLE_TAGS` counts this many times, unless a page has a list of those.
 ARTICLE_BONUS = 20
+LISTED_PER_PAGE = 1.5
 
 # A text belongs to the template if its place holds nothing else, on this many of a host's pages.
 LITERAL_PAGES = 3
@@ -83,7 +84,8 @@ def _content(
     varying = _varies(term) if tag == "article" else in_varying
     contents = (_content(part, literal_pages, label, inside, varying) for part in term.parts)
     parts = list(filter(None, contents))
-    is_furniture = is_named_furniture or (in_article and tag not in PROSE and _is_captioned(term))
+    is_box = tag not in PROSE and tag != "html"
+    is_furniture = is_named_furniture or (is_box and _is_captioned(term))
     is_header = is_furniture and "header" in term.label.split()
     is_plain_header = is_header and PROSE.issuperset(map(_tag, parts))
     if is_plain_header or (is_furniture and not _wraps_article(parts, tag)):
@@ -121,7 +123,8 @@ def _containers(path: list[Term]) -> Iterator[list[Term]]:
 
 def _prose_per_occurrence(path: list[Term]) -> float:
     """Per occurrence, so that a long list of teasers or replies does not outweigh one article."""
-    bonus = ARTICLE_BONUS if ARTICLE_TAGS.intersection(map(_tag, path)) else 1
+    single = (term for term in path if term.occurrences < LISTED_PER_PAGE * term.pages)
+    bonus = ARTICLE_BONUS if ARTICLE_TAGS.intersection(map(_tag, single)) else 1
     return bonus * _prose(path[-1]) / path[-1].occurrences
 
 
@@ -134,7 +137,7 @@ def _widened(path: list[Term]) -> Term:
     """The enclosing article, or else the element that has this one's title or fellow sections."""
     for term in reversed(path):
         if _tag(term) == "article":
-            return term
+            return _without_replies(term)
     *ancestors, body = path
     for parent in reversed(ancestors):
         if any(_tag(inner) == "h1" for inner in _descendants(body)):
@@ -143,16 +146,31 @@ def _widened(path: list[Term]) -> Term:
         is_section = body.label not in ("div", "td") and body.label in [o.label for o in others]
         if is_section or body.repeated or parent.label == GROUP or not others:
             body = parent
-        elif titles := list(filter(_is_title, others)):
-            return parent._replace(parts=[*titles, body])
+        elif opening := _opening(parent.parts[: parent.parts.index(body)]):
+            return parent._replace(parts=[*opening, body])
         else:
             break
     return body
 
 
+def _without_replies(term: Term) -> Term:
+    """Articles inside the article are its readers' comments, or teasers for other ones."""
+    own = (part for part in term.parts if _tag(part) != "article")
+    return term._replace(parts=list(map(_without_replies, own))) if term.parts else term
+
+
+def _opening(before: list[Term]) -> list[Term]:
+    """The titles among the parts `before` an article's body, and the prose that follows them."""
+    from_title = dropwhile(lambda part: not _is_title(part), before)
+    return [part for part in from_title if _is_title(part) or _tag(part) in PROSE]
+
+
 def _is_title(term: Term) -> bool:
-    """A top heading, alone or in boxes that hold nothing else."""
-    return _tag(term) in TITLE_TAGS or (bool(term.parts) and all(map(_is_title, term.parts)))
+    """A top heading, alone or in boxes that hold nothing else but the lead of an `h1`."""
+    tags = list(map(_tag, term.parts))
+    if _tag(term) in TITLE_TAGS or (tags[:1] == ["h1"] and PROSE.issuperset(tags)):
+        return True
+    return bool(tags) and all(map(_is_title, term.parts))
 
 
 def _blocks(term: Term) -> Iterator[tuple[int, str]]:

@@ -29,6 +29,10 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# Words in an id, class or role that mark an advert, which may also be an inline element.
+ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts sponsor sponsored".split())
+ADVERT_TAGS = {"ins", "span"}
+
 # Deeper elements still divide the text, but are not nested.
 MAX_DEPTH = 64
 LABEL_WORDS = 12
@@ -42,7 +46,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]{1,30}|[A-Z]{1,30}")
-STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)-\S*")
+STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category|content(?=-sidebar))-\S*")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -87,9 +91,12 @@ def tokenize(html: str) -> Iterator[Token]:
 
 
 def _blocks(html: str) -> Iterator[Text | tuple[str, str, str]]:
-    """The texts, and between them the block tags as they are written: slash, name, attributes."""
+    """The texts, and between them the block tags as they are written: slash, name, attributes.
+
+    An inline advert is left out up to its end tag, or else to the end of its block.
+    """
     split = MARKUP.split(html) + [None, "", "br", "", ""]
-    pieces, link_chars, in_link = [split[0]], 0, False
+    pieces, link_chars, in_link, advert_depth = [split[0]], 0, False, 0
     for closing, tag, attributes, after in zip(split[2::5], split[3::5], split[4::5], split[5::5]):
         tag = tag and tag.lower()
         if tag in BLOCKS or tag in BREAKS:
@@ -97,22 +104,29 @@ def _blocks(html: str) -> Iterator[Text | tuple[str, str, str]]:
                 yield Text(text, min(link_chars, len(text)))
             pieces, link_chars = [], 0
             if tag in BLOCKS:
-                in_link = in_link and not closing
+                in_link, advert_depth = in_link and not closing, 0
                 yield closing, tag, attributes
         elif tag == "a":
             in_link = not closing and "href" in attributes.lower()
-        if after:
+        elif tag in ADVERT_TAGS and advert_depth:
+            advert_depth += -1 if closing else 1
+        elif tag in ADVERT_TAGS and ADVERT_WORDS.intersection(_label(tag, attributes).split()):
+            advert_depth = 0 if attributes.endswith("/") else 1
+        if after and not advert_depth:
             pieces.append(after)
             link_chars += in_link and len(after)
 
 
 @lru_cache(4096)
 def _label(tag: str, attributes: str) -> str:
-    """Digits are left out, so that `post-17` and `post-18` are the same part of a template."""
+    """Digits are left out, so that `post-17` and `post-18` are the same part of a template.
+
+    So is the id of a heading, which spells its text and says nothing of its place.
+    """
     words = []
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("id", "class", "role"):
+        if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
             words += NAME_WORD.findall(STATE_CLASS.sub("", value))
         elif name == "hidden" or (name == "style" and NOT_DISPLAYED.search(value)):
             words.insert(0, "hidden")

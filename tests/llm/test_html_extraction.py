@@ -119,6 +119,24 @@ LAYOUTS = {
         "<article>{title}{body}<div class=a><h4>Advertisement</h4><p>{name}</p></div>"
         "<section><h3>{n} Comments</h3><div class=b><p>{name}</p></div></section></article>"
     ),
+    "comments beside plain paragraphs": (
+        "<div>{title}{body}<div><h3>Comments</h3><div><p>{name}</div></div>"
+        "<div id=disqus_thread><p>{name}</div></div>"
+    ),
+    "comments as inner articles": (
+        "<article>{title}{body}<section><article><p>{name}</article></section></article>"
+    ),
+    "teasers as articles": (
+        "<div class=a>{title}{body}</div>"
+        "<div class=b><article><p>{name} and more</article><article><p>{name}</article></div>"
+    ),
+    "inline adverts": (
+        "<article>{title}<span class=ad><span>Buy</span> {name}</span>{body}"
+        "<ins class=adsbygoogle>{name}</article>"
+    ),
+    "a frame named after its sidebar": (
+        "<div class=content-sidebar-wrap><div>{title}{body}</div><div class=sidebar><p>{name}</div>"
+    ),
 }
 
 
@@ -135,6 +153,19 @@ def test_layouts(layout):
     assert texts_of_one_host(pages) == list(map("\n".join, articles))
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<h1>Title</h1><p class=lead>Lead</p>",
+        "<div><h1>Title</h1><p>Lead</p></div>",
+        "<h1 id=cookie-recipes>Title</h1><h2 id=related-work>Lead</h2>",
+    ],
+)
+def test_the_opening_of_an_article_may_lie_outside_its_body(opening):
+    page = f"<div><p>Before</p>{opening}<div class=b><p>The body is the longest part</div></div>"
+    assert main_text(page) == "Title\nLead\nThe body is the longest part"
+
+
 def test_styled_paragraphs_of_copies_are_no_template():
     page = "<nav>{}</nav><article><p class=lead>Same</p><p class=text><a href=/>Link</a></article>"
     assert texts_of_one_host([page.format(n) for n in range(5)]) == ["Same\nLink"] * 5
