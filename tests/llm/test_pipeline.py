@@ -33,6 +33,32 @@ def test_every_stage_takes_effect(spark, rows, tmp_path):
     assert Counter(row.doc_id for row in docs.where("start = 0").collect()) == ids["mixing"]
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", [300, 301, 302, 303]),
+        ("exact_dedup", [0, 5, 300]),
+        ("jaccard_join", [5, 200, 201]),
+    ],
+)
+def test_a_filter_alone_drops_what_it_states_and_changes_no_row(spark, rows, name, dropped):
+    docs = documents_of(spark, rows)
+    given = Counter(docs.collect())
+    kept = Counter(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect())
+    assert kept <= given
+    assert sorted(row.doc_id for row in (given - kept).elements()) == dropped
+
+
+def test_mixing_and_packing_alone_take_odd_rows(spark, rows):
+    docs = documents_of(spark, [row[:3] for row in rows])
+    assert Counter(corpus_pipeline.mix_sources(spark, docs, "").collect()) == Counter(
+        set(docs.collect())
+    )
+    first_pieces = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in first_pieces) == Counter(row[0] for row in rows)
+    assert {piece.doc_id for piece in first_pieces if piece.doc_tokens == 1} == {300, 301}
+
+
 def test_no_documents(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
