@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return rows of `documents`.
+tables. All but the last return rows of `documents` unchanged, with any extra columns whatever their
+names. Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,32 +14,51 @@ from listenlake.llm.tasks import settle
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are far from every language in `lang`."""
+    """Drop texts that are null, have no letter, or are far from every language in `lang`.
+
+    A row with a null `lang` is judged but not learned from, so without any `lang` no row stays. A
+    repeated row is judged each time. Ids and sources play no part, null or not.
+    """
     verdict = language_id.language_of(spark, language_id.fit_languages(docs))
     return docs.where(~verdict.rejected)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text. Rows that share an id count as one."""
+    """Keep the document with the largest id of each text, comparing A to Z in lower case.
+
+    Null and empty texts are equal. Rows that share an id count as the one with the greatest text,
+    and null is the least id.
+    """
     docs = one_row_per_id(docs)
     staying = exact_dedup.exact_duplicates(docs).where("kept")
     return rows_with_ids(docs, settle(staying.select("doc_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that 80% of shared five-word shingles link."""
+    """Keep the least id of each group that 80% or more of shared five-word shingles link.
+
+    Null and blank texts link to nothing and all stay. Rows that share an id count as the one with
+    the greatest text, and null is the least id.
+    """
     docs = one_row_per_id(docs)
     return rows_with_ids(docs, jaccard_join.similar_groups(docs).where("doc_id <=> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones: a document has one row per reading."""
+    """Thin out large sources and repeat small ones: a document has one row per reading.
+
+    Null is a source like any other, and a null or empty text weighs one token. Rows that share an
+    id, null included, count as the one with the greatest text.
+    """
     docs = one_row_per_id(docs)
     return rows_with_ids(docs, mixing.mix_sources(docs, TRAINING_MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows with their token ids; `packing.sequences` assembles them."""
+    """The pieces of all rows with their token ids; `packing.sequences` assembles them.
+
+    A null or empty text is just the end id. A repeated row is packed each time; null ids go first.
+    """
     return packing.pack(docs)
 
 
