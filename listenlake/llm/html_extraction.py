@@ -1,44 +1,64 @@
-"""Extracting the main text of web pages with a wrapper that is inferred for each host.
+"""Extracting the main text of web pages with wrappers that are inferred for each host.
 
 Every task aligns the pages that it reads into one wrapper per host. Only those small wrappers are
 shuffled and aligned with each other, in two steps, so a host may have any share of the pages. Each
-page is then matched against its host's wrapper, which tells the template from the content.
+page is then matched against its wrapper, which tells the template from the content.
+
+A host that outgrows one wrapper is learned anew, without the words that name elements on only a
+page or two. Its pages are divided by ever finer `layouts.signatures` until each group's wrapper
+fits, so every page is counted in exactly one wrapper, and is matched against that one.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import groupby
+from collections.abc import Iterable
+from functools import lru_cache, partial, reduce
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm import tasks, wrappers
-from listenlake.llm.articles import article_blocks
+from listenlake.llm import layouts, tasks, wrappers
+from listenlake.llm.articles import LITERAL_PAGES, article_blocks
 from listenlake.llm.html_tokens import tokenize
 from listenlake.llm.wrappers import Term
 from listenlake.operators.skew import spread_join
 
-# A wrapper stops taking in new layouts at this size. Parts that it lacks are judged per page.
+# A host whose wrapper outgrows this size is learned by layout. A layout is divided further when its
+# wrapper exceeds the host's largest page by as much.
 MAX_TERMS = 4000
 
-HOSTS_PER_BATCH = 256
+WRAPPERS_PER_BATCH = 256
 PARTIAL_MERGES = 64
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-WRAPPER_SCHEMA = "host string, wrapper binary"
-WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.binary()})
+WHOLE_HOST = ""
+KEY = ["host", "layout"]
+PAGE = ["host", "digest"]
+
+# `room` is the most terms that a wrapper may have. One that has outgrown it is null.
+WRAPPER_SCHEMA = "host string, layout string, room long, wrapper binary"
+WRAPPERS = pa.schema(
+    {"host": pa.string(), "layout": pa.string(), "room": pa.int64(), "wrapper": pa.binary()}
+)
+PARSED = pa.struct({"page": pa.binary(), "terms": pa.int64(), "words": pa.list_(pa.string())})
+SIGNED = pa.struct({"page": pa.binary(), "layouts": pa.list_(pa.string())})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The `wrapper` of each `host`, from all `pages` (`url`, `html`); see `wrappers.from_bytes`."""
+    """The `wrapper` of each `host` and `layout`, from all `pages` (`url`, `html`).
+
+    See `wrappers.from_bytes`. Most hosts have the one layout `WHOLE_HOST`. The others also have a
+    row, without layout and wrapper, for each `word` by which their wrappers know elements.
+    """
     hosted = pages.select(_host(), tasks.whole_text("html"))
-    merged = tasks.map_batches(hosted, _infer, WRAPPER_SCHEMA)
-    for salt in ([F.pmod(F.xxhash64("wrapper"), F.lit(PARTIAL_MERGES))], []):
-        together = merged.repartition("host", *salt).sortWithinPartitions("host", "wrapper")
-        merged = tasks.map_batches(together, _merge, WRAPPER_SCHEMA)
-    return tasks.settle(merged)
+    keyed = hosted.withColumns({"layout": F.lit(WHOLE_HOST), "room": F.lit(MAX_TERMS)})
+    learned = _learn(keyed, "html")
+    found = learned.where(F.isnotnull("wrapper")).withColumn("word", F.lit(None).cast("string"))
+    varied = learned.where(F.isnull("wrapper")).select("host")
+    if varied.isEmpty():
+        return found
+    return found.unionByName(_learn_layouts(spread_join(hosted, varied, ["host"], "left_semi")))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -47,26 +67,33 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     Blocks are joined by line breaks, with character references decoded and white space reduced to
     single spaces. Wrappers are inferred from `pages` unless earlier `host_wrappers` are given.
 
-    Null or empty markup, or none with an article, gives the empty text. Pages without a host share
-    one wrapper. A page whose host has no wrapper is judged alone. Of equally good places the first
-    is the article. A repeated row comes back each time. No rows give no rows.
+    Null or empty markup, or none with an article, gives the empty text. Pages without a host count
+    as one host. A page whose host or layout has no wrapper is judged alone. Of equally good places
+    the first is the article. A repeated row comes back each time. No rows give no rows.
     """
     tasks.prepare_workers(pages.sparkSession)
     if host_wrappers is None:
         host_wrappers = infer_wrappers(pages)
+    if "layout" not in host_wrappers.columns:
+        host_wrappers = host_wrappers.withColumn("layout", F.lit(WHOLE_HOST))
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, stored: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, html.to_pylist(), stored.to_pylist()), pa.string())
+    def extract(html: pa.Array, stored: pa.Array, shared: pa.Array) -> pa.Array:
+        texts = map(main_text, html.to_pylist(), stored.to_pylist(), shared.to_pylist())
+        return pa.array(texts, pa.string())
 
     hosted = pages.select("page_id", "url", tasks.whole_text("html"), _host())
-    wrapped = spread_join(hosted, host_wrappers.select(*WRAPPERS.names), ["host"], "left")
-    return wrapped.select("page_id", "url", extract("html", "wrapper").alias("text"))
+    wrapped = _with_wrappers(hosted, host_wrappers)
+    return wrapped.select("page_id", "url", extract("html", "wrapper", "shared").alias("text"))
 
 
-def main_text(html: str, stored_wrapper: bytes | None = None) -> str:
-    """The article of one page."""
-    page = wrappers.page_expression(tokenize(html))
+def main_text(
+    html: str, stored_wrapper: bytes | None = None, shared: Iterable[str] | None = None
+) -> str:
+    """The article of one page. The wrapper of a layout needs the page's `shared` words."""
+    page = _expression(html)
+    if shared is not None:
+        page = layouts.named_by(page, set(shared))
     if stored_wrapper is not None:
         page = wrappers.match(_opened(stored_wrapper), page)
     return "\n".join(article_blocks(page))
@@ -76,37 +103,135 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(tasks.whole_text("url"), HOST, 1)).alias("host")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("html", 256)).alias("digest")
+
+
+def _learn(keyed: DataFrame, page: str) -> DataFrame:
+    """The `wrapper` of each `KEY` from its pages in the column `page`; null if it lacks `room`."""
+    merged = tasks.map_batches(keyed.select(*KEY, "room", page), _infer, WRAPPER_SCHEMA)
+    for salt in ([F.pmod(F.xxhash64("wrapper"), F.lit(PARTIAL_MERGES))], []):
+        together = merged.repartition(*KEY, *salt).sortWithinPartitions(*KEY, "wrapper")
+        merged = tasks.map_batches(together, _merge, WRAPPER_SCHEMA)
+    return tasks.settle(merged.drop("room"))
+
+
+def _learn_layouts(hosted: DataFrame) -> DataFrame:
+    """The rows of `infer_wrappers` for hosts that have outgrown one wrapper."""
+    parsed = _parsed(hosted)
+    uses = parsed.select(*PAGE, F.explode("words").alias("word")).distinct()
+    counted = uses.groupBy("host", "word").count()
+    words = tasks.settle(counted.where(F.col("count") >= LITERAL_PAGES).drop("count"))
+    rooms = parsed.groupBy("host").agg((F.max("terms") + MAX_TERMS).alias("room"))
+    pending = tasks.settle(_signed(spread_join(parsed, rooms, ["host"]), words))
+    found = words
+    for level in count():
+        keyed = pending.withColumn("layout", F.col("layouts")[level])
+        learned = _learn(keyed, "page")
+        found = learned.where(F.isnotnull("wrapper")).unionByName(found, allowMissingColumns=True)
+        outgrown = learned.where(F.isnull("wrapper")).select(*KEY)
+        if outgrown.isEmpty():
+            return found
+        pending = tasks.settle(spread_join(keyed, outgrown, KEY, "left_semi"))
+
+
+def _with_wrappers(hosted: DataFrame, learned: DataFrame) -> DataFrame:
+    """Add each page's `wrapper` and, if that is a layout's, the page's `shared` words."""
+    by_layout = learned.where(F.col("layout") != WHOLE_HOST).select(*KEY)
+    if by_layout.isEmpty():
+        wrapped = spread_join(hosted, learned.select("host", "wrapper"), ["host"], "left")
+        return wrapped.withColumn("shared", F.lit(None).cast("array<string>"))
+    varied = spread_join(hosted, by_layout.select("host").distinct(), ["host"], "left_semi")
+    signed = _signed(_parsed(varied), learned.where(F.isnotnull("word")).select("host", "word"))
+    options = tasks.settle(signed.select(*PAGE, "shared", "layouts").dropDuplicates(PAGE))
+    options = options.select(*PAGE, "shared", F.explode("layouts").alias("layout"))
+    chosen = tasks.settle(spread_join(options, by_layout, KEY, "left_semi"))
+    chosen = spread_join(chosen, learned.select(*KEY, "wrapper"), KEY).drop("layout")
+    whole = learned.where(F.col("layout") == WHOLE_HOST).select("host", "wrapper")
+    others = spread_join(hosted, by_layout.select("host").distinct(), ["host"], "left_anti")
+    return spread_join(varied.select("*", _digest()), chosen, PAGE, "left").unionByName(
+        spread_join(others, whole, ["host"], "left"), allowMissingColumns=True
+    )
+
+
+def _parsed(hosted: DataFrame) -> DataFrame:
+    """Each `PAGE` with its stored expression as `page`, its number of `terms` and its `words`."""
+
+    @F.arrow_udf("page binary, terms long, words array<string>")
+    def parse(html: pa.Array) -> pa.Array:
+        rows = [
+            (wrappers.to_bytes(page), page.size(), sorted(layouts.name_words(page)))
+            for page in map(_expression, html.to_pylist())
+        ]
+        return pa.array(rows, PARSED)
+
+    parsed = hosted.select("host", _digest(), parse("html").alias("parsed"))
+    return tasks.settle(parsed.select(*PAGE, "parsed.*"))
+
+
+def _signed(parsed: DataFrame, words: DataFrame) -> DataFrame:
+    """Name each `page` by its host's `words` alone, and add those as `shared` and its `layouts`."""
+
+    @F.arrow_udf("page binary, layouts array<string>")
+    def sign(stored: pa.Array, shared: pa.Array) -> pa.Array:
+        opened = map(wrappers.from_bytes, stored.to_pylist())
+        pages = map(layouts.named_by, opened, map(set, shared.to_pylist()))
+        rows = [(wrappers.to_bytes(page), layouts.signatures(page)) for page in pages]
+        return pa.array(rows, SIGNED)
+
+    uses = parsed.select(*PAGE, F.explode("words").alias("word"))
+    known = spread_join(uses, words, ["host", "word"], "left_semi")
+    by_page = known.groupBy(*PAGE).agg(F.collect_set("word").alias("shared"))
+    joined = spread_join(parsed.drop("terms", "words"), by_page, PAGE, "left")
+    joined = joined.withColumn("shared", F.coalesce("shared", F.array().cast("array<string>")))
+    signed = joined.withColumn("signed", sign("page", "shared")).drop("page")
+    return signed.select("*", "signed.*").drop("signed")
+
+
+def _expression(page: str | bytes) -> Term:
+    """The expression of a page that comes as markup or in its stored form."""
+    if isinstance(page, bytes):
+        return wrappers.from_bytes(page)
+    return wrappers.page_expression(tokenize(page))
+
+
 def _infer(batches: tasks.Batches) -> tasks.Batches:
-    known: dict[str, Term] = {}
-    for host, html in tasks.rows_of(batches):
-        page = wrappers.page_expression(tokenize(html))
-        if host in known:
-            known[host] = _absorb(known[host], page)
-        elif page.size() <= MAX_TERMS:
-            known[host] = page
-        if len(known) == HOSTS_PER_BATCH:
+    known: dict[tuple, Term | None] = {}
+    for host, layout, room, page in tasks.rows_of(batches):
+        key = host, layout, room
+        if key not in known:
+            known[key] = _fitting(_expression(page), room)
+        elif known[key] is not None:
+            known[key] = _absorb(known[key], _expression(page), room)
+        if len(known) == WRAPPERS_PER_BATCH:
             yield _stored(known.items())
             known = {}
     yield _stored(known.items())
 
 
 def _merge(batches: tasks.Batches) -> tasks.Batches:
-    merged = (
-        (host, reduce(_absorb, (wrappers.from_bytes(stored) for _, stored in rows)))
-        for host, rows in groupby(tasks.rows_of(batches), itemgetter(0))
-    )
-    return map(_stored, tasks.portions(merged, lambda pair: 1, HOSTS_PER_BATCH))
+    def combined(key: tuple, rows: Iterable[tuple]) -> tuple[tuple, Term | None]:
+        terms = (stored and wrappers.from_bytes(stored) for *_, stored in rows)
+        return key, reduce(partial(_absorb, room=key[-1]), terms)
+
+    merged = (combined(*group) for group in groupby(tasks.rows_of(batches), itemgetter(0, 1, 2)))
+    return map(_stored, tasks.portions(merged, lambda pair: 1, WRAPPERS_PER_BATCH))
+
+
+def _absorb(wrapper: Term | None, other: Term | None, room: int) -> Term | None:
+    """None says that the pages of both must be divided and learned again."""
+    return wrapper and other and _fitting(wrappers.generalize(wrapper, other), room)
 
 
-def _absorb(wrapper: Term, other: Term) -> Term:
-    merged = wrappers.generalize(wrapper, other)
-    return merged if merged.size() <= MAX_TERMS else max(wrapper, other, key=lambda t: t.pages)
+def _fitting(wrapper: Term, room: int) -> Term | None:
+    return wrapper if wrapper.size() <= room else None
 
 
-def _stored(by_host: Iterator[tuple[str, Term]]) -> pa.RecordBatch:
-    return tasks.batch_of(((host, wrappers.to_bytes(term)) for host, term in by_host), WRAPPERS)
+def _stored(by_key: Iterable[tuple[tuple, Term | None]]) -> pa.RecordBatch:
+    rows = ((*key, term and wrappers.to_bytes(term)) for key, term in by_key)
+    return tasks.batch_of(rows, WRAPPERS)
 
 
-@lru_cache(HOSTS_PER_BATCH)
+@lru_cache(WRAPPERS_PER_BATCH)
 def _opened(stored: bytes) -> Term:
     return wrappers.from_bytes(stored)

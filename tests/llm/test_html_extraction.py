@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from listenlake.llm import queries, wrappers
-from listenlake.llm.html_extraction import extract_main_text, infer_wrappers, main_text
+from listenlake.llm import layouts, queries, wrappers
+from listenlake.llm.html_extraction import MAX_TERMS, extract_main_text, infer_wrappers, main_text
 from listenlake.llm.html_tokens import Text, tokenize
 from tests.llm.corpora import by_id, prose, stored_rows, with_clashes
 
@@ -104,6 +104,60 @@ def test_the_wrapper_finds_the_article_among_unnamed_elements(cramped_spark):
     assert main_text(rows[1][2]) == notice
 
 
+def name_of(number: int) -> str:
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def boxes(names: range) -> str:
+    return "".join(f"<div class={name_of(number)}></div>" for number in names)
+
+
+def varied_hosts() -> tuple[list[tuple], dict[int, str]]:
+    """Pages and their articles. All hosts but the last have more terms than one wrapper takes."""
+    rng = random.Random(3)
+    notices = [prose(rng, 200) for _ in range(30)]
+    frames = [("layouts", n, boxes(range(n * 200, (n + 1) * 200))) for n in range(30)] * 4
+    frames += [("own-names", 0, boxes(range(n * 100, (n + 1) * 100))) for n in range(60)]
+    frames += [("large-pages", 0, boxes(range(MAX_TERMS)))] * 4 + [("plain", 0, "")] * 4
+    rows, expected = [], {}
+    for n, (host, layout, frame) in enumerate(frames):
+        title, body = prose(rng, 5), prose(rng, 30)
+        page = (
+            f"<div class={name_of(layout)}><div class=n><p>{notices[layout]}</div>"
+            f"<div class=k><h1>{title}</h1><p>{body}</div>{frame}</div>"
+        )
+        rows.append((n, f"https://{host}.example/{n}", page))
+        expected[n] = f"{title}\n{body}"
+    return rows, expected
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_page_counts_on_hosts_that_outgrow_one_wrapper(spark, cramped_spark, partitions):
+    session = spark if partitions == 1 else cramped_spark
+    rows, expected = varied_hosts()
+    rows.append(rows[0])
+    learned = infer_wrappers(pages_of(session, rows).repartition(partitions, "page_id"))
+    unseen = (-1, rows[7][1], rows[7][2].replace("class=k", "class='k fresh'"))
+    found = extract_main_text(pages_of(session, [*rows, unseen]), learned).drop("url").collect()
+    assert sorted(found) == sorted([*expected.items(), (0, expected[0]), (-1, expected[7])])
+    terms = [(r.host, wrappers.from_bytes(r.wrapper)) for r in learned.collect() if r.wrapper]
+    assert sorted((host, term.pages) for host, term in terms) == [
+        ("large-pages.example", 4),
+        *[("layouts.example", 4)] * 29,
+        ("layouts.example", 5),
+        ("own-names.example", 60),
+        ("plain.example", 4),
+    ]
+    assert all(term.size() <= MAX_TERMS for host, term in terms if host != "large-pages.example")
+
+
+def test_only_the_finest_layouts_go_by_arrangement():
+    one, alike, other = map(expression, ["<h1>a</h1><p>b", "<h1>c</h1><p>d", "<p>b<h1>a</h1>"])
+    assert layouts.signatures(one) == layouts.signatures(alike)
+    same = [a == b for a, b in zip(layouts.signatures(one), layouts.signatures(other))]
+    assert all(same[: -len(layouts.SHAPE_BITS)]) and not same[-1]
+
+
 def texts_of_one_host(pages: list[str]) -> list[str]:
     wrapper = wrappers.to_bytes(reduce(wrappers.generalize, map(expression, pages)))
     return [main_text(page, wrapper) for page in pages]
