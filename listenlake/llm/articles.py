@@ -7,22 +7,12 @@ is then the element with the most prose of its own, widened to take in its headi
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import dropwhile
 from math import inf
 
-from listenlake.llm.html_tokens import ADVERT_WORDS, HEADINGS
+from listenlake.llm.html_tokens import FURNITURE_TAGS, HEADINGS, read_label, wraps_article
 from listenlake.llm.wrappers import GROUP, TEXT, Term
 
-# Tags, and words in an id, class or role, that mark what surrounds an article.
-FURNITURE_TAGS = set("aside dialog footer menu nav".split())
-FURNITURE_WORDS = ADVERT_WORDS | set(
-    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo"
-    " cookie cookies copyright disclaimer disqus foot footer form header hidden masthead menu modal"
-    " nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
-    " respond share sharing sidebar signup social subscribe toolbar widget".split()
-)
-
 # Headings by which a box says that it is not part of the article.
 FURNITURE_CAPTION = re.compile(
     r"(\d+ |no |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)"
@@ -75,7 +65,7 @@ def _content(
             return term
         is_template = is_literal or (is_links and not in_running_text)
         return None if is_template else term
-    tag, is_named_furniture = _reading(term.label)
+    tag, is_named_furniture = read_label(term.label)
     if tag in FURNITURE_TAGS:
         return None
     is_running_text = tag in HEADINGS or (tag == "p" and in_article and not in_varying)
@@ -107,9 +97,7 @@ def _is_captioned(term: Term) -> bool:
 
 
 def _wraps_article(parts: list[Term], tag: str) -> bool:
-    """A form or a `sidebar-layout` around the whole page is not furniture."""
-    tags = {_tag(inner) for part in parts for inner in _descendants(part)}
-    return tag != "header" and ("main" in tags or {"h1", "p"} <= tags)
+    return wraps_article(tag, {_tag(inner) for part in parts for inner in _descendants(part)})
 
 
 def _containers(path: list[Term]) -> Iterator[list[Term]]:
@@ -184,11 +172,4 @@ def _descendants(term: Term) -> Iterator[Term]:
 
 
 def _tag(term: Term) -> str:
-    return _reading(term.label)[0]
-
-
-@lru_cache(4096)
-def _reading(label: str) -> tuple[str, bool]:
-    """A label's tag, and whether the tag or a word of its name suggests furniture."""
-    words = label.split()
-    return words[0], words[0] != "main" and not FURNITURE_WORDS.isdisjoint(words)
+    return read_label(term.label)[0]

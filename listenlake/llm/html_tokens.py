@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -33,9 +34,17 @@ ENDED_BY = {
 ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts sponsor sponsored".split())
 ADVERT_TAGS = {"ins", "span"}
 
-# Deeper elements still divide the text, but are not nested.
+# Tags, and words in an id, class or role, that mark what surrounds an article.
+FURNITURE_TAGS = set("aside dialog footer menu nav".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo"
+    " cookie cookies copyright disclaimer disqus foot footer form header hidden masthead menu modal"
+    " nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
+    " respond share sharing sidebar signup social subscribe toolbar widget".split()
+)
+
+# So many outer and so many inner levels are nested. Those between them only divide the text.
 MAX_DEPTH = 64
-LABEL_WORDS = 12
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
@@ -61,14 +70,80 @@ class Text(NamedTuple):
 Token = str | Text | None
 
 
+@dataclass
+class _Element:
+    """Where an element starts, the levels and tags inside it, and the tokens of its headings."""
+
+    start: int
+    levels: int = 0
+    tags: set[str] = field(default_factory=set)
+    headings: list[Token] = field(default_factory=list)
+
+
 def tokenize(html: str) -> Iterator[Token]:
     """The tokens of a page. Inline tags vanish, and what is left open is closed at the end."""
+    depth, deep = 0, []
+    for token in _nested(html):
+        depth += isinstance(token, str)
+        if depth > MAX_DEPTH:
+            deep.append(token)
+        else:
+            if deep:
+                yield from _shortened(deep)
+                deep = []
+            yield token
+        depth -= token is None
+
+
+@lru_cache(4096)
+def read_label(label: str) -> tuple[str, bool]:
+    """A label's tag, and whether the tag or a word of its name suggests furniture."""
+    words = label.split()
+    return words[0], words[0] != "main" and not FURNITURE_WORDS.isdisjoint(words)
+
+
+def wraps_article(tag: str, inner_tags: set[str]) -> bool:
+    """A form or a `sidebar-layout` around the whole page is not furniture."""
+    return tag != "header" and ("main" in inner_tags or {"h1", "p"} <= inner_tags)
+
+
+def _shortened(tokens: list[Token]) -> Iterator[Token]:
+    """Well-nested `tokens` without the elements that have `MAX_DEPTH` levels inside them.
+
+    Their content stays, unless they are furniture. Of a header, the headings stay.
+    """
+    kept, stack = [], [_Element(0)]
+    for token in tokens:
+        if isinstance(token, str):
+            stack.append(_Element(len(kept)))
+        kept.append(token)
+        if token is not None:
+            continue
+        element = stack.pop()
+        parent, label = stack[-1], kept[element.start]
+        tag, is_named = read_label(label)
+        is_furniture = tag in FURNITURE_TAGS or (is_named and not wraps_article(tag, element.tags))
+        headings = element.headings if "header" in label.split() else []
+        if element.levels >= MAX_DEPTH and is_furniture:
+            kept[element.start :] = [label, *headings, None]
+        elif element.levels >= MAX_DEPTH:
+            kept[element.start] = kept[-1] = ""
+        elif tag in HEADINGS:
+            parent.headings += kept[element.start :]
+        parent.levels = max(parent.levels, element.levels + 1)
+        if not is_furniture:
+            parent.tags |= element.tags | {tag}
+        elif headings:
+            parent.tags |= element.tags & HEADINGS
+    return (token for token in kept if token != "")
+
+
+def _nested(html: str) -> Iterator[Token]:
     open_tags, open_counts = [], Counter()
 
     def close() -> Iterator[Token]:
         open_counts[open_tags.pop()] -= 1
-        if len(open_tags) < MAX_DEPTH:
-            yield None
+        yield None
 
     for token in _blocks(html):
         if isinstance(token, Text):
@@ -82,8 +157,7 @@ def tokenize(html: str) -> Iterator[Token]:
             continue
         while open_tags and (open_tags[-1] == "p" or open_tags[-1] in ENDED_BY.get(tag, ())):
             yield from close()
-        if len(open_tags) < MAX_DEPTH:
-            yield _label(tag, attributes) if attributes else tag
+        yield _label(tag, attributes) if attributes else tag
         open_tags.append(tag)
         open_counts[tag] += 1
     while open_tags:
@@ -130,4 +204,4 @@ def _label(tag: str, attributes: str) -> str:
             words += NAME_WORD.findall(STATE_CLASS.sub("", value))
         elif name == "hidden" or (name == "style" and NOT_DISPLAYED.search(value)):
             words.insert(0, "hidden")
-    return " ".join([tag, *words[:LABEL_WORDS]]).lower()
+    return " ".join([tag, *words]).lower()

@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterator
 
 from xxhash import xxh3_64_hexdigest, xxh3_128_intdigest
 
-from listenlake.llm.articles import FURNITURE_WORDS
+from listenlake.llm.html_tokens import FURNITURE_WORDS
 from listenlake.llm.wrappers import GROUP, Term
 
 # Pages are told apart by their elements down to each of these depths, and then by all of them.

@@ -71,6 +71,26 @@ def test_a_page_alone(markup, expected):
     assert main_text(markup) == expected
 
 
+@pytest.mark.parametrize("tag, name", [("div", "sidebar"), ("div", "comments"), ("span", "ad")])
+def test_furniture_is_known_by_the_last_of_many_words(tag, name):
+    box = f"<{tag} class='{'px-2 text-sm ' * 20}{name}'>Other</{tag}>"
+    assert main_text(f"<article><h1>T</h1><p>Body</p>{box}</article>") == "T\nBody"
+
+
+@pytest.mark.parametrize("outer, inner", [(70, 0), (5000, 0), (70, 200)])
+@pytest.mark.parametrize("frame", ["", "<form>"])
+def test_furniture_is_left_out_at_any_depth(frame, outer, inner):
+    other = "<div>" * inner + "<p>Far longer than the article"
+    furniture = f"<nav>{other}</nav><section id=comments>{other}</section><footer>{other}</footer>"
+    page = f"{'<div>' * outer}{frame}<div><h1>T</h1><p>Body</p>{furniture}<p>End"
+    assert main_text(page) == "T\nBody\nEnd"
+
+
+def test_the_deepest_pages_can_be_aligned():
+    pages = ["<div>" * 5000 + f"<nav>Menu {n}</nav><p>Body {n}" for n in range(3)]
+    assert texts_of_one_host(pages) == ["Body 0", "Body 1", "Body 2"]
+
+
 def test_the_query_gives_the_articles(spark, small_folder):
     found = by_id(queries.page_texts(spark, small_folder))
     for page in stored_rows(small_folder, "pages"):
