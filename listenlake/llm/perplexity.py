@@ -12,13 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import arrays, kneser_ney, packets, tasks
 from listenlake.llm.kneser_ney import ByteModel
 from listenlake.operators.cumulative import running_total
-from listenlake.operators.skew import hot_keys
+from listenlake.operators.skew import hot_keys, join_on_values
 
 BLOCK_BYTES = 16 << 20
 DOCUMENT_BYTES = 100
@@ -33,43 +33,105 @@ EMPTY_GRAM = 1
 # Perplexities are ranked in bands of this many to a factor of e.
 BANDS_PER_NAT = 256
 
+# One in so many trusted documents is hidden from the model that finds the thresholds.
+HELD_OUT_ONE_IN = 5
+
 
 def classify_by_perplexity(
-    documents: DataFrame, trusted_ids: DataFrame, order: int = 5, keep_quantile: float = 0.9
+    documents: DataFrame,
+    trusted_ids: DataFrame,
+    order: int = 5,
+    keep_quantile: float = 0.9,
+    unwanted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Score `documents` (`doc_id`, `lang`, `text`) by those whose `doc_id` is in `trusted_ids`.
 
     Every row comes back with the columns of `perplexities`, its language's `threshold` and `kept`.
-    The threshold is the exact `keep_quantile` of all perplexities of that language.
+    Given `unwanted_ids`, the threshold is the one that misjudges the fewest held-out labels, so any
+    share of a language can be rejected. Where held-out labels give none, it is the exact
+    `keep_quantile` of all perplexities of that language.
 
     A null text is empty and consists of the end mark. Null is a language like any other. A row at
     the threshold is kept, so ties stay together. A repeated row counts each time, and a null id is
-    scored but never trusted. With nothing trusted, all rows are kept. No rows give no rows.
+    scored but never trusted. An id in both lists is trusted. With nothing trusted, all rows are
+    kept. No rows give no rows.
     """
-    # The ids grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
-    ids = trusted_ids.select("doc_id").distinct().hint("shuffle_hash")
-    trusted = kneser_ney.compressed(documents).join(ids, "doc_id", "semi")
+    ids = trusted_ids.select(F.col("doc_id").cast("long")).distinct()
+    trusted = _labelled(documents, ids)
+    if unwanted_ids is not None:
+        unwanted = unwanted_ids.select(F.col("doc_id").cast("long"), F.lit(False))
+        labels = ids.withColumn("trusted", F.lit(True)).union(unwanted)
+        labels = labels.groupBy("doc_id").agg(F.max("trusted").alias("trusted"))
+        fitted = _fitted_thresholds(documents, labels, order)
     scored = tasks.settle(perplexities(documents, kneser_ney.train(trusted, order)))
-    band = F.floor(F.log("perplexity") * BANDS_PER_NAT)
     histogram = scored.groupBy("lang", "perplexity").count()
-    ranked = running_total(histogram, ["lang"], band, ["perplexity"], "count")
+    ranked = running_total(histogram, ["lang"], _band(), ["perplexity"], "count")
     reached = ranked.where(F.col("running") / F.col("total") >= keep_quantile)
-    thresholds = tasks.settle(reached.groupBy("lang").agg(F.min("perplexity").alias("threshold")))
-    judged = hot_keys(scored, "lang").join(scored, thresholds, null_safe=True)
+    thresholds = reached.groupBy("lang").agg(F.min("perplexity").alias("threshold"))
+    if unwanted_ids is not None:
+        thresholds = fitted.union(join_on_values(thresholds, fitted, ["lang"], "left_anti"))
+    judged = hot_keys(scored, "lang").join(scored, tasks.settle(thresholds), null_safe=True)
     return judged.withColumn("kept", F.col("perplexity") <= F.col("threshold"))
 
 
 def perplexities(documents: DataFrame, model: ByteModel) -> DataFrame:
     """`doc_id`, `lang`, `n_symbols` (bytes and the end mark) and the `perplexity` per symbol."""
-    spark, order = documents.sparkSession, model.order
+    return _perplexities(kneser_ney.compressed(documents), _block_count(documents), model)
+
+
+def _band() -> Column:
+    return F.floor(F.log("perplexity") * BANDS_PER_NAT)
+
+
+def _block_count(documents: DataFrame) -> int:
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)
-    blocks = packets.shard_count(spark, documents.agg(size).first()[0] or 0, BLOCK_BYTES)
+    total = documents.agg(size).first()[0] or 0
+    return packets.shard_count(documents.sparkSession, total, BLOCK_BYTES)
+
+
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The compressed texts that have one of `labels`, which are unique by `doc_id`, with it."""
+    # The ids grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
+    return kneser_ney.compressed(documents).join(labels.hint("shuffle_hash"), "doc_id")
+
+
+def _fitted_thresholds(documents: DataFrame, labels: DataFrame, order: int) -> DataFrame:
+    """The `threshold` of each `lang` whose held-out `labels` have both kinds and are best divided.
+
+    A model flatters its own training text, so they are scored by one that has seen none of them.
+    """
+    is_hidden = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(HELD_OUT_ONE_IN)) == 0
+    model = kneser_ney.train(_labelled(documents.where(~is_hidden), labels.where("trusted")), order)
+    held_out = labels.where(is_hidden | ~F.col("trusted"))
+    texts = tasks.settle(_labelled(documents, held_out.select("doc_id")))
+    scored = _perplexities(texts, _block_count(documents), model)
+    scored = tasks.settle(scored.join(held_out.hint("shuffle_hash"), "doc_id"))
+
+    # A hidden document stands for those that were trained on. Of equal gains, the last keeps most.
+    gain = F.sum(F.when(F.col("trusted"), HELD_OUT_ONE_IN).otherwise(-1)).alias("gain")
+    gains = scored.groupBy("lang", "perplexity").agg(gain)
+    ranked = running_total(gains, ["lang"], _band(), ["perplexity"], "gain")
+    best = F.max(F.struct("running", "perplexity"))["perplexity"].alias("last_kept")
+    cuts = tasks.settle(ranked.groupBy("lang").agg(best))
+    above = F.when(F.col("perplexity") > F.col("last_kept"), F.col("perplexity"))
+    gaps = (
+        hot_keys(scored, "lang")
+        .join(scored, cuts, null_safe=True)
+        .groupBy("lang", "last_kept")
+        .agg(F.min(above).alias("next"), (F.min("trusted") < F.max("trusted")).alias("has_both"))
+        .where("has_both AND next IS NOT NULL")
+    )
+    return gaps.select("lang", F.sqrt(F.col("last_kept") * F.col("next")).alias("threshold"))
+
+
+def _perplexities(texts: DataFrame, blocks: int, model: ByteModel) -> DataFrame:
+    spark, order = texts.sparkSession, model.order
     shards = packets.shard_count(spark, model.weights.count())
     is_short = F.col("gram") < 1 << 8 * SHARDED_ORDER
     short = spark.sparkContext.broadcast(_sorted_weights(model.weights.where(is_short).toArrow()))
 
     block = F.pmod(F.xxhash64("doc_id", "packed"), F.lit(blocks))
-    texts = kneser_ney.compressed(documents).withColumn("block", block)
+    texts = texts.withColumn("block", block)
     questions = texts.groupBy("block").applyInArrow(
         lambda rows: _ask(rows, order, shards), f"{packets.SCHEMA}, asker long"
     )

@@ -50,9 +50,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under a model of those labelled good and not toxic."""
-    trusted = read_corpus_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return perplexity.classify_by_perplexity(read_corpus_table(spark, folder), trusted)
+    """Every document's perplexity under a model of those labelled good and not toxic.
+
+    Each language is cut where that best tells them from those labelled junk or toxic.
+    """
+    labels = read_corpus_table(spark, folder, "labels")
+    return perplexity.classify_by_perplexity(
+        read_corpus_table(spark, folder),
+        labels.where("quality = 1 AND toxic = 0"),
+        unwanted_ids=labels.where("quality = 0 OR toxic = 1"),
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,33 @@ def test_good_documents_that_it_has_not_seen_stay_and_junk_goes(spark, small_fol
     assert sum(junk) < 0.5 * len(junk)
 
 
+def test_the_query_rejects_nearly_all_junk(spark, large_folder):
+    judged = by_id(queries.perplexity_verdicts(spark, large_folder))
+    labels = stored_rows(large_folder, "labels")
+    junk = [judged[r["doc_id"]].kept for r in labels if not r["quality"]]
+    good = [judged[r["doc_id"]].kept for r in labels if r["quality"] and not r["toxic"]]
+    assert sum(junk) < 0.1 * len(junk)
+    assert sum(good) > 0.95 * len(good)
+
+
+def test_each_language_loses_its_own_share_of_junk(cramped_spark):
+    rng = random.Random(4)
+    kinds = [("aa", n % 5 < 3) for n in range(200)] + [(None, n % 25 == 0) for n in range(200)]
+    # The junk is made up for the test.
+    rows = [
+        (n, prose(rng, 60, "#x %q z& @j") if is_junk else prose(rng, 60), lang)
+        for n, (lang, is_junk) in enumerate(kinds + [("unlabelled", False)] * 20)
+    ]
+    trusted, unwanted = (
+        documents_of(cramped_spark, [(n,) for n in range(0, 400, 2) if kinds[n][1] == is_junk])
+        for is_junk in (False, True)
+    )
+    documents = documents_of(cramped_spark, rows)
+    judged = by_id(classify_by_perplexity(documents, trusted, unwanted_ids=unwanted))
+    assert [judged[n].kept for n in range(400)] == [not is_junk for _, is_junk in kinds]
+    assert sum(judged[n].kept for n in range(400, 420)) == 18
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None), (3, "more")]])
 def test_with_nothing_trusted_every_row_stays(spark, rows):
     judged = classify_by_perplexity(documents_of(spark, rows), documents_of(spark, [])).collect()
