@@ -1,6 +1,6 @@
 """The corpus operators with their usual parameters, each a function of a session and a folder.
 
-The folder holds the Parquet tables `documents`, `labels`, `pages` and `conversations`.
+The folder holds the Parquet tables `documents`, `labels`, `pages`, `conversations` and `benchmark`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,14 @@ from listenlake.llm import (
     html_extraction,
     jaccard_join,
     language_id,
+    lexical_search,
     mixing,
     packing,
     perplexity,
+    postings,
     quality_rules,
     suffix_dedup,
+    token_counts,
 )
 from listenlake.llm.shingles import Similarity
 
@@ -42,6 +45,31 @@ JOIN (SELECT DISTINCT conv_id, role AS participant FROM conversations WHERE role
     USING (conv_id)
 GROUP BY conv_id, participant
 """
+BEST_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), counts AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT id) OVER () AS n_documents,
+           10 + 90 * sum(tf) OVER (PARTITION BY id) * n_documents // sum(tf) OVER () AS norm
+    FROM counts WHERE NOT is_item
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * postings.tf // (1000 * postings.tf + 8 * norm)))::BIGINT AS score
+    FROM counts JOIN postings USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -140,3 +168,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page."""
     extracted = html_extraction.extract_main_text(read_corpus_table(spark, folder, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    index = postings.build_index(read_corpus_table(spark, folder))
+    items = read_corpus_table(spark, folder, "benchmark")
+    found = lexical_search.search(index, items.select(F.col("item_id").alias("query_id"), "text"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has over 2,048 of those."""
+    return token_counts.count_tokens(read_corpus_table(spark, folder))

@@ -1,4 +1,15 @@
 """What counts as a word: a run of anything but the ASCII white space characters."""
 
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+
+
+def lowered_matches(text: Column, pattern: str) -> Column:
+    """All matches of `pattern` in `text`, once its A to Z are in lower case."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
