@@ -3,8 +3,9 @@
 A crowded cell is cut into tiles of bounded size, and a task compares at most two tiles at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import tasks
-from listenlake.llm.shingles import ORDER_BITS, Similarity
+from listenlake.llm.shingles import ORDER_BITS, Similarity, spelled_shingles
 
-TILE_TOKENS = 1 << 20
+TILE_TOKENS = 1 << 19
 FILTER_COLUMNS = 4096
 ROWS_PER_BATCH = 10_000
 
@@ -24,31 +25,46 @@ LEFT, RIGHT, BOTH = 1, 2, 3
 
 
 class Cell:
-    """The profiles that have met in one place."""
+    """The documents that have met in one place, each with its `reaches` there.
 
-    def __init__(self, sizes: list[int], profiles: list[bytes], similarity: Similarity):
-        data, offsets = tasks.concatenated(profiles)
-        flagged, borders = data.view(np.int64), offsets // 8
+    `comparisons` counts the pairs that have been verified.
+    """
+
+    def __init__(
+        self,
+        sizes: Sequence[int],
+        reaches: Sequence[int],
+        prefixes: Sequence[np.ndarray],
+        texts: Sequence[bytes],
+        similarity: Similarity,
+    ):
+        self._sizes, self._reaches, self._texts = np.array(sizes), np.array(reaches), texts
+        self._flagged = np.concatenate(prefixes)
+        self._owners = np.repeat(np.arange(len(sizes)), list(map(len, prefixes)))
         self._similarity = similarity
-        self._sizes = np.array(sizes)
-        self._flags = flagged.astype(np.uint8)
-        self._owners = np.repeat(np.arange(len(sizes)), np.diff(borders))
-        tokens, self._codes = np.unique(flagged >> ORDER_BITS, return_inverse=True)
-        self._sets = np.split(self._codes, borders[1:-1])
-        self._marked = np.zeros(len(tokens), bool)
+        self._numbers = defaultdict(count().__next__)
+        self._sets: dict[bytes, np.ndarray] = {}
+        self._marked = np.zeros(self._sizes.sum(), bool)
+        self.comparisons = 0
 
     def candidates(self) -> np.ndarray:
-        """A matrix of the pairs whose sizes are close and whose prefixes meet under every order."""
-        close = self._sizes[:, None] >= self._similarity.least_overlap(self._sizes)
-        passed = close & close.T
+        """A matrix of the pairs within each other's reach whose prefixes meet under every order."""
+        in_reach = self._sizes[:, None] <= self._reaches
+        passed = in_reach & in_reach.T
         for order in range(self._similarity.orders):
-            in_prefix = np.flatnonzero(self._flags & (1 << order))
-            passed &= _share_a_key(self._owners[in_prefix], self._codes[in_prefix], len(passed))
+            in_prefix = np.flatnonzero(self._flagged & (1 << order))
+            tokens = self._flagged[in_prefix] >> ORDER_BITS
+            passed &= _share_a_key(self._owners[in_prefix], tokens, len(passed))
         return passed
 
     def verified(self, document: int, others: np.ndarray) -> np.ndarray:
-        """Those of `others` that `document` links to."""
-        return self._verify(document, others)[0]
+        """Those of `others` that `document` links to, going by their shingles' very words."""
+        self.comparisons += len(others)
+        self._marked[self._set_of(document)] = True
+        overlaps = np.array([np.count_nonzero(self._marked[self._set_of(at)]) for at in others])
+        self._marked[self._set_of(document)] = False
+        unions = self._sizes[document] + self._sizes[others] - overlaps
+        return others[100 * overlaps >= self._similarity.percent * unions]
 
     def roots(self, sides: np.ndarray) -> np.ndarray:
         """The first document that each is connected to. Connected pairs are not verified again."""
@@ -65,23 +81,13 @@ class Cell:
                     reached.extend(linked)
         return roots
 
-    def links(self, sides: np.ndarray, earlier: Sequence[list[int]]) -> Iterator[tuple]:
-        """Each linked pair with its intersection and union, unless it met in an `earlier` cell."""
-        owners = np.repeat(np.arange(len(sides)), list(map(len, earlier)))
-        leaders = np.array([leader for own in earlier for leader in own], np.int64)
-        is_new = ~_share_a_key(owners, leaders, len(sides))
-        candidates = np.triu(self.candidates() & _opposite(sides) & is_new, 1)
-        for document in np.flatnonzero(candidates.any(axis=1)):
-            for link in zip(*self._verify(document, np.flatnonzero(candidates[document]))):
-                yield document, *link
-
-    def _verify(self, document: int, others: np.ndarray) -> tuple[np.ndarray, ...]:
-        self._marked[self._sets[document]] = True
-        overlaps = np.array([np.count_nonzero(self._marked[self._sets[at]]) for at in others])
-        self._marked[self._sets[document]] = False
-        unions = self._sizes[document] + self._sizes[others] - overlaps
-        linked = 100 * overlaps >= self._similarity.percent * unions
-        return others[linked], overlaps[linked], unions[linked]
+    def _set_of(self, document: int) -> np.ndarray:
+        """The cell's numbers for the document's shingles. Copies of a text are numbered once."""
+        text = self._texts[document]
+        if text not in self._sets:
+            shingles = set(spelled_shingles(text, self._similarity.width))
+            self._sets[text] = np.fromiter(map(self._numbers.__getitem__, shingles), np.intp)
+        return self._sets[text]
 
 
 def map_cells(
@@ -93,8 +99,11 @@ def map_cells(
     """
     schema = pa.schema(dict.fromkeys(results, pa.int64()))
 
+    def rows_with_arrays(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+
     def run(batches: tasks.Batches) -> tasks.Batches:
-        cells = groupby(tasks.rows_of(batches), itemgetter(0, 1, 2))
+        cells = groupby(chain.from_iterable(map(rows_with_arrays, batches)), itemgetter(0, 1, 2))
         found = (result for _, rows in cells for result in work(*zip(*rows)))
         for rows in tasks.portions(found, lambda row: 1, ROWS_PER_BATCH):
             yield tasks.batch_of(rows, schema)
@@ -104,9 +113,9 @@ def map_cells(
     return tasks.map_batches(ordered, run, ", ".join(f"{name} long" for name in results))
 
 
-def tile_count(tile_documents: int) -> Column:
-    """Aggregate: how many tiles the documents of a cell need, by their number and `size`."""
-    return F.ceil(F.greatest(F.count("*") / tile_documents, F.sum("size") / TILE_TOKENS))
+def tile_count(size: Column, tile_documents: int) -> Column:
+    """Aggregate: how many tiles the documents of a cell need that have a `size`."""
+    return F.ceil(F.greatest(F.count(size) / tile_documents, F.sum(size) / TILE_TOKENS))
 
 
 def one_of(tiles: str) -> Column:

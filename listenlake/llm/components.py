@@ -5,11 +5,10 @@ and ties a node's several parents to the least of them (large-star and small-sta
 others, 2014). Edges never multiply, and stars are recognised as such in a single step.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.operators.skew import spread_join
-from listenlake.scratch import materialize_and_measure
+from listenlake.scratch import materialize, materialize_and_measure
 
 
 def least_reachable(edges: DataFrame) -> DataFrame:
@@ -17,18 +16,33 @@ def least_reachable(edges: DataFrame) -> DataFrame:
     links = edges.where("source != target").select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
-    least = F.min("parent").over(Window.partitionBy("node"))
-    is_extra = F.col("parent") != least
+    is_extra = F.col("parent") != F.col("least")
     while True:
-        onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = spread_join(links, onward, ["parent"], "left")
-        tied = jumped.withColumn("parent", F.coalesce("grandparent", "parent")).select(
+        jumped = _with_least_parent(links, of="parent").select(
+            "node",
+            F.coalesce("least", "parent").alias("parent"),
+            F.isnotnull("least").alias("rose"),
+        )
+        tied = _with_least_parent(materialize(jumped), of="node").select(
             F.when(is_extra, F.col("parent")).otherwise(F.col("node")).alias("node"),
-            least.alias("least"),
-            (is_extra | F.isnotnull("grandparent")).alias("moved"),
+            "least",
+            (is_extra | F.col("rose")).alias("moved"),
         )
         distinct = tied.groupBy("node", "least").agg(F.bool_or("moved").alias("moved"))
         stars, seen = materialize_and_measure(distinct, moved=F.count_if("moved"))
         if not seen["moved"]:
             return stars.drop("moved")
         links = stars.select("node", F.col("least").alias("parent"))
+
+
+def _with_least_parent(links: DataFrame, of: str) -> DataFrame:
+    """Add the `least` parent that the end `of` each link has, if any.
+
+    The centre of a star is a hot key by its nature, so links are always dealt over all partitions.
+    A node's answer is copied only to those that ask for it.
+    """
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node", "parent"), partitions))
+    least = links.groupBy("node").agg(F.min("parent")).toDF(of, "least")
+    answers = salted.select(of, "salt").distinct().join(least, of)
+    return salted.join(answers, [of, "salt"], "left").drop("salt")

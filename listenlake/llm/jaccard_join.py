@@ -4,8 +4,12 @@ Two sets that are similar enough share a token in their prefixes under any order
 pair is only verified if it does so under every one of several orders (Rong and others, 2013).
 
 Pairs never become rows. Documents that share a prefix token under the first order meet in the cell
-of that token's leader. There the filters are intersected, candidates are verified, and only what
-connects the cell's documents is reported. `jaccard_pairs` reports every link instead.
+of that token's leader. There the filters are intersected, candidates are verified on their words,
+and only what connects the cell's documents is reported.
+
+Where a pair's first common token stands bounds their overlap (Xiao and others, 2008). So only a
+host, which has enough tokens left there to reach its own size, can be the smaller one of a pair.
+Documents that fill one template with a few words of their own are no hosts, and are not compared.
 
 A crowded cell is cut into tiles that all get the same few pivots. Documents that reach the same
 pivot are known to be connected, so only the others are compared across tiles. A group of copies of
@@ -15,7 +19,7 @@ any size thus costs linear work, and still no link that matters is missed.
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import tasks
@@ -23,7 +27,7 @@ from listenlake.llm.cells import BOTH, LEFT, RIGHT, Cell, all_of, map_cells, one
 from listenlake.llm.components import least_reachable
 from listenlake.llm.identities import identified_documents, original_id
 from listenlake.llm.shingles import Similarity, profile_documents
-from listenlake.operators.skew import hot_keys
+from listenlake.operators.skew import HotKeys, hot_keys, spread_join
 
 PIVOTS = 8
 
@@ -34,65 +38,104 @@ def similar_groups(
     """`doc_id`, `n_shingles` and `component_id` for all `documents` (`doc_id`, `text`).
 
     The component is named after the least id that links lead to. Words are split at ASCII white
-    space, with A to Z in lower case, and shingles are told apart by 48-bit hashes. `documents` is
-    read several times, so it should be a stored table.
+    space, with A to Z in lower case. The result is exact, as hashes only choose the candidates.
+    `documents` is read several times, so it should be a stored table.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links
-    to nothing. A pair exactly at the threshold links. Rows that share an id are one document, with
-    the greatest of their texts; null is the least id. No rows give no rows.
+    to nothing, and a very long one is compared whole. A pair exactly at the threshold links. Rows
+    that share an id are one document, with the greatest of their texts; null is the least id. Other
+    columns are not read, whatever their names. No rows give no rows.
     """
-    sizes, profiles = profile_documents(identified_documents(documents), similarity)
-    links = spanning_links(profiles, similarity, tile_documents)
+    texts = identified_documents(documents)
+    sizes, profiles = profile_documents(texts, similarity)
+    links = spanning_links(texts, profiles, similarity, tile_documents)
     grouped = sizes.join(least_reachable(links).toDF("doc_id", "least"), "doc_id", "left")
     grouped = grouped.withColumn("component_id", F.coalesce("least", "doc_id"))
     return grouped.select(original_id("doc_id"), "n_shingles", original_id("component_id"))
 
 
-def spanning_links(profiles: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
+def cell_members(profiles: DataFrame) -> DataFrame:
+    """The `doc_id`, `size`, `reach` and `is_host` of all that may link in a `leader`'s cell."""
+    cells = F.inline(F.arrays_zip("leaders", "reaches")).alias("leader", "reach")
+    members = profiles.select(cells, "doc_id", "size").selectExpr("*", "size <= reach AS is_host")
+    bounds = members.groupBy("leader").agg(
+        F.count("*").alias("members"),
+        F.min(_size_if_host()).alias("smallest"),
+        F.max("reach").alias("largest"),
+    )
+    compared = spread_join(members, tasks.settle(bounds.where("members > 1").dropna()), ["leader"])
+    return compared.where("smallest <= reach AND size <= largest").select(*members.columns)
+
+
+def spanning_links(
+    texts: DataFrame, profiles: DataFrame, similarity: Similarity, tile_documents: int
+) -> DataFrame:
     """Edges from `source` to `target` that have the same components as all links together."""
-    tiles = tile_count(tile_documents)
-    members = profiles.select(F.explode("leaders").alias("leader"), "doc_id", "size", "tokens")
-    crowds = members.groupBy("leader").agg(F.count("*").alias("members"), tiles.alias("tiles"))
+    members = tasks.settle(cell_members(profiles))
+    wanted = texts.join(members, "doc_id", "left_semi")
+    contents = tasks.settle(wanted.join(profiles.select("doc_id", "prefixes"), "doc_id"))
+    crowds = members.groupBy("leader").agg(
+        F.count_if("is_host").alias("hosts"),
+        tile_count(F.col("size"), tile_documents).alias("tiles"),
+        tile_count(_size_if_host(), tile_documents).alias("host_tiles"),
+    )
     crowds = tasks.settle(crowds.where("tiles > 1"))
     by_leader = hot_keys(members, "leader")
 
-    is_pivot = F.pmod(F.hash("doc_id"), F.col("members")) < PIVOTS
+    is_pivot = F.col("is_host") & (F.pmod(F.hash("doc_id"), F.col("hosts")) < PIVOTS)
     own_tiles = F.when(is_pivot, all_of("tiles")).otherwise(F.array(one_of("tiles")))
-    dealt = by_leader.join(members, crowds, "left").fillna({"tiles": 1, "members": 1})
+    dealt = by_leader.join(members, crowds, "left").fillna({"tiles": 1, "hosts": 1})
     dealt = dealt.withColumn("row", F.explode(own_tiles))
     cells = dealt.withColumns({"column": F.col("row"), "side": F.lit(BOTH), "late": ~is_pivot})
-    rooted = tasks.settle(_connect(cells, similarity))
+    rooted = tasks.settle(_connect(cells, contents, similarity))
     links = rooted.select("doc_id", "root")
-    if crowds.isEmpty():
-        return links.toDF("source", "target")
+    if not crowds.isEmpty():
+        settled = _with_main_root(by_leader.join(rooted, crowds, "left_semi"), by_leader)
+        crowded = by_leader.join(members, crowds)
+        strays = tasks.settle(crowded.join(settled, ["leader", "doc_id"], "left_anti"))
+        across = _connect(_grids(strays, crowded, by_leader, tile_documents), contents, similarity)
+        links = links.union(tasks.settle(across.select("doc_id", "root").where("doc_id != root")))
+    return links.toDF("source", "target")
+
+
+def _size_if_host() -> Column:
+    return F.when(F.col("is_host"), F.col("size"))
+
 
-    crowded = by_leader.join(rooted, crowds, "left_semi")
-    followings = crowded.groupBy("leader", "root").count()
+def _with_main_root(rooted: DataFrame, by_leader: HotKeys) -> DataFrame:
+    """The documents that reach the root which most documents of their cell reach."""
+    followings = rooted.groupBy("leader", "root").count()
     main = followings.groupBy("leader").agg(F.max(F.struct("count", "root")).root.alias("main"))
-    strays = tasks.settle(
-        by_leader.join(crowded, tasks.settle(main))
-        .groupBy("leader", "doc_id", "size")
-        .agg(F.bool_or(F.col("root") == F.col("main")).alias("settled"))
-        .where("NOT settled")
-    )
-    grids = strays.groupBy("leader").agg(tiles.alias("rows")).join(crowds, "leader")
-    gridded = by_leader.join(members, tasks.settle(grids)).withColumn("late", F.lit(False))
-    left = gridded.join(strays, ["leader", "doc_id"], "left_semi").withColumns(
-        {"row": one_of("rows"), "column": F.explode(all_of("tiles")), "side": F.lit(LEFT)}
-    )
-    right = gridded.withColumns(
-        {"row": F.explode(all_of("rows")), "column": one_of("tiles"), "side": F.lit(RIGHT)}
-    )
-    across = _connect(left.unionByName(right), similarity).select("doc_id", "root")
-    return links.union(tasks.settle(across.where("doc_id != root"))).toDF("source", "target")
+    return by_leader.join(rooted, tasks.settle(main)).where("root = main")
 
 
-def _connect(cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _grids(
+    strays: DataFrame, members: DataFrame, by_leader: HotKeys, tile_documents: int
+) -> DataFrame:
+    """Cells in which the hosts among `strays` meet all `members`, and other strays all hosts."""
+    rows = tile_count(F.col("size"), tile_documents).alias("rows")
+    grids = tasks.settle(strays.groupBy("leader", F.col("is_host").alias("of_hosts")).agg(rows))
+    columns = F.when(F.col("of_hosts"), F.col("tiles")).otherwise(F.col("host_tiles"))
+
+    def placed(documents: DataFrame, belongs: str, side: int, **tiles: Column) -> DataFrame:
+        gridded = by_leader.join(documents, grids).where(belongs).withColumn("columns", columns)
+        return gridded.withColumns({**tiles, "side": F.lit(side), "late": F.lit(False)})
+
+    across, down = F.explode(all_of("columns")), F.explode(all_of("rows"))
+    left = placed(strays, "is_host = of_hosts", LEFT, row=one_of("rows"), column=across)
+    right = placed(members, "is_host OR of_hosts", RIGHT, row=down, column=one_of("columns"))
+    row_in_both_grids = 2 * F.col("row") + F.col("of_hosts").cast("int")
+    return left.unionByName(right).withColumn("row", row_in_both_grids)
+
+
+def _connect(cells: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of each document in each cell. Those that are not `late` come first."""
 
-    def connect(leaders, rows, columns, late, doc_ids, sizes, tokens, sides) -> Iterator[tuple]:
-        roots = Cell(sizes, tokens, similarity).roots(np.array(sides)) if len(sides) > 1 else [0]
-        return zip(leaders, doc_ids, sizes, (doc_ids[root] for root in roots))
+    def connect(leaders, rows, columns, late, doc_ids, sides, *documents) -> Iterator[tuple]:
+        roots = Cell(*documents, similarity).roots(np.array(sides)) if len(sides) > 1 else [0]
+        return zip(leaders, doc_ids, (doc_ids[root] for root in roots))
 
-    members = cells.select("leader", "row", "column", "late", "doc_id", "size", "tokens", "side")
-    return map_cells(members, ["late", "doc_id"], connect, "leader", "doc_id", "size", "root")
+    members = cells.join(contents, "doc_id").select(
+        "leader", "row", "column", "late", "doc_id", "side", "size", "reach", "prefixes", "text"
+    )
+    return map_cells(members, ["late", "doc_id"], connect, "leader", "doc_id", "root")

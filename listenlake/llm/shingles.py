@@ -3,9 +3,12 @@
 All orders put rare shingles first. They differ in how finely they tell frequencies apart and in the
 hash that breaks ties. A shingle that only one document has comes first in all of them and can match
 nothing, so a profile leaves those out, and a document whose prefixes hold nothing else has none.
+
+A token is a hash of a shingle. Within a text every shingle gets a token of its own, so sizes are
+exact and two texts share at least as many tokens as shingles. Collisions only ever add candidates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +17,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from listenlake.llm import arrays, packets, tasks
-from listenlake.llm.packets import Route
+from listenlake.llm import arrays, tasks
+from listenlake.llm.shards import flattened, gathered, shard_count, shard_of
 from listenlake.llm.words import WHITE_SPACE
 
 TOKEN_BITS = 48
@@ -34,13 +38,21 @@ COMMON_IN_CORPUS = 256
 MAX_COMMON_SHINGLES = 1 << 19
 COMMON_FILTER_BITS = 22
 
+# How finely the first order tells frequencies apart.
+CLASSES_PER_DOUBLING = 8
+
+SIZES = "shard long, doc_ids array<long>, sizes array<long>"
+POSTINGS = "shard long, doc_ids array<long>, tokens array<long>"
+COUNTED = f"{POSTINGS}, classes array<short>, leaders array<long>"
+
 IS_BLANK = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
         "size": pa.int64(),
-        "tokens": pa.binary(),
+        "prefixes": pa.list_(pa.int64()),
         "leaders": pa.list_(pa.int64()),
+        "reaches": pa.list_(pa.int64()),
     }
 )
 
@@ -61,6 +73,16 @@ class Similarity:
         """How many shingles sets of these `sizes` have in common with any set they link to."""
         return -(-sizes * self.percent // 100)
 
+    def reach(self, size: int, overlaps: np.ndarray) -> np.ndarray:
+        """The size of the largest set to which each of `overlaps` can link a set of `size`."""
+        return overlaps * (100 + self.percent) // self.percent - size
+
+
+def spelled_shingles(text: bytes, width: int) -> Iterable[tuple[bytes, ...]]:
+    """The shingles of one text in order, with repeats."""
+    words = text.lower().split()
+    return zip(*(words[later:] for later in range(min(width, len(words)))))
+
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of `texts`: for each, the number of its text and its token."""
@@ -76,34 +98,59 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     for later in range(1, width):
         hashes = arrays.mixed(hashes) + padded[later : later - width]
     shingles = np.maximum(words - width + 1, words > 0)
-    tokens = hashes[np.repeat(first, shingles) + arrays.counting_up(shingles)]
     mask = (1 << TOKEN_BITS) - 1
-    keys = arrays.distinct(np.repeat(np.arange(len(texts)) << TOKEN_BITS, shingles) | tokens & mask)
+    tokens = hashes[np.repeat(first, shingles) + arrays.counting_up(shingles)] & mask
+    keys = arrays.distinct(np.repeat(np.arange(len(texts)) << TOKEN_BITS, shingles) | tokens)
+    sizes, ends = np.bincount(keys >> TOKEN_BITS, minlength=len(texts)), np.cumsum(shingles)
+    for text in np.flatnonzero(sizes < shingles):
+        own = tokens[ends[text] - shingles[text] : ends[text]].tolist()
+        token_of = dict(zip(spelled_shingles(texts[text], width), own))
+        if len(token_of) > sizes[text]:
+            keys = np.union1d(keys, text << TOKEN_BITS | _set_apart(token_of.values(), mask))
     return keys >> TOKEN_BITS, keys & mask
 
 
 def profile_documents(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """`doc_id` and `n_shingles` of all `texts`, and the profiles of those that can have a link.
 
-    A profile has the set's `size`, its shared `tokens` with their prefix bits, and the `leaders` of
-    its first prefix. A shingle's leader is one document that has it, the same for all that do.
+    A profile has the set's `size`, the tokens of its `prefixes` with their prefix bits, and the
+    `leaders` of its first prefix. A shingle's leader is one document that has it, the same for all
+    that do. If a partner's first common token is one of a leader's, only the tokens from there on
+    can be common, and `reaches` says how large a partner those suffice for.
     """
     spark = texts.sparkSession
     tally = partial(_sizes_and_repeats, width=similarity.width)
     tallied = tasks.settle(tasks.map_batches(texts, tally, "token long, doc_id long, n long"))
     sizes = tallied.where("token IS NULL").select("doc_id", F.col("n").alias("n_shingles"))
-    route = Route.sized(spark, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
+    shards = shard_count(spark, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
     common = spark.sparkContext.broadcast(_common_shingles(tallied.where("token IS NOT NULL")))
-    post = partial(_post, width=similarity.width, common=common, route=route)
-    postings = route.deliver(tasks.map_batches(texts, post, packets.SCHEMA), 3)
-    counted = postings.applyInArrow(lambda shard: _count(shard, common, route), packets.SCHEMA)
-    profiles = route.deliver(counted, 5).applyInArrow(
-        lambda shard: _profiles(shard, similarity),
-        "doc_id long, size long, tokens binary, leaders array<long>",
+    post = partial(_post, width=similarity.width, common=common, shards=shards)
+    counted = (
+        tasks.map_batches(texts, post, POSTINGS)
+        .groupBy("shard")
+        .applyInArrow(lambda postings: _count(postings, common, shards), COUNTED)
+    )
+    sized = tasks.map_batches(sizes, partial(_post_sizes, shards=shards), SIZES)
+    profiles = (
+        counted.groupBy("shard")
+        .cogroup(sized.groupBy("shard"))
+        .applyInArrow(
+            lambda shared, sizes: _profiles(shared, sizes, similarity), from_arrow_schema(PROFILE)
+        )
     )
     return sizes, tasks.settle(profiles)
 
 
+def _set_apart(tokens: Iterable[int], mask: int) -> np.ndarray:
+    """Move each repeat on to the next free token. Whatever a subset takes, the whole does too."""
+    taken = set()
+    for token in tokens:
+        while token in taken:
+            token = token + 1 & mask
+        taken.add(token)
+    return np.array(list(taken))
+
+
 def _sets(batches: tasks.Batches, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Portions of documents: their ids, their sets' sizes, and all their tokens in turn."""
     rows, limit = tasks.rows_of(batches), tasks.BATCH_BYTES
@@ -134,7 +181,7 @@ def _common_shingles(repeats: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in table.columns]
 
 
-def _post(batches: tasks.Batches, width: int, common: Broadcast, route: Route) -> tasks.Batches:
+def _post(batches: tasks.Batches, width: int, common: Broadcast, shards: int) -> tasks.Batches:
     """Send every shingle to the shard of its token, but a common one to that of its document."""
     mask = (1 << COMMON_FILTER_BITS) - 1
     may_be_common = np.zeros(mask + 1, bool)
@@ -144,48 +191,61 @@ def _post(batches: tasks.Batches, width: int, common: Broadcast, route: Route) -
         suspects = np.flatnonzero(may_be_common[tokens & mask])
         spread = suspects[arrays.find(common.value[0], tokens[suspects])[0]]
         keys[spread] = owners[spread]
-        yield route.pack(keys, tokens, owners, np.repeat(sizes, sizes))
+        yield gathered("shard", shard_of(keys, shards), doc_ids=owners, tokens=tokens)
+
 
+def _post_sizes(batches: tasks.Batches, shards: int) -> tasks.Batches:
+    for batch in batches:
+        doc_ids, sizes = (column.to_numpy() for column in batch.columns)
+        yield gathered("shard", shard_of(doc_ids, shards), doc_ids=doc_ids, sizes=sizes)
 
-def _count(postings: pa.Table, common: Broadcast, route: Route) -> pa.Table:
-    """Tell each document the frequency and the leader of its shared shingles."""
-    tokens, owners, sizes = packets.unpack(postings["payload"].to_pylist(), 3)
+
+def _count(postings: pa.Table, common: Broadcast, shards: int) -> pa.Table:
+    """Tell each document the class of frequency and the leader of its shared shingles."""
+    tokens, owners = flattened(postings, "tokens", "doc_ids")
     order = np.argsort(tokens)
     starts, counts = arrays.runs(tokens[order])
     frequencies, leaders = counts.copy(), np.minimum.reduceat(owners[order], starts)
     is_common, at = arrays.find(common.value[0], tokens[order[starts]])
     frequencies[is_common], leaders[is_common] = common.value[1][at], common.value[2][at]
-    is_shared = frequencies > 1
-    shared = order[np.repeat(is_shared, counts)]
-    facts = (np.repeat(column[is_shared], counts[is_shared]) for column in (frequencies, leaders))
-    return pa.table(route.to_documents(owners[shared], sizes[shared], tokens[shared], *facts))
+    runs = np.repeat(np.arange(len(counts)), counts)
+    shared = np.flatnonzero(frequencies[runs] > 1)
+    # In order of document, the records compress better.
+    shared = shared[np.argsort(owners[order[shared]])]
+    records = {
+        "doc_ids": owners[order[shared]],
+        "tokens": tokens[order[shared]],
+        "classes": (np.log2(frequencies[runs[shared]]) * CLASSES_PER_DOUBLING).astype(np.int16),
+        "leaders": leaders[runs[shared]],
+    }
+    return pa.table(gathered("shard", shard_of(records["doc_ids"], shards), **records))
 
 
-def _profiles(counted: pa.Table, similarity: Similarity) -> pa.Table:
-    owners, sizes, tokens, frequencies, leaders = packets.unpack(counted["payload"].to_pylist(), 5)
-    by_owner = np.argsort(owners)
-    starts, shared = arrays.runs(owners[by_owner])
-    prefix_lengths = shared - similarity.least_overlap(sizes[by_owner[starts]]) + 1
-    ranks = [_rank(tokens, frequencies, order) for order in range(similarity.orders)]
+def _profiles(counted: pa.Table, sized: pa.Table, similarity: Similarity) -> pa.Table:
+    owners, tokens, classes, leaders = flattened(counted, "doc_ids", "tokens", "classes", "leaders")
+    size_of = dict(zip(*(column.tolist() for column in flattened(sized, "doc_ids", "sizes"))))
+    ranks = [_rank(tokens, classes, order) for order in range(similarity.orders)]
 
-    def profile(own: np.ndarray, prefix_length: int) -> tuple:
-        prefixes = [np.argpartition(rank[own], prefix_length - 1)[:prefix_length] for rank in ranks]
-        flagged = tokens[own] << ORDER_BITS
+    def profile(own: np.ndarray) -> tuple | None:
+        size = size_of[doc_id := owners[own[0]]]
+        length = len(own) - similarity.least_overlap(size) + 1
+        if length <= 0:
+            return None
+        prefixes = [np.argsort(rank[own])[:length] for rank in ranks]
+        flags = np.zeros(len(own), np.int64)
         for order, prefix in enumerate(prefixes):
-            flagged[prefix] |= 1 << order
-        followed = arrays.distinct(leaders[own[prefixes[0]]])
-        return owners[own[0]], sizes[own[0]], np.sort(flagged).tobytes(), followed
-
-    rows = (
-        profile(by_owner[start : start + count], prefix_length)
-        for start, count, prefix_length in zip(starts, shared, prefix_lengths)
-        if prefix_length > 0
-    )
-    return pa.table(tasks.batch_of(rows, PROFILE))
+            flags[prefix] |= 1 << order
+        flagged = (tokens[own] << ORDER_BITS | flags)[flags > 0]
+        followed, firsts = np.unique(leaders[own[prefixes[0]]], return_index=True)
+        return doc_id, size, flagged, followed, similarity.reach(size, len(own) - firsts)
+
+    by_owner = np.argsort(owners)
+    sets = np.split(by_owner, arrays.run_starts(owners[by_owner]))[1:]
+    return pa.table(tasks.batch_of(filter(None, map(profile, sets)), PROFILE))
 
 
-def _rank(tokens: np.ndarray, frequencies: np.ndarray, order: int) -> np.ndarray:
+def _rank(tokens: np.ndarray, classes: np.ndarray, order: int) -> np.ndarray:
     """A token's place in one global order: its class of frequency, then a permutation of tokens."""
-    classes = (np.log2(frequencies) * 8 / 4**order).astype(np.int64)
+    classes = classes.astype(np.int64) // 4**order
     multiplier = pow(arrays.BASE, order, 1 << TOKEN_BITS)
     return classes << TOKEN_BITS | tokens * multiplier & (1 << TOKEN_BITS) - 1

@@ -5,14 +5,15 @@ import numpy as np
 import pytest
 
 from listenlake.llm import queries
-from listenlake.llm.cells import Cell
+from listenlake.llm.cells import BOTH, Cell
 from listenlake.llm.components import least_reachable
 from listenlake.llm.identities import identified_documents
-from listenlake.llm.jaccard_join import similar_groups, spanning_links
-from listenlake.llm.jaccard_pairs import similar_pairs
-from listenlake.llm.shingles import Similarity, profile_documents
+from listenlake.llm.jaccard_join import cell_members, similar_groups, spanning_links
+from listenlake.llm.shingles import Similarity, profile_documents, shingle_sets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, stored_rows
 
+CELL_COLUMNS = ["size", "array_max(reaches)", "prefixes", "text"]
+
 
 def shingles(text: str | None, width: int) -> set[tuple]:
     words = (text or "").encode().lower().split()
@@ -63,42 +64,43 @@ def test_crowds_that_need_tiles_and_odd_texts(cramped_spark, similarity):
     assert by_id(found) == brute_force(rows, similarity)
 
 
-def test_pairs_and_link_counts_equal_brute_force(cramped_spark):
-    rng = random.Random(8)
-    long = prose(rng, 40_000)
-    texts = [*families(rng), *ODD_TEXTS, *ODD_TEXTS, "A  b", "a\tB", long, long + " more"]
-    rng.shuffle(texts)
-    sets = [shingles(text, 3) for text in texts]
-    classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
-    links = [
-        (a, b, shared, shared / either)
-        for a, b in combinations(range(len(sets)), 2)
-        if (shared := len(sets[a] & sets[b]))
-        and 100 * shared >= 80 * (either := len(sets[a]) + len(sets[b]) - shared)
-    ]
-    documents = documents_of(cramped_spark, list(enumerate(texts)))
-    members, pairs = similar_pairs(documents, Similarity(width=3), tile_documents=10)
-    assert sorted(pairs.collect()) == [link for link in links if set(link[:2]) <= set(classes)]
-    assert by_id(members) == {
-        n: (n, len(own), classes[n], sum(n in link[:2] for link in links))
-        for n, own in enumerate(sets)
-    }
-
-
-def test_pairs_at_the_threshold_with_shared_and_null_ids(spark):
-    rows = [(None, "a b c d"), (3, "d c b a"), (3, "d c b a"), (4, "a b c d e"), (5, None)]
-    members, pairs = similar_pairs(documents_of(spark, rows), Similarity(width=1, percent=80))
-    assert pairs.collect() == [(None, 4, 4, 0.8)]
-    linked = {doc_id: row[2:] for doc_id, row in by_id(members).items()}
-    assert linked == {None: (None, 2), 3: (None, 2), 4: (4, 2), 5: (5, 0)}
+def profiled(spark, rows: list[tuple], similarity: Similarity) -> tuple:
+    texts = identified_documents(documents_of(spark, rows))
+    return texts, profile_documents(texts, similarity)[1]
+
+
+def test_texts_whose_hashes_collide_are_told_apart(spark):
+    one, other = ("".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba"))
+    colliding = ["order 6604009", "order 14144589", one, other]
+    _, tokens = shingle_sets([text.encode() for text in colliding], width=4)
+    assert len(set(tokens)) == 2
+    # These two are just similar enough if their colliding shingles all count.
+    both = f"a b c {one} a b c {other} a b c d e f g h i j k l"
+    rows = list(enumerate([*colliding, both, f"{both} x y z"]))
+    found = by_id(similar_groups(documents_of(spark, rows), Similarity(4, 85)))
+    assert found == brute_force(rows, Similarity(4, 85))
+    assert [found[n].component_id for n in range(6)] == [0, 1, 2, 3, 4, 4]
+
+
+def test_texts_that_fill_one_template_are_only_compared_with_the_template_itself(spark):
+    template, similarity = " ".join(f"shared{n}" for n in range(100)), Similarity(4, 85)
+    rows = [(n, template + "".join(f" own{n}-{k}" for k in range(12))) for n in range(400)]
+    assert cell_members(profiled(spark, rows, similarity)[1]).isEmpty()
+
+    for shared, expected in [(100, 1), (95, 401)]:
+        bare = " ".join(template.split()[:shared] + ["more"] * (shared < 100))
+        texts, profiles = profiled(spark, [*rows, (400, bare)], similarity)
+        members = profiles.join(texts, "doc_id").selectExpr(*CELL_COLUMNS).collect()
+        cell = Cell(*zip(*members), similarity)
+        assert len(set(cell.roots(np.full(401, BOTH)))) == expected and cell.comparisons <= 400
 
 
 def test_a_large_group_of_copies_needs_about_one_link_each(spark):
     rng = random.Random(5)
     base = prose(rng, 100)
     rows = [(n, f"{base} own{n}") for n in range(3000)]
-    _, profiles = profile_documents(identified_documents(documents_of(spark, rows)), Similarity())
-    links = spanning_links(profiles, Similarity(), tile_documents=100).distinct().collect()
+    links = spanning_links(*profiled(spark, rows, Similarity()), Similarity(), tile_documents=100)
+    links = links.distinct().collect()
     assert {link.source for link in links} == set(range(3000))
     assert len({link.target for link in links}) == 1
 
@@ -108,12 +110,12 @@ def test_further_orders_remove_candidates_but_no_links(spark):
     rows = [(n, " ".join(map(str, rng.sample(range(80), 12)))) for n in range(150)]
     rows += [(n + 150, text + " 0") for n, text in rows[:20]]
     similarity = Similarity(width=1, percent=70)
-    _, profiles = profile_documents(identified_documents(documents_of(spark, rows)), similarity)
-    sizes, tokens = zip(*profiles.select("size", "tokens").collect())
-    cell = Cell(sizes, tokens, similarity)
-    several, one = cell.candidates(), Cell(sizes, tokens, Similarity(1, 70, orders=1)).candidates()
+    texts, profiles = profiled(spark, rows, similarity)
+    members = list(zip(*profiles.join(texts, "doc_id").selectExpr(*CELL_COLUMNS).collect()))
+    cell = Cell(*members, similarity)
+    several, one = cell.candidates(), Cell(*members, Similarity(1, 70, orders=1)).candidates()
     assert several.sum() < 0.8 * one.sum()
-    everyone = np.arange(len(sizes))
+    everyone = np.arange(len(several))
     assert all(several[own, cell.verified(own, everyone)].all() for own in everyone)
 
 
@@ -132,4 +134,3 @@ def test_a_long_chain_leads_to_its_least_node(spark):
 
 def test_no_documents(spark):
     assert similar_groups(documents_of(spark, [])).collect() == []
-    assert [rows.collect() for rows in similar_pairs(documents_of(spark, []))] == [[], []]
