@@ -18,8 +18,6 @@ from listenlake.llm.spill import SpillFolder
 NO_SYMBOL = 0xFF
 
 BLOCK_ROWS = 1 << 17
-ROW_BITS = 24
-ROW_MASK = (1 << ROW_BITS) - 1
 
 # Consecutive rows: the symbol before each suffix, and the prefix that it shares with the row above.
 Block = tuple[np.ndarray, np.ndarray]
@@ -75,7 +73,7 @@ def transform(
 
 def suffix_rows(symbols: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffix array: for each length from 0 on, the strings that long and their rows."""
-    extended = np.empty(len(symbols), np.int64)
+    extended = np.empty(len(symbols), np.int32)
     extended[np.argsort(symbols, kind="stable")] = np.arange(count, count + len(symbols))
     strings = rows = np.arange(count)
     while len(rows):
@@ -125,15 +123,14 @@ class _Scan:
 
     def read(self, symbols: np.ndarray, common: np.ndarray) -> None:
         size = len(symbols)
-        keys = np.arange(size, dtype="<u4")
-        keys.view(np.uint8)[ROW_BITS // 8 :: keys.itemsize] = symbols
-        keys.sort()
-        firsts = np.searchsorted(keys, np.arange(NO_SYMBOL + 1, dtype=np.uint32) << ROW_BITS)
+        # On bytes this ranks the rows by running counts of their symbols, without comparisons.
+        by_symbol = np.argsort(symbols, kind="stable")
+        firsts = symbols.searchsorted(np.arange(NO_SYMBOL + 1, dtype=np.uint8), sorter=by_symbol)
         present = np.flatnonzero(np.diff(firsts))
         padded = np.append(common, np.full(2, self._longest, common.dtype))
 
         def after(at: np.ndarray) -> np.ndarray:
-            return (keys.take(at, mode="clip") & ROW_MASK) + 1
+            return by_symbol.take(at, mode="clip") + 1
 
         def least(starts, ends) -> np.ndarray:
             # Taken from the bottom up, the stretches between the wanted ranges are empty.
@@ -148,7 +145,9 @@ class _Scan:
 
         own = slice(*np.searchsorted(self._rows, [self._passed, self._passed + size]))
         rows, wanted = self._rows[own] - self._passed, self._symbols[own].astype(np.int64)
-        at = np.searchsorted(keys, (wanted << ROW_BITS | rows).astype(np.uint32))
+        is_own, at = np.zeros(size, bool), np.empty_like(rows)
+        is_own[rows] = True
+        at[np.argsort(self._symbols[own], kind="stable")] = np.flatnonzero(is_own.take(by_symbol))
         is_first, is_last = at == firsts[wanted], at + 1 == firsts[wanted + 1]
         self._ranks[own] = self._seen[wanted] + at - firsts[wanted]
         above = least(np.where(is_first, 0, after(at - 1)), rows + 1)

@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm import arrays, packets, tasks
-from listenlake.llm.packets import Route
+from listenlake.llm import arrays, tasks
+from listenlake.llm.shards import flattened, gathered, shard_count, shard_of
 
 # Bounds the broadcast list at 8 MB. An anchor beyond it keeps its segments together.
 MAX_CROWDED_ANCHORS = 1 << 20
@@ -26,6 +26,10 @@ MAX_CROWDED_ANCHORS = 1 << 20
 # So much text is hashed at a time, to keep the hashes in the processor's cache.
 CACHED_BYTES = 48 << 10
 
+SUSPECTS = "starts array<int>, windows array<int>, anchors array<long>"
+POSTED = f"shard long, doc_ids array<long>, {SUSPECTS}"
+RECORD = ("doc_ids", "starts", "windows", "anchors")
+
 
 class Segments(NamedTuple):
     """Runs of `windows` windows, the first at `start` in text number `text`."""
@@ -39,7 +43,7 @@ class Segments(NamedTuple):
 
 
 def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> DataFrame:
-    """For each `doc_id`, the `suspects`: start, windows and anchor of segments that may repeat.
+    """For each `doc_id`, the `starts`, `windows` and `anchors` of its segments that may repeat.
 
     Every occurrence of a repeated window of `length` bytes is in one of them. An anchor is crowded
     from about `crowded_variants` different segments on.
@@ -52,11 +56,15 @@ def suspect_segments(texts: DataFrame, length: int, crowded_variants: int) -> Da
     largest = totals.where(F.isnull("anchor") | (F.col("n") >= crowded_variants))
     largest = largest.orderBy(F.desc("n"), "anchor").limit(MAX_CROWDED_ANCHORS).toArrow()
     crowded = spark.sparkContext.broadcast(np.sort(largest["anchor"].drop_null().to_numpy()))
-    route = Route.sized(spark, largest["n"].to_numpy().max(initial=0))
-    post = partial(_post, length=length, crowded=crowded, route=route)
-    posted = route.deliver(tasks.map_batches(texts, post, packets.SCHEMA), 5)
-    suspects = posted.applyInArrow(lambda shard: _keep_suspects(shard, route), packets.SCHEMA)
-    return tasks.settle(route.by_document(suspects, "suspects", 3))
+    shards = shard_count(spark, largest["n"].to_numpy().max(initial=0))
+    post = partial(_post, length=length, crowded=crowded, shards=shards)
+    return tasks.settle(
+        tasks.map_batches(texts, post, f"{POSTED}, is_suspect array<boolean>")
+        .groupBy("shard")
+        .applyInArrow(lambda posted: _keep_suspects(posted, shards), POSTED)
+        .groupBy("shard")
+        .applyInArrow(_by_document, f"doc_id long, {SUSPECTS}")
+    )
 
 
 def cut_segments(texts: list[bytes], length: int, crowded: np.ndarray) -> Segments:
@@ -133,7 +141,7 @@ def _count_variants(batches: tasks.Batches, length: int) -> tasks.Batches:
         yield tasks.batch_of(rows, pa.schema({"anchor": pa.int64(), "n": pa.int64()}))
 
 
-def _post(batches: tasks.Batches, length: int, crowded: Broadcast, route: Route) -> tasks.Batches:
+def _post(batches: tasks.Batches, length: int, crowded: Broadcast, shards: int) -> tasks.Batches:
     """Send one segment per anchor to its shard. Further ones are suspects anyway and are spread."""
     for batch in batches:
         found = cut_segments(batch["text"].to_pylist(), length, crowded.value)
@@ -142,13 +150,19 @@ def _post(batches: tasks.Batches, length: int, crowded: Broadcast, route: Route)
         keys = doc_ids.copy()
         keys[witnesses] = found.anchor[witnesses]
         is_suspect = (counts[groups] > 1) | found.has_anchor_twice
-        columns = doc_ids, found.start, found.windows, found.anchor, is_suspect
-        yield route.pack(keys, *columns)
+        places = doc_ids, found.start.astype(np.int32), found.windows.astype(np.int32)
+        records = dict(zip(RECORD, (*places, found.anchor)))
+        yield gathered("shard", shard_of(keys, shards), **records, is_suspect=is_suspect)
+
+
+def _keep_suspects(posted: pa.Table, shards: int) -> pa.Table:
+    *columns, is_suspect = flattened(posted, *RECORD, "is_suspect")
+    _, groups, counts = np.unique(columns[-1], return_inverse=True, return_counts=True)
+    kept = (counts[groups] > 1) | is_suspect
+    records = {name: column[kept] for name, column in zip(RECORD, columns)}
+    return pa.table(gathered("shard", shard_of(records["doc_ids"], shards), **records))
 
 
-def _keep_suspects(posted: pa.Table, route: Route) -> pa.Table:
-    doc_ids, starts, windows, anchors, is_suspect = packets.unpack(posted["payload"].to_pylist(), 5)
-    _, groups, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    kept = (counts[groups] > 1) | (is_suspect > 0)
-    columns = (column[kept] for column in (doc_ids, starts, windows, anchors))
-    return pa.table(route.to_documents(*columns))
+def _by_document(suspects: pa.Table) -> pa.Table:
+    records = dict(zip(RECORD, flattened(suspects, *RECORD)))
+    return pa.table(gathered("doc_id", records.pop("doc_ids"), **records))

@@ -10,7 +10,7 @@ rows with a common prefix of a window's length form a run of equal windows, and
 run is the original. Every other window of a suspect segment is removed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice, repeat
 from operator import itemgetter
@@ -18,18 +18,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from listenlake.llm import arrays, packets, tasks
+from listenlake.llm import arrays, tasks
 from listenlake.llm.collection_bwt import suffix_rows, transform
 from listenlake.llm.identities import identified_documents, original_id
-from listenlake.llm.packets import Route
 from listenlake.llm.segments import suspect_segments
 from listenlake.llm.spill import SpillFolder
 from listenlake.scratch import scratch_folder
 
-COLLECTION_SEGMENTS = 16_384
+COLLECTION_SEGMENTS = 1 << 16
+LONE_SEGMENTS = 100_000
 COMBINED_SEGMENTS = 100_000
-DOCUMENTS_PER_SHARD = 20_000
 
 # Of more segments under one anchor, all enter the collection: searching them would cost more.
 SCREENED_SEGMENTS = 1024
@@ -37,6 +37,7 @@ SCREENED_SEGMENTS = 1024
 PLACED = pa.schema(
     {"anchor": pa.int64(), "segment": pa.binary(), "doc_id": pa.int64(), "start": pa.int32()}
 )
+RUN = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "windows": pa.int64()})
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 TRIMMED = pa.schema(
     {"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(SPAN), "kept": pa.binary()}
@@ -56,8 +57,9 @@ def remove_repeats(
     maximal `removed` spans of its UTF-8 bytes, and the `kept` bytes, which may break off inside a
     character. `documents` is read several times, so it should be a stored table.
 
-    A null text is empty, and a text under `min_length` stays whole. Rows that share an id are one
-    document, with the greatest of their texts; null is the least id. No rows give no rows.
+    A null text is empty, one under `min_length` stays whole, and a very long one is searched to its
+    end. Rows that share an id are one document, with the greatest of their texts; null is the least
+    id. Other columns are not read, whatever their names. No rows give no rows.
     """
     texts = identified_documents(documents)
     folder = scratch_folder(texts.sparkSession, "bwt")
@@ -67,15 +69,15 @@ def remove_repeats(
         partial(_spell_segments, length=min_length),
         "anchor long, segment binary, doc_id long, start int",
     )
-    route = Route.sized(texts.sparkSession, suspects.count(), DOCUMENTS_PER_SHARD)
     originals = tasks.map_batches(
         segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"),
-        partial(_find_originals, length=min_length, folder=folder, route=route),
-        packets.SCHEMA,
+        partial(_find_originals, length=min_length, folder=folder),
+        "doc_id long, start long, windows long",
     )
-    originals = tasks.settle(route.by_document(originals, "originals", 2))
+    runs = F.collect_list(F.array("start", "windows")).alias("originals")
+    originals = tasks.settle(originals.groupBy("doc_id").agg(runs))
     trimmed = tasks.map_batches(
-        texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left"),
+        texts.join(suspects.drop("anchors"), "doc_id", "left").join(originals, "doc_id", "left"),
         partial(_trim, length=min_length),
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
@@ -86,7 +88,7 @@ def original_windows(collection: Collection, length: int, spill: SpillFolder) ->
     """The documents, starts and lengths of the runs of windows that are the first of their kind."""
     segments = sorted(collection, key=len, reverse=True)
     symbols, common = transform(segments, spill, length)
-    kind_of_row = np.cumsum(common < length)
+    kind_of_row = np.cumsum(common < length, dtype=np.int32)
     doc_ids, starts = np.array(list(map(collection.get, segments))).T
     ends = starts + np.array(list(map(len, segments)))
     suffixes = islice(enumerate(suffix_rows(symbols, len(collection))), length, None)
@@ -102,8 +104,8 @@ def original_windows(collection: Collection, length: int, spill: SpillFolder) ->
 def _spell_segments(batches: tasks.Batches, length: int) -> tasks.Batches:
     """The bytes of the suspect segments. Copies are combined before they are shuffled."""
     earliest: dict[tuple[int, bytes], tuple[int, int]] = {}
-    for doc_id, text, suspects in tasks.rows_of(batches):
-        for start, windows, anchor in packets.records(suspects, 3):
+    for doc_id, text, *suspects in tasks.rows_of(batches):
+        for start, windows, anchor in zip(*suspects):
             key, place = (anchor, text[start : start + windows + length - 1]), (doc_id, start)
             if place < earliest.setdefault(key, place):
                 earliest[key] = place
@@ -113,31 +115,28 @@ def _spell_segments(batches: tasks.Batches, length: int) -> tasks.Batches:
     yield tasks.batch_of((key + place for key, place in earliest.items()), PLACED)
 
 
-def _find_originals(
-    batches: tasks.Batches, length: int, folder: str, route: Route
-) -> tasks.Batches:
+def _find_originals(batches: tasks.Batches, length: int, folder: str) -> tasks.Batches:
     """Segments arrive by anchor and place. A collection only ends where the anchor changes."""
-
-    def by_anchor() -> Iterator[Collection]:
+    collection, lone = {}, []
+    with SpillFolder(folder) as spill:
         for _, rows in groupby(tasks.rows_of(batches), itemgetter(0)):
-            distinct = {}
+            group = {}
             for _, segment, doc_id, start in rows:
-                distinct.setdefault(segment, (doc_id, start))
-            yield distinct
-
-    with SpillFolder(folder) as spill:
-        for groups in tasks.portions(by_anchor(), len, COLLECTION_SEGMENTS):
-            collection, whole = {}, []
-            for group in groups:
-                for segment, has_rival in zip(group, _have_rivals(group, length)):
-                    if has_rival:
-                        collection[segment] = group[segment]
-                    else:
-                        whole.append((*group[segment], len(segment) - length + 1))
-            found = np.array(whole, np.int64).reshape(-1, 3).T
-            if collection:
-                found = np.hstack([found, original_windows(collection, length, spill)])
-            yield route.to_documents(*found)
+                group.setdefault(segment, (doc_id, start))
+            for segment, has_rival in zip(group, _have_rivals(group, length)):
+                if has_rival:
+                    collection[segment] = group[segment]
+                else:
+                    lone.append((*group[segment], len(segment) - length + 1))
+            if len(lone) >= LONE_SEGMENTS:
+                yield tasks.batch_of(lone, RUN)
+                lone = []
+            if len(collection) >= COLLECTION_SEGMENTS:
+                yield pa.record_batch(original_windows(collection, length, spill), schema=RUN)
+                collection = {}
+        yield tasks.batch_of(lone, RUN)
+        if collection:
+            yield pa.record_batch(original_windows(collection, length, spill), schema=RUN)
 
 
 def _have_rivals(group: Collection, length: int) -> Iterator[bool]:
@@ -150,8 +149,9 @@ def _have_rivals(group: Collection, length: int) -> Iterator[bool]:
 
 
 def _trim(batches: tasks.Batches, length: int) -> tasks.Batches:
-    def trimmed(doc_id: int, text: bytes, suspects: bytes | None, originals: bytes | None) -> tuple:
-        spans = _removed_spans(len(text), length, suspects, originals) if suspects else []
+    def trimmed(doc_id: int, text: bytes, starts: list, windows: list, originals: list) -> tuple:
+        suspects = zip(starts or (), windows or ())
+        spans = _removed_spans(len(text), length, suspects, originals or ()) if starts else []
         borders = [0, *(border for span in spans for border in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
         return doc_id, len(text), spans, kept
@@ -161,12 +161,12 @@ def _trim(batches: tasks.Batches, length: int) -> tasks.Batches:
 
 
 def _removed_spans(
-    size: int, length: int, suspects: bytes, originals: bytes | None
+    size: int, length: int, suspects: Iterable, originals: Iterable
 ) -> list[tuple[int, int]]:
     is_repeat = np.zeros(size + 1, bool)
-    for start, windows, _ in packets.records(suspects, 3):
+    for start, windows in suspects:
         is_repeat[start : start + windows] = True
-    for start, windows in packets.records(originals, 2):
+    for start, windows in originals:
         is_repeat[start : start + windows] = False
     edges = np.flatnonzero(np.diff(is_repeat, prepend=False))
     starts, ends = edges[::2], edges[1::2] + length - 1
