@@ -12,11 +12,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm import arrays, kneser_ney, packets, tasks
+from listenlake.llm import arrays, kneser_ney, tasks
 from listenlake.llm.kneser_ney import ByteModel
+from listenlake.llm.shards import flattened, gathered, shard_count
 from listenlake.operators.cumulative import running_total
 from listenlake.operators.skew import hot_keys, join_on_values
 
@@ -30,10 +31,10 @@ SHARDED_ORDER = 3
 SHARD_MULTIPLIER = 0x9E3779B1
 EMPTY_GRAM = 1
 
-# Perplexities are ranked in bands of this many to a factor of e.
-BANDS_PER_NAT = 256
+# The quantiles among which labels can choose.
+LEVELS = [percent / 100 for percent in range(1, 101)]
 
-# One in so many trusted documents is hidden from the model that finds the thresholds.
+# A model flatters its own training text, so one in so many trusted documents is kept for choosing.
 HELD_OUT_ONE_IN = 5
 
 
@@ -46,94 +47,54 @@ def classify_by_perplexity(
 ) -> DataFrame:
     """Score `documents` (`doc_id`, `lang`, `text`) by those whose `doc_id` is in `trusted_ids`.
 
-    Every row comes back with the columns of `perplexities`, its language's `threshold` and `kept`.
-    Given `unwanted_ids`, the threshold is the one that misjudges the fewest held-out labels, so any
-    share of a language can be rejected. Where held-out labels give none, it is the exact
-    `keep_quantile` of all perplexities of that language.
+    Every row comes back with the columns of `perplexities`, a `threshold`, and whether it is `kept`
+    for lying at or below that. The threshold is an exact `quantile` of all perplexities of the
+    row's language: `keep_quantile`, or the whole percent that misjudges the fewest held-out labels
+    if there are `unwanted_ids` and the language has labels of both kinds.
 
-    A null text is empty and consists of the end mark. Null is a language like any other. A row at
-    the threshold is kept, so ties stay together. A repeated row counts each time, and a null id is
+    A null text is empty and consists of the end mark, and a very long one is scored whole. Null is
+    a language like any other. Ties stay together. A repeated row counts each time, and a null id is
     scored but never trusted. An id in both lists is trusted. With nothing trusted, all rows are
-    kept. No rows give no rows.
+    kept. Other columns are not read, whatever their names. No rows give no rows.
     """
-    ids = trusted_ids.select(F.col("doc_id").cast("long")).distinct()
-    trusted = _labelled(documents, ids)
-    if unwanted_ids is not None:
-        unwanted = unwanted_ids.select(F.col("doc_id").cast("long"), F.lit(False))
-        labels = ids.withColumn("trusted", F.lit(True)).union(unwanted)
-        labels = labels.groupBy("doc_id").agg(F.max("trusted").alias("trusted"))
-        fitted = _fitted_thresholds(documents, labels, order)
-    scored = tasks.settle(perplexities(documents, kneser_ney.train(trusted, order)))
-    histogram = scored.groupBy("lang", "perplexity").count()
-    ranked = running_total(histogram, ["lang"], _band(), ["perplexity"], "count")
-    reached = ranked.where(F.col("running") / F.col("total") >= keep_quantile)
-    thresholds = reached.groupBy("lang").agg(F.min("perplexity").alias("threshold"))
-    if unwanted_ids is not None:
-        thresholds = fitted.union(join_on_values(thresholds, fitted, ["lang"], "left_anti"))
-    judged = hot_keys(scored, "lang").join(scored, tasks.settle(thresholds), null_safe=True)
+    labels = tasks.settle(split_labels(trusted_ids, unwanted_ids))
+    training = _labelled(documents, labels.where("NOT held_out").select("doc_id"))
+    scored = tasks.settle(perplexities(documents, kneser_ney.train(training, order)))
+    options = tasks.settle(_quantiles(scored, sorted({*LEVELS, keep_quantile})))
+    by_language = hot_keys(scored, "lang")
+    tried = by_language.join(scored.join(labels, "doc_id"), options, null_safe=True)
+    chosen = join_on_values(options, _best_levels(tried), ["lang"], "left")
+    thresholds = chosen.where(F.col("quantile") == F.coalesce("best", F.lit(keep_quantile)))
+    judged = by_language.join(scored, tasks.settle(thresholds.drop("best")), null_safe=True)
     return judged.withColumn("kept", F.col("perplexity") <= F.col("threshold"))
 
 
-def perplexities(documents: DataFrame, model: ByteModel) -> DataFrame:
-    """`doc_id`, `lang`, `n_symbols` (bytes and the end mark) and the `perplexity` per symbol."""
-    return _perplexities(kneser_ney.compressed(documents), _block_count(documents), model)
-
-
-def _band() -> Column:
-    return F.floor(F.log("perplexity") * BANDS_PER_NAT)
-
-
-def _block_count(documents: DataFrame) -> int:
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)
-    total = documents.agg(size).first()[0] or 0
-    return packets.shard_count(documents.sparkSession, total, BLOCK_BYTES)
-
-
-def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The compressed texts that have one of `labels`, which are unique by `doc_id`, with it."""
-    # The ids grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
-    return kneser_ney.compressed(documents).join(labels.hint("shuffle_hash"), "doc_id")
-
-
-def _fitted_thresholds(documents: DataFrame, labels: DataFrame, order: int) -> DataFrame:
-    """The `threshold` of each `lang` whose held-out `labels` have both kinds and are best divided.
-
-    A model flatters its own training text, so they are scored by one that has seen none of them.
-    """
-    is_hidden = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(HELD_OUT_ONE_IN)) == 0
-    model = kneser_ney.train(_labelled(documents.where(~is_hidden), labels.where("trusted")), order)
-    held_out = labels.where(is_hidden | ~F.col("trusted"))
-    texts = tasks.settle(_labelled(documents, held_out.select("doc_id")))
-    scored = _perplexities(texts, _block_count(documents), model)
-    scored = tasks.settle(scored.join(held_out.hint("shuffle_hash"), "doc_id"))
-
-    # A hidden document stands for those that were trained on. Of equal gains, the last keeps most.
-    gain = F.sum(F.when(F.col("trusted"), HELD_OUT_ONE_IN).otherwise(-1)).alias("gain")
-    gains = scored.groupBy("lang", "perplexity").agg(gain)
-    ranked = running_total(gains, ["lang"], _band(), ["perplexity"], "gain")
-    best = F.max(F.struct("running", "perplexity"))["perplexity"].alias("last_kept")
-    cuts = tasks.settle(ranked.groupBy("lang").agg(best))
-    above = F.when(F.col("perplexity") > F.col("last_kept"), F.col("perplexity"))
-    gaps = (
-        hot_keys(scored, "lang")
-        .join(scored, cuts, null_safe=True)
-        .groupBy("lang", "last_kept")
-        .agg(F.min(above).alias("next"), (F.min("trusted") < F.max("trusted")).alias("has_both"))
-        .where("has_both AND next IS NOT NULL")
+def split_labels(trusted_ids: DataFrame, unwanted_ids: DataFrame | None) -> DataFrame:
+    """Each labelled `doc_id`, whether it is `trusted`, and whether it is `held_out` of training."""
+    labels = trusted_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted"))
+    if unwanted_ids is None:
+        return labels.distinct().withColumn("held_out", F.lit(False))
+    is_hidden = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_ONE_IN)) == 0
+    return (
+        labels.union(unwanted_ids.select(F.col("doc_id").cast("long"), F.lit(False)))
+        .groupBy("doc_id")
+        .agg(F.max("trusted").alias("trusted"))
+        .withColumn("held_out", is_hidden | ~F.col("trusted"))
     )
-    return gaps.select("lang", F.sqrt(F.col("last_kept") * F.col("next")).alias("threshold"))
 
 
-def _perplexities(texts: DataFrame, blocks: int, model: ByteModel) -> DataFrame:
+def perplexities(documents: DataFrame, model: ByteModel) -> DataFrame:
+    """`doc_id`, `lang`, `n_symbols` (bytes and the end mark) and the `perplexity` per symbol."""
+    texts, blocks = kneser_ney.compressed(documents), _block_count(documents)
     spark, order = texts.sparkSession, model.order
-    shards = packets.shard_count(spark, model.weights.count())
+    shards = shard_count(spark, model.weights.count())
     is_short = F.col("gram") < 1 << 8 * SHARDED_ORDER
     short = spark.sparkContext.broadcast(_sorted_weights(model.weights.where(is_short).toArrow()))
 
     block = F.pmod(F.xxhash64("doc_id", "packed"), F.lit(blocks))
     texts = texts.withColumn("block", block)
     questions = texts.groupBy("block").applyInArrow(
-        lambda rows: _ask(rows, order, shards), f"{packets.SCHEMA}, asker long"
+        lambda rows: _ask(rows, order, shards), "shard long, grams array<long>, asker long"
     )
     questions = questions.withColumn("copy", F.floor(F.col("asker") / BLOCKS_PER_COPY))
     ending = F.col("gram").bitwiseAND((1 << 8 * SHARDED_ORDER) - 1)
@@ -146,7 +107,7 @@ def _perplexities(texts: DataFrame, blocks: int, model: ByteModel) -> DataFrame:
         .cogroup(sharded.groupBy("shard", "copy"))
         .applyInArrow(
             lambda asked, known: _answer(asked, known, order),
-            "asker long, shard long, weights binary",
+            "asker long, shard long, weights array<float>",
         )
     )
     return (
@@ -159,6 +120,49 @@ def _perplexities(texts: DataFrame, blocks: int, model: ByteModel) -> DataFrame:
     )
 
 
+def _block_count(documents: DataFrame) -> int:
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)
+    total = documents.agg(size).first()[0] or 0
+    return shard_count(documents.sparkSession, total, BLOCK_BYTES)
+
+
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The compressed texts that have one of `labels`, which are unique by `doc_id`, with it."""
+    # The ids grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
+    return kneser_ney.compressed(documents).join(labels.hint("shuffle_hash"), "doc_id")
+
+
+def _quantiles(scored: DataFrame, levels: list[float]) -> DataFrame:
+    """Each `lang` and `quantile` with its `threshold`, the least that keeps such a share.
+
+    Bands are ranges with equally many scores, so their size does not depend on how scores crowd.
+    """
+    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    histogram = scored.groupBy("lang", "perplexity").count()
+    ranged = histogram.repartitionByRange(partitions, "lang", "perplexity")
+    banded = tasks.settle(ranged.withColumn("band", F.spark_partition_id()))
+    ranked = running_total(banded, ["lang"], F.col("band"), ["perplexity"], "count")
+    below, through = F.expr("(running - count) / total"), F.expr("running / total")
+    reached = F.filter(F.lit(levels), lambda level: (below < level) & (level <= through))
+    quantiles = ranked.select("lang", F.explode(reached).alias("quantile"), "perplexity")
+    return quantiles.withColumnRenamed("perplexity", "threshold")
+
+
+def _best_levels(tried: DataFrame) -> DataFrame:
+    """The `best` quantile of each `lang`; of equal ones, the nearest to its trusted share.
+
+    A held-out trusted document stands for those that were trained on.
+    """
+    gain = F.when(F.col("held_out"), F.when(F.col("trusted"), HELD_OUT_ONE_IN).otherwise(-1))
+    outcomes = tried.groupBy("lang", "quantile").agg(
+        F.sum(F.when(F.col("perplexity") <= F.col("threshold"), gain).otherwise(0)).alias("gain"),
+        (F.min(gain) < F.max(gain)).alias("has_both"),
+        F.avg(F.col("trusted").cast("int")).alias("share"),
+    )
+    merit = F.struct("gain", -F.abs(F.col("quantile") - F.col("share")), "quantile")
+    return outcomes.where("has_both").groupBy("lang").agg(F.max_by("quantile", merit).alias("best"))
+
+
 def _distinct_ngrams(rows: pa.Table, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's n-grams with their shards, in the order in which they are asked and answered."""
     grams = reduce(
@@ -173,17 +177,17 @@ def _distinct_ngrams(rows: pa.Table, order: int, shards: int) -> tuple[np.ndarra
 
 def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
     grams, homes = _distinct_ngrams(rows, order, shards)
-    questions = pa.table(packets.pack(homes, grams))
+    questions = pa.table(gathered("shard", homes, grams=grams))
     return questions.append_column("asker", pa.repeat(rows["block"][0], len(questions)))
 
 
 def _answer(asked: pa.Table, known: pa.Table, order: int) -> pa.Table:
     table, lengths = _sorted_weights(known), range(SHARDED_ORDER, order + 1)
     weights = (
-        _summed_weights(packets.unpack([payload], 1)[0], table, lengths).astype("<f4").tobytes()
-        for payload in asked["payload"].to_pylist()
+        _summed_weights(grams.values.to_numpy(), table, lengths).astype(np.float32)
+        for grams in asked["grams"]
     )
-    return asked.select(["asker", "shard"]).append_column("weights", pa.array(weights, pa.binary()))
+    return asked.select(["asker", "shard"]).append_column("weights", pa.array(weights))
 
 
 def _score(
@@ -191,7 +195,7 @@ def _score(
 ) -> pa.Table:
     grams, _ = _distinct_ngrams(rows, order, shards)
     weights = _summed_weights(grams, short.value, range(1, min(SHARDED_ORDER, order + 1)))
-    weights += np.frombuffer(b"".join(answered.sort_by("shard")["weights"].to_pylist()), "<f4")
+    weights += flattened(answered.sort_by("shard"), "weights")[0]
     # Raw n-grams crowd into few slots of this hash table; an odd multiplier spreads them.
     index, totals, symbols = pd.Index(grams * SHARD_MULTIPLIER), [], []
     for portion in kneser_ney.ngram_portions(rows["packed"].to_pylist(), order):

@@ -1,16 +1,14 @@
 import pytest
 
-from listenlake.llm.packets import FAN_OUT_SETTING
 from listenlake.llm.tasks import BATCH_BYTES_SETTING
 from listenlake.operators.skew import ROWS_PER_PART_SETTING
 
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A few rows fill a batch and make a key hot, packets are relayed and nothing is broadcast."""
+    """A few rows fill a batch and make a key hot, and nothing is broadcast."""
     session = spark.newSession()
     session.conf.set(BATCH_BYTES_SETTING, "4000")
-    session.conf.set(FAN_OUT_SETTING, "2")
     session.conf.set(ROWS_PER_PART_SETTING, "9")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")

@@ -73,6 +73,44 @@ def test_perplexities_and_quantiles_equal_the_definition(cramped_spark, monkeypa
         assert row.kept == (row.perplexity <= row.threshold)
 
 
+def test_labels_choose_the_quantile_that_trying_every_one_finds(cramped_spark):
+    rng = random.Random(5)
+    # The junk is made up for the test, and some of it is as fluent as the rest.
+    texts = [prose(rng, 30, "ka lo mi nu" + " #x %q" * (n % 6 == 0)) for n in range(150)]
+    texts += [*ODD_TEXTS, "tie", "tie"]
+    rows = [(n, text, ["aa", None][n // 80]) for n, text in enumerate(texts)]
+    rows += [rows[3], rows[4], (None, "ka lo", "aa"), (500, "ka", "unlabelled")]
+    trusted, unwanted = (
+        documents_of(cramped_spark, [(n,) for n in [*ids, 9, None]])
+        for ids in ([n for n in range(150) if n % 3], range(0, 160, 3))
+    )
+    labels = by_id(perplexity.split_labels(trusted, unwanted).dropna())
+    training = [text for n, text, _ in rows if n in labels and not labels[n].held_out]
+    model = TextbookModel(training, 3)
+    documents, text_of = documents_of(cramped_spark, rows), {row[0]: row[1] for row in rows}
+    judged = classify_by_perplexity(documents, trusted, 3, unwanted_ids=unwanted).collect()
+    assert len(judged) == len(rows) and labels[9].trusted
+
+    for lang in ("aa", None, "unlabelled"):
+        peers = sorted((row for row in judged if row.lang == lang), key=lambda row: row.perplexity)
+        threshold_at = {
+            level: next(row for n, row in enumerate(peers, 1) if n / len(peers) >= level).perplexity
+            for level in perplexity.LEVELS
+        }
+        held_out = [row for row in peers if row.doc_id in labels and labels[row.doc_id].held_out]
+        errors = {
+            level: sum(
+                5 * (row.perplexity > cut) if labels[row.doc_id].trusted else row.perplexity <= cut
+                for row in held_out
+            )
+            for level, cut in threshold_at.items()
+        }
+        for row in peers:
+            assert row.perplexity == pytest.approx(model.perplexity(text_of[row.doc_id]), rel=1e-5)
+            assert errors[row.quantile] == min(errors.values()) if held_out else row.quantile == 0.9
+            assert row.kept == (row.perplexity <= threshold_at[row.quantile] == row.threshold)
+
+
 def test_good_documents_that_it_has_not_seen_stay_and_junk_goes(spark, small_folder):
     labels = queries.read_corpus_table(spark, small_folder, "labels")
     trusted = labels.where("quality = 1 AND doc_id % 2 = 0")
