@@ -59,8 +59,9 @@ def mix_sources(
     weights. Each source meets its budget to within half a document. `tokens` counts the tokens of
     a row; by default they are its words and one end mark, so a null or empty text has one.
 
-    Null is a source like any other. Rows with the same source and id, null included, are one
-    document with the tokens of all. No rows give no rows.
+    Null is a source like any other. A very long text is read whole or not at all. Rows with the
+    same source and id, null included, are one document with the tokens of all. Other columns are
+    not read, whatever their names. No rows give no rows.
     """
     if tokens is None:
         tokens = F.regexp_count("text", F.lit(WORD)) + 1
@@ -84,6 +85,22 @@ def mix_sources(
     return chosen.where("position < 1")
 
 
+def in_reading_order(documents: DataFrame, readings: DataFrame) -> DataFrame:
+    """The row of `documents` for each of the mixture's `readings`, in order of their `position`.
+
+    Ids must be unique. Positions are even in tokens, so equal ranges of them make equal partitions.
+    """
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ours, theirs = documents.alias("ours"), readings.select("doc_id", "position").alias("theirs")
+    position = F.col("theirs.position")
+    return (
+        ours.join(theirs, F.expr("ours.doc_id <=> theirs.doc_id"))
+        .repartitionById(partitions, F.floor(position * partitions).cast("int"))
+        .sortWithinPartitions(position, "theirs.doc_id")
+        .select("ours.*")
+    )
+
+
 def source_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the `exponent`, each source's `weight` and its token `budget` to a table of `tokens`."""
     corpus = sources.agg(F.sum("tokens"), F.count("*")).first()

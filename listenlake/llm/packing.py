@@ -1,14 +1,15 @@
 """Packing documents into training sequences, in order, with cuts chosen by dynamic programming.
 
-The documents form one stream of tokens in order of their ids. A sequence may end after a document
-for free, or after a sentence for a penalty. The cuts with the least padding plus penalties are
-found in linear time, because the best previous cut is the minimum of a sliding window.
+The documents form one stream of tokens. A sequence may end after a document for free, or after a
+sentence for a penalty. The cuts with the least padding plus penalties are found in linear time,
+because the best previous cut is the minimum of a sliding window.
 
 To run in parallel, the stream is divided into stretches of some hundred consecutive documents, each
-of which starts a new sequence. That costs half a sequence of padding per stretch.
+of which starts a new sequence. That costs half a sequence of padding per stretch. Within a stretch
+the plan is optimal, however long it is: cuts are given out once no later text can change them.
 """
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,19 +18,26 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions import ColumnOrName, as_column
 from listenlake.llm import arrays, tasks
 from listenlake.llm.identities import NULL_ID
-from listenlake.llm.tokenizing import TOKEN, default_tokenizer_file, encoder_for, token_bytes
-
-# The borders of the stretches are quantiles of at most `MAX_PROBES` ids, chosen by their hashes.
-MAX_PROBES = 1 << 21
+from listenlake.llm.tokenizing import (
+    TOKEN,
+    Encoder,
+    default_tokenizer_file,
+    encoder_for,
+    token_bytes,
+)
+
+# The borders of the stretches are quantiles of so many places each, chosen by their hashes.
 PROBES_PER_STRETCH = 16
 
-# A stretch with more bytes than this is planned in several parts.
-PLANNED_BYTES = 4 << 20
+# So much text is encoded at a time. This changes no cut.
+ENCODED_BYTES = 4 << 20
 DOCUMENT_BYTES = 50
 
 
@@ -38,7 +46,8 @@ class Layout:
     """The sequences' `capacity`, the id that ends each document, and what a cut costs.
 
     Penalties are in tokens of padding. A sentence of over `long_sentence` tokens could leave that
-    much unused, or not fit at all, so it may also be cut inside, for `truncation_penalty`.
+    much unused, or not fit at all, so it may also be cut inside, for `truncation_penalty`. A
+    shorter sequence whose length is a power of two is not padded, but costs `short_penalty`.
     """
 
     capacity: int = 1024
@@ -46,6 +55,7 @@ class Layout:
     sentence_penalty: int = 8
     truncation_penalty: int = 64
     long_sentence: int = 128
+    short_penalty: int = 128
 
     def candidates(
         self, document_ends: np.ndarray, sentence_ends: np.ndarray
@@ -67,129 +77,208 @@ def pack(
     documents: DataFrame,
     layout: Layout = Layout(),
     tokenizer_file: str | None = None,
+    order: ColumnOrName = "doc_id",
     stretch_documents: int = 512,
+    max_stretches: int = 1 << 16,
 ) -> DataFrame:
     """The pieces into which `documents` (`doc_id`, `text`) are cut, and their places.
 
     A piece has `doc_id`, `start` and `length` within that document's `doc_tokens`, its
     `sequence_id` and `offset` there, and its `ids` as little-endian 32-bit integers. Sequence ids
-    rise with the document ids but have gaps. `tokenizer_file` must exist on every executor.
+    rise with the integer `order` but have gaps. `tokenizer_file` must exist on every executor.
+    Stretches have about `stretch_documents`, or more if they would outnumber `max_stretches`.
 
     A null or empty text is just the end id. A long text is cut as often as needed. A repeated row
-    is packed each time, and null ids come first. Equal ids go by their texts within a stretch; an
-    id with enough rows is dealt over several. No rows give no rows.
+    is packed each time, and a null `order` comes first. Ties go by id and text within a stretch;
+    enough of them are dealt over several. Other columns are not read, whatever their names. No rows
+    give no rows.
     """
-    texts = tasks.utf8_documents(documents)
-    stretch = _stretch_of(texts.select("doc_id"), stretch_documents).alias("stretch")
+    place = F.coalesce(as_column(order).cast("long"), F.lit(NULL_ID)).alias("place")
+    text = tasks.whole_text().cast("binary").alias("text")
+    texts = documents.select(place, F.col("doc_id").cast("long").alias("doc_id"), text)
+    stretch = _stretch_of(texts.select("place"), stretch_documents, max_stretches)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = texts.select(stretch, "doc_id", "text")
-    ordered = ordered.repartitionById(partitions, F.col("stretch").cast("int"))
+    dealt = texts.select(stretch.alias("stretch"), "*")
+    dealt = dealt.repartitionById(partitions, F.col("stretch").cast("int"))
     return tasks.map_batches(
-        ordered.sortWithinPartitions("stretch", "doc_id", "text"),
+        dealt.sortWithinPartitions(*dealt.columns).drop("place"),
         partial(_pack_stretches, layout=layout, path=tokenizer_file or default_tokenizer_file()),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
         " ids binary",
     )
 
 
+def pack_as_stored(documents: DataFrame, **options) -> DataFrame:
+    """`pack` a table in the order in which Spark wrote its rows. Any other is written first."""
+    try:
+        place = _stored_place(documents)
+        documents.select(place)
+    except AnalysisException:
+        documents = tasks.settle(documents.select("doc_id", "text"))
+        place = _stored_place(documents)
+    return pack(documents, order=place, **options)
+
+
 def sequences(pieces: DataFrame, capacity: int = Layout.capacity, pad_id: int = 0) -> DataFrame:
-    """Assemble `pieces`: each sequence's padded `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """Assemble `pieces`: each sequence's `ids`, and its pieces' `doc_ids` and `lengths`.
+
+    The ids are padded to `capacity`, unless their number is a power of two.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    size = F.when(F.bit_count(F.sum("length")) == 1, F.sum("length")).otherwise(capacity)
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
+        .agg(in_order.alias("pieces"), (size * TOKEN.itemsize).cast("int").alias("bytes"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * TOKEN.itemsize, F.lit(token_bytes([pad_id]))).alias("ids"),
+            F.rpad(joined, F.col("bytes"), F.lit(token_bytes([pad_id]))).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
     )
 
 
-def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
+def cheapest_cuts(
+    positions: np.ndarray, penalties: np.ndarray, layout: Layout, goes_on: bool = False
+) -> np.ndarray:
     """The `positions`, first and last included, at which to cut for least padding plus penalties.
 
-    The tokens are fixed, so padding only depends on the number of sequences: each adds `capacity`.
+    If the stream `goes_on`, they stop at the last cut that is best whatever follows: the one on
+    which the best plans agree for all positions from which a sequence can reach beyond the end.
+    """
+    previous, last = _best_previous(positions, penalties, layout), len(positions) - 1
+    first_open = positions.searchsorted(positions[last] - layout.capacity, side="right")
+    open_ends = set(range(first_open if goes_on else last, last + 1))
+    while len(open_ends) > 1:
+        open_ends.remove(latest := max(open_ends))
+        open_ends.add(previous[latest])
+    path = list(open_ends)
+    while path[-1]:
+        path.append(previous[path[-1]])
+    return positions[path[::-1]]
+
+
+def _best_previous(positions: np.ndarray, penalties: np.ndarray, layout: Layout) -> list[int]:
+    """The tokens are fixed, so it is enough to add up the sizes of the padded sequences.
+
     The queue holds the cuts that are still within reach, in order of position and of cost.
     """
-    previous = [0] * len(positions)
-    queue = deque([(0, positions[0], 0)])
+    capacity, unpadded = layout.capacity, defaultdict(list)
+    for size in (1 << power for power in range((capacity - 1).bit_length())):
+        found, starts = arrays.find(positions, positions - size)
+        for end, start in zip(np.flatnonzero(found).tolist(), starts.tolist()):
+            unpadded[end].append((start, size + layout.short_penalty))
+    positions, penalties = positions.tolist(), penalties.tolist()
+    previous, costs, queue = [0] * len(positions), [0] * len(positions), deque([0])
     for index in range(1, len(positions)):
-        position = positions[index]
-        while position - queue[0][1] > capacity:
+        while positions[index] - positions[queue[0]] > capacity:
             queue.popleft()
-        cost, _, previous[index] = queue[0]
-        cost += capacity + penalties[index]
-        while queue and queue[-1][0] >= cost:
+        best, cost = queue[0], costs[queue[0]] + capacity
+        for start, step in unpadded.get(index, ()):
+            if costs[start] + step < cost:
+                best, cost = start, costs[start] + step
+        previous[index] = best
+        costs[index] = cost = cost + penalties[index]
+        while queue and costs[queue[-1]] >= cost:
             queue.pop()
-        queue.append((cost, position, index))
-    path = [len(positions) - 1]
-    while path[-1]:
-        path.append(previous[path[-1]])
-    return [positions[index] for index in reversed(path)]
+        queue.append(index)
+    return previous
 
 
-def _stretch_of(ids: DataFrame, stretch_documents: int) -> Column:
-    """Numbers ranges of ids of about equal size. Unlike Spark's ranges, they are repeatable.
+def _stored_place(documents: DataFrame) -> Column:
+    """Spark names a file after the task that wrote it, and numbers the files of one task."""
+    stored = documents.metadataColumn("_metadata")
+    task, file = (
+        F.zeroifnull(F.regexp_extract(stored["file_name"], number, 1).try_cast("long"))
+        for number in (r"^part-(\d+)", r"[-.]c(\d+)\.")
+    )
+    return F.shiftleft(task, 42) + F.shiftleft(file, 32) + stored["row_index"]
 
-    An id with many rows is the border of several stretches, and its rows are dealt over those.
+
+def _stretch_of(places: DataFrame, stretch_documents: int, max_stretches: int) -> Column:
+    """Numbers ranges of places of about equal size. Unlike Spark's ranges, they are repeatable.
+
+    A place with many rows is the border of several stretches, and its rows are dealt over those.
     """
-    tasks.prepare_workers(ids.sparkSession)
-    known = F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id")
-    borders = _borders(ids.select(known), stretch_documents)
+    tasks.prepare_workers(places.sparkSession)
+    borders = _borders(places, max(stretch_documents, places.count() // max_stretches))
 
     @F.arrow_udf("long")
-    def stretch(doc_ids: pa.Array, salts: pa.Array) -> pa.Array:
-        first, last = (borders.searchsorted(doc_ids.to_numpy(), side) for side in ("left", "right"))
+    def stretch(places: pa.Array, salts: pa.Array) -> pa.Array:
+        first, last = (borders.searchsorted(places.to_numpy(), side) for side in ("left", "right"))
         return pa.array(last - salts.to_numpy() % np.maximum(last - first, 1))
 
-    return stretch(known, F.xxhash64("text", F.spark_partition_id()))
+    return stretch("place", F.xxhash64("text", F.spark_partition_id()))
 
 
-def _borders(ids: DataFrame, stretch_documents: int) -> np.ndarray:
-    """The ids at which stretches begin. Each id gets probes in proportion to its rows."""
-    one_in = max(1, stretch_documents // PROBES_PER_STRETCH, 2 * ids.count() // MAX_PROBES)
-    head_start = F.pmod(F.xxhash64("doc_id"), F.lit(one_in))
+def _borders(places: DataFrame, stretch_documents: int) -> np.ndarray:
+    """The places at which stretches begin. Each gets probes in proportion to its rows."""
+    one_in = max(1, stretch_documents // PROBES_PER_STRETCH)
+    head_start = F.pmod(F.xxhash64("place"), F.lit(one_in))
     share = F.floor((F.count("*") + head_start) / one_in).alias("probes")
-    drawn = ids.groupBy("doc_id").agg(share).where("probes > 0").limit(MAX_PROBES).toArrow()
-    probes = np.repeat(drawn["doc_id"].to_numpy(), drawn["probes"].to_numpy())
+    drawn = places.groupBy("place").agg(share).where("probes > 0").toArrow()
+    probes = np.repeat(drawn["place"].to_numpy(), drawn["probes"].to_numpy())
     spacing = min(PROBES_PER_STRETCH, stretch_documents)
     return np.sort(probes)[spacing::spacing].copy()
 
 
 def _pack_stretches(batches: tasks.Batches, layout: Layout, path: str) -> tasks.Batches:
-    encoder = encoder_for(path)
     for stretch, rows in groupby(tasks.rows_of(batches), itemgetter(0)):
-        sequence_id = stretch << 32
-        for part in tasks.portions(rows, lambda row: len(row[2]) + DOCUMENT_BYTES, PLANNED_BYTES):
+        stream = _Stream(layout, encoder_for(path), first_sequence=stretch << 32)
+        parts = tasks.portions(rows, lambda row: len(row[2]) + DOCUMENT_BYTES, ENCODED_BYTES)
+        for number, part in enumerate(parts):
+            if number:
+                yield stream.take_pieces(goes_on=True)
             _, doc_ids, texts = zip(*part)
-            ids, ends = encoder.encode(texts)
-            ids = np.insert(ids, ends, layout.end_id)
-            borders = np.append(0, ends) + np.arange(len(texts) + 1)
-            positions, penalties = layout.candidates(borders[1:], encoder.sentence_ends(ids))
-            cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), layout.capacity))
-            yield _pieces(pa.array(doc_ids, pa.int64()), ids, borders, cuts, sequence_id)
-            sequence_id += len(cuts) - 1
-
-
-def _pieces(
-    doc_ids: pa.Array, ids: np.ndarray, borders: np.ndarray, cuts: np.ndarray, first_sequence: int
-) -> pa.RecordBatch:
-    """Split `ids` at the `borders` of documents and at the `cuts` between sequences."""
-    edges = arrays.distinct(np.append(borders, cuts))
-    starts = edges[:-1]
-    document = np.searchsorted(borders, starts, side="right") - 1
-    sequence = np.searchsorted(cuts, starts, side="right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(document),
-            "start": starts - borders[document],
-            "length": np.diff(edges),
-            "doc_tokens": np.diff(borders)[document],
-            "sequence_id": first_sequence + sequence,
-            "offset": starts - cuts[sequence],
-            "ids": [piece.tobytes() for piece in np.split(ids, starts[1:])],
-        }
-    )
+            stream.extend(doc_ids, texts)
+        yield stream.take_pieces(goes_on=False)
+
+
+class _Stream:
+    """The tokens of a stretch from its last settled cut on. Positions count from its start."""
+
+    def __init__(self, layout: Layout, encoder: Encoder, first_sequence: int):
+        self._layout, self._encoder, self._sequence = layout, encoder, first_sequence
+        self._doc_ids, self._ids = [], np.zeros(0, TOKEN)
+        self._borders = self._positions = self._penalties = np.zeros(1, np.int64)
+
+    def extend(self, doc_ids: Sequence[int | None], texts: Sequence[bytes]) -> None:
+        ids, ends = self._encoder.encode(texts)
+        ids, ends = np.insert(ids, ends, self._layout.end_id), ends + np.arange(len(texts)) + 1
+        positions, penalties = self._layout.candidates(ends, self._encoder.sentence_ends(ids))
+        self._doc_ids += doc_ids
+        self._ids = np.append(self._ids, ids)
+        self._positions = np.append(self._positions, self._borders[-1] + positions[1:])
+        self._penalties = np.append(self._penalties, penalties[1:])
+        self._borders = np.append(self._borders, self._borders[-1] + ends)
+
+    def take_pieces(self, goes_on: bool) -> pa.RecordBatch:
+        cuts = cheapest_cuts(self._positions, self._penalties, self._layout, goes_on)
+        pieces = self._pieces(cuts)
+        candidate = self._positions.searchsorted(cuts[-1])
+        document = self._borders.searchsorted(cuts[-1], side="right") - 1
+        self._positions, self._penalties = self._positions[candidate:], self._penalties[candidate:]
+        self._doc_ids, self._borders = self._doc_ids[document:], self._borders[document:]
+        self._ids = self._ids[cuts[-1] - cuts[0] :]
+        self._sequence += len(cuts) - 1
+        return pieces
+
+    def _pieces(self, cuts: np.ndarray) -> pa.RecordBatch:
+        """Split the ids at the borders of documents and at the `cuts` between sequences."""
+        edges = arrays.distinct(np.append(self._borders.clip(cuts[0], cuts[-1]), cuts))
+        starts = edges[:-1]
+        document = self._borders.searchsorted(starts, side="right") - 1
+        sequence = cuts.searchsorted(starts, side="right") - 1
+        ids = np.split(self._ids, edges - cuts[0])[1:-1]
+        return pa.record_batch(
+            {
+                "doc_id": pa.array(self._doc_ids, pa.int64()).take(document),
+                "start": starts - self._borders[document],
+                "length": np.diff(edges),
+                "doc_tokens": np.diff(self._borders)[document],
+                "sequence_id": self._sequence + sequence,
+                "offset": starts - cuts[sequence],
+                "ids": pa.array(map(np.ndarray.tobytes, ids), pa.binary()),
+            }
+        )

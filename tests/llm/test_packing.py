@@ -3,12 +3,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from listenlake.llm import queries
+from listenlake.llm import packing, queries
 from listenlake.llm.packing import Layout, cheapest_cuts, pack, sequences
 from listenlake.llm.tokenizing import TOKEN, default_tokenizer_file, encoder_for
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, stored_rows
@@ -34,13 +35,28 @@ def test_encoding_by_fragments_gives_the_ids_of_the_whole_texts(ids_of, texts):
 def test_the_queue_finds_the_least_padding_plus_penalties(steps):
     positions = np.cumsum([0, *(gap for gap, _ in steps)]).tolist()
     penalty = dict(zip(positions, [0, *(cost for _, cost in steps)]))
+    waste = {size: 1 if size in (1, 2, 4, 8) else 10 - size for size in range(1, 11)}
     least = {0: 0}
     for end in positions[1:]:
-        options = [cost + 10 - (end - start) for start, cost in least.items() if end - start <= 10]
+        options = [cost + waste[end - start] for start, cost in least.items() if end - start <= 10]
         least[end] = min(options) + penalty[end]
-    cuts = cheapest_cuts(positions, list(penalty.values()), 10)
+    layout = Layout(capacity=10, short_penalty=1)
+    cuts = cheapest_cuts(np.array(positions), np.array(list(penalty.values())), layout)
     assert (cuts[0], cuts[-1]) == (0, positions[-1]) and max(np.diff(cuts)) <= 10
-    assert sum(10 - np.diff(cuts)) + sum(map(penalty.get, cuts)) == least[positions[-1]]
+    assert sum(map(waste.get, np.diff(cuts))) + sum(map(penalty.get, cuts)) == least[positions[-1]]
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(capacity=48, short_penalty=0)])
+def test_cuts_do_not_depend_on_how_much_is_encoded_at_a_time(monkeypatch, layout):
+    def pieces(encoded_bytes: int) -> list[dict]:
+        monkeypatch.setattr(packing, "ENCODED_BYTES", encoded_bytes)
+        batches = packing._pack_stretches(iter([stretch]), layout, default_tokenizer_file())
+        return pa.Table.from_batches(batches).to_pylist()
+
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randint(0, 150)).encode() for _ in range(200)] + [b"same"] * 50
+    stretch = pa.record_batch({"stretch": [0] * 250, "doc_id": range(250), "text": texts})
+    assert pieces(1) == pieces(5000) == pieces(10**9)
 
 
 def test_the_query_covers_every_token_once_with_little_padding(spark, small_folder, ids_of):
@@ -69,7 +85,7 @@ def test_odd_and_repeated_rows_come_back_in_order(cramped_spark, ids_of):
     stream = []
     for sequence in sorted(sequences(pieces, capacity=48, pad_id=5).collect()):
         ids, used = np.frombuffer(sequence.ids, TOKEN).tolist(), sum(sequence.lengths)
-        assert ids[used:] == [5] * (48 - used)
+        assert ids[used:] == [5] * (48 - used) * (used.bit_count() > 1)
         stream += ids[:used]
     assert stream == [token for _, text in rows for token in ids_of(text) + [9]]
 
