@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.operators.skew import hot_keys
-
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
@@ -27,93 +25,58 @@ class Template:
 
 
 def rotate_perspectives(
-    turns: DataFrame,
-    speaker: str = "role",
-    template: Template = Template(),
-    turns_per_part: int = 512,
+    turns: DataFrame, speaker: str = "role", template: Template = Template()
 ) -> DataFrame:
-    """Render `turns` (`conv_id`, `turn` counted from 0, `text`, and the `speaker` column).
+    """Render `turns` (`conv_id`, a rising `turn`, `text`, and the `speaker` column).
 
-    A row has `conv_id`, `participant`, `part`, `n_turns`, the rendered `text` and `loss_spans`: the
+    A row has `conv_id`, `participant`, `n_turns`, the whole rendered `text` and `loss_spans`: the
     `start` and `end`, in code points, of each own turn with its end mark. `n_loss_chars` is their
-    total. The speaker `system` keeps that role and is no participant.
-
-    A row covers `turns_per_part` turn numbers, so that a dialogue of any length is spread over
-    tasks. Its parts, numbered from 0, make up the whole rendering.
+    total. The speaker `system` keeps that role and is no participant. Turns are shuffled once.
 
-    A null text is empty and a null or blank speaker is `unknown`. Turns without a number form the
-    last parts; equal numbers go by speaker and text; a repeated row is rendered each time. Null is
-    a `conv_id` like any other. A dialogue without a participant gives no rows.
+    A dialogue is never cut, however many or long its turns are, so like a document it must fit into
+    a row. A null text is empty and a null or blank speaker is `unknown`. Turns without a number
+    come last; equal numbers go by speaker and text; a repeated row is rendered each time. Null is a
+    `conv_id` like any other. Other columns are not read, whatever their names. A dialogue without a
+    participant gives no rows, and neither does an empty table.
     """
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " "))
-    # As a struct, the key matches itself in a plain join even where its fields are null.
-    section = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("band"))
     turns = turns.select(
-        section.alias("section"),
+        "conv_id",
         "turn",
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    place = F.row_number().over(Window.partitionBy("section").orderBy("turn", "speaker", "text"))
-    parts = (
-        turns.withColumn("overflow", F.floor((place - 1) / turns_per_part))
-        .groupBy("section", "overflow")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    speakers = F.collect_set("speaker").over(Window.partitionBy("conv_id"))
+    body = F.concat("text", F.lit(template.end))
+    so_far = (
+        Window.partitionBy("conv_id", "participant")
+        .orderBy(F.asc_nulls_last("turn"), "speaker", "text")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    seen = parts.join(_perspectives(turns, turns_per_part), "section").select(
-        "conv_id",
-        "participant",
-        (F.col("first_part") + F.col("overflow")).alias("part"),
-        F.transform("turns", lambda turn: _message(turn, template)).alias("messages"),
+    messages = (
+        turns.withColumn("participants", F.array_remove(speakers, SYSTEM))
+        .withColumn("participant", F.explode("participants"))
+        .withColumn("message", F.concat(_head(template), body, F.lit(template.separator)))
+        .withColumn("end", F.sum(F.length("message")).over(so_far) - len(template.separator))
+        .withColumn("start", F.when(_is_own(), F.col("end") - F.length(body)))
     )
-    separator = F.lit(template.separator)
-    rendered = F.transform("messages", lambda m: F.concat(m.head, m.body, separator))
-    own_chars = F.transform("messages", lambda m: F.when(m.own, F.length(m.body)).otherwise(0))
-    return seen.select(
-        "conv_id",
-        "participant",
-        "part",
-        F.size("messages").cast("long").alias("n_turns"),
-        F.array_join(rendered, "").alias("text"),
-        _loss_spans(F.col("messages"), len(template.separator)).alias("loss_spans"),
-        F.aggregate(own_chars, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_loss_chars"),
+    in_order = F.sort_array(F.collect_list(F.struct("end", "message")))
+    spans = F.sort_array(F.collect_list(F.when(_is_own(), F.struct("start", "end"))))
+    return messages.groupBy("conv_id", "participant").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(in_order["message"], "").alias("text"),
+        spans.alias("loss_spans"),
+        F.sum(F.col("end") - F.col("start")).alias("n_loss_chars"),
     )
 
 
-def _perspectives(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each section of a dialogue with the number of its `first_part`, once per `participant`."""
-    conv_id = F.col("section.conv_id").alias("conv_id")
-    sections = turns.groupBy("section").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
-    in_order = Window.partitionBy("section.conv_id").orderBy(F.asc_nulls_last("section.band"))
-    first_part = (F.sum("parts").over(in_order) - F.col("parts")).alias("first_part")
-    speakers = turns.where(F.col("speaker") != SYSTEM)
-    return hot_keys(turns.select(conv_id), "conv_id").join(
-        sections.select("section", conv_id, first_part),
-        speakers.select(conv_id, F.col("speaker").alias("participant")).distinct(),
-        null_safe=True,
-    )
+def _is_own() -> Column:
+    return F.col("speaker") == F.col("participant")
 
 
-def _message(turn: Column, template: Template) -> Column:
-    own = turn.speaker == F.col("participant")
-    head = (
-        F.when(own, template.assistant)
-        .when(turn.speaker == SYSTEM, template.system)
-        .otherwise(F.format_string(template.user, turn.speaker))
+def _head(template: Template) -> Column:
+    return (
+        F.when(_is_own(), template.assistant)
+        .when(F.col("speaker") == SYSTEM, template.system)
+        .otherwise(F.format_string(template.user, "speaker"))
     )
-    body = F.concat(turn.text, F.lit(template.end))
-    return F.struct(own.alias("own"), head.alias("head"), body.alias("body"))
-
-
-def _loss_spans(messages: Column, separator_chars: int) -> Column:
-    def state(offset: Column, spans: Column) -> Column:
-        return F.struct(offset.cast("long").alias("offset"), spans.alias("spans"))
-
-    def advance(so_far: Column, message: Column) -> Column:
-        start = so_far.offset + F.length(message.head)
-        end = start + F.length(message.body)
-        extended = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-        return state(end + separator_chars, F.when(message.own, extended).otherwise(so_far.spans))
-
-    no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    return F.aggregate(messages, state(F.lit(0), no_spans), advance, lambda last: last.spans)

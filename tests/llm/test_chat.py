@@ -1,11 +1,12 @@
 """All chat turns in this file are made up for the tests."""
 
-from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
 
 from listenlake.llm import queries
 from listenlake.llm.chat import Template, rotate_perspectives
 from tests.comparing import assert_same_result, physical_plan, run_sql
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import stored_rows, with_clashes
 
 PLAIN = Template(system="[rules]", assistant="[me]", user="[%s]", end=";", separator=" ")
 
@@ -17,18 +18,30 @@ def turns_of(spark, rows: list[tuple]):
 
 def renderings(rotated) -> dict[tuple, tuple[str, list[str]]]:
     """Each perspective's whole text, and the parts of it that are trained on."""
-    parts = defaultdict(list)
-    for row in rotated.orderBy("part").collect():
-        assert row.part == len(parts[row.conv_id, row.participant])
+    found = {}
+    for row in rotated.collect():
+        assert row[:2] not in found
         assert row.n_loss_chars == sum(end - start for start, end in row.loss_spans)
-        parts[row.conv_id, row.participant].append(row)
-    return {
-        key: (
-            "".join(row.text for row in rows),
-            [row.text[start:end] for row in rows for start, end in row.loss_spans],
-        )
-        for key, rows in parts.items()
-    }
+        found[row[:2]] = row.text, [row.text[start:end] for start, end in row.loss_spans]
+    return found
+
+
+def rendered_plainly(rows: list[tuple], template: Template = Template()) -> list[tuple]:
+    """The rows of the result, by appending one turn after the other."""
+    results = []
+    for conv_id, turns in groupby(sorted(rows), itemgetter(0)):
+        turns = [turn[2:] for turn in turns]
+        for participant in sorted({speaker for speaker, _ in turns} - {"system"}):
+            heads = {participant: template.assistant, "system": template.system}
+            text, spans = "", []
+            for speaker, said in turns:
+                text += heads.get(speaker, template.user % speaker)
+                if speaker == participant:
+                    spans.append((len(text), len(text) + len(said + template.end)))
+                text += said + template.end + template.separator
+            trained = sum(end - start for start, end in spans)
+            results.append((conv_id, participant, len(turns), text, spans, trained))
+    return results
 
 
 def test_the_query_equals_its_sql_without_python(spark, small_folder):
@@ -36,6 +49,9 @@ def test_the_query_equals_its_sql_without_python(spark, small_folder):
     assert "Python" not in physical_plan(rotated)
     expected = run_sql(small_folder, queries.CHAT_RENDERINGS_SQL)
     assert_same_result(rotated.select(*expected.column_names), expected)
+    turn = itemgetter("conv_id", "turn", "role", "text")
+    rows = list(map(turn, stored_rows(small_folder, "conversations")))
+    assert sorted(rotated.collect()) == rendered_plainly(rows)
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
@@ -57,12 +73,12 @@ def test_nulls_ties_and_repeated_rows(spark):
     }
 
 
-def test_the_parts_of_a_long_dialogue_make_up_the_whole(spark, cramped_spark):
-    rows = [(1, n // 20 * 3, "abc"[n % 3], f"t{n}") for n in range(200)]
-    rows.append((1, 50, "a", "z" * 10**6))
-    parted = rotate_perspectives(turns_of(cramped_spark, rows), turns_per_part=7)
-    assert max(row.n_turns for row in parted.collect()) == 7
-    assert renderings(parted) == renderings(rotate_perspectives(turns_of(spark, rows)))
+def test_long_and_sparsely_numbered_dialogues_stay_whole(cramped_spark):
+    rows = [(1, n // 20 * 3, "abc"[n % 3], f"t{n} 😀") for n in range(5000)]
+    rows += [(1, -1, "system", "Be kind"), (1, 50, "a", "z" * 10**6)]
+    rows += [(2, 0, "a", "one"), (2, 1000, "b", "two"), (2, 2000, "a", "three")]
+    rotated = rotate_perspectives(turns_of(cramped_spark, rows))
+    assert sorted(rotated.collect()) == rendered_plainly(rows)
 
 
 def test_no_turns(spark):
