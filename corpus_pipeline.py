@@ -45,21 +45,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones: a document has one row per reading.
+    """Thin out large sources and repeat small ones: one row per reading, in the order of reading.
 
     Null is a source like any other, and a null or empty text weighs one token. Rows that share an
     id, null included, count as the one with the greatest text.
     """
     docs = one_row_per_id(docs)
-    return rows_with_ids(docs, mixing.mix_sources(docs, TRAINING_MIX))
+    return mixing.in_reading_order(docs, mixing.mix_sources(docs, TRAINING_MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows with their token ids; `packing.sequences` assembles them.
+    """The pieces of all rows, in their order, with token ids; `packing.sequences` joins them.
 
-    A null or empty text is just the end id. A repeated row is packed each time; null ids go first.
+    A null or empty text is just the end id. A repeated row or null id is packed like any other.
     """
-    return packing.pack(docs)
+    return packing.pack_as_stored(docs)
 
 
 STAGES = [
