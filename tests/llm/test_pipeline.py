@@ -1,9 +1,13 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from listenlake.llm import mixing
+from listenlake.llm.queries import TRAINING_MIX
+from listenlake.llm.tasks import settle
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 
 
@@ -59,6 +63,16 @@ def test_mixing_and_packing_alone_take_odd_rows(spark, rows):
     assert {piece.doc_id for piece in first_pieces if piece.doc_tokens == 1} == {300, 301}
 
 
+def test_sequences_follow_the_order_of_the_mixture(spark, rows):
+    docs = documents_of(spark, rows[:100])
+    readings = mixing.mix_sources(docs, TRAINING_MIX).orderBy("position", "doc_id").collect()
+    mixed = settle(corpus_pipeline.mix_sources(spark, docs, ""))
+    first_pieces = corpus_pipeline.pack_sequences(spark, mixed, "").where("start = 0")
+    packed = [piece.doc_id for piece in first_pieces.orderBy("sequence_id", "offset").collect()]
+    assert packed == [reading.doc_id for reading in readings]
+    assert len(set(packed)) < len(packed) and all(a != b for a, b in pairwise(packed))
+
+
 def test_no_documents(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
