@@ -4,17 +4,21 @@ Both jobs first work out, from a few columns, in which files any row would chang
 those files only. A run with nothing to change writes nothing.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import credits
 from listenlake.operators.lookups import track_credits
+from listenlake.operators.parts import PART
 from listenlake.operators.skew import join_on_values
 from listenlake.scratch import materialize
 from listenlake.sources.landing import ARTIST_LOOKUPS, TRACK_LOOKUPS, read_feed
-from listenlake.sources.warehouse import FILE, open_table
+from listenlake.sources.warehouse import open_table
 from listenlake.tables import PLAYS
 
 
@@ -30,50 +34,47 @@ class ArtistBackfill:
 def backfill_artists(spark: SparkSession, landing: str, location: str) -> ArtistBackfill:
     """Give stored plays without a primary artist id the credits of their track's latest lookup."""
     found = materialize(track_credits(read_feed(spark, landing, TRACK_LOOKUPS)))
-    plays = open_table(spark, location, PLAYS).read()
-    waiting = plays.where(credits.lacks_artist()).select("track_id").distinct()
-    looked_up = waiting.join(found, "track_id", "left")
-    pending, enriched = looked_up.agg(F.count("*"), F.count("credits")).first()
-    if enriched:
-        store_credits(found, location)
+    plays = open_table(spark, location, PLAYS)
+    with plays.updating():
+        waiting = plays.read().where(credits.lacks_artist()).select("track_id").distinct()
+        looked_up = waiting.join(found, "track_id", "left")
+        pending, enriched = looked_up.agg(F.count("*"), F.count("credits")).first()
+        if enriched:
+            store_credits(found, location)
     return ArtistBackfill(pending, enriched, skipped=pending - enriched)
 
 
-def store_credits(found: DataFrame, location: str) -> None:
+def store_credits(found: DataFrame, location: str, months: Collection[date] | None = None) -> None:
     """Apply `found`, one row of `credits` per `track_id`, to the plays that wait for them.
 
     `found` must be materialized. Spark then broadcasts a small one, so that no play is shuffled to
-    find the files, and splits the hot tracks of a large one by itself.
+    find the files, and splits the hot tracks of a large one by itself. Only `months` are read, if
+    they are given.
     """
 
     def outdated(plays: DataFrame) -> DataFrame:
         stored = F.struct(*credits.CREDIT_COLUMNS).alias("stored")
-        waiting = plays.where(credits.lacks_artist()).select("track_id", stored, FILE)
+        waiting = plays.where(credits.lacks_artist()).select("track_id", stored, PART)
         return waiting.join(found, "track_id").where("stored != credits")
 
     plays = open_table(found.sparkSession, location, PLAYS)
-    plays.update(outdated, lambda held: credits.backfill_artists(held, found))
+    plays.update(outdated, lambda held: credits.backfill_artists(held, found), partitions=months)
 
 
 def backfill_genres(spark: SparkSession, landing: str, location: str) -> int:
     """Give stored plays without genres those of their primary artist, and count these plays."""
-    plays = open_table(spark, location, PLAYS)
-    found = materialize(
-        credits.missing_genres(
-            plays.read(),
-            read_feed(spark, landing, TRACK_LOOKUPS),
-            read_feed(spark, landing, ARTIST_LOOKUPS),
-        )
-    )
+    lookups = [read_feed(spark, landing, feed) for feed in (TRACK_LOOKUPS, ARTIST_LOOKUPS)]
     source = ["track_id", "primary_artist_id"]
 
     def outdated(stored: DataFrame, *by: str) -> DataFrame:
         waiting = stored.where(F.isnull("artist_genres")).groupBy(*source, *by).count()
         return join_on_values(waiting, found, source, "left_semi")
 
-    (filled,) = outdated(plays.read()).agg(F.zeroifnull(F.sum("count"))).first()
-    if filled:
-        plays.update(
-            lambda stored: outdated(stored, FILE), lambda held: credits.backfill_genres(held, found)
-        )
+    plays = open_table(spark, location, PLAYS)
+    with plays.updating():
+        found = materialize(credits.missing_genres(plays.read(), *lookups))
+        (filled,) = outdated(plays.read()).agg(F.zeroifnull(F.sum("count"))).first()
+        if filled:
+            revise = partial(credits.backfill_genres, genres=found)
+            plays.update(lambda stored: outdated(stored, PART), revise)
     return filled

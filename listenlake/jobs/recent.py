@@ -60,11 +60,12 @@ def _ingest_pages(pages: DataFrame, plays: StoredTable, landing: str) -> RecentI
     found, rejected, first_month = items.agg(F.count("*"), F.count("reason"), F.min(month)).first()
 
     def insert() -> int:
-        # A cursor from before all of the items holds none of them back, so it need not be read.
-        cursors = polls.last_played(plays.read(plays.months_from(first_month)))
         busy = hot_keys(pages, "listener_id", weight=ITEMS_PER_PAGE)
-        later = materialize(polls.after_cursor(polls.valid_items(items), cursors, busy))
-        return plays.append_whole(with_genres(polls.first_sightings(later), later, landing))
+        with plays.writing():
+            # A cursor from before all of the items holds none of them back, so it is not read.
+            cursors = polls.last_played(plays.read(plays.months_from(first_month)))
+            later = materialize(polls.after_cursor(polls.valid_items(items), cursors, busy))
+            return plays.append_whole(with_genres(polls.first_sightings(later), later, landing))
 
     done = side_by_side(
         pages.sparkSession,

@@ -1,4 +1,4 @@
-"""All five loads in one run."""
+"""Several loads in one run: all five in order, or the poll ingest beside the artist backfill."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,6 +10,7 @@ from listenlake.jobs.history import HistoryLoad, load_export_records
 from listenlake.jobs.playlists import sync_playlists
 from listenlake.jobs.popularity import PopularityEnrichment, enrich_stream_counts
 from listenlake.jobs.recent import RecentIngest, ingest_recent_plays
+from listenlake.session import side_by_side
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, read_exports
 from listenlake.sources.landing import HISTORY_EXPORT, read_feed
 
@@ -25,6 +26,15 @@ class Refresh:
     popularity: PopularityEnrichment
 
 
+@dataclass(frozen=True)
+class OverlappedLoads:
+    """What the ingest and the backfill beside it reported, and the backfill after both."""
+
+    recent: RecentIngest
+    artists: ArtistBackfill
+    late_artists: ArtistBackfill
+
+
 def refresh_warehouse(
     spark: SparkSession,
     landing: str,
@@ -52,3 +62,17 @@ def refresh_warehouse(
         artists=backfill_artists(spark, landing, location),
         popularity=enrich_stream_counts(spark, landing, location, now),
     )
+
+
+def ingest_during_backfill(spark: SparkSession, landing: str, location: str) -> OverlappedLoads:
+    """Store polled plays while the artist backfill works on the same table.
+
+    Neither waits for the other, except to write. Plays that were stored after the backfill had
+    listed its files get their credits from a second, short backfill.
+    """
+    overlapping = side_by_side(
+        spark,
+        recent=lambda: ingest_recent_plays(spark, landing, location),
+        artists=lambda: backfill_artists(spark, landing, location),
+    )
+    return OverlappedLoads(**overlapping, late_artists=backfill_artists(spark, landing, location))

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listenlake.operators.skew import join_on_values
 from listenlake.tables import Table
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Give `rows` exactly the table's columns, in its order and types.
+def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """Give `rows` exactly the table's columns, in its order and types, and then the `extra` ones.
 
     Missing columns become null and others are dropped. A null in a required column fails the
     job, so that such a row is never stored.
@@ -19,7 +20,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
         name: F.expr(f"coalesce({name}, raise_error('{table.name}.{name} is required'))")
         for name in table.required
     }
-    return rows.to(table.schema).withColumns(checked)
+    schema = StructType([*table.schema, *(rows.schema[name] for name in extra)])
+    return rows.to(schema).withColumns(checked)
 
 
 def new_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -60,8 +60,7 @@ class HotKeys:
         join = join_on_values if null_safe else type(facts).join
         if self.parts is None:
             return join(facts, lookups, list(self.on), how)
-        copied = self.with_parts(lookups).select(*lookups.columns, _every_part(as_="_part"))
-        return join(self.deal(facts), copied, [*self.on, "_part"], how).drop("_part")
+        return join(self.deal(facts), self.copy(lookups), [*self.on, "_part"], how).drop("_part")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add `_part`, which spreads the rows of a hot key and is 0 for all others."""
@@ -71,13 +70,21 @@ class HotKeys:
         own_part = _own_part(F.spark_partition_id(), *rows.columns, as_="_part")
         return self.with_parts(rows).select(*rows.columns, own_part)
 
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Each of `rows` once for every `_part` of its key."""
+        if self.parts is None:
+            return rows.withColumn("_part", F.lit(0))
+        return self.with_parts(rows).select(*rows.columns, _every_part(as_="_part"))
+
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add `_parts`, the number of parts of each row's key."""
         matched = rows.join(F.broadcast(self.parts), F.xxhash64(*self.on) == F.col("_hash"), "left")
         return matched.fillna({"_parts": 1})
 
 
-def hot_keys(rows: DataFrame, *on: str, weight: int = 1, pairwise: bool = False) -> HotKeys:
+def hot_keys(
+    rows: DataFrame, *on: str, weight: int | Column = 1, pairwise: bool = False
+) -> HotKeys:
     """Count `rows` by key now, in one pass over the key columns, and keep the hot ones.
 
     A row that holds many items counts as `weight` rows. Set `pairwise` where the work of a key
@@ -85,7 +92,7 @@ def hot_keys(rows: DataFrame, *on: str, weight: int = 1, pairwise: bool = False)
     """
     spark = rows.sparkSession
     part_size = math.isqrt(rows_per_part(spark)) if pairwise else rows_per_part(spark)
-    parts = F.ceil(F.count("*") * weight / part_size).alias("_parts")
+    parts = F.ceil(F.sum(F.lit(weight)) / part_size).alias("_parts")
     counted = rows.groupBy(F.xxhash64(*on).alias("_hash")).agg(parts).where("_parts > 1")
     hottest = counted.orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
     return HotKeys(on, spark.createDataFrame(hottest) if hottest.num_rows else None)

@@ -38,6 +38,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
 
 
+def modification_seconds(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each file in `folder` was last written, by its name."""
+    system, resolved = _resolve(spark, folder)
+    found = system.listStatus(resolved)
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in found}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, resolved = _resolve(spark, path)

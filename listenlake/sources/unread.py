@@ -1,4 +1,4 @@
-"""Letting a batch job read each landed file once."""
+"""Letting a batch job read each file of its input once."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,29 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlake.schemas import BIGINT, INSTANT, TEXT, record
 from listenlake.sources import files
 from listenlake.sources.landing import Feed, feed_path, read_feed
-from listenlake.sources.warehouse import StoredTable
-from listenlake.tables import Table
+from listenlake.sources.warehouse import StoredTable, open_table
+from listenlake.tables import ByBucket, Table
 
 # A file that is written again under the same name counts as a new one.
 FILE_VERSION = record(path=TEXT, length=BIGINT, modified_at=INSTANT)
 
 
 @contextmanager
-def unread_responses(
-    spark: SparkSession, landing: str, feed: Feed, target: StoredTable
-) -> Iterator[DataFrame | None]:
-    """The rows of the files of `feed` that have not been loaded into `target`; None without any.
+def unread_files(root: str | None, name: str, target: StoredTable) -> Iterator[list[str]]:
+    """The files under `root`, the input called `name`, that have not been loaded into `target`.
 
-    The files are noted beside the table once the block has ended without an error. One name per
-    new file is collected, which is less than Spark's own listing holds.
+    They are noted beside the table once the block has ended without an error. One name per new
+    file is collected, which is less than Spark's own listing holds.
     """
-    noted = Table(f"{target.table.name}_read_{feed.name}", FILE_VERSION)
-    ledger = StoredTable(spark, target.location, noted)
-    root = feed_path(spark, landing, feed)
+    spark = target.spark
+    noted = Table(f"{target.table.name}_read_{name}", FILE_VERSION, layout=ByBucket(("path",), 1))
+    ledger = open_table(spark, target.location, noted)
     unread = files.listing(spark, root) if root else files.no_rows(spark, FILE_VERSION)
     if target.exists():
         unread = ledger.absent(unread)
     paths = [path for (path,) in unread.select("path").collect()]
-    yield read_feed(spark, landing, feed, paths) if paths else None
+    yield paths
     if paths:
         ledger.append(unread)
+
+
+@contextmanager
+def unread_responses(
+    spark: SparkSession, landing: str, feed: Feed, target: StoredTable
+) -> Iterator[DataFrame | None]:
+    """The rows of the `unread_files` of `feed`; None without any."""
+    with unread_files(feed_path(spark, landing, feed), feed.name, target) as paths:
+        yield read_feed(spark, landing, feed, paths) if paths else None

@@ -1,18 +1,16 @@
 """Stored tables: plain Parquet at `<location>/<table>.parquet`.
 
 Parquet has no updates, so a change is an append or Spark's dynamic overwrite of some partitions.
-Within its month or bucket, every file is a partition of its own, a `part`. An update thus rewrites
-only the files that hold a changed row, and never touches what is appended meanwhile.
+Within its month or bucket, every file lies in a partition of its own, a `part`. An update writes
+each row back to the part that it came from, and never touches what is appended meanwhile.
 
-Neither kind of write commits atomically. Where a half-finished one could lose rows for good, the
-rows are first staged under `<location>/_staged`, and the next writer repeats the write from there.
+Writers take turns. An overwrite does not commit atomically, so its rows are first staged under
+`<location>/_staged`. If its writer is stopped, the next one repeats it from there.
 """
 
-import json
-import math
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,30 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listenlake.operators.changes import conform, new_rows
-from listenlake.operators.skew import HotKeys, hot_keys, join_on_values
+from listenlake.operators.parts import PART, in_new_parts, in_parts_with_room
+from listenlake.operators.skew import join_on_values
+from listenlake.schemas import TEXT
+from listenlake.scratch import materialize_and_measure
 from listenlake.session import visible_rows
 from listenlake.sources import files
+from listenlake.sources.turns import turn
 from listenlake.tables import PAST_SKIPS, PLAYS, STORED_TABLES, ByMonth, Table
 
 # A month or a bucket number. The calendar and the bucket count bound how many a table has.
 Partition = date | int
 Step = Callable[[DataFrame], DataFrame]
 
-PART = "part"
-FILE = "_file"
-ROWS_PER_FILE_SETTING = "spark.listenlake.rowsPerFile"
-DEFAULT_ROWS_PER_FILE = 1_000_000
-
-# Markers in a staged folder: its rows are complete; a later run has written them to the table.
+# Markers in a staged folder: its overwrite has begun; a later run has repeated that.
 READY = "_READY"
 REPLAYED = "_REPLAYED"
 
-# A file in a staged folder that lists the parts which its rows replace.
-REPLACES = "_REPLACES"
-
-
-class ConcurrentUpdateError(RuntimeError):
-    """Another writer rewrote a file that an update had read. Nothing was changed; run it again."""
+# Marks the one staged row that stands for each rewritten part itself, in case it keeps no rows.
+VACATED = "_vacated"
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
@@ -83,9 +76,12 @@ def watch_table(
 def open_table(spark: SparkSession, location: str, table: Table) -> "StoredTable":
     """A table for writing, after finishing any write that an earlier run left half done."""
     stored = StoredTable(spark, location, table)
-    stored.check_layout()
-    stored.finish_staged_writes()
-    return stored
+    if not stored.is_writable():
+        raise ValueError(f"{stored.path} is not laid out for writing; copy it to a warehouse")
+    if not stored.unfinished_writes():
+        return stored
+    with stored.writing():
+        return stored
 
 
 class StoredTable:
@@ -96,17 +92,24 @@ class StoredTable:
         self.table = table
         self.location = location
         self.path = f"{location}/{table.name}.parquet"
-        self._staging = f"{location}/_staged/{table.name}"
+        self.staging = f"{location}/_staged/{table.name}"
+        self._turns = f"{location}/_turns/{table.name}"
+        self._folders = [table.layout.field.name, PART]
+        self._located = StructType([*table.schema, table.layout.field]).add(PART, TEXT)
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return files.exists(self.spark, self.path)
 
+    def is_writable(self) -> bool:
+        """Whether no file lies outside a part. Spark ignores those once parts lie beside them."""
+        patterns = (f"{self.path}/{loose}" for loose in ("*.parquet", "*=*/*.parquet"))
+        is_loose = any(files.matching(self.spark, pattern) for pattern in patterns)
+        return not is_loose and not files.is_file(self.spark, self.path)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, whose files alone are then read."""
-        if not self.exists():
-            return files.no_rows(self.spark, self.table.schema)
-        return self._scan(partitions).to(self.table.schema)
+        return self._scan(partitions).select(*self.table.schema.names)
 
     def months_from(self, first: date) -> list[date]:
         """The months from `first` on that have a folder."""
@@ -114,10 +117,8 @@ class StoredTable:
         months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
         return [month for month in months if month >= first]
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
-        """The partitions into which `rows` fall; None if the table is not partitioned."""
-        if self.table.layout is None:
-            return None
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions into which `rows` fall."""
         found = rows.select(self.table.layout.partition()).distinct().collect()
         return sorted(row[0] for row in found)
 
@@ -141,33 +142,42 @@ class StoredTable:
         stored = self.read(partitions)
         return join_on_values(stored, keys, keys.columns, "left_semi") if self.exists() else stored
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """A block in which no other job changes the table: what it reads holds when it writes.
+
+        A write that is unfinished when the turn begins can only be that of a stopped job.
+        """
+        with turn(self.spark, f"{self._turns}/write") as has_begun:
+            for folder in self.unfinished_writes() if has_begun else ():
+                self._overwrite_from(self.spark.read.parquet(folder))
+                files.touch(self.spark, f"{folder}/{REPLAYED}")
+            yield
+
+    def updating(self) -> AbstractContextManager:
+        """A block in which other jobs can add rows, but not change or remove any."""
+        return turn(self.spark, f"{self._turns}/update")
+
+    def unfinished_writes(self) -> list[str]:
+        """The staged folders whose rows the table may hold only in part."""
+        markers = files.matching(self.spark, f"{self.staging}/*/{READY}")
+        begun = (marker.rpartition("/")[0] for marker in markers)
+        return [folder for folder in begun if not files.exists(self.spark, f"{folder}/{REPLAYED}")]
+
     def append(self, rows: DataFrame, ranged: bool = False) -> int:
         """Add `rows` and count them. With `ranged`, the new files do not overlap in their order."""
-        rows, layout = conform(rows, self.table), self.table.layout
-        if layout is None:
-            return self._write(rows.hint("rebalance"), "append")["rows"]
-        name = layout.field.name
-        rows = rows.withColumn(name, layout.partition())
-        # Only adaptive execution can cut a partition into files by size.
-        if ranged or self.spark.conf.get("spark.sql.adaptive.enabled") != "true":
-            rows = rows.repartitionByRange(name, *layout.order(), *self.table.key)
-        else:
-            rows = rows.hint("rebalance", name)
-        part = F.concat_ws("-", F.lit(uuid.uuid4().hex), name, F.spark_partition_id())
-        return self._write(rows.withColumn(PART, part), "append")["rows"]
+        with self.writing():
+            return self._write(in_new_parts(rows, self.table, ranged), "append")
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the `absent` ones of `rows`, which are unique, and count them. Safe to repeat."""
-        return self.append(self.absent(rows))
+        with self.writing():
+            return self.append(self.absent(rows))
 
     def append_whole(self, rows: DataFrame) -> int:
-        """Add unique, absent `rows` such that a stop cannot leave only some of them for good."""
-        folder = self._stage(rows, "append")
-        files.touch(self.spark, f"{folder}/{READY}")
-        staged = self._staged_rows(folder)
-        appended = 0 if staged.isEmpty() else self.append(staged)
-        self._unstage(folder)
-        return appended
+        """Add `rows` such that a stop cannot leave only some of them for good, and count them."""
+        rows = in_new_parts(rows, self.table)
+        return self._write_staged(rows.withColumn(VACATED, F.lit(False)))
 
     def update(
         self,
@@ -176,34 +186,31 @@ class StoredTable:
         added: DataFrame | None = None,
         partitions: Collection[Partition] | None = None,
     ) -> None:
-        """Rewrite the files in which `outdated` finds rows, and store the `added` rows.
+        """Rewrite the parts in which `outdated` finds rows, and store the `added` rows.
 
-        `outdated` gets the rows of `partitions`, or of the table, with their `FILE`, and returns
-        those that must change. `revise` gets all rows of these files and returns what remains of
-        them. Other files stay as they are.
+        `outdated` gets the rows of `partitions`, or of the table, and returns those that must
+        change. `revise` gets all rows of their parts and returns what remains of them. Both pass
+        on the column `PART`. Other jobs can append until the rewritten rows have been staged.
         """
-        if self.table.layout is None:
-            raise ValueError(f"{self.table.name} is not laid out for updates")
-        paths = self._files_with(outdated, partitions) if self.exists() else []
-        if not paths:
+        with self.updating():
+            with self.writing():
+                stored = self._scan(partitions)
+            held = self._parts_with(outdated, stored) if self.exists() else None
+            if held is None:
+                if added is not None:
+                    self.append(added)
+                return
+            kept = conform(revise(held), self.table, *self._folders)
+            parts = held.select(*self._folders, F.lit(True).alias(VACATED)).distinct()
+            rows = kept.unionByName(parts, allowMissingColumns=True)
             if added is not None:
-                self.append(added)
-            return
-        rows = revise(self.spark.read.schema(self.table.schema).parquet(*paths))
-        if added is not None:
-            rows = conform(rows, self.table).union(conform(added, self.table))
-        folder = self._stage(rows, "overwrite")
-        if not all(files.exists(self.spark, path) for path in paths):
-            self._unstage(folder)
-            raise ConcurrentUpdateError(f"{self.path} was updated by another writer")
-        parts = sorted({"/".join(path.split("/")[-3:-1]) for path in paths})
-        files.write_lines(self.spark, f"{folder}/{REPLACES}", parts)
-        files.touch(self.spark, f"{folder}/{READY}")
-        self._overwrite_from(folder)
-        self._unstage(folder)
+                size = F.count_if(F.isnull(VACATED)).alias("count")
+                added = in_parts_with_room(added, self.table, rows.groupBy(self._folders).agg(size))
+                rows = rows.unionByName(added, allowMissingColumns=True)
+            self._write_staged(rows.fillna({VACATED: False}))
 
     def replace(
-        self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition] | None
+        self, keys: DataFrame, rows: DataFrame | None, partitions: Collection[Partition] | None
     ) -> None:
         """Put `rows` in place of those that are `matching` the `keys`."""
         self.update(
@@ -213,6 +220,10 @@ class StoredTable:
             partitions,
         )
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that are `matching` the `keys`."""
+        self.replace(keys, None, None)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows that have their keys."""
         self.replace(rows.select(*self.table.key), rows, self.partitions_of(rows))
@@ -221,117 +232,64 @@ class StoredTable:
         """Put `rows`, which may come from this table, in place of it or of its `partitions`."""
         self.update(lambda stored: stored, lambda held: held.limit(0), rows, partitions)
 
-    def check_layout(self) -> None:
-        """Refuse files outside a part, which Spark would ignore once parts lie beside them."""
-        patterns = ("*.parquet", "*=*/*.parquet") if self.table.layout else ()
-        is_loose = any(files.matching(self.spark, f"{self.path}/{loose}") for loose in patterns)
-        if is_loose or files.is_file(self.spark, self.path):
-            raise ValueError(f"{self.path} is not laid out for writing; copy it to a warehouse")
-
-    def finish_staged_writes(self) -> None:
-        """Repeat the writes that were staged but not seen through. Their folders are kept."""
-        repeats = {
-            "append": lambda folder: self.insert_new(self._staged_rows(folder)),
-            "overwrite": self._overwrite_from,
-        }
-        for mode, repeat in repeats.items():
-            for marker in files.matching(self.spark, f"{self._staging}/{mode}-*/{READY}"):
-                folder = marker.rpartition("/")[0]
-                if not files.exists(self.spark, f"{folder}/{REPLAYED}"):
-                    repeat(folder)
-                    files.touch(self.spark, f"{folder}/{REPLAYED}")
-
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
-        schema, layout = self.table.schema, self.table.layout
+        """The rows with their folders, which are null in a table that has none."""
+        if not self.exists():
+            return files.no_rows(self.spark, self._located)
+        rows = self.spark.read.schema(self._located).parquet(self.path)
         if partitions is None:
-            return self.spark.read.schema(schema).parquet(self.path)
-        partition = layout.partition()
-        if files.matching(self.spark, f"{self.path}/{layout.field.name}=*"):
-            schema, partition = StructType([*schema, layout.field]), F.col(layout.field.name)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows.where(partition.isin(list(partitions)))
+            return rows
+        name, partition = self._folders[0], self.table.layout.partition()
+        is_divided = files.matching(self.spark, f"{self.path}/{name}=*")
+        return rows.where((F.col(name) if is_divided else partition).isin(list(partitions)))
 
     def _around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions of `rows` and, if those are months, their time span."""
+        """The stored rows, narrowed to the time span of `rows` if the table is in time order."""
         layout = self.table.layout
         if not isinstance(layout, ByMonth):
-            return self.read(self.partitions_of(rows))
+            return self.read()
         micros = F.unix_micros(layout.time)
         extent = rows.agg(F.collect_set(layout.partition()), F.min(micros), F.max(micros))
         months, *ends = extent.first()
         first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
         return self.read(months).where(F.col(layout.time).between(first, last))
 
-    def _files_with(self, outdated: Step, partitions: Collection[Partition] | None) -> list[str]:
-        """At most one name per file is collected, which is less than Spark's own listing holds."""
-        within_table = F.substring_index("_metadata.file_path", "/", -3).alias(FILE)
-        located = self._scan(partitions).select(*self.table.schema.names, within_table)
-        found = outdated(located).select(FILE).distinct().collect()
-        return [f"{self.path}/{name}" for (name,) in found]
-
-    def _stage(self, rows: DataFrame, mode: str) -> str:
-        folder = f"{self._staging}/{mode}-{uuid.uuid4().hex}"
-        conform(rows, self.table).write.parquet(folder)
-        return folder
-
-    def _staged_rows(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.table.schema).parquet(folder)
-
-    def _unstage(self, folder: str) -> None:
-        """The marker goes first, so that a half-removed copy is never taken for a whole one."""
-        files.remove_own(self.spark, f"{folder}/{READY}")
+    def _parts_with(self, outdated: Step, stored: DataFrame) -> DataFrame | None:
+        found = outdated(stored).groupBy(PART).count()
+        parts, seen = materialize_and_measure(found, parts=F.count("*"))
+        # Spark prunes partitions by the other side of a join only if that side has a filter.
+        return stored.join(parts.where("count > 0"), PART, "left_semi") if seen["parts"] else None
+
+    def _write_staged(self, rows: DataFrame) -> int:
+        folder = f"{self.staging}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        staged = self.spark.read.schema(rows.schema).parquet(folder)
+        with self.writing():
+            files.touch(self.spark, f"{folder}/{READY}")
+            written = 0 if staged.isEmpty() else self._overwrite_from(staged)
+            files.remove_own(self.spark, f"{folder}/{READY}")
         files.remove_own(self.spark, folder)
-
-    def _overwrite_from(self, folder: str) -> None:
-        """Deal the staged rows over the parts that they replace. Safe to repeat."""
-        layout, replaced = self.table.layout, files.read_lines(self.spark, f"{folder}/{REPLACES}")
-        rows = self._staged_rows(folder).withColumn(layout.field.name, layout.partition())
-        names = self._parts_by_partition(rows, replaced, new_name=folder.rpartition("-")[2])
-        # Rows of one playlist or listener stay in one file, unless they are too many for it.
-        together = HotKeys(self.table.key or layout.order(), None)
-        if not self.table.key and any(len(own) > 1 for own in names.values()):
-            together = hot_keys(rows, *together.on)
-        parts = F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")
-        parts = parts[F.col(layout.field.name).cast("string")]
-        place = F.pmod(F.hash(*together.on, "_part"), F.size(parts))
-        dealt = together.deal(rows).withColumn(PART, parts[place]).drop("_part")
-        written = set(self._write(dealt.repartition(PART), "overwrite")["parts"])
-        # Dynamic overwrite passes over a part that is left without rows.
-        for part in replaced:
-            if part.rpartition("=")[2] not in written:
-                nothing = files.no_rows(self.spark, self.table.schema)
-                nothing.write.parquet(f"{self.path}/{part}", "overwrite")
-
-    def _parts_by_partition(
-        self, rows: DataFrame, replaced: list[str], new_name: str
-    ) -> dict[str, list[str]]:
-        """The parts for each partition's `rows`: its `replaced` ones, and more if it has grown."""
-        most = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
-        partition = F.col(self.table.layout.field.name).cast("string")
-        names = defaultdict(list)
-        for part in replaced:
-            value, name = (level.partition("=")[2] for level in part.split("/"))
-            names[value].append(name)
-        for value, count in rows.groupBy(partition).count().collect():
-            further = range(len(names[value]), math.ceil(count / most))
-            names[value] += [f"{new_name}-{value}-{number}" for number in further]
-        return names
-
-    def _write(self, rows: DataFrame, mode: str) -> dict:
-        """Write sorted files, and report the `rows` and, if there are any, the `parts` written."""
-        layout, written = self.table.layout, Observation()
-        measures, folders = [F.count("*").alias("rows")], None
-        if layout:
-            measures.append(F.collect_set(PART).alias("parts"))
-            folders = [layout.field.name, PART]
-        rows = rows.observe(written, *measures)
-        if layout:
-            rows = rows.sortWithinPartitions(*folders, *layout.order())
+        return written
+
+    def _overwrite_from(self, staged: DataFrame) -> int:
+        """Safe to repeat. Spark only overwrites parts that get a file, if need be a hidden one."""
+        rows = staged.where(~F.col(VACATED)).drop(VACATED)
+        written = self._write(rows.repartition(PART), "overwrite")
+        parts = staged.groupBy(*self._folders).agg(F.every(VACATED).alias("is_empty"))
+        notes = parts.where("is_empty").select(F.lit("no rows"), *self._folders)
+        hidden = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_empty"}
+        notes.write.save(self.path, "text", "overwrite", self._folders, **hidden)
+        return written
+
+    def _write(self, rows: DataFrame, mode: str) -> int:
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows = rows.sortWithinPartitions(*self._folders, *self.table.layout.order())
         options = {
             "partitionOverwriteMode": "dynamic",
             # A commit publishes all finished tasks of its attempt. Were that always attempt 0, it
             # would include those that a killed job left behind, and store their rows twice.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        rows.write.options(**options).parquet(self.path, mode, partitionBy=folders)
-        return written.get
+        rows.write.options(**options).parquet(self.path, mode, partitionBy=self._folders)
+        return written.get["rows"]

@@ -4,18 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.functions.times import utc_month
 from listenlake.jobs.backfill import store_credits
 from listenlake.jobs.history import load_export_records
 from listenlake.jobs.recent import set_aside, with_genres
 from listenlake.operators import polls
+from listenlake.operators.credits import lacks_artist
 from listenlake.operators.lookups import looked_up_credits, succeeded
 from listenlake.operators.ranking import first_per_key
+from listenlake.schemas import DATE, TEXT, record
 from listenlake.scratch import materialize, materialize_and_measure
+from listenlake.sources import files
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, watch_exports
 from listenlake.sources.landing import RECENT_PAGES, TRACK_LOOKUPS, watch_feed
-from listenlake.sources.warehouse import open_table
+from listenlake.sources.unread import unread_files
+from listenlake.sources.warehouse import StoredTable, open_table
 from listenlake.streaming.running import CATCH_UP, Pace, start
-from listenlake.tables import PLAYS
+from listenlake.tables import PLAYS, ByBucket, Table
+
+# The months in which a track has plays without a primary artist id.
+WAITING_TRACKS = Table(
+    "tracks_without_credits",
+    record(track_id=TEXT, month=DATE),
+    key=("track_id", "month"),
+    layout=ByBucket(("track_id",), buckets=1),
+)
 
 
 def stream_recent_plays(
@@ -34,7 +47,9 @@ def stream_recent_plays(
         if seen["rejected"]:
             set_aside(items, location)
         if seen["items"] > seen["rejected"]:
-            plays.append(with_genres(plays.absent(polls.first_sightings(items)), items, landing))
+            with plays.writing():
+                unstored = plays.absent(polls.first_sightings(items))
+                plays.append(with_genres(unstored, items, landing))
 
     pages = watch_feed(spark, landing, RECENT_PAGES, pace.files_per_batch)
     return start(pages, store, checkpoint, pace)
@@ -71,10 +86,22 @@ def stream_export_records(
 def stream_artist_backfill(
     spark: SparkSession, landing: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Fill in the artist credits of stored plays as track lookups land."""
+    """Fill in the artist credits of stored plays as track lookups land.
+
+    A batch reads only the months in which one of its tracks waits, and the files that are new.
+    """
 
     def store(lookups: DataFrame, batch_id: int) -> None:
-        store_credits(materialize(deciding_credits(lookups)), location)
+        found = materialize(deciding_credits(lookups))
+        plays = open_table(lookups.sparkSession, location, PLAYS)
+        with plays.updating():
+            waiting = _waiting_tracks(plays)
+            answered = waiting.matching(found.select("track_id"), None)
+            (months,) = answered.agg(F.collect_set("month")).first()
+            if months:
+                store_credits(found, location, months)
+                settled = found.where(F.isnotnull("credits.primary_artist_id"))
+                waiting.delete(settled.select("track_id"))
 
     lookups = watch_feed(spark, landing, TRACK_LOOKUPS, pace.files_per_batch)
     return start(lookups, store, checkpoint, pace)
@@ -90,3 +117,16 @@ def deciding_credits(lookups: DataFrame) -> DataFrame:
     undecided, landed = F.isnull("credits.primary_artist_id"), F.col("response_id")
     order = [undecided, F.when(undecided, -landed).otherwise(landed)]
     return first_per_key(successes, ["track_id"], order).select("track_id", "credits")
+
+
+def _waiting_tracks(plays: StoredTable) -> StoredTable:
+    """`WAITING_TRACKS`, with those of the files that `plays` has gained since the last batch."""
+    spark = plays.spark
+    waiting = open_table(spark, plays.location, WAITING_TRACKS)
+    with unread_files(plays.path if plays.exists() else None, PLAYS.name, waiting) as paths:
+        if paths:
+            gained = spark.read.schema(PLAYS.schema).parquet(*map(files.as_pattern, paths))
+            month = utc_month("played_at").alias("month")
+            tracks = gained.where(lacks_artist()).select("track_id", month).distinct()
+            waiting.insert_new(materialize(tracks))
+    return waiting

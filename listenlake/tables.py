@@ -1,6 +1,6 @@
 """The tables of a warehouse: their schemas, keys and division into folders."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -52,11 +52,11 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
-    layout: ByMonth | ByBucket | None = None
+    layout: ByMonth | ByBucket = field(kw_only=True)
 
 
-PLAYS = Table("plays", schemas.PLAYS, LISTEN_KEY, LISTEN_KEY, ByMonth("played_at"))
-PAST_SKIPS = Table("past_skips", schemas.PAST_SKIPS, LISTEN_KEY, LISTEN_KEY, ByMonth("played_at"))
+PLAYS = Table("plays", schemas.PLAYS, LISTEN_KEY, LISTEN_KEY, layout=ByMonth("played_at"))
+PAST_SKIPS = Table("past_skips", schemas.PAST_SKIPS, LISTEN_KEY, LISTEN_KEY, layout=PLAYS.layout)
 PLAYLIST_TRACKS = Table(
     "playlist_tracks",
     schemas.PLAYLIST_TRACKS,
@@ -71,7 +71,10 @@ PLAYLIST_SNAPSHOTS = Table(
     layout=ByBucket(PLAYLIST_KEY),
 )
 STREAM_COUNTS = Table(
-    "stream_counts", schemas.STREAM_COUNTS, required=("track_id", "song_uuid", "fetched_at")
+    "stream_counts",
+    schemas.STREAM_COUNTS,
+    required=("track_id", "song_uuid", "fetched_at"),
+    layout=ByBucket(("track_id",), buckets=1),
 )
 STORED_TABLES = (PLAYS, PAST_SKIPS, PLAYLIST_TRACKS, PLAYLIST_SNAPSHOTS, STREAM_COUNTS)
 
@@ -81,6 +84,7 @@ REJECTED_RECORDS = Table(
     record(schemas.EXPORT_ORIGIN, reason=TEXT, ts=TEXT, track_id=TEXT),
     key=RECORD_KEY,
     required=RECORD_KEY,
+    layout=ByBucket(RECORD_KEY, buckets=1),
 )
 REJECTED_ITEMS = Table(
     "rejected_poll_items",
@@ -94,4 +98,5 @@ REJECTED_ITEMS = Table(
     ),
     key=("response_id", "position"),
     required=("response_id", "position"),
+    layout=ByBucket(("response_id",), buckets=1),
 )

@@ -70,6 +70,11 @@ def store(spark, location):
     return lambda table, *rows: open_table(spark, location, table).append(frame(spark, table, rows))
 
 
+def write_only(condition: str):
+    """What a write has done if it is stopped after the rows that meet `condition`."""
+    return lambda table, rows, mode: table._write(rows.where(condition), mode)
+
+
 def popularity(number: int, track_id: str, count: int | None = None) -> list[dict]:
     """The provider's answers for a track: its uuid and, if there is one, its count."""
     uuid = f"uuid-{track_id}"
@@ -175,7 +180,7 @@ def test_ingest_stopped_after_moving_the_cursor_loses_nothing(
     spark, landing, location, held, stop_at_write
 ):
     land(landing, RECENT_PAGES, poll(1, (1, track("late")), (-1, track("early"))))
-    stop_at_write(PLAYS, lambda table, rows, _: table.append(rows.where("track_id = 'late'")))
+    stop_at_write(PLAYS, write_only("track_id = 'late'"))
     with pytest.raises(InterruptedError):
         ingest_recent_plays(spark, landing, location)
     ingest_recent_plays(spark, landing, location)
@@ -266,8 +271,7 @@ def test_a_track_is_counted_once_and_an_unresolved_one_comes_up_again(
 ):
     store(PLAYS, play(0, "hit"), play(1, "hit", track_name=None), play(2, "blank"), play(3, "slow"))
     land(landing, POPULARITY_LOOKUPS, *popularity(1, "hit", 7), *popularity(2, "blank"))
-    one_spelling = "track_name IS NULL"
-    stop_at_write(STREAM_COUNTS, lambda table, rows, _: table.append(rows.where(one_spelling)))
+    stop_at_write(STREAM_COUNTS, write_only("track_name IS NULL"))
     with pytest.raises(InterruptedError):
         enrich_stream_counts(spark, landing, location, at(100))
 

@@ -7,12 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from listenlake.jobs import maintenance
-from listenlake.sources.warehouse import (
-    ROWS_PER_FILE_SETTING,
-    ConcurrentUpdateError,
-    open_table,
-    read_table,
-)
+from listenlake.operators.parts import ROWS_PER_FILE_SETTING
+from listenlake.sources.warehouse import open_table, read_table
 from listenlake.tables import PAST_SKIPS, PLAYS
 from tests.building import arrive, arrow_table, data_files, frame, play, values, write_parquet
 from tests.comparing import physical_plan
@@ -96,19 +92,39 @@ def test_rows_appended_during_an_update_survive(spark, stored):
     assert values(stored.read(), "track_name") == ["b", "feb", "meanwhile", "new"]
 
 
-def test_an_update_fails_if_another_has_rewritten_its_file(spark, stored, location, monkeypatch):
-    stage = stored._stage
+def test_an_update_keeps_every_row_in_its_file(spark, stored, location):
+    def spans() -> list[list]:
+        held = (pq.ParquetFile(path).read()["played_at"] for path in data_files(location, PLAYS))
+        return sorted(times.to_pylist() for times in held)
+
+    for hour in (1, 2, 3):
+        stored.append(frame(spark, PLAYS, [play(60 * hour + minute) for minute in range(20)]))
+    before = spans()
+    stored.update(lambda rows: rows, lambda held: held.repartition(5).fillna({"platform": "new"}))
+    assert spans() == before and set(values(stored.read(), "platform")) == {"new"}
+
+
+def test_an_update_opens_no_other_file_once_it_has_found_its_own(stored, location):
+    def revise(held):
+        (february,) = (path for path in data_files(location, PLAYS) if str(FEBRUARY) in str(path))
+        february.write_text("deliberately corrupted for the test")
+        return held.replace("a", "new", "track_name")
+
+    stored.update(lambda rows: rows.where("track_id = 'a'"), revise)
+    assert values(stored.read([MARCH]), "track_name") == ["b", "new"]
+
 
-    def stage_slowly(*arguments):
-        folder = stage(*arguments)
-        rival = frame(spark, PLAYS, [play(1, "b", track_name="rival")])
-        open_table(spark, location, PLAYS).upsert(rival)
-        return folder
+def test_emptying_many_files_takes_no_more_jobs_than_emptying_one(spark, stored, location):
+    def jobs_to_delete(months: int) -> int:
+        rows = [play(month * 50_000, listener=9) for month in range(months)]
+        stored.append(frame(spark, PLAYS, rows))
+        spark.sparkContext.setJobGroup(f"{location} {months}", "delete")
+        stored.delete(spark.range(9, 10).toDF("listener_id"))
+        spark.sparkContext.setJobGroup("others", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{location} {months}"))
 
-    monkeypatch.setattr(stored, "_stage", stage_slowly)
-    with pytest.raises(ConcurrentUpdateError):
-        stored.upsert(frame(spark, PLAYS, [play(0, "a", track_name="late")]))
-    assert values(open_table(spark, location, PLAYS).read(), "track_name") == ["a", "feb", "rival"]
+    assert jobs_to_delete(20) <= jobs_to_delete(1) + 1
+    assert values(spark.read.parquet(stored.path), "track_id") == ["a", "b", "feb"]
 
 
 def test_an_overwrite_stopped_with_a_partition_gone_is_finished_once(
