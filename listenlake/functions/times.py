@@ -4,7 +4,7 @@ Spark's calendar functions read an instant in the session's time zone. These wor
 instead, so that a day or a month means the same in every session.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +60,16 @@ def epoch_ms(instant: ColumnOrName) -> Column:
     return F.unix_millis(instant)
 
 
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds, the unit in which Spark counts instants."""
+    return length // timedelta(microseconds=1)
+
+
+def later_by(instant: ColumnOrName, length: timedelta) -> Column:
+    """The instant exactly `length` after `instant`, whatever a local clock does in between."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(length))
+
+
 def time_slot(instant: ColumnOrName, seconds: int) -> Column:
     """Which of the consecutive periods of `seconds`, counted from 1970, holds `instant`."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -1,11 +1,9 @@
 """The load of every song's dated worldwide stream counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.functions.payloads import dated_counts
-from listenlake.operators.lookups import RESPONSE_ORDER, succeeded
-from listenlake.operators.ranking import last_per_key
+from listenlake.operators.lookups import RESPONSE_ORDER, daily_counts
 from listenlake.schemas import BIGINT, DATE, INSTANT, TEXT, record
 from listenlake.scratch import materialize_and_measure
 from listenlake.sources.landing import POPULARITY_LOOKUPS
@@ -39,16 +37,3 @@ def load_stream_count_history(spark: SparkSession, landing: str, location: str)
         if seen["days"]:
             history.upsert(newer)
         return seen["days"]
-
-
-def daily_counts(popularity_lookups: DataFrame) -> DataFrame:
-    """One count per song and day: the first for that day in the latest response that has one."""
-    audiences = popularity_lookups.where(succeeded() & (F.col("feed") == "audience"))
-    items = audiences.select(
-        F.col("request_key").alias("song_uuid"),
-        *RESPONSE_ORDER,
-        F.posexplode(dated_counts("body")).alias("position", "item"),
-    )
-    observed = items.select("*", "item.*").drop("item").dropna(subset=["day", "stream_count"])
-    latest = last_per_key(observed, STREAM_COUNT_HISTORY.key, [*RESPONSE_ORDER, -F.col("position")])
-    return latest.drop("position")

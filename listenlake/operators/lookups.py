@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import ColumnOrName
-from listenlake.functions.payloads import first_plot_value, song_uuid
+from listenlake.functions.payloads import dated_counts, first_plot_value, song_uuid
 from listenlake.functions.tracks import credit_columns, join_list
 from listenlake.operators.ranking import last_per_key
 
@@ -63,6 +63,19 @@ def audience_counts(popularity_lookups: DataFrame) -> DataFrame:
     )
 
 
+def daily_counts(popularity_lookups: DataFrame) -> DataFrame:
+    """One count per song and day: the first for that day in the latest response that has one."""
+    audiences = popularity_lookups.where(succeeded() & (F.col("feed") == "audience"))
+    items = audiences.select(
+        F.col("request_key").alias("song_uuid"),
+        *RESPONSE_ORDER,
+        F.posexplode(dated_counts("body")).alias("position", "item"),
+    )
+    observed = items.select("*", "item.*").drop("item").dropna(subset=["day", "stream_count"])
+    latest = last_per_key(observed, ["song_uuid", "day"], [*RESPONSE_ORDER, -F.col("position")])
+    return latest.drop("position")
+
+
 def _latest_of_feed(popularity_lookups: DataFrame, feed: str, value: Column) -> DataFrame:
     responses = popularity_lookups.where(F.col("feed") == feed)
     return latest_successful(responses, ["request_key"], value)
