@@ -4,9 +4,9 @@ A group is cut into bands that follow its order. Band totals are few, so a windo
 each band its starting total, and each band is then sorted on its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listenlake.functions import ColumnOrName, as_column
@@ -54,6 +54,32 @@ def running_total(
     return led.withColumns(totals).where(is_own_row).select(*rows.columns, *totals)
 
 
+def with_earlier(
+    rows: DataFrame,
+    by: Sequence[str],
+    band: Column,
+    order: Sequence[ColumnOrName],
+    **folds: tuple[Callable[[str], Column], ColumnOrName],
+) -> DataFrame:
+    """Add each of `folds`: the sum, minimum or maximum of a value over the group's earlier rows.
+
+    It is null for the first row. Rows are ordered as for `running_total`.
+    """
+    values = {name: as_column(value) for name, (_, value) in folds.items()}
+    banded = rows.withColumns({"_band": band, "_is_own": F.lit(True), **values})
+
+    def folded(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
+
+    totals = (fold(name).alias(name) for name, (fold, _) in folds.items())
+    bands = banded.groupBy(*by, "_band").agg(*totals)
+    leads = bands.withColumns(folded(Window.partitionBy(*by).orderBy("_band")))
+    led = banded.unionByName(leads, allowMissingColumns=True)
+    in_band = Window.partitionBy(*by, "_band").orderBy(F.asc_nulls_first("_is_own"), *order)
+    return led.withColumns(folded(in_band)).where("_is_own").select(*rows.columns, *folds)
+
+
 def exact_median(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """The `median` of each group, in which every non-null `value` occurs `weight` times.
 
