@@ -1,8 +1,9 @@
 """How tracks, songs, artists and platforms fare over all listeners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from listenlake.functions.fractions import fraction_key
 from listenlake.functions.tracks import is_polled, split_list
 from listenlake.operators.cumulative import exact_median
 from listenlake.operators.listens import all_listens, play_and_skip_counts
@@ -10,6 +11,7 @@ from listenlake.operators.lookups import audience_counts, latest_successful
 from listenlake.operators.ranking import top_k
 from listenlake.operators.sessions import transitions
 from listenlake.operators.skew import hot_keys, join_on_values, spread_join
+from listenlake.operators.skyline import skyline
 from listenlake.schemas import SONG_KEY
 
 
@@ -72,23 +74,30 @@ def skip_reasons(skips: DataFrame) -> DataFrame:
 
 def track_completion(plays: DataFrame, skips: DataFrame, track_lookups: DataFrame) -> DataFrame:
     """The mean share of each track that is heard, and the listens `finished` to nine tenths."""
-    length = F.col("length_ms")
-    lengths = (
-        latest_successful(track_lookups, ["track_id"], F.col("body.duration_ms").alias("length_ms"))
-        .where(length > 0)
-        .select("track_id", "length_ms")
+    nine_tenths = F.col("length_ms") - F.expr("length_ms div 10")
+    return _listens_by_track(plays, skips, track_lookups).agg(
+        F.count("*").alias("listens"),
+        F.avg(F.col("heard_ms") / F.col("length_ms")).alias("mean_completion"),
+        F.count_if(F.col("ms_played") >= nine_tenths).alias("finished"),
     )
-    listens = all_listens(plays, skips, "ms_played").dropna(subset="ms_played")
-    heard = F.least(F.greatest("ms_played", F.lit(0)), length)
-    nine_tenths = length - F.expr("length_ms div 10")
-    return (
-        spread_join(listens, lengths, ["track_id"])
-        .groupBy("track_id", "length_ms")
-        .agg(
-            F.count("*").alias("listens"),
-            F.avg(heard / length).alias("mean_completion"),
-            F.count_if(F.col("ms_played") >= nine_tenths).alias("finished"),
-        )
+
+
+def unbeaten_tracks(plays: DataFrame, skips: DataFrame, track_lookups: DataFrame) -> DataFrame:
+    """The tracks that no other beats on plays, mean completion and skip rate together.
+
+    Whatever weights one gave the three, the best track would be among these. Only listens with a
+    time heard count, and only tracks with a length. Rates are compared as exact fractions.
+    """
+    tracks = _listens_by_track(plays, skips, track_lookups).agg(
+        *play_and_skip_counts(), F.count("*").alias("listens"), F.sum("heard_ms").alias("heard_ms")
+    )
+    completion = fraction_key("heard_ms", "listens", "length_ms")
+    return skyline(tracks, ("plays", completion, fraction_key("plays", "listens"))).select(
+        "track_id",
+        "plays",
+        "skips",
+        (F.col("skips") / F.col("listens")).alias("skip_rate"),
+        (F.col("heard_ms") / F.col("listens") / F.col("length_ms")).alias("mean_completion"),
     )
 
 
@@ -145,3 +154,19 @@ def stream_count_growth(stream_counts: DataFrame, popularity_lookups: DataFrame)
         .join(stored, latest, "left")
         .select(*stored.columns, "checked_at", "latest_count", growth.alias("growth"))
     )
+
+
+def _listens_by_track(plays: DataFrame, skips: DataFrame, track_lookups: DataFrame) -> GroupedData:
+    """The timed listens of each track that has a `length_ms`, with the `heard_ms` of that."""
+    length = F.col("length_ms")
+    lengths = (
+        latest_successful(track_lookups, ["track_id"], F.col("body.duration_ms").alias("length_ms"))
+        .where(length > 0)
+        .select("track_id", "length_ms")
+    )
+    listens = all_listens(plays, skips, "ms_played").dropna(subset="ms_played")
+    return (
+        spread_join(listens, lengths, ["track_id"])
+        .withColumn("heard_ms", F.least(F.greatest("ms_played", F.lit(0)), length))
+        .groupBy("track_id", "length_ms")
+    )
