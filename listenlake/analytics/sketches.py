@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.times import DAY_S, slot_start, utc_date, utc_year
+from listenlake.functions.times import DAY_S, slot_start, utc_date, utc_month, utc_year
 from listenlake.functions.tracks import is_song
 from listenlake.operators.listens import all_listens
 from listenlake.schemas import SONG_KEY
@@ -14,6 +14,12 @@ from listenlake.scratch import materialize_and_measure
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
 
+# A theta sketch keeps the least 2^13 to 2^14 hashes: at most 128 KB, for a standard error of 1.1%
+# of the union in any intersection or difference. Smaller audiences are exact.
+THETA_BITS = 13
+
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 PERCENTILES = (10, 50, 90, 99)
@@ -74,6 +80,46 @@ def unique_by_period(summaries: DataFrame) -> DataFrame:
     return per("month").unionByName(per("year")).unionByName(overall, allowMissingColumns=True)
 
 
+def audience_summaries(plays: DataFrame) -> DataFrame:
+    """One row per artist and UTC month, with a theta sketch of its `listeners`."""
+    month_start = F.timestamp_seconds(F.unix_date(utc_month("played_at")).cast("long") * DAY_S)
+    return (
+        plays.dropna(subset="artist_name")
+        .groupBy("artist_name", month_start.alias("month_start"))
+        .agg(F.theta_sketch_agg("listener_id", THETA_BITS).alias("listeners"))
+    )
+
+
+def audience_turnover(summaries: DataFrame, period: str = "month") -> DataFrame:
+    """About how many listeners each artist has `kept`, `won` and `lost` since the period before.
+
+    `period` is month, quarter or year, and names the column of its first day. An artist has a row
+    for every period with listeners, and for the one after it unless the summaries end there.
+    """
+    start = F.trunc(utc_date("month_start"), period).alias(period)
+    audiences = summaries.select("artist_name", start, "listeners")
+    if MONTHS_IN[period] > 1:
+        united = F.theta_union_agg("listeners", THETA_BITS)
+        audiences = audiences.groupBy("artist_name", period).agg(united)
+    key = ["artist_name", period]
+    moved_on = audiences.withColumn(period, F.add_months(period, MONTHS_IN[period]))
+    earlier = moved_on.where(F.col(period) <= summaries.agg(F.max(start)).scalar())
+    both = audiences.toDF(*key, "now").join(earlier.toDF(*key, "before"), key, "full")
+
+    def size(sketch: Column) -> Column:
+        return F.zeroifnull(F.theta_sketch_estimate(sketch))
+
+    def only_in(one: str, other: str) -> Column:
+        return size(F.coalesce(F.theta_difference(one, other), one))
+
+    return both.select(
+        *key,
+        size(F.theta_intersection("now", "before")).alias("kept"),
+        only_in("now", "before").alias("won"),
+        only_in("before", "now").alias("lost"),
+    )
+
+
 def approx_listen_quantiles(plays: DataFrame, skips: DataFrame) -> DataFrame:
     """Percentiles of the time heard per listen, by platform, for plays and for skips."""
     kind = F.when(F.col("skipped"), "skip").otherwise("play")

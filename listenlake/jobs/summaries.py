@@ -1,12 +1,12 @@
-"""Daily summaries of `plays`, from which any period's variety is estimated without a rescan."""
+"""Summaries of `plays`, from which variety and audiences are estimated without a rescan."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from listenlake.analytics.sketches import daily_summaries
-from listenlake.schemas import BIGINT, BYTES, INSTANT, record
+from listenlake.analytics.sketches import audience_summaries, daily_summaries
+from listenlake.schemas import BIGINT, BYTES, INSTANT, TEXT, record
 from listenlake.sources import files
 from listenlake.sources.warehouse import StoredTable, open_table
 from listenlake.tables import PLAYS, ByMonth, Table
@@ -17,6 +17,12 @@ DAILY_SUMMARIES = Table(
     key=("day_start",),
     layout=ByMonth("day_start"),
 )
+ARTIST_AUDIENCES = Table(
+    "artist_audiences",
+    record(artist_name=TEXT, month_start=INSTANT, listeners=BYTES),
+    key=("artist_name", "month_start"),
+    layout=ByMonth("month_start"),
+)
 
 
 def summarise_days(
@@ -29,3 +35,15 @@ def summarise_days(
     files.require(spark, source)
     plays = StoredTable(spark, source, PLAYS).read(months)
     open_table(spark, location, DAILY_SUMMARIES).overwrite(daily_summaries(plays), months)
+
+
+def summarise_audiences(
+    spark: SparkSession, source: str, location: str, months: Collection[date] | None = None
+) -> None:
+    """Store at `location` one summary of the listeners per artist and month at `source`.
+
+    Pass the first days of the `months` that have changed to leave all others alone.
+    """
+    files.require(spark, source)
+    plays = StoredTable(spark, source, PLAYS).read(months)
+    open_table(spark, location, ARTIST_AUDIENCES).overwrite(audience_summaries(plays), months)

@@ -3,9 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from listenlake.analytics import sketches
-from listenlake.jobs.summaries import DAILY_SUMMARIES, summarise_days
+from listenlake.jobs.summaries import (
+    ARTIST_AUDIENCES,
+    DAILY_SUMMARIES,
+    summarise_audiences,
+    summarise_days,
+)
 from listenlake.plans import catalogue
 from listenlake.sources.warehouse import open_table, read_table
 from listenlake.tables import PLAYS
@@ -98,3 +104,38 @@ def test_hits_stand_out_from_far_more_songs_than_there_are_counters(spark):
     plays = spark.range(0, 400_000, 1, 4).selectExpr(f"{title} AS track_name", "'' AS artist_name")
     ((name, _, count),) = sketches.approx_hit_songs(plays).collect()
     assert (name, count) == ("hit", pytest.approx(800, abs=200))
+
+
+@pytest.mark.parametrize("period", ["month", "year"])
+def test_turnover_of_small_audiences_is_exact(spark, folder, period):
+    exact = f"""
+        WITH heard AS (
+            SELECT DISTINCT artist_name, listener_id,
+                   date_trunc('{period}', timezone('UTC', played_at))::DATE AS period
+            FROM plays WHERE artist_name IS NOT NULL)
+        SELECT artist_name, period, count(*) FILTER (is_now AND was_before),
+               count(*) FILTER (was_before IS NULL), count(*) FILTER (is_now IS NULL)
+        FROM (SELECT *, true AS is_now FROM heard)
+        FULL JOIN (SELECT * REPLACE ((period + INTERVAL 1 {period})::DATE AS period),
+                          true AS was_before FROM heard) USING (artist_name, listener_id, period)
+        WHERE period <= (SELECT max(period) FROM heard) GROUP BY 1, 2
+    """
+    summaries = sketches.audience_summaries(read_table(spark, folder, PLAYS))
+    turnover = sketches.audience_turnover(summaries, period).collect()
+    assert sorted(map(tuple, turnover)) == sorted(sql_rows(folder, exact))
+
+
+def test_turnover_of_a_huge_audience_comes_from_small_summaries(spark, landing, location):
+    def heard_by(listeners: range, minutes: int):
+        heard = {name: F.lit(value) for name, value in play(minutes, listener=F.col("id")).items()}
+        return spark.range(listeners.start, listeners.stop).withColumns(heard)
+
+    plays = heard_by(range(300_000), -1).union(heard_by(range(200_000, 450_000), 0))
+    open_table(spark, landing, PLAYS).append(plays)
+    summarise_audiences(spark, landing, location)
+    summaries = read_table(spark, location, ARTIST_AUDIENCES)
+    assert max(map(len, values(summaries, "listeners"))) < 132_000
+    turnover = values(sketches.audience_turnover(summaries), "month", "kept", "won", "lost")
+    exact = [(0, 300_000, 0), (100_000, 150_000, 200_000)]
+    for estimates, counts in zip(turnover, exact, strict=True):
+        assert estimates[1:] == pytest.approx(counts, abs=0.03 * sum(counts))
