@@ -10,6 +10,8 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlake.analytics.table_functions import register_table_functions
+from listenlake.functions.sql import register_scalar_functions
 from listenlake.session import listener_session
 from listenlake.sources.warehouse import read_tables
 
@@ -34,7 +36,8 @@ def run_query(
     """The first `max_rows` rows, in the query's own order, of a SELECT or WITH query.
 
     The tables at `location` go by their names. With a `listener_id`, they hold only that listener's
-    rows, apart from the shared `stream_counts`. Each call runs in a session of its own.
+    rows, apart from the shared `stream_counts`. The library's scalar and table functions can be
+    called, and see the same rows. Each call runs in a session of its own.
     """
     text = sql.strip().rstrip("; \t\r\n")
     if not re.match(r"(select|with)\b", text, re.IGNORECASE):
@@ -44,6 +47,9 @@ def run_query(
     session.conf.set("spark.sql.variable.substitute", "false")
     for name, rows in read_tables(session, location).items():
         rows.createTempView(name)
+    mentioned = set(re.findall(r"\w+", text.lower()))
+    register_scalar_functions(session, mentioned)
+    register_table_functions(session, mentioned)
     try:
         # `sql` runs a statement such as WITH ... INSERT at once, so the grammar is asked first.
         session._jsparkSession.sessionState().sqlParser().parseQuery(text)
