@@ -1,7 +1,7 @@
 """History export files: one JSON array of listens per file, as listeners upload them.
 
-Files lie in `<folder>/listener_id=<id>/`. An array cannot be split, so one task parses one file
-and the work spreads over the files; the service cuts a long history into many of them.
+Files lie in `<folder>/listener_id=<id>/`. The service cuts a long history into many of them, and
+one task parses one file. A file that is too large for that is cut between records and read by many.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from listenlake import schemas
 from listenlake.sources import files
+from listenlake.sources.json_arrays import array_pieces
 
 # The names of the export files that hold music listens.
 AUDIO_FILES = "Streaming_History_Audio_*.json"
@@ -22,6 +23,8 @@ UNREADABLE_FILE = -1
 
 BYTE_ORDER_MARK = "\ufeff"
 
+PIECE_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class ExportDialect:
@@ -55,15 +58,21 @@ def read_exports(
     pattern: str = AUDIO_FILES,
     listener_id: int | None = None,
     dialect: ExportDialect = PLAIN_DIALECT,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """One row per record of every file that matches `pattern`, with its file and position.
 
-    Pass `listener_id` for a folder that holds the files of a single listener.
+    Pass `listener_id` for a folder that holds the files of a single listener. A file of more than
+    `piece_bytes` is parsed in pieces of that size, and a syntax error then spoils only its piece.
     """
     texts = spark.read.text(
         folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
     )
-    return _records(texts, listener_id, dialect)
+    pieces = _as_one_piece(texts.where(F.col("_metadata.file_size") <= piece_bytes))
+    large = files.listing(spark, folder, pattern).where(F.col("length") > piece_bytes)
+    if not large.isEmpty():
+        pieces = pieces.unionByName(array_pieces(large, piece_bytes))
+    return _records(pieces, listener_id, dialect)
 
 
 def watch_exports(
@@ -76,15 +85,19 @@ def watch_exports(
     texts = spark.readStream.options(**files.watch_options(files_per_batch)).text(
         folder, wholetext=True, pathGlobFilter=AUDIO_FILES, recursiveFileLookup=True
     )
-    return _records(texts, None, dialect)
+    return _records(_as_one_piece(texts), None, dialect)
+
+
+def _as_one_piece(texts: DataFrame) -> DataFrame:
+    return texts.select(files.source_path().alias("path"), F.lit(0).alias("first_no"), "value")
 
 
-def _records(texts: DataFrame, listener_id: int | None, dialect: ExportDialect) -> DataFrame:
+def _records(pieces: DataFrame, listener_id: int | None, dialect: ExportDialect) -> DataFrame:
     listener = _listener_in_path() if listener_id is None else F.lit(listener_id).cast("bigint")
-    file_name = F.substring_index(files.source_path(), "/", -1)
-    parsed = texts.select(
+    parsed = pieces.select(
         listener.alias("listener_id"),
-        file_name.alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "first_no",
         F.from_json(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), ArrayType(dialect.record_schema()))
         .cast(ArrayType(schemas.EXPORT_RECORD))
         .alias("records"),
@@ -92,13 +105,14 @@ def _records(texts: DataFrame, listener_id: int | None, dialect: ExportDialect)
     return (
         parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .where("unreadable OR record_no IS NOT NULL")
+        .withColumn("record_no", (F.col("first_no") + F.col("record_no")).cast("int"))
         .fillna({"record_no": UNREADABLE_FILE})
         .select(*schemas.RECORD_KEY, "record.*")
     )
 
 
 def _listener_in_path() -> Column:
-    path = F.col("_metadata.file_path")
+    path = F.col("path")
     listener = F.regexp_extract(path, r".*/listener_id=(-?\d+)/", 1).try_cast("bigint")
     complaint = F.format_string("%s is not inside a listener_id=<id> folder", path)
     return F.coalesce(listener, F.raise_error(complaint))

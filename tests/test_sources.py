@@ -1,3 +1,5 @@
+import json
+import random
 from pathlib import Path
 
 import pytest
@@ -5,6 +7,8 @@ from pyspark.errors import SparkRuntimeException
 
 from listenlake import schemas
 from listenlake.sources.exports import UNREADABLE_FILE, ExportDialect, read_exports
+from listenlake.sources.files import listing
+from listenlake.sources.json_arrays import array_pieces
 from listenlake.sources.landing import RECENT_PAGES, read_feed, watch_feed
 from tests.building import arrive, arrow_table, export_record, land, poll, track, upload, values
 from tests.comparing import assert_same_result
@@ -45,6 +49,30 @@ def test_a_broken_upload_is_marked_and_a_mistyped_value_costs_only_itself(spark,
     ]
 
 
+@pytest.mark.parametrize("piece_bytes", [61, 997])
+def test_a_large_file_is_read_in_pieces_like_a_small_one(spark, landing, piece_bytes):
+    rng = random.Random(piece_bytes)
+    marks = ["\\", '"', '\\"', "},{", "]", "[", ",", "🌙", "\\" * 40]
+    records = [
+        {"platform": "".join(rng.choices(marks, k=n % 7)), "ms_played": n, "more": [[n, {}], ","]}
+        for n in range(piece_bytes // 5)
+    ]
+    upload(landing, 1, "Audio_a+b 5%", "\ufeff" + json.dumps([*records, None], ensure_ascii=False))
+    upload(landing, 2, "Audio_1", records[:4])
+    upload(landing, 3, "Audio_blank", "[" + " " * piece_bytes + "]")
+    # Deliberately corrupted.
+    upload(landing, 4, "Audio_cut", json.dumps(records)[: 2 * piece_bytes])
+    in_pieces = read_exports(spark, landing, piece_bytes=piece_bytes).toArrow()
+    assert_same_result(in_pieces, read_exports(spark, landing))
+    assert in_pieces.num_rows == len(records) + 1 + 4 + 1
+
+
+def test_no_piece_is_much_larger_than_asked(spark, landing):
+    upload(landing, 1, "Audio_1", [export_record(minute) for minute in range(1000)])
+    sizes = values(array_pieces(listing(spark, landing), 20_000).selectExpr("length(value) n"), "n")
+    assert len(sizes) > 10 and max(sizes) < 20_500
+
+
 def test_a_single_listeners_branded_export_is_read_from_a_flat_folder(spark, landing):
     branded = '[{"acme_track_uri": "acme:track:t"}]'
     Path(landing, "Streaming_History_Audio_1.json").write_text(branded)
