@@ -1,29 +1,23 @@
 """Erasing listeners from the stored tables and from the raw inputs.
 
-Every file that holds a row of theirs keeps its name and gets its other rows as its new content; no
-file is removed. The new contents are first staged, so a stopped run loses nobody else's rows. Run
-no other job on these folders meanwhile, and after a stop run this one again first.
+Stored tables are changed like in any other update. Run no load on these folders meanwhile, since it
+could bring back rows that it has read already, and after a stop run this job again first.
 """
 
-import shutil
-import uuid
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listenlake.scratch import materialize
 from listenlake.session import side_by_side
-from listenlake.sources import files
-from listenlake.sources.landing import FEEDS, feed_path
-from listenlake.streaming import activity, playlists, report, streaks
-from listenlake.tables import REJECTED_ITEMS, REJECTED_RECORDS, STORED_TABLES
-from listenlake.workers import file_system, ship_library, write_file
+from listenlake.sources import files, scrubbing
+from listenlake.sources.landing import FEEDS, Feed, feed_path
+from listenlake.sources.warehouse import StoredTable
+from listenlake.streaming import activity, deliveries, outages, playlists, report, streaks
+from listenlake.tables import REJECTED_ITEMS, REJECTED_RECORDS, STORED_TABLES, Table
 
 ERASED_FEEDS = [feed for feed in FEEDS if "listener_id" in feed.schema.names]
 ERASED_TABLES = [table for table in STORED_TABLES if "listener_id" in table.schema.names]
@@ -33,6 +27,11 @@ DERIVED_TABLES = [
     activity.SEEN_FOR_HOURS,
     activity.SEEN_FOR_SESSIONS,
     activity.SESSIONS,
+    deliveries.DELIVERIES,
+    deliveries.SIGHTINGS,
+    outages.POLL_OUTAGES,
+    outages.POLL_PERIODS,
+    outages.SEEN_POLLS,
     playlists.CURRENT_VERSIONS,
     playlists.SEEN_VERSIONS,
     report.LISTENER_REPORTS,
@@ -41,10 +40,6 @@ DERIVED_TABLES = [
     streaks.REPEAT_STREAKS,
 ]
 
-# In a staged folder: the files that still have to get their new content, once all of it is there.
-PENDING = "_PENDING"
-CHECKSUM_BYTES = 512
-
 
 def erase_listeners(
     spark: SparkSession, landing: str, location: str, listener_ids: DataFrame | Iterable[int | None]
@@ -54,96 +49,31 @@ def erase_listeners(
     `listener_ids` is a list or a table of one column. Null, repeated and unknown ids do no harm.
     Copies that stopped writes have left in the warehouse are cleared of them too.
     """
-    ship_library(spark)
     files.require(spark, location)
     if not isinstance(listener_ids, DataFrame):
         listener_ids = spark.createDataFrame(pa.table([pa.array(listener_ids, pa.int64())], ["id"]))
-    leaving = materialize(listener_ids.toDF("_listener").dropna().distinct())
+    leaving = materialize(listener_ids.toDF("listener_id").dropna().distinct())
     staging = files.make_folder(spark, f"{location}/_erasing")
-    for marker in files.matching(spark, f"{staging}/*/{PENDING}"):
-        _finish_stopped(spark, marker.rpartition("/")[0])
+    scrubbing.finish_stopped(spark, staging)
+
+    def erase_table(table: Table) -> None:
+        stored = StoredTable(spark, location, table)
+        if stored.is_writable():
+            stored.delete(leaving)
+        else:
+            scrubbing.scrub(stored.path, table.schema, leaving, staging)
+        for left_over in files.matching(spark, f"{stored.staging}/*"):
+            scrubbing.scrub(left_over, table.schema, leaving, staging)
 
-    schemas = {feed_path(spark, landing, feed): feed.schema for feed in ERASED_FEEDS}
-    for table in ERASED_TABLES + DERIVED_TABLES:
-        for pattern in (f"{table.name}.parquet", f"_staged/{table.name}/*"):
-            schemas |= dict.fromkeys(files.matching(spark, f"{location}/{pattern}"), table.schema)
-    schemas.pop(None, None)
-    scrubs = {root: partial(_scrub, root, schemas[root], leaving, staging) for root in schemas}
-    side_by_side(spark, **scrubs)
+    def erase_feed(feed: Feed) -> None:
+        if root := feed_path(spark, landing, feed):
+            scrubbing.scrub(root, feed.schema, leaving, staging)
+
+    steps = {table.name: partial(erase_table, table) for table in ERASED_TABLES + DERIVED_TABLES}
+    side_by_side(spark, **steps, **{feed.name: partial(erase_feed, feed) for feed in ERASED_FEEDS})
 
 
 def inactive_listeners(listens: DataFrame, since: Column) -> DataFrame:
     """The `listener_id` of everyone whose last of `listens` is earlier than `since`."""
     last = listens.groupBy("listener_id").agg(F.max("played_at").alias("last_at"))
     return last.where(F.col("last_at") < since).select("listener_id")
-
-
-def _scrub(root: str, schema: StructType, leaving: DataFrame, staging: str) -> None:
-    """JSON Lines are treated as lines of text, so that the other responses keep every byte."""
-    spark, is_text = leaving.sparkSession, root.endswith(".jsonl")
-    kind = "text" if is_text else "parquet"
-    listener = F.get_json_object("value", "$.listener_id") if is_text else F.col("listener_id")
-    origin = {"_listener": listener.try_cast("long"), "_path": files.source_path()}
-    reader = spark.read.format(kind) if is_text else spark.read.schema(schema)
-    present = reader.load(root, recursiveFileLookup=True).withColumns(origin).select(*origin)
-    held = present.distinct().join(leaving, "_listener", "left_semi")
-    paths = sorted(path for (path,) in held.select("_path").distinct().collect())
-    if not paths:
-        return
-    folder = f"{staging}/{uuid.uuid4().hex}"
-    rows = spark.read.load(list(map(files.as_pattern, paths)), kind, mergeSchema=True)
-    kept = rows.withColumns(origin).join(leaving, "_listener", "left_anti")
-    kept = kept.select(*rows.columns, F.md5("_path").alias("file")).repartition("file")
-    kept.write.save(f"{folder}/kept", kind, partitionBy="file", maxRecordsPerFile=0)
-    rows.limit(0).write.save(f"{folder}/none", kind)
-    files.write_lines(spark, f"{folder}/{PENDING}", paths)
-    _put_in_place(spark, folder, paths)
-    files.remove_own(spark, f"{folder}/{PENDING}")
-    files.remove_own(spark, folder)
-
-
-def _finish_stopped(spark: SparkSession, folder: str) -> None:
-    """The folder is not this run's to remove, so its copies of rows are emptied afterwards."""
-    if paths := files.read_lines(spark, f"{folder}/{PENDING}"):
-        _put_in_place(spark, folder, paths)
-        files.write_lines(spark, f"{folder}/{PENDING}", [])
-        for copy in files.matching(spark, f"{folder}/kept/*/part-*"):
-            write_file(copy, b"")
-
-
-def _put_in_place(spark: SparkSession, folder: str, paths: list[str]) -> None:
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                kept = _only_file(f"{folder}/kept/file={row['file']}")
-                _copy_content(kept or _only_file(f"{folder}/none"), row["path"])
-            yield batch
-
-    targets = spark.createDataFrame(pa.table({"path": paths})).withColumn("file", F.md5("path"))
-    tasks = min(len(paths), spark.sparkContext.defaultParallelism)
-    targets.repartition(tasks, "file").mapInArrow(copy, targets.schema).count()
-
-
-def _only_file(folder: str) -> str | None:
-    system, inside = file_system(folder)
-    found = system.get_file_info(FileSelector(inside, allow_not_found=True))
-    names = (file.base_name for file in found if file.base_name.startswith("part-"))
-    return next((f"{folder}/{name}" for name in names), None)
-
-
-def _copy_content(source: str, target: str) -> None:
-    """A target that is named like `.gz` is compressed on the way."""
-    (reading, source), (writing, target) = file_system(source), file_system(target)
-    with reading.open_input_stream(source) as old, writing.open_output_stream(target) as new:
-        shutil.copyfileobj(old, new)
-    _renew_checksums(writing, target)
-
-
-def _renew_checksums(system: FileSystem, path: str) -> None:
-    """On a local disk Hadoop keeps checksums beside a file, and refuses one that differs."""
-    beside = "{}/.{}.crc".format(*path.rsplit("/", 1))
-    if system.get_file_info(beside).type == FileType.File:
-        with system.open_input_file(path) as file, system.open_output_stream(beside) as sums:
-            sums.write(b"crc\0" + CHECKSUM_BYTES.to_bytes(4))
-            while chunk := file.read(CHECKSUM_BYTES):
-                sums.write(zlib.crc32(chunk).to_bytes(4))

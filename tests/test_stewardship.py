@@ -15,6 +15,7 @@ from listenlake.jobs.handover import export_listening_history
 from listenlake.jobs.history import load_history
 from listenlake.jobs.recent import ingest_recent_plays
 from listenlake.schemas import EXPORT_RECORD
+from listenlake.sources import scrubbing
 from listenlake.sources.exports import read_exports
 from listenlake.sources.landing import POPULARITY_LOOKUPS, RECENT_PAGES, TRACK_LOOKUPS, read_feed
 from listenlake.sources.warehouse import open_table, read_listens, read_table
@@ -94,7 +95,7 @@ def test_an_erasure_that_stops_in_mid_file_is_finished_by_the_next(
         raise InterruptedError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(erasure, "_put_in_place", stop)
+        patch.setattr(scrubbing, "_put_in_place", stop)
         erasure.erase_listeners(spark, landing, location, [1, 1, None, 77])
     erasure.erase_listeners(spark, landing, location, [1, 1, None, 77])
     assert values(read_table(spark, location, PLAYS), "listener_id") == [2, 3]
@@ -106,3 +107,18 @@ def test_an_erasure_that_stops_in_mid_file_is_finished_by_the_next(
         if path.stat().st_size:
             rows = pq.ParquetFile(path).read().to_pylist()
             assert {row.get("listener_id") for row in rows} <= {2, None}
+
+
+def test_a_stopped_erasure_leaves_stored_tables_readable_and_no_copy_behind(
+    spark, landing, location, stop_at_write
+):
+    plays = open_table(spark, location, PLAYS)
+    plays.append(frame(spark, PLAYS, [play(-1), *(play(0, listener=n) for n in (1, 2, 3))]))
+    stop_at_write(PLAYS)
+    with pytest.raises(InterruptedError):
+        erasure.erase_listeners(spark, landing, location, [1])
+    assert values(plays.read(), "listener_id") == [1, 1, 2, 3]
+
+    erasure.erase_listeners(spark, landing, location, [1, 2])
+    held = (pq.ParquetFile(path).read()["listener_id"] for path in Path(location).rglob("part-*"))
+    assert {listener for column in held for listener in column.drop_null().to_pylist()} == {3}
