@@ -19,12 +19,13 @@ from listenlake.plans.named import named_queries
 from listenlake.scratch import tidy_scratch
 from listenlake.session import build_session, listener_session
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect
-from listenlake.streaming import activity, loads, playlists, report, streaks
+from listenlake.streaming import activity, deliveries, loads, outages, playlists, report, streaks
 from listenlake.streaming.running import Pace
 
 # Commands are named after these functions and take their parameters.
 JOBS = (
     refresh.refresh_warehouse,
+    refresh.ingest_during_backfill,
     history.load_history,
     recent.ingest_recent_plays,
     sync_playlists,
@@ -39,6 +40,7 @@ JOBS = (
     maintenance.migrate_plays,
     maintenance.rewrite_listens_by_month,
     summaries.summarise_days,
+    summaries.summarise_audiences,
     loads.stream_recent_plays,
     loads.stream_history_load,
     loads.stream_artist_backfill,
@@ -47,6 +49,8 @@ JOBS = (
     activity.stream_sessions,
     report.stream_listening_report,
     streaks.stream_repeat_streaks,
+    outages.stream_poll_outages,
+    deliveries.stream_overdue_playlists,
 )
 
 # How each parameter is given on the command line. Any other keeps its default.
@@ -61,6 +65,7 @@ ARGUMENTS = {
     "now": {"help": "run time as YYYY-MM-DDThh:mm:ssZ, instead of the present"},
     "listener_id": {"type": int, "help": "the one listener whom this is about"},
     "listener_ids": {"help": "the listeners' ids, separated by commas"},
+    "allowed_hours": {"type": float, "default": argparse.SUPPRESS, "help": "how long to wait"},
     "complete_only": {"action": "store_true", "help": "wait for all pages of a playlist"},
     "dialect": {
         "type": ExportDialect.of_service,

@@ -50,9 +50,9 @@ def export_listening_history(
         .groupBy("path")
         .agg(F.concat(F.lit("[\n"), in_time_order, F.lit("\n]\n")).alias("content"))
     )
-    written, seen = materialize_and_measure(_written(contents), files=F.count("*"))
+    written, seen = materialize_and_measure(written_files(contents), files=F.count("*"))
     stale = files.listing(spark, folder, OWN_FILES).join(written, "path", "left_anti")
-    materialize(_written(stale.select("path", F.lit("[]\n").alias("content"))))
+    materialize(written_files(stale.select("path", F.lit("[]\n").alias("content"))))
     return seen["files"]
 
 
@@ -75,7 +75,7 @@ def export_records(listens: DataFrame, dialect: ExportDialect = PLAIN_DIALECT) -
     return listens.withColumns(fields).to(declared).select("listener_id", as_json)
 
 
-def _written(contents: DataFrame) -> DataFrame:
+def written_files(contents: DataFrame) -> DataFrame:
     """Each `path`, once its `content` is in it. A retried task writes the same files again."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlake.analytics import adhoc, catalogue, reports, sketches, trends
-from listenlake.jobs.summaries import DAILY_SUMMARIES, summarise_days
+from listenlake.analytics import adhoc, catalogue, concurrency, reports, sketches, trends
+from listenlake.jobs import summaries
 from listenlake.plans import plain_sql
 from listenlake.plans.trial import trial_warehouse
 from listenlake.sources.landing import ARTIST_LOOKUPS, POPULARITY_LOOKUPS, TRACK_LOOKUPS, read_feed
@@ -16,6 +16,11 @@ def adhoc_select(spark: SparkSession, folder: str) -> DataFrame:
     return adhoc.run_query(spark, plain_sql("track_overview"), folder)
 
 
+def adhoc_with_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening habits by hour of the day, asked as SQL text that calls the library's functions."""
+    return adhoc.run_query(spark, plain_sql("hourly_habits"), folder)
+
+
 def overall_report(spark: SparkSession, folder: str) -> DataFrame:
     """The listening report for all listeners together."""
     return reports.listening_report(read_table(spark, folder, PLAYS), by=())
@@ -43,6 +48,13 @@ def platform_country_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most listens that ran at once on each day, over all listeners."""
+    return concurrency.daily_peak_load(
+        read_table(spark, folder, PLAYS), read_table(spark, folder, PAST_SKIPS)
+    )
+
+
 def track_skip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each track is skipped rather than played."""
     return catalogue.track_skip_rates(
@@ -64,6 +76,15 @@ def track_completion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unbeaten_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracks that no other beats on plays, completion and skip rate together."""
+    return catalogue.unbeaten_tracks(
+        read_table(spark, folder, PLAYS),
+        read_table(spark, folder, PAST_SKIPS),
+        read_feed(spark, folder, TRACK_LOOKUPS),
+    )
+
+
 def next_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The five songs most often played right after each song."""
     return catalogue.next_songs(read_table(spark, folder, PLAYS))
@@ -91,8 +112,15 @@ def approx_artist_audience(spark: SparkSession, folder: str) -> DataFrame:
 def approx_unique_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated listeners, artists and songs per month, year and overall, from daily summaries."""
     location = trial_warehouse(spark, folder)
-    summarise_days(spark, folder, location)
-    return sketches.unique_by_period(read_table(spark, location, DAILY_SUMMARIES))
+    summaries.summarise_days(spark, folder, location)
+    return sketches.unique_by_period(read_table(spark, location, summaries.DAILY_SUMMARIES))
+
+
+def approx_audience_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated listeners that each artist keeps, wins and loses, from monthly summaries."""
+    location = trial_warehouse(spark, folder)
+    summaries.summarise_audiences(spark, folder, location)
+    return sketches.audience_turnover(read_table(spark, location, summaries.ARTIST_AUDIENCES))
 
 
 def approx_listen_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.analytics import favourites, playlists, reports, streaks, taste, totals, trends
+from listenlake.analytics import (
+    circumstances,
+    concurrency,
+    favourites,
+    playlists,
+    reports,
+    streaks,
+    taste,
+    totals,
+    trends,
+)
 from listenlake.analytics.adhoc import run_query
 from listenlake.analytics.table_audits import reconciled_plays
 from listenlake.plans import plain_sql
-from listenlake.sources.landing import HISTORY_EXPORT, PLAYLIST_PAGES, TRACK_LOOKUPS, read_feed
+from listenlake.sources.landing import (
+    HISTORY_EXPORT,
+    PLAYLIST_PAGES,
+    POPULARITY_LOOKUPS,
+    TRACK_LOOKUPS,
+    read_feed,
+)
 from listenlake.sources.warehouse import read_table
 from listenlake.tables import PAST_SKIPS, PLAYLIST_TRACKS, PLAYS, STREAM_COUNTS, Table
 
@@ -102,6 +118,29 @@ def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def simultaneous_listens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many listens ran at once on the account, and for how long they overlapped."""
+    return concurrency.simultaneous_listens(
+        read_table(spark, folder, PLAYS), read_table(spark, folder, PAST_SKIPS)
+    )
+
+
+def stream_count_at_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play with its track's worldwide stream count as it was known on that day."""
+    return circumstances.stream_count_at_play(
+        read_table(spark, folder, PLAYS),
+        read_table(spark, folder, STREAM_COUNTS),
+        read_feed(spark, folder, POPULARITY_LOOKUPS),
+    )
+
+
+def polled_play_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every polled play with the platform and country of the nearest exported listen in a day."""
+    return circumstances.polled_play_devices(
+        read_table(spark, folder, PLAYS), read_table(spark, folder, PAST_SKIPS)
+    )
+
+
 def daily_listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """The longest stretch of consecutive days with music."""
     return streaks.daily_listening_streaks(read_table(spark, folder, PLAYS))

@@ -57,6 +57,13 @@ def ingest_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, location, PLAYS)
 
 
+def ingest_during_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """All plays after the poll ingest and the artist backfill have run at the same time."""
+    location = trial_warehouse(spark, folder, PLAYS)
+    refresh.ingest_during_backfill(spark, folder, location)
+    return read_table(spark, location, PLAYS)
+
+
 def sync_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """All playlist entries after replacing those of the owned playlists that changed."""
     location = trial_warehouse(spark, folder, PLAYLIST_TRACKS, PLAYLIST_SNAPSHOTS)

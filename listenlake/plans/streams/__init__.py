@@ -1,6 +1,6 @@
 """Trial runs of the streams: each works off all its input and returns the table that it keeps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,13 +11,13 @@ from listenlake.schemas import LISTEN_KEY
 from listenlake.scratch import scratch_folder
 from listenlake.sources.landing import HISTORY_EXPORT, watch_feed
 from listenlake.sources.warehouse import StoredTable, read_listens, read_table
-from listenlake.streaming import activity, loads, playlists, report, streaks
-from listenlake.tables import PAST_SKIPS, PLAYS, Table
+from listenlake.streaming import activity, deliveries, loads, outages, playlists, report, streaks
+from listenlake.tables import PAST_SKIPS, PLAYLIST_SNAPSHOTS, PLAYS, Table
 
 
 def stream_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     """All plays after streaming in the polled ones, however old they are."""
-    return _kept_table(spark, folder, loads.stream_recent_plays, PLAYS, seeded=True)
+    return _kept_table(spark, folder, loads.stream_recent_plays, PLAYS, seeded=[PLAYS])
 
 
 def stream_history_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_history_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_artist_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The credits of the plays that lacked an artist id, after streaming in the track lookups."""
-    plays = _kept_table(spark, folder, loads.stream_artist_backfill, PLAYS, seeded=True)
+    plays = _kept_table(spark, folder, loads.stream_artist_backfill, PLAYS, seeded=[PLAYS])
     waited = read_table(spark, folder, PLAYS).where(lacks_artist())
     return plays.join(waited, list(LISTEN_KEY), "left_semi").select(*LISTEN_KEY, *CREDIT_COLUMNS)
 
@@ -66,14 +66,25 @@ def stream_repeat_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return _kept_table(spark, folder, streaks.stream_repeat_streaks, streaks.REPEAT_STREAKS)
 
 
+def stream_poll_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time that a listener went without a successful poll for over a week."""
+    return _kept_table(spark, folder, outages.stream_poll_outages, outages.POLL_OUTAGES)
+
+
+def stream_overdue_playlists(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the pages of each changed playlist version landed within a day of its listing."""
+    stream = deliveries.stream_overdue_playlists
+    return _kept_table(spark, folder, stream, deliveries.DELIVERIES, seeded=[PLAYLIST_SNAPSHOTS])
+
+
 def _kept_table(
     spark: SparkSession,
     folder: str,
     stream: Callable[[SparkSession, str, str, str], StreamingQuery],
     table: Table,
-    seeded: bool = False,
+    seeded: Sequence[Table] = (),
 ) -> DataFrame:
-    """Run `stream` over `folder` until it has caught up. A `seeded` table starts as `folder`'s."""
-    location = trial_warehouse(spark, folder, *([table] if seeded else []))
+    """Run `stream` over `folder` until it has caught up. `seeded` tables start as `folder`'s."""
+    location = trial_warehouse(spark, folder, *seeded)
     stream(spark, folder, location, scratch_folder(spark, "stream")).awaitTermination()
     return StoredTable(spark, location, table).read()

@@ -16,6 +16,7 @@ SQL_NAMES = {"adhoc_select": "most_played_tracks"}
 # Estimates and learned results. They have tests of their own, and here only have to run.
 WITHOUT_SQL = {
     "approx_artist_audience",
+    "approx_audience_turnover",
     "approx_hit_songs",
     "approx_listen_quantiles",
     "approx_unique_by_period",

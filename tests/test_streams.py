@@ -1,5 +1,6 @@
 """The streams over several batches, with late input, restarts and batches that are run twice."""
 
+import os
 import random
 from pathlib import Path
 
@@ -16,14 +17,15 @@ from listenlake.sources.landing import (
     ARTIST_LOOKUPS,
     HISTORY_EXPORT,
     PLAYLIST_LISTINGS,
+    PLAYLIST_PAGES,
     RECENT_PAGES,
     TRACK_LOOKUPS,
     read_feed,
 )
 from listenlake.sources.warehouse import open_table, read_table
-from listenlake.streaming import activity, loads, playlists, report, streaks
+from listenlake.streaming import activity, deliveries, loads, outages, playlists, report, streaks
 from listenlake.streaming.running import Pace
-from listenlake.tables import PAST_SKIPS, PLAYS, REJECTED_RECORDS
+from listenlake.tables import PAST_SKIPS, PLAYLIST_SNAPSHOTS, PLAYS, REJECTED_RECORDS
 from tests.building import (
     arrive,
     at,
@@ -132,6 +134,23 @@ def test_playlist_versions_ignore_the_order_of_landing(
     assert_kept_as_stated(playlists.CURRENT_VERSIONS, "stream_playlist_versions")
 
 
+def test_outages_ignore_the_order_of_landing(awkward_rows, in_three_batches, assert_kept_as_stated):
+    stop = outages.SEEN_POLLS, write_half
+    in_three_batches(outages.stream_poll_outages, RECENT_PAGES, awkward_rows(RECENT_PAGES), *stop)
+    assert_kept_as_stated(outages.POLL_OUTAGES, "stream_poll_outages")
+
+
+def test_deliveries_ignore_the_order_of_landing(
+    spark, landing, location, awkward_folder, awkward_rows, in_three_batches, assert_kept_as_stated
+):
+    copy_tables(spark, awkward_folder, location, [PLAYLIST_SNAPSHOTS])
+    for half in (0, 1):
+        arrive(landing, PLAYLIST_LISTINGS, *awkward_rows(PLAYLIST_LISTINGS)[half::2])
+    pages, stop = awkward_rows(PLAYLIST_PAGES), (deliveries.SIGHTINGS, write_half)
+    in_three_batches(deliveries.stream_overdue_playlists, PLAYLIST_PAGES, pages, *stop)
+    assert_kept_as_stated(deliveries.DELIVERIES, "stream_overdue_playlists")
+
+
 def test_report_totals_survive_a_restart(awkward_rows, in_three_batches, assert_kept_as_stated):
     stop = report.LISTENER_REPORTS, write_everything
     in_three_batches(report.stream_listening_report, PLAYS, awkward_rows(PLAYS), *stop)
@@ -269,6 +288,25 @@ def test_the_first_lookup_with_an_artist_decides(spark, landing, location, catch
     assert untouched < data_files(location, PLAYS)
 
 
+def test_a_batch_of_lookups_reads_only_the_months_that_wait_for_it(
+    spark, landing, location, catch_up
+):
+    plays = open_table(spark, location, PLAYS)
+    plays.append(frame(spark, PLAYS, [play(-1, "unanswered")]))
+    (february,) = data_files(location, PLAYS)
+    land(landing, TRACK_LOOKUPS, response(1, 500, track_id="unanswered"))
+    catch_up(loads.stream_artist_backfill)
+    written = february.stat()
+    # Deliberately corrupted, so that reading it would fail.
+    february.write_bytes(bytes(written.st_size))
+    os.utime(february, ns=(written.st_atime_ns, written.st_mtime_ns))
+
+    plays.append(frame(spark, PLAYS, [play(0, "new")]))
+    land(landing, TRACK_LOOKUPS, response(2, track_id="new", body=track("new", "a")))
+    catch_up(loads.stream_artist_backfill)
+    assert values(plays.read([at(0).date()]), "artist_name") == ["A"]
+
+
 def test_with_an_interval_a_stream_waits_for_its_table(spark, landing, location, checkpoint):
     pace = Pace(interval="1 second")
     stream = report.stream_listening_report(spark, landing, location, checkpoint, pace)
