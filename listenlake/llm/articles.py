@@ -1,17 +1,20 @@
-"""Choosing the slots of a page's expression that hold its article.
+"""Choosing the slots of a page that hold its article, by what the wrapper knows of each place.
 
-The wrapper knows which texts never change on a host, which are links, and how much prose each place
-usually holds. Literals, link lists and elements named as page furniture are taken out. The article
-is then the element with the most prose of its own, widened to take in its heading and its sections.
+The body is the element whose own slots usually hold the most prose. The article reaches from its
+title to the end of the element that has both. Within it, literals are notices, repeated records are
+readers' comments or teasers, and a box with a fixed caption or a short slot has been inserted.
+
+Names count for little. One with a furniture word makes an element less likely to be the body, and
+settles what the wrapper leaves open.
 """
 
 import re
-from collections.abc import Iterator
-from itertools import dropwhile
-from math import inf
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, zip_longest
 
-from listenlake.llm.html_tokens import FURNITURE_TAGS, HEADINGS, read_label, wraps_article
-from listenlake.llm.wrappers import GROUP, TEXT, Term
+from listenlake.llm.html_tokens import HEADINGS, Hint, wraps_article
+from listenlake.llm.matching import Part, has_prose_slot
+from listenlake.llm.wrappers import ROOT, TEXT
 
 # Headings by which a box says that it is not part of the article.
 FURNITURE_CAPTION = re.compile(
@@ -20,156 +23,240 @@ FURNITURE_CAPTION = re.compile(
     re.IGNORECASE,
 )
 
-# What an article is made of, as opposed to the elements that lay out a page.
-PROSE = HEADINGS | {TEXT, GROUP} | set("blockquote dd dl dt li ol p pre ul".split())
-ARTICLE_TAGS = {"article", "main"}
-TITLE_TAGS = {"h1", "h2"}
-
-# Prose inside one of `ARTICLE_TAGS` counts this many times, unless a page has a list of those.
-ARTICLE_BONUS = 20
-LISTED_PER_PAGE = 1.5
-
-# A text belongs to the template if its place holds nothing else, on this many of a host's pages.
-LITERAL_PAGES = 3
-LITERAL_SHARE = 0.2
-MAX_LINK_SHARE = 0.7
-
-
-def article_blocks(page: Term) -> list[str]:
-    """The texts of the article in page order, from an expression with its wrapper's counts."""
-    # If all of a host's pages are copies, everything is literal, the article too.
-    literal_pages = max(LITERAL_PAGES, LITERAL_SHARE * page.pages) if _varies(page) else inf
-    content = _content(page, literal_pages)
-    if content is None:
-        return []
-    path = max(_containers([content]), key=_prose_per_occurrence)
-    return [text for _, text in sorted(_blocks(_widened(path)))]
-
-
-def _content(
-    term: Term,
-    literal_pages: float,
-    parent: str = "",
-    in_article: bool = False,
-    in_varying: bool = False,
-) -> Term | None:
-    """`term` without furniture, template text and link lists; None if nothing remains.
-
-    A named paragraph of an article can only be template if something else in that article varies.
-    """
-    if term.label == TEXT:
-        is_literal = term.literal is not None and term.pages >= literal_pages
-        is_links = term.link_chars > MAX_LINK_SHARE * term.chars
-        in_running_text = parent == "p" or parent in HEADINGS
-        if in_article and in_running_text:
-            return term
-        is_template = is_literal or (is_links and not in_running_text)
-        return None if is_template else term
-    tag, is_named_furniture = read_label(term.label)
-    if tag in FURNITURE_TAGS:
-        return None
-    is_running_text = tag in HEADINGS or (tag == "p" and in_article and not in_varying)
-    label = parent if tag == GROUP else tag if is_running_text else term.label
-    inside = in_article or tag == "article"
-    varying = _varies(term) if tag == "article" else in_varying
-    contents = (_content(part, literal_pages, label, inside, varying) for part in term.parts)
-    parts = list(filter(None, contents))
-    is_box = tag not in PROSE and tag != "html"
-    is_furniture = is_named_furniture or (is_box and _is_captioned(term))
-    is_header = is_furniture and "header" in term.label.split()
-    is_plain_header = is_header and PROSE.issuperset(map(_tag, parts))
-    if is_plain_header or (is_furniture and not _wraps_article(parts, tag)):
-        headings = (part for part in parts if is_header and _tag(part) in HEADINGS)
-        parts = [heading for heading in headings if in_article or _varies(heading)]
-    return term._replace(parts=parts) if parts else None
-
-
-def _varies(term: Term) -> bool:
-    """Whether `term` has a slot. This tells an article's title from the name of its site."""
-    return any(inner.label == TEXT and inner.literal is None for inner in _descendants(term))
-
-
-def _is_captioned(term: Term) -> bool:
-    """Whether each of the page's boxes in this place opens with a heading for furniture."""
-    headings = (part for part in term.parts[:1] if _tag(part) in HEADINGS - {"h1"})
-    captions = [text for heading in headings for _, text in _blocks(heading)]
-    return bool(captions) and all(map(FURNITURE_CAPTION.fullmatch, captions))
-
-
-def _wraps_article(parts: list[Term], tag: str) -> bool:
-    return wraps_article(tag, {_tag(inner) for part in parts for inner in _descendants(part)})
-
-
-def _containers(path: list[Term]) -> Iterator[list[Term]]:
-    """The paths from the root to each element that lays out the page."""
-    if _tag(path[-1]) not in PROSE:
+# What an article is made of, as opposed to the boxes that lay out a page.
+RUNNING_TEXT = {TEXT, *"blockquote dd dl dt li ol p pre ul".split()}
+EXHIBITS = set("caption details figcaption figure summary table td th tr".split())
+ARTICLE_TAGS = ("article", "main")
+SECTION_HEADINGS = ("h2", "h3")
+
+# Elements with these labels can play any part, so two of them need not be of one kind.
+ANONYMOUS = ("div", "td", "tr")
+
+# How much prose counts inside one of `ARTICLE_TAGS`, and inside an element with each hint.
+ARTICLE_WEIGHT = 20
+HINT_WEIGHTS = {Hint.NONE: 1, Hint.WEAK: 1 / 4, Hint.PLAIN: 1 / 20}
+
+# Comments follow the body and can outweigh it, so an earlier box needs only this share of the most.
+EARLIER_BODY_SHARE = 0.4
+
+# A slot is short if its texts have under this many characters and under half of a paragraph's.
+SHORT_CHARS = 80
+
+
+def article_blocks(page: Part) -> list[str]:
+    """The texts of the article in page order."""
+    paths = list(_boxes([page]))
+    merits = list(map(_merit, paths))
+    if not (best := max(merits))[0]:
+        paths = [path for path in paths if path[-1].tag in (ROOT, *ARTICLE_TAGS)]
+        return _Article(paths[-1]).blocks()
+    enough = EARLIER_BODY_SHARE * best[0]
+    bodies = (
+        path
+        for path, merit in zip(paths, merits)
+        if merit == best or (merit[0] >= enough and _has_several_paragraphs(path[-1]))
+    )
+    return _Article(next(bodies)).blocks()
+
+
+class _Article:
+    """What belongs with the body at the end of `path`."""
+
+    def __init__(self, path: list[Part]):
+        self._path, self._body = path, path[-1]
+        self._paragraph = max(_paragraphs(self._body), key=lambda p: p.prose, default=self._body)
+        self._short_chars = min(SHORT_CHARS, _usual_length(self._paragraph) / 2)
+        self._kept: list[str] = []
+
+    def blocks(self) -> list[str]:
+        self._keep(self._extent(), with_links=False)
+        return self._kept
+
+    def _extent(self) -> list[Part]:
+        """The marked article, or else the body with its title, its fellows and all between."""
+        for tag in ARTICLE_TAGS:
+            if marked := [part for part in self._path if part.tag == tag]:
+                return marked[-1:]
+        has_heading = any(map(_is_top_heading, self._path[0].descendants()))
+        is_titled = _has_top_heading if has_heading else self._opens_like_a_title
+        extent = [self._body]
+        for parent, child in reversed(list(pairwise(self._path))):
+            parts, has_title = parent.parts, any(map(is_titled, extent))
+            titles = [at for at in range(parts.index(child)) if is_titled(parts[at])]
+            if titles and not has_title:
+                return parts[titles[-1 if has_heading else 0] :]
+            fellows = [at for at, part in enumerate(parts) if _is_fellow(part, child)]
+            if len(fellows) > 1:
+                extent = parts[fellows[0] : fellows[-1] + 1]
+            elif parent.prose > child.prose and has_title:
+                break
+            elif parent.prose > child.prose and extent == [self._body] and parent.tag != ROOT:
+                extent = [parent]
+        return extent
+
+    def _keep(self, parts: Sequence[Part], with_links: bool) -> None:
+        for part, following in zip_longest(parts, parts[1:]):
+            if part.text:
+                if part.prose or (with_links and not part.is_template):
+                    self._kept.append(part.text)
+            elif part in self._path:
+                self._keep(part.parts, with_links=False)
+            elif part.tag in HEADINGS:
+                leads_prose = following and following.tag in RUNNING_TEXT and following.prose
+                wanted = (own for own in part.texts() if leads_prose or not own.is_template)
+                self._kept += [own.text for own in wanted]
+            elif self._belongs(part, with_links):
+                self._keep(part.parts, part.tag in RUNNING_TEXT | EXHIBITS)
+            elif not self._kept:
+                self._keep(list(filter(_is_top_heading, part.descendants())), with_links)
+
+    def _belongs(self, part: Part, with_links: bool) -> bool:
+        if any(_is_fellow(part, own) for own in self._path) and part.tag != "article":
+            return not _is_captioned(part)
+        if part.hint == Hint.PLAIN or part.tag == "article" or _is_captioned(part):
+            return False
+        if not part.prose:
+            is_bare_list = part.label in RUNNING_TEXT and bool(self._kept)
+            return not part.hint and (with_links or part.tag == "p" or is_bare_list)
+        if self._holds_records(part) or (part.hint and self._is_short(part)):
+            return False
+        return part.tag in RUNNING_TEXT | EXHIBITS or not self._is_inserted(part)
+
+    def _holds_records(self, part: Part) -> bool:
+        """Where the body is one paragraph, a list of plain boxes may be the rest of the article."""
+        filled = [inner for inner in part.parts if inner.prose and inner.tag not in HEADINGS]
+        is_list = bool(filled) and all(map(_is_record, filled))
+        is_apart = is_list and (_has_several_paragraphs(self._body) or _is_reply(filled[0]))
+        return is_apart or _is_reply(part)
+
+    def _is_inserted(self, box: Part) -> bool:
+        """Whether a box with prose is a module of the template and not a part of the article."""
+        is_unlike_body = all(part.tag != self._paragraph.tag for part in box.descendants())
+        if box.hint and is_unlike_body:
+            return True
+        if not self._kept:
+            return False
+        slots = list(filter(has_prose_slot, box.place.parts.values()))
+        can_be_empty = len(slots) == 1 and slots[0].optional and box.label not in ANONYMOUS
+        has_fixed_caption = next(box.texts()).is_template and box.tag != "section"
+        is_remark = not box.place.repeated and _is_bare(box) and self._is_short(box)
+        return can_be_empty or has_fixed_caption or is_remark
+
+    def _is_short(self, part: Part) -> bool:
+        lengths = (_usual_length(inner) for inner in part.parts if inner.tag not in HEADINGS)
+        return max(lengths, default=0) < self._short_chars and not _is_section(part)
+
+    def _opens_like_a_title(self, part: Part) -> bool:
+        """Whether the first prose is a heading, or a brief slot that every page fills once."""
+        while part.prose and not part.hint and not part.text and part.tag not in HEADINGS:
+            part = next(inner for inner in part.parts if inner.prose)
+        place, pages = part.place, self._path[0].place.pages
+        is_single = place.is_slot and place.occurrences == place.pages == pages
+        is_brief = _usual_length(part) < _usual_length(self._paragraph)
+        return bool(part.prose) and (part.tag in HEADINGS or (is_single and is_brief))
+
+
+def _boxes(path: list[Part]) -> Iterator[list[Part]]:
+    """The paths from the root to each element that lays out the page, in page order."""
+    if path[-1].tag not in RUNNING_TEXT | HEADINGS:
         yield path
     for part in path[-1].parts:
         if part.parts:
-            yield from _containers([*path, part])
+            yield from _boxes([*path, part])
 
 
-def _prose_per_occurrence(path: list[Term]) -> float:
-    """Per occurrence, so that a long list of teasers or replies does not outweigh one article."""
-    single = (term for term in path if term.occurrences < LISTED_PER_PAGE * term.pages)
-    bonus = ARTICLE_BONUS if ARTICLE_TAGS.intersection(map(_tag, single)) else 1
-    return bonus * _prose(path[-1]) / path[-1].occurrences
+def _merit(path: list[Part]) -> tuple[float, int]:
+    """The weighted prose that a box's own slots usually hold, and what they hold on this page."""
+    box, paragraphs = path[-1], _paragraphs(path[-1])
+    slots = {id(own.place): own.place for part in paragraphs for own in part.texts() if own.prose}
+    usual = sum(slot.chars - slot.link_chars for slot in slots.values()) / box.place.occurrences
+    if not usual:
+        return 0, 0
+    hint = max((part.hint for part in path if part.hint and not _is_frame(part)), default=Hint.NONE)
+    if hint == Hint.PLAIN and (_is_bare(box) or box.place.pages == 1):
+        return 0, 0
+    if any(part.tag in ARTICLE_TAGS and not part.place.repeated for part in path):
+        usual *= ARTICLE_WEIGHT
+    if any(map(_is_reply, path)):
+        hint = max(hint, Hint.WEAK)
+    return usual * HINT_WEIGHTS[hint], sum(part.prose for part in paragraphs)
 
 
-def _prose(term: Term) -> int:
-    own = (part for part in term.parts if _tag(part) in PROSE)
-    return term.chars - term.link_chars + sum(map(_prose, own))
+def _paragraphs(box: Part) -> list[Part]:
+    """The running text of a box. Boxes of bare text count too if there is always a row of them."""
 
+    def is_paragraph(part: Part) -> bool:
+        if part.tag in RUNNING_TEXT:
+            return not any(map(_is_reply, part.parts))
+        is_leaf = all(inner.text for inner in part.parts) and part.tag not in HEADINGS
+        return is_leaf and part.place.repeated and not part.place.optional
 
-def _widened(path: list[Term]) -> Term:
-    """The enclosing article, or else the element that has this one's title or fellow sections."""
-    for term in reversed(path):
-        if _tag(term) == "article":
-            return _without_replies(term)
-    *ancestors, body = path
-    for parent in reversed(ancestors):
-        if any(_tag(inner) == "h1" for inner in _descendants(body)):
-            break
-        others = [part for part in parent.parts if part is not body]
-        is_section = body.label not in ("div", "td") and body.label in [o.label for o in others]
-        if is_section or body.repeated or parent.label == GROUP or not others:
-            body = parent
-        elif opening := _opening(parent.parts[: parent.parts.index(body)]):
-            return parent._replace(parts=[*opening, body])
-        else:
-            break
-    return body
+    filled = (part for part in box.parts if part.prose and part.hint < Hint.PLAIN)
+    return list(filter(is_paragraph, filled))
 
 
-def _without_replies(term: Term) -> Term:
-    """Articles inside the article are its readers' comments, or teasers for other ones."""
-    own = (part for part in term.parts if _tag(part) != "article")
-    return term._replace(parts=list(map(_without_replies, own))) if term.parts else term
+def _has_several_paragraphs(box: Part) -> bool:
+    return any(part.place.repeated for part in _paragraphs(box))
 
 
-def _opening(before: list[Term]) -> list[Term]:
-    """The titles among the parts `before` an article's body, and the prose that follows them."""
-    from_title = dropwhile(lambda part: not _is_title(part), before)
-    return [part for part in from_title if _is_title(part) or _tag(part) in PROSE]
+def _is_record(part: Part) -> bool:
+    """Whether `part` is one of a row of like boxes that are not sections of a text."""
+    if not part.place.repeated or part.tag in EXHIBITS | HEADINGS or _is_section(part):
+        return False
+    if part.tag == "li":
+        return any(inner.tag not in RUNNING_TEXT | EXHIBITS for inner in part.parts)
+    return part.tag not in RUNNING_TEXT
 
 
-def _is_title(term: Term) -> bool:
-    """A top heading, alone or in boxes that hold nothing else but the lead of an `h1`."""
-    tags = list(map(_tag, term.parts))
-    if _tag(term) in TITLE_TAGS or (tags[:1] == ["h1"] and PROSE.issuperset(tags)):
-        return True
-    return bool(tags) and all(map(_is_title, term.parts))
+def _is_reply(part: Part) -> bool:
+    """Whether `part` is a record with several fields, or one of which a page can have none."""
+    if not _is_record(part) or (part.label in ANONYMOUS and _has_top_heading(part)):
+        return False
+    fields = [field for field in part.place.parts.values() if not field.optional]
+    return len(fields) > 1 or (part.place.optional and part.label not in ANONYMOUS)
+
+
+def _is_section(part: Part) -> bool:
+    if len(part.parts) < 2 or (heading := part.parts[0]).tag not in SECTION_HEADINGS:
+        return False
+    return bool(heading.prose) or next(heading.texts()).is_template
+
+
+def _is_fellow(part: Part, other: Part) -> bool:
+    is_alike = part.place is other.place and part.label not in ANONYMOUS
+    return part is other or (is_alike and bool(part.prose))
+
 
+def _is_frame(part: Part) -> bool:
+    return wraps_article(part.tag, {inner.tag for inner in part.descendants()})
 
-def _blocks(term: Term) -> Iterator[tuple[int, str]]:
-    return (block for inner in _descendants(term) for block in inner.blocks)
 
+def _is_bare(box: Part) -> bool:
+    """Whether a box has its text outside of any paragraph, list, heading or exhibit."""
+    marked = (RUNNING_TEXT | HEADINGS | EXHIBITS) - {TEXT}
+    return not any(part.tag in marked for part in box.descendants())
 
-def _descendants(term: Term) -> Iterator[Term]:
-    yield term
-    for part in term.parts:
-        yield from _descendants(part)
+
+def _is_captioned(box: Part) -> bool:
+    heading = box.parts[0]
+    is_caption = heading.tag in HEADINGS - {"h1"}
+    return is_caption and all(FURNITURE_CAPTION.fullmatch(own.text) for own in heading.texts())
+
+
+def _is_top_heading(part: Part) -> bool:
+    return part.tag == "h1" and bool(part.prose)
+
+
+def _has_top_heading(part: Part) -> bool:
+    """In a named box it must be known to vary, or it could be the name of the site."""
+    if _is_top_heading(part):
+        return True
+    if part.hint:
+        return any(has_prose_slot(own.place) for own in part.descendants() if _is_top_heading(own))
+    return any(map(_has_top_heading, part.parts))
 
 
-def _tag(term: Term) -> str:
-    return read_label(term.label)[0]
+def _usual_length(part: Part) -> float:
+    """The mean length of the texts in the part's longest slot."""
+    slots = (own.place for own in part.texts() if own.prose)
+    return max((slot.chars / slot.occurrences for slot in slots), default=0)

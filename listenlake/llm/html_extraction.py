@@ -9,7 +9,7 @@ page or two. Its pages are divided by ever finer `layouts.signatures` until each
 fits, so every page is counted in exactly one wrapper, and is matched against that one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache, partial, reduce
 from itertools import count, groupby
 from operator import itemgetter
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm import layouts, tasks, wrappers
-from listenlake.llm.articles import LITERAL_PAGES, article_blocks
+from listenlake.llm.articles import article_blocks
 from listenlake.llm.html_tokens import tokenize
+from listenlake.llm.matching import LITERAL_PAGES, match
 from listenlake.llm.wrappers import Term
 from listenlake.operators.skew import spread_join
 
@@ -67,9 +68,10 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     Blocks are joined by line breaks, with character references decoded and white space reduced to
     single spaces. Wrappers are inferred from `pages` unless earlier `host_wrappers` are given.
 
-    Null or empty markup, or none with an article, gives the empty text. Pages without a host count
-    as one host. A page whose host or layout has no wrapper is judged alone. Of equally good places
-    the first is the article. A repeated row comes back each time. No rows give no rows.
+    Null or empty markup, or none with an article, gives the empty text, and a very long page is
+    read whole. Pages without a host count as one host. A page whose host or layout has no wrapper
+    is judged alone. Of equally good places the first is the article. A repeated row comes back each
+    time. Other columns are not read, whatever their names. No rows give no rows.
     """
     tasks.prepare_workers(pages.sparkSession)
     if host_wrappers is None:
@@ -91,14 +93,15 @@ def main_text(
     html: str, stored_wrapper: bytes | None = None, shared: Iterable[str] | None = None
 ) -> str:
     """The article of one page. The wrapper of a layout needs the page's `shared` words."""
-    page = _expression(html)
-    if shared is not None:
-        page = layouts.named_by(page, set(shared))
-    if stored_wrapper is not None:
-        page = wrappers.match(_opened(stored_wrapper), page)
+    rename = str if shared is None else _naming(shared)
+    page = match(list(tokenize(html)), stored_wrapper and _opened(stored_wrapper), rename)
     return "\n".join(article_blocks(page))
 
 
+def _naming(shared: Iterable[str]) -> Callable[[str], str]:
+    return partial(layouts.named_by, set(shared))
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(tasks.whole_text("url"), HOST, 1)).alias("host")
 
@@ -175,7 +178,7 @@ def _signed(parsed: DataFrame, words: DataFrame) -> DataFrame:
     @F.arrow_udf("page binary, layouts array<string>")
     def sign(stored: pa.Array, shared: pa.Array) -> pa.Array:
         opened = map(wrappers.from_bytes, stored.to_pylist())
-        pages = map(layouts.named_by, opened, map(set, shared.to_pylist()))
+        pages = map(wrappers.renamed, opened, map(_naming, shared.to_pylist()))
         rows = [(wrappers.to_bytes(page), layouts.signatures(page)) for page in pages]
         return pa.array(rows, SIGNED)
 

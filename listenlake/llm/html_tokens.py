@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -43,6 +44,9 @@ FURNITURE_WORDS = ADVERT_WORDS | set(
     " respond share sharing sidebar signup social subscribe toolbar widget".split()
 )
 
+# Stands among the words of an element that is hidden by an attribute or its style.
+UNDISPLAYED = "#hidden"
+
 # So many outer and so many inner levels are nested. Those between them only divide the text.
 MAX_DEPTH = 64
 
@@ -59,6 +63,15 @@ STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category|content(?=-sidebar))
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
+class Hint(IntEnum):
+    """How strongly an element's tag and name say that it is furniture."""
+
+    NONE = 0
+    WEAK = 1  # One of several words, as in `market-share` or `share-bar`.
+    PLAIN = 2  # All of its words.
+    CERTAIN = 3  # Its tag, or that it is not displayed.
+
+
 class Text(NamedTuple):
     """A block's text with single spaces, and how many of its characters lie in links."""
 
@@ -96,10 +109,15 @@ def tokenize(html: str) -> Iterator[Token]:
 
 
 @lru_cache(4096)
-def read_label(label: str) -> tuple[str, bool]:
-    """A label's tag, and whether the tag or a word of its name suggests furniture."""
-    words = label.split()
-    return words[0], words[0] != "main" and not FURNITURE_WORDS.isdisjoint(words)
+def read_label(label: str) -> tuple[str, Hint]:
+    """A label's tag, and its hint."""
+    tag, *words = label.split()
+    if tag in FURNITURE_TAGS or UNDISPLAYED in words:
+        return tag, Hint.CERTAIN
+    if tag == "main" or FURNITURE_WORDS.isdisjoint([tag, *words]):
+        return tag, Hint.NONE
+    is_plain = tag in FURNITURE_WORDS or FURNITURE_WORDS.issuperset(words)
+    return tag, Hint.PLAIN if is_plain else Hint.WEAK
 
 
 def wraps_article(tag: str, inner_tags: set[str]) -> bool:
@@ -121,8 +139,8 @@ def _shortened(tokens: list[Token]) -> Iterator[Token]:
             continue
         element = stack.pop()
         parent, label = stack[-1], kept[element.start]
-        tag, is_named = read_label(label)
-        is_furniture = tag in FURNITURE_TAGS or (is_named and not wraps_article(tag, element.tags))
+        tag, hint = read_label(label)
+        is_furniture = hint > (Hint.PLAIN if wraps_article(tag, element.tags) else Hint.WEAK)
         headings = element.headings if "header" in label.split() else []
         if element.levels >= MAX_DEPTH and is_furniture:
             kept[element.start :] = [label, *headings, None]
@@ -203,5 +221,5 @@ def _label(tag: str, attributes: str) -> str:
         if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
             words += NAME_WORD.findall(STATE_CLASS.sub("", value))
         elif name == "hidden" or (name == "style" and NOT_DISPLAYED.search(value)):
-            words.insert(0, "hidden")
+            words.insert(0, UNDISPLAYED)
     return " ".join([tag, *words]).lower()

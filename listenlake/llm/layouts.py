@@ -2,53 +2,39 @@
 
 from collections.abc import Collection, Iterator
 
-from xxhash import xxh3_64_hexdigest, xxh3_128_intdigest
+from xxhash import xxh3_64_hexdigest
 
-from listenlake.llm.html_tokens import FURNITURE_WORDS
-from listenlake.llm.wrappers import GROUP, Term
+from listenlake.llm.wrappers import Term
 
 # Pages are told apart by their elements down to each of these depths, and then by all of them.
 DEPTHS = (0, 1, 2, 3, 4, 6, 8, 16)
 
-# Pages with the same elements are dealt by so many bits of a hash of their arrangement.
-SHAPE_BITS = (1, 2, 4, 6, 8, 12, 16, 24, 128)
-
 
 def name_words(term: Term) -> set[str]:
     """The words that name the elements of an expression."""
-    return set(term.label.split()[1:]).union(*map(name_words, term.parts))
+    return set(term.label.split()[1:]).union(*map(name_words, term.parts.values()))
 
 
-def named_by(term: Term, shared: Collection[str]) -> Term:
-    """`term` with only `shared` words in its labels, and those that mark furniture."""
-    tag, *words = term.label.split()
-    label = " ".join([tag, *(word for word in words if word in shared or word in FURNITURE_WORDS)])
-    return term._replace(label=label, parts=[named_by(part, shared) for part in term.parts])
+def named_by(shared: Collection[str], label: str) -> str:
+    """The label with only its tag and its `shared` words."""
+    tag, *words = label.split()
+    return " ".join([tag, *(word for word in words if word in shared)])
 
 
 def signatures(page: Term) -> list[str]:
     """Ever finer names for the page's layout. The first is the same for all pages.
 
-    Pages that share the last align term by term, so their wrapper is no larger than one of them.
+    Pages that share the last have the same places, so their wrapper is no larger than one of them.
     """
-    places, shape = sorted(set(_places(page))), _shape(page)
-    traits = [[place for place in places if place[0] <= depth] for depth in DEPTHS] + [places]
-    traits += [shape % (1 << bits) for bits in SHAPE_BITS]
-    names = [""]
-    for trait in traits:
+    places, names = sorted(_places(page)), [""]
+    for trait in [[place for place in places if place[0] <= depth] for depth in DEPTHS] + [places]:
         names.append(xxh3_64_hexdigest(f"{names[-1]} {trait}".encode()))
     return names[1:]
 
 
 def _places(term: Term, depth: int = 0, above: str = "") -> Iterator[tuple[int, str]]:
     """The depth of each element and text, and a hash of the labels that lead to it."""
-    if term.label != GROUP:
-        above = xxh3_64_hexdigest(f"{above} {term.label}".encode())
-        yield depth, above
-        depth += 1
-    for part in term.parts:
-        yield from _places(part, depth, above)
-
-
-def _shape(term: Term) -> int:
-    return xxh3_128_intdigest(f"{term.label} {list(map(_shape, term.parts))}".encode())
+    path = xxh3_64_hexdigest(f"{above} {term.label}".encode())
+    yield depth, path
+    for part in term.parts.values():
+        yield from _places(part, depth + 1, path)

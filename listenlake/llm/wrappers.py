@@ -1,119 +1,99 @@
 """Union-free regular expressions over page tokens (Crescenzi, Mecca and Merialdo, 2001).
 
-A page is an expression that matches itself, with neighbouring parts of one shape folded into a
-repeated group. Aligning two expressions gives one that matches the pages of both: where texts
-differ, a literal becomes a slot, and a part that only one of them has becomes optional. Two
-wrappers align just like two pages, so those of separate tasks can be combined.
+Aligning two expressions gives one that matches the pages of both. Where texts differ, a literal
+becomes a slot. A part that only one of them has becomes optional. Where a stream returns to a part
+that it has passed, all that lies between becomes a repeated group, of any length.
+
+Among its siblings each label occurs once (Bex and others, 2006), so there is never a choice of what
+to align with what. What is learned about each place thus does not depend on the order of the pages,
+and the wrappers of separate tasks align just like pages do.
 """
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from difflib import SequenceMatcher
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 from listenlake.llm.html_tokens import Text, Token
 
+ROOT = "html"
 TEXT = "#text"
-GROUP = "#group"
-LONGEST_PERIOD = 4
 
 
 class Term(NamedTuple):
-    """A text, an element, or a group of neighbours, with what has been seen in its place.
+    """A text or an element, with what has been seen in its place.
 
-    A text has the hash of its only value so far as `literal`; without one it is a slot. `blocks`
-    are the positions and values of the texts of one page, which a wrapper does not keep.
+    A term is `tied` if it lies in one repeated group with the part before it; a round of a group
+    may skip parts. A text `is_slot` once it has had two values, and its `literals` are the hashes
+    of those that each of its `pages` has.
     """
 
     label: str
-    parts: Sequence["Term"] = ()
+    parts: Mapping[str, "Term"]
+    tied: bool = False
     optional: bool = False
     repeated: bool = False
     pages: int = 1
     occurrences: int = 1
     chars: int = 0
     link_chars: int = 0
-    literal: int | None = None
-    blocks: Sequence[tuple[int, str]] = ()
+    is_slot: bool = False
+    literals: frozenset[int] = frozenset()
 
     def size(self) -> int:
         """The number of terms."""
-        return 1 + sum(map(Term.size, self.parts))
+        return 1 + sum(map(Term.size, self.parts.values()))
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.parts))
         if self.label == TEXT:
-            inner = "#slot" if self.literal is None else "#literal"
-        elif self.label != GROUP:
-            inner = f"<{self.label}>{inner}</>"
-        sign = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-        return f"({inner}){sign}" if sign else inner
+            return "#slot" if self.is_slot else "#literal"
+        numbers = accumulate(not part.tied for part in self.parts.values())
+        groups = (list(group) for _, group in groupby(self.parts.values(), lambda _: next(numbers)))
+        return f"<{self.label}>{' '.join(map(_spelled, groups))}</>"
+
+
+def literal(text: str) -> int:
+    """The hash by which a wrapper knows a text."""
+    return xxh3_64_intdigest(text.encode())
 
 
 def page_expression(tokens: Iterable[Token]) -> Term:
     """The expression of one page."""
-    stack = [("html", [], [])]
-    for position, token in enumerate(tokens):
+    stack = [(ROOT, [])]
+    for token in tokens:
         if isinstance(token, str):
-            stack.append((token, [], []))
+            stack.append((token, []))
             continue
         if isinstance(token, Text):
-            seen = len(token.text), token.link_chars, xxh3_64_intdigest(token.text.encode())
-            term, shape = Term(TEXT, (), False, False, 1, 1, *seen, [(position, token.text)]), 0
+            seen = {"chars": len(token.text), "literals": frozenset([literal(token.text)])}
+            term = Term(TEXT, {}, link_chars=token.link_chars, **seen)
         else:
-            term, shape = _element(*stack.pop())
+            label, parts = stack.pop()
+            term = Term(label, _aligned([parts], on_one_page=True))
         stack[-1][1].append(term)
-        stack[-1][2].append(shape)
-    return _element(*stack.pop())[0]
+    return Term(ROOT, _aligned([stack[0][1]], on_one_page=True))
 
 
 def generalize(ours: Term, theirs: Term) -> Term:
     """A wrapper that matches whatever either of two terms with the same label matches."""
-    parts = [
-        generalize(one, other) if one and other else (one or other)._replace(optional=True)
-        for one, other in align(ours.parts, theirs.parts)
-    ]
-    return Term(
-        ours.label,
-        parts,
-        ours.optional or theirs.optional,
-        ours.repeated or theirs.repeated,
-        ours.pages + theirs.pages,
-        ours.occurrences + theirs.occurrences,
-        ours.chars + theirs.chars,
-        ours.link_chars + theirs.link_chars,
-        ours.literal if ours.literal == theirs.literal else None,
-    )
+    return _merged([ours, theirs], on_one_page=False)
 
 
-def match(wrapper: Term, page: Term) -> Term:
-    """The `page` with the counts of the `wrapper`. Parts that this lacks keep their own."""
-    parts = [
-        match(known, part) if known else part
-        for known, part in align(wrapper.parts, page.parts)
-        if part
-    ]
-    literal = page.literal if page.literal == wrapper.literal else None
-    return wrapper._replace(parts=parts, literal=literal, blocks=page.blocks)
-
-
-def align(
-    ours: Sequence[Term], theirs: Sequence[Term]
-) -> Iterable[tuple[Term | None, Term | None]]:
-    """Both sequences in order, with terms that correspond side by side and None beside the rest."""
-    if _labels(ours) == _labels(theirs):
-        return zip(ours, theirs)
-    return _paired(_regrouped(ours, theirs), _regrouped(theirs, ours), depth=2)
+def renamed(page: Term, rename: Callable[[str], str]) -> Term:
+    """The expression of one page under other labels, of which some may now be equal."""
+    parts = [renamed(part, rename) for part in page.parts.values()]
+    return page._replace(label=rename(page.label), parts=_aligned([parts], on_one_page=True))
 
 
 def to_bytes(wrapper: Term) -> bytes:
     """The wrapper as compressed JSON."""
 
     def plain(term: Term) -> list:
-        return [term.label, list(map(plain, term.parts)), *term[2:-1]]
+        return [term.label, [*map(plain, term.parts.values())], *term[2:-1], sorted(term.literals)]
 
     return zlib.compress(json.dumps(plain(wrapper)).encode())
 
@@ -122,83 +102,75 @@ def from_bytes(stored: bytes) -> Term:
     """The reverse of `to_bytes`."""
 
     def term(plain: list) -> Term:
-        return Term(plain[0], list(map(term, plain[1])), *plain[2:])
+        parts = {part[0]: term(part) for part in plain[1]}
+        return Term(plain[0], parts, *plain[2:-1], frozenset(plain[-1]))
 
     return term(json.loads(zlib.decompress(stored)))
 
 
-def _element(label: str, parts: list[Term], shapes: list[int]) -> tuple[Term, int]:
-    """The element with its repeats folded, and a hash of its shape."""
-    for period in range(1, LONGEST_PERIOD + 1):
-        if len(parts) < 2 * period:
-            break
-        parts, shapes = map(list, zip(*_folded(parts, shapes, period)))
-    return Term(label, parts), hash((label, *shapes))
-
-
-def _folded(parts: list[Term], shapes: list[int], period: int) -> Iterator[tuple[Term, int]]:
-    start = 0
-    while start < len(parts):
-        unit, end = shapes[start : start + period], start + period
-        while shapes[end : end + period] == unit:
-            end += period
-        if end == start + period:
-            yield parts[start], shapes[start]
-            start += 1
-            continue
-        places = [_overlaid(parts[first:end:period]) for first in range(start, start + period)]
-        if period == 1:
-            yield places[0]._replace(repeated=True), unit[0]
-        else:
-            times = (end - start) // period
-            yield Term(GROUP, places, repeated=True, occurrences=times), hash(tuple(unit))
-        start = end
-
-
-def _overlaid(terms: Sequence[Term]) -> Term:
-    """One term for several of the same shape on one page."""
-    labels, parts, _, repeated, _, occurrences, chars, link_chars, literals, blocks = zip(*terms)
+def _merged(terms: Sequence[Term], on_one_page: bool) -> Term:
+    if len(terms) == 1:
+        return terms[0]
+    each = Term(*zip(*terms))
     return Term(
-        labels[0],
-        list(map(_overlaid, zip(*parts))),
-        repeated=any(repeated),
-        occurrences=sum(occurrences),
-        chars=sum(chars),
-        link_chars=sum(link_chars),
-        literal=literals[0] if len(set(literals)) == 1 else None,
-        blocks=[block for own in blocks for block in own],
+        each.label[0],
+        _aligned([list(parts.values()) for parts in each.parts], on_one_page),
+        optional=any(each.optional),
+        repeated=any(each.repeated),
+        pages=1 if on_one_page else sum(each.pages),
+        occurrences=sum(each.occurrences),
+        chars=sum(each.chars),
+        link_chars=sum(each.link_chars),
+        is_slot=any(each.is_slot) or len(set(each.literals)) > 1,
+        literals=(frozenset.union if on_one_page else frozenset.intersection)(*each.literals),
     )
 
 
-def _regrouped(terms: Sequence[Term], others: Sequence[Term]) -> list[Term]:
-    """Where `others` have a repeated group, a single occurrence in `terms` becomes a group too."""
-    terms = list(terms)
-    for labels in (_labels(other.parts) for other in others if other.label == GROUP):
-        for start in range(len(terms)):
-            if _labels(run := terms[start : start + len(labels)]) == labels:
-                first = run[0]
-                group = Term(GROUP, run, pages=first.pages, occurrences=first.occurrences)
-                terms[start : start + len(labels)] = [group]
-    return terms
-
-
-def _paired(ours: list[Term], theirs: list[Term], depth: int) -> Iterator[tuple]:
-    """Pair terms that begin alike down to `depth`, and those in between by less."""
-    if depth < 0 or not ours or not theirs:
-        yield from ((term, None) for term in ours)
-        yield from ((None, term) for term in theirs)
-        return
-    keys = ([_beginning(term, depth) for term in terms] for terms in (ours, theirs))
-    for kind, *ends in SequenceMatcher(None, *keys).get_opcodes():
-        sides = ours[ends[0] : ends[1]], theirs[ends[2] : ends[3]]
-        yield from zip(*sides) if kind == "equal" else _paired(*sides, depth - 1)
-
-
-def _beginning(term: Term, depth: int) -> tuple[str, ...]:
-    if term.label == GROUP:
-        return GROUP, *_labels(term.parts)
-    return term.label, *(_beginning(term.parts[0], depth - 1) if depth and term.parts else ())
-
-
-def _labels(terms: Sequence[Term]) -> list[str]:
-    return [term.label for term in terms]
+def _aligned(sequences: Sequence[Sequence[Term]], on_one_page: bool) -> dict[str, Term]:
+    """The parts of an expression that matches each of `sequences`."""
+    if len(sequences) == 1 and len(sequences[0]) < 2 or not any(sequences):
+        return {term.label: term for term in sequences[0]}
+    found, holders = defaultdict(list), Counter()
+    for sequence in sequences:
+        holders.update({term.label for term in sequence})
+        for term in sequence:
+            found[term.label].append(term)
+    ranks = _ranks(sequences)
+    parts = {}
+    for label, tied in zip(ranks, _ties(sequences, ranks)):
+        term = _merged(found[label], on_one_page)
+        optional = term.optional or holders[label] < len(sequences)
+        repeated = term.repeated or holders[label] < len(found[label])
+        parts[label] = Term(label, term.parts, tied, optional, repeated, *term[5:])
+    return parts
+
+
+def _ranks(sequences: Sequence[Sequence[Term]]) -> dict[str, int]:
+    """The labels in order. One that is new goes right behind the last one that has matched."""
+    places = {}
+    for number, sequence in enumerate(sequences):
+        matched = ()
+        for step, term in enumerate(sequence):
+            if term.label in places:
+                matched = places[term.label]
+            else:
+                places[term.label] = (*matched, -number, step)
+    return {label: rank for rank, label in enumerate(sorted(places, key=places.get))}
+
+
+def _ties(sequences: Sequence[Sequence[Term]], ranks: dict[str, int]) -> list[bool]:
+    """Whether each rank shares a group with the one before: a step leads back across both."""
+    opened = [0] * (len(ranks) + 1)
+    for one, following in (pair for sequence in sequences for pair in pairwise(sequence)):
+        start, end = ranks[one.label], ranks[following.label]
+        if following.tied or end < start:
+            opened[min(start, end) + 1] += 1
+            opened[max(start, end) + 1] -= 1
+    return [groups > 0 for groups in accumulate(opened)]
+
+
+def _spelled(group: Sequence[Term]) -> str:
+    inner = " ".join(map(str, group))
+    optional, repeated = all(term.optional for term in group), len(group) > 1 or group[0].repeated
+    sign = ["", "?", "+", "*"][optional + 2 * repeated]
+    return f"({inner}){sign}" if sign else inner

@@ -12,9 +12,11 @@ from hypothesis import strategies as st
 from listenlake.llm import layouts, queries, wrappers
 from listenlake.llm.html_extraction import MAX_TERMS, extract_main_text, infer_wrappers, main_text
 from listenlake.llm.html_tokens import Text, tokenize
+from listenlake.llm.matching import match
 from tests.llm.corpora import by_id, prose, stored_rows, with_clashes
 
 MARKUP = "<p> </p> <div> </div> <li> <h2> </h2> <br> <!-- --> <script> a b < \"".split()
+ANY_PAGE = st.lists(st.sampled_from(MARKUP), max_size=40).map("".join)
 
 
 def expression(markup: str) -> wrappers.Term:
@@ -36,13 +38,10 @@ def test_mismatches_become_slots_options_and_repeats():
 
 
 @settings(deadline=None)
-@given(*[st.lists(st.sampled_from(MARKUP), max_size=40).map("".join)] * 3)
+@given(ANY_PAGE, ANY_PAGE, ANY_PAGE)
 def test_matching_keeps_every_text_of_any_page(first, second, page):
-    def blocks(term: wrappers.Term) -> list:
-        return [*term.blocks, *(block for part in term.parts for block in blocks(part))]
-
     wrapper = wrappers.generalize(expression(first), expression(second))
-    found = [text for _, text in sorted(blocks(wrappers.match(wrapper, expression(page))))]
+    found = [part.text for part in match(list(tokenize(page)), wrapper).texts()]
     assert found == [token.text for token in tokenize(page) if isinstance(token, Text)]
     main_text(page, wrappers.to_bytes(wrapper))
 
@@ -171,11 +170,33 @@ def test_every_page_counts_on_hosts_that_outgrow_one_wrapper(spark, cramped_spar
     assert all(term.size() <= MAX_TERMS for host, term in terms if host != "large-pages.example")
 
 
-def test_only_the_finest_layouts_go_by_arrangement():
-    one, alike, other = map(expression, ["<h1>a</h1><p>b", "<h1>c</h1><p>d", "<p>b<h1>a</h1>"])
+def test_pages_with_the_finest_layout_in_common_need_no_larger_wrapper():
+    pages = "<h1>a</h1><p>b", "<p>c<h1>d</h1><p>e", "<h1><p>b</h1><p>"
+    one, alike, other = map(expression, pages)
     assert layouts.signatures(one) == layouts.signatures(alike)
+    assert wrappers.generalize(one, alike).size() == one.size()
     same = [a == b for a, b in zip(layouts.signatures(one), layouts.signatures(other))]
-    assert all(same[: -len(layouts.SHAPE_BITS)]) and not same[-1]
+    assert same[:2] == [True, True] and not any(same[2:])
+
+
+def test_a_group_of_any_length_is_folded():
+    group = "".join(f"<div class={name_of(n)}>a</div>" for n in range(300))
+    spelled = str(expression(f"<h1>T</h1>{group * 3}<p>End"))
+    assert spelled.count("(") == 1 and spelled.count("<div") == 300 and ")+ <p>" in spelled
+
+
+@settings(deadline=None)
+@given(st.lists(ANY_PAGE, min_size=1), st.randoms())
+def test_what_is_learned_does_not_depend_on_the_order_of_the_pages(pages, rng):
+    def facts(term: wrappers.Term) -> tuple:
+        return term._replace(tied=None, parts={k: facts(part) for k, part in term.parts.items()})
+
+    terms = list(map(expression, pages))
+    in_order = reduce(wrappers.generalize, terms)
+    while len(terms) > 1:
+        rng.shuffle(terms)
+        terms.append(wrappers.generalize(terms.pop(), terms.pop()))
+    assert facts(terms[0]) == facts(in_order)
 
 
 def texts_of_one_host(pages: list[str]) -> list[str]:
@@ -227,6 +248,99 @@ def test_layouts(layout):
     assert texts_of_one_host(pages) == list(map("\n".join, articles))
 
 
+def host_of(layout: str, rng: random.Random, pages: int = 8) -> tuple[list[str], list[str]]:
+    """Pages and their articles. `[n-m:…]` is repeated, `+n` is n words to keep and `-n` to drop."""
+
+    def repeat(found: re.Match) -> str:
+        return found[3] * (int(found[1]) + number % (int(found[2]) - int(found[1]) + 1))
+
+    def fill(found: re.Match) -> str:
+        text = prose(rng, rng.randint(int(found[2]) // 2 + 1, 3 * int(found[2]) // 2))
+        articles[-1] += [text] * (found[1] == "+")
+        return text
+
+    markups, articles = [], []
+    for number in range(pages):
+        articles.append([])
+        repeated = re.sub(r"\[(\d+)-(\d+):(.*?)\]", repeat, layout)
+        markups.append(re.sub(r"(?<=>)([+-])(\d+)", fill, repeated))
+    return markups, list(map("\n".join, articles))
+
+
+TITLE, BODY = "<h1>+6</h1>", "[2-5:<p>+30</p>]"
+ARTICLES = {
+    "a body with a furniture word": f"{TITLE}<div class='prose overflow-hidden'>{BODY}</div>",
+    "a body with only furniture words": f"{TITLE}<div class='share widget'>{BODY}</div>",
+    "sections with furniture words": (
+        f"{TITLE}{BODY}<section id=market-share><h2>+2</h2><p>+8</section>"
+        "<section id=related-work><p>+25</section>"
+    ),
+    "intro, body and closing": (
+        f"{TITLE}<div class=a><p>+15</div><div class=b>{BODY}</div><div class=c><p>+8</div>"
+    ),
+    "two bodies around an advert": (
+        f"{TITLE}<div class=b>{BODY}</div><div class=werbung>-4</div><div class=b><p>+30</div>"
+    ),
+    "list items that are links": (
+        f"{TITLE}{BODY}<ul><li>+4<li><a href=/>+3</a></ul><ol>[1-3:<li><a href=/>+3</a>]</ol>"
+    ),
+    "comments with authors": (
+        f"{TITLE}{BODY}<div class=kommentare><h3>Kommentare</h3>"
+        "[1-9:<div class=k><div class=wer>-2</div><p>-60</div>]</div>"
+    ),
+    "comments in plain boxes": f"{TITLE}{BODY}<div class=kommentare>[1-6:<div><p>-30</div>]</div>",
+    "comments in a list": f"{TITLE}{BODY}<ol class=avis>[1-9:<li><div>-2</div><p>-40]</ol>",
+    "comments as paragraphs": f"{TITLE}{BODY}<div class=kommentare>[0-3:<p>-30]</div>",
+    "notices among the paragraphs": (
+        f"{TITLE}{BODY}<p class=x>Abonnieren Sie uns.</p><p>+30</p><p>Danke fürs Lesen.</p>"
+    ),
+    "tables, figures and quotes": (
+        f"{TITLE}{BODY}<div class=t><table>[1-4:<tr><td>+1<td><a href=/>+1</a>]</table></div>"
+        "[0-2:<figure><figcaption>+5</figure>][0-1:<blockquote><p>+9</blockquote><pre>+4</pre>]"
+    ),
+    "sections in boxes": f"{TITLE}<p>+20</p>[1-4:<div class=s><h2>+3</h2><p>+30<p>+30</div>]",
+    "boxed paragraphs": f"{TITLE}<p>+40</p><div class=b>[2-7:<div class=p><p>+25</div>]</div>",
+    "many paragraphs": f"{TITLE}[190-197:<h2>+2</h2><p>+9<p>+9]<div class=n><p>Drucken</div>",
+}
+
+
+@pytest.mark.parametrize("article", ARTICLES)
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_the_wrapper_tells_the_article_from_what_lies_in_it(article, tag):
+    layout = (
+        f"<div class=oben><ul>[3-5:<li><a href=/>-2</a>]</ul></div><{tag} class=mitte>"
+        f"{ARTICLES[article]}</{tag}><div class=unten><p>Alle Rechte vorbehalten</div>"
+    )
+    pages, articles = host_of(layout, random.Random(article))
+    assert texts_of_one_host(pages) == articles
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_hosts_with_random_names_and_no_semantic_tags(seed):
+    def box(*content: str, tag: str = "div") -> str:
+        name = f" class={name_of(rng.randrange(10**6))}" * (tag == "div")
+        return f"<{tag}{name}>{''.join(content)}</{tag}>"
+
+    def some(*parts: str) -> str:
+        return "".join(rng.sample(parts, rng.randint(0, len(parts))))
+
+    def maybe_boxed(content: str) -> str:
+        return rng.choice([content, box(content), box(box(content))])
+
+    rng = random.Random(seed)
+    heading, paragraph = rng.choice([("h1", "p"), ("h2", "p"), ("div", "p"), ("div", "div")])
+    menu, teasers = (box("[3-6:", box(f"<a href=/>-{words}</a>"), "]") for words in (2, 9))
+    notice, legal, appeal = (box(box(prose(rng, 90), tag=paragraph)) for _ in range(3))
+    comments = box(f"[{rng.randint(0, 1)}-7:", box(box("-2"), box("-35", tag=paragraph)), "]")
+    title = maybe_boxed(box("+6", tag=heading))
+    body = maybe_boxed(f"[2-6:{box('+35', tag=paragraph)}]")
+    inside, outside = rng.sample([comments, ""], 2)
+    article = box(title, body, some(appeal, inside))
+    layout = some(menu, notice) + maybe_boxed(article + some(teasers, outside)) + some(legal)
+    pages, articles = host_of(maybe_boxed(layout), rng)
+    assert texts_of_one_host(pages) == articles
+
+
 @pytest.mark.parametrize(
     "opening",
     [
