@@ -72,7 +72,8 @@ def spanning_links(
 ) -> DataFrame:
     """Edges from `source` to `target` that have the same components as all links together."""
     members = tasks.settle(cell_members(profiles))
-    wanted = texts.join(members, "doc_id", "left_semi")
+    # Members grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
+    wanted = texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi")
     contents = tasks.settle(wanted.join(profiles.select("doc_id", "prefixes"), "doc_id"))
     crowds = members.groupBy("leader").agg(
         F.count_if("is_host").alias("hosts"),
@@ -135,7 +136,7 @@ def _connect(cells: DataFrame, contents: DataFrame, similarity: Similarity) -> D
         roots = Cell(*documents, similarity).roots(np.array(sides)) if len(sides) > 1 else [0]
         return zip(leaders, doc_ids, (doc_ids[root] for root in roots))
 
-    members = cells.join(contents, "doc_id").select(
+    members = contents.join(cells.hint("shuffle_hash"), "doc_id").select(
         "leader", "row", "column", "late", "doc_id", "side", "size", "reach", "prefixes", "text"
     )
     return map_cells(members, ["late", "doc_id"], connect, "leader", "doc_id", "root")
