@@ -9,8 +9,8 @@ of which starts a new sequence. That costs half a sequence of padding per stretc
 the plan is optimal, however long it is: cuts are given out once no later text can change them.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -164,20 +164,19 @@ def _best_previous(positions: np.ndarray, penalties: np.ndarray, layout: Layout)
 
     The queue holds the cuts that are still within reach, in order of position and of cost.
     """
-    capacity, unpadded = layout.capacity, defaultdict(list)
-    for size in (1 << power for power in range((capacity - 1).bit_length())):
-        found, starts = arrays.find(positions, positions - size)
-        for end, start in zip(np.flatnonzero(found).tolist(), starts.tolist()):
-            unpadded[end].append((start, size + layout.short_penalty))
+    capacity, unpadded = layout.capacity, _unpadded_sequences(positions, layout)
+    end, start, step = next(unpadded)
     positions, penalties = positions.tolist(), penalties.tolist()
     previous, costs, queue = [0] * len(positions), [0] * len(positions), deque([0])
     for index in range(1, len(positions)):
-        while positions[index] - positions[queue[0]] > capacity:
+        earliest = positions[index] - capacity
+        while positions[best := queue[0]] < earliest:
             queue.popleft()
-        best, cost = queue[0], costs[queue[0]] + capacity
-        for start, step in unpadded.get(index, ()):
+        cost = costs[best] + capacity
+        while end == index:
             if costs[start] + step < cost:
                 best, cost = start, costs[start] + step
+            end, start, step = next(unpadded)
         previous[index] = best
         costs[index] = cost = cost + penalties[index]
         while queue and costs[queue[-1]] >= cost:
@@ -186,6 +185,16 @@ def _best_previous(positions: np.ndarray, penalties: np.ndarray, layout: Layout)
     return previous
 
 
+def _unpadded_sequences(positions: np.ndarray, layout: Layout) -> Iterator[tuple[int, int, int]]:
+    """The end, start and cost of each possible one in order of its end, and then one of no end."""
+    sizes = 1 << np.arange((layout.capacity - 1).bit_length())
+    wanted = positions - sizes[:, None]
+    starts = positions.searchsorted(wanted)
+    ends, kinds = np.nonzero((positions[starts] == wanted).T)
+    columns = ends, starts[kinds, ends], sizes[kinds] + layout.short_penalty
+    return zip(*([*column.tolist(), -1] for column in columns))
+
+
 def _stored_place(documents: DataFrame) -> Column:
     """Spark names a file after the task that wrote it, and numbers the files of one task."""
     stored = documents.metadataColumn("_metadata")
