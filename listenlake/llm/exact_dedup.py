@@ -55,7 +55,8 @@ def exact_duplicates(documents: DataFrame, table_bytes: int = 64 << 20) -> DataF
     one text if that is longer.
 
     A null text is the empty text. Exactly one row of each group is kept, also if rows are repeated.
-    A null id ranks below all others. No rows give no rows.
+    A null id ranks below all others. Other columns are not read, whatever their names. No rows give
+    no rows.
     """
     folder = scratch_folder(documents.sparkSession, "spill")
     member = "doc_id long, delegate long, hash long"

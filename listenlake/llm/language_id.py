@@ -97,7 +97,8 @@ def language_of(
 
     A text is rejected if its cosine is under `min_closeness`, or less than that if it is short; it
     still names the nearest language. Null and texts without a letter are `und`, score 0 and are
-    rejected. Ties go to the first language in the alphabet. Nothing is shuffled.
+    rejected. A very long text counts to its end, and a repeated one is judged each time. Ties go to
+    the first language in the alphabet. No other column is read, and nothing is shuffled.
     """
     tasks.prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)

@@ -65,9 +65,10 @@ def judge_documents(
     `failed_rules` and `kept`. In a stratum with too few labels to certify any cutoffs, the slack is
     null and only the base rules apply.
 
-    A null text has no words and fails the base rules. Null is a stratum like any other. A repeated
-    row is judged each time but is one example. Labels with a null are ignored, and of differing
-    ones the lowest counts. A value equal to its cutoff passes. No rows give no rows.
+    A null or empty text has no words and fails the base rules, and a very long one is measured
+    whole. Null is a stratum like any other. A repeated row is judged each time but is one example.
+    Labels with a null are ignored, and of differing ones the lowest counts. A value equal to its
+    cutoff passes. Other columns are not read, whatever their names. No rows give no rows.
     """
     measured = materialize(measure_texts(documents, stratum))
     cutoffs = materialize(certify_cutoffs(measured, labels, guarantee))

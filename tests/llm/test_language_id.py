@@ -1,5 +1,9 @@
+import math
 import random
+import re
+import statistics
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -18,6 +22,51 @@ def verdicts(spark, model, texts: list[str | None]) -> list[tuple]:
     return [tuple(found[n][1]) for n in range(len(texts))]
 
 
+def ngrams_of(text: str) -> Counter:
+    spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    return Counter(spaced[at : at + n] for n in (2, 3, 4) for at in range(len(spaced) - n + 1))
+
+
+def unit(vector: dict) -> Counter:
+    length = math.hypot(*vector.values())
+    return Counter({gram: weight / length for gram, weight in vector.items()})
+
+
+def cosine(one: Counter, other: Counter) -> float:
+    return sum(weight * other[gram] for gram, weight in one.items())
+
+
+def test_scores_and_rejections_equal_those_of_spelled_out_vectors(spark):
+    def vector(text: str) -> Counter:
+        counts = ngrams_of(text).items()
+        return unit({g: n * (1 + math.log((1 + len(rows)) / (1 + df[g]))) for g, n in counts})
+
+    rng = random.Random(2)
+    kinds = [(LATIN, "aa"), (CYRILLIC, "aa"), (OTHER, "bb"), ("աբ գդ եզ", "bb")]
+    rows = [(n, prose(rng, 20, kind), lang) for n, (kind, lang) in enumerate(kinds * 15)]
+    df = Counter(gram for _, text, _ in rows for gram in ngrams_of(text))
+    means = [unit(sum((vector(row[1]) for row in rows[n::4]), Counter())) for n in range(4)]
+    centroids = {"aa": means[:2], "bb": means[2:]}
+
+    def closeness(text: str, lang: str) -> float:
+        return max(cosine(vector(text), centroid) for centroid in centroids[lang])
+
+    def spread(lang: str) -> float:
+        own = (text for _, text, its_lang in rows if its_lang == lang)
+        return statistics.median(ngrams_of(t).total() * (closeness(t, lang) ** -2 - 1) for t in own)
+
+    mixes = [(kind, words, n) for kind, _ in kinds for words in (2, 30) for n in (0, 60)]
+    texts = [f"{prose(rng, words, kind)} {prose(rng, n, FOREIGN)}" for kind, words, n in mixes]
+    model = fit_languages(documents_of(spark, rows), centroids_per_language=2)
+    found = verdicts(spark, model, texts)
+    assert {rejected for *_, rejected in found} == {False, True}
+    for text, (lang, score, rejected) in zip(texts, found):
+        # The model hashes its n-grams, and a few of them collide.
+        assert score == pytest.approx(max(closeness(text, own) for own in centroids), abs=0.02)
+        assert score == pytest.approx(closeness(text, lang), abs=0.02)
+        assert rejected == (score < 0.4 / (1 + spread(lang) / ngrams_of(text).total()))
+
+
 def test_held_out_documents_are_recognised_and_good_ones_accepted(spark, small_folder):
     found = by_id(queries.predicted_languages(spark, small_folder))
     documents = stored_rows(small_folder)

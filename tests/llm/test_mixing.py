@@ -1,12 +1,16 @@
 import math
 import random
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+from xxhash import xxh64_intdigest
 
+from listenlake.llm import queries
 from listenlake.llm.mixing import Recipe, mix_sources, source_weights
 from tests.comparing import physical_plan
-from tests.llm.corpora import ODD_TEXTS, documents_of
+from tests.llm.corpora import ODD_TEXTS, documents_of, stored_rows
 
 TOKENS = {"web": 9000, "books": 900, None: 100}
 
@@ -20,6 +24,52 @@ def weights_for(spark, recipe: Recipe) -> tuple[float, dict]:
     return rows[0].exponent, weights
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's xxhash64, which seeds the hash of each value with that of the one before."""
+    seed = 42
+    for value in values:
+        seed = xxh64_intdigest(value, seed)
+    return int.from_bytes(seed.to_bytes(8), signed=True)
+
+
+def read_one_by_one(source: str, tokens: dict[int, int], budget: float) -> list[tuple]:
+    """The id, epoch and position of each reading of one source, until its budget is spent."""
+    seed, blocks, readings, spent = bytes(4), math.ceil(len(tokens) / 64), [], 0
+
+    def turn(doc_id: int) -> tuple[int, int]:
+        shuffled = spark_hash(seed, struct.pack("<q", doc_id))
+        block = struct.pack("<i", epoch), struct.pack("<q", shuffled % blocks)
+        return spark_hash(seed, source.encode(), *block), shuffled
+
+    for epoch in count():
+        for doc_id in sorted(tokens, key=turn):
+            if spent + tokens[doc_id] / 2 >= budget:
+                return readings
+            readings.append((doc_id, epoch, pytest.approx((spent + tokens[doc_id] / 2) / budget)))
+            spent += tokens[doc_id]
+
+
+def test_the_query_equals_reading_each_source_one_by_one(spark, small_folder):
+    tokens = defaultdict(dict)
+    for row in stored_rows(small_folder):
+        tokens[row["source"]][row["doc_id"]] = len(row["text"].encode().split()) + 1
+    sizes = {source: sum(own.values()) for source, own in tokens.items()}
+
+    def budgets(exponent: float) -> dict[str, float]:
+        scale = sum(sizes.values()) / sum(size**exponent for size in sizes.values())
+        return {source: scale * size**exponent for source, size in sizes.items()}
+
+    def most_epochs(exponent: float) -> float:
+        return max(budget / sizes[source] for source, budget in budgets(exponent).items())
+
+    reads = queries.source_mixture(spark, small_folder).orderBy("position").collect()
+    (exponent,) = {read.exponent for read in reads}
+    assert most_epochs(exponent) <= queries.TRAINING_MIX.max_epochs < most_epochs(exponent - 1e-6)
+    for source, budget in budgets(exponent).items():
+        own = [(read.doc_id, read.epoch, read.position) for read in reads if read.source == source]
+        assert own == read_one_by_one(source, tokens[source], budget)
+
+
 def test_bisection_meets_the_target_entropy(spark):
     _, weights = weights_for(spark, Recipe(target_entropy=0.8, max_epochs=100))
     entropy = -sum(weight * math.log(weight) for weight in weights.values())

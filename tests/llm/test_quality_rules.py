@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from listenlake.llm import queries
 from listenlake.llm.quality_rules import (
+    LEAST_SPREAD,
+    RULES,
+    SLACKS,
     Guarantee,
     binomial_cdf,
     certify_cutoffs,
@@ -79,6 +82,39 @@ def test_cutoffs_keep_unlabelled_good_documents_and_reject_junk(spark, large_fol
     assert sum(junk) < 0.2 * len(junk)
 
 
+def test_the_slack_is_the_one_that_trying_all_of_them_certifies(spark):
+    rng = random.Random(4)
+    # Made up for the test: the more symbols a text has, the likelier it is labelled junk.
+    symbols = [int(rng.expovariate(0.5)) + 25 * (n % 7 == 0) * rng.random() for n in range(400)]
+    rows = [(n, prose(rng, 40) + "#" * int(count), "aa") for n, count in enumerate(symbols)]
+    measured = measure_texts(documents_of(spark, rows))
+    held_out = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("held_out")
+    examples = measured.select("*", held_out, (F.col("doc_id") % 7 > 0).alias("good")).collect()
+
+    def ratio(row, rule: str) -> float:
+        return row[RULES[rule][0]] / max(1, row[RULES[rule][1]])
+
+    def cutoff(rule: str, slack: float) -> float:
+        usual = sorted(ratio(row, rule) for row in examples if row.good and not row.held_out)
+        middle, high = (usual[math.ceil(share * len(usual)) - 1] for share in (0.5, 0.99))
+        return middle + slack * (high - middle + LEAST_SPREAD)
+
+    certified = []
+    for slack in SLACKS:
+        cutoffs = {rule: cutoff(rule, slack) for rule in RULES}
+        outcomes = Counter(
+            (row.good, any(ratio(row, rule) > cutoffs[rule] for rule in RULES))
+            for row in examples
+            if row.held_out
+        )
+        if exact_cdf(outcomes[True, True], outcomes[True, True] + outcomes[True, False]) <= 0.05:
+            certified.append((outcomes[True, True] + outcomes[False, False], slack, cutoffs))
+    labels = labels_of(spark, [(row.doc_id, int(row.good)) for row in examples])
+    (chosen,) = certify_cutoffs(measured, labels, Guarantee()).collect()
+    _, slack, cutoffs = min(certified)
+    assert (chosen.slack, chosen.cutoffs.asDict()) == (slack, pytest.approx(cutoffs))
+
+
 def test_the_error_level_is_divided_among_the_strata(spark):
     rng = random.Random(2)
     rows = [(n, prose(rng, 30), "main" if n < 110 else f"rare{n % 9}") for n in range(200)]
