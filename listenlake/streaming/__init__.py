@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Input counts however late it comes, so there are no watermarks. What has been seen is therefore
-kept in stored tables, of which a batch reads only its own time span, and not in executors' state.
-Spark repeats a batch after a stop, and every job gives the same tables when it does.
+Input counts however late it comes, so no watermark drops a row. What has been seen is therefore
+kept in stored tables, of which a batch reads only its own time span; Spark's state holds only
+timers. Spark repeats a batch after a stop, and every job gives the same tables when it does.
 """

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from listenlake.functions.times import later_by, micros, utc_month
 from listenlake.operators.lookups import succeeded
 from listenlake.operators.skew import spread_join
-from listenlake.schemas import BIGINT, INSTANT, LISTENER_KEY, RESPONSE, record
+from listenlake.schemas import BIGINT, INSTANT, RESPONSE, record
 from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources.landing import RECENT_PAGES, watch_feed
 from listenlake.sources.warehouse import StoredTable, open_table
@@ -79,7 +79,7 @@ def stream_poll_outages(
     def store(news: DataFrame, batch_id: int) -> None:
         update_outages(news, location, allowed)
 
-    return start(with_expiries(polls, LISTENER_KEY, fetched_at, deadline), store, checkpoint, pace)
+    return start(with_expiries(polls, "listener_id", fetched_at, deadline), store, checkpoint, pace)
 
 
 def update_outages(news: DataFrame, location: str, allowed: timedelta) -> None:

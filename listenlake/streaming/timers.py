@@ -1,12 +1,14 @@
 """Timers on a feed's own clock, for noticing that nothing has arrived for a key.
 
-Each key's deadline is Spark state with an event-time timeout, so it survives a restart, and a batch
-only pays for the keys that it touches or that expire. The watermark serves as the clock, but makes
-no row late: it is read off one branch of the stream, and rows reach the state undated by another.
+Deadlines are Spark state with event-time timeouts, so they survive a restart. A call into Python
+costs milliseconds, so keys are hashed into groups, each with arrays of its deadlines and a timeout
+at the earliest. The watermark serves as the clock, but makes no row late: it is read off one branch
+of the stream, and rows reach the state undated by another.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,35 +20,37 @@ from listenlake.workers import ship_library
 # Timeouts go by milliseconds, so a microsecond is passed off as one. That reaches the year 2255.
 LAST_TICK = 9 * 10**15
 
+# A timer takes 16 bytes, so a billion keys make groups of 4 MB.
+GROUPS = 4096
+TIMER = ["key", "deadline"]
 
-def with_expiries(
-    rows: DataFrame, key: Sequence[str], clock: Column, deadline: Column
-) -> DataFrame:
-    """The stream `rows`, and a row with only the `key` whenever that key's deadline has passed.
 
-    A key's deadline is the latest non-null `deadline` of its rows. It has passed once the greatest
-    `clock` of all rows is later, and the key then comes in the next batch, even if no data does.
-    No such row comes for a deadline that had passed before the batch of the key's own last row.
+def with_expiries(rows: DataFrame, key: str, clock: Column, deadline: Column) -> DataFrame:
+    """The stream `rows`, and a row with only the bigint `key` whenever its deadline has passed.
+
+    A key's deadline is the latest non-null `deadline` of its rows since it last expired. It has
+    passed once the greatest `clock` of all rows is later, and the key then comes in the next batch,
+    even if no data does.
     """
     ship_library(rows.sparkSession)
     ticks = rows.select(F.timestamp_millis(_ticks(clock)).alias("time"))
     # No row passes this, and unlike a plain false it is not optimised away with the watermark.
     never = F.col("time") > F.timestamp_millis(F.lit(LAST_TICK))
     clock_only = ticks.withWatermark("time", "0 seconds").where(never)
-    deadlines = (
-        rows.where(deadline.isNotNull())
-        .select(F.to_json(F.struct(*key)).alias("key"), _ticks(deadline).alias("deadline"))
-        .mapInArrow(_latest_per_key, "key string, deadline long")
+    timers = (
+        rows.where(F.isnotnull(key) & deadline.isNotNull())
+        .select(F.col(key).alias("key"), _ticks(deadline).alias("deadline"))
+        .mapInArrow(_latest_per_key, "key long, deadline long")
+        .withColumn("group", F.pmod(F.xxhash64("key"), GROUPS))
     )
     expired = (
-        clock_only.unionByName(deadlines, allowMissingColumns=True)
-        .groupBy("key")
+        clock_only.unionByName(timers, allowMissingColumns=True)
+        .groupBy("group")
         .applyInPandasWithState(
-            _watch, "key string", "deadline long", "update", GroupStateTimeout.EventTimeTimeout
+            _watch, "key long", "timers binary", "update", GroupStateTimeout.EventTimeTimeout
         )
     )
-    keys = expired.select(F.from_json("key", rows.select(*key).schema).alias("key")).select("key.*")
-    return rows.unionByName(keys, allowMissingColumns=True)
+    return rows.unionByName(expired.toDF(key), allowMissingColumns=True)
 
 
 def _ticks(instant: Column) -> Column:
@@ -54,20 +58,24 @@ def _ticks(instant: Column) -> Column:
 
 
 def _latest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hot key thus reaches its state as one row per Arrow batch."""
+    """A hot key thus reaches its group as one row per Arrow batch."""
     for batch in batches:
         latest = pa.table(batch).group_by("key").aggregate([("deadline", "max")])
         yield from latest.rename_columns({"deadline_max": "deadline"}).to_batches()
 
 
-def _watch(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame({"key": key})
-        return
-    deadline = max([*(state.getOption or ()), *(int(part["deadline"].max()) for part in rows)])
-    if deadline < state.getCurrentWatermarkMs():
+def _watch(group: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (stored,) = state.getOption or (b"",)
+    known = np.frombuffer(stored, np.int64).reshape(-1, len(TIMER))
+    timers = np.vstack([known, *(part[TIMER].to_numpy(np.int64) for part in rows)])
+    latest_first = timers[np.argsort(-timers[:, 1])]
+    timers = latest_first[np.unique(latest_first[:, 0], return_index=True)[1]]
+    keys, deadlines = timers.T
+    has_passed = deadlines < state.getCurrentWatermarkMs()
+    if has_passed.all():
         state.remove()
     else:
-        state.update((deadline,))
-        state.setTimeoutTimestamp(deadline)
+        state.update((timers[~has_passed].tobytes(),))
+        state.setTimeoutTimestamp(int(deadlines[~has_passed].min()))
+    if has_passed.any():
+        yield pd.DataFrame({"key": keys[has_passed]})

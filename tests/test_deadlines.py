@@ -5,10 +5,13 @@ from functools import partial
 
 import pytest
 
-from listenlake.sources.landing import PLAYLIST_LISTINGS, PLAYLIST_PAGES, RECENT_PAGES
+from listenlake.functions.times import later_by
+from listenlake.sources.landing import PLAYLIST_LISTINGS, PLAYLIST_PAGES, RECENT_PAGES, watch_feed
 from listenlake.sources.warehouse import open_table, read_table
+from listenlake.streaming import timers
 from listenlake.streaming.deliveries import DELIVERIES, stream_overdue_playlists
 from listenlake.streaming.outages import POLL_OUTAGES, stream_poll_outages
+from listenlake.streaming.running import CATCH_UP, start
 from listenlake.tables import PLAYLIST_SNAPSHOTS
 from tests.building import at, frame, land, listing, page, poll, values
 
@@ -55,6 +58,23 @@ def test_a_late_success_sets_a_timer_and_a_busy_listener_holds_only_one(
     assert values(alerts, "listener_id", "alert_at") == [(1, at(70))]
 
 
+def test_timers_in_one_group_expire_each_at_its_own_time(spark, landing, checkpoint, monkeypatch):
+    def expired_after(*polls: dict) -> list[int]:
+        def store(news, batch_id: int) -> None:
+            expired.extend(values(news.where("status IS NULL"), "listener_id"))
+
+        land(landing, RECENT_PAGES, *polls)
+        pages, expired = watch_feed(spark, landing, RECENT_PAGES), []
+        deadline = later_by("fetched_at", timedelta(minutes=10))
+        timed = timers.with_expiries(pages, "listener_id", pages.fetched_at, deadline)
+        start(timed, store, checkpoint, CATCH_UP).awaitTermination()
+        return expired
+
+    monkeypatch.setattr(timers, "GROUPS", 1)
+    assert expired_after(*(poll(minute, listener=minute) for minute in (1, 2, 3, 4, 12))) == [1]
+    assert expired_after(poll(20, listener=3), poll(0, listener=12)) == [2, 4]
+
+
 def test_a_version_goes_missing_by_itself_and_is_corrected_by_late_input(
     spark, landing, location, restart
 ):
