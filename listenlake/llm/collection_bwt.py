@@ -17,7 +17,7 @@ from listenlake.llm.spill import SpillFolder
 # Stands before the start of a string. UTF-8 never has this byte.
 NO_SYMBOL = 0xFF
 
-BLOCK_ROWS = 1 << 17
+BLOCK_ROWS = 1 << 19
 
 # Consecutive rows: the symbol before each suffix, and the prefix that it shares with the row above.
 Block = tuple[np.ndarray, np.ndarray]

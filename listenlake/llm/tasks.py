@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code in Spark tasks, on batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +62,10 @@ def concatenated(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
-def rows_of(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of `batches` as tuples of Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(_python_values, batch.columns))
 
 
 def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -83,3 +84,14 @@ def portions(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[
             portion, filled = [], 0
     if portion:
         yield portion
+
+
+def _python_values(column: pa.Array) -> list:
+    """Like `to_pylist`, which makes an Arrow scalar of each value and takes ten times as long."""
+    if pa.types.is_list(column.type):
+        values, spans = _python_values(column.values), pairwise(_python_values(column.offsets))
+        is_valid = _python_values(column.is_valid())
+        return [values[slice(*span)] if valid else None for span, valid in zip(spans, is_valid)]
+    if column.null_count:
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
