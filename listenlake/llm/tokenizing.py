@@ -8,9 +8,9 @@ import os
 import re
 import string
 import struct
-from collections.abc import Sequence
-from functools import cache, lru_cache
-from itertools import count
+from collections.abc import Callable, Sequence
+from functools import cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from listenlake.llm.tasks import concatenated
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-REMEMBERED_FRAGMENTS = 500_000
+REMEMBERED_FRAGMENTS = 1_000_000
 
 BYTES = np.arange(256)
 IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
@@ -49,6 +49,20 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+class _Memo(dict):
+    """Far cheaper to look up than an LRU cache. The first half stays, having the common keys."""
+
+    def __init__(self, compute: Callable[[bytes], bytes]):
+        self._compute = compute
+
+    def __missing__(self, key: bytes) -> bytes:
+        if len(self) >= REMEMBERED_FRAGMENTS:
+            earliest = dict(islice(self.items(), REMEMBERED_FRAGMENTS // 2))
+            self.clear()
+            self.update(earliest)
+        return self.setdefault(key, self._compute(key))
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added."""
 
@@ -64,7 +78,7 @@ class Encoder:
         self._starts_word = STARTS_VISIBLE & ~np.isin(BYTES, [token.encode()[0] for token in added])
         self._ends_word = np.isin(BYTES, list(map(ord, set(string.punctuation) - reserved)))
         self._merge = tokenizer.model.tokenize
-        self._remembered_ids = lru_cache(REMEMBERED_FRAGMENTS)(self._fragment_ids)
+        self._remembered_ids = _Memo(self._fragment_ids).__getitem__
         every_id = [[token] for token in range(tokenizer.get_vocab_size())]
         spelled = tokenizer.decode_batch(every_id, skip_special_tokens=False)
         self._weak_end = np.array([bool(WEAK_END.search(token)) for token in spelled])
