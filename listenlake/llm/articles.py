@@ -42,6 +42,9 @@ EARLIER_BODY_SHARE = 0.4
 # A slot is short if its texts have under this many characters and under half of a paragraph's.
 SHORT_CHARS = 80
 
+# Bare paragraphs are only taken for replies if they have under this share of the body's length.
+REPLY_LENGTH_SHARE = 0.75
+
 
 def article_blocks(page: Part) -> list[str]:
     """The texts of the article in page order."""
@@ -66,10 +69,13 @@ class _Article:
         self._path, self._body = path, path[-1]
         self._paragraph = max(_paragraphs(self._body), key=lambda p: p.prose, default=self._body)
         self._short_chars = min(SHORT_CHARS, _usual_length(self._paragraph) / 2)
+        self._closing = _paragraphs(self._body)[-1:]
+        self._parts = self._extent()
         self._kept: list[str] = []
+        self._is_past_body = False
 
     def blocks(self) -> list[str]:
-        self._keep(self._extent(), with_links=False)
+        self._keep(self._parts, with_links=False)
         return self._kept
 
     def _extent(self) -> list[Part]:
@@ -96,14 +102,16 @@ class _Article:
 
     def _keep(self, parts: Sequence[Part], with_links: bool) -> None:
         for part, following in zip_longest(parts, parts[1:]):
+            self._is_past_body |= part in self._closing
             if part.text:
                 if part.prose or (with_links and not part.is_template):
                     self._kept.append(part.text)
             elif part in self._path:
                 self._keep(part.parts, with_links=False)
-            elif part.tag in HEADINGS:
+            elif part.tag in HEADINGS or _is_legend(part):
                 leads_prose = following and following.tag in RUNNING_TEXT and following.prose
-                wanted = (own for own in part.texts() if leads_prose or not own.is_template)
+                may_be_fixed = leads_prose or _is_legend(part)
+                wanted = (own for own in part.texts() if may_be_fixed or not own.is_template)
                 self._kept += [own.text for own in wanted]
             elif self._belongs(part, with_links):
                 self._keep(part.parts, part.tag in RUNNING_TEXT | EXHIBITS)
@@ -123,7 +131,12 @@ class _Article:
         return part.tag in RUNNING_TEXT | EXHIBITS or not self._is_inserted(part)
 
     def _holds_records(self, part: Part) -> bool:
-        """Where the body is one paragraph, a list of plain boxes may be the rest of the article."""
+        """Records amid the body are its own, unless they link elsewhere.
+
+        Where the body is one paragraph, a list of plain boxes may be the rest of the article.
+        """
+        if self._kept and not self._is_past_body and not _has_link_block(part):
+            return False
         filled = [inner for inner in part.parts if inner.prose and inner.tag not in HEADINGS]
         is_list = bool(filled) and all(map(_is_record, filled))
         is_apart = is_list and (_has_several_paragraphs(self._body) or _is_reply(filled[0]))
@@ -135,12 +148,19 @@ class _Article:
         if box.hint and is_unlike_body:
             return True
         if not self._kept:
-            return False
+            precedes_title = any(map(_has_top_heading, self._parts)) and not _has_top_heading(box)
+            return precedes_title and self._is_short(box)
         slots = list(filter(has_prose_slot, box.place.parts.values()))
         can_be_empty = len(slots) == 1 and slots[0].optional and box.label not in ANONYMOUS
         has_fixed_caption = next(box.texts()).is_template and box.tag != "section"
         is_remark = not box.place.repeated and _is_bare(box) and self._is_short(box)
-        return can_be_empty or has_fixed_caption or is_remark
+        return can_be_empty or has_fixed_caption or is_remark or self._is_appended_list(box)
+
+    def _is_appended_list(self, box: Part) -> bool:
+        """Whether a box of several shorter paragraphs, without a heading, ends the body's own."""
+        is_appended = self._is_past_body and box.tag == "div" and box in self._body.parts
+        is_briefer = _usual_length(box) < REPLY_LENGTH_SHARE * _usual_length(self._paragraph)
+        return is_appended and is_briefer and _has_several_paragraphs(box) and not _is_section(box)
 
     def _is_short(self, part: Part) -> bool:
         lengths = (_usual_length(inner) for inner in part.parts if inner.tag not in HEADINGS)
@@ -177,7 +197,7 @@ def _merit(path: list[Part]) -> tuple[float, int]:
         return 0, 0
     if any(part.tag in ARTICLE_TAGS and not part.place.repeated for part in path):
         usual *= ARTICLE_WEIGHT
-    if any(map(_is_reply, path)):
+    if any(map(_is_reply, path)) or all(map(_is_record, paragraphs)):
         hint = max(hint, Hint.WEAK)
     return usual * HINT_WEIGHTS[hint], sum(part.prose for part in paragraphs)
 
@@ -205,7 +225,7 @@ def _is_record(part: Part) -> bool:
         return False
     if part.tag == "li":
         return any(inner.tag not in RUNNING_TEXT | EXHIBITS for inner in part.parts)
-    return part.tag not in RUNNING_TEXT
+    return part.tag not in RUNNING_TEXT and part.parts[-1].tag not in {"pre", *EXHIBITS}
 
 
 def _is_reply(part: Part) -> bool:
@@ -222,11 +242,20 @@ def _is_section(part: Part) -> bool:
     return bool(heading.prose) or next(heading.texts()).is_template
 
 
+def _is_legend(part: Part) -> bool:
+    """Whether `part` names the entries of a table or list, as it may do alike on every page."""
+    return all(map(_is_legend, part.parts)) if part.tag == "tr" else part.tag in ("dt", "th")
+
+
 def _is_fellow(part: Part, other: Part) -> bool:
     is_alike = part.place is other.place and part.label not in ANONYMOUS
     return part is other or (is_alike and bool(part.prose))
 
 
+def _has_link_block(part: Part) -> bool:
+    return any(not own.prose and not own.is_template for own in part.texts())
+
+
 def _is_frame(part: Part) -> bool:
     return wraps_article(part.tag, {inner.tag for inner in part.descendants()})
 

@@ -44,6 +44,9 @@ FURNITURE_WORDS = ADVERT_WORDS | set(
     " respond share sharing sidebar signup social subscribe toolbar widget".split()
 )
 
+# Those of them after which the parts of an article are named just as often.
+EQUIVOCAL_WORDS = set("header notice related share social".split())
+
 # Stands among the words of an element that is hidden by an attribute or its style.
 UNDISPLAYED = "#hidden"
 
@@ -85,12 +88,11 @@ Token = str | Text | None
 
 @dataclass
 class _Element:
-    """Where an element starts, the levels and tags inside it, and the tokens of its headings."""
+    """Where an element starts, and the levels and tags inside it."""
 
     start: int
     levels: int = 0
     tags: set[str] = field(default_factory=set)
-    headings: list[Token] = field(default_factory=list)
 
 
 def tokenize(html: str) -> Iterator[Token]:
@@ -116,7 +118,8 @@ def read_label(label: str) -> tuple[str, Hint]:
         return tag, Hint.CERTAIN
     if tag == "main" or FURNITURE_WORDS.isdisjoint([tag, *words]):
         return tag, Hint.NONE
-    is_plain = tag in FURNITURE_WORDS or FURNITURE_WORDS.issuperset(words)
+    named = {tag} if tag in FURNITURE_WORDS else set(words)
+    is_plain = named <= FURNITURE_WORDS and not named <= EQUIVOCAL_WORDS
     return tag, Hint.PLAIN if is_plain else Hint.WEAK
 
 
@@ -128,7 +131,7 @@ def wraps_article(tag: str, inner_tags: set[str]) -> bool:
 def _shortened(tokens: list[Token]) -> Iterator[Token]:
     """Well-nested `tokens` without the elements that have `MAX_DEPTH` levels inside them.
 
-    Their content stays, unless they are furniture. Of a header, the headings stay.
+    Their content stays, unless they are furniture.
     """
     kept, stack = [], [_Element(0)]
     for token in tokens:
@@ -141,18 +144,13 @@ def _shortened(tokens: list[Token]) -> Iterator[Token]:
         parent, label = stack[-1], kept[element.start]
         tag, hint = read_label(label)
         is_furniture = hint > (Hint.PLAIN if wraps_article(tag, element.tags) else Hint.WEAK)
-        headings = element.headings if "header" in label.split() else []
         if element.levels >= MAX_DEPTH and is_furniture:
-            kept[element.start :] = [label, *headings, None]
+            del kept[element.start :]
         elif element.levels >= MAX_DEPTH:
             kept[element.start] = kept[-1] = ""
-        elif tag in HEADINGS:
-            parent.headings += kept[element.start :]
         parent.levels = max(parent.levels, element.levels + 1)
         if not is_furniture:
             parent.tags |= element.tags | {tag}
-        elif headings:
-            parent.tags |= element.tags & HEADINGS
     return (token for token in kept if token != "")
 
 

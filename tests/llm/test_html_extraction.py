@@ -291,6 +291,18 @@ ARTICLES = {
     "comments in plain boxes": f"{TITLE}{BODY}<div class=kommentare>[1-6:<div><p>-30</div>]</div>",
     "comments in a list": f"{TITLE}{BODY}<ol class=avis>[1-9:<li><div>-2</div><p>-40]</ol>",
     "comments as paragraphs": f"{TITLE}{BODY}<div class=kommentare>[0-3:<p>-30]</div>",
+    "short comments on every page": f"{TITLE}{BODY}<div class=kommentare>[1-4:<p>-12]</div>",
+    "comments that outweigh the body": (
+        f"{TITLE}<div class=b>{BODY}</div><div class=z>[3-12:<div class=c>-50</div>]</div>"
+    ),
+    "steps, notes and code": (
+        f"{TITLE}{BODY}[2-4:<div class=step><h4>+3</h4><p>+20</div>]<div class=notice><p>+30</div>"
+        f"{BODY}[0-3:<div class=highlight><pre>+6</pre></div>]"
+    ),
+    "teasers amid the body": (
+        f"{TITLE}{BODY}<div class=z>[2-3:<div><h3><a href=/>-5</a></h3><p>-15</div>]</div>{BODY}"
+    ),
+    "a lead in the header": f"<div class=q>-6</div><header>{TITLE}<p>+25</p></header>{BODY}",
     "notices among the paragraphs": (
         f"{TITLE}{BODY}<p class=x>Abonnieren Sie uns.</p><p>+30</p><p>Danke fürs Lesen.</p>"
     ),
@@ -354,6 +366,13 @@ def test_the_opening_of_an_article_may_lie_outside_its_body(opening):
     assert main_text(page) == "Title\nLead\nThe body is the longest part"
 
 
+def test_fixed_headings_and_legends_stay_with_what_they_name():
+    page = "<article><p>Body {0}</p><section id=related-work><h2>Related work</h2><p>More {0}"
+    page += "</section><table><tr><th>Year<tr><td>{0}</table><h2>Follow us</h2></article>"
+    expected = [f"Body {n}\nRelated work\nMore {n}\nYear\n{n}" for n in range(8)]
+    assert texts_of_one_host([page.format(n) for n in range(8)]) == expected
+
+
 def test_styled_paragraphs_of_copies_are_no_template():
     page = "<nav>{}</nav><article><p class=lead>Same</p><p class=text><a href=/>Link</a></article>"
     assert texts_of_one_host([page.format(n) for n in range(5)]) == ["Same\nLink"] * 5
