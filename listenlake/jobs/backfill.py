@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import credits
 from listenlake.operators.lookups import track_credits
-from listenlake.operators.parts import PART
 from listenlake.operators.skew import join_on_values
 from listenlake.scratch import materialize
 from listenlake.sources.landing import ARTIST_LOOKUPS, TRACK_LOOKUPS, read_feed
@@ -54,7 +53,7 @@ def store_credits(found: DataFrame, location: str, months: Collection[date] | No
 
     def outdated(plays: DataFrame) -> DataFrame:
         stored = F.struct(*credits.CREDIT_COLUMNS).alias("stored")
-        waiting = plays.where(credits.lacks_artist()).select("track_id", stored, PART)
+        waiting = plays.where(credits.lacks_artist()).select("track_id", stored, *PLAYS.folders)
         return waiting.join(found, "track_id").where("stored != credits")
 
     plays = open_table(found.sparkSession, location, PLAYS)
@@ -76,5 +75,5 @@ def backfill_genres(spark: SparkSession, landing: str, location: str) -> int:
         (filled,) = outdated(plays.read()).agg(F.zeroifnull(F.sum("count"))).first()
         if filled:
             revise = partial(credits.backfill_genres, genres=found)
-            plays.update(lambda stored: outdated(stored, PART), revise)
+            plays.update(lambda stored: outdated(stored, *PLAYS.folders), revise)
     return filled

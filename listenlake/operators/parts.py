@@ -5,12 +5,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.functions import ColumnOrName
 from listenlake.operators.changes import conform
-from listenlake.operators.skew import HotKeys, hot_keys
-from listenlake.scratch import materialize
-from listenlake.tables import Table
-
-PART = "part"
+from listenlake.operators.skew import HotKeys, hot_keys, rows_per_part
+from listenlake.scratch import materialize_and_measure
+from listenlake.tables import PART, Table
 
 ROWS_PER_FILE_SETTING = "spark.listenlake.rowsPerFile"
 DEFAULT_ROWS_PER_FILE = 1_000_000
@@ -31,24 +30,32 @@ def in_new_parts(rows: DataFrame, table: Table, ranged: bool = False) -> DataFra
 def in_parts_with_room(rows: DataFrame, table: Table, sizes: DataFrame) -> DataFrame:
     """Give `rows` their partition and one of the parts that are being rewritten anyway.
 
-    `sizes` has those parts with the `count` of rows that they keep. Where they lack the room, new
-    parts take a share. Rows of one playlist or listener stay together unless they are too many.
+    In `sizes`, the `count`s of each of those add up to the rows that it keeps. Where they lack the
+    room, new parts take a share. Rows of one playlist or listener stay together, unless too many.
     """
-    name = table.layout.field.name
-    most = int(rows.sparkSession.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
+    spark, name = rows.sparkSession, table.layout.field.name
+    most = int(spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
     rows = conform(rows, table).withColumn(name, table.layout.partition())
-    roomy = sizes.where(F.col("count") < most)
-    loads = materialize(roomy.unionByName(rows.groupBy(name).count(), allowMissingColumns=True))
-    needed = F.greatest(F.count(PART), F.ceil(F.sum("count") / most)).alias("_slots")
-    slot = F.row_number().over(Window.partitionBy(name).orderBy(PART)) - 1
-    slots = loads.dropna().select(name, slot.alias("_slot"), PART)
-    together = HotKeys(table.key, None) if table.key else hot_keys(rows, *table.layout.order())
+    incoming = rows.select(name, F.lit(None).alias(PART), F.lit(1).alias("count"))
+    loads = sizes.unionByName(incoming).groupBy(name, PART).agg(F.sum("count").alias("count"))
+    partition = Window.partitionBy(name)
+    offered, total = F.count(PART).over(partition), F.sum("count").over(partition)
+    needed = F.greatest(offered, F.ceil(total / most))
+    number = F.row_number().over(partition.orderBy(F.asc_nulls_last(PART))) - 1
+    roomy = loads.where(F.isnull(PART) | (F.col("count") < most))
+    slots, seen = materialize_and_measure(
+        roomy.withColumns({"_slots": needed, "_slot": number}), largest=F.zeroifnull(F.max("count"))
+    )
+    together = HotKeys(table.key or table.layout.order(), None)
+    if not table.key and seen["largest"] > rows_per_part(spark):
+        together = hot_keys(rows, *together.on)
     # The calendar and the number of buckets bound this broadcast.
-    dealt = together.deal(rows).join(F.broadcast(loads.groupBy(name).agg(needed)), name)
-    dealt = dealt.withColumn("_slot", F.pmod(F.hash(*together.on, "_part"), F.col("_slots")))
-    part = F.coalesce(PART, _new_part(name, F.col("_slot"))).alias(PART)
-    return dealt.join(slots, [name, "_slot"], "left").select(*rows.columns, part)
+    widths = F.broadcast(slots.where(F.isnull(PART)).select(name, "_slots"))
+    slot = F.pmod(F.hash(*together.on, "_part"), F.col("_slots"))
+    dealt = together.deal(rows).join(widths, name).withColumn("_slot", slot)
+    placed = dealt.join(slots.select(name, "_slot", PART), [name, "_slot"], "left")
+    return placed.select(*rows.columns, F.coalesce(PART, _new_part(name, "_slot")).alias(PART))
 
 
-def _new_part(partition: str, number: Column) -> Column:
+def _new_part(partition: str, number: ColumnOrName) -> Column:
     return F.concat_ws("-", F.lit(uuid.uuid4().hex), partition, number)

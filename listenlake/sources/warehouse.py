@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listenlake.operators.changes import conform, new_rows
-from listenlake.operators.parts import PART, in_new_parts, in_parts_with_room
+from listenlake.operators.parts import in_new_parts, in_parts_with_room
 from listenlake.operators.skew import join_on_values
 from listenlake.schemas import TEXT
 from listenlake.scratch import materialize_and_measure
 from listenlake.session import visible_rows
 from listenlake.sources import files
 from listenlake.sources.turns import turn
-from listenlake.tables import PAST_SKIPS, PLAYS, STORED_TABLES, ByMonth, Table
+from listenlake.tables import PART, PAST_SKIPS, PLAYS, STORED_TABLES, ByMonth, Table
 
 # A month or a bucket number. The calendar and the bucket count bound how many a table has.
 Partition = date | int
@@ -94,7 +94,6 @@ class StoredTable:
         self.path = f"{location}/{table.name}.parquet"
         self.staging = f"{location}/_staged/{table.name}"
         self._turns = f"{location}/_turns/{table.name}"
-        self._folders = [table.layout.field.name, PART]
         self._located = StructType([*table.schema, table.layout.field]).add(PART, TEXT)
 
     def exists(self) -> bool:
@@ -190,22 +189,23 @@ class StoredTable:
 
         `outdated` gets the rows of `partitions`, or of the table, and returns those that must
         change. `revise` gets all rows of their parts and returns what remains of them. Both pass
-        on the column `PART`. Other jobs can append until the rewritten rows have been staged.
+        on the table's `folders`. Other jobs can append until the rewritten rows have been staged.
         """
         with self.updating():
             with self.writing():
                 stored = self._scan(partitions)
-            held = self._parts_with(outdated, stored) if self.exists() else None
-            if held is None:
+            parts = self._parts_of(outdated(stored)) if self.exists() else None
+            if parts is None:
                 if added is not None:
                     self.append(added)
                 return
-            kept = conform(revise(held), self.table, *self._folders)
-            parts = held.select(*self._folders, F.lit(True).alias(VACATED)).distinct()
+            # Spark prunes partitions by the other side of a join only if that side has a filter.
+            held = stored.join(parts.where(F.col(PART) > ""), PART, "left_semi")
+            kept = conform(revise(held), self.table, *self.table.folders)
             rows = kept.unionByName(parts, allowMissingColumns=True)
             if added is not None:
-                size = F.count_if(F.isnull(VACATED)).alias("count")
-                added = in_parts_with_room(added, self.table, rows.groupBy(self._folders).agg(size))
+                sizes = rows.selectExpr(*self.table.folders, f"int({VACATED} IS NULL) AS count")
+                added = in_parts_with_room(added, self.table, sizes)
                 rows = rows.unionByName(added, allowMissingColumns=True)
             self._write_staged(rows.fillna({VACATED: False}))
 
@@ -239,7 +239,7 @@ class StoredTable:
         rows = self.spark.read.schema(self._located).parquet(self.path)
         if partitions is None:
             return rows
-        name, partition = self._folders[0], self.table.layout.partition()
+        name, partition = self.table.layout.field.name, self.table.layout.partition()
         is_divided = files.matching(self.spark, f"{self.path}/{name}=*")
         return rows.where((F.col(name) if is_divided else partition).isin(list(partitions)))
 
@@ -254,19 +254,18 @@ class StoredTable:
         first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
         return self.read(months).where(F.col(layout.time).between(first, last))
 
-    def _parts_with(self, outdated: Step, stored: DataFrame) -> DataFrame | None:
-        found = outdated(stored).groupBy(PART).count()
+    def _parts_of(self, rows: DataFrame) -> DataFrame | None:
+        found = rows.select(*self.table.folders, F.lit(True).alias(VACATED)).distinct()
         parts, seen = materialize_and_measure(found, parts=F.count("*"))
-        # Spark prunes partitions by the other side of a join only if that side has a filter.
-        return stored.join(parts.where("count > 0"), PART, "left_semi") if seen["parts"] else None
+        return parts if seen["parts"] else None
 
     def _write_staged(self, rows: DataFrame) -> int:
-        folder = f"{self.staging}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        folder, counted = f"{self.staging}/{uuid.uuid4().hex}", Observation()
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder)
         staged = self.spark.read.schema(rows.schema).parquet(folder)
         with self.writing():
             files.touch(self.spark, f"{folder}/{READY}")
-            written = 0 if staged.isEmpty() else self._overwrite_from(staged)
+            written = counted.get["rows"] and self._overwrite_from(staged)
             files.remove_own(self.spark, f"{folder}/{READY}")
         files.remove_own(self.spark, folder)
         return written
@@ -275,21 +274,21 @@ class StoredTable:
         """Safe to repeat. Spark only overwrites parts that get a file, if need be a hidden one."""
         rows = staged.where(~F.col(VACATED)).drop(VACATED)
         written = self._write(rows.repartition(PART), "overwrite")
-        parts = staged.groupBy(*self._folders).agg(F.every(VACATED).alias("is_empty"))
-        notes = parts.where("is_empty").select(F.lit("no rows"), *self._folders)
+        parts = staged.groupBy(self.table.folders).agg(F.every(VACATED).alias("is_empty"))
+        notes = parts.where("is_empty").select(F.lit("no rows"), *self.table.folders)
         hidden = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_empty"}
-        notes.write.save(self.path, "text", "overwrite", self._folders, **hidden)
+        notes.write.save(self.path, "text", "overwrite", self.table.folders, **hidden)
         return written
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        rows = rows.sortWithinPartitions(*self._folders, *self.table.layout.order())
+        rows = rows.sortWithinPartitions(*self.table.folders, *self.table.layout.order())
         options = {
             "partitionOverwriteMode": "dynamic",
             # A commit publishes all finished tasks of its attempt. Were that always attempt 0, it
             # would include those that a killed job left behind, and store their rows twice.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        rows.write.options(**options).parquet(self.path, mode, partitionBy=self._folders)
+        rows.write.options(**options).parquet(self.path, mode, partitionBy=self.table.folders)
         return written.get["rows"]

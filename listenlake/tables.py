@@ -11,6 +11,9 @@ from listenlake import schemas
 from listenlake.functions.times import utc_month
 from listenlake.schemas import BIGINT, DATE, INT, LISTEN_KEY, PLAYLIST_KEY, RECORD_KEY, TEXT, record
 
+# Within its month or bucket, each file lies in a folder of its own, which this column names.
+PART = "part"
+
 
 @dataclass(frozen=True)
 class ByMonth:
@@ -54,6 +57,11 @@ class Table:
     required: tuple[str, ...] = ()
     layout: ByMonth | ByBucket = field(kw_only=True)
 
+    @property
+    def folders(self) -> list[str]:
+        """The columns that name the folder of a row."""
+        return [self.layout.field.name, PART]
+
 
 PLAYS = Table("plays", schemas.PLAYS, LISTEN_KEY, LISTEN_KEY, layout=ByMonth("played_at"))
 PAST_SKIPS = Table("past_skips", schemas.PAST_SKIPS, LISTEN_KEY, LISTEN_KEY, layout=PLAYS.layout)
