@@ -107,14 +107,14 @@ def perplexities(documents: DataFrame, model: ByteModel) -> DataFrame:
         .cogroup(sharded.groupBy("shard", "copy"))
         .applyInArrow(
             lambda asked, known: _answer(asked, known, order),
-            "asker long, shard long, weights array<float>",
+            "asker long, grams array<long>, weights array<float>",
         )
     )
     return (
         texts.groupBy("block")
         .cogroup(answers.groupBy("asker"))
         .applyInArrow(
-            lambda rows, answered: _score(rows, answered, short, order, shards),
+            lambda rows, answered: _score(rows, answered, short, order),
             "doc_id long, lang string, n_symbols long, perplexity double",
         )
     )
@@ -163,20 +163,13 @@ def _best_levels(tried: DataFrame) -> DataFrame:
     return outcomes.where("has_both").groupBy("lang").agg(F.max_by("quantile", merit).alias("best"))
 
 
-def _distinct_ngrams(rows: pa.Table, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's n-grams with their shards, in the order in which they are asked and answered."""
+def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
     grams = reduce(
         lambda known, portion: arrays.distinct(np.concatenate([known, *portion])),
         kneser_ney.ngram_portions(rows["packed"].to_pylist(), order),
         np.zeros(0, np.int64),
     )
     homes = ((grams & (1 << 8 * SHARDED_ORDER) - 1) * SHARD_MULTIPLIER >> 16) % shards
-    by_home = np.argsort(homes, kind="stable")
-    return grams[by_home], homes[by_home]
-
-
-def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
-    grams, homes = _distinct_ngrams(rows, order, shards)
     questions = pa.table(gathered("shard", homes, grams=grams))
     return questions.append_column("asker", pa.repeat(rows["block"][0], len(questions)))
 
@@ -187,15 +180,12 @@ def _answer(asked: pa.Table, known: pa.Table, order: int) -> pa.Table:
         _summed_weights(grams.values.to_numpy(), table, lengths).astype(np.float32)
         for grams in asked["grams"]
     )
-    return asked.select(["asker", "shard"]).append_column("weights", pa.array(weights))
+    return asked.select(["asker", "grams"]).append_column("weights", pa.array(weights))
 
 
-def _score(
-    rows: pa.Table, answered: pa.Table, short: Broadcast, order: int, shards: int
-) -> pa.Table:
-    grams, _ = _distinct_ngrams(rows, order, shards)
-    weights = _summed_weights(grams, short.value, range(1, min(SHARDED_ORDER, order + 1)))
-    weights += flattened(answered.sort_by("shard"), "weights")[0]
+def _score(rows: pa.Table, answered: pa.Table, short: Broadcast, order: int) -> pa.Table:
+    grams, weights = flattened(answered, "grams", "weights")
+    weights = weights + _summed_weights(grams, short.value, range(1, min(SHARDED_ORDER, order + 1)))
     # Raw n-grams crowd into few slots of this hash table; an odd multiplier spreads them.
     index, totals, symbols = pd.Index(grams * SHARD_MULTIPLIER), [], []
     for portion in kneser_ney.ngram_portions(rows["packed"].to_pylist(), order):
