@@ -54,6 +54,6 @@ def visible_rows(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        inheriting = map(inheritable_thread_target(spark), steps.values())
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps.values()]
         running = [pool.submit(copy_context().run, step) for step in inheriting]
         return {name: step.result() for name, step in zip(steps, running, strict=True)}

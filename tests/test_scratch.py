@@ -1,10 +1,13 @@
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from listenlake.scratch import materialize, materialize_and_measure, shared_folder, tidy_scratch
+from listenlake.session import side_by_side
 from listenlake.sources import files
 
 
@@ -46,3 +49,16 @@ def test_a_tidy_block_removes_only_what_it_made(spark):
         paths = materialize(earlier).inputFiles()
     assert paths and not any(files.exists(spark, path) for path in paths)
     assert earlier.count() == 3
+
+
+def test_steps_side_by_side_share_a_tidy_block_but_not_their_job_properties(spark):
+    def step(name: str) -> tuple[str, list[str]]:
+        spark.sparkContext.setLocalProperty("step", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("step"), materialize(spark.range(1)).inputFiles()
+
+    both_set = Barrier(2)
+    with tidy_scratch(spark):
+        done = side_by_side(spark, a=partial(step, "a"), b=partial(step, "b"))
+    for name, (seen, paths) in done.items():
+        assert seen == name and not any(files.exists(spark, path) for path in paths)
