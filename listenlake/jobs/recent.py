@@ -1,12 +1,12 @@
 """The incremental load of polled plays into `plays`."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from listenlake.functions.times import utc_month
 from listenlake.operators import polls
+from listenlake.operators.lookups import succeeded
 from listenlake.operators.skew import hot_keys
 from listenlake.scratch import materialize
 from listenlake.session import side_by_side
@@ -54,22 +54,22 @@ def with_genres(plays: DataFrame, items: DataFrame, landing: str) -> DataFrame:
 
 
 def _ingest_pages(pages: DataFrame, plays: StoredTable, landing: str) -> RecentIngest:
-    """Items behind their cursor are dropped before anything is written or deduplicated."""
-    items = polls.flatten_recent(pages)
-    month = F.when(F.isnull("reason"), utc_month("played_at"))
-    found, rejected, first_month = items.agg(F.count("*"), F.count("reason"), F.min(month)).first()
+    """The pages are flattened once, and items behind their cursor are dropped on the way."""
+    found, first_month = pages.where(succeeded()).agg(*polls.item_extent()).first()
+    if not found:
+        return RecentIngest(items=0, rejected=0, inserted=0)
+    busy = hot_keys(pages, "listener_id", weight=ITEMS_PER_PAGE)
 
     def insert() -> int:
-        busy = hot_keys(pages, "listener_id", weight=ITEMS_PER_PAGE)
-        with plays.writing():
-            # A cursor from before all of the items holds none of them back, so it is not read.
-            cursors = polls.last_played(plays.read(plays.months_from(first_month)))
-            later = materialize(polls.after_cursor(polls.valid_items(items), cursors, busy))
-            return plays.append_whole(with_genres(polls.first_sightings(later), later, landing))
-
-    done = side_by_side(
-        pages.sparkSession,
-        inserted=lambda: insert() if first_month else 0,
-        set_aside=lambda: rejected and set_aside(items, plays.location),
-    )
-    return RecentIngest(found, rejected, done["inserted"])
+        return plays.append_whole(with_genres(polls.first_sightings(news), news, landing))
+
+    def reject() -> int:
+        if rejected := news.dropna(subset="reason").count():
+            set_aside(news, plays.location)
+        return rejected
+
+    with plays.writing():
+        # A cursor from before all of the items holds none of them back, so it need not be read.
+        cursors = polls.last_played(plays.read(plays.months_from(first_month or date.max)))
+        news = materialize(polls.after_cursor(polls.flatten_recent(pages), cursors, busy))
+        return RecentIngest(found, **side_by_side(plays.spark, rejected=reject, inserted=insert))

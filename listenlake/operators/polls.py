@@ -1,9 +1,9 @@
 """From polled pages of recently played tracks to rows for `plays`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.times import try_parse_utc
+from listenlake.functions.times import try_parse_utc, utc_month
 from listenlake.functions.tracks import track_columns
 from listenlake.operators.lookups import artist_genres, succeeded
 from listenlake.operators.ranking import first_per_key
@@ -32,6 +32,13 @@ def flatten_recent(pages: DataFrame) -> DataFrame:
     return flat.withColumn("reason", reason).drop("item")
 
 
+def item_extent() -> tuple[Column, Column]:
+    """Aggregates over pages: their items, and the month of the earliest. Only times are read."""
+    times = F.col("items.played_at")
+    earliest = F.array_min(F.transform(times, try_parse_utc))
+    return F.sum(F.array_size(times)), utc_month(F.min(earliest))
+
+
 def valid_items(items: DataFrame) -> DataFrame:
     """The flattened items that have a track id and a real time."""
     return items.where(F.isnull("reason"))
@@ -59,10 +66,11 @@ def last_played(plays: DataFrame) -> DataFrame:
     return plays.groupBy("listener_id").agg(F.max("played_at").alias("last_played_at"))
 
 
-def after_cursor(plays: DataFrame, cursors: DataFrame, hot_listeners: HotKeys) -> DataFrame:
-    """The plays strictly later than their listener's cursor; all, for a listener without one."""
+def after_cursor(items: DataFrame, cursors: DataFrame, hot_listeners: HotKeys) -> DataFrame:
+    """The flattened items but the valid ones at or before their listener's cursor, if any."""
     is_later = F.isnull("last_played_at") | (F.col("played_at") > F.col("last_played_at"))
-    return hot_listeners.join(plays, cursors, "left").where(is_later).drop("last_played_at")
+    compared = hot_listeners.join(items, cursors, "left")
+    return compared.where(is_later | F.isnotnull("reason")).drop("last_played_at")
 
 
 def attach_genres(plays: DataFrame, artist_lookups: DataFrame, hot_artists: HotKeys) -> DataFrame:
