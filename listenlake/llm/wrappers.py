@@ -27,9 +27,9 @@ TEXT = "#text"
 class Term(NamedTuple):
     """A text or an element, with what has been seen in its place.
 
-    A term is `tied` if it lies in one repeated group with the part before it; a round of a group
-    may skip parts. A text `is_slot` once it has had two values, and its `literals` are the hashes
-    of those that each of its `pages` has.
+    A term is `tied` if it lies in one repeated group with the part before it; a group may skip
+    parts as it repeats. A text `is_slot` once it has had two values, and its `literals` are the
+    hashes of those that each of its `pages` has.
     """
 
     label: str
