@@ -95,6 +95,18 @@ def test_texts_that_fill_one_template_are_only_compared_with_the_template_itself
         assert len(set(cell.roots(np.full(401, BOTH)))) == expected and cell.comparisons <= 400
 
 
+def test_hosts_and_others_that_miss_the_pivots_still_meet_across_tiles(cramped_spark):
+    rng, similarity = random.Random(9), Similarity(width=1, percent=80)
+    texts = [
+        [*map(str, rng.sample(range(19), rng.randint(13, 17))), *(f"{n}-{k}" for k in range(n % 4))]
+        for n in range(250)
+    ]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = brute_force(rows, similarity)
+    assert 50 < len({component for *_, component in expected.values()}) < 230
+    assert by_id(similar_groups(documents_of(cramped_spark, rows), similarity, 10)) == expected
+
+
 def test_a_large_group_of_copies_needs_about_one_link_each(spark):
     rng = random.Random(5)
     base = prose(rng, 100)
