@@ -16,6 +16,7 @@ from listenlake.operators.skew import spread_join
 from listenlake.scratch import materialize, materialize_and_measure
 from listenlake.sources import files
 from listenlake.sources.exports import AUDIO_FILES, PLAIN_DIALECT, ExportDialect
+from listenlake.sources.walking import find_files
 from listenlake.sources.warehouse import read_listens
 from listenlake.tables import PAST_SKIPS
 from listenlake.workers import ship_library, write_file
@@ -51,7 +52,7 @@ def export_listening_history(
         .agg(F.concat(F.lit("[\n"), in_time_order, F.lit("\n]\n")).alias("content"))
     )
     written, seen = materialize_and_measure(written_files(contents), files=F.count("*"))
-    stale = files.listing(spark, folder, OWN_FILES).join(written, "path", "left_anti")
+    stale = find_files(spark, folder, OWN_FILES).join(written, "path", "left_anti")
     materialize(written_files(stale.select("path", F.lit("[]\n").alias("content"))))
     return seen["files"]
 

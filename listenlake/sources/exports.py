@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from listenlake import schemas
 from listenlake.sources import files
 from listenlake.sources.json_arrays import array_pieces
+from listenlake.sources.walking import find_files, is_walkable, whole_texts
 
 # The names of the export files that hold music listens.
 AUDIO_FILES = "Streaming_History_Audio_*.json"
@@ -65,11 +66,16 @@ def read_exports(
     Pass `listener_id` for a folder that holds the files of a single listener. A file of more than
     `piece_bytes` is parsed in pieces of that size, and a syntax error then spoils only its piece.
     """
-    texts = spark.read.text(
-        folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    pieces = _as_one_piece(texts.where(F.col("_metadata.file_size") <= piece_bytes))
-    large = files.listing(spark, folder, pattern).where(F.col("length") > piece_bytes)
+    found = find_files(spark, folder, pattern)
+    if is_walkable(spark, folder):
+        texts = whole_texts(found.where(F.col("length") <= piece_bytes))
+        pieces = texts.withColumn("first_no", F.lit(0))
+    else:
+        texts = spark.read.text(
+            folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
+        )
+        pieces = _as_one_piece(texts.where(F.col("_metadata.file_size") <= piece_bytes))
+    large = found.where(F.col("length") > piece_bytes)
     if not large.isEmpty():
         pieces = pieces.unionByName(array_pieces(large, piece_bytes))
     return _records(pieces, listener_id, dialect)

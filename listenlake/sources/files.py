@@ -94,6 +94,11 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def as_regex(spark: SparkSession, names: str) -> str:
+    """A regular expression for the whole file names that the glob `names` matches."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(names).pattern()})\z"
+
+
 def listing(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """The `path`, `length` and `modified_at` of the files under `folder`. None is opened."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from listenlake.schemas import BIGINT, BYTES, TEXT, record
+from listenlake.sources.walking import task_count
 from listenlake.workers import file_system, ship_library
 
 QUOTE, COMMA = b'",'
@@ -39,9 +40,10 @@ def array_pieces(listing: DataFrame, piece_bytes: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(piece_bytes))
     ranges = listing.select("path", F.explode(starts).alias("start"))
     ranges = ranges.withColumn("end", F.col("start") + piece_bytes)
-    tasks = max(1, ranges.count())
-    summaries = ranges.repartition(tasks, "path", "start").mapInArrow(_summarise, SUMMARY)
-    pieces = _pieces(summaries).repartition(tasks, "path", "start").mapInArrow(_read, PIECE)
+    count = ranges.count()
+    tasks = task_count(listing.sparkSession, count, count * piece_bytes)
+    summaries = ranges.repartition(tasks).mapInArrow(_summarise, SUMMARY)
+    pieces = _pieces(summaries).repartition(tasks).mapInArrow(_read, PIECE)
     return pieces.withColumn("value", F.col("value").cast("string"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from listenlake import schemas
+from listenlake.sources import walking
 from listenlake.sources.exports import UNREADABLE_FILE, ExportDialect, read_exports
 from listenlake.sources.files import listing
 from listenlake.sources.json_arrays import array_pieces
@@ -73,6 +74,43 @@ def test_no_piece_is_much_larger_than_asked(spark, landing):
     assert len(sizes) > 10 and max(sizes) < 20_500
 
 
+def test_many_small_pieces_share_their_tasks(spark, landing):
+    cores = spark.sparkContext.defaultParallelism
+    upload(landing, 1, "Audio_1", [export_record(minute) for minute in range(20 * cores)])
+    pieces = array_pieces(listing(spark, landing), 500)
+    tasks = values(pieces.selectExpr("spark_partition_id() AS task"), "task")
+    assert len(set(tasks)) <= cores < len(tasks) / 5
+
+
+def test_the_driver_lists_no_export_file(spark, landing):
+    for listener in range(40):
+        upload(landing, listener, "Audio_1", [export_record(0)])
+    export = read_exports(spark, landing)
+    assert not [path for path in export.inputFiles() if "listener_id=" in path]
+    assert values(export, "listener_id") == list(range(40))
+
+
+def test_tasks_find_the_files_that_spark_would(spark, landing):
+    shown = ["a.json", "x/y/b c+%.txt", "_k=1/d.json"]
+    for name in [*shown, "_x/e.json", "x/.f.json", "g.json._COPYING_", "h.jsonl"]:
+        Path(landing, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(landing, name).write_text("[]")
+    Path(landing, "empty.json").touch()
+    for folder, count in ((landing, 3), (f"{landing}/a.json", 1), (f"{landing}/x*", 1)):
+        found = values(walking.find_files(spark, folder, "*.{json,txt}"), "path", "length")
+        assert found == values(listing(spark, folder, "*.{json,txt}"), "path", "length")
+        assert len(found) == count
+
+
+def test_exports_in_a_store_that_only_spark_opens_are_read(spark, landing, monkeypatch):
+    def refuse(path: str):
+        raise OSError(f"no client for {path}")
+
+    monkeypatch.setattr(walking, "file_system", refuse)
+    upload(landing, 1, "Audio_1", [export_record(0), export_record(1)])
+    assert values(read_exports(spark, landing), "listener_id", "record_no") == [(1, 0), (1, 1)]
+
+
 def test_a_single_listeners_branded_export_is_read_from_a_flat_folder(spark, landing):
     branded = '[{"acme_track_uri": "acme:track:t"}]'
     Path(landing, "Streaming_History_Audio_1.json").write_text(branded)
