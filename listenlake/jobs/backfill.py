@@ -20,6 +20,10 @@ from listenlake.sources.landing import ARTIST_LOOKUPS, TRACK_LOOKUPS, read_feed
 from listenlake.sources.warehouse import open_table
 from listenlake.tables import PLAYS
 
+# One changing row settles that its file is rewritten. So one track in this many is tried first,
+# and all tracks only in the files that are still in doubt.
+FIRST_TRY_EVERY = 64
+
 
 @dataclass(frozen=True)
 class ArtistBackfill:
@@ -51,10 +55,16 @@ def store_credits(found: DataFrame, location: str, months: Collection[date] | No
     they are given.
     """
 
+    def changing_files(waiting: DataFrame) -> DataFrame:
+        changing = waiting.join(found, "track_id").where("stored != credits")
+        return changing.select(*PLAYS.folders).distinct()
+
     def outdated(plays: DataFrame) -> DataFrame:
         stored = F.struct(*credits.CREDIT_COLUMNS).alias("stored")
         waiting = plays.where(credits.lacks_artist()).select("track_id", stored, *PLAYS.folders)
-        return waiting.join(found, "track_id").where("stored != credits")
+        is_tried = F.pmod(F.xxhash64("track_id"), FIRST_TRY_EVERY) == 0
+        certain = materialize(changing_files(waiting.where(is_tried)))
+        return certain.union(changing_files(waiting.join(certain, PLAYS.folders, "left_anti")))
 
     plays = open_table(found.sparkSession, location, PLAYS)
     plays.update(outdated, lambda held: credits.backfill_artists(held, found), partitions=months)

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import history
 from listenlake.scratch import materialize_and_measure
 from listenlake.session import side_by_side
 from listenlake.sources.exports import PLAIN_DIALECT, ExportDialect, read_exports
-from listenlake.sources.warehouse import open_table
+from listenlake.sources.warehouse import Step, open_table
 from listenlake.tables import PAST_SKIPS, PLAYS, REJECTED_RECORDS, Table
 
 
@@ -48,37 +48,42 @@ def load_export_records(
 ) -> HistoryLoad:
     """Store each listen in `export` once, however old it is and however often it was uploaded.
 
-    The input is parsed once. Each table is then checked for the incoming keys in the incoming
-    months only, which also makes a rerun complete a stopped load without duplicates.
+    The input is parsed once and shuffled once. Each table is checked for the incoming keys in the
+    incoming months only, which also makes a rerun complete a stopped load without duplicates.
     """
     spark = export.sparkSession
-
-    def tally(outcome: str) -> Column:
-        found = F.when(F.col("outcome") == outcome, F.col("found"))
-        return F.array(F.zeroifnull(F.sum(found)), F.count(found))
-
     records, seen = materialize_and_measure(
-        history.distinct_records(export, dialect),
-        plays=tally(history.PLAY),
-        past_skips=tally(history.SKIP),
+        history.relevant_records(export, dialect),
+        plays=F.count_if(F.col("outcome") == history.PLAY),
+        past_skips=F.count_if(F.col("outcome") == history.SKIP),
         rejected=F.count("reason"),
     )
 
-    def load(table: Table, listens: DataFrame) -> TableLoad:
-        stored = open_table(spark, location, table)
-        found, distinct = seen[table.name]
-        return TableLoad(found, distinct, inserted=stored.insert_new(listens) if found else 0)
+    def load(table: Table, outcome: str, shape: Step) -> TableLoad:
+        stored, found = open_table(spark, location, table), seen[table.name]
+        if not found:
+            return TableLoad(found=0, distinct=0, inserted=0)
+        unused = set(records.columns) - {*table.schema.names, *history.RECORD_ORDER, "outcome"}
+        listens, counted = records.where(F.col("outcome") == outcome).drop(*unused), Observation()
+        with stored.writing():
+            firsts = history.distinct_records(listens, stored.keys_around(listens, found))
+            firsts = firsts.observe(counted, F.count("*").alias("listens"))
+            inserted = stored.append_unshuffled(shape(firsts.where("is_new")))
+        return TableLoad(found, counted.get["listens"], inserted)
 
     def set_aside() -> int:
-        if seen["rejected"]:
-            rejects = open_table(spark, location, REJECTED_RECORDS)
-            rejects.insert_new(history.rejected_records(records))
-        return seen["rejected"]
+        if not seen["rejected"]:
+            return 0
+        rejects, kept = materialize_and_measure(
+            history.rejected_records(records), rows=F.count("*")
+        )
+        open_table(spark, location, REJECTED_RECORDS).insert_new(rejects)
+        return kept["rows"]
 
     outcomes = side_by_side(
         spark,
-        plays=lambda: load(PLAYS, history.history_plays(records)),
-        past_skips=lambda: load(PAST_SKIPS, history.history_skips(records)),
+        plays=lambda: load(PLAYS, history.PLAY, history.history_plays),
+        past_skips=lambda: load(PAST_SKIPS, history.SKIP, history.history_skips),
         rejected=set_aside,
     )
     return HistoryLoad(**outcomes)

@@ -52,14 +52,21 @@ def copy_tables(
     location: str,
     tables: Sequence[Table] = STORED_TABLES,
     ranged: bool = False,
+    unshuffled: bool = False,
 ) -> dict[str, int]:
-    """Copy `tables` from any layout at `source` into a new warehouse, and count their rows."""
+    """Copy `tables` from any layout at `source` into a new warehouse, and count their rows.
+
+    An `unshuffled` copy is cheaper, but each task leaves files in all its months or buckets.
+    """
+    if ranged and unshuffled:
+        raise ValueError("a ranged copy needs a shuffle")
     copies = {}
     for table in tables:
         target = open_table(spark, location, table)
         if target.exists():
             raise FileExistsError(f"{target.path} exists already")
-        copies[table.name] = partial(target.append, read_table(spark, source, table), ranged)
+        append = target.append_unshuffled if unshuffled else partial(target.append, ranged=ranged)
+        copies[table.name] = partial(append, read_table(spark, source, table))
     return side_by_side(spark, **copies)
 
 

@@ -1,12 +1,11 @@
 """From the records of history exports to rows for `plays` and `past_skips`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.durations import listened_seconds
 from listenlake.functions.times import try_parse_utc
 from listenlake.functions.tracks import track_id_of
-from listenlake.operators.ranking import first_per_key
 from listenlake.schemas import LISTEN_KEY, RECORD_KEY
 from listenlake.sources.exports import AUDIO_FILES, PLAIN_DIALECT, UNREADABLE_FILE, ExportDialect
 
@@ -62,22 +61,35 @@ def classify_records(export: DataFrame, dialect: ExportDialect = PLAIN_DIALECT)
     )
 
 
-def distinct_records(export: DataFrame, dialect: ExportDialect = PLAIN_DIALECT) -> DataFrame:
-    """The classified records that a load acts on, each with the number `found` like it.
+def relevant_records(export: DataFrame, dialect: ExportDialect = PLAIN_DIALECT) -> DataFrame:
+    """The classified records that a load acts on.
 
-    These are the first record of every play and of every skip and, with a `reason`, every
-    record that is set aside.
+    These are all plays and skips and, with a `reason` and their `ts`, those that are set aside.
     """
     unreadable = F.col("record_no") == UNREADABLE_FILE
     relevant = export.where(is_audio_file() & (is_music(dialect) | unreadable))
     outcome = F.col("outcome")
     reason = F.when(outcome == BAD_TIME, BAD_TIME).when(outcome == NOT_MUSIC, "unreadable_file")
-    # Records that are set aside have no valid key, and are told apart by where they stand.
-    origin = F.when(reason.isNotNull(), F.concat_ws(":", *RECORD_ORDER))
-    records = classify_records(relevant, dialect).withColumn("origin", origin)
-    key = [*LISTEN_KEY, "outcome", "origin"]
-    firsts = first_per_key(records, key, RECORD_ORDER, F.count("*").alias("found"))
-    return firsts.drop("origin").withColumn("reason", reason)
+    explained = {"reason": reason, "ts": F.when(reason.isNotNull(), F.col("ts"))}
+    return classify_records(relevant, dialect).withColumns(explained)
+
+
+def distinct_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first of one table's `records` for every listen, which `is_new` unless it is `stored`.
+
+    One shuffle brings a listen's records and its stored key together. It goes by ranges of time,
+    so each task is left with few months and can write them as they are.
+    """
+    key = sorted(LISTEN_KEY, key=lambda name: name != "played_at")
+    known = stored.select(*key, F.lit(True).alias("_stored"))
+    both = records.withColumn("_stored", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    stored_first = Window.partitionBy(*key).orderBy(F.desc("_stored"), *RECORD_ORDER)
+    return (
+        both.repartitionByRange(*key)
+        .withColumn("_follows_stored", F.lag("_stored").over(stored_first))
+        .where("NOT _stored AND _follows_stored IS NOT FALSE")
+        .select(*records.columns, F.isnull("_follows_stored").alias("is_new"))
+    )
 
 
 def history_plays(records: DataFrame) -> DataFrame:
@@ -100,5 +112,7 @@ def history_skips(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Those of the `distinct_records` that are set aside."""
-    return records.dropna(subset="reason").select(*RECORD_KEY, "reason", "ts", "track_id")
+    """Those of the `relevant_records` that are set aside, each once."""
+    # They have no valid key, and are told apart by where they stand.
+    once = records.dropna(subset="reason").dropDuplicates([*LISTEN_KEY, *RECORD_ORDER, "reason"])
+    return once.select(*RECORD_KEY, "reason", "ts", "track_id")

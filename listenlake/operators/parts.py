@@ -24,7 +24,14 @@ def in_new_parts(rows: DataFrame, table: Table, ranged: bool = False) -> DataFra
         rows = rows.repartitionByRange(name, *table.layout.order(), *table.key)
     else:
         rows = rows.hint("rebalance", name)
-    return rows.withColumn(PART, _new_part(name, F.spark_partition_id()))
+    part = _new_part(name, F.spark_partition_id()) if ranged else _part_of_task(table)
+    return rows.withColumn(PART, part)
+
+
+def in_parts_by_task(rows: DataFrame, table: Table) -> DataFrame:
+    """The same without a shuffle: every task gets parts of its own wherever it has rows."""
+    rows = conform(rows, table).withColumn(table.layout.field.name, table.layout.partition())
+    return rows.withColumn(PART, _part_of_task(table))
 
 
 def in_parts_with_room(rows: DataFrame, table: Table, sizes: DataFrame) -> DataFrame:
@@ -57,5 +64,10 @@ def in_parts_with_room(rows: DataFrame, table: Table, sizes: DataFrame) -> DataF
     return placed.select(*rows.columns, F.coalesce(PART, _new_part(name, "_slot")).alias(PART))
 
 
-def _new_part(partition: str, number: ColumnOrName) -> Column:
-    return F.concat_ws("-", F.lit(uuid.uuid4().hex), partition, number)
+def _part_of_task(table: Table) -> Column:
+    waiting = [F.when(F.isnull(table.awaited), "waiting")] if table.awaited else []
+    return _new_part(table.layout.field.name, F.spark_partition_id(), *waiting)
+
+
+def _new_part(partition: str, *labels: ColumnOrName) -> Column:
+    return F.concat_ws("-", F.lit(uuid.uuid4().hex), partition, *labels)

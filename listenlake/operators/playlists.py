@@ -98,10 +98,15 @@ def page_extents(pages: DataFrame) -> DataFrame:
 
 
 def readable_pages(pages: DataFrame, extents: DataFrame, *payload: Column) -> DataFrame:
-    """`payload` from the pages within `extents`, each beside its version's row of `extents`."""
-    landed = latest_pages(pages, *payload)
+    """`payload` from the pages within `extents`, each beside its version's row of `extents`.
+
+    The extents are brought to the pages, so that the payload is shuffled only once.
+    """
+    pages = pages.where("page_no >= 0").withColumn("_page", F.struct(*VERSION_KEY, "page_no"))
+    numbers = pages.select("_page").distinct().select("_page", "_page.*")
     long_versions = hot_keys(pages, *VERSION_KEY, weight=ITEMS_PER_PAGE)
-    return long_versions.join(landed, extents, null_safe=True).where("page_no < pages_read")
+    within = long_versions.join(numbers, extents, null_safe=True).where("page_no < pages_read")
+    return within.join(latest_successful(pages, ["_page"], *payload), "_page").drop("_page")
 
 
 def is_track_id(track_id: Column) -> Column:

@@ -69,11 +69,11 @@ def last_played(plays: DataFrame) -> DataFrame:
 def after_cursor(items: DataFrame, cursors: DataFrame, hot_listeners: HotKeys) -> DataFrame:
     """The flattened items but the valid ones at or before their listener's cursor, if any."""
     is_later = F.isnull("last_played_at") | (F.col("played_at") > F.col("last_played_at"))
-    compared = hot_listeners.join(items, cursors, "left")
+    compared = hot_listeners.look_up(items, cursors)
     return compared.where(is_later | F.isnotnull("reason")).drop("last_played_at")
 
 
 def attach_genres(plays: DataFrame, artist_lookups: DataFrame, hot_artists: HotKeys) -> DataFrame:
     """Add the primary artist's `artist_genres`; null where no lookup has succeeded."""
     genres = artist_genres(artist_lookups).toDF("primary_artist_id", "artist_genres")
-    return hot_artists.join(plays, genres, "left")
+    return hot_artists.look_up(plays, genres)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from listenlake.operators.lookups import audience_counts, song_uuids
 from listenlake.operators.skew import spread_join
 from listenlake.schemas import PLAYLIST_KEY
+from listenlake.scratch import materialize
 
 # Playlists with exactly this many tracks contribute no candidates.
 EXCLUDED_PLAYLIST_SIZE = 100
@@ -27,7 +28,7 @@ def qualifying_entries(
 ) -> DataFrame:
     """The spellings in all other playlists."""
     entries = playlist_tracks.select(*PLAYLIST_KEY, *SPELLING).dropna(subset="track_id")
-    excluded = excluded_playlists(playlist_tracks, excluded_size)
+    excluded = materialize(excluded_playlists(playlist_tracks, excluded_size))
     return spread_join(entries, excluded, PLAYLIST_KEY, "left_anti").select(*SPELLING)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions import ColumnOrName
+from listenlake.scratch import materialize
 
 ROWS_PER_PART_SETTING = "spark.listenlake.rowsPerPart"
 DEFAULT_ROWS_PER_PART = 100_000
@@ -62,6 +63,11 @@ class HotKeys:
             return join(facts, lookups, list(self.on), how)
         return join(self.deal(facts), self.copy(lookups), [*self.on, "_part"], how).drop("_part")
 
+    def look_up(self, facts: DataFrame, lookups: DataFrame) -> DataFrame:
+        """A left join that computes the `lookups` now. If they are few, no fact is shuffled."""
+        copies = materialize(self.copy(lookups))
+        return self.deal(facts).join(copies, [*self.on, "_part"], "left").drop("_part")
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add `_part`, which spreads the rows of a hot key and is 0 for all others."""
         if self.parts is None:
@@ -78,6 +84,8 @@ class HotKeys:
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add `_parts`, the number of parts of each row's key."""
+        if self.parts is None:
+            return rows.withColumn("_parts", F.lit(1).cast("long"))
         matched = rows.join(F.broadcast(self.parts), F.xxhash64(*self.on) == F.col("_hash"), "left")
         return matched.fillna({"_parts": 1})
 

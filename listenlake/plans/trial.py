@@ -10,5 +10,5 @@ from listenlake.tables import Table
 def trial_warehouse(spark: SparkSession, folder: str, *tables: Table) -> str:
     """The location of a new warehouse in the shared folder, with copies of `folder`'s `tables`."""
     location = scratch_folder(spark, "trial")
-    copy_tables(spark, folder, location, tables)
+    copy_tables(spark, folder, location, tables, unshuffled=True)
     return location

@@ -20,6 +20,9 @@ from listenlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Ids make up most of the bytes. Snappy, the default, cannot shorten text that does not repeat.
+COMPRESSION = "zstd"
+
 _handed_out: ContextVar[list[str]] = ContextVar("scratch folders of the innermost tidy block")
 
 
@@ -64,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and read them back."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

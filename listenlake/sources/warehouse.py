@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listenlake.operators.changes import conform, new_rows
-from listenlake.operators.parts import in_new_parts, in_parts_with_room
+from listenlake.operators.parts import in_new_parts, in_parts_by_task, in_parts_with_room
 from listenlake.operators.skew import join_on_values
 from listenlake.schemas import TEXT
-from listenlake.scratch import materialize_and_measure
+from listenlake.scratch import COMPRESSION, materialize_and_measure
 from listenlake.session import visible_rows
 from listenlake.sources import files
 from listenlake.sources.turns import turn
@@ -38,6 +38,9 @@ REPLAYED = "_REPLAYED"
 # Marks the one staged row that stands for each rewritten part itself, in case it keeps no rows.
 VACATED = "_vacated"
 
+# A batch is small if the table holds more than so many times its rows around it.
+SMALL_BATCH_RATIO = 4
+
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """A table's rows with its declared schema; none if it has never been written."""
@@ -133,6 +136,19 @@ class StoredTable:
         known = join_on_values(self._around(rows), rows.select(*key), key, "left_semi")
         return new_rows(known, rows, key)
 
+    def keys_around(self, rows: DataFrame, count: int) -> DataFrame:
+        """Stored keys that include all which the `count` incoming `rows` repeat.
+
+        Only for a small batch are they narrowed to its keys. A large one would shuffle them twice.
+        """
+        key = self.table.key
+        if not self.exists():
+            return self.read().select(*key)
+        stored = self._around(rows).select(*key)
+        if stored.count() <= SMALL_BATCH_RATIO * count:
+            return stored
+        return join_on_values(stored, rows.select(*key), key, "left_semi")
+
     def matching(self, keys: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
         """The rows of `partitions` that agree with one of `keys`.
 
@@ -168,6 +184,11 @@ class StoredTable:
         with self.writing():
             return self._write(in_new_parts(rows, self.table, ranged), "append")
 
+    def append_unshuffled(self, rows: DataFrame) -> int:
+        """The same from the tasks that hold `rows`. Few files result if each has few partitions."""
+        with self.writing():
+            return self._write(in_parts_by_task(rows, self.table), "append")
+
     def insert_new(self, rows: DataFrame) -> int:
         """Add the `absent` ones of `rows`, which are unique, and count them. Safe to repeat."""
         with self.writing():
@@ -176,7 +197,7 @@ class StoredTable:
     def append_whole(self, rows: DataFrame) -> int:
         """Add `rows` such that a stop cannot leave only some of them for good, and count them."""
         rows = in_new_parts(rows, self.table)
-        return self._write_staged(rows.withColumn(VACATED, F.lit(False)))
+        return self._write_staged(rows.withColumn(VACATED, F.lit(False)), True)
 
     def update(
         self,
@@ -259,21 +280,23 @@ class StoredTable:
         parts, seen = materialize_and_measure(found, parts=F.count("*"))
         return parts if seen["parts"] else None
 
-    def _write_staged(self, rows: DataFrame) -> int:
+    def _write_staged(self, rows: DataFrame, gathered: bool = False) -> int:
+        """Rows are `gathered` if no part's rows lie in several tasks, and then need no shuffle."""
         folder, counted = f"{self.staging}/{uuid.uuid4().hex}", Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder)
+        rows = rows.observe(counted, F.count("*").alias("rows"))
+        rows.write.parquet(folder, compression=COMPRESSION)
         staged = self.spark.read.schema(rows.schema).parquet(folder)
         with self.writing():
             files.touch(self.spark, f"{folder}/{READY}")
-            written = counted.get["rows"] and self._overwrite_from(staged)
+            written = counted.get["rows"] and self._overwrite_from(staged, gathered)
             files.remove_own(self.spark, f"{folder}/{READY}")
         files.remove_own(self.spark, folder)
         return written
 
-    def _overwrite_from(self, staged: DataFrame) -> int:
+    def _overwrite_from(self, staged: DataFrame, gathered: bool = False) -> int:
         """Safe to repeat. Spark only overwrites parts that get a file, if need be a hidden one."""
         rows = staged.where(~F.col(VACATED)).drop(VACATED)
-        written = self._write(rows.repartition(PART), "overwrite")
+        written = self._write(rows if gathered else rows.repartition(PART), "overwrite")
         parts = staged.groupBy(self.table.folders).agg(F.every(VACATED).alias("is_empty"))
         notes = parts.where("is_empty").select(F.lit("no rows"), *self.table.folders)
         hidden = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_empty"}
@@ -285,6 +308,7 @@ class StoredTable:
         rows = rows.observe(written, F.count("*").alias("rows"))
         rows = rows.sortWithinPartitions(*self.table.folders, *self.table.layout.order())
         options = {
+            "compression": COMPRESSION,
             "partitionOverwriteMode": "dynamic",
             # A commit publishes all finished tasks of its attempt. Were that always attempt 0, it
             # would include those that a killed job left behind, and store their rows twice.

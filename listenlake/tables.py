@@ -49,13 +49,18 @@ class ByBucket:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. No two rows share `key`, if it has one; `required` is never null."""
+    """A stored table. No two rows share `key`, if it has one; `required` is never null.
+
+    Rows that lack the `awaited` column are appended to files of their own, so that filling it in
+    later does not rewrite the others.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     layout: ByMonth | ByBucket = field(kw_only=True)
+    awaited: str | None = field(default=None, kw_only=True)
 
     @property
     def folders(self) -> list[str]:
@@ -63,7 +68,14 @@ class Table:
         return [self.layout.field.name, PART]
 
 
-PLAYS = Table("plays", schemas.PLAYS, LISTEN_KEY, LISTEN_KEY, layout=ByMonth("played_at"))
+PLAYS = Table(
+    "plays",
+    schemas.PLAYS,
+    key=LISTEN_KEY,
+    required=LISTEN_KEY,
+    layout=ByMonth("played_at"),
+    awaited="primary_artist_id",
+)
 PAST_SKIPS = Table("past_skips", schemas.PAST_SKIPS, LISTEN_KEY, LISTEN_KEY, layout=PLAYS.layout)
 PLAYLIST_TRACKS = Table(
     "playlist_tracks",
