@@ -7,19 +7,25 @@ is overall.
 
 A basket does not read all that its clusters know. It reads their commonest items first, and goes on
 only while an unread item could still be among its best (Fagin, Lotem and Naor, 2001). The result is
-that of scoring every item for every basket.
+that of scoring every item for every basket. Pages travel to a basket as arrays, and only the items
+that can still be among its best become rows again.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from listenlake.functions.tracks import is_song
 from listenlake.operators.ranking import top_k
 from listenlake.operators.skew import hot_keys, spread_join
-from listenlake.schemas import PLAYLIST_KEY, SONG_KEY
+from listenlake.schemas import BIGINT, DOUBLE, FLAG, PLAYLIST_KEY, SONG_KEY, record
 from listenlake.scratch import materialize, materialize_and_measure
+from listenlake.workers import ship_library
 
 # The cluster that every basket belongs to.
 EVERYONE = 0
@@ -28,9 +34,27 @@ EVERYONE = 0
 FIRST_PAGE_SHARE = 1 / 12
 PAGE_STEP = 6
 
+# The larger the catalogue, the smaller even its greatest overall shares. So that a basket need not
+# page down to them, so many for each wanted item are on this page at the latest, counted from 0.
+CHART_ITEMS = 4
+CHART_PAGE = 2
+
 # More than any error from rounding a score.
 MARGIN = 1e-8
 
+# A search covers one slice of the catalogue for one basket. Only a very large basket has several.
+SEARCH = record(basket=BIGINT, slice=BIGINT)
+
+# A search `is_open` if it must read on. Otherwise `items` are those that can be among its best,
+# `shares` the sums read for them, and `clusters` those that have further pages.
+OUTCOME = record(
+    SEARCH,
+    is_open=FLAG,
+    items=ArrayType(BIGINT),
+    shares=ArrayType(DOUBLE),
+    clusters=ArrayType(BIGINT),
+)
+
 
 def recommend_songs(plays: DataFrame, k: int = 10) -> DataFrame:
     """For each listener, `k` songs from `plays` that they have not played, best first."""
@@ -101,76 +125,137 @@ def cluster_tastes(entries: DataFrame, clusters_per_basket: int) -> tuple[DataFr
     joined = F.array_append(F.collect_list("item"), F.lit(EVERYONE).cast("long")).alias("clusters")
     voices = entries.groupBy("basket").agg((1 / F.sqrt(F.count("*"))).alias("voice"))
     baskets = materialize(seeds.groupBy("basket").agg(joined).join(voices, "basket"))
+    memberships = baskets.select("basket", _each_cluster(), "voice")
     clusters = (
-        baskets.select(_each_cluster(), "voice")
-        .groupBy("cluster")
+        memberships.groupBy("cluster")
         .agg(F.sum("voice").alias("voices"), F.count("*").alias("baskets"))
         .where((F.col("baskets") > 1) | (F.col("cluster") == EVERYONE))
     )
-    support = materialize(
-        spread_join(entries, baskets, ["basket"])
-        .select(_each_cluster(), "item", "voice")
+    vote = F.struct("cluster", (F.col("voice") / (F.col("voices") + 1)).alias("share"))
+    voters = materialize(
+        spread_join(memberships, clusters, ["cluster"])
+        .groupBy("basket")
+        .agg(F.collect_list(vote).alias("votes"))
+    )
+    tastes = (
+        spread_join(entries, voters, ["basket"])
+        .select("item", F.inline("votes"))
         .groupBy("cluster", "item")
-        .agg(F.sum("voice").alias("support"))
+        .agg(F.sum("share").alias("share"))
     )
-    share = (F.col("support") / (F.col("voices") + 1)).alias("share")
-    tastes = spread_join(support, clusters, ["cluster"]).select("cluster", "item", share)
-    return baskets.select("basket", "clusters"), materialize(tastes)
+    return voters.select("basket", F.col("votes.cluster").alias("clusters")), materialize(tastes)
 
 
 def best_lacking(entries: DataFrame, baskets: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
     """The `k` items outside each basket's `entries` with the highest sum of shares."""
-    large = hot_keys(entries, "basket")
-    finalists, least_share = [], FIRST_PAGE_SHARE
+    ship_library(entries.sparkSession)
+    tastes = tastes.withColumn("page", _page(tastes, k))
+    pages, searches = materialize(_as_pages(tastes)), materialize(_searches(entries, baskets))
+    finalists, page, needed = [], 0, pages
     while True:
-        owned = large.join(entries, baskets.select("basket"), "left_semi")
-        seen, unread = _read_pages(baskets, owned, tastes, least_share)
-        bars = top_k(seen, ["basket"], "at_least", ["item"], k).where(F.col("rank") == k)
-        bars = bars.select("basket", (F.col("at_least") - MARGIN).alias("bar"))
-        is_open = (F.col("unread") > 0) & (F.col("unread") >= F.col("bar"))
-        states, left = materialize_and_measure(
-            unread.join(bars, "basket", "left").fillna({"bar": 0}), baskets=F.count_if(is_open)
+        outcomes, left = materialize_and_measure(
+            _read_pages(searches, needed, page, k), searches=F.count_if("is_open")
         )
-        contenders = spread_join(seen, states.where(~is_open), ["basket"])
-        finalists.append(contenders.where("unread + surplus >= bar"))
-        if not left["baskets"]:
+        finalists.append(outcomes.withColumn("last_page", F.lit(page)))
+        if not left["searches"]:
             break
-        baskets, least_share = states.where(is_open), least_share / PAGE_STEP
-    finalists = materialize(reduce(DataFrame.union, finalists).select("basket", "item", "clusters"))
-    terms = finalists.select("basket", "item", _each_cluster())
+        searches = materialize(searches.join(outcomes.where("is_open"), SEARCH.names, "left_semi"))
+        clusters = materialize(searches.select(_each_cluster()).distinct())
+        page, needed = page + 1, pages.join(clusters, "cluster", "left_semi")
+    each_item = F.inline(F.arrays_zip("items", "shares")).alias("item", "share")
+    finalists = reduce(DataFrame.union, finalists).select("*", each_item)
+    terms = finalists.select("basket", "item", "last_page", _each_cluster())
+    looked_up = spread_join(terms, tastes.where("page > 0"), ["cluster", "item"])
     scores = (
-        spread_join(terms, tastes, ["cluster", "item"])
+        finalists.select("basket", "item", "share")
+        .union(looked_up.where("page > last_page").select("basket", "item", "share"))
         .groupBy("basket", "item")
         .agg(F.sum("share").alias("score"))
     )
     return top_k(scores.withColumn("score", _steady("score")), ["basket"], "score", ["item"], k)
 
 
-def _read_pages(
-    baskets: DataFrame, owned: DataFrame, tastes: DataFrame, least_share: float
-) -> tuple[DataFrame, DataFrame]:
-    """What `baskets` learn from the shares of at least `least_share`.
+def _page(tastes: DataFrame, k: int) -> Column:
+    """The page of its cluster on which a share stands."""
+    is_overall = F.col("cluster") == EVERYONE
+    chart = tastes.where(is_overall).orderBy(F.desc("share")).limit(CHART_ITEMS * k)
+    is_charted = is_overall & (F.col("share") >= chart.agg(F.min("share")).first()[0])
+    page = F.greatest(F.ceil(F.log(float(PAGE_STEP), FIRST_PAGE_SHARE / F.col("share"))), F.lit(0))
+    return F.least(page, F.when(is_charted, CHART_PAGE))
 
-    An item that a basket has not seen scores at most the basket's `unread`. One that it has seen,
-    and lacks, scores `at_least` the shares read, and at most its `surplus` more than `unread`.
-    """
-    is_read = F.col("share") >= least_share
-    beyond = F.max(F.when(is_read, 0).otherwise(F.col("share"))).alias("next_share")
-    frontiers = tastes.groupBy("cluster").agg(beyond)
-    memberships = baskets.select("basket", "clusters", _each_cluster())
-    popular = hot_keys(memberships, "cluster", weight=int(1 / least_share))
-    unread = popular.join(memberships, frontiers).groupBy("basket", "clusters")
-    seen = (
-        popular.join(memberships.drop("clusters"), tastes.where(is_read).join(frontiers, "cluster"))
-        .unionByName(owned.select("basket", "item"), allowMissingColumns=True)
-        .groupBy("basket", "item")
-        .agg(
-            F.sum("share").alias("at_least"),
-            F.sum(F.col("share") - F.col("next_share")).alias("surplus"),
-            F.bool_or(F.isnull("share")).alias("owned"),
-        )
+
+def _as_pages(tastes: DataFrame) -> DataFrame:
+    """The `items` and `shares` on each page of each cluster. A very long one takes several rows."""
+    long_pages = hot_keys(tastes, "cluster", "page")
+    # A constant in the key would make Spark shuffle again for the grouping.
+    key = long_pages.on if long_pages.parts is None else (*long_pages.on, "_part")
+    return (
+        long_pages.deal(tastes)
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("share", "item")), asc=False).alias("held"))
+        .select("cluster", "page", "held.item", "held.share", F.col("held")[0]["share"])
+        .toDF("cluster", "page", "items", "shares", "top_share")
     )
-    return materialize(seen.where("NOT owned")), unread.agg(F.sum("next_share").alias("unread"))
+
+
+def _searches(entries: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each search with its basket's `clusters`, number of `slices` and `items` in the slice."""
+    large = hot_keys(entries, "basket")
+    owned = (
+        large.with_parts(entries)
+        .groupBy("basket", F.pmod("item", "_parts").alias("slice"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("slice")
+    searches = large.with_parts(baskets).select("basket", each_slice, "_parts", "clusters")
+    return searches.withColumnRenamed("_parts", "slices").join(owned, SEARCH.names, "left")
+
+
+def _read_pages(searches: DataFrame, pages: DataFrame, last_page: int, k: int) -> DataFrame:
+    """The `OUTCOME` of each search once it has read its clusters up to `last_page`."""
+
+    def sift(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_outcome(rows, k)], schema)
+
+    schema, is_read = to_arrow_schema(OUTCOME), F.col("page") <= last_page
+    frontiers = pages.where(~is_read).groupBy("cluster").agg(F.max("top_share").alias("next_share"))
+    read = pages.where(is_read).select("cluster", "items", "shares")
+    memberships = searches.select(*SEARCH.names, _each_cluster())
+    popular = hot_keys(memberships, "cluster", weight=int(PAGE_STEP**last_page / FIRST_PAGE_SHARE))
+    return (
+        popular.join(memberships, read.unionByName(frontiers, allowMissingColumns=True))
+        .unionByName(searches.drop("clusters"), allowMissingColumns=True)
+        .groupBy(*SEARCH.names)
+        .applyInArrow(sift, OUTCOME)
+    )
+
+
+def _outcome(rows: pa.Table, k: int) -> dict:
+    """Weigh a search's `rows`: its own, the pages read, and each cluster's unread `next_share`.
+
+    An item that it has not seen scores at most `unread`. One that it has seen, and lacks, scores
+    `at_least` the shares read, and at most its `surplus` more than `unread`.
+    """
+    (search,) = rows.filter(rows["slices"].is_valid()).to_pylist()
+    listed = zip(rows["cluster"].to_pylist(), rows["next_share"].to_pylist())
+    next_shares = {cluster: share for cluster, share in listed if share is not None}
+    pages = rows.filter(rows["shares"].is_valid())
+    items, shares = (pages[name].combine_chunks() for name in ("items", "shares"))
+    beyond = [next_shares.get(cluster, 0.0) for cluster in pages["cluster"].to_pylist()]
+    beyond = np.repeat(beyond, items.value_lengths().to_numpy())
+    items, shares = items.flatten().to_numpy(), shares.flatten().to_numpy()
+
+    owned = np.array(search["items"] or [], np.int64)
+    lacks = (items % search["slices"] == search["slice"]) & ~np.isin(items, owned)
+    seen, places = np.unique(items[lacks], return_inverse=True)
+    at_least, surplus = (np.bincount(places, terms[lacks]) for terms in (shares, shares - beyond))
+    unread = sum(next_shares.values())
+    bar = np.sort(at_least)[-k] - MARGIN if 0 < k <= len(seen) else 0
+    is_open = bool(unread > 0 and unread >= bar)
+    contends = (unread + surplus >= bar) & (not is_open)
+    contenders = {"items": seen[contends].tolist(), "shares": at_least[contends].tolist()}
+    return search | contenders | {"is_open": is_open, "clusters": list(next_shares)}
 
 
 def _each_cluster() -> Column:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from listenlake.models import embeddings, genres, recommend, segments, skips
@@ -88,6 +89,37 @@ def test_reading_in_pages_equals_scoring_every_item(spark):
     assert values(found, "basket", "rank", "item") == expected
 
 
+def test_items_out_of_the_running_never_become_rows(spark, monkeypatch):
+    def counted(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        written.append(spark.read.parquet(arguments[0]).count())
+
+    entries = spark.range(50).selectExpr("id AS basket", "id AS item")
+    baskets = entries.selectExpr("basket", f"array({recommend.EVERYONE}L) AS clusters")
+    shares = (f"{recommend.EVERYONE}L AS cluster", "id AS item", "1 - id / 1000 AS share")
+    tastes = spark.range(400).selectExpr(*shares)
+    write, written = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    found = recommend.best_lacking(entries, baskets, tastes, k=2)
+    assert values(found.where("basket = 1"), "rank", "item") == [(1, 0), (2, 2)]
+    assert max(written) <= 400
+
+
+def test_a_basket_without_neighbours_soon_gets_the_chart_of_a_large_catalogue(spark, monkeypatch):
+    def counted(*given):
+        readings.append(given)
+        return read(*given)
+
+    entries = spark.range(1).selectExpr("id AS basket", "id AS item")
+    baskets = entries.selectExpr("basket", f"array({recommend.EVERYONE}L) AS clusters")
+    shares = (f"{recommend.EVERYONE}L AS cluster", "id AS item", "1e-5 / (id + 1) AS share")
+    read, readings = recommend._read_pages, []
+    monkeypatch.setattr(recommend, "_read_pages", counted)
+    found = recommend.best_lacking(entries, baskets, spark.range(100).selectExpr(*shares), k=2)
+    assert values(found, "rank", "item") == [(1, 1), (2, 2)]
+    assert len(readings) <= 3
+
+
 def test_even_the_last_unplayed_songs_are_found(salting_spark):
     heard = {1: range(100), 2: range(97), 3: range(90), 4: [99]}
     rows = [play(n, f"{n:02}", listener) for listener, songs in heard.items() for n in songs]
