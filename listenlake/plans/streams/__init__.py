@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.credits import CREDIT_COLUMNS, lacks_artist
@@ -10,7 +11,7 @@ from listenlake.plans.trial import trial_warehouse
 from listenlake.schemas import LISTEN_KEY
 from listenlake.scratch import scratch_folder
 from listenlake.sources.landing import HISTORY_EXPORT, watch_feed
-from listenlake.sources.warehouse import StoredTable, read_listens, read_table
+from listenlake.sources.warehouse import StoredTable, read_table
 from listenlake.streaming import activity, deliveries, loads, outages, playlists, report, streaks
 from listenlake.tables import PAST_SKIPS, PLAYLIST_SNAPSHOTS, PLAYS, Table
 
@@ -23,12 +24,18 @@ def stream_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
 def stream_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """The plays and skips that streaming in the export records adds to the tables."""
     location = trial_warehouse(spark, folder, PLAYS, PAST_SKIPS)
+    tables = [StoredTable(spark, location, table) for table in (PLAYS, PAST_SKIPS)]
+    before = {stored: stored.parts() for stored in tables}
     records = watch_feed(spark, folder, HISTORY_EXPORT)
     checkpoint = scratch_folder(spark, "stream")
     loads.stream_export_records(records, location, checkpoint).awaitTermination()
-    key = ["target", *LISTEN_KEY]
-    added = read_listens(spark, location).join(read_listens(spark, folder), key, "left_anti")
-    return added.select(*key, "track_name", "ms_played")
+    plays, skips = (
+        stored.appended_since(parts).select(
+            F.lit(stored.table.name).alias("target"), *LISTEN_KEY, "track_name", "ms_played"
+        )
+        for stored, parts in before.items()
+    )
+    return plays.union(skips)
 
 
 def stream_artist_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from listenlake.operators.changes import conform, new_rows
 from listenlake.operators.parts import in_new_parts, in_parts_by_task, in_parts_with_room
 from listenlake.operators.skew import join_on_values
 from listenlake.schemas import TEXT
-from listenlake.scratch import COMPRESSION, materialize_and_measure
+from listenlake.scratch import COMPRESSION, materialize, materialize_and_measure
 from listenlake.session import visible_rows
 from listenlake.sources import files
 from listenlake.sources.turns import turn
@@ -113,6 +113,14 @@ class StoredTable:
         """All rows, or those of the given partitions, whose files alone are then read."""
         return self._scan(partitions).select(*self.table.schema.names)
 
+    def parts(self) -> DataFrame:
+        """The names of the parts that hold rows just now."""
+        return materialize(self._scan(None).select(PART).distinct())
+
+    def appended_since(self, parts: DataFrame) -> DataFrame:
+        """The rows outside the earlier `parts`. Appends make new parts, so no key is compared."""
+        return self._scan(None).join(parts, PART, "left_anti").select(*self.table.schema.names)
+
     def months_from(self, first: date) -> list[date]:
         """The months from `first` on that have a folder."""
         folders = files.matching(self.spark, f"{self.path}/{ByMonth.field.name}=*")
